@@ -89,7 +89,7 @@ class StoredPairs:
         and `new_similarity`.
         """
         latest = snapshot(latest_changes(changes, "record_id", ["tokens"]))
-        current = snapshot(_as_sets(apply_changes(records, latest, "record_id"))).df
+        current = _as_sets(apply_changes(records, latest, "record_id"))
         new = (
             match_collections(_as_sets(latest.df.where("NOT deleted")), current, self._threshold)
             .where("incoming_id <> stored_id")

@@ -36,7 +36,7 @@ class ResumableRoutes:
         folder = folders.child(state_folder, f"target-{target}")
         self._distances = Table(spark, folders.child(folder, "distances"), "node BIGINT, distance DOUBLE, active BOOLEAN")
         self._paths = Table(
-            spark, folders.child(folder, "paths"), "node STRUCT<target: BIGINT, id: BIGINT>, path ARRAY<BIGINT>, active BOOLEAN"
+            spark, folders.child(folder, "paths"), "node BIGINT, lane BIGINT, path ARRAY<BIGINT>, active BOOLEAN"
         )
         self.routes = Table(spark, output, "node BIGINT, distance DOUBLE, path ARRAY<BIGINT>")
         self._target = target
@@ -62,7 +62,7 @@ class ResumableRoutes:
                     start = network.seed(PATH_AT_TARGET, where=AT_TARGET)
                     if not self._continue(network, SMALLEST_PATH, start, self._paths, allowance):
                         return False
-            self.routes.replace(distances.join(self._paths.read().selectExpr("node.id AS node", "path"), "node"))
+            self.routes.replace(distances.join(self._paths.read().select("node", "path"), "node"))
         self._paths.discard()
         self._distances.discard()
         return True

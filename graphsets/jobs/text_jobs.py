@@ -100,8 +100,7 @@ def set_similarity(
     """Write `(id_a,id_b)<TAB>similarity` for every pair that meets the Jaccard threshold, by pair."""
     check_threshold(threshold)
     with _text_input(spark, input_path, _SETS, output, strict, rejects_path) as lines:
-        pairs = similarity_join(snapshot(merge_set_lines(lines)).df, threshold)
-        write_pairs(snapshot(pairs).df, output)
+        write_pairs(similarity_join(merge_set_lines(lines), threshold), output)
 
 
 @contextmanager

@@ -90,7 +90,7 @@ def _complete(searches: DataFrame, steps: DataFrame, shortest: Snapshot, needed:
                AND NOT (size(path) = fixed AND array_contains(banned, dst))"""
         )
         arrivals = (
-            lookup(moves, {"dst": onwards}, costly=True)
+            lookup(moves, {"dst": onwards})
             .selectExpr(*_SEARCH, "dst", "distance + extra AS distance", "path", "distances", "onwards")
             .selectExpr("*", "NOT arrays_overlap(path, onwards) AS complete", "IF(complete, onwards, array(dst)) AS added")
             .selectExpr(

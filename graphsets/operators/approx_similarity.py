@@ -2,63 +2,75 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.functions.sets import check_threshold, meets_percent
+from graphsets.functions.literals import is_one_of
+from graphsets.functions.sets import check_threshold, distinct_tokens, meets_percent
 from graphsets.operators.blocking import Blocking, jaccard_demand, plausible_pairs
-from graphsets.operators.encoding import Collection, build_vocabulary, encode
-from graphsets.operators.sets import normalize_sets
-from graphsets.operators.similarity import own_pairs, record_pairs, score_classes
+from graphsets.operators.encoding import Collection, encode_for_self_join
+from graphsets.operators.sets import postings, token_frequencies
+from graphsets.operators.similarity import own_pairs, record_pairs, score_classes, self_candidates
 from graphsets.operators.similarity_reports import RECORD_PAIRS
-from graphsets.plans.joins import fan_out, tiled_join
-from graphsets.plans.scratch import snapshot
+from graphsets.plans.joins import fan_out
+from graphsets.plans.scratch import snapshot, spread
+from graphsets.plans.settings import COMMON_TOKEN_SETS
 
-_MOST_BANDS = 32
+_MOST_COMMON_TOKENS = 4096
+_HITS_TO_BE_COMMON = 16
 _SAMPLE_GROWTH = 4
 
+_DRAW = "(xxhash64(id) / pow(2, 64) + 0.5)"
 
-def approx_similarity_join(sets: DataFrame, threshold: float, miss_rate: float = 0.015) -> DataFrame:
-    """`(id_a, id_b, similarity)`: nearly all similar pairs, by MinHash bands, each scored exactly.
 
-    A pair on the threshold is missed with probability `miss_rate`, a more similar one far less
-    often, and equal sets never. No token is counted or shuffled, and a set has the same number of
-    keys however long it is, so the saving over the exact join grows with the length of the sets.
+def approx_similarity_join(sets: DataFrame, threshold: float, miss_rate: float = 0.02) -> DataFrame:
+    """`(id_a, id_b, similarity)`: nearly all similar pairs, each scored exactly.
+
+    It saves the exact join's two largest costs. No token is counted or shuffled: each set orders
+    its own, by hash, except that a short list of common ones comes last. And a set gets keys only
+    for as many of its rare tokens as it takes for one of them to be shared with high probability,
+    which is a handful however long the set is. No pair is missed with a probability above
+    `miss_rate`, and equal sets are never missed.
     """
     threshold = check_threshold(threshold)
-    bands, rows = minhash_shape(threshold, miss_rate)
-    collection = Collection(normalize_sets(sets).selectExpr("id", "size", "tokens AS codes"))
-    classes = collection.classes.where("size > 0")
-    least = (f"array_min(transform(codes, code -> xxhash64(code, band * {rows} + {row})))" for row in range(rows))
-    banded = snapshot(
-        classes.df.selectExpr(
-            "id", "size", "bitmap", f"transform(sequence(1, {bands}), band -> xxhash64({', '.join(least)})) AS keys"
-        )
-    ).df
-
-    def side(name: str) -> DataFrame:
-        whole = (f"size AS {measure}_{name}" for measure in ("size", "held", "reach"))
-        return banded.selectExpr("explode(keys) AS key", f"id AS id_{name}", f"bitmap AS bitmap_{name}", f"1 AS unit_{name}", *whole)
-
-    met = tiled_join(side("a"), side("b"), "key").where("id_a < id_b")
-    candidates = plausible_pairs(met, jaccard_demand(threshold)).union(own_pairs(classes))
-    pairs = score_classes(candidates, classes, classes).where(f"similarity >= {threshold!r}D")
-    return record_pairs(collection, pairs.select("id_a", "id_b", "similarity"))
-
-
-def minhash_shape(threshold: float, miss_rate: float) -> tuple[int, int]:
-    """`(bands, rows)`: the most selective banding that stays within the miss rate at the threshold."""
     if not 0 < miss_rate < 1:
         raise ValueError(f"the miss rate must lie between 0 and 1, not {miss_rate}")
+    sets = spread(sets)
+    ranked = f"transform({distinct_tokens('tokens')}, token -> struct({_commonness(sets)} AS tier, xxhash64(token), token AS token))"
+    collection = Collection(
+        sets.where("exists(tokens, token -> token IS NOT NULL)")
+        .selectExpr("id", f"sort_array({ranked}) AS ranked")
+        .selectExpr(
+            "id",
+            "bigint(size(ranked)) AS size",
+            "ranked.token AS codes",
+            "size(ranked) - size(array_remove(ranked.tier, 0)) AS rare",
+        )
+    )
+    # Common tokens cover at most `size - rare` of the demand, so at most `size - demand` rare ones go unshared.
+    none_shared_yet = "pow((size - demand) / greatest(rare, 1), first)"
+    likely_first = f"first >= rare OR {none_shared_yet} > {miss_rate / 2!r}D"
+    blocking = Blocking.within_one_collection("first >= rare", threshold, likely_first=likely_first)
+    classes = collection.classes
+    pairs = score_classes(self_candidates(classes, blocking), classes, classes).where(f"similarity >= {threshold!r}D")
+    return record_pairs(collection, pairs.select("id_a", "id_b", "similarity"))
 
-    def bands(rows: int) -> int:
-        return 1 if threshold == 1 else math.ceil(math.log(miss_rate) / math.log1p(-(threshold**rows)))
 
-    rows = max((rows for rows in range(2, 7) if bands(rows) <= _MOST_BANDS), default=1)
-    return bands(rows), rows
+def _commonness(sets: DataFrame) -> str:
+    """SQL for the tier of a `token`: 0 if it is rare, and higher the more sets of a sample hold it."""
+    common = COMMON_TOKEN_SETS(sets.sparkSession)
+    hits = min(_HITS_TO_BE_COMMON, common)
+    counted = token_frequencies(sets.where(f"{_DRAW} <= {hits / common!r}D")).where(f"frequency >= {hits}")
+    tiers = (
+        counted.orderBy(F.desc("frequency"), "token")
+        .limit(_MOST_COMMON_TOKENS)
+        .groupBy(F.expr("int(log(3, frequency)) + 1 AS tier"))
+        .agg(F.expr("collect_list(xxhash64(token)) AS hashes"))
+    )
+    cases = (f"WHEN {is_one_of('xxhash64(token)', row.hashes)} THEN {row.tier}" for row in tiers.collect())
+    return f"CASE WHEN false THEN 0 {' '.join(cases)} ELSE 0 END"
 
 
 def approx_pair_counts(
@@ -72,9 +84,8 @@ def approx_pair_counts(
     `relative_error`; where pairs are very rare, that ends in the exact count.
     """
     threshold = check_threshold(min(threshold_pcts) / 100)
-    vocabulary = build_vocabulary(sets, min_frequency=2)
-    collection = encode(sets, vocabulary, least_share=threshold)
-    blocking = Blocking(vocabulary.first_common_code, threshold, threshold)
+    vocabulary, collection = encode_for_self_join(postings(spread(sets)), least_share=threshold)
+    blocking = Blocking(vocabulary.is_common, threshold, threshold)
     pcts = sorted(set(threshold_pcts))
     precise = " AND ".join(
         f"sqrt(sum((1 - chance) * pow(pairs{pct}, 2)) + pow(1 / min(rate), 2)) < {relative_error!r}D * sum(pairs{pct})"
@@ -93,7 +104,7 @@ def approx_pair_counts(
 def _sampled_credits(collection: Collection, blocking: Blocking, pcts: Sequence[int], rate: float) -> DataFrame:
     """Per sampled class: its `chance` of being sampled, and its scaled-up pairs at each threshold."""
     classes = collection.classes
-    sample = classes.df.where(f"(xxhash64(id) / pow(2, 64) + 0.5) <= copies * {rate!r}D")
+    sample = classes.df.where(f"{_DRAW} <= copies * {rate!r}D")
     met = fan_out(snapshot(blocking.keys_a(sample)), blocking.keys_b(classes.df), "key").where(
         "copies_a > copies_b OR copies_a = copies_b AND id_a > id_b"
     )

@@ -48,14 +48,21 @@ class Blocking:
     """The keys of one join, whose sides are called `a` and `b`.
 
     In any qualifying pair, the overlap is at least `share_a` of the size of `a`, at least `share_b`
-    of the size of `b`, and at least `least_overlap`.
+    of the size of `b`, and at least `least_overlap`. `is_common` and `likely_first` are SQL on a class
+    and its `code` at position `first`. An approximate join uses the latter to leave keys out.
     """
 
-    first_common_code: int
+    is_common: str
     share_a: float
     share_b: float
     least_overlap: float = 0.0
     measure: Measure = TOKEN_COUNT
+    likely_first: str = "true"
+
+    @classmethod
+    def within_one_collection(cls, is_common: str, threshold: float, **options) -> Blocking:
+        """For a Jaccard self-join. With `b` always the smaller set, it needs fewer keys."""
+        return cls(is_common, threshold, 2 * threshold / (1 + threshold), **options)
 
     def keys_a(self, classes: DataFrame) -> DataFrame:
         """Side `a` uses two-token keys instead of one wherever it must share a second token."""
@@ -76,7 +83,7 @@ class Blocking:
 
     def _keys(self, classes: DataFrame, side: str, share: float, doubled: str, seconds_from: str) -> DataFrame:
         """Rows under their keys. A key whose `second` position equals its `first` is a single token."""
-        seconds = f"""IF(code >= {self.first_common_code}L AND {doubled},
+        seconds = f"""IF({self.is_common} AND {doubled},
                          sequence({seconds_from}, size(codes) - 1), array(first))"""
         skipped = f"IF(second = first, 0, {self._tail('first + 1')} - {self._tail('second')})"
         return (
@@ -87,7 +94,7 @@ class Blocking:
                 f"greatest(size * {share * SLACK!r}D, {self.least_overlap * SLACK!r}D) AS demand",
             )
             .selectExpr("*", "posexplode(codes) AS (first, code)")
-            .where(f"{self._tail('first')} >= demand")
+            .where(f"{self._tail('first')} >= demand AND ({self.likely_first})")
             .selectExpr("*", f"explode({seconds}) AS second")
             .selectExpr("*", f"{self._tail('first')} - {skipped} AS reach")
             .where("reach >= demand")

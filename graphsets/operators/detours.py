@@ -66,7 +66,7 @@ def detours(links: Snapshot, lighter_only: bool = False) -> DataFrame:
     )
     other_legs = links.select("src AS other_src", "dst AS other_dst", "weight AS other_leg")
     return (
-        lookup(tries, {("other_src", "other_dst"): other_legs}, costly=True)
+        lookup(tries, {("other_src", "other_dst"): other_legs})
         .where(worthwhile("leg + other_leg"))
         .selectExpr("src", "dst", "weight", "via", "leg + other_leg AS detour_weight")
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -48,27 +49,27 @@ def distances_from(edges: DataFrame, source: int, max_hops: int | None = None) -
     return distances_to(reverse(edges), source, max_hops)
 
 
-def distance_vectors(edges: DataFrame, targets: Sequence[int]) -> DataFrame:
+def distance_vectors(edges: DataFrame, targets: Sequence[int]) -> Snapshot:
     """`(node, distances)`: per node that reaches some target, its distance to each, or null."""
     if not targets:
-        return edges.sparkSession.range(0).selectExpr("id AS node", "array(0D) AS distances")
-    parts = []
+        return snapshot(edges.sparkSession.range(0).selectExpr("id AS node", "array(0D) AS distances"))
+    columns = {f"distance{place}": target for place, target in enumerate(targets)}
+    searches = []
     with backward_network(edges) as network:
-        for first in range(0, len(targets), _TARGETS_PER_SEARCH):
-            batch = {f"d{i}": t for i, t in enumerate(targets[first : first + _TARGETS_PER_SEARCH], first)}
+        for names in batched(columns, _TARGETS_PER_SEARCH):
             start = network.seed(
-                *(f"IF(node = {node_id(target)}, 0D, NULL) AS {name}" for name, target in batch.items()),
-                where=is_one_of("node", batch.values()),
+                *(f"IF(node = {node_id(columns[name])}, 0D, NULL) AS {name}" for name in names),
+                where=is_one_of("node", map(columns.get, names)),
             )
-            parts.append(network.settle(start, keep_least(*batch, step="weight")).df.drop("active"))
-    columns = ", ".join(f"d{i}" for i in range(len(targets)))
-    return reduce(lambda a, b: a.join(b, "node", "full"), parts).selectExpr("node", f"array({columns}) AS distances")
+            searches.append(network.settle(start, keep_least(*names, step="weight")).select("node", *names))
+    combined = reduce(lambda a, b: snapshot(a.df.join(b.df, "node", "full")), searches)
+    return combined.select("node", f"array({', '.join(columns)}) AS distances")
 
 
 def distances_to_each(edges: DataFrame, targets: Iterable[int]) -> DataFrame:
     """`(target, node, distance)` for each target and every node that reaches it."""
     targets = sorted(set(targets))
-    return row_per_target(distance_vectors(edges, targets), targets)
+    return row_per_target(distance_vectors(edges, targets).df, targets)
 
 
 def row_per_target(vectors: DataFrame, targets: Sequence[int]) -> DataFrame:

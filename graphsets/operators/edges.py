@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from graphsets.functions.weights import FINITE_WEIGHT, HAS_ENDS, ROUTABLE_WEIGHT
 from graphsets.plans.joins import lookup
-from graphsets.plans.numbering import with_offset
+from graphsets.plans.numbering import chunked_lists
 from graphsets.plans.scratch import Snapshot
 
 
@@ -165,26 +165,10 @@ def in_edge_profile(edges: DataFrame) -> DataFrame:
 def in_adjacency(edges: DataFrame, chunk_size: int = 1000) -> DataFrame:
     """`(node, chunk, in_edges)`: each node's incoming `(src, weight)` entries, sorted, in chunks.
 
-    A hub's list is numbered range by range and assembled chunk by chunk, so no task ever holds
-    it. Equal entries travel as one row with a count and are repeated only inside their chunks.
+    Chunks keep a hub's list within the size of a row. Edges without a finite weight are left out.
     """
-    if chunk_size < 1:
-        raise ValueError(f"chunk_size must be positive, not {chunk_size}")
-    entries = (
-        edges.where(f"{HAS_ENDS} AND {FINITE_WEIGHT}")
-        .groupBy("dst", "src", "weight")
-        .agg(F.expr("count(*) AS copies"))
-    )
-    chunks = f"sequence(offset DIV {chunk_size}, (offset + copies - 1) DIV {chunk_size})"
-    inside = f"least(offset + copies, (chunk + 1) * {chunk_size}) - greatest(offset, chunk * {chunk_size})"
-    return (
-        with_offset(entries, order=["src", "weight"], within=["dst"], length="copies")
-        .selectExpr("*", f"explode({chunks}) AS chunk")
-        .selectExpr("dst AS node", "chunk", "struct(src, weight) AS entry", f"int({inside}) AS copies")
-        .repartition("node", "chunk")
-        .groupBy("node", "chunk")
-        .agg(F.expr("sort_array(flatten(collect_list(array_repeat(entry, copies)))) AS in_edges"))
-    )
+    entries = edges.where(f"{HAS_ENDS} AND {FINITE_WEIGHT}").selectExpr("dst AS node", "src", "weight")
+    return chunked_lists(entries, "node", chunk_size).withColumnRenamed("entries", "in_edges")
 
 
 def edge_quality(edges: DataFrame) -> DataFrame:

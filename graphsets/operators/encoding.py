@@ -15,7 +15,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.operators.sets import postings, token_frequencies
 from graphsets.plans.joins import lookup, tiled_join
 from graphsets.plans.scratch import Snapshot, snapshot
 from graphsets.plans.settings import COMMON_TOKEN_SETS, TILE_ROWS
@@ -31,33 +30,39 @@ SLACK = 1 - 1e-9
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table `(token, frequency, code)`, and the code from which on tokens count as common."""
+    """A table `(token, frequency, code)`, and SQL that tells whether a `code` is a common token's."""
 
     tokens: Snapshot
-    first_common_code: int
+    is_common: str
 
 
-def build_vocabulary(sets: DataFrame, min_frequency: int) -> Vocabulary:
-    """Give a unique code to each token that at least `min_frequency` sets hold."""
-    code = f"shiftleft(floor({_BANDS_PER_DOUBLING} * log2(frequency)), {_SERIAL_BITS}) + monotonically_increasing_id()"
-    coded = token_frequencies(sets).where(f"frequency >= {min_frequency}").selectExpr("*", f"{code} AS code")
-    common_band = math.floor(_BANDS_PER_DOUBLING * math.log2(COMMON_TOKEN_SETS(sets.sparkSession)))
-    return Vocabulary(snapshot(coded), common_band << _SERIAL_BITS)
+def build_vocabulary(postings: DataFrame, min_frequency: int) -> Vocabulary:
+    """Give a unique code to each token that has at least `min_frequency` postings."""
+    band = f"floor({_BANDS_PER_DOUBLING} * log2(frequency))"
+    coded = (
+        postings.groupBy("token")
+        .agg(F.expr("count(*) AS frequency"))
+        .where(f"frequency >= {min_frequency}")
+        .selectExpr("*", f"shiftleft({band}, {_SERIAL_BITS}) + monotonically_increasing_id() AS code")
+    )
+    common_band = math.floor(_BANDS_PER_DOUBLING * math.log2(COMMON_TOKEN_SETS(postings.sparkSession)))
+    return Vocabulary(snapshot(coded), f"code >= {common_band << _SERIAL_BITS}L")
 
 
 class Collection:
-    """Records `(id, size, codes)` grouped into classes `(id, size, codes, copies, bitmap)`.
+    """Records `(id, size, codes, ...)` grouped into classes, which also have `copies` and a `bitmap`.
 
     A class goes by its least record id. `bitmap` has one of 64 bits set for each code.
     """
 
     def __init__(self, records: DataFrame):
         self._records = snapshot(records)
+        self._content = tuple(name for name in records.columns if name != "id")
         bitmap = "aggregate(codes, 0L, (bits, code) -> bits | shiftleft(1L, hash(code) & 63))"
         self.classes = snapshot(
-            self._records.df.groupBy("size", "codes")
+            self._records.df.groupBy(*self._content)
             .agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"))
-            .selectExpr("id", "size", "codes", "copies", f"{bitmap} AS bitmap"),
+            .selectExpr("*", f"{bitmap} AS bitmap"),
             largest="nvl(max(copies), 0)",
             longest="nvl(max(size), 0)",
         )
@@ -70,8 +75,8 @@ class Collection:
     def members(self) -> Snapshot:
         """`(id, member)`: each class with every one of its records."""
         records = self._records.df.withColumnRenamed("id", "member")
-        classes = self.classes.select("size", "codes", "id")
-        return snapshot(lookup(records, {("size", "codes"): classes}).select("id", "member"))
+        classes = self.classes.select("id", *self._content)
+        return snapshot(lookup(records, {self._content: classes}).select("id", "member"))
 
     def expand(self, rows: DataFrame, column: str) -> DataFrame:
         """Repeat each row for every record of the class in `column`, with the record's id there."""
@@ -80,17 +85,23 @@ class Collection:
             return rows
         members = self.members.select(f"id AS {column}", "member")
         if largest <= TILE_ROWS(rows.sparkSession):
-            joined = lookup(rows, {column: members}, costly=True)
+            joined = lookup(rows, {column: members})
         else:
-            joined = tiled_join(snapshot(rows).df, members.df, column)
+            joined = tiled_join(rows, members.df, column)
         return joined.selectExpr(*(f"member AS {name}" if name == column else name for name in rows.columns))
 
 
-def encode(sets: DataFrame, vocabulary: Vocabulary, least_share: float = 0.0) -> Collection:
-    """Encode sets, leaving out those of which less than `least_share` is in the vocabulary."""
+def encode(postings: DataFrame, vocabulary: Vocabulary, least_share: float = 0.0) -> Collection:
+    """Encode `(id, size, token)` rows, without sets of which under `least_share` is in the vocabulary."""
     return Collection(
-        lookup(postings(sets), {"token": vocabulary.tokens.select("token", "code")})
+        lookup(postings, {"token": vocabulary.tokens.select("token", "code")})
         .groupBy("id", "size")
         .agg(F.expr("sort_array(collect_list(code)) AS codes"))
         .where(f"size(codes) >= size * {least_share * SLACK!r}D")
     )
+
+
+def encode_for_self_join(postings: DataFrame, least_share: float = 0.0) -> tuple[Vocabulary, Collection]:
+    """Encode sets that are only compared with each other, so that a token held once is of no use."""
+    vocabulary = build_vocabulary(postings, min_frequency=2)
+    return vocabulary, encode(postings, vocabulary, least_share)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from graphsets.functions.sets import check_threshold, prefix_length
 from graphsets.operators.sets import normalize_sets, postings, token_frequencies
 from graphsets.plans.joins import lookup, tiled_join
-from graphsets.plans.numbering import with_offset
+from graphsets.plans.numbering import chunked_lists
 from graphsets.plans.scratch import snapshot
 
 
@@ -50,12 +50,8 @@ def prefix_index_chunks(sets: DataFrame, threshold: float, order: str = "token",
     if chunk_size < 2:
         raise ValueError(f"chunk_size must be at least 2, not {chunk_size}")
     entries = snapshot(prefix_tokens(sets, threshold, order).drop("size")).df
-    return (
-        with_offset(entries, order=["id"], within=["token"])
-        .groupBy("token", F.expr(f"offset DIV {chunk_size} AS chunk"))
-        .agg(F.expr("sort_array(collect_list(id)) AS ids"))
-        .where("chunk > 0 OR size(ids) > 1")
-    )
+    chunks = chunked_lists(entries, "token", chunk_size).selectExpr("token", "chunk", "entries.id AS ids")
+    return chunks.where("chunk > 0 OR size(ids) > 1")
 
 
 def candidate_pairs(sets: DataFrame, threshold: float, order: str = "token") -> DataFrame:

@@ -15,13 +15,13 @@ from graphsets.plans.joins import lookup
 from graphsets.plans.scratch import Snapshot, snapshot
 
 
-def with_both_records(pairs: DataFrame, left: Snapshot, right: Snapshot | None = None, costly: bool = False) -> DataFrame:
+def with_both_records(pairs: DataFrame, left: Snapshot, right: Snapshot | None = None) -> DataFrame:
     """Add the columns of tables keyed by `id`, suffixed `_a` for `id_a` and `_b` for `id_b`."""
     sides = {
         f"id_{side}": records.select(*(f"{name} AS {name}_{side}" for name in records.df.columns))
         for side, records in (("a", left), ("b", right or left))
     }
-    return lookup(pairs, sides, costly=costly)
+    return lookup(pairs, sides)
 
 
 def pair_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from graphsets.functions.sets import check_threshold
 from graphsets.operators.blocking import Blocking, jaccard_demand, plausible_pairs
 from graphsets.operators.encoding import Collection, build_vocabulary, encode
+from graphsets.operators.sets import postings
 from graphsets.operators.similarity import score_classes
 from graphsets.plans.joins import fan_out, lookup
-from graphsets.plans.scratch import snapshot
+from graphsets.plans.scratch import snapshot, spread
 
 
 class SetIndex:
@@ -21,8 +22,9 @@ class SetIndex:
 
     def __init__(self, stored: DataFrame, threshold: float):
         self._threshold = check_threshold(threshold)
-        self._vocabulary = build_vocabulary(stored, min_frequency=1)
-        self._stored = encode(stored, self._vocabulary)
+        elements = postings(spread(stored))
+        self._vocabulary = build_vocabulary(elements, min_frequency=1)
+        self._stored = encode(elements, self._vocabulary)
         self._members = self._stored.members
 
     def matches(self, incoming: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ class SetIndex:
             self._members.df.where("member <> id").groupBy(F.expr("id AS id_b")).agg(F.expr("min(member) AS runner_up"))
         )
         best = (
-            lookup(found, {"id": snapshot(asked), "id_b": runners_up}, "left", costly=True)
+            lookup(found, {"id": snapshot(asked), "id_b": runners_up}, "left")
             .selectExpr(
                 "id",
                 "copies_b - IF(own_class <=> id_b, 1, 0) AS others",
@@ -62,8 +64,8 @@ class SetIndex:
         )
 
     def _class_matches(self, incoming: DataFrame) -> tuple[Collection, DataFrame]:
-        batch = encode(incoming, self._vocabulary, least_share=self._threshold)
-        blocking = Blocking(self._vocabulary.first_common_code, self._threshold, self._threshold)
+        batch = encode(postings(incoming), self._vocabulary, least_share=self._threshold)
+        blocking = Blocking(self._vocabulary.is_common, self._threshold, self._threshold)
         met = fan_out(snapshot(blocking.keys_a(batch.classes.df)), blocking.keys_b(self._stored.classes.df), "key")
         candidates = plausible_pairs(met, jaccard_demand(self._threshold))
         scored = score_classes(candidates, batch.classes, self._stored.classes)

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.functions.sets import check_threshold, distinct_tokens, jaccard, shared_weight, total
-from graphsets.operators.blocking import TOKEN_COUNT, TOKEN_WEIGHT, Blocking, Measure, jaccard_demand, plausible_pairs
-from graphsets.operators.encoding import Collection, Vocabulary, build_vocabulary, encode
+from graphsets.operators.blocking import TOKEN_WEIGHT, Blocking, jaccard_demand, plausible_pairs
+from graphsets.operators.encoding import Collection, Vocabulary, encode_for_self_join
 from graphsets.operators.scoring import with_both_records
+from graphsets.operators.sets import postings
 from graphsets.plans.joins import lookup, tiled_join
-from graphsets.plans.scratch import Snapshot, snapshot
+from graphsets.plans.scratch import Snapshot, snapshot, spread
 
 _SHARED_TOKENS = "bigint(size(array_intersect(codes_a, codes_b)))"
 _SHARED_WEIGHT = shared_weight("weights_a", "weights_b")
@@ -23,13 +24,9 @@ _SHARED_WEIGHT = shared_weight("weights_a", "weights_b")
 
 def similarity_join(sets: DataFrame, threshold: float) -> DataFrame:
     """`(id_a, id_b, similarity)`: each pair with Jaccard similarity >= threshold once, `id_a < id_b`."""
-    return overlap_join(sets, threshold).drop("shared")
-
-
-def overlap_join(sets: DataFrame, threshold: float) -> DataFrame:
-    """`similarity_join` with the size of each intersection: `(id_a, id_b, shared, similarity)`."""
-    collection, pairs = similar_classes(sets, threshold)
-    return record_pairs(collection, pairs.select("id_a", "id_b", "shared", "similarity"))
+    check_threshold(threshold)
+    collection, pairs = similar_classes(postings(spread(sets)), threshold)
+    return record_pairs(collection, pairs.select("id_a", "id_b", "similarity"))
 
 
 def containment_join(sets: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -38,10 +35,9 @@ def containment_join(sets: DataFrame, threshold: float, min_size: int = 1) -> Da
     Containment is the share of the inner set that the outer one holds, whatever the outer's size.
     """
     threshold = check_threshold(threshold)
-    vocabulary = build_vocabulary(sets, min_frequency=2)
-    collection = encode(sets, vocabulary)
+    vocabulary, collection = encode_for_self_join(postings(spread(sets)))
     classes = collection.classes
-    blocking = Blocking(vocabulary.first_common_code, 0.0, threshold, least_overlap=threshold * min_size)
+    blocking = Blocking(vocabulary.is_common, 0.0, threshold, least_overlap=threshold * min_size)
     met = tiled_join(blocking.keys_a(classes.df), blocking.keys_b(classes.df.where(f"size >= {min_size}")), "key")
     candidates = plausible_pairs(met.where("id_a <> id_b OR copies_a > 1"), f"{threshold!r}D * size_b")
     contained = (
@@ -58,19 +54,17 @@ def rarity_weighted_join(sets: DataFrame, threshold: float) -> DataFrame:
     A token in `f` of the `N` non-empty sets weighs `ln(1 + N / f)`.
     """
     threshold = check_threshold(threshold)
-    vocabulary = build_vocabulary(sets, min_frequency=2)
-    collection = encode(sets, vocabulary)
+    vocabulary, collection = encode_for_self_join(postings(spread(sets)))
     classes = _weigh(collection, vocabulary, sets.where(f"size({distinct_tokens('tokens')}) > 0").count())
-    candidates = _self_candidates(classes, vocabulary, threshold, TOKEN_WEIGHT)
+    candidates = self_candidates(classes, Blocking.within_one_collection(vocabulary.is_common, threshold, measure=TOKEN_WEIGHT))
     pairs = score_classes(candidates, classes, classes, _SHARED_WEIGHT).where(f"similarity >= {threshold!r}D")
     return record_pairs(collection, pairs.select("id_a", "id_b", "similarity"))
 
 
-def similar_classes(sets: DataFrame, threshold: float) -> tuple[Collection, DataFrame]:
-    """The encoded sets and their `class_pairs`, for work that need not list every pair of copies."""
+def similar_classes(elements: DataFrame, threshold: float) -> tuple[Collection, DataFrame]:
+    """Encode `postings` and find their `class_pairs`, for work that need not list every pair of copies."""
     threshold = check_threshold(threshold)
-    vocabulary = build_vocabulary(sets, min_frequency=2)
-    collection = encode(sets, vocabulary, least_share=threshold)
+    vocabulary, collection = encode_for_self_join(elements, least_share=threshold)
     return collection, class_pairs(collection, vocabulary, threshold)
 
 
@@ -80,7 +74,7 @@ def class_pairs(collection: Collection, vocabulary: Vocabulary, threshold: float
     A class is paired with itself if its records are similar to each other.
     """
     classes = collection.classes
-    candidates = _self_candidates(classes, vocabulary, threshold, TOKEN_COUNT)
+    candidates = self_candidates(classes, Blocking.within_one_collection(vocabulary.is_common, threshold))
     return score_classes(candidates, classes, classes).where(f"similarity >= {threshold!r}D")
 
 
@@ -89,7 +83,7 @@ def score_classes(candidates: DataFrame, left: Snapshot, right: Snapshot, shared
     kept = ("id_a", "id_b", "size_a", "size_b", "copies_a", "copies_b")
     # As the output of a generator, `shared` is computed once instead of being copied into filters.
     return (
-        with_both_records(candidates, left, right, costly=True)
+        with_both_records(candidates, left, right)
         .selectExpr(*kept, f"explode(array({shared})) AS shared")
         .selectExpr("*", f"{jaccard()} AS similarity")
     )
@@ -110,12 +104,11 @@ def own_pairs(classes: Snapshot) -> DataFrame:
     return classes.df.where("copies > 1").selectExpr("id AS id_a", "id AS id_b")
 
 
-def _self_candidates(classes: Snapshot, vocabulary: Vocabulary, threshold: float, measure: Measure) -> DataFrame:
-    """With `b` always the smaller set, it must share more of itself and needs fewer keys."""
-    blocking = Blocking(vocabulary.first_common_code, threshold, 2 * threshold / (1 + threshold), measure=measure)
+def self_candidates(classes: Snapshot, blocking: Blocking) -> DataFrame:
+    """The `(id_a, id_b)` worth scoring in a Jaccard self-join."""
     met = tiled_join(blocking.keys_a(classes.df), blocking.keys_b(classes.df), "key")
     ordered = met.where("size_a > size_b OR size_a = size_b AND id_a > id_b")
-    return plausible_pairs(ordered, jaccard_demand(threshold)).union(own_pairs(classes))
+    return plausible_pairs(ordered, jaccard_demand(blocking.share_a)).union(own_pairs(classes))
 
 
 def _weigh(collection: Collection, vocabulary: Vocabulary, set_count: int) -> Snapshot:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from graphsets.functions.sets import meets_percent
 from graphsets.operators.components import weak_components
-from graphsets.operators.encoding import Collection, build_vocabulary, encode
+from graphsets.operators.encoding import Collection, encode_for_self_join
 from graphsets.operators.scoring import with_both_records
+from graphsets.operators.sets import postings
 from graphsets.operators.similarity import class_pairs, similar_classes
 from graphsets.plans.joins import lookup
 from graphsets.plans.numbering import first_rows
-from graphsets.plans.scratch import Snapshot, snapshot
+from graphsets.plans.scratch import Snapshot, snapshot, spread
 
 RECORD_PAIRS = "IF(id_a = id_b, copies_a * (copies_a - 1) DIV 2, copies_a * copies_b)"
 """SQL for the number of record pairs that a pair of classes stands for."""
@@ -26,7 +27,7 @@ RECORD_PAIRS = "IF(id_a = id_b, copies_a * (copies_a - 1) DIV 2, copies_a * copi
 
 def threshold_sweep(sets: DataFrame, threshold_pcts: Sequence[int]) -> DataFrame:
     """`(threshold_pct, pair_count, record_count)`: what each threshold would return, from one join."""
-    _, pairs = similar_classes(sets, min(threshold_pcts) / 100)
+    _, pairs = similar_classes(postings(spread(sets)), min(threshold_pcts) / 100)
     highest = " ".join(f"WHEN {meets_percent(pct)} THEN {pct}" for pct in sorted(threshold_pcts, reverse=True))
     sides = f"""array(struct(id_a AS id, copies_a AS copies, {RECORD_PAIRS} AS pairs),
                       struct(id_b AS id, copies_b AS copies, 0L AS pairs))"""
@@ -49,10 +50,10 @@ def nearest_sets(sets: DataFrame, threshold: float, count: int) -> DataFrame:
 
     The records of a class share one shortlist, with one spare entry for leaving themselves out.
     """
-    collection, pairs = similar_classes(sets, threshold)
+    collection, pairs = similar_classes(postings(spread(sets)), threshold)
     both_ways = "array_distinct(array(struct(id_a AS id, id_b AS other), struct(id_b AS id, id_a AS other)))"
     leaders = _first_members(collection, count + 1).select("id AS other", "members")
-    offers = lookup(pairs.selectExpr(f"inline({both_ways})", "similarity"), {"other": leaders}, costly=True)
+    offers = lookup(pairs.selectExpr(f"inline({both_ways})", "similarity"), {"other": leaders})
     offers = offers.selectExpr("id", "similarity", "explode(members) AS neighbour_id")
     shortlists = (
         first_rows(offers, "id", "similarity DESC, neighbour_id", count + 1)
@@ -73,8 +74,7 @@ def top_similar_pairs(sets: DataFrame, count: int) -> DataFrame:
     Ties go to the lesser ids. The join is tried at falling thresholds, cheapest first, until it
     yields enough pairs or admits any overlap at all.
     """
-    vocabulary = build_vocabulary(sets, min_frequency=2)
-    collection = encode(sets, vocabulary)
+    vocabulary, collection = encode_for_self_join(postings(spread(sets)))
     for threshold in _falling_thresholds(collection.classes.metrics["longest"]):
         unequal = class_pairs(collection, vocabulary, threshold).where("similarity < 1")
         pairs = snapshot(unequal, record_pairs=f"nvl(sum(double({RECORD_PAIRS})), 0)")
@@ -102,7 +102,7 @@ def similarity_clusters(sets: DataFrame, threshold: float) -> DataFrame:
 
     A record without a similar one is a cluster of its own.
     """
-    collection, pairs = similar_classes(sets, threshold)
+    collection, pairs = similar_classes(postings(spread(sets)), threshold)
     links = snapshot(pairs.selectExpr("id_a AS src", "id_b AS dst")).df
     components = snapshot(weak_components(links).selectExpr("node AS id", "component AS cluster_id"))
     clustered = snapshot(lookup(collection.members.df, {"id": components}).selectExpr("member AS id", "cluster_id")).df

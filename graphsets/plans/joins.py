@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.plans.scratch import Snapshot, snapshot
+from graphsets.plans.scratch import Snapshot, is_costly, reusable, snapshot
 from graphsets.plans.settings import HOT_KEY_ROWS, TILE_ROWS, broadcast_limit, parallelism
 
 # The list of crowded keys is broadcast, so its length is fixed. A key that misses the list holds
@@ -23,34 +23,38 @@ _SAMPLE_HITS = 50
 
 
 def lookup(
-    rows: DataFrame,
+    rows: DataFrame | Snapshot,
     tables: Mapping[str | tuple[str, ...], Snapshot],
     how: str = "inner",
-    costly: bool = False,
 ) -> DataFrame:
     """Join `rows` to tables that have one row, or a few, per key.
 
-    `tables` maps the shared key column, or a tuple of them, to each table. A table is broadcast if
-    its measured size allows. Otherwise the rows of each hot key are salted over several tasks and
-    the table's row is sent to all of them. Finding hot keys reads `rows` once more, so mark them
-    `costly` if they are better saved than computed twice.
+    `tables` maps the shared key column, or a tuple of them, to each table. Only a side whose
+    measured size allows it is broadcast; Spark's own choice, which goes by compressed file size,
+    is overruled. Otherwise the rows of each hot key are salted over several tasks and the table's
+    row is sent to all of them. Finding hot keys reads `rows` once more, so they are saved first if
+    they are costly to compute.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    if costly and any(table.bytes > limit for table in tables.values()):
-        rows = snapshot(rows).df
-    joined = rows
+    measured = rows if isinstance(rows, Snapshot) else None
+    spark = (measured.df if measured else rows).sparkSession
+    limit, hot_key_rows = broadcast_limit(spark), HOT_KEY_ROWS(spark)
+    if not measured and any(table.bytes > limit for table in tables.values()) and is_costly(rows):
+        measured = snapshot(rows)
+    joined = source = measured.df if measured else rows
     for key, table in tables.items():
         keys = [key] if isinstance(key, str) else list(key)
         if table.bytes <= limit:
             joined = joined.join(F.broadcast(table.df), keys, how)
             continue
-        hot = _crowded_keys({"_left": rows}, keys, HOT_KEY_ROWS(rows.sparkSession))
-        if hot.rows:
-            left = _place(joined, hot, keys, split="_left")
-            right = _place(table.df, hot, keys, copy="_left")
-            joined = left.join(right, [*keys, "_left"], how).drop("_left")
+        wanted = table.df
+        if measured and measured.bytes <= limit:
+            wanted = wanted.join(F.broadcast(source.select(*keys)), keys, "left_semi")
+        few_rows = measured and measured.rows <= hot_key_rows
+        if few_rows or not (hot := _crowded_keys({"_left": source}, keys, hot_key_rows)).rows:
+            joined = joined.join(wanted.hint("merge"), keys, how)
         else:
-            joined = joined.join(table.df, keys, how)
+            left, right = _place(joined, hot, keys, split="_left"), _place(wanted, hot, keys, copy="_left")
+            joined = left.join(right.hint("merge"), [*keys, "_left"], how).drop("_left")
     return joined
 
 
@@ -59,10 +63,10 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     Each side of a crowded key is cut into parts, and every pair of parts is a separate unit of
     work, so no task holds a whole group. The partition count is explicit because the output can
-    dwarf the input that adaptive execution would size it by. Both sides are read twice.
+    dwarf the input that adaptive execution would size it by.
     """
-    spark = left.sparkSession
-    keys = [key]
+    spark, keys = left.sparkSession, [key]
+    left, right = reusable(left), reusable(right)
     crowded = _crowded_keys({"_left": left, "_right": right}, keys, TILE_ROWS(spark))
     if crowded.rows:
         left = _place(left, crowded, keys, split="_left", copy="_right")

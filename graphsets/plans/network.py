@@ -17,11 +17,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsets.plans.scratch import Snapshot, snapshot
+from graphsets.plans.scratch import Snapshot, reusable, snapshot
 from graphsets.plans.settings import HOPS_PER_PASS, HOT_KEY_ROWS
 
 _FEWEST_LINKS_PER_TASK = 50_000
 _MOST_LINKS_PER_TASK = 5_000_000
+_SHARDS_PER_TASK = 8
 
 OWN_LINK = "node = neighbour"
 """SQL that is true on the link from a node to itself."""
@@ -62,21 +63,26 @@ def keep_least(*columns: str, step: str) -> Rule:
 
 
 class Network:
-    """Links `(node, neighbour[, weight])` laid out for repeated hops. Use it in a `with` block.
+    """Links `(node, neighbour[, weight][, lane])` laid out for repeated hops. Use it in a `with` block.
 
-    Values travel from `node` to `neighbour`. Parallel links are reduced to the lightest. The links
-    are cached, sorted and partitioned by `node`, on top of a snapshot from which a lost executor's
-    share is rebuilt. A hub's links are spread over shards, and its values are copied to each.
+    Values travel from `node` to `neighbour`. If there are lanes, each is a graph of its own. The
+    links are read twice, once to count them per node and once to cache them sorted and partitioned
+    by node; a lost executor's share is rebuilt from the same source. A hub's links are spread over
+    shards, and its values are copied to each.
     """
 
     def __init__(self, links: DataFrame):
+        links = reusable(links)
         self._spark = links.sparkSession
-        self._saved = snapshot(_with_own_links(links), nodes=f"count_if({OWN_LINK})")
-        self.node_count: int = self._saved.metrics["nodes"]
-        self._tasks = _task_count(self._spark, self._saved.rows)
-        self._session = _fixed_plan_session(self._spark, self._tasks)
-        self._hubs = self._find_hubs()
-        self._links = self._lay_out()
+        self._lane = ["lane"] if "lane" in links.columns else []
+        self._keys = ["node", *self._lane]
+        self._nodes = self._count_links(links)
+        self.node_count = self._nodes.rows
+        rows = self._nodes.metrics["total"] + self.node_count
+        tasks = _task_count(self._spark, rows)
+        self._session = _fixed_plan_session(self._spark, tasks)
+        self._hubs = self._find_hubs(most_links=max(HOT_KEY_ROWS(self._spark), rows // tasks))
+        self._links = self._lay_out(links, tasks)
         self._links.createOrReplaceTempView("links")
 
     def __enter__(self) -> Network:
@@ -84,18 +90,16 @@ class Network:
 
     def __exit__(self, *error) -> None:
         self._links.unpersist()
-        self._saved.release()
-        if self._hubs:
-            self._hubs.release()
+        self._nodes.release()
 
     def seed(self, *values: str, where: str = "true") -> DataFrame:
         """A first state that gives SQL `values` to the nodes that meet a condition."""
-        return self._links.where(f"{OWN_LINK} AND ({where})").selectExpr("node", *values, "true AS active")
+        return self._adopt(self._nodes).where(where).selectExpr(*self._keys, *values, "true AS active")
 
     def advance(self, state: DataFrame | Snapshot, rule: Rule, hops: int, **metrics: str) -> Snapshot:
         """Take exactly `hops` hops and save the result.
 
-        A state has the columns `node`, the rule's values and `active`, which marks the rows that
+        A state has the columns `node` (and `lane`), the rule's values and `active`, which marks the rows that
         still have to be passed on. The metric `active` of the result counts those rows.
         """
         self._adopt(state).createOrReplaceTempView("state")
@@ -121,57 +125,50 @@ class Network:
         raise NotSettledError(f"the search was still making progress after {max_hops} hops")
 
     def _hop(self, state: str, rule: Rule) -> str:
-        keys = "node"
+        keys, lane = ", ".join(self._keys), ", lane" if self._lane else ""
         if self._hubs:
-            keys = "node, shard"
             state = f"""
                 SELECT /*+ BROADCAST(hubs) */ *, explode(sequence(0, nvl(shards, 1) - 1)) AS shard
-                FROM ({state}) LEFT JOIN hubs USING (node)"""
+                FROM ({state}) LEFT JOIN hubs USING ({keys})"""
+            keys += ", shard"
         return f"""
-            SELECT receiver AS node, {rule.combine}, {rule.changed} AS active
-            FROM (SELECT /*+ MERGE(links) */ neighbour AS receiver, {rule.offer}
+            SELECT receiver AS node{lane}, {rule.combine}, {rule.changed} AS active
+            FROM (SELECT /*+ MERGE(links) */ neighbour AS receiver{lane}, {rule.offer}
                   FROM links JOIN ({state}) USING ({keys})
                   WHERE active OR {OWN_LINK})
-            GROUP BY receiver"""
+            GROUP BY receiver{lane}"""
 
     def _adopt(self, table: DataFrame | Snapshot) -> DataFrame:
         """The same rows as a DataFrame of the search's own session."""
         if isinstance(table, DataFrame):
-            if table.sparkSession is self._session:
-                return table
-            return snapshot(table, self._session).df
+            return table if table.sparkSession is self._session else snapshot(table, self._session).df
         return self._session.read.schema(table.df.schema).parquet(table.path)
 
-    def _find_hubs(self) -> Snapshot | None:
-        """Nodes with over a quarter of a task's links, of which there are at most four per task."""
-        most = max(HOT_KEY_ROWS(self._spark), self._saved.rows // (4 * self._tasks))
-        if self._saved.rows <= most:
+    def _count_links(self, links: DataFrame) -> Snapshot:
+        ends = f"array(struct(node, NOT {OWN_LINK} AS sends), struct(neighbour AS node, false AS sends))"
+        counts = links.selectExpr(f"inline({ends})", *self._lane).groupBy(*self._keys)
+        return snapshot(
+            counts.agg(F.expr("count_if(sends) AS links")), total="nvl(sum(links), 0)", most="nvl(max(links), 0)"
+        )
+
+    def _find_hubs(self, most_links: int) -> DataFrame | None:
+        """Nodes with more links than a task should hold, of which there are fewer than tasks."""
+        if self._nodes.metrics["most"] <= most_links:
             return None
-        degrees = self._saved.df.groupBy("node").count()
-        hubs = degrees.where(f"count > {most}").selectExpr("node", f"int(ceil(4 * count / {most})) AS shards")
-        saved = snapshot(hubs, self._session)
-        saved.df.createOrReplaceTempView("hubs")
-        return saved if saved.rows else None
-
-    def _lay_out(self) -> DataFrame:
-        links, keys = self._adopt(self._saved), ["node"]
+        shards = f"int(ceil({_SHARDS_PER_TASK} * links / {most_links})) AS shards"
+        hubs = self._adopt(self._nodes).where(f"links > {most_links}").selectExpr(*self._keys, shards)
+        hubs.createOrReplaceTempView("hubs")
+        return hubs
+
+    def _lay_out(self, links: DataFrame, tasks: int) -> DataFrame:
+        on_own_link = {"neighbour": "node AS neighbour", "weight": "0D AS weight"}
+        own_links = self._adopt(self._nodes).selectExpr(*(on_own_link.get(name, name) for name in links.columns))
+        rows, keys = own_links.union(links.where(f"NOT {OWN_LINK}")), self._keys
         if self._hubs:
-            keys = ["node", "shard"]
-            links = links.join(F.broadcast(self._hubs.df), "node", "left").selectExpr(
-                *links.columns, "pmod(hash(neighbour), nvl(shards, 1)) AS shard"
-            )
-        laid_out = links.repartition(self._tasks, *keys).sortWithinPartitions(*keys)
-        return laid_out.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-
-
-def _with_own_links(links: DataFrame) -> DataFrame:
-    if "weight" not in links.columns:
-        rows = "array(struct(node, neighbour), struct(node, node AS neighbour), struct(neighbour AS node, neighbour))"
-        return links.selectExpr(f"inline({rows})").distinct()
-    rows = """array(struct(node, neighbour, weight),
-                    struct(node, node AS neighbour, 0D AS weight),
-                    struct(neighbour AS node, neighbour, 0D AS weight))"""
-    return links.selectExpr(f"inline({rows})").groupBy("node", "neighbour").agg(F.expr("min(weight) AS weight"))
+            shard = "pmod(hash(neighbour, spark_partition_id()), nvl(shards, 1)) AS shard"
+            rows = rows.join(F.broadcast(self._hubs), keys, "left").selectExpr(*links.columns, shard)
+            keys = [*keys, "shard"]
+        return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _task_count(spark: SparkSession, links: int) -> int:
@@ -193,6 +190,7 @@ def _fixed_plan_session(spark: SparkSession, tasks: int) -> SparkSession:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.constraintPropagation.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.sql.artifact.isolation.enabled": "false",
     }
     for key, value in settings.items():

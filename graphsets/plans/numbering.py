@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.plans.joins import lookup
 from graphsets.plans.scratch import snapshot
 from graphsets.plans.settings import parallelism
 
@@ -22,7 +23,7 @@ def with_offset(
     shift, so the broadcast table of shifts has at most one row per range.
     """
     ranges = df.repartitionByRange(parallelism(df.sparkSession), *within, *order)
-    local = f"sum({length}) OVER (PARTITION BY {', '.join(['_range', *within])} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    in_range = f"PARTITION BY {', '.join([*within, '_range'])} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     ranged = snapshot(ranges.selectExpr("*", "spark_partition_id() AS _range")).df
     group = f"PARTITION BY {', '.join(within)}" if within else ""
     shifts = (
@@ -32,7 +33,39 @@ def with_offset(
         .where("_shift > 0")
     )
     return ranged.join(F.broadcast(shifts), ["_range", *within], "left").selectExpr(
-        *df.columns, f"nvl(_shift, 0) + {local} - {length} AS offset"
+        *df.columns, f"nvl(_shift, 0) + sum({length}) OVER ({in_range}) - {length} AS offset"
+    )
+
+
+def chunked_lists(rows: DataFrame, key: str, chunk_size: int) -> DataFrame:
+    """`(<key>, chunk, entries)`: each key's other columns as a sorted list of structs, in chunks.
+
+    Chunks are numbered from 0, and only the last may be shorter. A list that fits in one is simply
+    gathered. A longer one is numbered range by range and assembled chunk by chunk, so no task ever
+    holds it; its equal entries travel as one row with a count until then.
+    """
+    if chunk_size < 1:
+        raise ValueError(f"chunk_size must be positive, not {chunk_size}")
+    fields = [name for name in rows.columns if name != key]
+    entry = f"struct({', '.join(fields)})"
+    long_lists = snapshot(rows.groupBy(key).count().where(f"count > {chunk_size}").select(key))
+    whole = (
+        lookup(rows, {key: long_lists}, "left_anti")
+        .repartition(key)
+        .groupBy(key)
+        .agg(F.expr("0L AS chunk"), F.expr(f"sort_array(collect_list({entry})) AS entries"))
+    )
+    if not long_lists.rows:
+        return whole
+    runs = lookup(rows, {key: long_lists}, "left_semi").groupBy(key, *fields).agg(F.expr("count(*) AS copies"))
+    chunks = f"sequence(offset DIV {chunk_size}, (offset + copies - 1) DIV {chunk_size})"
+    inside = f"least(offset + copies, (chunk + 1) * {chunk_size}) - greatest(offset, chunk * {chunk_size})"
+    return whole.union(
+        with_offset(runs, order=fields, within=[key], length="copies")
+        .selectExpr("*", f"explode({chunks}) AS chunk")
+        .repartition(key, "chunk")
+        .groupBy(key, "chunk")
+        .agg(F.expr(f"sort_array(flatten(collect_list(array_repeat({entry}, int({inside}))))) AS entries"))
     )
 
 

@@ -23,6 +23,9 @@ from pyspark.sql import types as T
 
 from graphsets.sources import folders
 
+_TINY_BYTES = 1024 * 1024
+_ROW_GROUP_BYTES = 32 * 1024 * 1024
+
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _APPLICATION_FOLDERS: dict[str, str] = {}
 
@@ -65,6 +68,29 @@ def snapshot(df: DataFrame, reader: SparkSession | None = None, **metrics: str)
     return Snapshot(saved, values.pop("_rows"), values.pop("_bytes") or 0, values, path)
 
 
+def is_costly(df: DataFrame) -> bool:
+    """Whether computing `df` takes more than a scan with work on single rows."""
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def reusable(df: DataFrame) -> DataFrame:
+    """The same rows in a form that is cheap to read several times."""
+    return snapshot(df).df if is_costly(df) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """`reusable`, and in enough partitions for heavy work on each row.
+
+    Files can only be split between row groups, so a table of a few of them would leave most cores
+    idle. Tables that are tiny, or large enough to fill the cluster anyway, are not moved.
+    """
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if _TINY_BYTES < size < tasks * _ROW_GROUP_BYTES and len(df.inputFiles()) < tasks:
+        return snapshot(df.repartition(tasks)).df
+    return reusable(df)
+
+
 def work_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh shared folder that lasts as long as the scratch scope, or else the application."""
     return folders.new_folder(_SCOPE.get() or _application_folder(spark), prefix)

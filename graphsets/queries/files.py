@@ -10,7 +10,7 @@ from graphsets.operators.audits import audit_edge_files, audit_set_files
 from graphsets.operators.edges import avg_in_weight
 from graphsets.operators.routes import shortest_paths_to
 from graphsets.operators.similarity import similarity_join
-from graphsets.plans.scratch import snapshot, work_folder
+from graphsets.plans.scratch import work_folder
 from graphsets.queries.common import (
     BASE_NODE,
     EDGE_LINE_CTES,
@@ -137,7 +137,7 @@ PATHS_SINK_SQL = SHORTEST_PATHS_TO_TARGET_SQL
 def pairs_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similar pairs of the record table, exported as text and read back."""
     output = work_folder(spark, "pairs")
-    results.write_pairs(snapshot(similarity_join(read_set_records(spark, data_dir), THRESHOLD)).df, output)
+    results.write_pairs(similarity_join(read_set_records(spark, data_dir), THRESHOLD), output)
     return results.read_pairs(spark, output)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphsets.functions.text import ROUTE_SEPARATOR, route_text
 from graphsets.plans.joins import lookup
-from graphsets.plans.scratch import snapshot
+from graphsets.plans.scratch import reusable, snapshot
 
 
 def write_node_values(values: DataFrame, path: str) -> None:
@@ -22,12 +22,12 @@ def write_node_values(values: DataFrame, path: str) -> None:
 
 def write_paths(paths: DataFrame, path: str) -> None:
     """Write `(node, distance, path)` as `node<TAB>distance<TAB>4->2->0`, ascending by node."""
-    _write(paths.orderBy("node"), path, "node", "distance", route_text("path"))
+    _write(reusable(paths).orderBy("node"), path, "node", "distance", route_text("path"))
 
 
 def write_pairs(pairs: DataFrame, path: str) -> None:
     """Write `(id_a, id_b, similarity)` as `(id_a,id_b)<TAB>similarity`, ascending by the ids."""
-    _write(pairs.orderBy("id_a", "id_b"), path, "concat('(', id_a, ',', id_b, ')')", "similarity")
+    _write(reusable(pairs).orderBy("id_a", "id_b"), path, "concat('(', id_a, ',', id_b, ')')", "similarity")
 
 
 def read_node_values(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
