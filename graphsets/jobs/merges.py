@@ -35,10 +35,10 @@ class MergedTable:
         values = [name for name in self._columns if name != self._key]
         order = "struct(changed_at, change_id)"
         with scratch_scope(changes.sparkSession):
-            decided = self.versions.read().where("change_id IS NOT NULL").selectExpr(self._key, f"{order} AS decided")
+            decided = self.versions.read("change_id IS NOT NULL").selectExpr(self._key, f"{order} AS decided")
             offered = latest_changes(changes, self._key, values).join(decided, self._key, "left")
             self.versions.add(offered.where(f"decided IS NULL OR {order} > decided"))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.versions.read().where("NOT deleted").select(*self._columns)
+        return self.versions.read("NOT deleted").select(*self._columns)

@@ -42,7 +42,7 @@ class StoredMeans:
 
     def read(self) -> DataFrame:
         """The stored means. A node that has lost all its edges is gone."""
-        return self._table.read().where("in_count > 0")
+        return self._table.read("in_count > 0")
 
 
 class StoredDistances:
@@ -114,7 +114,7 @@ class StoredPairs:
 
     def read(self) -> DataFrame:
         """The stored pairs."""
-        return self._table.read().where("similarity IS NOT NULL")
+        return self._table.read("similarity IS NOT NULL")
 
 
 def _latest_edge_changes(changes: DataFrame) -> Snapshot:

@@ -2,42 +2,31 @@
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from graphsets.functions.literals import node_id
 from graphsets.operators.distances import SHORTER, backward_network
-from graphsets.operators.routes import AT_TARGET, PATH_AT_TARGET, SMALLEST_PATH, tight_network
-from graphsets.plans.network import Network, Rule
+from graphsets.operators.routes import TOLLED_STEP, route_trees, unroll_paths
+from graphsets.plans.network import keep_least
 from graphsets.plans.scratch import scratch_scope, snapshot
 from graphsets.sources import folders
 from graphsets.sources.tables import Table
 
-
-@dataclass
-class _Allowance:
-    """How many more passes this run may take."""
-
-    passes: float
+_STATE = "node BIGINT, distance DOUBLE, tolled DOUBLE, active BOOLEAN"
 
 
 class ResumableRoutes:
     """Shortest routes to a target, with the search's state stored after every pass.
 
-    A pass is `hops_per_pass` hops, first of the search for distances and then of the walk that
-    builds the routes. Each pass is a commit of its own folder below `state_folder`, so a
-    half-written one is ignored. The `routes` table `(node, distance, path)` in `output` appears only
-    when everything is final. The edges must stay the same from the first run to the last.
+    A pass is `hops_per_pass` hops. Each is committed as a folder of its own below `state_folder`,
+    so a half-written one is ignored. The `routes` table `(node, distance, path)` in `output` appears
+    only when everything is final. The edges must stay the same from the first run to the last.
     """
 
-    def __init__(self, spark: SparkSession, state_folder: str, output: str, target: int, hops_per_pass: int = 4):
-        folder = folders.child(state_folder, f"target-{target}")
-        self._distances = Table(spark, folders.child(folder, "distances"), "node BIGINT, distance DOUBLE, active BOOLEAN")
-        self._paths = Table(
-            spark, folders.child(folder, "paths"), "node BIGINT, lane BIGINT, path ARRAY<BIGINT>, active BOOLEAN"
-        )
+    def __init__(self, spark: SparkSession, state_folder: str, output: str, target: int, hops_per_pass: int = 3):
+        self.state = Table(spark, folders.child(state_folder, f"target-{target}"), _STATE)
         self.routes = Table(spark, output, "node BIGINT, distance DOUBLE, path ARRAY<BIGINT>")
         self._target = target
         self._hops_per_pass = hops_per_pass
@@ -45,38 +34,27 @@ class ResumableRoutes:
     def run(self, edges: DataFrame, max_passes: int | None = None) -> bool:
         """Start, or go on from the last complete pass. Tell whether the routes are published.
 
-        On finishing, the pass folders written by this process are removed. Those that an earlier
-        process left, at most two per phase, are for the owner of `state_folder` to delete.
+        On finishing, the pass folders written by this process are removed. The last few that an
+        earlier process left are for the owner of `state_folder` to delete.
         """
-        allowance = _Allowance(math.inf if max_passes is None else max_passes)
         with scratch_scope(edges.sparkSession):
-            if not _settled(self._distances):
-                with backward_network(edges) as network:
-                    start = network.seed("0D AS distance", where=f"node = {node_id(self._target)}")
-                    if not self._continue(network, SHORTER, start, self._distances, allowance):
-                        return False
-            distances = self._distances.read().drop("active")
-            if not _settled(self._paths):
-                vectors = snapshot(distances.selectExpr("node", "array(distance) AS distances"))
-                with tight_network(edges, vectors, [self._target]) as network:
-                    start = network.seed(PATH_AT_TARGET, where=AT_TARGET)
-                    if not self._continue(network, SMALLEST_PATH, start, self._paths, allowance):
-                        return False
-            self.routes.replace(distances.join(self._paths.read().select("node", "path"), "node"))
-        self._paths.discard()
-        self._distances.discard()
+            if not self._search(edges, max_passes):
+                return False
+            vectors = self.state.read().selectExpr("node", "array(distance) AS distances", "array(tolled) AS tolled")
+            self.routes.replace(unroll_paths(route_trees(edges, snapshot(vectors), [self._target])))
+        self.state.discard()
         return True
 
-    def _continue(self, network: Network, rule: Rule, start: DataFrame, stored: Table, allowance: _Allowance) -> bool:
-        state = stored.read() if stored.exists() else start
-        while allowance.passes > 0:
-            state = network.advance(state, rule, self._hops_per_pass)
-            stored.replace(state.df)
-            allowance.passes -= 1
-            if not state.metrics["active"]:
-                return True
+    def _search(self, edges: DataFrame, max_passes: int | None) -> bool:
+        rule = SHORTER & keep_least("tolled", step=TOLLED_STEP)
+        with backward_network(edges) as network:
+            if self.state.exists():
+                state = self.state.read()
+            else:
+                state = network.seed("0D AS distance", "0D AS tolled", where=f"node = {node_id(self._target)}")
+            for _ in islice(count(), max_passes):
+                state = network.advance(state, rule, self._hops_per_pass)
+                self.state.replace(state.df)
+                if not state.metrics["active"]:
+                    return True
         return False
-
-
-def _settled(stored: Table) -> bool:
-    return stored.exists() and stored.read().where("active").isEmpty()

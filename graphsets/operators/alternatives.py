@@ -115,13 +115,16 @@ def _complete(searches: DataFrame, steps: DataFrame, shortest: Snapshot, needed:
 
 
 def _promising(state: DataFrame, needed: int) -> DataFrame:
-    """The open rows, with the `bound` that a continuation has to stay under to matter."""
+    """The open rows, with the `bound` that a continuation has to stay under to matter.
+
+    The bounds are broadcast: there is one per search, so at most one per node of an accepted route.
+    """
     found = state.where("complete").groupBy(*_SEARCH).agg(F.expr("min(distance) AS search_best"))
     enough = first_rows(found, "source", "search_best", needed).where(f"place = {needed}")
     return (
         state.where(_OPEN)
-        .join(found, list(_SEARCH), "left")
-        .join(enough.selectExpr("source", "search_best AS source_cutoff"), "source", "left")
+        .join(F.broadcast(found), list(_SEARCH), "left")
+        .join(F.broadcast(enough.selectExpr("source", "search_best AS source_cutoff")), "source", "left")
         .selectExpr(*state.columns, "least(search_best, source_cutoff, double('inf')) AS bound")
         .where("distance < bound")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, product
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +21,7 @@ from graphsets.plans.scratch import Snapshot, concurrently, snapshot
 SHORTER = keep_least("distance", step="weight")
 
 # Targets searched together share each hop's join, as columns of one state row per node.
-_TARGETS_PER_SEARCH = 16
+_COLUMNS_PER_SEARCH = 16
 
 
 def backward_network(edges: DataFrame) -> Network:
@@ -49,35 +49,34 @@ def distances_from(edges: DataFrame, source: int, max_hops: int | None = None) -
     return distances_to(reverse(edges), source, max_hops)
 
 
-def distance_vectors(edges: DataFrame, targets: Sequence[int]) -> Snapshot:
-    """`(node, distances)`: per node that reaches some target, its distance to each, or null."""
+def distance_vectors(edges: DataFrame, targets: Sequence[int], **other_steps: str) -> Snapshot:
+    """`(node, distances)`: per node that reaches some target, its distance to each, or null.
+
+    Each keyword adds another such array, for which crossing an edge costs the given SQL.
+    """
+    steps = {"distances": "weight", **other_steps}
     if not targets:
-        return snapshot(edges.sparkSession.range(0).selectExpr("id AS node", "array(0D) AS distances"))
-    columns = {f"distance{place}": target for place, target in enumerate(targets)}
+        return snapshot(edges.sparkSession.range(0).selectExpr("id AS node", *(f"array(0D) AS {s}" for s in steps)))
+    places = range(len(targets))
     searches = []
     with backward_network(edges) as network:
-        for names in batched(columns, _TARGETS_PER_SEARCH):
+        for batch in batched(product(places, steps), _COLUMNS_PER_SEARCH):
             start = network.seed(
-                *(f"IF(node = {node_id(columns[name])}, 0D, NULL) AS {name}" for name in names),
-                where=is_one_of("node", map(columns.get, names)),
+                *(f"IF(node = {node_id(targets[place])}, 0D, NULL) AS {name}{place}" for place, name in batch),
+                where=is_one_of("node", (targets[place] for place, _ in batch)),
             )
-            searches.append(network.settle(start, keep_least(*names, step="weight")).select("node", *names))
+            rule = reduce(Rule.__and__, (keep_least(f"{name}{place}", step=steps[name]) for place, name in batch))
+            searches.append(network.settle(start, rule).select("* EXCEPT (active)"))
     combined = reduce(lambda a, b: snapshot(a.df.join(b.df, "node", "full")), searches)
-    return combined.select("node", f"array({', '.join(columns)}) AS distances")
+    return combined.select("node", *(f"array({', '.join(f'{name}{p}' for p in places)}) AS {name}" for name in steps))
 
 
 def distances_to_each(edges: DataFrame, targets: Iterable[int]) -> DataFrame:
     """`(target, node, distance)` for each target and every node that reaches it."""
     targets = sorted(set(targets))
-    return row_per_target(distance_vectors(edges, targets).df, targets)
-
-
-def row_per_target(vectors: DataFrame, targets: Sequence[int]) -> DataFrame:
-    """The result of `distance_vectors` as rows `(target, node, distance)`."""
-    return (
-        vectors.selectExpr("node", "posexplode(distances) AS (place, distance)")
-        .where("distance IS NOT NULL")
-        .selectExpr(f"get({node_array(targets)}, place) AS target", "node", "distance")
+    per_target = distance_vectors(edges, targets).df.selectExpr("node", "posexplode(distances) AS (place, distance)")
+    return per_target.where("distance IS NOT NULL").selectExpr(
+        f"get({node_array(targets)}, place) AS target", "node", "distance"
     )
 
 

@@ -24,6 +24,8 @@ from graphsets.plans.scratch import Snapshot, snapshot, spread
 RECORD_PAIRS = "IF(id_a = id_b, copies_a * (copies_a - 1) DIV 2, copies_a * copies_b)"
 """SQL for the number of record pairs that a pair of classes stands for."""
 
+_PAIR_ORDER = "similarity DESC, id_a, id_b"
+
 
 def threshold_sweep(sets: DataFrame, threshold_pcts: Sequence[int]) -> DataFrame:
     """`(threshold_pct, pair_count, record_count)`: what each threshold would return, from one join."""
@@ -76,25 +78,29 @@ def top_similar_pairs(sets: DataFrame, count: int) -> DataFrame:
     """
     vocabulary, collection = encode_for_self_join(postings(spread(sets)))
     for threshold in _falling_thresholds(collection.classes.metrics["longest"]):
-        unequal = class_pairs(collection, vocabulary, threshold).where("similarity < 1")
-        pairs = snapshot(unequal, record_pairs=f"nvl(sum(double({RECORD_PAIRS})), 0)")
-        if pairs.metrics["record_pairs"] >= count:
+        unequal = (
+            class_pairs(collection, vocabulary, threshold)
+            .where("similarity < 1")
+            .selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "id_a = id_b", "similarity", RECORD_PAIRS)
+            .toDF("id_a", "id_b", "one_class", "similarity", "record_pairs")
+        )
+        # A class goes by its least id, so only the leading class pairs can hold leading record pairs.
+        leading = first_rows(unequal, "one_class", _PAIR_ORDER, count)
+        contenders = snapshot(leading, record_pairs="nvl(sum(double(record_pairs)), 0)")
+        if contenders.metrics["record_pairs"] >= count:
             break
 
-    def leading(rows: DataFrame) -> DataFrame:
-        oriented = rows.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "similarity")
-        return oriented.orderBy(F.desc("similarity"), "id_a", "id_b").limit(count)
-
-    # A class goes by its least id, so only the leading class pairs can hold leading record pairs.
-    # Within one, at least i * j / 2 pairs come no later than that of its i-th and j-th records.
-    contenders = leading(pairs.df.where("id_a <> id_b")).union(leading(pairs.df.where("id_a = id_b")))
-    records = (
-        with_both_records(contenders, _first_members(collection, count + 1))
-        .selectExpr("similarity", "id_a = id_b AS one_class", "members_b", "posexplode(members_a) AS (position, id_a)")
+    # At least i * j / 2 pairs of two classes come no later than that of their i-th and j-th records.
+    return (
+        with_both_records(contenders.df, _first_members(collection, count + 1))
+        .selectExpr("similarity", "one_class", "members_b", "posexplode(members_a) AS (position, id_a)")
         .selectExpr("*", f"explode(slice(members_b, 1, int({2 * count} / (position + 1)))) AS id_b")
         .where("id_a < id_b OR NOT one_class")
+        .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "similarity")
+        .orderBy(F.desc("similarity"), "id_a", "id_b")
+        .limit(count)
+        .selectExpr("*", f"bigint(row_number() OVER (ORDER BY {_PAIR_ORDER})) AS place")
     )
-    return leading(records).selectExpr("*", "bigint(row_number() OVER (ORDER BY similarity DESC, id_a, id_b)) AS place")
 
 
 def similarity_clusters(sets: DataFrame, threshold: float) -> DataFrame:

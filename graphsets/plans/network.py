@@ -11,9 +11,11 @@ with a single shuffle each, and the links never move after they are laid out.
 from __future__ import annotations
 
 import math
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,19 +65,16 @@ def keep_least(*columns: str, step: str) -> Rule:
 
 
 class Network:
-    """Links `(node, neighbour[, weight][, lane])` laid out for repeated hops. Use it in a `with` block.
+    """Links `(node, neighbour[, weight])` laid out for repeated hops. Use it in a `with` block.
 
-    Values travel from `node` to `neighbour`. If there are lanes, each is a graph of its own. The
-    links are read twice, once to count them per node and once to cache them sorted and partitioned
-    by node; a lost executor's share is rebuilt from the same source. A hub's links are spread over
-    shards, and its values are copied to each.
+    Values travel from `node` to `neighbour`. The links are read twice, once to count them per node
+    and once to cache them sorted and partitioned by node; a lost executor's share is rebuilt from
+    the same source. A hub's links are spread over shards, and its values are copied to each.
     """
 
     def __init__(self, links: DataFrame):
         links = reusable(links)
         self._spark = links.sparkSession
-        self._lane = ["lane"] if "lane" in links.columns else []
-        self._keys = ["node", *self._lane]
         self._nodes = self._count_links(links)
         self.node_count = self._nodes.rows
         rows = self._nodes.metrics["total"] + self.node_count
@@ -94,12 +93,12 @@ class Network:
 
     def seed(self, *values: str, where: str = "true") -> DataFrame:
         """A first state that gives SQL `values` to the nodes that meet a condition."""
-        return self._adopt(self._nodes).where(where).selectExpr(*self._keys, *values, "true AS active")
+        return self._adopt(self._nodes).where(where).selectExpr("node", *values, "true AS active")
 
     def advance(self, state: DataFrame | Snapshot, rule: Rule, hops: int, **metrics: str) -> Snapshot:
         """Take exactly `hops` hops and save the result.
 
-        A state has the columns `node` (and `lane`), the rule's values and `active`, which marks the rows that
+        A state has the columns `node`, the rule's values and `active`, which marks the rows that
         still have to be passed on. The metric `active` of the result counts those rows.
         """
         self._adopt(state).createOrReplaceTempView("state")
@@ -125,18 +124,18 @@ class Network:
         raise NotSettledError(f"the search was still making progress after {max_hops} hops")
 
     def _hop(self, state: str, rule: Rule) -> str:
-        keys, lane = ", ".join(self._keys), ", lane" if self._lane else ""
+        keys = "node"
         if self._hubs:
             state = f"""
                 SELECT /*+ BROADCAST(hubs) */ *, explode(sequence(0, nvl(shards, 1) - 1)) AS shard
-                FROM ({state}) LEFT JOIN hubs USING ({keys})"""
+                FROM ({state}) LEFT JOIN hubs USING (node)"""
             keys += ", shard"
         return f"""
-            SELECT receiver AS node{lane}, {rule.combine}, {rule.changed} AS active
-            FROM (SELECT /*+ MERGE(links) */ neighbour AS receiver{lane}, {rule.offer}
+            SELECT receiver AS node, {rule.combine}, {rule.changed} AS active
+            FROM (SELECT /*+ MERGE(links) */ neighbour AS receiver, {rule.offer}
                   FROM links JOIN ({state}) USING ({keys})
                   WHERE active OR {OWN_LINK})
-            GROUP BY receiver{lane}"""
+            GROUP BY receiver"""
 
     def _adopt(self, table: DataFrame | Snapshot) -> DataFrame:
         """The same rows as a DataFrame of the search's own session."""
@@ -146,7 +145,7 @@ class Network:
 
     def _count_links(self, links: DataFrame) -> Snapshot:
         ends = f"array(struct(node, NOT {OWN_LINK} AS sends), struct(neighbour AS node, false AS sends))"
-        counts = links.selectExpr(f"inline({ends})", *self._lane).groupBy(*self._keys)
+        counts = links.selectExpr(f"inline({ends})").groupBy("node")
         return snapshot(
             counts.agg(F.expr("count_if(sends) AS links")), total="nvl(sum(links), 0)", most="nvl(max(links), 0)"
         )
@@ -156,14 +155,14 @@ class Network:
         if self._nodes.metrics["most"] <= most_links:
             return None
         shards = f"int(ceil({_SHARDS_PER_TASK} * links / {most_links})) AS shards"
-        hubs = self._adopt(self._nodes).where(f"links > {most_links}").selectExpr(*self._keys, shards)
+        hubs = self._adopt(self._nodes).where(f"links > {most_links}").selectExpr("node", shards)
         hubs.createOrReplaceTempView("hubs")
         return hubs
 
     def _lay_out(self, links: DataFrame, tasks: int) -> DataFrame:
         on_own_link = {"neighbour": "node AS neighbour", "weight": "0D AS weight"}
         own_links = self._adopt(self._nodes).selectExpr(*(on_own_link.get(name, name) for name in links.columns))
-        rows, keys = own_links.union(links.where(f"NOT {OWN_LINK}")), self._keys
+        rows, keys = own_links.union(links.where(f"NOT {OWN_LINK}")), ["node"]
         if self._hubs:
             shard = "pmod(hash(neighbour, spark_partition_id()), nvl(shards, 1)) AS shard"
             rows = rows.join(F.broadcast(self._hubs), keys, "left").selectExpr(*links.columns, shard)
@@ -194,5 +193,7 @@ def _fixed_plan_session(spark: SparkSession, tasks: int) -> SparkSession:
         "spark.sql.artifact.isolation.enabled": "false",
     }
     for key, value in settings.items():
-        session.conf.set(key, value)
+        # Settings of the whole application cannot be changed, and hold for the sibling anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session

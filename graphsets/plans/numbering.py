@@ -22,7 +22,8 @@ def with_offset(
     shifted by what their group holds in earlier ranges. Only a range's first group can have a
     shift, so the broadcast table of shifts has at most one row per range.
     """
-    ranges = df.repartitionByRange(parallelism(df.sparkSession), *within, *order)
+    tasks = parallelism(df.sparkSession)
+    ranges = df.repartitionByRange(tasks, *within, *order)
     in_range = f"PARTITION BY {', '.join([*within, '_range'])} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     ranged = snapshot(ranges.selectExpr("*", "spark_partition_id() AS _range")).df
     group = f"PARTITION BY {', '.join(within)}" if within else ""
@@ -32,7 +33,8 @@ def with_offset(
         .selectExpr("_range", *within, f"sum(_total) OVER ({group} ORDER BY _range) - _total AS _shift")
         .where("_shift > 0")
     )
-    return ranged.join(F.broadcast(shifts), ["_range", *within], "left").selectExpr(
+    shifted = ranged.join(F.broadcast(shifts), ["_range", *within], "left")
+    return shifted.repartitionById(tasks, "_range").selectExpr(
         *df.columns, f"nvl(_shift, 0) + sum({length}) OVER ({in_range}) - {length} AS offset"
     )
 

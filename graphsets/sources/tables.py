@@ -51,14 +51,14 @@ class Table:
         """Whether anything, even no rows, has been committed."""
         return bool(self._live())
 
-    def read(self) -> DataFrame:
-        """The rows as of the last complete commit; none if there is no such commit."""
+    def read(self, where: str = "true") -> DataFrame:
+        """The rows of the last complete commit that meet a condition; none if there is no commit."""
         live = self._live()
-        base = self._scan([commit for commit in live if commit.full])
+        base = self._scan([commit for commit in live if commit.full]).where(where)
         parts = [commit for commit in live if not commit.full]
         if not parts:
             return base
-        added = self._newest(parts) if self.keys else self._scan(parts)
+        added = (self._newest(parts) if self.keys else self._scan(parts)).where(where)
         if len(parts) == len(live):
             return added
         if self.keys:

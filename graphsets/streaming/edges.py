@@ -95,7 +95,7 @@ class DailyOutWeightStream(StreamJob):
             .agg(F.expr("count(*) AS change_count"), F.expr("sum(weight) AS weight_sum")),
             first_day="nvl(min(unix_date(event_date)), 0)",
         )
-        open_days = self._days.read().where(f"event_date >= date_from_unix_date({arrived.metrics['first_day']})")
+        open_days = self._days.read(f"event_date >= date_from_unix_date({arrived.metrics['first_day']})")
         totals = running_totals(open_days, arrived.df, self._days.keys)
         self._days.add(totals.selectExpr("*", "weight_sum / change_count AS avg_weight"), batch_id)
 

@@ -68,7 +68,7 @@ class RecentPairsStream(StreamJob):
         self._history.add(batch, batch_id)
         tries = batch.selectExpr("* EXCEPT (slot)", "explode(sequence(slot - 1, slot + 1)) AS slot")
         slots = snapshot(tries.select("slot").distinct(), first="min(slot)", last="max(slot)")
-        in_range = self._history.read().where(f"slot BETWEEN {slots.metrics['first']} AND {slots.metrics['last']}")
+        in_range = self._history.read(f"slot BETWEEN {slots.metrics['first']} AND {slots.metrics['last']}")
         nearby = lookup(in_range, {"slot": slots}, "left_semi")
         pairs = (
             match_collections(_tagged_with_slot(tries), _tagged_with_slot(nearby), self._threshold)

@@ -35,6 +35,14 @@ def test_ties_go_to_fewer_edges_and_then_to_numerically_smaller_ids(spark):
     assert [paths[node] for node in (5, 6, 3, 2, 0)] == [(5, 9, 0), (6, 0), (3, 0), (2, 1, 0), (0,)]
 
 
+def test_routes_hold_where_weights_are_too_small_or_too_large_for_the_toll(spark):
+    tiny = [(k, k - 1, 1e-8) for k in range(1, 5)] + [(4, 0, 5e-8)]
+    huge = [(10, 0, 1e300), (11, 10, 1.0), (12, 11, 1.0), (11, 12, 0.0), (13, 12, 1.7e308), (14, 13, 1.7e308)]
+    expected = {node: found[0] for node, found in brute_force.best_routes(tiny + huge[:-1], 0).items()}
+    paths = routes.shortest_paths_to(edge_frame(spark, tiny + huge), 0).select("node", "path")
+    assert dict(rows_of(paths)) == expected | {14: (14, 13, 12, 11, 10, 0)}
+
+
 def test_tied_routes_are_counted_as_sequences_of_nodes(spark):
     diamonds = [(3 * k + 3, 3 * k + side, 1.0) for k in range(4) for side in (1, 2, 2)]
     diamonds += [(3 * k + side, 3 * k, 0.0) for k in range(4) for side in (1, 2)]

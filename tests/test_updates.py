@@ -97,7 +97,7 @@ def test_routes_are_the_same_wherever_a_run_stops(spark, tmp_path):
     edges = edge_frame(spark, [edge for k in range(1, 7) for edge in ((k, k - 1, 1.0), (k, 0, 50.0))])
     state = tmp_path / "state"
     # A pass that was cut off before its marker, made up for this test.
-    half_written = state / "target-0" / "distances" / "0000000009-full-batches0-ffff"
+    half_written = state / "target-0" / "0000000009-full-batches0-ffff"
     half_written.mkdir(parents=True)
     (half_written / "part-0.parquet").write_text("cut off")
 
@@ -106,9 +106,9 @@ def test_routes_are_the_same_wherever_a_run_stops(spark, tmp_path):
         assert not job.routes.exists()
         assert list(state.rglob("_COMPLETE"))
         runs += 1
-        assert runs <= 4
+        assert runs <= 3
 
-    assert runs == 4
+    assert runs == 3
     assert_rows(job.routes.read(), [(k, float(k), list(range(k, -1, -1))) for k in range(7)])
     assert list(state.glob("*/*/*")) == [half_written]
 
