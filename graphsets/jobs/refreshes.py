@@ -102,7 +102,9 @@ class StoredPairs:
         )
         marks = {f"id_{side}": latest.select(f"record_id AS id_{side}", f"true AS changed_{side}") for side in "ab"}
         old = lookup(self.read(), marks, "left").where("changed_a OR changed_b")
-        kind = "CASE WHEN old_similarity IS NULL THEN 'added' WHEN new_similarity IS NULL THEN 'removed' ELSE 'rescored' END"
+        kind = """CASE WHEN old_similarity IS NULL THEN 'added'
+                       WHEN new_similarity IS NULL THEN 'removed'
+                       ELSE 'rescored' END"""
         differences = snapshot(
             old.selectExpr("id_a", "id_b", "similarity AS old_similarity")
             .join(new, ["id_a", "id_b"], "full")

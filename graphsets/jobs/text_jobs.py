@@ -69,7 +69,12 @@ def mean_out_weight_ranking(
 
 
 def shortest_routes(
-    spark: SparkSession, input_path: str, output: str, target: int, strict: bool = False, rejects_path: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    target: int,
+    strict: bool = False,
+    rejects_path: str | None = None,
 ) -> None:
     """Write `node<TAB>distance<TAB>route` to the target, by node. Negative weights are set aside too."""
     with _text_input(spark, input_path, _ROUTABLE_EDGES, output, strict, rejects_path) as edges:

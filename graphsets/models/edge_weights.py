@@ -64,7 +64,9 @@ def train(edges: DataFrame, model_folder: str) -> None:
             rest = targets
         effects[role] = snapshot(rest.groupBy(role).agg(F.expr(f"sum(excess) / (count(*) + {_PRIOR_EDGES}) AS effect")))
 
-    first, second = (table.df.selectExpr(f"'{role}' AS role", f"{role} AS node", "effect") for role, table in effects.items())
+    first, second = (
+        table.df.selectExpr(f"'{role}' AS role", f"{role} AS node", "effect") for role, table in effects.items()
+    )
     first.union(second).write.parquet(folders.child(model_folder, "effects"))
 
 

@@ -66,13 +66,17 @@ def _by_overlap(links: Snapshot, nodes: Snapshot, count: int) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.expr("sum(hits) AS hits"), F.expr("sum(followed) AS followed"))
     ).df
-    ranked = with_offset(tallies.selectExpr("src AS via", "dst", "-hits AS rank"), order=["rank", "dst"], within=["via"])
+    ranked = with_offset(
+        tallies.selectExpr("src AS via", "dst", "-hits AS rank"), order=["rank", "dst"], within=["via"]
+    )
     rules = snapshot(ranked.selectExpr("via", "offset", "dst", "-rank AS hits"))
     wanted = lookup(
         tallies.selectExpr("src", "dst AS via", "followed"),
         {"via": nodes.where("out_degree > 0").select("node AS via", "in_degree", "out_degree")},
     )
-    return lookup(_offsets_to(wanted, f"least({count} + followed, out_degree - 1)"), {("via", "offset"): rules}).selectExpr(
+    return lookup(
+        _offsets_to(wanted, f"least({count} + followed, out_degree - 1)"), {("via", "offset"): rules}
+    ).selectExpr(
         "src", "dst", f"(hits + {_PRIOR_HITS}D) / (in_degree + {_PRIOR_TRIALS}) AS score"
     )
 
@@ -88,7 +92,9 @@ def _by_popularity(nodes: Snapshot, count: int) -> DataFrame:
     rules = snapshot(with_offset(popular, order=["rank", "dst"]))
     wanted = nodes.df.selectExpr("node AS src", "out_degree")
     last = f"least({count} + out_degree, {nodes.metrics['linked_to']} - 1)"
-    return lookup(_offsets_to(wanted, last), {"offset": rules}).selectExpr("src", "dst", f"-rank / {max(nodes.rows, 1)} AS score")
+    return lookup(_offsets_to(wanted, last), {"offset": rules}).selectExpr(
+        "src", "dst", f"-rank / {max(nodes.rows, 1)} AS score"
+    )
 
 
 def _offsets_to(rows: DataFrame, last: str, block: int = 10_000) -> DataFrame:

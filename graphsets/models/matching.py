@@ -54,7 +54,9 @@ def pair_features(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     rarity = snapshot(token_frequencies(sets).selectExpr("token", f"ln(1 + {sets.count()} / frequency) AS weight"))
     tokens = sets.selectExpr("id", f"explode_outer({distinct_tokens('tokens')}) AS token")
     entries = "sort_array(collect_list(struct(token, weight)) FILTER (WHERE token IS NOT NULL))"
-    records = lookup(tokens, {"token": rarity}, "left").groupBy("id").agg(F.expr(f"map_from_entries({entries}) AS weights"))
+    records = lookup(tokens, {"token": rarity}, "left").groupBy("id").agg(
+        F.expr(f"map_from_entries({entries}) AS weights")
+    )
     return (
         with_both_records(pairs, snapshot(records))
         .selectExpr(
@@ -65,7 +67,9 @@ def pair_features(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             f"{shared_weight('weights_a', 'weights_b')} AS shared_weight",
         )
         .selectExpr(
-            "*", f"{jaccard()} AS similarity", f"{jaccard('shared_weight', 'weight_a', 'weight_b')} AS weighted_similarity"
+            "*",
+            f"{jaccard()} AS similarity",
+            f"{jaccard('shared_weight', 'weight_a', 'weight_b')} AS weighted_similarity",
         )
         .selectExpr(*pairs.columns, "similarity", f"array({', '.join(_FEATURES)}) AS features")
     )

@@ -92,7 +92,9 @@ def _complete(searches: DataFrame, steps: DataFrame, shortest: Snapshot, needed:
         arrivals = (
             lookup(moves, {"dst": onwards})
             .selectExpr(*_SEARCH, "dst", "distance + extra AS distance", "path", "distances", "onwards")
-            .selectExpr("*", "NOT arrays_overlap(path, onwards) AS complete", "IF(complete, onwards, array(dst)) AS added")
+            .selectExpr(
+                "*", "NOT arrays_overlap(path, onwards) AS complete", "IF(complete, onwards, array(dst)) AS added"
+            )
             .selectExpr(
                 *_SEARCH,
                 "dst AS node",

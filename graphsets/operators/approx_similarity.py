@@ -38,7 +38,8 @@ def approx_similarity_join(sets: DataFrame, threshold: float, miss_rate: float =
     if not 0 < miss_rate < 1:
         raise ValueError(f"the miss rate must lie between 0 and 1, not {miss_rate}")
     sets = spread(sets)
-    ranked = f"transform({distinct_tokens('tokens')}, token -> struct({_commonness(sets)} AS tier, xxhash64(token), token AS token))"
+    rank = f"struct({_commonness(sets)} AS tier, xxhash64(token) AS draw, token AS token)"
+    ranked = f"transform({distinct_tokens('tokens')}, token -> {rank})"
     collection = Collection(
         sets.where("exists(tokens, token -> token IS NOT NULL)")
         .selectExpr("id", f"sort_array({ranked}) AS ranked")

@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.plans.joins import lookup, tiled_join
+from graphsets.plans.numbering import first_code, unique_code
 from graphsets.plans.scratch import Snapshot, snapshot
 from graphsets.plans.settings import COMMON_TOKEN_SETS, TILE_ROWS
 
-# A code is a frequency band in its top byte and a serial number below. Any order of tokens gives
-# the same pairs, so bands do as well as exact ranks and need no global sort.
+# Any order of tokens gives the same pairs, so bands of frequency do as well as exact ranks.
 _BANDS_PER_DOUBLING = 4
-_SERIAL_BITS = 55
 
 SLACK = 1 - 1e-9
 """Filters scale their bounds by this, so that floating-point error can only let more through."""
@@ -43,10 +42,10 @@ def build_vocabulary(postings: DataFrame, min_frequency: int) -> Vocabulary:
         postings.groupBy("token")
         .agg(F.expr("count(*) AS frequency"))
         .where(f"frequency >= {min_frequency}")
-        .selectExpr("*", f"shiftleft({band}, {_SERIAL_BITS}) + monotonically_increasing_id() AS code")
+        .selectExpr("*", f"{unique_code(band)} AS code")
     )
     common_band = math.floor(_BANDS_PER_DOUBLING * math.log2(COMMON_TOKEN_SETS(postings.sparkSession)))
-    return Vocabulary(snapshot(coded), f"code >= {common_band << _SERIAL_BITS}L")
+    return Vocabulary(snapshot(coded), f"code >= {first_code(common_band)}")
 
 
 class Collection:

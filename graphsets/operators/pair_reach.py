@@ -20,6 +20,7 @@ from graphsets.operators.components import reach_labels, scrambled_id, strong_co
 from graphsets.operators.edges import degrees, with_end_values
 from graphsets.operators.requests import distinct_requests
 from graphsets.plans.joins import fan_out, lookup
+from graphsets.plans.numbering import unique_code
 from graphsets.plans.scratch import Snapshot, snapshot
 
 _LABEL_COUNT = 6
@@ -44,11 +45,10 @@ def request_reachability(requests: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _connected_pairs(pairs: DataFrame, links: DataFrame) -> Snapshot:
     """The `(src, dst)` pairs that a route joins in an acyclic graph."""
-    busiest_first = "shiftleft(-bigint(2 * log2(1D + double(in_degree) * out_degree)), 55) + monotonically_increasing_id()"
+    busiest_first = unique_code(band="-floor(log2(1D + double(in_degree) * out_degree))")
     ranked = snapshot(degrees(links).selectExpr("node", f"{busiest_first} AS rank")).df
     labels = reach_labels(links, ["rank", *map(scrambled_id, range(1, _LABEL_COUNT))], ranked)
-    steps = lookup(links.selectExpr("src AS at", "dst AS node"), {"node": labels})
-    steps = snapshot(steps).df
+    steps = snapshot(lookup(links.selectExpr("src AS at", "dst AS node"), {"node": labels})).df
 
     frontier = _judge(
         with_end_values(pairs, labels, "above", "below").selectExpr(

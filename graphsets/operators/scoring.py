@@ -52,7 +52,9 @@ def threshold_quality(verdicts: DataFrame, sets: DataFrame, threshold_pcts: Sequ
     )
     return (
         pair_overlaps(verdicts.where("is_match IS NOT NULL").select("id_a", "id_b", "is_match"), sets)
-        .selectExpr(f"stack({len(threshold_pcts)}, {', '.join(rows)}) AS (threshold_pct, accepted, matches, accepted_matches)")
+        .selectExpr(
+            f"stack({len(threshold_pcts)}, {', '.join(rows)}) AS (threshold_pct, accepted, matches, accepted_matches)"
+        )
         .selectExpr(
             "*",
             "try_divide(accepted_matches, accepted) AS match_precision",

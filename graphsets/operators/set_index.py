@@ -60,7 +60,9 @@ class SetIndex:
         return (
             incoming.select("id")
             .join(best, "id", "left")
-            .selectExpr("id", "nvl(match_count, 0) AS match_count", "best.id AS best_id", "-best.negated AS best_similarity")
+            .selectExpr(
+                "id", "nvl(match_count, 0) AS match_count", "best.id AS best_id", "-best.negated AS best_similarity"
+            )
         )
 
     def _class_matches(self, incoming: DataFrame) -> tuple[Collection, DataFrame]:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from graphsets.functions.sets import check_threshold, distinct_tokens, jaccard, shared_weight, total
 from graphsets.operators.blocking import TOKEN_WEIGHT, Blocking, jaccard_demand, plausible_pairs
 from graphsets.operators.encoding import Collection, Vocabulary, encode_for_self_join
-from graphsets.operators.scoring import with_both_records
+from graphsets.operators.prefixes import candidate_pairs
+from graphsets.operators.scoring import score_pairs, with_both_records
 from graphsets.operators.sets import postings
 from graphsets.plans.joins import lookup, tiled_join
 from graphsets.plans.scratch import Snapshot, snapshot, spread
@@ -22,9 +23,16 @@ _SHARED_TOKENS = "bigint(size(array_intersect(codes_a, codes_b)))"
 _SHARED_WEIGHT = shared_weight("weights_a", "weights_b")
 
 
-def similarity_join(sets: DataFrame, threshold: float) -> DataFrame:
-    """`(id_a, id_b, similarity)`: each pair with Jaccard similarity >= threshold once, `id_a < id_b`."""
-    check_threshold(threshold)
+def similarity_join(sets: DataFrame, threshold: float, order: str = "frequency") -> DataFrame:
+    """`(id_a, id_b, similarity)`: each pair with Jaccard similarity >= threshold once, `id_a < id_b`.
+
+    The `order` changes only the cost. With `'token'`, sets are blocked as they are, without being
+    encoded, which suits tokens that are already numbered from rare to common.
+    """
+    threshold = check_threshold(threshold)
+    if order != "frequency":
+        scored = score_pairs(candidate_pairs(sets, threshold, order), sets)
+        return scored.where(f"similarity >= {threshold!r}D").drop("shared")
     collection, pairs = similar_classes(postings(spread(sets)), threshold)
     return record_pairs(collection, pairs.select("id_a", "id_b", "similarity"))
 
@@ -56,7 +64,9 @@ def rarity_weighted_join(sets: DataFrame, threshold: float) -> DataFrame:
     threshold = check_threshold(threshold)
     vocabulary, collection = encode_for_self_join(postings(spread(sets)))
     classes = _weigh(collection, vocabulary, sets.where(f"size({distinct_tokens('tokens')}) > 0").count())
-    candidates = self_candidates(classes, Blocking.within_one_collection(vocabulary.is_common, threshold, measure=TOKEN_WEIGHT))
+    candidates = self_candidates(
+        classes, Blocking.within_one_collection(vocabulary.is_common, threshold, measure=TOKEN_WEIGHT)
+    )
     pairs = score_classes(candidates, classes, classes, _SHARED_WEIGHT).where(f"similarity >= {threshold!r}D")
     return record_pairs(collection, pairs.select("id_a", "id_b", "similarity"))
 

@@ -11,6 +11,22 @@ from graphsets.plans.joins import lookup
 from graphsets.plans.scratch import snapshot
 from graphsets.plans.settings import parallelism
 
+_SERIAL_BITS = 55
+
+
+def unique_code(band: str) -> str:
+    """SQL for a unique 64-bit number per row that sorts by a `band` from -256 to 255.
+
+    Where a rough order is enough, this saves a global sort. The numbers depend on the order of the
+    rows, so they must be saved before they are used.
+    """
+    return f"{first_code(band)} + monotonically_increasing_id()"
+
+
+def first_code(band: str | int) -> str:
+    """SQL for the least `unique_code` of a band."""
+    return f"shiftleft(bigint({band}), {_SERIAL_BITS})"
+
 
 def with_offset(
     df: DataFrame, order: Sequence[str], within: Sequence[str] = (), length: str = "1"

@@ -79,7 +79,8 @@ def hops_cte(name: str, arcs: str = "arcs", sources: str = BASE_NODE_SQL) -> str
 def elements_cte(name: str, records: str = "set_records", key: str = "record_id") -> str:
     """A CTE `name(id, token)` with the distinct tokens of `records(key, tokens)`."""
     return f"""
-{name} AS (SELECT DISTINCT * FROM (SELECT {key} AS id, unnest(tokens) AS token FROM {records}) WHERE token IS NOT NULL)"""
+{name} AS (
+  SELECT DISTINCT * FROM (SELECT {key} AS id, unnest(tokens) AS token FROM {records}) WHERE token IS NOT NULL)"""
 
 
 def overlaps_cte(name: str, left: str = "elements", right: str | None = None, condition: str = "a.id < b.id") -> str:

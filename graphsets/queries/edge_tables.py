@@ -25,7 +25,8 @@ def avg_in_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AVG_IN_WEIGHT_SQL = """
-SELECT dst AS node, avg(weight) AS avg_weight FROM graph_edges WHERE dst IS NOT NULL AND isfinite(weight) GROUP BY dst"""
+SELECT dst AS node, avg(weight) AS avg_weight
+FROM graph_edges WHERE dst IS NOT NULL AND isfinite(weight) GROUP BY dst"""
 
 
 def avg_out_weight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def avg_out_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AVG_OUT_WEIGHT_SQL = """
-SELECT src AS node, avg(weight) AS avg_weight FROM graph_edges WHERE src IS NOT NULL AND isfinite(weight) GROUP BY src"""
+SELECT src AS node, avg(weight) AS avg_weight
+FROM graph_edges WHERE src IS NOT NULL AND isfinite(weight) GROUP BY src"""
 
 
 def avg_out_weight_sorted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def mean_in_weight_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read_node_values(spark, output)
 
 
-MEAN_IN_WEIGHT_JOB_SQL = f"WITH {EDGE_LINE_CTES} SELECT dst AS node, avg(weight) AS avg_weight FROM good_edges GROUP BY dst"
+MEAN_IN_WEIGHT_JOB_SQL = f"""
+WITH {EDGE_LINE_CTES} SELECT dst AS node, avg(weight) AS avg_weight FROM good_edges GROUP BY dst"""
 
 
 def mean_out_weight_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:

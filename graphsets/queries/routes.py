@@ -62,7 +62,8 @@ def distances_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.distances_to(routable_edges(spark, data_dir), BASE_NODE)
 
 
-DISTANCES_TO_TARGET_SQL = f"WITH RECURSIVE {GRAPH_CTES}, {distances_cte('shortest')} SELECT node, distance FROM shortest"
+DISTANCES_TO_TARGET_SQL = f"""
+WITH RECURSIVE {GRAPH_CTES}, {distances_cte('shortest')} SELECT node, distance FROM shortest"""
 
 
 def shortest_paths_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ def shortest_routes_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SHORTEST_ROUTES_RESTART_SQL = f"""
-WITH RECURSIVE {GRAPH_CTES}, {route_ctes(targets="(SELECT 1::BIGINT AS node)")} SELECT {ROUTE_COLUMNS_SQL} FROM routes"""
+WITH RECURSIVE {GRAPH_CTES}, {route_ctes(targets="(SELECT 1::BIGINT AS node)")}
+SELECT {ROUTE_COLUMNS_SQL} FROM routes"""
 
 
 def tied_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:

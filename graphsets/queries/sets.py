@@ -67,7 +67,8 @@ def approx_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPROX_FREQUENT_TOKENS_SQL = f"""
 WITH {_RANKED_CTES}
-SELECT token, frequency AS estimated_records FROM frequencies WHERE 100 * frequency >= (SELECT count(*) FROM set_records)"""
+SELECT token, frequency AS estimated_records
+FROM frequencies WHERE 100 * frequency >= (SELECT count(*) FROM set_records)"""
 
 
 def prefix_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def prefix_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PREFIX_INDEX_SQL = f"""
 WITH {_RANKED_CTES}
-SELECT token, list(id ORDER BY id) AS record_ids, count(*) AS record_count FROM prefixes GROUP BY token HAVING count(*) > 1"""
+SELECT token, list(id ORDER BY id) AS record_ids, count(*) AS record_count
+FROM prefixes GROUP BY token HAVING count(*) > 1"""
 
 
 def prefix_index_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,8 @@ PREFIX_INDEX_CHUNKS_SQL = f"""
 WITH {_RANKED_CTES}
 SELECT token, chunk, list(id ORDER BY id) AS record_ids
 FROM (SELECT *, (row_number() OVER (PARTITION BY token ORDER BY id) - 1) // 100 AS chunk
-      FROM ranked WHERE by_frequency <= size - ceil({THRESHOLD} * size) + 1 QUALIFY count(*) OVER (PARTITION BY token) > 1)
+      FROM ranked WHERE by_frequency <= size - ceil({THRESHOLD} * size) + 1
+      QUALIFY count(*) OVER (PARTITION BY token) > 1)
 GROUP BY token, chunk"""
 
 

@@ -59,7 +59,8 @@ def stream_mean_in_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_MEAN_IN_WEIGHT_SQL = f"""
-WITH {EDGE_LINE_CTES} SELECT dst AS node, count(*) AS in_count, avg(weight) AS avg_weight FROM good_edges GROUP BY dst"""
+WITH {EDGE_LINE_CTES}
+SELECT dst AS node, count(*) AS in_count, avg(weight) AS avg_weight FROM good_edges GROUP BY dst"""
 
 
 def stream_daily_out_weight(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def set_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.selectExpr("record_id", f"{sorted_set('tokens')} AS tokens")
 
 
-SET_CHANGES_MERGE_SQL = f"WITH {CHANGED_RECORDS_CTE} SELECT record_id, {SORTED_TOKENS_SQL} AS tokens FROM changed_records"
+SET_CHANGES_MERGE_SQL = f"""
+WITH {CHANGED_RECORDS_CTE} SELECT record_id, {SORTED_TOKENS_SQL} AS tokens FROM changed_records"""
 
 
 def mean_in_weight_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +76,15 @@ WITH RECURSIVE {GRAPH_CTES}, {CHANGED_EDGES_CTE},
 new_links AS MATERIALIZED (
   FROM changed_edges WHERE src IS NOT NULL AND dst IS NOT NULL AND isfinite(weight) AND weight >= 0),
 {distances_cte("earlier")}, {distances_cte("later", "new_links")}
-SELECT node, earlier.distance AS old_distance, later.distance AS new_distance FROM earlier FULL JOIN later USING (node)"""
+SELECT node, earlier.distance AS old_distance, later.distance AS new_distance
+FROM earlier FULL JOIN later USING (node)"""
 
 
 def similarity_pairs_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored similar pairs that the record changes add, remove or rescore."""
-    records, pairs = read_table(spark, data_dir, "set_records"), StoredPairs(spark, work_folder(spark, "pairs"), THRESHOLD)
+    records, pairs = read_table(spark, data_dir, "set_records"), StoredPairs(
+        spark, work_folder(spark, "pairs"), THRESHOLD
+    )
     pairs.build(records)
     return pairs.refresh(records, read_table(spark, data_dir, "set_changes"))
 
@@ -93,5 +97,6 @@ SELECT id_a, id_b,
          AS pair_change,
        old_similarity, new_similarity
 FROM (SELECT id_a, id_b, similarity AS old_similarity FROM old_pairs WHERE similarity >= {THRESHOLD})
-FULL JOIN (SELECT id_a, id_b, similarity AS new_similarity FROM new_pairs WHERE similarity >= {THRESHOLD}) USING (id_a, id_b)
+FULL JOIN (SELECT id_a, id_b, similarity AS new_similarity FROM new_pairs WHERE similarity >= {THRESHOLD})
+  USING (id_a, id_b)
 WHERE old_similarity IS DISTINCT FROM new_similarity"""

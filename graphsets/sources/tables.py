@@ -109,7 +109,9 @@ class Table:
     def _all(self) -> list[_Commit]:
         names = (_COMMIT_NAME.fullmatch(name) for name in folders.list_names(self.spark, self.path))
         return [
-            _Commit(int(name["number"]), name["kind"] == "full", int(name["batches"]), folders.child(self.path, name[0]))
+            _Commit(
+                int(name["number"]), name["kind"] == "full", int(name["batches"]), folders.child(self.path, name[0])
+            )
             for name in names
             if name
         ]

@@ -90,7 +90,9 @@ def read_sets(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
 
     A malformed line fails the query if `strict`, and is skipped otherwise.
     """
-    return merge_set_lines(_keep(parse_set_lines(read_lines(spark, path)), "status = 'good'", strict)).drop("line_count")
+    return merge_set_lines(
+        _keep(parse_set_lines(read_lines(spark, path)), "status = 'good'", strict)
+    ).drop("line_count")
 
 
 def _parse_once(lines: DataFrame, *values: str) -> DataFrame:
@@ -106,4 +108,6 @@ def _keep(parsed: DataFrame, usable: str, strict: bool) -> DataFrame:
     if not strict:
         return parsed.where(usable)
     complaint = "format_string('malformed line in %s: %.200s', file_name, line_text)"
-    return parsed.where(f"CASE WHEN {usable} THEN true WHEN status = 'blank' THEN false ELSE raise_error({complaint}) END")
+    return parsed.where(
+        f"CASE WHEN {usable} THEN true WHEN status = 'blank' THEN false ELSE raise_error({complaint}) END"
+    )

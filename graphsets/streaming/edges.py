@@ -125,7 +125,9 @@ class HopsFromSourceStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, source: int):
         super().__init__(spark, folder)
-        self._edges = MergedTable(spark, folders.child(folder, "edges"), "edge_id BIGINT, src BIGINT, dst BIGINT", "edge_id")
+        self._edges = MergedTable(
+            spark, folders.child(folder, "edges"), "edge_id BIGINT, src BIGINT, dst BIGINT", "edge_id"
+        )
         self._hops = self._table("hops", "node BIGINT, hops BIGINT")
         self._source = source
 
@@ -183,14 +185,20 @@ class RouteDemandStream(StreamJob):
         return (
             stream.where(is_one_of("dst", self._targets))
             .dropDuplicates(["request_id"])
-            .selectExpr("dst AS target", "src AS node", "date(requested_at) AS event_date", "hour(requested_at) AS event_hour")
+            .selectExpr(
+                "dst AS target", "src AS node", "date(requested_at) AS event_date", "hour(requested_at) AS event_hour"
+            )
         )
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = (
             lookup(batch, {("target", "node"): self._measured_distances}, "left")
             .groupBy(*self._hours.keys)
-            .agg(F.expr("count(*) AS requests"), F.expr("count(distance) AS routed"), F.expr("sum(distance) AS distance_sum"))
+            .agg(
+                F.expr("count(*) AS requests"),
+                F.expr("count(distance) AS routed"),
+                F.expr("sum(distance) AS distance_sum"),
+            )
         )
         totals = running_totals(self._hours.read(), arrived, self._hours.keys)
         self._hours.add(totals.selectExpr("*", "try_divide(distance_sum, routed) AS avg_distance"), batch_id)

@@ -23,7 +23,9 @@ class BestMatchStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, index: SetIndex):
         super().__init__(spark, folder)
         self._index = index
-        self._answers = self._table("answers", "change_id BIGINT, match_count BIGINT, best_id BIGINT, best_similarity DOUBLE")
+        self._answers = self._table(
+            "answers", "change_id BIGINT, match_count BIGINT, best_id BIGINT, best_similarity DOUBLE"
+        )
 
     def result(self) -> DataFrame:
         """`(change_id, match_count, best_id, best_similarity)`; the last two are null without a match."""

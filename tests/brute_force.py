@@ -37,7 +37,9 @@ def distances_to(edges: Iterable[tuple], target: int) -> dict[int, float]:
 def best_routes(edges: list[tuple], target: int) -> dict[int, list[tuple[int, ...]]]:
     """Each node's tight routes with the fewest edges, sorted."""
     distance = distances_to(edges, target)
-    tight = [(a, b) for (a, b), w in lightest_links(edges).items() if b in distance and w + distance[b] - distance[a] <= 1e-9]
+    tight = [
+        (a, b) for (a, b), w in lightest_links(edges).items() if b in distance and w + distance[b] - distance[a] <= 1e-9
+    ]
     routes = {target: [(target,)]} if distance else {}
     while len(routes) < len(distance):
         level = defaultdict(list)

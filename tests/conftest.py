@@ -20,6 +20,17 @@ AS_IF_LARGE = {
     "spark.graphsets.arrayElements": "5",
 }
 
+# The tests run thousands of tiny jobs: a small young heap and room for generated code suit them.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-Xmn600m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -29,9 +40,11 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.leafNodeDefaultParallelism", "3")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn400m")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -85,7 +85,9 @@ def database(data_dir: Path) -> duckdb.DuckDBPyConnection:
 
 
 def table_rows(data_dir: Path, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(data_dir / f"{name}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(data_dir / f"{name}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def text_lines(folder: Path) -> list[str]:

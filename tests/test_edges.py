@@ -10,7 +10,17 @@ from graphsets.operators.detours import dominated_links
 from tests import brute_force
 from tests.support import INF, NAN, assert_rows, edge_frame, frame, plan_of, random_edges, rows_of
 
-DIRTY = [(1, 2, 4.0), (1, 2, 4.0), (3, 2, -2.0), (2, 2, 0.0), (None, 2, 9.0), (1, None, 1.0), (4, 5, NAN), (4, 5, -INF), (6, 1, None)]
+DIRTY = [
+    (1, 2, 4.0),
+    (1, 2, 4.0),
+    (3, 2, -2.0),
+    (2, 2, 0.0),
+    (None, 2, 9.0),
+    (1, None, 1.0),
+    (4, 5, NAN),
+    (4, 5, -INF),
+    (6, 1, None),
+]
 
 
 def test_means_count_every_finite_weight(spark):
@@ -90,7 +100,9 @@ def test_dominated_links_match_trying_every_detour(spark, either_size):
     links = {link: weight for link, weight in brute_force.lightest_links(edges).items() if link[0] != link[1]}
     expected = []
     for (src, dst), weight in links.items():
-        detours = [(leg + links[via, dst], via) for (start, via), leg in links.items() if start == src and (via, dst) in links]
+        detours = [
+            (leg + links[via, dst], via) for (start, via), leg in links.items() if start == src and (via, dst) in links
+        ]
         if detours and weight - min(detours)[0] > 1e-9:
             expected.append((src, dst, weight, *min(detours)))
     assert expected

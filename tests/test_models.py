@@ -26,8 +26,12 @@ def roc_area(scored: list[tuple[float, bool]]) -> float:
 def test_classifier_beats_naive_predictors_on_held_out_verdicts(spark, data_root, tmp_path):
     data_dir, folder = data_root / "sf0.01", str(tmp_path / "model")
     sets = brute_force.as_sets(dict(table_rows(data_dir, "set_records", "record_id", "tokens")))
-    reviews = {key: rest for key, *rest in table_rows(data_dir, "pair_reviews", "review_id", "id_a", "id_b", "is_match")}
-    scored = matching.classify_matches(read_table(spark, str(data_dir), "pair_reviews"), read_set_records(spark, str(data_dir)), folder)
+    reviews = {
+        key: rest for key, *rest in table_rows(data_dir, "pair_reviews", "review_id", "id_a", "id_b", "is_match")
+    }
+    scored = matching.classify_matches(
+        read_table(spark, str(data_dir), "pair_reviews"), read_set_records(spark, str(data_dir)), folder
+    )
     judged = [(held_out, p, *reviews[key]) for key, held_out, p in rows_of(scored) if reviews[key][2] is not None]
     share = fmean(label for held_out, *_, label in judged if not held_out)
     tested = [(p, brute_force.jaccard(sets[a], sets[b]), label) for held_out, p, a, b, label in judged if held_out]
@@ -44,7 +48,9 @@ def test_classifier_ignores_held_out_verdicts_and_needs_no_others(spark, tmp_pat
     records = set_frame(spark, {5: [1, 2, 3], 6: [2, 3, None], 7: None})
     outcomes = []
     for verdict in (True, False):
-        reviews = frame(spark, [(1, 5, 6, verdict), (2, 6, 5, None), (3, 7, 7, None), (4, 6, 99, True), (5, None, 6, True)], REVIEWS)
+        reviews = frame(
+            spark, [(1, 5, 6, verdict), (2, 6, 5, None), (3, 7, 7, None), (4, 6, 99, True), (5, None, 6, True)], REVIEWS
+        )
         outcomes.append(sorted(rows_of(matching.classify_matches(reviews, records, str(tmp_path / str(verdict))))))
 
     assert outcomes[0] == outcomes[1]
@@ -55,7 +61,9 @@ def test_classifier_ignores_held_out_verdicts_and_needs_no_others(spark, tmp_pat
 
 def test_weight_model_beats_the_median_on_held_out_edges(spark, data_root):
     data_dir = data_root / "sf0.01"
-    rows = {row for row in table_rows(data_dir, "graph_edges", "edge_id", "src", "dst", "weight") if None not in row[:3]}
+    rows = {
+        row for row in table_rows(data_dir, "graph_edges", "edge_id", "src", "dst", "weight") if None not in row[:3]
+    }
     usable = {row for row in rows if row[3] is not None and 0 <= row[3] < math.inf}
     held_out = {row for row in usable if row[0] % 5 == 0}
     found = rows_of(learning.edge_weight_model(spark, str(data_dir)))
@@ -63,7 +71,9 @@ def test_weight_model_beats_the_median_on_held_out_edges(spark, data_root):
     typical = median(row[3] for row in usable - held_out)
 
     assert sorted(row[:3] for row in found) == sorted({row[:3] for row in held_out | (rows - usable)})
-    assert median(abs(predicted[row[:3]] - row[3]) for row in held_out) <= 0.75 * median(abs(typical - row[3]) for row in held_out)
+    assert median(abs(predicted[row[:3]] - row[3]) for row in held_out) <= 0.75 * median(
+        abs(typical - row[3]) for row in held_out
+    )
 
 
 def test_weight_model_ignores_held_out_weights_and_handles_new_nodes(spark, tmp_path):
@@ -84,17 +94,28 @@ def test_suggestions_are_the_best_of_all_pairs(spark, as_if_large):
     returned = sum((dst, src) in arcs for src, dst in arcs) / len(arcs)
     scores = defaultdict(dict)
     for src, dst in set(permutations(nodes, 2)) - arcs:
-        overlap = [(len(senders[via] & senders[dst]) + 0.3) / (len(senders[via]) + 10) for via in senders[dst] if (src, via) in arcs]
+        overlap = [
+            (len(senders[via] & senders[dst]) + 0.3) / (len(senders[via]) + 10)
+            for via in senders[dst]
+            if (src, via) in arcs
+        ]
         scores[src][dst] = max(len(senders[dst]) / len(nodes), returned * ((dst, src) in arcs), *overlap)
 
     found = rows_of(links.suggest_links(edge_frame(spark, [*edges, (None, 1, 1.0)]), count=3))
     assert all(score == pytest.approx(scores[src][dst]) for src, dst, score in found)
-    assert_rows([(src, score) for src, _, score in found], [(src, score) for src in nodes for score in sorted(scores[src].values())[-3:]])
+    assert_rows(
+        [(src, score) for src, _, score in found],
+        [(src, score) for src in nodes for score in sorted(scores[src].values())[-3:]],
+    )
 
 
 def test_suggestions_find_twice_as_many_held_out_links_as_the_top_hubs(spark, data_root):
     data_dir = data_root / "sf0.01"
-    rows = [row for row in table_rows(data_dir, "graph_edges", "edge_id", "src", "dst") if None not in row and row[1] != row[2]]
+    rows = [
+        row
+        for row in table_rows(data_dir, "graph_edges", "edge_id", "src", "dst")
+        if None not in row and row[1] != row[2]
+    ]
     least_id = {(src, dst): edge_id for edge_id, src, dst in sorted(rows, reverse=True)}
     held_out = {link for link, edge_id in least_id.items() if edge_id % 10 == 0}
     training = least_id.keys() - held_out
@@ -111,7 +132,9 @@ def test_vectors_estimate_distances_to_unseen_targets(spark, data_root):
     edges = table_rows(data_dir, "graph_edges", "src", "dst", "weight")
     vectors = learning.node_distance_embedding(spark, str(data_dir))
     targets = random.Random(0).sample(sorted({dst for _, dst in brute_force.lightest_links(edges)}), 8)
-    exact = [(node, target, d) for target in targets for node, d in brute_force.distances_to(edges, target).items() if d > 0]
+    exact = [
+        (node, target, d) for target in targets for node, d in brute_force.distances_to(edges, target).items() if d > 0
+    ]
     pairs = frame(spark, [*exact, (None, 0, None), (-99, 0, None)], "src BIGINT, dst BIGINT, distance DOUBLE")
     estimated = [row[2:] for row in rows_of(embedding.estimate_distances(pairs, vectors)) if row[3] is not None]
     typical = median(distance for distance, _ in estimated)
@@ -126,7 +149,9 @@ def test_topics_recover_planted_groups_of_dissimilar_records(spark, tmp_path):
     rng = random.Random(0)
     records = {key: [100 * (key % 4) + token for token in rng.sample(range(100), 7)] + [-1] for key in range(600)}
     folder = str(tmp_path / "model")
-    assigned = rows_of(topics.group_by_topic(set_frame(spark, records | {600: None, 601: [9999]}), folder, topic_count=8))
+    assigned = rows_of(
+        topics.group_by_topic(set_frame(spark, records | {600: None, 601: [9999]}), folder, topic_count=8)
+    )
     groups = defaultdict(Counter)
     for key, topic, _ in assigned:
         groups[topic][key % 4] += 1

@@ -55,7 +55,9 @@ def test_every_pair_of_nodes_gets_the_exact_answer(spark, as_if_large):
     edges = many_components(3)
     closure = brute_force.Closure(edges)
     log = [(number, *pair) for number, pair in enumerate(product([*closure.bit, 501, None], repeat=2))]
-    answers = request_reachability(frame(spark, log + log[:9], "request_id BIGINT, src BIGINT, dst BIGINT"), edge_frame(spark, edges))
+    answers = request_reachability(
+        frame(spark, log + log[:9], "request_id BIGINT, src BIGINT, dst BIGINT"), edge_frame(spark, edges)
+    )
     assert_rows(answers, [(number, None if None in ends else closure.reaches(*ends)) for number, *ends in log])
 
 

@@ -148,7 +148,10 @@ def test_alternative_routes_match_listing_all_routes(spark):
 def test_alternative_routes_in_the_sample_graph(spark, data_root):
     data_dir = data_root / "sf0.001"
     sources = {node for node, role in table_rows(data_dir, "anchor_nodes", "node", "role") if role == "source"}
-    found = [(*rest, tuple(map(int, path.split("->")))) for *rest, path in queries.alternative_routes(spark, str(data_dir)).collect()]
+    found = [
+        (*rest, tuple(map(int, path.split("->"))))
+        for *rest, path in queries.alternative_routes(spark, str(data_dir)).collect()
+    ]
     assert_lightest_loop_free(found, table_rows(data_dir, "graph_edges", "src", "dst", "weight"), sources, count=3)
 
 

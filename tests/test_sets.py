@@ -22,8 +22,8 @@ def test_normalizing_drops_nulls_and_repeats_but_not_records(spark):
 
 
 def test_words_are_split_at_ascii_white_space_only(spark):
-    documents = frame(spark, [(1, " a\tA\r\na  b c\x0bd "), (2, None)], "id BIGINT, text STRING")
-    assert_rows(sets.word_sets(documents), [(1, ["a", "A", "b c\x0bd"]), (2, [])])
+    documents = frame(spark, [(1, " a\tA\r\na  b\u00a0c\x0bd "), (2, None)], "id BIGINT, text STRING")
+    assert_rows(sets.word_sets(documents), [(1, ["a", "A", "b\u00a0c\x0bd"]), (2, [])])
 
 
 def test_recoding_numbers_tokens_from_rarest_to_commonest(spark, as_if_large):
@@ -43,7 +43,9 @@ def test_identical_sets_ignore_order_and_repeats(spark, as_if_large):
 
 @pytest.mark.parametrize("own_tokens", [3, 120])
 def test_frequent_tokens_are_found_among_many_rare_ones(spark, own_tokens):
-    records = {key: [*range(1000 * key, 1000 * key + own_tokens), -1 - key % 100, -500 - key % 125] for key in range(500)}
+    records = {
+        key: [*range(1000 * key, 1000 * key + own_tokens), -1 - key % 100, -500 - key % 125] for key in range(500)
+    }
     assert_rows(sets.frequent_tokens(set_frame(spark, records), 0.01), [(token, 5) for token in range(-100, 0)])
 
 
@@ -56,7 +58,9 @@ def test_blocking_follows_its_definition_and_loses_no_pair(spark, as_if_large, o
         key: sorted(tokens, key=lambda token: (frequency[token], token))[: len(tokens) - math.ceil(len(tokens) / 2) + 1]
         for key, tokens in exact.items()
     }
-    holders = {token: sorted(key for key in blocked if token in blocked[key]) for token in set().union(*blocked.values())}
+    holders = {
+        token: sorted(key for key in blocked if token in blocked[key]) for token in set().union(*blocked.values())
+    }
     candidates = [
         (a, b)
         for a, b in combinations(sorted(exact), 2)
@@ -75,7 +79,9 @@ def test_prefix_is_not_shortened_by_floating_point_error(spark):
 
 def test_scores_keep_repeated_reversed_and_self_pairs(spark, either_size):
     pairs = [(1, 2)] * 8 + [(2, 1), (1, 1), (3, 3), (1, 3), (1, None), (9, 1)]
-    scored = scoring.score_pairs(frame(spark, pairs, PAIRS), set_frame(spark, {1: [1, 2, 3, 3], 2: [2, 3, 4, None], 3: None}))
+    scored = scoring.score_pairs(
+        frame(spark, pairs, PAIRS), set_frame(spark, {1: [1, 2, 3, 3], 2: [2, 3, 4, None], 3: None})
+    )
     assert_rows(scored, [(1, 2, 2, 0.5)] * 8 + [(2, 1, 2, 0.5), (1, 1, 3, 1.0), (3, 3, 0, 0.0), (1, 3, 0, 0.0)])
 
 

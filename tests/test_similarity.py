@@ -20,7 +20,9 @@ from tests.support import NAN, assert_rows, database, frame, random_records, row
 @pytest.mark.parametrize("threshold", [0.05, 1 / 3, 0.5, 0.8, 1.0])
 def test_join_finds_exactly_the_similar_pairs(spark, as_if_large, threshold):
     records = random_records(int(100 * threshold))
-    assert_rows(similarity.similarity_join(set_frame(spark, records), threshold), brute_force.similar_pairs(records, threshold))
+    assert_rows(
+        similarity.similarity_join(set_frame(spark, records), threshold), brute_force.similar_pairs(records, threshold)
+    )
 
 
 def test_sets_on_both_sides_of_the_limit_for_two_token_keys_meet(spark, as_if_large):
@@ -78,7 +80,9 @@ def test_sets_too_large_for_arrays_are_joined_as_rows(spark, as_if_large):
 def test_index_matches_batches_and_leaves_out_a_record_itself(spark, as_if_large):
     records = random_records(4)
     stored = brute_force.as_sets(records)
-    batch = [(number, tokens, own) for number, (own, tokens) in enumerate([*records.items(), *random_records(5, 30).items()])]
+    batch = [
+        (number, tokens, own) for number, (own, tokens) in enumerate([*records.items(), *random_records(5, 30).items()])
+    ]
     incoming = brute_force.as_sets({number: tokens for number, tokens, _ in batch})
     scores = [(a, b, brute_force.jaccard(incoming[a], stored[b])) for a in incoming for b in stored]
     matches = [row for row in scores if row[2] >= 0.5]
@@ -143,6 +147,10 @@ def test_approximate_join_skips_empty_sets(spark):
 
 def test_pair_counts_from_a_sample_are_close(spark, data_root):
     data_dir = data_root / "sf0.01"
-    exact = {pct: pairs for pct, pairs, _ in database(data_dir).execute(queries.SIMILARITY_THRESHOLD_SWEEP_SQL).fetchall()}
-    estimates = approx_similarity.approx_pair_counts(read_set_records(spark, str(data_dir)), [50, 70, 90], first_sample=500)
+    exact = {
+        pct: pairs for pct, pairs, _ in database(data_dir).execute(queries.SIMILARITY_THRESHOLD_SWEEP_SQL).fetchall()
+    }
+    estimates = approx_similarity.approx_pair_counts(
+        read_set_records(spark, str(data_dir)), [50, 70, 90], first_sample=500
+    )
     assert dict(rows_of(estimates)) == pytest.approx({pct: exact[pct] for pct in (50, 70, 90)}, rel=0.2)

@@ -83,7 +83,9 @@ def test_hops_follow_each_batch(spark, tmp_path):
     assert_rows(job.result(), [(0, 0), (1, 1), (2, 2), (3, 3)])
     stop_before_checkpoint(job, deliver(spark, tmp_path, "edge_changes", [upsert(1, 5, 5, 9, 0, 3, NAN)]))
     assert_rows(job.result(), [(0, 0), (1, 1), (2, 2), (3, 1)])
-    job.catch_up(deliver(spark, tmp_path, "edge_changes", [upsert(2, 6, 6, 1, 3, 4, 1.0), upsert(3, 4, 7, 9, 0, 2, 1.0)]))
+    job.catch_up(
+        deliver(spark, tmp_path, "edge_changes", [upsert(2, 6, 6, 1, 3, 4, 1.0), upsert(3, 4, 7, 9, 0, 2, 1.0)])
+    )
     assert_rows(job.result(), [(0, 0), (1, 1), (3, 1), (4, 2)])
 
 
@@ -109,6 +111,8 @@ def test_recent_pairs_span_batches_hours_and_days(spark, tmp_path):
     job = sets.RecentPairsStream(spark, str(tmp_path / "job"), threshold=0.5)
     first = [upsert(5, 10, 10, 1, [1, 2]), upsert(6, 70.001, 71, 2, [1, 2])]
     stop_before_checkpoint(job, deliver(spark, tmp_path, "set_changes", first))
-    second = [first[0], upsert(4, -50, 9000, 3, [1]), upsert(7, 11, 9000, 1, [1, 2]), upsert(8, -55, 9000, 4, [1, None])]
+    second = [
+        first[0], upsert(4, -50, 9000, 3, [1]), upsert(7, 11, 9000, 1, [1, 2]), upsert(8, -55, 9000, 4, [1, None])
+    ]
     job.catch_up(deliver(spark, tmp_path, "set_changes", second))
     assert_rows(job.result(), [(4, 5, 0.5), (6, 7, 1.0), (4, 8, 1.0)])

@@ -37,7 +37,16 @@ def rejected_lines(spark, folder) -> list[str]:
 
 
 def test_edge_lines_are_parsed_strictly(spark):
-    malformed = ["1 2", "1 2.0 3 4", "1 ４２ 3 4", "1 2 3 4.5", "1,2,3,4", f"1 {2**63} 3 4", "1 2 3  4", "1 + 3 4"]
+    malformed = [
+        "1 2",
+        "1 2.0 3 4",
+        "1 \uff14\uff12 3 4",
+        "1 2\u00a03 4.5",
+        "1,2,3,4",
+        f"1 {2**63} 3 4",
+        "1 2 3\u2028 4",
+        "1 + 3 4",
+    ]
     bad_weights = ["", "NaN", "Infinity", "1e999", "4,5", "5km", "1.5d", "0x1p3", ".", "1e", "4 1 3 2 4", "4\x0b"]
     expected = [
         (f"e1 {-(2**63)} +0000000000000000000007 .5e1\r", "weighted", None, -(2**63), 7, 5.0),
@@ -127,7 +136,9 @@ def test_order_and_doubles_survive_many_files_and_blocks(spark, tmp_path):
 
     assert len(list((tmp_path / "values").glob("part-*"))) > 1
     assert sorted(numbered) == [(node, value, node + 501) for node, value in rows_of(values)]
-    assert [line.split("\t")[0] for line in text_lines(tmp_path / "pairs")] == [f"({a},{b})" for a, b, _ in sorted(rows_of(pairs))]
+    assert [line.split("\t")[0] for line in text_lines(tmp_path / "pairs")] == [
+        f"({a},{b})" for a, b, _ in sorted(rows_of(pairs))
+    ]
     assert sorted(rows_of(results.read_pairs(spark, str(tmp_path / "pairs")))) == sorted(rows_of(pairs))
 
 

@@ -71,7 +71,9 @@ def test_means_follow_moved_and_deleted_edges(spark, tmp_path):
 
 def test_distances_fall_rise_appear_and_vanish(spark, tmp_path):
     edges = edge_frame(spark, [(1, 0, 5.0), (2, 0, 1.0), (3, 0, 1.0), (2, 1, 1.0)])
-    changes = feed(spark, "edge_changes", [(1, 0, 0, 1, 0, 2.0), (2, 0, 1), (3, 0, 2, 3, 0, -1.0), (4, 0, 9, 4, 2, 1.0)])
+    changes = feed(
+        spark, "edge_changes", [(1, 0, 0, 1, 0, 2.0), (2, 0, 1), (3, 0, 2, 3, 0, -1.0), (4, 0, 9, 4, 2, 1.0)]
+    )
     distances = StoredDistances(spark, str(tmp_path), target=0)
     distances.build(edges)
     moved = [(0, 0.0, 0.0), (1, 5.0, 2.0), (2, 1.0, 3.0), (3, 1.0, None), (4, None, 4.0)]
@@ -87,7 +89,12 @@ def test_pairs_are_added_removed_and_rescored(spark, tmp_path):
 
     assert_rows(
         pairs.refresh(records, changes),
-        [(1, 3, "rescored", 2 / 3, 0.5), (2, 3, "rescored", 2 / 3, 0.5), (4, 5, "removed", 1.0, None), (4, 8, "added", None, 0.5)],
+        [
+            (1, 3, "rescored", 2 / 3, 0.5),
+            (2, 3, "rescored", 2 / 3, 0.5),
+            (4, 5, "removed", 1.0, None),
+            (4, 8, "added", None, 0.5),
+        ],
     )
     assert_rows(pairs.refresh(records, changes), [])
     assert_rows(pairs.read(), brute_force.similar_pairs(before | {3: [1, 2, 3, 4], 5: None, 8: [7, 9]}, 0.5))
