@@ -6,6 +6,11 @@ import operator
 from collections.abc import Iterable
 
 
+def double(value: float) -> str:
+    """A finite double, exactly. Without the suffix, Spark would read `0.5` as a decimal."""
+    return f"({float(value)!r}D)"
+
+
 def node_id(node: int) -> str:
     """A 64-bit id. Floats are refused, since ids above 2**53 would silently collide."""
     return f"{operator.index(node)}L"

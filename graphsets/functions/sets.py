@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from graphsets.functions.literals import double
+
 
 def check_threshold(threshold: float) -> float:
     """Refuse a similarity threshold outside 0 < t <= 1."""
@@ -31,7 +33,7 @@ def prefix_length(size: str, threshold: float) -> str:
     The product is nudged down before its ceiling is taken: as doubles, 0.28 * 25 is just above 7,
     which would shorten the prefix and lose a pair that lies exactly on the threshold.
     """
-    return f"int({size} - greatest(ceil({threshold!r}D * {size} - 1e-9), 1) + 1)"
+    return f"int({size} - greatest(ceil({double(threshold)} * {size} - 1e-9), 1) + 1)"
 
 
 def meets_percent(percent: int) -> str:

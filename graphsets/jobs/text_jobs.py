@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphsets.functions.sets import check_threshold
 from graphsets.operators.edges import avg_in_weight, sort_by_avg_out_weight
+from graphsets.operators.element_joins import element_similarity_join
 from graphsets.operators.reach import count_reachable
 from graphsets.operators.routes import shortest_paths_to
-from graphsets.operators.similarity import similarity_join
 from graphsets.plans.scratch import scratch_scope, snapshot
 from graphsets.sources import folders
 from graphsets.sources.results import write_node_values, write_pairs, write_paths
-from graphsets.sources.text import merge_set_lines, parse_edge_lines, parse_set_lines, read_lines
+from graphsets.sources.text import parse_edge_lines, parse_set_lines, read_lines
 
 _log = logging.getLogger(__name__)
 
@@ -105,7 +105,8 @@ def set_similarity(
     """Write `(id_a,id_b)<TAB>similarity` for every pair that meets the Jaccard threshold, by pair."""
     check_threshold(threshold)
     with _text_input(spark, input_path, _SETS, output, strict, rejects_path) as lines:
-        write_pairs(similarity_join(merge_set_lines(lines), threshold), output)
+        elements = lines.selectExpr("id", "explode(tokens) AS token")
+        write_pairs(element_similarity_join(elements, threshold), output)
 
 
 @contextmanager

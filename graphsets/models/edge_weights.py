@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.functions.literals import double
 from graphsets.functions.weights import HAS_ENDS, ROUTABLE_WEIGHT
 from graphsets.models.reports import write_report
 from graphsets.operators.edges import routable
@@ -38,7 +39,7 @@ def fill_in_weights(edges: DataFrame, model_folder: str, hold_out_every: int = 5
     figures = routable(predicted).selectExpr(
         "count(*) AS held_out_edges",
         "percentile_approx(abs(predicted_weight - weight), 0.5) AS model_median_error",
-        f"percentile_approx(abs({median!r}D - weight), 0.5) AS constant_median_error",
+        f"percentile_approx(abs({double(median)} - weight), 0.5) AS constant_median_error",
     )
     write_report(figures, model_folder)
     return predicted.drop("weight").distinct()
@@ -53,7 +54,7 @@ def train(edges: DataFrame, model_folder: str) -> None:
         "nvl(percentile_approx(weight, 0.5), 0D) AS median_weight",
     ).write.parquet(folders.child(model_folder, "overall"))
     overall = _overall(edges, model_folder)
-    excess = f"least(log1p(weight) - {overall['level']!r}D, {_OUTLIER_DEVIATIONS * overall['spread']!r}D)"
+    excess = f"least(log1p(weight) - {double(overall['level'])}, {double(_OUTLIER_DEVIATIONS * overall['spread'])})"
     targets = known.selectExpr("src", "dst", f"{excess} AS excess")
 
     effects: dict[str, Snapshot] = {}
@@ -77,7 +78,7 @@ def predict(edges: DataFrame, model_folder: str) -> DataFrame:
         role: effects.where(f"role = '{role}'").select(f"node AS {role}", f"effect AS {role}_effect")
         for role in ("src", "dst")
     }
-    log_weight = f"{_overall(edges, model_folder)['level']!r}D + nvl(src_effect, 0) + nvl(dst_effect, 0)"
+    log_weight = f"{double(_overall(edges, model_folder)['level'])} + nvl(src_effect, 0) + nvl(dst_effect, 0)"
     return lookup(edges, ends, "left").selectExpr(
         *edges.columns, f"expm1(least(greatest({log_weight}, 0), 709)) AS predicted_weight"
     )

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.functions.literals import double
 from graphsets.models.reports import write_report
 from graphsets.operators.detours import detours
 from graphsets.operators.edges import degrees
@@ -77,14 +78,14 @@ def _by_overlap(links: Snapshot, nodes: Snapshot, count: int) -> DataFrame:
     return lookup(
         _offsets_to(wanted, f"least({count} + followed, out_degree - 1)"), {("via", "offset"): rules}
     ).selectExpr(
-        "src", "dst", f"(hits + {_PRIOR_HITS}D) / (in_degree + {_PRIOR_TRIALS}) AS score"
+        "src", "dst", f"(hits + {double(_PRIOR_HITS)}) / (in_degree + {_PRIOR_TRIALS}) AS score"
     )
 
 
 def _by_return(links: Snapshot) -> DataFrame:
     back = links.df.selectExpr("dst AS src", "src AS dst")
     answered = links.df.join(back, ["src", "dst"], "left_semi").count()
-    return back.selectExpr("*", f"{answered / max(links.rows, 1)!r}D AS score")
+    return back.selectExpr("*", f"{double(answered / max(links.rows, 1))} AS score")
 
 
 def _by_popularity(nodes: Snapshot, count: int) -> DataFrame:

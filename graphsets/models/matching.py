@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.functions.literals import double
 from graphsets.functions.sets import distinct_tokens, jaccard, shared_weight, total
 from graphsets.models.reports import write_report
 from graphsets.operators.scoring import with_both_records
@@ -100,7 +101,7 @@ def score(features: DataFrame, model_folder: str) -> DataFrame:
 def _quality(scored: DataFrame) -> DataFrame:
     """Held-out squared error and area under the ROC curve, beside those of two naive predictors."""
     share = scored.where("NOT held_out").selectExpr("nvl(avg(double(is_match)), 0.5D)").first()[0]
-    predictors = {"model": "match_probability", "jaccard": "similarity", "constant": f"{share!r}D"}
+    predictors = {"model": "match_probability", "jaccard": "similarity", "constant": double(share)}
     predictions = ", ".join(f"'{name}', {value}" for name, value in predictors.items())
     steps = (
         scored.where("held_out AND is_match IS NOT NULL")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.functions.literals import is_one_of
+from graphsets.functions.literals import double, is_one_of
 from graphsets.functions.sets import check_threshold, distinct_tokens, meets_percent
 from graphsets.operators.blocking import Blocking, jaccard_demand, plausible_pairs
 from graphsets.operators.encoding import Collection, encode_for_self_join
@@ -22,14 +22,15 @@ _MOST_COMMON_TOKENS = 4096
 _HITS_TO_BE_COMMON = 16
 _SAMPLE_GROWTH = 4
 
+# A number from 0 to 1 that a record keeps from run to run.
 _DRAW = "(xxhash64(id) / pow(2, 64) + 0.5)"
 
 
 def approx_similarity_join(sets: DataFrame, threshold: float, miss_rate: float = 0.02) -> DataFrame:
     """`(id_a, id_b, similarity)`: nearly all similar pairs, each scored exactly.
 
-    It saves the exact join's two largest costs. No token is counted or shuffled: each set orders
-    its own, by hash, except that a short list of common ones comes last. And a set gets keys only
+    It saves the exact join's two largest costs. The vocabulary is not joined on: each set orders
+    its tokens by hash, except that the commonest ones of a sample come last. And a set gets keys only
     for as many of its rare tokens as it takes for one of them to be shared with high probability,
     which is a handful however long the set is. No pair is missed with a probability above
     `miss_rate`, and equal sets are never missed.
@@ -52,10 +53,11 @@ def approx_similarity_join(sets: DataFrame, threshold: float, miss_rate: float =
     )
     # Common tokens cover at most `size - rare` of the demand, so at most `size - demand` rare ones go unshared.
     none_shared_yet = "pow((size - demand) / greatest(rare, 1), first)"
-    likely_first = f"first >= rare OR {none_shared_yet} > {miss_rate / 2!r}D"
+    likely_first = f"first >= rare OR {none_shared_yet} > {double(miss_rate / 2)}"
     blocking = Blocking.within_one_collection("first >= rare", threshold, likely_first=likely_first)
     classes = collection.classes
-    pairs = score_classes(self_candidates(classes, blocking), classes, classes).where(f"similarity >= {threshold!r}D")
+    scored = score_classes(self_candidates(classes, blocking), classes, classes)
+    pairs = scored.where(f"similarity >= {double(threshold)}")
     return record_pairs(collection, pairs.select("id_a", "id_b", "similarity"))
 
 
@@ -63,15 +65,15 @@ def _commonness(sets: DataFrame) -> str:
     """SQL for the tier of a `token`: 0 if it is rare, and higher the more sets of a sample hold it."""
     common = COMMON_TOKEN_SETS(sets.sparkSession)
     hits = min(_HITS_TO_BE_COMMON, common)
-    counted = token_frequencies(sets.where(f"{_DRAW} <= {hits / common!r}D")).where(f"frequency >= {hits}")
+    counted = token_frequencies(sets.where(f"{_DRAW} <= {double(hits / common)}")).where(f"frequency >= {hits}")
     tiers = (
         counted.orderBy(F.desc("frequency"), "token")
         .limit(_MOST_COMMON_TOKENS)
         .groupBy(F.expr("int(log(3, frequency)) + 1 AS tier"))
         .agg(F.expr("collect_list(xxhash64(token)) AS hashes"))
     )
-    cases = (f"WHEN {is_one_of('xxhash64(token)', row.hashes)} THEN {row.tier}" for row in tiers.collect())
-    return f"CASE WHEN false THEN 0 {' '.join(cases)} ELSE 0 END"
+    cases = [f"WHEN {is_one_of('xxhash64(token)', row.hashes)} THEN {row.tier}" for row in tiers.collect()]
+    return f"CASE {' '.join(cases)} ELSE 0 END" if cases else "0"
 
 
 def approx_pair_counts(
@@ -88,10 +90,7 @@ def approx_pair_counts(
     vocabulary, collection = encode_for_self_join(postings(spread(sets)), least_share=threshold)
     blocking = Blocking(vocabulary.is_common, threshold, threshold)
     pcts = sorted(set(threshold_pcts))
-    precise = " AND ".join(
-        f"sqrt(sum((1 - chance) * pow(pairs{pct}, 2)) + pow(1 / min(rate), 2)) < {relative_error!r}D * sum(pairs{pct})"
-        for pct in pcts
-    )
+    precise = " AND ".join(f"{_standard_error(pct)} < {double(relative_error)} * sum(pairs{pct})" for pct in pcts)
     rate = first_sample / max(collection.record_count, 1)
     while True:
         credits = snapshot(_sampled_credits(collection, blocking, pcts, rate), precise=precise)
@@ -102,17 +101,22 @@ def approx_pair_counts(
     return credits.df.selectExpr(f"stack({len(threshold_pcts)}, {', '.join(rows)}) AS (threshold_pct, estimated_pairs)")
 
 
+def _standard_error(pct: int) -> str:
+    """SQL for an estimate's standard error, allowing for one more pair that the sample just missed."""
+    return f"sqrt(sum((1 - chance) * pow(pairs{pct}, 2)) + pow(1 / min(rate), 2))"
+
+
 def _sampled_credits(collection: Collection, blocking: Blocking, pcts: Sequence[int], rate: float) -> DataFrame:
     """Per sampled class: its `chance` of being sampled, and its scaled-up pairs at each threshold."""
     classes = collection.classes
-    sample = classes.df.where(f"{_DRAW} <= copies * {rate!r}D")
+    sample = classes.df.where(f"{_DRAW} <= copies * {double(rate)}")
     met = fan_out(snapshot(blocking.keys_a(sample)), blocking.keys_b(classes.df), "key").where(
         "copies_a > copies_b OR copies_a = copies_b AND id_a > id_b"
     )
     candidates = plausible_pairs(met, jaccard_demand(blocking.share_a)).union(own_pairs(classes))
     return (
         score_classes(candidates, classes, classes)
-        .selectExpr("*", f"{rate!r}D AS rate", "IF(id_a = id_b, 1D, least(copies_a * rate, 1D)) AS chance")
+        .selectExpr("*", f"{double(rate)} AS rate", "IF(id_a = id_b, 1D, least(copies_a * rate, 1D)) AS chance")
         .groupBy("id_a", "rate", "chance")
         .agg(*(F.expr(f"sum(IF({meets_percent(pct)}, {RECORD_PAIRS}, 0)) / chance AS pairs{pct}") for pct in pcts))
     )

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from graphsets.functions.literals import double
 from graphsets.operators.encoding import SLACK
 
 # Two-token keys grow with the square of a set's length, so longer sets keep to single tokens.
@@ -76,7 +77,7 @@ class Blocking:
 
     @property
     def _double_key_limit(self) -> str:
-        return f"{_MOST_TOKENS_FOR_DOUBLE_KEYS * self.measure.typical_unit * self.share_b!r}D"
+        return double(_MOST_TOKENS_FOR_DOUBLE_KEYS * self.measure.typical_unit * self.share_b)
 
     def _tail(self, position: str) -> str:
         return self.measure.tail.format(position)
@@ -91,7 +92,7 @@ class Blocking:
                 "*",
                 f"{self._tail('0')} AS held",
                 f"{self.measure.unit} AS unit",
-                f"greatest(size * {share * SLACK!r}D, {self.least_overlap * SLACK!r}D) AS demand",
+                f"greatest(size * {double(share * SLACK)}, {double(self.least_overlap * SLACK)}) AS demand",
             )
             .selectExpr("*", "posexplode(codes) AS (first, code)")
             .where(f"{self._tail('first')} >= demand AND ({self.likely_first})")
@@ -107,9 +108,9 @@ class Blocking:
 
 def plausible_pairs(met: DataFrame, demand: str) -> DataFrame:
     """The distinct `(id_a, id_b)` among joined keys whose overlap may reach the SQL `demand`."""
-    return met.where(f"{MOST_SHARED} >= ({demand}) * {SLACK!r}D").select("id_a", "id_b").distinct()
+    return met.where(f"{MOST_SHARED} >= ({demand}) * {double(SLACK)}").select("id_a", "id_b").distinct()
 
 
 def jaccard_demand(threshold: float) -> str:
     """SQL for the overlap at which two sets have exactly this Jaccard similarity."""
-    return f"{threshold / (1 + threshold)!r}D * (size_a + size_b)"
+    return f"{double(threshold / (1 + threshold))} * (size_a + size_b)"

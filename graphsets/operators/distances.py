@@ -13,7 +13,7 @@ from itertools import batched, product
 
 from pyspark.sql import DataFrame
 
-from graphsets.functions.literals import is_one_of, node_array, node_id
+from graphsets.functions.literals import double, is_one_of, node_array, node_id
 from graphsets.operators.edges import checked_weights, reverse, with_end_values
 from graphsets.plans.network import OWN_LINK, Network, Rule, keep_least
 from graphsets.plans.scratch import Snapshot, concurrently, snapshot
@@ -135,7 +135,7 @@ def closure_impact(edges: DataFrame, target: int, closed: Iterable[int], margin:
         distances = network.settle(start, before & after).df.drop("active")
     return distances.where(
         f"""NOT {is_one_of("node", [target, *closed])}
-            AND (distance_after IS NULL OR distance_after - distance_before > {margin!r}D)"""
+            AND (distance_after IS NULL OR distance_after - distance_before > {double(margin)})"""
     )
 
 

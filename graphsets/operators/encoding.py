@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.functions.literals import double
 from graphsets.plans.joins import lookup, tiled_join
 from graphsets.plans.numbering import first_code, unique_code
 from graphsets.plans.scratch import Snapshot, snapshot
@@ -96,7 +97,7 @@ def encode(postings: DataFrame, vocabulary: Vocabulary, least_share: float = 0.0
         lookup(postings, {"token": vocabulary.tokens.select("token", "code")})
         .groupBy("id", "size")
         .agg(F.expr("sort_array(collect_list(code)) AS codes"))
-        .where(f"size(codes) >= size * {least_share * SLACK!r}D")
+        .where(f"size(codes) >= size * {double(least_share * SLACK)}")
     )
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.functions.literals import double
 from graphsets.functions.sets import check_threshold, prefix_length
 from graphsets.operators.sets import normalize_sets, postings, token_frequencies
 from graphsets.plans.joins import lookup, tiled_join
@@ -59,7 +60,7 @@ def candidate_pairs(sets: DataFrame, threshold: float, order: str = "token") ->
     blocked = snapshot(prefix_tokens(sets, threshold, order)).df
     return (
         tiled_join(blocked.toDF("id_a", "size_a", "token"), blocked.toDF("id_b", "size_b", "token"), "token")
-        .where(f"id_a < id_b AND least(size_a, size_b) / greatest(size_a, size_b) >= {float(threshold)!r}D")
+        .where(f"id_a < id_b AND least(size_a, size_b) / greatest(size_a, size_b) >= {double(float(threshold))}")
         .select("id_a", "id_b")
         .distinct()
     )

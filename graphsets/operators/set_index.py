@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.functions.literals import double
 from graphsets.functions.sets import check_threshold
 from graphsets.operators.blocking import Blocking, jaccard_demand, plausible_pairs
 from graphsets.operators.encoding import Collection, build_vocabulary, encode
@@ -71,7 +72,7 @@ class SetIndex:
         met = fan_out(snapshot(blocking.keys_a(batch.classes.df)), blocking.keys_b(self._stored.classes.df), "key")
         candidates = plausible_pairs(met, jaccard_demand(self._threshold))
         scored = score_classes(candidates, batch.classes, self._stored.classes)
-        return batch, scored.where(f"similarity >= {self._threshold!r}D")
+        return batch, scored.where(f"similarity >= {double(self._threshold)}")
 
 
 def match_collections(incoming: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:

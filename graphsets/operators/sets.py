@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.functions.literals import double
 from graphsets.functions.sets import distinct_tokens, sorted_set
 from graphsets.functions.text import fields
 from graphsets.plans.joins import lookup
@@ -88,4 +89,4 @@ def frequent_tokens(sets: DataFrame, share: float = 0.01) -> DataFrame:
         suspects = tokens.freqItems(["token"], support).selectExpr("explode(token_freqItems) AS token")
         tokens = tokens.join(F.broadcast(suspects), "token", "left_semi")
     counted = tokens.groupBy("token").agg(F.expr("count(*) AS frequency"))
-    return counted.where(f"try_divide(frequency, {records}) >= {share!r}D")
+    return counted.where(f"try_divide(frequency, {records}) >= {double(share)}")

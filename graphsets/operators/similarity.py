@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.functions.literals import double
 from graphsets.functions.sets import check_threshold, distinct_tokens, jaccard, shared_weight, total
 from graphsets.operators.blocking import TOKEN_WEIGHT, Blocking, jaccard_demand, plausible_pairs
 from graphsets.operators.encoding import Collection, Vocabulary, encode_for_self_join
@@ -32,7 +33,7 @@ def similarity_join(sets: DataFrame, threshold: float, order: str = "frequency")
     threshold = check_threshold(threshold)
     if order != "frequency":
         scored = score_pairs(candidate_pairs(sets, threshold, order), sets)
-        return scored.where(f"similarity >= {threshold!r}D").drop("shared")
+        return scored.where(f"similarity >= {double(threshold)}").drop("shared")
     collection, pairs = similar_classes(postings(spread(sets)), threshold)
     return record_pairs(collection, pairs.select("id_a", "id_b", "similarity"))
 
@@ -47,11 +48,11 @@ def containment_join(sets: DataFrame, threshold: float, min_size: int = 1) -> Da
     classes = collection.classes
     blocking = Blocking(vocabulary.is_common, 0.0, threshold, least_overlap=threshold * min_size)
     met = tiled_join(blocking.keys_a(classes.df), blocking.keys_b(classes.df.where(f"size >= {min_size}")), "key")
-    candidates = plausible_pairs(met.where("id_a <> id_b OR copies_a > 1"), f"{threshold!r}D * size_b")
+    candidates = plausible_pairs(met.where("id_a <> id_b OR copies_a > 1"), f"{double(threshold)} * size_b")
     contained = (
         score_classes(candidates, classes, classes)
         .selectExpr("id_b AS inner_id", "id_a AS outer_id", "shared / size_b AS containment")
-        .where(f"containment >= {threshold!r}D")
+        .where(f"containment >= {double(threshold)}")
     )
     return collection.expand(collection.expand(contained, "inner_id"), "outer_id").where("inner_id <> outer_id")
 
@@ -67,7 +68,7 @@ def rarity_weighted_join(sets: DataFrame, threshold: float) -> DataFrame:
     candidates = self_candidates(
         classes, Blocking.within_one_collection(vocabulary.is_common, threshold, measure=TOKEN_WEIGHT)
     )
-    pairs = score_classes(candidates, classes, classes, _SHARED_WEIGHT).where(f"similarity >= {threshold!r}D")
+    pairs = score_classes(candidates, classes, classes, _SHARED_WEIGHT).where(f"similarity >= {double(threshold)}")
     return record_pairs(collection, pairs.select("id_a", "id_b", "similarity"))
 
 
@@ -85,7 +86,7 @@ def class_pairs(collection: Collection, vocabulary: Vocabulary, threshold: float
     """
     classes = collection.classes
     candidates = self_candidates(classes, Blocking.within_one_collection(vocabulary.is_common, threshold))
-    return score_classes(candidates, classes, classes).where(f"similarity >= {threshold!r}D")
+    return score_classes(candidates, classes, classes).where(f"similarity >= {double(threshold)}")
 
 
 def score_classes(candidates: DataFrame, left: Snapshot, right: Snapshot, shared: str = _SHARED_TOKENS) -> DataFrame:

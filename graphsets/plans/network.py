@@ -93,29 +93,28 @@ class Network:
 
     def seed(self, *values: str, where: str = "true") -> DataFrame:
         """A first state that gives SQL `values` to the nodes that meet a condition."""
-        return self._adopt(self._nodes).where(where).selectExpr("node", *values, "true AS active")
+        return self._links.where(f"{OWN_LINK} AND ({where})").selectExpr("node", *values, "true AS active")
 
-    def advance(self, state: DataFrame | Snapshot, rule: Rule, hops: int, **metrics: str) -> Snapshot:
+    def advance(self, state: DataFrame | Snapshot, rule: Rule, hops: int) -> Snapshot:
         """Take exactly `hops` hops and save the result.
 
         A state has the columns `node`, the rule's values and `active`, which marks the rows that
-        still have to be passed on. The metric `active` of the result counts those rows.
+        still have to be passed on. The metric `active` of the result counts those rows. Pass a
+        result back in as it is to go on from there.
         """
         self._adopt(state).createOrReplaceTempView("state")
         query = "SELECT * FROM state"
         for _ in range(hops):
             query = self._hop(query, rule)
-        return snapshot(self._session.sql(query), self._spark, active="count_if(active)", **metrics)
+        return snapshot(self._session.sql(query), self._spark, active="count_if(active)")
 
-    def settle(
-        self, state: DataFrame | Snapshot, rule: Rule, max_hops: int | None = None, **metrics: str
-    ) -> Snapshot:
+    def settle(self, state: DataFrame | Snapshot, rule: Rule, max_hops: int | None = None) -> Snapshot:
         """Hop until no value changes. Raise rather than return unfinished values at `max_hops`."""
         hops_left = math.inf if max_hops is None else max_hops
         previous = None
         while hops_left > 0:
             hops = min(HOPS_PER_PASS(self._spark), hops_left)
-            state = self.advance(state, rule, hops, **metrics)
+            state = self.advance(state, rule, hops)
             if previous:
                 previous.release()
             if not state.metrics["active"]:
@@ -125,7 +124,7 @@ class Network:
 
     def _hop(self, state: str, rule: Rule) -> str:
         keys = "node"
-        if self._hubs:
+        if self._hubs is not None:
             state = f"""
                 SELECT /*+ BROADCAST(hubs) */ *, explode(sequence(0, nvl(shards, 1) - 1)) AS shard
                 FROM ({state}) LEFT JOIN hubs USING (node)"""
@@ -163,7 +162,7 @@ class Network:
         on_own_link = {"neighbour": "node AS neighbour", "weight": "0D AS weight"}
         own_links = self._adopt(self._nodes).selectExpr(*(on_own_link.get(name, name) for name in links.columns))
         rows, keys = own_links.union(links.where(f"NOT {OWN_LINK}")), ["node"]
-        if self._hubs:
+        if self._hubs is not None:
             shard = "pmod(hash(neighbour, spark_partition_id()), nvl(shards, 1)) AS shard"
             rows = rows.join(F.broadcast(self._hubs), keys, "left").selectExpr(*links.columns, shard)
             keys = [*keys, "shard"]

@@ -1,6 +1,6 @@
 """Archived input put back into the form in which it first arrived, for reruns and backfills.
 
-Rows are passed on as they are: none is added, changed or left out.
+Every row is passed on once, with its meaning unchanged.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from graphsets.functions.literals import double
 from graphsets.functions.times import epoch_seconds
 
 
@@ -18,14 +19,15 @@ def restore_text_files(lines: DataFrame, folder: str) -> None:
 
     Each file becomes a subfolder of parts, so a large one is written and read by many tasks.
     """
-    text = lines.selectExpr("file_name", "nvl(line_text, '') AS line_text")
+    # Any line may come first in a part, where a reader would drop a leading byte order mark.
+    text = lines.selectExpr("file_name", r"IF(startswith(line_text, '\uFEFF'), ' ', '') || nvl(line_text, '')")
     text.write.mode("append").partitionBy("file_name").text(str(folder))
 
 
 def in_batches(rows: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
     """Cut rows into `count` batches of similar size, ascending by a non-null number or timestamp."""
     position = epoch_seconds(order) if dict(rows.dtypes)[order] == "timestamp_ntz" else order
-    shares = ", ".join(f"{part / count!r}D" for part in range(1, count + 1))
+    shares = ", ".join(double(part / count) for part in range(1, count + 1))
     cuts = rows.selectExpr(f"percentile_approx({position}, array({shares}), 1000)").first()[0] or [0] * count
     for low, high in pairwise([None, *cuts[:-1], None]):
         after = "true" if low is None else f"{position} > {low}"

@@ -1,9 +1,9 @@
 """Parquet tables that a job can update without ever exposing a half-written state.
 
 A table is a folder of numbered commits. Nothing is overwritten: a write goes to a new folder and
-counts only once its marker file exists, which needs no atomic rename and so holds on object
-stores too. A `full` commit replaces everything before it, and a `part` commit adds to it. One
-writer at a time is assumed.
+counts only once its marker file exists, which needs no atomic rename and so holds on object stores
+too. A `full` commit replaces the table, and a `plus<N>` commit adds to it as it stood at commit N.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -22,14 +22,16 @@ from graphsets.plans.scratch import snapshot
 from graphsets.sources import folders
 
 _MARKER = "_COMPLETE"
-_COMMIT_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|part)-batches(?P<batches>\d+)-\w+")
+_COMMIT_NAME = re.compile(r"(?P<number>\d{10})-(full|plus(?P<parent>\d+))-batches(?P<batches>\d+)-\w+")
+
+# This many additions of one generation are folded into one, so their number grows logarithmically.
 _MOST_PARTS = 16
 
 
 @dataclass(frozen=True)
 class _Commit:
     number: int
-    full: bool
+    parent: int | None
     batches: int
     path: str
 
@@ -51,15 +53,19 @@ class Table:
         """Whether anything, even no rows, has been committed."""
         return bool(self._live())
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch of a stream, or a later one, has been written."""
+        return any(batch_id < commit.batches for commit in self._live())
+
     def read(self, where: str = "true") -> DataFrame:
         """The rows of the last complete commit that meet a condition; none if there is no commit."""
         live = self._live()
-        base = self._scan([commit for commit in live if commit.full]).where(where)
-        parts = [commit for commit in live if not commit.full]
+        parts = _parts(live)
+        base = self._scan([commit for commit in live if commit not in parts]).where(where)
         if not parts:
             return base
-        added = (self._newest(parts) if self.keys else self._scan(parts)).where(where)
-        if len(parts) == len(live):
+        added = self._added(parts).where(where)
+        if parts == live:
             return added
         if self.keys:
             replaced = snapshot(self._scan(parts).select(*self.keys).distinct())
@@ -67,80 +73,83 @@ class Table:
         return added.unionByName(base)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Make `rows` the whole table. The version before stays, for readers that are under way."""
-        previous = self._live()
-        if self._commit(rows, "full", batch_id, partition_by) and previous:
-            self._remove_own(before=previous[0].number)
+        """Make `rows` the whole table."""
+        self._commit(rows, None, batch_id, partition_by)
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Append `rows`, or upsert them if the table has keys, at a cost that depends only on them.
-
-        Upserts are resolved when the table is read, and folded into it once there are many.
-        """
-        if self._commit(rows, "part", batch_id) and self.keys and len(self._live()) > _MOST_PARTS:
-            self.compact()
+        """Append `rows`, or upsert them if the table has keys, without rewriting what is stored."""
+        self._commit(rows, max((commit.number for commit in self._live()), default=0), batch_id)
+        while len(last := _parts(self._live())[-_MOST_PARTS:]) == _MOST_PARTS:
+            if last[0].number - last[0].parent > last[-1].number - last[-1].parent:
+                break
+            self._commit(self._added(last), last[0].parent)
 
     def compact(self) -> None:
         """Rewrite the table as one commit, which is read with a plain scan."""
         self.replace(self.read())
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch of a stream, or a later one, has been written."""
-        live = self._live()
-        return bool(live) and batch_id < live[-1].batches
-
     def discard(self) -> None:
         """Remove the commits that this process wrote. Those of earlier runs are not its to delete."""
-        self._remove_own(before=float("inf"))
-
-    def _commit(self, rows: DataFrame, kind: str, batch_id: int | None, partition_by: Sequence[str] = ()) -> bool:
-        live = self._live()
-        number, batches = (live[-1].number, live[-1].batches) if live else (0, 0)
+        self._remove_own(keep=[])
+
+    def _commit(
+        self, rows: DataFrame, parent: int | None, batch_id: int | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Write a commit. The version before it stays, for readers that are under way."""
+        before = self._live()
+        number, batches = (before[-1].number, before[-1].batches) if before else (0, 0)
         if batch_id is not None:
             if batch_id < batches:
-                return False
+                return
             batches = batch_id + 1
+        kind = "full" if parent is None else f"plus{parent}"
         path = folders.new_folder(self.path, f"{number + 1:010d}-{kind}-batches{batches}")
         typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
         rows.selectExpr(*typed).write.partitionBy(*partition_by).parquet(path)
         folders.touch(self.spark, folders.child(path, _MARKER))
-        return True
+        self._remove_own(keep=[path, *(commit.path for commit in before)])
 
     def _all(self) -> list[_Commit]:
-        names = (_COMMIT_NAME.fullmatch(name) for name in folders.list_names(self.spark, self.path))
+        names = filter(None, map(_COMMIT_NAME.fullmatch, folders.list_names(self.spark, self.path)))
         return [
             _Commit(
-                int(name["number"]), name["kind"] == "full", int(name["batches"]), folders.child(self.path, name[0])
+                number=int(name["number"]),
+                parent=name["parent"] and int(name["parent"]),
+                batches=int(name["batches"]),
+                path=folders.child(self.path, name[0]),
             )
             for name in names
-            if name
         ]
 
     def _live(self) -> list[_Commit]:
-        """The complete commits from the last full one on, oldest first."""
+        """The last complete commit and those that it builds on, oldest first."""
         live: list[_Commit] = []
         for commit in reversed(self._all()):
-            if folders.exists(self.spark, folders.child(commit.path, _MARKER)):
+            needed = not live or commit.number == live[0].parent
+            if needed and folders.exists(self.spark, folders.child(commit.path, _MARKER)):
                 live.insert(0, commit)
-                if commit.full:
-                    break
         return live
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         files = self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
-        return files.select(*self.schema.names)
+        return files.selectExpr(*self.schema.names)
 
-    def _newest(self, parts: list[_Commit]) -> DataFrame:
-        if len(parts) == 1:
+    def _added(self, parts: list[_Commit]) -> DataFrame:
+        """The rows that these commits add; for each key only the newest."""
+        if len(parts) == 1 or not self.keys:
             return self._scan(parts)
         versions = (
             self._scan([part]).selectExpr(*self.keys, "struct(*) AS _row", f"{part.number} AS _commit")
             for part in parts
         )
         newest = reduce(DataFrame.union, versions).groupBy(*self.keys).agg(F.expr("max_by(_row, _commit) AS _row"))
-        return newest.select(*(name if name in self.keys else f"_row.{name}" for name in self.schema.names))
+        return newest.selectExpr(*(name if name in self.keys else f"_row.{name}" for name in self.schema.names))
 
-    def _remove_own(self, before: float) -> None:
+    def _remove_own(self, keep: list[str]) -> None:
         for commit in self._all():
-            if commit.number < before:
+            if commit.path not in keep:
                 folders.remove_own(self.spark, commit.path)
+
+
+def _parts(commits: list[_Commit]) -> list[_Commit]:
+    return [commit for commit in commits if commit.parent is not None]

@@ -1,20 +1,34 @@
 """Each ready-made query against its definition in SQL, on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from graphsets.queries.catalog import all_queries
-from tests.support import assert_rows, database, plan_of
+from tests.support import assert_rows, database, plan_of, rows_of
 
 WITH_SQL = {name: query for name, query in all_queries().items() if query.sql}
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_root):
+    """The selected queries, run a few at a time: on small tables each leaves most cores idle."""
+
+    def run(name):
+        result = WITH_SQL[name].run(spark, str(data_root / "sf0.001"))
+        return result.columns, rows_of(result), plan_of(result)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = data_root / "sf0.001"
-    actual = WITH_SQL[name].run(spark, str(data_dir))
-    expected = database(data_dir).execute(WITH_SQL[name].sql)
-
-    assert actual.columns == [column[0] for column in expected.description]
-    assert_rows(actual, expected.fetchall())
-    plan = plan_of(actual)
+def test_query_matches_its_sql(outcomes, data_root, name):
+    columns, rows, plan = outcomes[name].result()
+    expected = database(data_root / "sf0.001").execute(WITH_SQL[name].sql)
+
+    assert columns == [column[0] for column in expected.description]
+    assert_rows(rows, expected.fetchall())
     assert not [step for step in ("Python", "CartesianProduct", "NestedLoopJoin") if step in plan]

@@ -13,6 +13,7 @@ from graphsets.queries import files as queries
 from graphsets.queries.common import EDGE_LINE_CTES
 from graphsets.sources import results
 from graphsets.sources.datasets import LINES
+from graphsets.sources.replay import restore_text_files
 from graphsets.sources.text import parse_edge_lines, parse_set_lines
 from tests.support import assert_rows, database, frame, rows_of, settings, text_lines
 
@@ -84,6 +85,12 @@ def test_strict_reader_accepts_untidy_white_space(spark, tmp_path):
     assert_rows(read_edges(spark, str(tmp_path)), [(0, 1, 2, 3.0), (1, 2, 1, 4.0)])
 
 
+def test_restored_files_parse_like_their_archived_lines(spark, tmp_path):
+    lines = [(1, "_hidden", "1 2"), (2, "a/b*.gz", "3 4\r"), (3, "", None), (4, "marked", "\ufeff5 6")]
+    restore_text_files(frame(spark, lines, LINES), str(tmp_path))
+    assert_rows(read_sets(spark, str(tmp_path), strict=False), [(1, [2]), (3, [4])])
+
+
 def test_mean_job_writes_in_node_order_and_keeps_rejects(spark, edge_file, tmp_path):
     main(["mean-in-weight", edge_file, str(tmp_path / "out")])
     assert text_lines(tmp_path / "out") == [f"0\t{10 / 3}", "9\t1.5", "10\t0.001"]

@@ -49,6 +49,19 @@ def test_upserts_are_folded_in_and_a_batch_counts_once(spark, tmp_path, monkeypa
     assert len(list(tmp_path.iterdir())) < 6
 
 
+def test_many_appends_stay_few_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MOST_PARTS", 3)
+    table = Table(spark, str(tmp_path), VALUES)
+    table.replace(frame(spark, [(0, "row")], VALUES))
+    for key in range(1, 11):
+        table.add(frame(spark, [(key // 2, "row")], VALUES))
+    expected = [(key // 2, "row") for key in range(11)]
+    assert_rows(table.read(), expected)
+    assert len(list(tmp_path.iterdir())) == 3
+    table.compact()
+    assert_rows(table.read(), expected)
+
+
 def test_late_and_repeated_changes_never_undo_newer_ones(spark, tmp_path, as_if_large):
     table = MergedTable(spark, str(tmp_path), EDGES, "edge_id")
     table.start(frame(spark, [(1, 1, 2, 1.0)] * 8 + [(1, 5, 6, 1.0), (2, 2, 3, 1.0)] + [(3, None, 4, NAN)] * 2, EDGES))
@@ -117,7 +130,7 @@ def test_routes_are_the_same_wherever_a_run_stops(spark, tmp_path):
 
     assert runs == 3
     assert_rows(job.routes.read(), [(k, float(k), list(range(k, -1, -1))) for k in range(7)])
-    assert list(state.glob("*/*/*")) == [half_written]
+    assert list(state.glob("*/*")) == [half_written]
 
 
 def test_one_target_of_a_routing_table_is_read_alone(spark, tmp_path):
