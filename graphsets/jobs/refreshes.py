@@ -16,7 +16,7 @@ from graphsets.operators.edges import in_weight_summary, routable
 from graphsets.operators.set_index import match_collections
 from graphsets.operators.similarity import similarity_join
 from graphsets.plans.joins import lookup
-from graphsets.plans.scratch import Snapshot, scratch_scope, snapshot
+from graphsets.plans.scratch import Snapshot, keep_only_result, scratch_scope, snapshot
 from graphsets.sources.tables import Table
 
 
@@ -88,6 +88,15 @@ class StoredPairs:
         Columns: `id_a`, `id_b`, `pair_change` (`added`, `removed` or `rescored`), `old_similarity`
         and `new_similarity`.
         """
+        differences = keep_only_result(records.sparkSession, lambda: self._differences(records, changes)).df
+        self._table.add(differences.withColumnRenamed("new_similarity", "similarity"))
+        return differences
+
+    def read(self) -> DataFrame:
+        """The stored pairs."""
+        return self._table.read("similarity IS NOT NULL")
+
+    def _differences(self, records: DataFrame, changes: DataFrame) -> DataFrame:
         latest = snapshot(latest_changes(changes, "record_id", ["tokens"]))
         current = _as_sets(apply_changes(records, latest, "record_id"))
         new = (
@@ -105,18 +114,12 @@ class StoredPairs:
         kind = """CASE WHEN old_similarity IS NULL THEN 'added'
                        WHEN new_similarity IS NULL THEN 'removed'
                        ELSE 'rescored' END"""
-        differences = snapshot(
+        return (
             old.selectExpr("id_a", "id_b", "similarity AS old_similarity")
             .join(new, ["id_a", "id_b"], "full")
             .where("old_similarity IS DISTINCT FROM new_similarity")
             .selectExpr("id_a", "id_b", f"{kind} AS pair_change", "old_similarity", "new_similarity")
-        ).df
-        self._table.add(differences.withColumnRenamed("new_similarity", "similarity"))
-        return differences
-
-    def read(self) -> DataFrame:
-        """The stored pairs."""
-        return self._table.read("similarity IS NOT NULL")
+        )
 
 
 def _latest_edge_changes(changes: DataFrame) -> Snapshot:

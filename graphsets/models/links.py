@@ -22,7 +22,8 @@ from graphsets.operators.detours import detours
 from graphsets.operators.edges import degrees
 from graphsets.plans.joins import lookup
 from graphsets.plans.numbering import first_rows, with_offset
-from graphsets.plans.scratch import Snapshot, snapshot
+from graphsets.plans.scratch import Snapshot, keep_only_result, snapshot
+from graphsets.plans.settings import parallelism
 from graphsets.sources import folders
 
 # An overlap rule starts out as if it had held this often in this many trials.
@@ -38,7 +39,7 @@ def predict_links(edges: DataFrame, model_folder: str, count: int = 10, hold_out
     folders.require_absent(edges.sparkSession, model_folder)
     held_out = F.expr(f"min(edge_id) % {hold_out_every} = 0 AS held_out")
     links = snapshot(edges.where("src <> dst").groupBy("src", "dst").agg(held_out)).df
-    suggestions = snapshot(suggest_links(links.where("NOT held_out"), count)).df
+    suggestions = keep_only_result(edges.sparkSession, lambda: suggest_links(links.where("NOT held_out"), count)).df
     checked = links.where("held_out").join(suggestions, ["src", "dst"], "left")
     write_report(checked.selectExpr("count(*) AS held_out_links", "count(score) AS found_links"), model_folder)
     return suggestions
@@ -67,19 +68,16 @@ def _by_overlap(links: Snapshot, nodes: Snapshot, count: int) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.expr("sum(hits) AS hits"), F.expr("sum(followed) AS followed"))
     ).df
-    ranked = with_offset(
-        tallies.selectExpr("src AS via", "dst", "-hits AS rank"), order=["rank", "dst"], within=["via"]
-    )
+    unranked = tallies.selectExpr("src AS via", "dst", "-hits AS rank")
+    ranked = with_offset(unranked, order=["rank", "dst"], within=["via"])
     rules = snapshot(ranked.selectExpr("via", "offset", "dst", "-rank AS hits"))
-    wanted = lookup(
+    first_legs = lookup(
         tallies.selectExpr("src", "dst AS via", "followed"),
         {"via": nodes.where("out_degree > 0").select("node AS via", "in_degree", "out_degree")},
     )
-    return lookup(
-        _offsets_to(wanted, f"least({count} + followed, out_degree - 1)"), {("via", "offset"): rules}
-    ).selectExpr(
-        "src", "dst", f"(hits + {double(_PRIOR_HITS)}) / (in_degree + {_PRIOR_TRIALS}) AS score"
-    )
+    wanted = _offsets_to(first_legs, f"least({count} + followed, out_degree - 1)")
+    rate = f"(hits + {double(_PRIOR_HITS)}) / (in_degree + {_PRIOR_TRIALS})"
+    return lookup(wanted, {("via", "offset"): rules}).selectExpr("src", "dst", f"{rate} AS score")
 
 
 def _by_return(links: Snapshot) -> DataFrame:
@@ -91,14 +89,15 @@ def _by_return(links: Snapshot) -> DataFrame:
 def _by_popularity(nodes: Snapshot, count: int) -> DataFrame:
     popular = nodes.df.where("in_degree > 0").selectExpr("node AS dst", "-in_degree AS rank")
     rules = snapshot(with_offset(popular, order=["rank", "dst"]))
-    wanted = nodes.df.selectExpr("node AS src", "out_degree")
-    last = f"least({count} + out_degree, {nodes.metrics['linked_to']} - 1)"
-    return lookup(_offsets_to(wanted, last), {"offset": rules}).selectExpr(
-        "src", "dst", f"-rank / {max(nodes.rows, 1)} AS score"
-    )
+    sources = nodes.df.selectExpr("node AS src", "out_degree")
+    wanted = _offsets_to(sources, f"least({count} + out_degree, {nodes.metrics['linked_to']} - 1)")
+    return lookup(wanted, {"offset": rules}).selectExpr("src", "dst", f"-rank / {max(nodes.rows, 1)} AS score")
 
 
 def _offsets_to(rows: DataFrame, last: str, block: int = 10_000) -> DataFrame:
-    """Repeat each row for every `offset` from 0 to `last`, in blocks so that no array grows large."""
-    starts = rows.selectExpr("*", f"{last} AS last", f"explode(sequence(0L, {last}, {block}L)) AS start")
-    return starts.selectExpr(*rows.columns, f"explode(sequence(start, least(start + {block - 1}, last))) AS offset")
+    """Repeat each row for every `offset` from 0 to `last`. A hub's offsets are shared out in blocks."""
+    return (
+        rows.selectExpr("*", f"{last} AS last", f"explode(sequence(0L, {last}, {block}L)) AS start")
+        .repartition(parallelism(rows.sparkSession), *rows.columns, "start")
+        .selectExpr(*rows.columns, f"explode(sequence(start, least(start + {block - 1}, last))) AS offset")
+    )

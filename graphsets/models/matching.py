@@ -18,7 +18,7 @@ from graphsets.models.reports import write_report
 from graphsets.operators.scoring import with_both_records
 from graphsets.operators.sets import token_frequencies
 from graphsets.plans.joins import lookup
-from graphsets.plans.scratch import snapshot
+from graphsets.plans.scratch import keep_only_result, snapshot
 from graphsets.sources import folders
 
 _FEATURES = (
@@ -43,7 +43,7 @@ def classify_matches(reviews: DataFrame, sets: DataFrame, model_folder: str, hol
     """
     folders.require_absent(reviews.sparkSession, model_folder)
     split = reviews.selectExpr("*", f"least(id_a, id_b) % {hold_out_every} = 0 AS held_out")
-    features = snapshot(pair_features(split, sets)).df
+    features = keep_only_result(reviews.sparkSession, lambda: pair_features(split, sets)).df
     train(features.where("NOT held_out"), model_folder)
     scored = snapshot(score(features, model_folder).drop("features")).df
     write_report(_quality(scored), model_folder)

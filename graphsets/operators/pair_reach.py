@@ -21,7 +21,7 @@ from graphsets.operators.edges import degrees, with_end_values
 from graphsets.operators.requests import distinct_requests
 from graphsets.plans.joins import fan_out, lookup
 from graphsets.plans.numbering import unique_code
-from graphsets.plans.scratch import Snapshot, snapshot
+from graphsets.plans.scratch import Snapshot, keep_only_result, snapshot
 
 _LABEL_COUNT = 6
 _PROVEN = " OR ".join(["at = dst", *(f"below[{i}] = dst_above[{i}]" for i in range(_LABEL_COUNT))])
@@ -30,7 +30,7 @@ _POSSIBLE = " AND ".join(f"dst_above[{i}] <= above[{i}] AND below[{i}] <= dst_be
 
 def request_reachability(requests: DataFrame, edges: DataFrame) -> DataFrame:
     """`(request_id, reachable)`: null if an end is missing, false if one is on no edge."""
-    components = snapshot(strong_components(edges).select("node", "component"))
+    components = keep_only_result(edges.sparkSession, lambda: strong_components(edges).select("node", "component"))
     between = "src_component AS src", "dst_component AS dst"
     links = with_end_values(edges.select("src", "dst"), components, "component").selectExpr(*between)
     asked = snapshot(with_end_values(distinct_requests(requests), components, "component", how="left")).df

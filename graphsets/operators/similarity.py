@@ -63,11 +63,11 @@ def rarity_weighted_join(sets: DataFrame, threshold: float) -> DataFrame:
     A token in `f` of the `N` non-empty sets weighs `ln(1 + N / f)`.
     """
     threshold = check_threshold(threshold)
-    vocabulary, collection = encode_for_self_join(postings(spread(sets)))
+    sets = spread(sets)
+    vocabulary, collection = encode_for_self_join(postings(sets))
     classes = _weigh(collection, vocabulary, sets.where(f"size({distinct_tokens('tokens')}) > 0").count())
-    candidates = self_candidates(
-        classes, Blocking.within_one_collection(vocabulary.is_common, threshold, measure=TOKEN_WEIGHT)
-    )
+    blocking = Blocking.within_one_collection(vocabulary.is_common, threshold, measure=TOKEN_WEIGHT)
+    candidates = self_candidates(classes, blocking)
     pairs = score_classes(candidates, classes, classes, _SHARED_WEIGHT).where(f"similarity >= {double(threshold)}")
     return record_pairs(collection, pairs.select("id_a", "id_b", "similarity"))
 

@@ -108,6 +108,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folders.remove_own(spark, folder)
 
 
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Snapshot:
+    """A snapshot of what `compute` returns, with the snapshots taken on the way removed."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(snapshot, compute())
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, in the caller's scratch scope and job group.
 

@@ -49,6 +49,14 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = tuple(keys)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> Table:
+        """An existing table, with the schema that its files have."""
+        live = cls(spark, path, StructType())._live()
+        if not live:
+            raise FileNotFoundError(f"no complete commit in {path}")
+        return cls(spark, path, spark.read.parquet(live[-1].path).schema, keys)
+
     def exists(self) -> bool:
         """Whether anything, even no rows, has been committed."""
         return bool(self._live())

@@ -28,7 +28,7 @@ JVM_OPTIONS = (
     "-XX:TieredStopAtLevel=1",
     "-XX:MetaspaceSize=512m",
     "-XX:ReservedCodeCacheSize=512m",
-    "-Xmn600m",
+    "-Xmn400m",
 )
 
 
@@ -42,8 +42,9 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.leafNodeDefaultParallelism", "3")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.buffer.pageSize", "1m")
-        .config("spark.driver.memory", "3g")
+        .config("spark.driver.memory", "2g")
         .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .getOrCreate()
     )

@@ -9,7 +9,7 @@ from graphsets.operators.distances import SHORTER, backward_network
 from graphsets.plans import network as network_module
 from graphsets.plans.joins import lookup, tiled_join
 from graphsets.plans.numbering import first_rows, with_offset
-from graphsets.plans.scratch import checkpoint_folder, concurrently, scratch_scope, snapshot
+from graphsets.plans.scratch import checkpoint_folder, concurrently, keep_only_result, scratch_scope, snapshot
 from graphsets.sources import folders
 from tests import brute_force
 from tests.support import assert_rows, edge_frame, plan_of, random_edges, rows_of, settings
@@ -30,6 +30,13 @@ def test_snapshots_live_in_the_checkpoint_folder_until_their_scope_ends(spark):
     assert not any(folders.exists(spark, one.path) for one in saved)
 
 
+def test_only_the_result_of_a_computation_is_kept(spark):
+    with scratch_scope(spark):
+        result = keep_only_result(spark, lambda: snapshot(spark.range(3)).df.where("id > 0"))
+        assert_rows(result.df, [(1,), (2,)])
+        assert list(Path(result.path).parent.iterdir()) == [Path(result.path)]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     # A stand-in for a session on a cluster, made up for this test.
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

@@ -150,5 +150,5 @@ def test_simple_graph_quarantines_what_it_cannot_use(spark, tmp_path):
 def test_node_report_from_the_command_line(spark, tmp_path):
     edge_frame(spark, [(0, 1, -1.0), (1, 2, 4.0), (2, None, 1.0)]).write.parquet(str(tmp_path / "edges"))
     main(["node-report", str(tmp_path / "edges"), str(tmp_path / "report"), "1", "0"])
-    report = spark.read.parquet(str(tmp_path / "report" / "*"))
+    report = Table.open(spark, str(tmp_path / "report")).read()
     assert_rows(report, [(0, None, -1.0, 0.0, None), (1, -1.0, 4.0, None, 0), (2, 4.0, None, None, 1)])
