@@ -14,7 +14,8 @@ ROUTE_SEPARATOR = "->"
 
 def fields(text: str) -> str:
     """The non-empty runs between ASCII spaces, tabs, CRs and LFs. Null text has none."""
-    return rf"regexp_extract_all(nvl({text}, ''), r'[^ \t\r\n]+', 0)"
+    spaced = rf"replace(replace(replace(nvl({text}, ''), '\t', ' '), '\r', ' '), '\n', ' ')"
+    return f"array_remove(split({spaced}, ' '), '')"
 
 
 def integer(field: str) -> str:

@@ -128,6 +128,12 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def best_connected(node_degrees: DataFrame, count: int) -> list[int]:
+    """The `count` nodes of a table of `degrees` that the most two-edge routes pass through."""
+    ranked = node_degrees.orderBy(F.expr("-double(in_degree) * out_degree"), "node")
+    return [row.node for row in ranked.take(count)]
+
+
 def degree_distribution(edges: DataFrame) -> DataFrame:
     """`(direction, degree, node_count)`: how many nodes have each in-degree and out-degree."""
     return (

@@ -62,7 +62,8 @@ def snapshot(df: DataFrame, reader: SparkSession | None = None, **metrics: str)
     metrics = {"_rows": "count(*)", "_bytes": f"sum({_row_bytes(df.schema)})", **metrics}
     observation = Observation()
     observed = df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
-    observed.write.parquet(path)
+    # The columns are mostly ids, for which building a dictionary is wasted work.
+    observed.write.option("parquet.enable.dictionary", "false").parquet(path)
     values = dict(observation.get)
     saved = (reader or df.sparkSession).read.schema(df.schema).parquet(path)
     return Snapshot(saved, values.pop("_rows"), values.pop("_bytes") or 0, values, path)

@@ -14,7 +14,7 @@ from graphsets.sources import folders
 from tests import brute_force
 from tests.support import assert_rows, edge_frame, plan_of, random_edges, rows_of, settings
 
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
 
 
 def largest_task_share(df) -> float:
@@ -66,7 +66,7 @@ def test_salted_lookup_equals_a_plain_join_and_spreads_identical_rows(spark, as_
     key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key"
     rows = spark.range(2000, numPartitions=32).selectExpr(key)
     table = snapshot(spark.range(100).selectExpr("id AS key", "2 * id AS value"))
-    with settings(spark, NO_COALESCING):
+    with settings(spark, MANY_TASKS):
         joined = lookup(rows, {"key": table}, how)
         assert_rows(joined, rows_of(rows.join(table.df, "key", how)))
         assert largest_task_share(joined) < 0.3

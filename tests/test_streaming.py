@@ -1,7 +1,5 @@
 """The streaming jobs, stopped and restarted between batches and in the middle of one."""
 
-import time
-
 import pytest
 
 from graphsets.operators.set_index import SetIndex
@@ -70,7 +68,8 @@ def test_running_query_keeps_the_latest_change(spark, tmp_path):
     try:
         query.processAllAvailable()
         deliver(spark, tmp_path, "edge_changes", [upsert(3, 8, 99, 1, 5, 6, 1.0), upsert(4, 0, 99, 2, None, 6, NAN)])
-        time.sleep(0.5)
+        # The first wait may be ended by a look at the folder that began before the delivery.
+        query.processAllAvailable()
         query.processAllAvailable()
     finally:
         query.stop()
