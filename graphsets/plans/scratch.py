@@ -25,6 +25,7 @@ from graphsets.sources import folders
 
 _TINY_BYTES = 1024 * 1024
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _APPLICATION_FOLDERS: dict[str, str] = {}
@@ -109,6 +110,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folders.remove_own(spark, folder)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query inside as soon as it ends.
+
+    They would otherwise stay until a garbage collection, although a saved result no longer needs them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Snapshot:
     """A snapshot of what `compute` returns, with the snapshots taken on the way removed."""
     outside = copy_context()
