@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsets.llm import language, line_dedup, mixing, token_counts
+from graphsets.llm import decontamination, katz, language, licenses, line_dedup, mixing, ngram_join, token_counts
 from graphsets.plans.scratch import spread
 from graphsets.sources import folders
 
@@ -22,6 +22,11 @@ def held_out(folds: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> 2")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the items of `benchmark` that it holds."""
+    return decontamination.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, by a model learned from three quarters of them."""
     docs = read_table(spark, data_dir, "documents")
@@ -29,6 +34,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a Katz model learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = katz.train_katz(docs.where(~held_out(7)))
+    return katz.score_documents(docs, model).select(
+        "doc_id",
+        held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier one, exactly or nearly."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
@@ -39,6 +60,16 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), token_counts.load_vocabulary())
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common licenses whose notices each document carries."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"), licenses.standard_templates(spark))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links of 80% Jaccard similarity between sets of five-word shingles."""
+    return ngram_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that `STANDARD_MIX` takes from every document."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), STANDARD_MIX)
