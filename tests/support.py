@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ from graphsets.sources.datasets import EDGES, SCHEMAS
 
 NAN, INF = math.nan, math.inf
 
+_PLANS: ContextVar[list[str] | None] = ContextVar("plans", default=None)
+
 
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -99,6 +102,28 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that is written inside the block, snapshots included."""
+    plans: list[str] = []
+    token = _PLANS.set(plans)
+    try:
+        yield plans
+    finally:
+        _PLANS.reset(token)
+
+
+def recording(write: Callable) -> Callable:
+    """A method of `DataFrameWriter` that also serves `recorded_plans`."""
+
+    def record(writer: DataFrameWriter, *arguments, **options):
+        if (plans := _PLANS.get()) is not None:
+            plans.append(plan_of(writer._df))
+        return write(writer, *arguments, **options)
+
+    return record
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from graphsets.queries.catalog import all_queries
-from tests.support import assert_rows, database, plan_of, rows_of
+from tests.support import assert_rows, database, plan_of, recorded_plans, rows_of
 
 WITH_SQL = {name: query for name, query in all_queries().items() if query.sql}
 
@@ -15,8 +15,9 @@ def outcomes(request, spark, data_root):
     """The selected queries, run a few at a time: on small tables each leaves most cores idle."""
 
     def run(name):
-        result = WITH_SQL[name].run(spark, str(data_root / "sf0.001"))
-        return result.columns, rows_of(result), plan_of(result)
+        with recorded_plans() as plans:
+            result = WITH_SQL[name].run(spark, str(data_root / "sf0.001"))
+        return result.columns, rows_of(result), "".join([*plans, plan_of(result)])
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
