@@ -22,6 +22,11 @@ from graphsets.llm.documents import DOCUMENT, boxed
 from graphsets.llm.groups import connected_groups
 from graphsets.plans.joins import lookup, tiled_join
 from graphsets.plans.scratch import Snapshot, keep_only_result, snapshot
+from graphsets.plans.settings import parallelism
+
+_WORDS_AT_ONCE = 7
+_LANE_WORDS = 32_000
+_PIECE_CHARS, _LANDMARK_CHARS = 32, 12
 
 
 @dataclass(frozen=True)
@@ -79,28 +84,41 @@ def without_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatchin
 def line_fingerprints(docs: DataFrame) -> DataFrame:
     """`(doc, position, line, length, simhash)` for each line that has words.
 
-    `line` is a 64-bit hash of the normalised line and `length` its number of characters.
+    `line` is a 64-bit hash of the normalised line and `length` its number of characters. The votes
+    for many bits are counted side by side in one long: first those of seven words in 4-bit lanes,
+    then those of the line in 16-bit lanes. A line with more distinct words than such a lane can
+    count gets several fingerprints, one for each equal stretch of them.
     """
-    words = (
+    members = [f"bits{shift}" for shift in range(_WORDS_AT_ONCE)]
+    hashed = (
         docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
         .selectExpr("doc_id", "text_hash", r"posexplode_outer(split(text, '\n')) AS (position, raw)")
-        .selectExpr("doc_id", "text_hash", "position", f"{_words('raw')} AS words")
-        .selectExpr("*", "xxhash64(words) AS line", "length(concat_ws(' ', words)) AS length")
-        .selectExpr("* EXCEPT (words)", "explode(array_distinct(words)) AS word")
-        .selectExpr("* EXCEPT (word)", "xxhash64(word) AS bits")
+        .selectExpr("* EXCEPT (raw)", f"{_words('raw')} AS words")
+        .selectExpr("* EXCEPT (words)", "concat_ws(' ', words) AS plain", "array_distinct(words) AS words")
+        .selectExpr("* EXCEPT (plain)", "xxhash64(plain) AS line", "length(plain) AS length", "nvl(size(words), 0) AS size")
+        .selectExpr("*", f"explode(IF(size > 0, sequence(0, size - 1, {_WORDS_AT_ONCE}), NULL)) AS start")
+        .selectExpr("*", *(f"IF(start + {shift} < size, xxhash64(get(words, start + {shift})), 0L) AS {name}" for shift, name in enumerate(members)))
     )
-    # Each sum counts the votes for two bits at once, one in either half of a long.
-    votes = [F.expr(f"sum(shiftrightunsigned(bits, {bit}) & {2**32 + 1}L) AS votes{bit}") for bit in range(32)]
-    counted = words.groupBy("doc_id", "text_hash", "position", "line", "length").agg(F.expr("count(*) AS n"), *votes)
-    majorities = " | ".join(
-        f"shiftleft(bigint((votes{bit} & {2**32 - 1}L) > half) | shiftleft(bigint(shiftright(votes{bit}, 32) > half), 32), {bit})"
-        for bit in range(32)
+    nibbles = (" + ".join(f"(shiftrightunsigned({name}, {bit}) & {_lanes(4)})" for name in members) + f" AS nibbles{bit}" for bit in range(4))
+    votes = (F.expr(f"sum(shiftrightunsigned(nibbles{bit % 4}, {bit - bit % 4}) & {_lanes(16, 15)}) AS votes{bit}") for bit in range(16))
+    counted = (
+        hashed.selectExpr("*", f"bigint(start) * (size DIV {_LANE_WORDS} + 1) DIV size AS stretch", *nibbles)
+        .groupBy("doc_id", "text_hash", "position", "line", "length", "stretch")
+        .agg(F.expr(f"sum(least(size - start, {_WORDS_AT_ONCE})) AS voters"), *votes)
     )
-    return counted.selectExpr("*", "shiftright(n, 1) AS half").selectExpr(
+    # With the head start, a lane reaches 2^14 exactly if more than half of the words voted for its bit.
+    head_start = f"({2**14 - 1} - nvl(shiftright(voters, 1), 0)) * {_lanes(16)} AS head_start"
+    majorities = " | ".join(f"shiftleft(shiftright(head_start + nvl(votes{bit}, 0), 14) & {_lanes(16)}, {bit})" for bit in range(16))
+    return counted.selectExpr("*", head_start).selectExpr(
         "struct(doc_id, text_hash) AS doc", "position", "line", "length", f"{majorities} AS simhash"
     )
 
 
+def _lanes(width: int, value: int = 1) -> str:
+    """SQL for a long that has `value` in each lane of `width` bits."""
+    return f"{sum(value << shift for shift in range(0, 64, width))}L"
+
+
 def _words(line: str) -> str:
     return rf"regexp_extract_all(lower({line}), '[\\p{{L}}\\p{{M}}\\p{{N}}]+', 0)"
 
@@ -186,23 +204,37 @@ def _normalised_lines(docs: DataFrame, lines: Snapshot, members: Snapshot) -> Sn
 
 
 def _verified(pairs: DataFrame, texts: Snapshot, matching: LineMatching) -> Snapshot:
-    """`(src, dst)` for the pairs of lines `a` and `b` that have the required edit similarity.
-
-    Words that both lines begin or end with do not change their distance and are cut off first.
-    """
+    """`(src, dst)` for the pairs of lines `a` and `b` that have the required edit similarity."""
     allowed = f"int(floor({1 - matching.min_similarity}D * greatest(a.length, b.length) + 1e-9))"
     close = f"bit_count(a.simhash ^ b.simhash) <= {matching.far_radius} AND abs(a.length - b.length) <= {allowed}"
-    candidates = snapshot(
+    candidates = (
         pairs.where(f"a.line <> b.line AND {close}")
         .selectExpr("least(a.line, b.line) AS src", "greatest(a.line, b.line) AS dst", f"{allowed} AS allowed")
+        .repartition(parallelism(pairs.sparkSession), "src", "dst")
         .distinct()
     )
     sides = {end: texts.select(f"line AS {end}", f"words AS {name}") for end, name in (("src", "a"), ("dst", "b"))}
-    rest = lookup(candidates, sides).withColumns({name: F.split(name, " ") for name in "ab"})
-    for _ in ("front", "back"):
-        rest = rest.withColumn("start", F.expr("greatest(array_position(zip_with(a, b, (x, y) -> x <=> y), false), 1)"))
-        rest = rest.withColumns({name: F.expr(f"reverse(slice({name}, int(start), size({name})))") for name in "ab"})
-    rest = rest.withColumns({name: F.concat_ws(" ", name) for name in "ab"})
-    similar = "greatest(length(a), length(b)) <= allowed OR levenshtein(a, b, allowed) >= 0"
-    # As a filter, the test would be inlined through the steps above and repeat them many times.
-    return snapshot(rest.selectExpr(f"inline(IF({similar}, array(struct(src, dst)), NULL))"))
+    similar = f"{_piecewise_distance('a', 'b')} <= allowed OR levenshtein(a, b, allowed) >= 0"
+    return snapshot(lookup(candidates, sides).where(similar).select("src", "dst"))
+
+
+def _piecewise_distance(a: str, b: str) -> str:
+    """SQL for an upper bound on the edit distance, which spares similar lines its quadratic cost.
+
+    `a` is cut at regular steps wherever the characters after the cut are found near the expected
+    place in `b`, and the distances of the pieces are added up.
+    """
+
+    def distance(first: str, second: str) -> str:
+        return f"IF({first} = {second}, 0, levenshtein({first}, {second}))"
+
+    skip = "(cut - done.at_a) DIV 2"
+    found = f"nullif(locate(substr({a}, cut, {_LANDMARK_CHARS}), substr({b}, done.at_b, 3 * (cut - done.at_a)), int({skip})), 0) - 1"
+    piece = distance(f"substr({a}, done.at_a, cut - done.at_a)", f"substr({b}, done.at_b, taken)")
+    advanced = f"IF(taken IS NULL, done, struct(cut AS at_a, done.at_b + taken AS at_b, done.cost + {piece} AS cost))"
+    return f"""aggregate(
+        sequence(1, length({a}), {_PIECE_CHARS}),
+        struct(1 AS at_a, 1 AS at_b, 0 AS cost),
+        (done, cut) -> transform(array({found}), taken -> {advanced})[0],
+        done -> done.cost + {distance(f"substr({a}, done.at_a)", f"substr({b}, done.at_b)")}
+    )"""
