@@ -40,7 +40,7 @@ _HITS = "doc STRUCT<doc_id: BIGINT, text_hash: BIGINT>, item BIGINT, score DOUBL
 class Leak:
     """What counts as a leaked test item.
 
-    Words are compared without case and punctuation. A piece has at most `piece_words`, and is
+    Words are compared without case, accents and punctuation. A piece has at most `piece_words`, and is
     retrieved from `min_score` of its own BM25 score on. The overlap of a question or an answer is
     the share of its words that lie in runs of `run_words` also found in the text; a shorter answer
     has to be there whole. An item has leaked if both overlaps reach `min_overlap`, or that of the
@@ -108,7 +108,7 @@ def _word_hashes(text: str) -> Column:
     @F.arrow_udf("array<bigint>")
     def split(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
-        return pa.ListArray.from_arrays(words.offsets.astype(np.int32), words.hashes())
+        return pa.ListArray.from_arrays(words.offsets.astype(np.int32), words.hashes)
 
     return split(text)
 
@@ -171,7 +171,7 @@ def _search(texts: DataFrame, catalogue: DataFrame, postings: DataFrame, leak: L
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = plain_words(batch["text"])
-            hashes, terms = words.hashes(), index.term_numbers(words.vocabulary)[words.codes]
+            hashes, terms = words.hashes, index.term_numbers(words.hashes)
             counts = np.maximum((words.sizes() - 1) // step, 1)
             rows = owners(counts)
             starts = words.offsets[rows] + step * ranges(np.zeros_like(counts), counts)

@@ -9,16 +9,13 @@ The discounts are Good-Turing's, and each backoff weight is exactly what makes i
 probabilities sum to 1. The recursion ends at add-one unigrams over the vocabulary and one unknown
 word. Every n-gram of the training texts is kept; there are no count cut-offs.
 
-Tables are sharded by a hash of the whole n-gram, so a frequent word does not crowd a shard. The
-most frequent entries of each shard are also broadcast, and look-ups of those are never shuffled.
 Words and n-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,61 +23,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.llm import packed
-from graphsets.llm.words import combined, offsets_of, owners, ranges, slices, spaced_words
+from graphsets.llm.ngram_tables import RESULT, NgramTable, Requests, build_table, count_records, entries_of, resolve
+from graphsets.llm.words import offsets_of, ranges, run_starts, slices, spaced_words
 from graphsets.plans.joins import lookup
 from graphsets.plans.scratch import Snapshot, shuffles_released, snapshot
-from graphsets.plans.settings import Setting, parallelism
+from graphsets.plans.settings import parallelism
 
-BROADCAST_NGRAMS = Setting("spark.graphsets.broadcastNgrams", 2**18)
-"""About how many of a table's most frequent entries are broadcast. It does not change a score."""
-
-_TOKENS_PER_SHARD = 1_500_000
+_TOKENS_PER_SHARD = 2_000_000
+_TOKENS_FOR_CODES = 20_000_000
 _START, _END, _FIRST_WORD = 0, 1, 2
-_TABLE, _PROBE, _ANSWERED = 0, 1, 2
 
-# Probabilities and their negated logarithms are summed as whole numbers of these units, so that a
-# sum does not depend on the order of its terms.
-_MASS_UNIT = 2.0**-61
+# Discounts and costs, which are negated logarithms, are summed as whole numbers of these units, so
+# that a sum does not depend on the order of its terms.
+_DISCOUNT_UNIT = 2.0**-24
 _COST_UNIT = 2.0**-33
 
-Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
-
-
-@dataclass(frozen=True)
-class NgramTable:
-    """Saved records of `width` words, a count and further fields, with a copy of the most frequent ones."""
-
-    saved: Snapshot
-    width: int
-    shards: int
-    frequent: np.ndarray = field(repr=False)
-
 
 @dataclass(frozen=True)
 class KatzModel:
     """The tables of a model, by order. They last as long as the scratch scope of the training.
 
-    `ngrams[1]` holds `(word, count)`, and the others `(words..., count, count of the context)`.
-    `backoffs[n]` holds `(context..., count, backoff cost)` for the contexts of the n-grams.
-    `discounts[n][c]` is the share of a count `c` that is kept; the last entry is for all higher ones.
-    `codes` gives frequent words short numbers in place of their hashes.
+    `ngrams[n]` holds `(words..., count)`. `contexts[n]` holds `(words..., count, backoff cost)` for
+    the contexts of the n-grams. `losses[n][c]` is what discounting takes from a count `c`, with the
+    last entry for all higher ones. `codes` gives frequent words short numbers, which pack better
+    than their hashes.
     """
 
-    order: int
     tokens: int
     vocabulary: int
     codes: np.ndarray = field(repr=False)
     ngrams: dict[int, NgramTable]
-    backoffs: dict[int, NgramTable] = field(default_factory=dict)
-    discounts: dict[int, np.ndarray] = field(default_factory=dict)
+    losses: dict[int, np.ndarray]
+    contexts: dict[int, NgramTable] = field(default_factory=dict)
+
+    @property
+    def order(self) -> int:
+        return len(self.ngrams)
 
-    def probability(self, order: int) -> Callable[[np.ndarray], np.ndarray]:
-        """The function from the fields of `ngrams[order]` to probabilities."""
-        if order == 1:
-            total = self.tokens + self.vocabulary + 1
-            return lambda fields: (fields[0] + 1) / total
-        discounts = self.discounts[order]
-        return lambda fields: discounts.take(fields[0], mode="clip") * fields[0] / fields[1]
+    @property
+    def unigram_total(self) -> int:
+        """The tokens, plus one for each known word and one for the unknown word."""
+        return self.tokens + self.vocabulary + 1
 
 
 def good_turing_discounts(count_of_counts: np.ndarray) -> np.ndarray:
@@ -110,24 +93,18 @@ def train_katz(docs: DataFrame, order: int = 2, discount_up_to: int = 5) -> Katz
     size = texts.agg(F.expr("sum(nvl(octet_length(text), 0) / 6 + 1)")).first()[0] or 0
     shards = max(parallelism(spark), int(size // _TOKENS_PER_SHARD))
     with shuffles_released(spark):
-        hashed = _counted(texts, _ngram_reader(np.zeros((2, 0), np.int64), 1), 1, shards)
-        ranked = hashed.frequent[0, np.lexsort((hashed.frequent[0], -hashed.frequent[1]))]
-        ranked = ranked[ranked != _END]
-        codes = np.stack([ranked, np.arange(len(ranked)) + _FIRST_WORD])
-        hashed.saved.release()
-
-        counts = {order: _counted(texts, _ngram_reader(codes, order), order, shards)}
+        codes = _word_codes(texts.sample(min(1.0, _TOKENS_FOR_CODES / max(size, 1)), seed=1))
+        ngrams = {order: _count_ngrams(texts, codes, order, shards)}
         for n in range(order - 1, 0, -1):
-            counts[n] = _counted(counts[n + 1].saved.df, _stored(lambda records: records[1:]), n, shards)
-        vocabulary, tokens = _totals(counts[1], lambda counted: [len(counted), counted.sum()], 2).tolist()
-        model = KatzModel(order, tokens, vocabulary, codes, {1: counts[1]})
+            ngrams[n] = count_records(entries_of(ngrams[n + 1]), _suffixes, n, shards)
+        losses = {1: np.array([-1 / _DISCOUNT_UNIT], np.int64)}
         for n in range(2, order + 1):
-            top = discount_up_to + 1
-            seen = _totals(counts[n], lambda counted: np.bincount(counted[counted <= top], minlength=top + 1), top + 1)
-            model.discounts[n] = good_turing_discounts(seen)
-            model.ngrams[n] = _with_context_counts(counts[n], discount_up_to)
-            counts[n].saved.release()
-            model.backoffs[n] = _backoff_weights(model, n)
+            discounts = good_turing_discounts(ngrams[n].histogram(discount_up_to + 1)[0][:-1])
+            losses[n] = np.ceil((1 - discounts) * np.arange(len(discounts)) / _DISCOUNT_UNIT).astype(np.int64)
+        words, tokens = ngrams[1].histogram(0)
+        model = KatzModel(tokens, int(words.sum()), codes, ngrams, losses)
+        for n in range(2, order + 1):
+            model.contexts[n] = _contexts(model, n)
     return model
 
 
@@ -140,23 +117,16 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     """
     rows = _identified(docs)
     texts = rows.where("NOT reused").union(rows.where("reused").distinct()).select("id", "variant", "text")
-    shards, order, base = model.ngrams[1].shards, model.order, model.probability(1)
+    names = ["id", "variant", "n_tokens", "n_known", "base_cost", "cost"]
 
-    def base_terms(tokens: np.ndarray, found: np.ndarray, fields: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield packed.deal(_terms(tokens, count=1, known=found, base_cost=_cost(base(fields))), 2, shards)
+    def add_up(_: int, pieces: packed.Pieces) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(list(packed.summed((records for _, records in pieces), 2)), names)
 
     with shuffles_released(docs.sparkSession):
-        parts = [snapshot(_joined(texts, _token_reader(model.codes, 1), slice(2, 3), model.ngrams[1], base_terms))]
-        parts += _evaluate(texts, _token_reader(model.codes, order), model, order)
-        terms = reduce(DataFrame.union, (part.df for part in parts)).where(f"kind = {_TABLE}")
-        names = ["id", "variant", "n_tokens", "n_known", "base_cost", "cost"]
-
-        def add_up(_: int, pieces: packed.Pieces) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch(list(packed.summed((records for _, records in pieces), 2)), names)
-
-        totals = snapshot(packed.per_shard(terms, shards, add_up, ", ".join(f"{name} BIGINT" for name in names)))
-    for part in parts:
-        part.release()
+        terms = _score_terms(texts, model)
+        schema = ", ".join(f"{name} BIGINT" for name in names)
+        totals = snapshot(packed.per_shard(terms.df, model.ngrams[1].shards, add_up, schema))
+    terms.release()
     return lookup(snapshot(rows.select("doc_id", "id", "variant")), {("id", "variant"): totals}).select(
         "doc_id",
         "n_tokens",
@@ -167,31 +137,38 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     )
 
 
-def _evaluate(source: DataFrame, read: Reader, model: KatzModel, order: int) -> list[Snapshot]:
-    """Katz's recursion for tokens `(id, variant, words...)`, giving the terms of their documents' scores.
+def _score_terms(texts: DataFrame, model: KatzModel) -> Snapshot:
+    """Katz's recursion for every token, giving the terms of the documents' scores.
 
-    A token whose n-gram was seen is settled. Any other pays its context's backoff weight and is
-    evaluated again with one word less.
+    A request is `(words..., id, variant, flag)`. For a unigram the flag asks for the base score,
+    and for a context it tells whether the token was seen after it.
     """
-    table, probability = model.ngrams[order], model.probability(order)
-    shards = table.shards
-
-    def settle(tokens: np.ndarray, found: np.ndarray, fields: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found = found | (order == 1)
-        costs = np.zeros(len(found), np.int64)
-        costs[found] = _cost(probability(fields.compress(found, axis=1)))
-        yield packed.deal(_terms(tokens, cost=costs), 2, shards)
-        yield packed.send(tokens.compress(~found, axis=1), _any_shard(tokens, shards), _PROBE)
-
-    def back_off(tokens: np.ndarray, _: np.ndarray, fields: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield packed.deal(_terms(tokens, cost=fields[1]), 2, shards)
+    order, codes, losses, unigram_total = model.order, model.codes, model.losses, model.unigram_total
+    # The n-grams of order n are table 2n - 2, and their contexts the table before.
+    tables = [model.ngrams[1], *(table for n in range(2, order + 1) for table in (model.contexts[n], model.ngrams[n]))]
 
-    settled = snapshot(_joined(source, read, slice(2, 2 + order), table, settle))
-    if order == 1:
-        return [settled]
-    unseen = settled.df.where(f"kind = {_PROBE}")
-    weights = snapshot(_joined(unseen, _stored(), slice(2, 1 + order), model.backoffs[order], back_off))
-    return [settled, weights, *_evaluate(unseen, _stored(lambda tokens: np.delete(tokens, 2, axis=0)), model, order - 1)]
+    def read(batches: Iterator[pa.RecordBatch]) -> Requests:
+        directory = packed.Directory(codes, 1)
+        for batch in slices(batches):
+            words, sizes = _coded_ngrams(batch["text"], directory, order)
+            document = [np.repeat(batch[name].to_numpy(), sizes) for name in ("id", "variant")]
+            yield 0, np.stack([words[-1], *document, np.ones_like(words[0])])
+            yield 2 * order - 2, np.stack([*words, *document, np.zeros_like(words[0])])
+
+    def then(table: int, tokens: np.ndarray, found: np.ndarray, fields: np.ndarray) -> Requests:
+        flag, counts = tokens[-1], fields[0]
+        if table == 0:
+            cost = _cost((counts + 1) / unigram_total)
+            yield RESULT, _terms(tokens, flag, flag * found, flag * cost, (1 - flag) * cost)
+        elif table % 2:
+            yield RESULT, _terms(tokens, np.where(flag, -_cost(np.maximum(counts, 1)), fields[1]))
+        else:
+            kept = counts - losses[table // 2 + 1].take(counts, mode="clip") * _DISCOUNT_UNIT
+            yield RESULT, _terms(tokens, _cost(np.where(found, kept, 1)))
+            yield table - 1, np.vstack([tokens[:-4], tokens[-3:-1], found])
+            yield table - 2, tokens[1:].compress(~found, 1)
+
+    return resolve(texts, read, tables, then, depth=range(len(tables), 0, -1), result_width=2)
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -207,159 +184,83 @@ def _cost(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) / -_COST_UNIT).astype(np.int64)
 
 
-def _terms(tokens: np.ndarray, count=0, known=0, base_cost=0, cost=0) -> np.ndarray:
-    """`(id, variant, count, known, base_cost, cost)`, summed over the tokens of each document."""
-    return packed.summed([np.stack(np.broadcast_arrays(tokens[0], tokens[1], count, known, base_cost, cost))], 2)
-
-
-def _any_shard(records: np.ndarray, shards: int) -> int:
-    return int(combined(records[:, :1])[0]) % shards
+def _terms(tokens: np.ndarray, *values: np.ndarray) -> np.ndarray:
+    """`(id, variant, count, known, base_cost, cost)` per run of one document's tokens; `values` are the last fields."""
+    starts = run_starts(tokens[-3], tokens[-2])
+    unused = np.zeros((4 - len(values), len(starts)), np.int64)
+    return np.vstack([tokens[-3:-1, starts], unused, *(np.add.reduceat(value, starts) for value in values)])
 
 
 def _coded_ngrams(texts: pa.Array, codes: packed.Directory, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The words of the n-gram that ends at each token, and the number of tokens in each text."""
     words = spaced_words(texts)
-    found, (short,) = codes.find(words.vocabulary[None])
+    found, (short,) = codes.find(words.hashes[None])
     sizes = words.sizes()
     starts = offsets_of(sizes + order)
     padded = np.full(starts[-1], _START)
-    padded[ranges(starts[:-1] + order - 1, sizes)] = np.where(found, short, words.vocabulary)[words.codes]
+    padded[ranges(starts[:-1] + order - 1, sizes)] = np.where(found, short, words.hashes)
     padded[starts[1:] - 1] = _END
     firsts = ranges(starts[:-1], sizes + 1)
     return [padded[firsts + shift] for shift in range(order)], sizes + 1
 
 
-def _ngram_reader(codes: np.ndarray, order: int) -> Reader:
-    """Reads texts as `(words..., 1)` per token."""
-
+def _count_ngrams(texts: DataFrame, codes: np.ndarray, order: int, shards: int) -> NgramTable:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         directory = packed.Directory(codes, 1)
-        for batch in slices(batches):
+        for batch in slices(batches, packed.SLICE_BYTES):
             words, _ = _coded_ngrams(batch["text"], directory, order)
             yield np.stack([*words, np.ones_like(words[0])])
 
-    return read
-
-
-def _token_reader(codes: np.ndarray, order: int) -> Reader:
-    """Reads documents as `(id, variant, words...)` per token."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        directory = packed.Directory(codes, 1)
-        for batch in slices(batches):
-            words, sizes = _coded_ngrams(batch["text"], directory, order)
-            rows = owners(sizes)
-            yield np.stack([batch["id"].to_numpy()[rows], batch["variant"].to_numpy()[rows], *words])
-
-    return read
-
-
-def _stored(change: Callable[[np.ndarray], np.ndarray] = np.asarray) -> Reader:
-    """Reads packed rows."""
-    return lambda batches: (change(records) for _, _, records in packed.pieces_of(batches))
-
-
-def _saved(rows: DataFrame, width: int, fields: int, shards: int) -> NgramTable:
-    """Save one row per shard, and fetch each shard's share of the `BROADCAST_NGRAMS` most frequent records."""
-    saved, share = snapshot(rows), BROADCAST_NGRAMS(rows.sparkSession) // shards + 1
-
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, _, records in packed.pieces_of(batches):
-            rest = max(records.shape[1] - share, 0)
-            yield packed.send(records.take(np.argpartition(records[width], rest)[rest:], axis=1), shard)
-
-    tops = packed.pieces_of(saved.df.mapInArrow(most_frequent, packed.SCHEMA).toArrow().to_batches())
-    frequent = np.concatenate([np.zeros((width + fields, 0), np.int64), *(records for _, _, records in tops)], axis=1)
-    return NgramTable(saved, width, shards, frequent)
-
-
-def _counted(source: DataFrame, read: Reader, width: int, shards: int, fields: int = 1) -> NgramTable:
-    """The records of `source`, summed by key before and after the shuffle."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in read(batches):
-            yield packed.deal(packed.summed([records], width), width, shards)
-
-    return _saved(packed.sum_by_key(source.mapInArrow(count, packed.SCHEMA), width, shards), width, fields, shards)
+    return count_records(texts, read, order, shards)
 
 
-def _totals(table: NgramTable, measure: Callable[[np.ndarray], np.ndarray], length: int) -> np.ndarray:
-    """The sum over all shards of `length` numbers that `measure` takes from the counts."""
-    width = table.width
+def _word_codes(sample: DataFrame) -> np.ndarray:
+    """`(hash, code)` for the commonest words of a sample. Which words get a code changes no count."""
+    words = _count_ngrams(sample, np.zeros((2, 0), np.int64), 1, _TOKENS_FOR_CODES // _TOKENS_PER_SHARD)
+    words.saved.release()
+    hashes, counts = words.frequent.compress(words.frequent[0] != _END, 1)
+    return np.stack([hashes[np.argsort(-counts)], _FIRST_WORD + np.arange(len(hashes))])
 
-    def per_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, records in packed.pieces_of(batches):
-            yield pa.record_batch({"values": [np.asarray(measure(records[width]), np.int64)]})
 
-    measured = table.saved.df.mapInArrow(per_row, "values ARRAY<BIGINT>")
-    return np.array(measured.selectExpr(*(f"nvl(sum(values[{place}]), 0)" for place in range(length))).first())
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (entries[1:] for _, _, entries in packed.pieces_of(batches))
 
 
-def _joined(
-    source: DataFrame,
-    read: Reader,
-    key: slice,
-    table: NgramTable,
-    finish: Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]],
-) -> DataFrame:
-    """Look up the `key` fields of each record in `table`, and give `finish(records, found, fields)`.
+def _contexts(model: KatzModel, order: int) -> NgramTable:
+    """The count and backoff weight of every context of the n-grams of one order.
 
-    Records with a frequent key are finished where they are read. The others stream past their shard.
+    The weight is the mass that discounting frees, over the mass that the context's words leave one
+    order lower. Both follow from the summed counts and losses of its n-grams and of their suffixes,
+    and from the count of the shorter context.
     """
-    width, shards, frequent = table.width, table.shards, table.frequent
-    nothing = frequent[:, :0].copy()
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directory = packed.Directory(frequent, width)
-        for records in read(batches):
-            found, fields = directory.find(records[key])
-            rest = records.compress(~found, axis=1)
-            yield packed.deal(np.roll(rest, -key.start, axis=0), width, shards, _PROBE)
-            if found.any():
-                for rows in finish(records.compress(found, axis=1), found[found], fields.compress(found, axis=1)):
-                    yield rows.set_column(1, "kind", pa.array(rows["kind"].to_numpy() + _ANSWERED))
-
-    def answer(shard: int, pieces: packed.Pieces) -> Iterator[pa.RecordBatch]:
-        directory = packed.Directory(nothing, width)
-        for kind, records in packed.gathered(pieces):
-            if kind == _TABLE:
-                directory = packed.Directory(records, width)
-            elif kind == _PROBE:
-                yield from finish(np.roll(records, key.start, axis=0), *directory.find(records[:width]))
-            else:
-                yield packed.send(records, shard, kind - _ANSWERED)
-
-    return packed.per_shard(table.saved.df.union(source.mapInArrow(ask, packed.SCHEMA)), shards, answer)
-
-
-def _with_context_counts(counts: NgramTable, discount_up_to: int) -> NgramTable:
-    order, shards = counts.width, counts.shards
-    by_context = _stored(lambda records: np.vstack([records[: order - 1], records[order], records[order] <= discount_up_to]))
-    contexts = _counted(counts.saved.df, by_context, order - 1, shards, fields=2)
-
-    def attach(records: np.ndarray, _: np.ndarray, fields: np.ndarray) -> Iterator[pa.RecordBatch]:
-        total, discounted = fields
-        yield packed.deal(np.vstack([records, total + (discounted == 0)]), order, shards)
-
-    attached = _joined(counts.saved.df, _stored(), slice(0, order - 1), contexts, attach)
-    table = _saved(packed.sum_by_key(attached, order, shards), order, 2, shards)
-    contexts.saved.release()
-    return table
-
-
-def _backoff_weights(model: KatzModel, order: int) -> NgramTable:
-    """Per context: the mass that its seen words leave, over the mass that they leave one order lower."""
-    table, own, lower = model.ngrams[order], model.probability(order), model.probability(order - 1)
-    shards, width = table.shards, order - 1
-
-    def masses(records: np.ndarray, _: np.ndarray, fields: np.ndarray) -> Iterator[pa.RecordBatch]:
-        shares = np.rint(np.stack([own(records[order:]), lower(fields)]) / _MASS_UNIT).astype(np.int64)
-        yield packed.deal(packed.summed([np.vstack([records[:width], records[order], shares])], width), width, shards)
-
-    def normalise(shard: int, pieces: packed.Pieces) -> Iterator[pa.RecordBatch]:
-        contexts = packed.summed((records for _, records in pieces), width)
-        own_rest, lower_rest = int(1 / _MASS_UNIT) - contexts[-2:]
-        yield packed.send(np.vstack([contexts[:-2], _cost(own_rest / lower_rest)]), shard)
-
-    seen = _joined(table.saved.df, _stored(), slice(1, order), model.ngrams[order - 1], masses)
-    return _saved(packed.per_shard(seen, shards, normalise), width, 2, shards)
+    width, table, losses, unigram_total = order - 1, model.ngrams[order], model.losses, model.unigram_total
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Requests:
+        return ((0, np.roll(entries, -1, axis=0)) for _, _, entries in packed.pieces_of(batches))
+
+    def then(_: int, ngrams: np.ndarray, found: np.ndarray, fields: np.ndarray) -> Requests:
+        counts, shorter = ngrams[-2], fields[0]
+        parts = counts, losses[order].take(counts, mode="clip"), shorter, losses[width].take(shorter, mode="clip")
+        yield RESULT, np.vstack([ngrams[-1], ngrams[: width - 1], *parts])
+
+    def weigh(sums: np.ndarray, lower_total: np.ndarray | int = unigram_total) -> np.ndarray:
+        count, loss, lower_count, lower_loss = sums[width:]
+        total = count + (loss == 0)
+        freed = (total - count + loss * _DISCOUNT_UNIT) / total
+        left = (lower_total - lower_count + lower_loss * _DISCOUNT_UNIT) / lower_total
+        return np.vstack([sums[:width], total, _cost(freed / left)])
+
+    def with_shorter_context(_: int, sums: np.ndarray, found: np.ndarray, fields: np.ndarray) -> Requests:
+        yield RESULT, weigh(np.roll(sums, 1, axis=0), fields[0])
+
+    dealt = resolve(entries_of(table), read, [model.ngrams[width]], then, depth=[1], result_width=width)
+    if order == 2:
+        contexts = build_table(dealt.df, width, 2, table.shards, weigh)
+    else:
+        sums = build_table(dealt.df, width, 4, table.shards)
+        weighed = resolve(entries_of(sums), read, [model.contexts[width]], with_shorter_context, [1], width)
+        contexts = build_table(weighed.df, width, 2, table.shards)
+        sums.saved.release()
+        weighed.release()
+    dealt.release()
+    return contexts

@@ -133,7 +133,7 @@ def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     room = np.where(sizes > 0, np.maximum(sizes, length), 0)
     starts = offsets_of(room)
     padded = np.zeros(starts[-1], np.int64)
-    padded[ranges(starts[:-1], sizes)] = words.hashes()
+    padded[ranges(starts[:-1], sizes)] = words.hashes
     counts = np.maximum(room - length + 1, 0)
     shingles, rows = ngrams(padded, length)[ranges(starts[:-1], counts)], owners(counts)
     fresh = ~pd.Index(combined([shingles, rows])).duplicated()
@@ -169,7 +169,7 @@ def _token_sets(docs: DataFrame, distinct: Snapshot, likeness: Likeness) -> Snap
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Postings are `(shingle, node)` and tokens `(node, token, frequency, weight)`."""
         hot_index = pd.Index(hot)
-        for batch in slices(batches):
+        for batch in slices(batches, packed.SLICE_BYTES):
             shingles, rows = _shingles(batch["text"], likeness.words)
             nodes, sizes = batch["node"].to_numpy(), np.bincount(rows, minlength=len(batch))
             is_hot = hot_index.get_indexer(shingles) >= 0

@@ -8,6 +8,7 @@ first `width` rows are the key.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -21,6 +22,9 @@ from graphsets.llm.words import combined, run_starts
 
 SCHEMA = "shard BIGINT, kind BIGINT, data BINARY"
 
+SLICE_BYTES = 4 * 1024 * 1024
+"""This much text gives enough records to be worth dealing out."""
+
 Pieces = Iterator[tuple[int, np.ndarray]]
 """A shard's records, piece by piece with their kind, in ascending order of kind."""
 
@@ -88,17 +92,16 @@ def per_shard(
     return rows.repartitionById(shards, rows.shard.cast("int")).sortWithinPartitions("shard", "kind").mapInArrow(run, schema)
 
 
-def gathered(pieces: Pieces) -> Pieces:
+def gathered(pieces: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
     """The same records with small pieces of one kind put together."""
-    for kind, same in groupby(pieces, itemgetter(0)):
-        held, count = [], 0
-        for _, records in same:
-            if count > _GATHERED_RECORDS:
-                yield kind, np.concatenate(held, axis=1)
-                held, count = [], 0
-            held.append(records)
-            count += records.shape[1]
-        yield kind, np.concatenate(held, axis=1)
+    held, counts = defaultdict(list), defaultdict(int)
+    for kind, records in pieces:
+        held[kind].append(records)
+        counts[kind] += records.shape[1]
+        if counts[kind] > _GATHERED_RECORDS:
+            del counts[kind]
+            yield kind, np.concatenate(held.pop(kind), axis=1)
+    yield from ((kind, np.concatenate(parts, axis=1)) for kind, parts in held.items())
 
 
 def summed(pieces: Iterable[np.ndarray], width: int) -> np.ndarray:
@@ -124,15 +127,6 @@ def _merged(pieces: list[np.ndarray], width: int) -> np.ndarray:
     return merged
 
 
-def sum_by_key(rows: DataFrame, width: int, shards: int) -> DataFrame:
-    """`summed` over all dealt rows, as one row per shard."""
-
-    def add_up(shard: int, pieces: Pieces) -> Iterator[pa.RecordBatch]:
-        yield send(summed((records for _, records in pieces), width), shard)
-
-    return per_shard(rows, shards, add_up)
-
-
 class Directory:
     """Finds the other fields of records with distinct keys."""
 

@@ -11,6 +11,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def signatures(text: Column | str, spots: Spots = Spots()) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def extract(texts: pa.Array) -> pa.Array:
-        anchors = plain_words(pa.array([spots.anchors])).hashes()
+        anchors = plain_words(pa.array([spots.anchors])).hashes
         return pa.concat_arrays([_signatures(texts[cut], anchors, spots) for cut in text_cuts(texts)])
 
     return extract(text)
@@ -98,8 +99,8 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = 0.8) -> DataF
 
 def _signatures(texts: pa.Array, anchors: np.ndarray, spots: Spots) -> pa.Array:
     words = plain_words(texts)
-    hashes, rows = words.hashes(), owners(words.sizes())
-    is_anchor = np.isin(words.vocabulary, anchors)[words.codes]
+    hashes, rows = words.hashes, owners(words.sizes())
+    is_anchor = pd.Index(hashes).isin(anchors)
     starts = np.flatnonzero(is_anchor | (np.bincount(rows[is_anchor], minlength=len(texts)) == 0)[rows])
     rows = rows[starts]
     content, content_before = np.append(hashes[~is_anchor], 0), offsets_of(~is_anchor)

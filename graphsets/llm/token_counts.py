@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 
 from graphsets.llm.words import offsets_of, strings, text_bytes, text_cuts
 
+_SLICE_BYTES = 4 * 1024 * 1024
 _REMEMBERED_CHUNKS = 400_000
 _LONGEST_REMEMBERED_CHUNK = 40
 
@@ -82,7 +83,7 @@ def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _Counter(vocabulary)
         for texts in batches:
-            yield pa.array(np.concatenate([counter.count_texts(texts[cut]) for cut in text_cuts(texts)]))
+            yield pa.array(np.concatenate([counter.count_texts(texts[cut]) for cut in text_cuts(texts, _SLICE_BYTES)]))
 
     return count(text)
 

@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
-_PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
+_PLAIN_ASCII = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
+# Never part of UTF-8.
+_FILLER = b"\xff"
 
 
 class Words(NamedTuple):
-    """Word `j` of text `i` has the hash `vocabulary[codes[offsets[i] + j]]`."""
+    """The words of text `i` have the `hashes` from `offsets[i]` up to `offsets[i + 1]`."""
 
-    vocabulary: np.ndarray
-    codes: np.ndarray
+    hashes: np.ndarray
     offsets: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """The hash of every word, text after text."""
-        return self.vocabulary[self.codes]
-
     def sizes(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.offsets)
@@ -65,32 +65,58 @@ def strings(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
 
 def spaced_words(texts: pa.Array) -> Words:
     """Runs of anything but ASCII white space, with A-Z in lower case."""
-    spellings, codes, offsets = _split(pc.ascii_lower(texts.fill_null("")))
-    return _hashed(spellings, codes, offsets)
+    data, offsets = _ended_with_space(texts)
+    return _hashed_words(np.frombuffer(data.lower(), np.uint8), offsets)
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Runs of letters, marks and digits, in lower case and Unicode compatibility form."""
-    data, offsets = text_bytes(texts)
-    chunks, codes, offsets = _split(strings(data.tobytes().lower().translate(_PUNCTUATION_TO_SPACE), offsets))
-    # Unicode rules are slow, so they are applied once to each distinct chunk.
-    chunks = pc.utf8_lower(pc.utf8_normalize(chunks, "NFKD"))
-    spellings, parts, part_offsets = _split(pc.replace_substring_regex(chunks, r"[^\pL\pM\pN]+", " "))
-    part_counts = np.diff(part_offsets)[codes]
-    return _hashed(spellings, parts[ranges(part_offsets[codes], part_counts)], offsets_of(part_counts)[offsets])
-
-
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    lists = pc.ascii_split_whitespace(texts)
-    encoded = lists.values.dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy()
-
-
-def _hashed(spellings: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> Words:
-    distinct = spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64)
-    filled = (pc.binary_length(spellings).to_numpy() > 0)[codes]
-    return Words(vocabulary, codes[filled], offsets_of(filled)[offsets])
+    """Runs of letters and digits, in lower case and without accents."""
+    data, offsets = _ended_with_space(texts)
+    data = np.frombuffer(data.translate(_PLAIN_ASCII), np.uint8).copy()
+    # Each distinct character beyond ASCII is simplified once, and then written over its occurrences.
+    starts = np.flatnonzero(data >= 0xC0)
+    lengths = 2 + (data[starts] >= 0xE0).astype(np.int64) + (data[starts] >= 0xF0)
+    codes, characters = pd.factorize(_eight_bytes(data)[starts] & _LOW_BYTES[lengths])
+    simple = np.frombuffer(b"".join(map(_simplified, characters.astype("<u4").view("S4").tolist())), np.uint8)
+    data[ranges(starts, lengths)] = simple[ranges(4 * codes, lengths)]
+    is_filler = data == ord(_FILLER)
+    return _hashed_words(data[~is_filler], offsets - np.searchsorted(np.flatnonzero(is_filler), offsets))
+
+
+def _simplified(encoded: bytes) -> bytes:
+    """A character's plain form where that is no longer than the character, filled up to four bytes."""
+    parts = (part for part in unicodedata.normalize("NFKD", encoded.decode()).casefold() if not unicodedata.combining(part))
+    plain = "".join(part if unicodedata.category(part)[0] in "LMN" else " " for part in parts)
+    simple = unicodedata.normalize("NFC", plain).encode()
+    return (simple if len(simple) <= len(encoded) else encoded).ljust(4, _FILLER)
+
+
+def _ended_with_space(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    data, offsets = text_bytes(pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " "))
+    return data.tobytes(), offsets
+
+
+def _eight_bytes(data: np.ndarray) -> np.ndarray:
+    """For each position, the eight bytes from there on as one number."""
+    return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+
+def _hashed_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """A word's hash is the sum of those of its eight-byte chunks, each taken with the length that remains."""
+    is_space = np.append(True, (data == 32) | (data - np.uint8(9) < 5))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, stops, chunks = edges[::2], edges[1::2], _eight_bytes(data)
+
+    def chunk_hashes(places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        remaining = ends - places
+        return combined([remaining, chunks[places] & _LOW_BYTES.take(remaining, mode="clip")])
+
+    hashes = chunk_hashes(starts, stops)
+    long = np.flatnonzero(stops - starts > 8)
+    further = (stops[long] - starts[long] - 1) // 8
+    words = np.repeat(long, further)
+    np.add.at(hashes, words, chunk_hashes(starts[words] + 8 * ranges(np.ones_like(long), further), stops[words]))
+    return Words(hashes, np.searchsorted(edges, offsets) // 2)
 
 
 def combined(columns: Iterable[np.ndarray]) -> np.ndarray:
