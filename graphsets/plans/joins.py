@@ -6,7 +6,7 @@ joined, whatever it shows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ MAX_CROWDED_KEYS = 20_000
 # A key at the crowding limit shows this many times in the sample.
 _SAMPLE_HITS = 50
 
+Expansion = Callable[[DataFrame], DataFrame]
+
 
 def lookup(
     rows: DataFrame | Snapshot,
@@ -65,9 +67,24 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     work, so no task holds a whole group. The partition count is explicit because the output can
     dwarf the input that adaptive execution would size it by.
     """
-    spark, keys = left.sparkSession, [key]
     left, right = reusable(left), reusable(right)
-    crowded = _crowded_keys({"_left": left, "_right": right}, keys, TILE_ROWS(spark))
+    crowded = _crowded_keys({"_left": left, "_right": right}, [key], TILE_ROWS(left.sparkSession))
+    return _join_tiles(left, right, key, crowded)
+
+
+def tiled_self_join(rows: Snapshot, left: Expansion, right: Expansion, key: str) -> DataFrame:
+    """`tiled_join` of two tables that are made row by row from the same one.
+
+    Crowded keys are found by expanding a sample of the rows, so neither table is built twice.
+    """
+    tile_rows = TILE_ROWS(rows.df.sparkSession)
+    sample = rows.df.sample(_sample_fraction(tile_rows), seed=1)
+    crowded = _crowded_in_sample({"_left": left(sample), "_right": right(sample)}, [key], tile_rows)
+    return _join_tiles(left(rows.df), right(rows.df), key, crowded)
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, key: str, crowded: Snapshot) -> DataFrame:
+    spark, keys = left.sparkSession, [key]
     if crowded.rows:
         left = _place(left, crowded, keys, split="_left", copy="_right")
         right = _place(right, crowded, keys, split="_right", copy="_left")
@@ -91,27 +108,32 @@ def _key_hash(keys: list[str]) -> str:
     return f"xxhash64({', '.join(keys)}) AS _key"
 
 
+def _sample_fraction(rows_per_part: int) -> float:
+    return min(1.0, _SAMPLE_HITS / rows_per_part)
+
+
 def _crowded_keys(sides: Mapping[str, DataFrame], keys: list[str], rows_per_part: int) -> Snapshot:
     """The hashes of the most crowded keys, with the number of parts to cut each side into."""
-    fraction = min(1.0, _SAMPLE_HITS / rows_per_part)
-    first, *others = (
-        side.selectExpr(_key_hash(keys), f"'{name}' AS side").sample(fraction, seed=1)
-        for name, side in sides.items()
-    )
+    samples = {name: side.select(*keys).sample(_sample_fraction(rows_per_part), seed=1) for name, side in sides.items()}
+    return _crowded_in_sample(samples, keys, rows_per_part)
+
+
+def _crowded_in_sample(samples: Mapping[str, DataFrame], keys: list[str], rows_per_part: int) -> Snapshot:
+    first, *others = (side.selectExpr(_key_hash(keys), f"'{name}' AS side") for name, side in samples.items())
     sample = first.union(*others) if others else first
-    hits_per_part = fraction * rows_per_part
+    hits_per_part = _sample_fraction(rows_per_part) * rows_per_part
     most_parts = 4 * parallelism(sample.sparkSession)
     return snapshot(
         sample.groupBy("_key")
-        .agg(*(F.expr(f"count_if(side = '{name}') AS {name}") for name in sides))
-        .where(" OR ".join(f"{name} > {hits_per_part}" for name in sides))
-        .orderBy(F.expr(f"-({' + '.join(sides)})"))
+        .agg(*(F.expr(f"count_if(side = '{name}') AS {name}") for name in samples))
+        .where(" OR ".join(f"{name} > {hits_per_part}" for name in samples))
+        .orderBy(F.expr(f"-({' + '.join(samples)})"))
         .limit(MAX_CROWDED_KEYS)
         .selectExpr(
             "_key",
             *(
                 f"int(least(greatest(ceil({name} / {hits_per_part}), 1), {most_parts})) AS {name}_parts"
-                for name in sides
+                for name in samples
             ),
         )
     )

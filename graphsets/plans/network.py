@@ -6,6 +6,9 @@ offer them to their neighbours, and every node combines what it is offered with
 Every node also has a link to itself, over which it carries its values into the next hop. The
 state therefore appears only once in the plan of a hop, so several hops chain into one Spark job
 with a single shuffle each, and the links never move after they are laid out.
+
+When only a few of very many nodes are active, moving all of them is waste. A sparse hop broadcasts
+the active ones instead, merely scans the links and the state, and saves only the rows it touches.
 """
 
 from __future__ import annotations
@@ -13,14 +16,16 @@ from __future__ import annotations
 import math
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphsets.plans.joins import fan_out, lookup
 from graphsets.plans.scratch import Snapshot, reusable, snapshot
-from graphsets.plans.settings import HOPS_PER_PASS, HOT_KEY_ROWS
+from graphsets.plans.settings import HOPS_PER_PASS, HOT_KEY_ROWS, SPARSE_HOP_NODES, SPARSE_HOP_RATIO
 
 _FEWEST_LINKS_PER_TASK = 50_000
 _MOST_LINKS_PER_TASK = 5_000_000
@@ -64,63 +69,128 @@ def keep_least(*columns: str, step: str) -> Rule:
     )
 
 
+def saved_state(state: DataFrame, reader: SparkSession | None = None) -> Snapshot:
+    """A snapshot of a search's state, with the metric `active` that counts the rows still to be passed on."""
+    return snapshot(state, reader, active="count_if(active)")
+
+
 class Network:
-    """Links `(node, neighbour[, weight])` laid out for repeated hops. Use it in a `with` block.
+    """Links `(node, neighbour, weights...)` for repeated hops. Use it in a `with` block.
 
-    Values travel from `node` to `neighbour`. The links are read twice, once to count them per node
-    and once to cache them sorted and partitioned by node; a lost executor's share is rebuilt from
-    the same source. A hub's links are spread over shards, and its values are copied to each.
+    Values travel from `node` to `neighbour`. A state has the columns `node`, the rule's values and
+    `active`, which marks the rows that still have to be passed on.
     """
 
     def __init__(self, links: DataFrame):
-        links = reusable(links)
+        self._links = links
         self._spark = links.sparkSession
-        self._nodes = self._count_links(links)
-        self.node_count = self._nodes.rows
-        rows = self._nodes.metrics["total"] + self.node_count
-        tasks = _task_count(self._spark, rows)
-        self._session = _fixed_plan_session(self._spark, tasks)
-        self._hubs = self._find_hubs(most_links=max(HOT_KEY_ROWS(self._spark), rows // tasks))
-        self._links = self._lay_out(links, tasks)
-        self._links.createOrReplaceTempView("links")
 
     def __enter__(self) -> Network:
         return self
 
     def __exit__(self, *error) -> None:
-        self._links.unpersist()
-        self._nodes.release()
+        if self._is_laid_out:
+            self._layout.release()
+
+    @property
+    def node_count(self) -> int:
+        """The number of nodes that the links touch."""
+        return self._layout.node_count
 
     def seed(self, *values: str, where: str = "true") -> DataFrame:
         """A first state that gives SQL `values` to the nodes that meet a condition."""
-        return self._links.where(f"{OWN_LINK} AND ({where})").selectExpr("node", *values, "true AS active")
+        return self._layout.links.where(f"{OWN_LINK} AND ({where})").selectExpr("node", *values, "true AS active")
 
     def advance(self, state: DataFrame | Snapshot, rule: Rule, hops: int) -> Snapshot:
-        """Take exactly `hops` hops and save the result.
-
-        A state has the columns `node`, the rule's values and `active`, which marks the rows that
-        still have to be passed on. The metric `active` of the result counts those rows. Pass a
-        result back in as it is to go on from there.
-        """
-        self._adopt(state).createOrReplaceTempView("state")
-        query = "SELECT * FROM state"
-        for _ in range(hops):
-            query = self._hop(query, rule)
-        return snapshot(self._session.sql(query), self._spark, active="count_if(active)")
+        """Take exactly `hops` hops and return the `saved_state`. Pass it back in to go on from there."""
+        return self._layout.advance(state, rule, hops)
 
     def settle(self, state: DataFrame | Snapshot, rule: Rule, max_hops: int | None = None) -> Snapshot:
         """Hop until no value changes. Raise rather than return unfinished values at `max_hops`."""
         hops_left = math.inf if max_hops is None else max_hops
         previous = None
-        while hops_left > 0:
-            hops = min(HOPS_PER_PASS(self._spark), hops_left)
-            state = self.advance(state, rule, hops)
+        while isinstance(state, DataFrame) or state.metrics["active"]:
+            if hops_left <= 0:
+                raise NotSettledError(f"the search was still making progress after {max_hops} hops")
+            if isinstance(state, Snapshot) and self._is_sparse(state.metrics["active"], state.rows):
+                state, hops = self._advance_sparsely(state, rule, hops_left)
+            else:
+                hops = min(HOPS_PER_PASS(self._spark), hops_left)
+                state = self.advance(state, rule, hops)
             if previous:
                 previous.release()
-            if not state.metrics["active"]:
-                return state
             previous, hops_left = state, hops_left - hops
-        raise NotSettledError(f"the search was still making progress after {max_hops} hops")
+        return state
+
+    @cached_property
+    def _layout(self) -> _Layout:
+        return _Layout(self._links)
+
+    @property
+    def _is_laid_out(self) -> bool:
+        return "_layout" in vars(self)
+
+    def _is_sparse(self, active: int, nodes: int) -> bool:
+        """A sparse hop takes more Spark jobs, which pays if it spares the layout or moving a large state."""
+        pays = not self._is_laid_out or nodes >= SPARSE_HOP_NODES(self._spark)
+        return pays and 0 < active * SPARSE_HOP_RATIO(self._spark) <= nodes
+
+    def _advance_sparsely(self, state: Snapshot, rule: Rule, most_hops: float) -> tuple[Snapshot, int]:
+        """Hop while few nodes are active, then merge the touched rows into the state. Also tell how often."""
+        links = self._layout.links if self._is_laid_out else self._links
+        links = links.select(*self._links.columns).where(f"NOT {OWN_LINK}")
+
+        def offers(rows: DataFrame) -> DataFrame:
+            return rows.selectExpr("neighbour AS receiver", f"inline(array(struct({rule.offer})))")
+
+        touched, hops = saved_state(state.df.where("active")), 0
+        while hops < most_hops and self._is_sparse(touched.metrics["active"], state.rows):
+            offered = snapshot(offers(fan_out(touched.where("active"), links, "node")))
+            reached = lookup(state, {"node": offered.select("receiver AS node")}, "left_semi")
+            held = reached.join(touched.df, "node", "left_anti").unionByName(touched.df)
+            combined = (
+                offered.df.union(offers(held.selectExpr("* EXCEPT (node)", *_own_link(links))))
+                .groupBy("receiver")
+                .agg(F.expr(f"struct({rule.combine}, {rule.changed} AS active) AS combined"))
+            )
+            outdated, touched = touched, saved_state(combined.selectExpr("receiver AS node", "combined.*"))
+            outdated.release()
+            offered.release()
+            hops += 1
+        untouched = lookup(state, {"node": touched.select("node")}, "left_anti")
+        return saved_state(untouched.unionByName(touched.df)), hops
+
+
+class _Layout:
+    """Links cached in sorted partitions, for hops that move the whole state.
+
+    The links are read twice, once to count them per node and once to cache them; a lost executor's
+    share is rebuilt from the same source. A hub's links are spread over shards, and its values are
+    copied to each.
+    """
+
+    def __init__(self, links: DataFrame):
+        links = reusable(links)
+        self._spark = links.sparkSession
+        self._nodes = self._count_links(links)
+        self.node_count = self._nodes.rows
+        rows = self._nodes.metrics["total"] + self.node_count
+        tasks = _task_count(self._spark, rows)
+        self._session = _fixed_plan_session(self._spark, tasks)
+        self._hubs = self._find_hubs(most_links=max(HOT_KEY_ROWS(self._spark), rows // tasks))
+        self.links = self._lay_out(links, tasks)
+        self.links.createOrReplaceTempView("links")
+
+    def release(self) -> None:
+        self.links.unpersist()
+        self._nodes.release()
+
+    def advance(self, state: DataFrame | Snapshot, rule: Rule, hops: int) -> Snapshot:
+        self._adopt(state).createOrReplaceTempView("state")
+        query = "SELECT * FROM state"
+        for _ in range(hops):
+            query = self._hop(query, rule)
+        return saved_state(self._session.sql(query), self._spark)
 
     def _hop(self, state: str, rule: Rule) -> str:
         keys = "node"
@@ -159,8 +229,7 @@ class Network:
         return hubs
 
     def _lay_out(self, links: DataFrame, tasks: int) -> DataFrame:
-        on_own_link = {"neighbour": "node AS neighbour", "weight": "0D AS weight"}
-        own_links = self._adopt(self._nodes).selectExpr(*(on_own_link.get(name, name) for name in links.columns))
+        own_links = self._adopt(self._nodes).selectExpr(*_own_link(links))
         rows, keys = own_links.union(links.where(f"NOT {OWN_LINK}")), ["node"]
         if self._hubs is not None:
             shard = "pmod(hash(neighbour, spark_partition_id()), nvl(shards, 1)) AS shard"
@@ -169,6 +238,11 @@ class Network:
         return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
+def _own_link(links: DataFrame) -> list[str]:
+    """SQL for the link from a `node` to itself, on which every weight is 0."""
+    return [f"{'node' if name in ('node', 'neighbour') else '0D'} AS {name}" for name in links.columns]
+
+
 def _task_count(spark: SparkSession, links: int) -> int:
     """Fill the cluster if there is enough work, and add tasks to keep each within memory."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(links / _FEWEST_LINKS_PER_TASK))

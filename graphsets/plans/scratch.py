@@ -13,11 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, replace
-from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +24,7 @@ from graphsets.sources import folders
 
 _TINY_BYTES = 1024 * 1024
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
+_ROW_BY_ROW = frozenset({"Project", "Filter", "Generate", "Union", "Sample"})
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -60,9 +60,8 @@ def snapshot(df: DataFrame, reader: SparkSession | None = None, **metrics: str)
     Each keyword is an aggregate in SQL that is evaluated during the write.
     """
     path = work_folder(df.sparkSession, "snapshot")
-    metrics = {"_rows": "count(*)", "_bytes": f"sum({_row_bytes(df.schema)})", **metrics}
     observation = Observation()
-    observed = df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
+    observed = df.observe(observation, *_measures(df, metrics))
     # The columns are mostly ids, for which building a dictionary is wasted work.
     observed.write.option("parquet.enable.dictionary", "false").parquet(path)
     values = dict(observation.get)
@@ -70,9 +69,28 @@ def snapshot(df: DataFrame, reader: SparkSession | None = None, **metrics: str)
     return Snapshot(saved, values.pop("_rows"), values.pop("_bytes") or 0, values, path)
 
 
+def measure(df: DataFrame, **metrics: str) -> Snapshot:
+    """Measure rows that are stored already, so that they can serve as a snapshot without being copied."""
+    values = df.agg(*_measures(df, metrics)).first().asDict()
+    return Snapshot(df, values.pop("_rows"), values.pop("_bytes") or 0, values, path="")
+
+
+def _measures(df: DataFrame, metrics: dict[str, str]) -> list[Column]:
+    metrics = {"_rows": "count(*)", "_bytes": f"sum({_row_bytes(df.schema)})", **metrics}
+    return [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
+
+
 def is_costly(df: DataFrame) -> bool:
     """Whether computing `df` takes more than a scan with work on single rows."""
-    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+    waiting = [df._jdf.queryExecution().optimizedPlan()]
+    while waiting:
+        node = waiting.pop()
+        children = node.children()
+        below = [children.apply(place) for place in range(children.size())]
+        if below and node.nodeName() not in _ROW_BY_ROW:
+            return True
+        waiting += below
+    return False
 
 
 def reusable(df: DataFrame) -> DataFrame:
@@ -80,17 +98,21 @@ def reusable(df: DataFrame) -> DataFrame:
     return snapshot(df).df if is_costly(df) else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """`reusable`, and in enough partitions for heavy work on each row.
+def widened(df: DataFrame) -> DataFrame:
+    """The same rows in enough partitions for heavy work on each.
 
     Files can only be split between row groups, so a table of a few of them would leave most cores
-    idle. Tables that are tiny, or large enough to fill the cluster anyway, are not moved.
+    idle. Tables that are tiny, or large enough to fill the cluster anyway, are returned as they are.
     """
     tasks = df.sparkSession.sparkContext.defaultParallelism
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if _TINY_BYTES < size < tasks * _ROW_GROUP_BYTES and len(df.inputFiles()) < tasks:
-        return snapshot(df.repartition(tasks)).df
-    return reusable(df)
+    is_narrow = _TINY_BYTES < size < tasks * _ROW_GROUP_BYTES and len(df.inputFiles()) < tasks
+    return df.repartition(tasks) if is_narrow else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """`widened` and `reusable`."""
+    return reusable(widened(df))
 
 
 def work_folder(spark: SparkSession, prefix: str) -> str:
@@ -147,14 +169,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _single_machine_folder()
-
-
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="graphsets-")
+    return tempfile.gettempdir()
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -36,6 +36,12 @@ ARRAY_ELEMENTS = Setting("spark.graphsets.arrayElements", 10_000)
 HOPS_PER_PASS = Setting("spark.graphsets.hopsPerPass", 6)
 """Hops that a graph search takes between two saves of its state."""
 
+SPARSE_HOP_RATIO = Setting("spark.graphsets.sparseHopRatio", 50)
+"""A search may take sparse hops while at most one of this many reached nodes is active."""
+
+SPARSE_HOP_NODES = Setting("spark.graphsets.sparseHopNodes", 5_000_000)
+"""Reached nodes from which sparse hops pay even if the links are laid out already."""
+
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage should have when its cost does not show in its input size."""

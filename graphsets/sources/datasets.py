@@ -39,13 +39,17 @@ def read_set_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "set_records").toDF("id", "tokens")
 
 
+def anchor_table(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
+    """`(node)`: the distinct nodes with a role in `anchor_nodes`."""
+    return read_table(spark, data_dir, "anchor_nodes").where(F.col("role") == role).select("node").distinct()
+
+
 def read_anchors(spark: SparkSession, data_dir: str, role: str) -> list[int]:
-    """The nodes with a role in `anchor_nodes`, a short hand-kept list of job arguments.
+    """`anchor_table` as a list, for jobs that run a search of their own for each node.
 
     A list that has grown beyond `MOST_ANCHORS` is refused, not cut short.
     """
-    nodes = read_table(spark, data_dir, "anchor_nodes").where(F.col("role") == role).select("node").distinct()
-    listed = nodes.orderBy("node").take(MOST_ANCHORS + 1)
+    listed = anchor_table(spark, data_dir, role).orderBy("node").take(MOST_ANCHORS + 1)
     if len(listed) > MOST_ANCHORS:
         raise ValueError(f"more than {MOST_ANCHORS} anchor nodes have the role {role!r}")
     return [row.node for row in listed]

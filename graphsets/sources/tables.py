@@ -40,14 +40,23 @@ class Table:
     """A typed table in a folder. With `keys`, added rows replace the stored rows of the same key.
 
     Writes take an optional stream `batch_id`. A batch that was already written is skipped, so a
-    stream that repeats its last batch after a stop changes nothing.
+    stream that repeats its last batch after a stop changes nothing. A read with a condition on the
+    `partition_by` columns opens only the files that can meet it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = str(path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = tuple(keys)
+        self.partition_by = tuple(partition_by)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> Table:
@@ -80,9 +89,9 @@ class Table:
             base = lookup(base, {self.keys: replaced}, "left_anti")
         return added.unionByName(base)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, None, batch_id, partition_by)
+        self._commit(rows, None, batch_id)
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Append `rows`, or upsert them if the table has keys, without rewriting what is stored."""
@@ -100,9 +109,16 @@ class Table:
         """Remove the commits that this process wrote. Those of earlier runs are not its to delete."""
         self._remove_own(keep=[])
 
-    def _commit(
-        self, rows: DataFrame, parent: int | None, batch_id: int | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
+    def trim(self) -> list[str]:
+        """Remove the superseded commits that this process wrote, and list those that earlier runs left.
+
+        The listed folders are no part of the table any more; its owner may delete them.
+        """
+        live = [commit.path for commit in self._live()]
+        self._remove_own(keep=live)
+        return [commit.path for commit in self._all() if commit.path not in live]
+
+    def _commit(self, rows: DataFrame, parent: int | None, batch_id: int | None = None) -> None:
         """Write a commit. The version before it stays, for readers that are under way."""
         before = self._live()
         number, batches = (before[-1].number, before[-1].batches) if before else (0, 0)
@@ -113,7 +129,10 @@ class Table:
         kind = "full" if parent is None else f"plus{parent}"
         path = folders.new_folder(self.path, f"{number + 1:010d}-{kind}-batches{batches}")
         typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-        rows.selectExpr(*typed).write.partitionBy(*partition_by).parquet(path)
+        rows = rows.selectExpr(*typed)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(path)
         folders.touch(self.spark, folders.child(path, _MARKER))
         self._remove_own(keep=[path, *(commit.path for commit in before)])
 
@@ -139,6 +158,8 @@ class Table:
         return live
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
+        if self.partition_by and len(commits) > 1:
+            return reduce(DataFrame.union, (self._scan([commit]) for commit in commits))
         files = self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
         return files.selectExpr(*self.schema.names)
 

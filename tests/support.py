@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -113,6 +114,19 @@ def recorded_plans() -> Iterator[list[str]]:
         _PLANS.reset(token)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that its stages `shuffled` and `written` to files."""
+    context = spark.sparkContext._jsc.sc()
+    first, work = context.dagScheduler().nextStageId(), Counter()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if context.statusTracker().getStageInfo(number).isDefined():
+            stage = context.statusStore().lastStageAttempt(number)
+            work.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def recording(write: Callable) -> Callable:
     """A method of `DataFrameWriter` that also serves `recorded_plans`."""
 

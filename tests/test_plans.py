@@ -9,7 +9,14 @@ from graphsets.operators.distances import SHORTER, backward_network
 from graphsets.plans import network as network_module
 from graphsets.plans.joins import lookup, tiled_join
 from graphsets.plans.numbering import first_rows, with_offset
-from graphsets.plans.scratch import checkpoint_folder, concurrently, keep_only_result, scratch_scope, snapshot
+from graphsets.plans.scratch import (
+    checkpoint_folder,
+    concurrently,
+    is_costly,
+    keep_only_result,
+    scratch_scope,
+    snapshot,
+)
 from graphsets.sources import folders
 from tests import brute_force
 from tests.support import assert_rows, edge_frame, plan_of, random_edges, rows_of, settings
@@ -115,3 +122,9 @@ def test_a_search_survives_the_loss_of_everything_cached(spark):
             cached.unpersist(True)
         settled = network.settle(state, SHORTER)
     assert_rows(settled.df.drop("active"), brute_force.distances_to(edges, 0).items())
+
+
+def test_costly_plans_are_told_by_their_steps_not_their_text(spark):
+    rows = spark.range(9).selectExpr("id AS Exchange", "explode(array(1, 2))")
+    assert not is_costly(rows.union(rows).where("Exchange > 1"))
+    assert all(map(is_costly, [rows.distinct(), rows.repartition(2), rows.join(rows, "Exchange").select("Exchange")]))
