@@ -1,122 +1,127 @@
-"""Cheaper stand-ins for the exact similarity join. Both are repeatable: all chance comes from hashes."""
+"""Cheaper stand-ins for the exact similarity join. Both are repeatable: all chance comes from hashes.
+
+Both match a sample of the sets exactly against all of them and scale the pairs up (Horvitz-Thompson).
+A set is sampled in proportion to its copies, and a pair is credited to the side with more copies,
+so large groups add no variance. The sample starts at the size that the error target implies and
+grows stratum by stratum until the target is met; where pairs are very rare, that ends with all sets.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.functions.literals import double, is_one_of
-from graphsets.functions.sets import check_threshold, distinct_tokens, meets_percent
+from graphsets.functions.literals import double
+from graphsets.functions.sets import check_threshold, jaccard, meets_percent
 from graphsets.operators.blocking import Blocking, jaccard_demand, plausible_pairs
-from graphsets.operators.encoding import Collection, encode_for_self_join
-from graphsets.operators.sets import postings, token_frequencies
+from graphsets.operators.encoding import Collection, Vocabulary, build_vocabulary, encode, encode_for_self_join
+from graphsets.operators.scoring import with_both_records
+from graphsets.operators.sets import postings
 from graphsets.operators.similarity import own_pairs, record_pairs, score_classes, self_candidates
 from graphsets.operators.similarity_reports import RECORD_PAIRS
 from graphsets.plans.joins import fan_out
 from graphsets.plans.scratch import snapshot, spread
-from graphsets.plans.settings import COMMON_TOKEN_SETS
 
-_MOST_COMMON_TOKENS = 4096
-_HITS_TO_BE_COMMON = 16
-_SAMPLE_GROWTH = 4
+# The sample grows to a little more than its error so far calls for, but not by too much at once.
+_SAMPLE_MARGIN, _MOST_GROWTH = 1.3, 16
 
-# A number from 0 to 1 that a record keeps from run to run.
-_DRAW = "(xxhash64(id) / pow(2, 64) + 0.5)"
+# The sampling rate from which a class is in the sample; it keeps that from run to run.
+_ENTRY_RATE = "((xxhash64(id) / pow(2, 64) + 0.5) / copies)"
 
 
 def approx_similarity_join(sets: DataFrame, threshold: float, miss_rate: float = 0.02) -> DataFrame:
     """`(id_a, id_b, similarity)`: nearly all similar pairs, each scored exactly.
 
-    It saves the exact join's two largest costs. The vocabulary is not joined on: each set orders
-    its tokens by hash, except that the commonest ones of a sample come last. And a set gets keys only
-    for as many of its rare tokens as it takes for one of them to be shared with high probability,
-    which is a handful however long the set is. No pair is missed with a probability above
-    `miss_rate`, and equal sets are never missed.
+    The exact join pairs sets up under every token that could be the rarest one they share. Most
+    similar pairs share one of their very rarest, while the later, commoner tokens cause most of the
+    work. The sample tells how many of its rarest tokens a set needs as keys so that, with about 97%
+    confidence, less than `miss_rate` of the pairs are lost. Equal sets are never missed.
     """
     threshold = check_threshold(threshold)
     if not 0 < miss_rate < 1:
         raise ValueError(f"the miss rate must lie between 0 and 1, not {miss_rate}")
-    sets = spread(sets)
-    rank = f"struct({_commonness(sets)} AS tier, xxhash64(token) AS draw, token AS token)"
-    ranked = f"transform({distinct_tokens('tokens')}, token -> {rank})"
-    collection = Collection(
-        sets.where("exists(tokens, token -> token IS NOT NULL)")
-        .selectExpr("id", f"sort_array({ranked}) AS ranked")
-        .selectExpr(
-            "id",
-            "bigint(size(ranked)) AS size",
-            "ranked.token AS codes",
-            "size(ranked) - size(array_remove(ranked.tier, 0)) AS rare",
-        )
-    )
-    # Common tokens cover at most `size - rare` of the demand, so at most `size - demand` rare ones go unshared.
-    none_shared_yet = "pow((size - demand) / greatest(rare, 1), first)"
-    likely_first = f"first >= rare OR {none_shared_yet} > {double(miss_rate / 2)}"
-    blocking = Blocking.within_one_collection("first >= rare", threshold, likely_first=likely_first)
+    elements = postings(spread(sets))
+    vocabulary = build_vocabulary(elements, min_frequency=2, repeatable=True)
+    collection = encode(elements, vocabulary, least_share=threshold)
     classes = collection.classes
-    scored = score_classes(self_candidates(classes, blocking), classes, classes)
-    pairs = scored.where(f"similarity >= {double(threshold)}")
-    return record_pairs(collection, pairs.select("id_a", "id_b", "similarity"))
-
-
-def _commonness(sets: DataFrame) -> str:
-    """SQL for the tier of a `token`: 0 if it is rare, and higher the more sets of a sample hold it."""
-    common = COMMON_TOKEN_SETS(sets.sparkSession)
-    hits = min(_HITS_TO_BE_COMMON, common)
-    counted = token_frequencies(sets.where(f"{_DRAW} <= {double(hits / common)}")).where(f"frequency >= {hits}")
-    tiers = (
-        counted.orderBy(F.desc("frequency"), "token")
-        .limit(_MOST_COMMON_TOKENS)
-        .groupBy(F.expr("int(log(3, frequency)) + 1 AS tier"))
-        .agg(F.expr("collect_list(xxhash64(token)) AS hashes"))
+    scored = score_classes(
+        self_candidates(classes, shallow_blocking(collection, vocabulary, threshold, miss_rate)), classes, classes
+    )
+    return record_pairs(
+        collection, scored.where(f"similarity >= {double(threshold)}").select("id_a", "id_b", "similarity")
     )
-    cases = [f"WHEN {is_one_of('xxhash64(token)', row.hashes)} THEN {row.tier}" for row in tiers.collect()]
-    return f"CASE {' '.join(cases)} ELSE 0 END" if cases else "0"
 
 
-def approx_pair_counts(
-    sets: DataFrame, threshold_pcts: Sequence[int], relative_error: float = 0.04, first_sample: int = 10_000
-) -> DataFrame:
+def shallow_blocking(collection: Collection, vocabulary: Vocabulary, threshold: float, miss_rate: float) -> Blocking:
+    """The blocking of a self-join, cut to the least depth at which the sample shows few enough misses."""
+    similar = f"{jaccard()} >= {double(threshold)}"
+    pairs = (
+        _sampled_pairs(collection, vocabulary, threshold, [similar], relative_error=(miss_rate / 4) ** 0.5)
+        .where(similar)
+    )
+    beyond = pairs.selectExpr("*", "explode(sequence(0, depth)) AS cut")
+    losses = snapshot(_estimates(beyond, "cut", "depth > cut"), pairs="nvl(max(estimate), 0)")
+    too_shallow = losses.df.where(f"estimate + 2 * error > {double(miss_rate * losses.metrics['pairs'])}")
+    depth = too_shallow.selectExpr("nvl(max(cut), 0) + 1").first()[0]
+    return Blocking.within_one_collection(vocabulary.is_common, threshold, likely_first=f"first < {depth}")
+
+
+def approx_pair_counts(sets: DataFrame, threshold_pcts: Sequence[int], relative_error: float = 0.04) -> DataFrame:
     """`(threshold_pct, estimated_pairs)`: about how many pairs the exact join would return.
 
-    A sample of the sets is matched against all of them and scaled up (Horvitz-Thompson). A set is
-    sampled in proportion to its copies, and a pair is credited to the side with more copies, so
-    large groups add no variance. The sample grows until every estimate's standard error is within
-    `relative_error`; where pairs are very rare, that ends in the exact count.
+    Every estimate's standard error is within `relative_error`.
     """
     threshold = check_threshold(min(threshold_pcts) / 100)
     vocabulary, collection = encode_for_self_join(postings(spread(sets)), least_share=threshold)
-    blocking = Blocking(vocabulary.is_common, threshold, threshold)
-    pcts = sorted(set(threshold_pcts))
-    precise = " AND ".join(f"{_standard_error(pct)} < {double(relative_error)} * sum(pairs{pct})" for pct in pcts)
-    rate = first_sample / max(collection.record_count, 1)
-    while True:
-        credits = snapshot(_sampled_credits(collection, blocking, pcts, rate), precise=precise)
-        if rate >= 1 or credits.metrics["precise"]:
-            break
-        rate *= _SAMPLE_GROWTH
-    rows = (f"{pct}L, bigint(rint(nvl(sum(pairs{pct}), 0)))" for pct in threshold_pcts)
-    return credits.df.selectExpr(f"stack({len(threshold_pcts)}, {', '.join(rows)}) AS (threshold_pct, estimated_pairs)")
+    pairs = _sampled_pairs(collection, vocabulary, threshold, list(map(meets_percent, threshold_pcts)), relative_error)
+    rows = (f"{pct}L, bigint(rint(nvl(sum(IF({meets_percent(pct)}, weight, 0)), 0)))" for pct in threshold_pcts)
+    return pairs.selectExpr(f"stack({len(threshold_pcts)}, {', '.join(rows)}) AS (threshold_pct, estimated_pairs)")
 
 
-def _standard_error(pct: int) -> str:
-    """SQL for an estimate's standard error, allowing for one more pair that the sample just missed."""
-    return f"sqrt(sum((1 - chance) * pow(pairs{pct}, 2)) + pow(1 / min(rate), 2))"
+def _sampled_pairs(
+    collection: Collection, vocabulary: Vocabulary, threshold: float, conditions: Sequence[str], relative_error: float
+) -> DataFrame:
+    """Candidate pairs of a sample that is large enough to count those that meet each SQL condition.
 
+    `weight` is the number of record pairs that a row stands for, and `depth` how many leading codes
+    of either set it takes to include a shared one.
+    """
+    classes, blocking = collection.classes, Blocking(vocabulary.is_common, threshold, threshold)
+    all_keys = snapshot(blocking.keys_b(classes.df)).df
+    depth = "greatest(array_position(codes_a, get(common, 0)), array_position(codes_b, get(common, 0)))"
+    strata, covered, rate = [], -1.0, min(relative_error**-2 / max(collection.record_count, 1), 1.0)
+    while True:
+        stratum = classes.df.where(f"{_ENTRY_RATE} > {double(covered)} AND {_ENTRY_RATE} <= {double(rate)}")
+        met = fan_out(snapshot(blocking.keys_a(stratum)), all_keys, "key")
+        candidates = plausible_pairs(met.where("(copies_a, id_a) > (copies_b, id_b)"), jaccard_demand(threshold))
+        scored = (
+            with_both_records(candidates if strata else candidates.union(own_pairs(classes)), classes)
+            .selectExpr("*", "array_intersect(codes_a, codes_b) AS common")
+            .selectExpr("* EXCEPT (codes_a, codes_b, common)", "size(common) AS shared", f"{depth} AS depth")
+        )
+        strata.append(snapshot(scored).df)
+        pairs = reduce(DataFrame.union, strata).selectExpr(
+            "*",
+            f"{double(rate)} AS rate",
+            "IF(id_a = id_b, 1D, least(copies_a * rate, 1D)) AS chance",
+            f"{RECORD_PAIRS} / chance AS weight",
+        )
+        tested = pairs.selectExpr("*", f"posexplode(array({', '.join(conditions)})) AS (condition, met)")
+        worst = (
+            _estimates(tested, "condition", "met")
+            .selectExpr("nvl(max(nvl(try_divide(error, estimate), 1)), 1)")
+            .first()[0]
+        )
+        if rate >= 1 or worst <= relative_error:
+            return pairs
+        covered, rate = rate, min(rate * min(_SAMPLE_MARGIN * (worst / relative_error) ** 2, _MOST_GROWTH), 1.0)
 
-def _sampled_credits(collection: Collection, blocking: Blocking, pcts: Sequence[int], rate: float) -> DataFrame:
-    """Per sampled class: its `chance` of being sampled, and its scaled-up pairs at each threshold."""
-    classes = collection.classes
-    sample = classes.df.where(f"{_DRAW} <= copies * {double(rate)}")
-    met = fan_out(snapshot(blocking.keys_a(sample)), blocking.keys_b(classes.df), "key").where(
-        "copies_a > copies_b OR copies_a = copies_b AND id_a > id_b"
-    )
-    candidates = plausible_pairs(met, jaccard_demand(blocking.share_a)).union(own_pairs(classes))
-    return (
-        score_classes(candidates, classes, classes)
-        .selectExpr("*", f"{double(rate)} AS rate", "IF(id_a = id_b, 1D, least(copies_a * rate, 1D)) AS chance")
-        .groupBy("id_a", "rate", "chance")
-        .agg(*(F.expr(f"sum(IF({meets_percent(pct)}, {RECORD_PAIRS}, 0)) / chance AS pairs{pct}") for pct in pcts))
-    )
+
+def _estimates(pairs: DataFrame, group: str, counted: str) -> DataFrame:
+    """`(<group>, estimate, error)` for the `counted` pairs, allowing for one more that the sample just missed."""
+    credits = pairs.groupBy(group, "id_a", "rate", "chance").agg(F.expr(f"sum(IF({counted}, weight, 0)) AS credit"))
+    error = "sqrt(sum((1 - chance) * credit * credit) + (1 - min(rate)) / pow(min(rate), 2))"
+    return credits.groupBy(group).agg(F.expr("sum(credit) AS estimate"), F.expr(f"{error} AS error"))

@@ -8,11 +8,10 @@ copies form a class, and so do near copies that differ only in tokens of their o
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.functions.literals import double
@@ -27,6 +26,9 @@ _BANDS_PER_DOUBLING = 4
 SLACK = 1 - 1e-9
 """Filters scale their bounds by this, so that floating-point error can only let more through."""
 
+BITMAP = "aggregate(codes, 0L, (bits, code) -> bits | shiftleft(1L, hash(code) & 63)) AS bitmap"
+"""SQL for a long with one of its bits set for each of a set's `codes`."""
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -36,33 +38,45 @@ class Vocabulary:
     is_common: str
 
 
-def build_vocabulary(postings: DataFrame, min_frequency: int) -> Vocabulary:
-    """Give a unique code to each token that has at least `min_frequency` postings."""
-    band = f"floor({_BANDS_PER_DOUBLING} * log2(frequency))"
+def hashed_code(frequency: str) -> str:
+    """SQL for a code that depends only on a `token` and its frequency. Two of 2^55 tokens may share one."""
+    return f"{first_code(_band(frequency))} + pmod(xxhash64(token), {first_code(1)})"
+
+
+def common_code_test(spark: SparkSession) -> str:
+    """SQL that tells whether a `code` is a common token's."""
+    return f"code >= {first_code(_band(COMMON_TOKEN_SETS(spark)))}"
+
+
+def _band(frequency: str | int) -> str:
+    return f"floor({_BANDS_PER_DOUBLING} * log2({frequency}))"
+
+
+def build_vocabulary(postings: DataFrame, min_frequency: int, repeatable: bool = False) -> Vocabulary:
+    """Give a code to each token with at least `min_frequency` postings: a unique one, or its `hashed_code`."""
+    code = hashed_code("frequency") if repeatable else unique_code(_band("frequency"))
     coded = (
         postings.groupBy("token")
         .agg(F.expr("count(*) AS frequency"))
         .where(f"frequency >= {min_frequency}")
-        .selectExpr("*", f"{unique_code(band)} AS code")
+        .selectExpr("*", f"{code} AS code")
     )
-    common_band = math.floor(_BANDS_PER_DOUBLING * math.log2(COMMON_TOKEN_SETS(postings.sparkSession)))
-    return Vocabulary(snapshot(coded), f"code >= {first_code(common_band)}")
+    return Vocabulary(snapshot(coded), common_code_test(postings.sparkSession))
 
 
 class Collection:
     """Records `(id, size, codes, ...)` grouped into classes, which also have `copies` and a `bitmap`.
 
-    A class goes by its least record id. `bitmap` has one of 64 bits set for each code.
+    A class goes by its least record id.
     """
 
     def __init__(self, records: DataFrame):
         self._records = snapshot(records)
         self._content = tuple(name for name in records.columns if name != "id")
-        bitmap = "aggregate(codes, 0L, (bits, code) -> bits | shiftleft(1L, hash(code) & 63))"
         self.classes = snapshot(
             self._records.df.groupBy(*self._content)
             .agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"))
-            .selectExpr("*", f"{bitmap} AS bitmap"),
+            .selectExpr("*", BITMAP),
             largest="nvl(max(copies), 0)",
             longest="nvl(max(size), 0)",
         )
@@ -81,27 +95,38 @@ class Collection:
     def expand(self, rows: DataFrame, column: str) -> DataFrame:
         """Repeat each row for every record of the class in `column`, with the record's id there."""
         largest = self.classes.metrics["largest"]
-        if largest <= 1:
-            return rows
-        members = self.members.select(f"id AS {column}", "member")
-        if largest <= TILE_ROWS(rows.sparkSession):
-            joined = lookup(rows, {column: members})
-        else:
-            joined = tiled_join(rows, members.df, column)
-        return joined.selectExpr(*(f"member AS {name}" if name == column else name for name in rows.columns))
-
-
-def encode(postings: DataFrame, vocabulary: Vocabulary, least_share: float = 0.0) -> Collection:
-    """Encode `(id, size, token)` rows, without sets of which under `least_share` is in the vocabulary."""
+        return expand_classes(rows, column, self.members, largest) if largest > 1 else rows
+
+
+def expand_classes(rows: DataFrame, column: str, members: Snapshot, largest: int) -> DataFrame:
+    """`Collection.expand` for a table `(id, member)` whose classes have at most `largest` records."""
+    members = members.select(f"id AS {column}", "member")
+    joined = lookup(rows, {column: members}) if largest <= TILE_ROWS(rows.sparkSession) else tiled_join(
+        rows, members.df, column
+    )
+    return joined.selectExpr(*(f"member AS {name}" if name == column else name for name in rows.columns))
+
+
+def encode(postings: DataFrame, vocabulary: Vocabulary, least_share: float = 0.0, min_size: int = 1) -> Collection:
+    """Encode distinct `(id, token)` rows, which may also carry their set's `size`.
+
+    Sets smaller than `min_size` are left out, as are those with under `least_share` in the vocabulary.
+    """
+    codes, table = F.expr("sort_array(collect_list(code)) AS codes"), {
+        "token": vocabulary.tokens.select("token", "code")
+    }
+    if "size" in postings.columns:
+        sets = lookup(postings, table).groupBy("id", "size").agg(codes)
+    else:
+        sets = lookup(postings, table, "left").repartition("id").groupBy("id").agg(F.expr("count(*) AS size"), codes)
     return Collection(
-        lookup(postings, {"token": vocabulary.tokens.select("token", "code")})
-        .groupBy("id", "size")
-        .agg(F.expr("sort_array(collect_list(code)) AS codes"))
-        .where(f"size(codes) >= size * {double(least_share * SLACK)}")
+        sets.where(f"size >= {min_size} AND size(codes) >= greatest(size * {double(least_share * SLACK)}, 1)")
     )
 
 
-def encode_for_self_join(postings: DataFrame, least_share: float = 0.0) -> tuple[Vocabulary, Collection]:
+def encode_for_self_join(
+    postings: DataFrame, least_share: float = 0.0, min_size: int = 1
+) -> tuple[Vocabulary, Collection]:
     """Encode sets that are only compared with each other, so that a token held once is of no use."""
     vocabulary = build_vocabulary(postings, min_frequency=2)
-    return vocabulary, encode(postings, vocabulary, least_share)
+    return vocabulary, encode(postings, vocabulary, least_share, min_size)

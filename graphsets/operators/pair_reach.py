@@ -5,27 +5,32 @@ then learns the least labels above and below it. If `a` reaches `b`, everything
 `b` and everything below `b` is below `a`, so labels that break this prove that there is no route.
 A label that is both below `a` and above `b` proves that there is one. The first label favours the
 best-connected components, through which most routes run. Only the few pairs left undecided are
-searched, and the same two tests cut each step of that search short.
+searched, from whichever of their ends are fewer, and the same two tests cut each step of that search short.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from graphsets.functions.weights import HAS_ENDS
 from graphsets.operators.components import reach_labels, scrambled_id, strong_components
-from graphsets.operators.edges import degrees, with_end_values
+from graphsets.operators.edges import degrees, reverse, with_end_values
 from graphsets.operators.requests import distinct_requests
 from graphsets.plans.joins import fan_out, lookup
 from graphsets.plans.numbering import unique_code
 from graphsets.plans.scratch import Snapshot, keep_only_result, snapshot
 
 _LABEL_COUNT = 6
-_PROVEN = " OR ".join(["at = dst", *(f"below[{i}] = dst_above[{i}]" for i in range(_LABEL_COUNT))])
-_POSSIBLE = " AND ".join(f"dst_above[{i}] <= above[{i}] AND below[{i}] <= dst_below[{i}]" for i in range(_LABEL_COUNT))
+_PLACES = range(_LABEL_COUNT)
+_PROVEN = " OR ".join(f"src_below[{i}] = dst_above[{i}]" for i in _PLACES)
+_POSSIBLE = " AND ".join(f"dst_above[{i}] <= src_above[{i}] AND src_below[{i}] <= dst_below[{i}]" for i in _PLACES)
+_LOOSEST_GOAL = (
+    f"array({', '.join(f'min(dst_above[{i}])' for i in _PLACES)}) AS dst_above",
+    f"array({', '.join(f'max(dst_below[{i}])' for i in _PLACES)}) AS dst_below",
+)
 
 
 def request_reachability(requests: DataFrame, edges: DataFrame) -> DataFrame:
@@ -48,22 +53,54 @@ def _connected_pairs(pairs: DataFrame, links: DataFrame) -> Snapshot:
     busiest_first = unique_code(band="-floor(log2(1D + double(in_degree) * out_degree))")
     ranked = snapshot(degrees(links).selectExpr("node", f"{busiest_first} AS rank")).df
     labels = reach_labels(links, ["rank", *map(scrambled_id, range(1, _LABEL_COUNT))], ranked)
-    steps = snapshot(lookup(links.selectExpr("src AS at", "dst AS node"), {"node": labels})).df
-
-    frontier = _judge(
-        with_end_values(pairs, labels, "above", "below").selectExpr(
-            "src", "dst", "dst_above", "dst_below", "src AS at", "src_above AS above", "src_below AS below"
-        )
+    judged = snapshot(
+        with_end_values(pairs, labels, "above", "below").where(_POSSIBLE).selectExpr("*", f"{_PROVEN} AS proven"),
+        undecided="count_if(NOT proven)",
+        sources="approx_count_distinct(IF(proven, NULL, src))",
+        goals="approx_count_distinct(IF(proven, NULL, dst))",
     )
-    proven = [frontier.df.where("proven").select("src", "dst")]
-    while frontier.metrics["undecided"]:
-        undecided = replace(frontier, df=frontier.df.join(proven[-1].distinct(), ["src", "dst"], "left_anti"))
-        frontier = _judge(fan_out(undecided, steps, "at").drop("at").withColumnRenamed("node", "at"))
-        proven.append(frontier.df.where("proven").select("src", "dst"))
-    return snapshot(reduce(DataFrame.union, proven).distinct())
+    if not judged.metrics["undecided"]:
+        return judged
+    undecided = judged.where("NOT proven")
+    if judged.metrics["sources"] <= judged.metrics["goals"]:
+        found = _search(undecided.select("src", "dst", "dst_above", "dst_below"), links, labels)
+    else:
+        turned = undecided.select("dst AS src", "src AS dst", "src_below AS dst_above", "src_above AS dst_below")
+        found = (
+            _search(turned, reverse(links), labels.select("node", "below AS above", "above AS below"))
+            .select("dst", "src")
+        )
+    return snapshot(judged.df.where("proven").select("src", "dst").union(found))
+
 
+def _search(pairs: Snapshot, links: DataFrame, labels: Snapshot) -> DataFrame:
+    """The `(src, dst)` of `pairs` that a route joins, by one breadth-first walk per source.
 
-def _judge(walks: DataFrame) -> Snapshot:
-    """Drop the walks that cannot arrive and mark those that certainly do."""
-    judged = walks.where(_POSSIBLE).selectExpr("src", "dst", "dst_above", "dst_below", "at", f"{_PROVEN} AS proven")
-    return snapshot(judged.distinct(), undecided="count_if(NOT proven)")
+    A walk visits no node twice, goes only where the labels leave one of its open goals possible, and
+    ends when none is open.
+    """
+    ahead = labels.select("node", "above AS src_above", "below AS src_below")
+    steps = snapshot(lookup(links.selectExpr("src AS at", "dst AS node"), {"node": ahead})).df
+    frontier = snapshot(pairs.df.selectExpr("src", "src AS at").distinct())
+    visited, proven = [frontier.df], []
+    while True:
+        walkers = snapshot(
+            frontier.df.join(pairs.df.groupBy("src").agg(*map(F.expr, _LOOSEST_GOAL)).hint("merge"), "src")
+        )
+        if not walkers.rows:
+            return reduce(DataFrame.union, proven)
+        onwards = fan_out(walkers, steps, "at").where(_POSSIBLE)
+        arrivals = snapshot(onwards.selectExpr("src", "node AS at", "src_below").distinct())
+        seen = lookup(reduce(DataFrame.union, visited), {("src", "at"): arrivals.select("src", "at")}, "left_semi")
+        frontier = snapshot(arrivals.df.join(seen.hint("merge"), ["src", "at"], "left_anti"))
+        offered = frontier.df.selectExpr("src", "posexplode(array_append(src_below, at))").distinct()
+        met = (
+            pairs.df.selectExpr("src", "dst", "posexplode(array_append(dst_above, dst))")
+            .join(offered, offered.columns)
+        )
+        pairs = snapshot(
+            pairs.df.join(met.selectExpr("src", "dst", "true AS proven").distinct(), ["src", "dst"], "left")
+        )
+        proven.append(pairs.df.where("proven").select("src", "dst"))
+        pairs, frontier = pairs.where("proven IS NULL").select("* EXCEPT (proven)"), frontier.select("src", "at")
+        visited.append(frontier.df)

@@ -7,6 +7,7 @@ has no row. One record may be in any share of the pairs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,20 @@ from graphsets.plans.joins import lookup
 from graphsets.plans.scratch import Snapshot, snapshot
 
 
-def with_both_records(pairs: DataFrame, left: Snapshot, right: Snapshot | None = None) -> DataFrame:
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    """Each unordered pair once, with the lesser id as `id_a`."""
+    return pairs.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b").distinct()
+
+
+def records_in(pairs: Snapshot, records: DataFrame) -> Snapshot:
+    """The records whose `id` is in some pair. For a few pairs, a large table is only scanned."""
+    ids = pairs.df.selectExpr("explode(array(id_a, id_b)) AS id").distinct()
+    return snapshot(
+        lookup(records, {"id": replace(pairs, df=ids, rows=2 * pairs.rows, bytes=2 * pairs.bytes)}, "left_semi")
+    )
+
+
+def with_both_records(pairs: DataFrame | Snapshot, left: Snapshot, right: Snapshot | None = None) -> DataFrame:
     """Add the columns of tables keyed by `id`, suffixed `_a` for `id_a` and `_b` for `id_b`."""
     sides = {
         f"id_{side}": records.select(*(f"{name} AS {name}_{side}" for name in records.df.columns))

@@ -16,8 +16,7 @@ from graphsets.plans.joins import lookup
 from graphsets.plans.numbering import with_offset
 from graphsets.plans.scratch import snapshot
 
-# Spark's frequent-items summary keeps at most 10,000 counters.
-_LEAST_SUPPORT = 1e-4
+_SKETCH_ROWS = 2
 
 
 def normalize_sets(sets: DataFrame) -> DataFrame:
@@ -73,20 +72,28 @@ def identical_set_groups(sets: DataFrame) -> DataFrame:
     return lookup(records, {"tokens": shared}).drop("tokens")
 
 
-def frequent_tokens(sets: DataFrame, share: float = 0.01) -> DataFrame:
+def frequent_tokens(sets: DataFrame, share: float = 0.01, counters: int = 2**14) -> DataFrame:
     """`(token, frequency)` for the tokens in at least `share` of the records.
 
-    A Misra-Gries summary of fixed size names every token that can be that frequent, and only those
-    are counted, so the vocabulary is never shuffled. If the sets are so long that the summary
-    would be too small to promise that, all tokens are counted instead.
+    A count-min sketch over all elements bounds every token's frequency from above, and only the
+    tokens that it cannot rule out are counted, so the vocabulary is never shuffled. The result is
+    exact for any number of `counters`; about twice the mean set size over `share` rules out most.
     """
     if not 0 < share <= 1:
         raise ValueError(f"the share must satisfy 0 < s <= 1, not {share}")
-    records, elements = sets.selectExpr("count(*)", "nvl(sum(array_size(tokens)), 0)").first()
-    tokens = postings(sets).select("token")
-    support = share * records / (2 * max(elements, records, 1))
-    if support >= _LEAST_SUPPORT:
-        suspects = tokens.freqItems(["token"], support).selectExpr("explode(token_freqItems) AS token")
-        tokens = tokens.join(F.broadcast(suspects), "token", "left_semi")
-    counted = tokens.groupBy("token").agg(F.expr("count(*) AS frequency"))
-    return counted.where(f"try_divide(frequency, {records}) >= {double(share)}")
+    cells = {
+        f"cell{row}": f"{row * counters} + pmod(xxhash64({row}, token), {counters})" for row in range(_SKETCH_ROWS)
+    }
+    sketch = snapshot(
+        sets.selectExpr(f"posexplode_outer({distinct_tokens('tokens')}) AS (place, token)")
+        .selectExpr("*", f"explode(array({', '.join(cells.values())})) AS cell")
+        .groupBy("cell")
+        .agg(F.expr("count(token) AS frequency"), F.expr("count_if(nvl(place, 0) = 0) AS records")),
+        records=f"nvl(sum(records), 0) DIV {_SKETCH_ROWS}",
+    )
+    is_frequent = f"try_divide(frequency, {sketch.metrics['records']}) >= {double(share)}"
+    placed = postings(sets).selectExpr("token", *(f"{cell} AS {name}" for name, cell in cells.items()))
+    suspects = lookup(
+        placed, {name: sketch.where(is_frequent).select(f"cell AS {name}") for name in cells}, "left_semi"
+    )
+    return suspects.groupBy("token").agg(F.expr("count(*) AS frequency")).where(is_frequent)

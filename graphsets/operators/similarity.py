@@ -17,7 +17,7 @@ from graphsets.operators.encoding import Collection, Vocabulary, encode_for_self
 from graphsets.operators.prefixes import candidate_pairs
 from graphsets.operators.scoring import score_pairs, with_both_records
 from graphsets.operators.sets import postings
-from graphsets.plans.joins import lookup, tiled_join
+from graphsets.plans.joins import lookup, tiled_self_join
 from graphsets.plans.scratch import Snapshot, snapshot, spread
 
 _SHARED_TOKENS = "bigint(size(array_intersect(codes_a, codes_b)))"
@@ -47,7 +47,9 @@ def containment_join(sets: DataFrame, threshold: float, min_size: int = 1) -> Da
     vocabulary, collection = encode_for_self_join(postings(spread(sets)))
     classes = collection.classes
     blocking = Blocking(vocabulary.is_common, 0.0, threshold, least_overlap=threshold * min_size)
-    met = tiled_join(blocking.keys_a(classes.df), blocking.keys_b(classes.df.where(f"size >= {min_size}")), "key")
+    met = tiled_self_join(
+        classes, blocking.keys_a, lambda inner: blocking.keys_b(inner.where(f"size >= {min_size}")), "key"
+    )
     candidates = plausible_pairs(met.where("id_a <> id_b OR copies_a > 1"), f"{double(threshold)} * size_b")
     contained = (
         score_classes(candidates, classes, classes)
@@ -72,10 +74,10 @@ def rarity_weighted_join(sets: DataFrame, threshold: float) -> DataFrame:
     return record_pairs(collection, pairs.select("id_a", "id_b", "similarity"))
 
 
-def similar_classes(elements: DataFrame, threshold: float) -> tuple[Collection, DataFrame]:
+def similar_classes(elements: DataFrame, threshold: float, min_size: int = 1) -> tuple[Collection, DataFrame]:
     """Encode `postings` and find their `class_pairs`, for work that need not list every pair of copies."""
     threshold = check_threshold(threshold)
-    vocabulary, collection = encode_for_self_join(elements, least_share=threshold)
+    vocabulary, collection = encode_for_self_join(elements, threshold, min_size)
     return collection, class_pairs(collection, vocabulary, threshold)
 
 
@@ -117,7 +119,7 @@ def own_pairs(classes: Snapshot) -> DataFrame:
 
 def self_candidates(classes: Snapshot, blocking: Blocking) -> DataFrame:
     """The `(id_a, id_b)` worth scoring in a Jaccard self-join."""
-    met = tiled_join(blocking.keys_a(classes.df), blocking.keys_b(classes.df), "key")
+    met = tiled_self_join(classes, blocking.keys_a, blocking.keys_b, "key")
     ordered = met.where("size_a > size_b OR size_a = size_b AND id_a > id_b")
     return plausible_pairs(ordered, jaccard_demand(blocking.share_a)).union(own_pairs(classes))
 

@@ -6,18 +6,20 @@ row here instead of the square of that number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from graphsets.functions.literals import double
 from graphsets.functions.sets import meets_percent
+from graphsets.operators.blocking import Blocking, jaccard_demand, plausible_pairs
 from graphsets.operators.components import weak_components
-from graphsets.operators.encoding import Collection, encode_for_self_join
+from graphsets.operators.encoding import Collection, Vocabulary, encode_for_self_join
 from graphsets.operators.scoring import with_both_records
 from graphsets.operators.sets import postings
-from graphsets.operators.similarity import class_pairs, similar_classes
-from graphsets.plans.joins import lookup
+from graphsets.operators.similarity import class_pairs, own_pairs, score_classes, similar_classes
+from graphsets.plans.joins import fan_out, lookup
 from graphsets.plans.numbering import first_rows
 from graphsets.plans.scratch import Snapshot, snapshot, spread
 
@@ -73,22 +75,11 @@ def nearest_sets(sets: DataFrame, threshold: float, count: int) -> DataFrame:
 def top_similar_pairs(sets: DataFrame, count: int) -> DataFrame:
     """`(id_a, id_b, similarity, place)`: the `count` most similar pairs of unequal, overlapping sets.
 
-    Ties go to the lesser ids. The join is tried at falling thresholds, cheapest first, until it
-    yields enough pairs or admits any overlap at all.
+    Ties go to the lesser ids. The join is tried at falling thresholds, cheapest first, but never
+    below a floor that enough pairs are known to reach.
     """
     vocabulary, collection = encode_for_self_join(postings(spread(sets)))
-    for threshold in _falling_thresholds(collection.classes.metrics["longest"]):
-        unequal = (
-            class_pairs(collection, vocabulary, threshold)
-            .where("similarity < 1")
-            .selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "id_a = id_b", "similarity", RECORD_PAIRS)
-            .toDF("id_a", "id_b", "one_class", "similarity", "record_pairs")
-        )
-        # A class goes by its least id, so only the leading class pairs can hold leading record pairs.
-        leading = first_rows(unequal, "one_class", _PAIR_ORDER, count)
-        contenders = snapshot(leading, record_pairs="nvl(sum(double(record_pairs)), 0)")
-        if contenders.metrics["record_pairs"] >= count:
-            break
+    contenders = _leading_class_pairs(collection, vocabulary, count)
 
     # At least i * j / 2 pairs of two classes come no later than that of their i-th and j-th records.
     return (
@@ -120,13 +111,73 @@ def similarity_clusters(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _falling_thresholds(longest_set: int) -> Iterator[float]:
-    least_possible = 1 / (2 * max(longest_set, 1))
-    threshold = 0.9
-    while threshold > least_possible:
-        yield threshold
-        threshold = max(threshold - 0.15, threshold / 2)
-    yield least_possible
+def _leading_class_pairs(collection: Collection, vocabulary: Vocabulary, count: int) -> Snapshot:
+    """`(id_a, id_b, one_class, similarity)` for class pairs that include the `count` leading record pairs."""
+    classes = collection.classes
+
+    def leading(pairs: DataFrame) -> Snapshot:
+        unequal = (
+            pairs.where("similarity < 1")
+            .selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "id_a = id_b", "similarity", RECORD_PAIRS)
+            .toDF("id_a", "id_b", "one_class", "similarity", "record_pairs")
+        )
+        # A class goes by its least id, so only the leading class pairs can hold leading record pairs.
+        return snapshot(first_rows(unequal, "one_class", _PAIR_ORDER, count), found="nvl(sum(double(record_pairs)), 0)")
+
+    # No two different similarities are closer than twice this.
+    gap = 1 / (8 * max(classes.metrics["longest"], 1) ** 2)
+    threshold, assured, last = 0.9, None, None
+    while last is None or threshold > last.similarity + gap and last.id_a is not None:
+        contenders = leading(class_pairs(collection, vocabulary, threshold))
+        if contenders.metrics["found"] >= count:
+            return contenders
+        assured = assured or _assured_pairs(classes, count)
+        last = _last_of(assured.df.unionByName(contenders.df.select("id_a", "id_b", "similarity")), count)
+        threshold = max(threshold - 0.2, threshold / 2)
+
+    # Pairs exactly on the floor can be very many, but only those with a small enough id can count.
+    pairs = class_pairs(collection, vocabulary, last.similarity + gap).where(f"similarity > {double(last.similarity)}")
+    if last.id_a is None:
+        return leading(pairs)
+    blocking = Blocking(vocabulary.is_common, last.similarity, last.similarity)
+    met = fan_out(
+        snapshot(blocking.keys_a(classes.df.where(F.col("id") <= last.id_a))), blocking.keys_b(classes.df), "key"
+    )
+    candidates = plausible_pairs(met.where("id_a < id_b"), jaccard_demand(last.similarity)).union(own_pairs(classes))
+    return leading(
+        pairs.union(score_classes(candidates, classes, classes).where(f"similarity = {double(last.similarity)}"))
+    )
+
+
+def _assured_pairs(classes: Snapshot, count: int) -> Snapshot:
+    """The `count` best `(id_a, id_b, similarity)` that sharing a single token guarantees.
+
+    The guarantee falls with the sizes, so each token's holders are paired in order of size, and only
+    as far as a pair can be among the token's first `count`.
+    """
+    holders = first_rows(classes.df.selectExpr("size", "id", "explode(codes) AS code"), "code", "size, id", count + 1)
+    return snapshot(
+        holders.groupBy("code")
+        .agg(F.expr("sort_array(collect_list(struct(size, id))) AS holders"))
+        .select("holders")
+        .distinct()
+        .selectExpr("holders", "posexplode(holders) AS (place, a)")
+        .selectExpr(
+            "a", f"explode(slice(holders, place + 2, greatest(int({2 * count} / (place + 1)) - place, 0))) AS b"
+        )
+        .selectExpr(
+            "least(a.id, b.id) AS id_a", "greatest(a.id, b.id) AS id_b", "1 / (a.size + b.size - 1) AS similarity"
+        )
+        .distinct()
+        .orderBy(F.desc("similarity"), "id_a", "id_b")
+        .limit(count)
+    )
+
+
+def _last_of(pairs: DataFrame, count: int) -> Row:
+    """The `similarity` and `id_a` of the pair in place `count`; 0 and null if there are fewer pairs."""
+    best = pairs.groupBy("id_a", "id_b").agg(F.expr("max(similarity) AS similarity"))
+    return best.orderBy(F.desc("similarity"), "id_a").offset(count - 1).first() or Row(similarity=0.0, id_a=None)
 
 
 def _first_members(collection: Collection, count: int) -> Snapshot:

@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from graphsets.operators import components, reach
+from graphsets.operators import components, pair_reach, reach
 from graphsets.operators.neighbourhoods import approx_hop_plot
 from graphsets.operators.pair_reach import request_reachability
 from graphsets.queries import reach as queries
@@ -61,6 +61,29 @@ def test_every_pair_of_nodes_gets_the_exact_answer(spark, as_if_large):
     assert_rows(answers, [(number, None if None in ends else closure.reaches(*ends)) for number, *ends in log])
 
 
+@pytest.mark.parametrize("turned", [False, True])
+def test_walks_through_deep_layers_visit_no_node_twice(spark, monkeypatch, turned):
+    rng, width, depth = random.Random(4), 40, 12
+    # Links skip up to two layers, so a node is reached by routes of many lengths.
+    links = {
+        (node, node + rng.randint(1, 3) * width + rng.randint(-1, 1)) for node in range(width * depth) for _ in range(3)
+    }
+    pairs = [(source, goal) for source in (5, 20, 33) for goal in range(width, width * depth)]
+    if turned:
+        links, pairs = ([pair[::-1] for pair in listed] for listed in (links, pairs))
+    walkers, join = [], pair_reach.fan_out
+    monkeypatch.setattr(
+        pair_reach,
+        "fan_out",
+        lambda rows, *rest: walkers.extend(rows_of(rows.df.select("src", "at"))) or join(rows, *rest),
+    )
+
+    found = pair_reach._connected_pairs(*(frame(spark, listed, "src BIGINT, dst BIGINT") for listed in (pairs, links)))
+    closure = brute_force.Closure([(*link, 1.0) for link in links])
+    assert_rows(found.df, [pair for pair in pairs if closure.reaches(*pair)])
+    assert 3 < len(walkers) == len(set(walkers)) and {source for source, _ in walkers} <= {5, 20, 33}
+
+
 def test_strong_components_of_the_sample_graph(spark, data_root, sample_closure):
     assert_rows(queries.strong_components(spark, str(data_root / "sf0.01")), sample_closure.components())
 

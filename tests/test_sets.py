@@ -41,7 +41,7 @@ def test_identical_sets_ignore_order_and_repeats(spark, as_if_large):
     assert_rows(sets.identical_set_groups(set_frame(spark, records)), [(key, 3, 21) for key in (3, *range(10, 30))])
 
 
-@pytest.mark.parametrize("own_tokens", [3, 120])
+@pytest.mark.parametrize("own_tokens", [3, 120, 900])
 def test_frequent_tokens_are_found_among_many_rare_ones(spark, own_tokens):
     records = {
         key: [*range(1000 * key, 1000 * key + own_tokens), -1 - key % 100, -500 - key % 125] for key in range(500)
