@@ -150,7 +150,9 @@ def test_topics_recover_planted_groups_of_dissimilar_records(spark, tmp_path):
     records = {key: [100 * (key % 4) + token for token in rng.sample(range(100), 7)] + [-1] for key in range(600)}
     folder = str(tmp_path / "model")
     assigned = rows_of(
-        topics.group_by_topic(set_frame(spark, records | {600: None, 601: [9999]}), folder, topic_count=8)
+        topics.group_by_topic(
+            set_frame(spark, records | {600: None, 601: [9999]}), folder, topic_count=8, min_holders=2
+        )
     )
     groups = defaultdict(Counter)
     for key, topic, _ in assigned:
@@ -161,3 +163,45 @@ def test_topics_recover_planted_groups_of_dissimilar_records(spark, tmp_path):
     largest = max(groups, key=lambda topic: groups[topic].total())
     leading = topics.topic_tokens(topics.read_model(spark, folder), count=5).where(f"topic = {largest}")
     assert {token // 100 for _, _, token in rows_of(leading)} == {groups[largest].most_common(1)[0][0]}
+
+
+@pytest.mark.parametrize("shift", [0, 1])
+def test_overlapping_topics_are_found_among_copies_however_tokens_are_numbered(spark, tmp_path, shift):
+    rng = random.Random(1)
+    records = {
+        key: [*rng.sample(range(20 * (key % 3), 20 * (key % 3) + 28), 9), 100 + key % 5, 1000 + key]
+        for key in range(450)
+    }
+    records |= {key: records[key % 6] for key in range(450, 900)}
+    shifted = set_frame(spark, {key: [token + shift for token in tokens] for key, tokens in records.items()})
+    groups = Counter(
+        (key % 3, topic)
+        for key, topic, _ in rows_of(topics.group_by_topic(shifted, str(tmp_path / "m"), topic_count=6))
+    )
+
+    leading = groups.most_common(3)
+    assert sum(count for _, count in leading) >= 0.95 * 900 and len({topic for (_, topic), _ in leading}) == 3
+    report = read_report(spark, str(tmp_path / "m"))
+    assert report["held_out_gain"] > 0.4 and report["agreement"] > 0.8
+
+
+def test_the_report_admits_when_there_are_no_topics(spark, tmp_path):
+    rng = random.Random(2)
+    topics.train(
+        set_frame(spark, {key: rng.sample(range(60), 9) for key in range(600)}),
+        str(tmp_path / "m"),
+        topic_count=4,
+        tolerance=0.1,
+    )
+    report = read_report(spark, str(tmp_path / "m"))
+    assert report["held_out_gain"] < 0.02 and report["agreement"] < 0.2
+
+
+def test_topics_of_the_sample_records_beat_a_single_topic(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(learning, "work_folder", lambda *_: str(tmp_path / "m"))
+    assigned = rows_of(learning.set_topic_groups(spark, str(data_root / "sf0.01")))
+    assert sorted((key,) for key, *_ in assigned) == sorted(
+        table_rows(data_root / "sf0.01", "set_records", "record_id")
+    )
+    report = read_report(spark, str(tmp_path / "m"))
+    assert report["held_out_gain"] > 0.05 and report["agreement"] > 0.25, report
