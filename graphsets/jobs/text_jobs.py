@@ -86,8 +86,11 @@ def reachable_count(
 ) -> int:
     """The number of other nodes that the source reaches. Lines need no weight.
 
-    There is no output folder, so unusable lines are kept only if `rejects_path` is given.
+    There is no output folder beside which unusable lines could be kept, so `rejects_path` is
+    required unless `strict` makes them an error.
     """
+    if not strict and not rejects_path:
+        raise ValueError("give a rejects path for unusable lines, or run strictly")
     with _text_input(spark, input_path, _ENDPOINTS, None, strict, rejects_path) as edges:
         reachable = count_reachable(edges, source).first().reachable
     _log.info("node %d reaches %d other nodes", source, reachable)

@@ -175,3 +175,8 @@ def test_a_later_load_extends_a_record(spark, tmp_path):
         tables.load(frame(spark, batch, LINES))
     assert_rows(tables.records.read(), [(5, [1, 2, 3], 2), (6, [], 1)])
     assert_rows(tables.quarantine.read(), [(2, "a.txt", "5 x")])
+
+
+def test_reachable_count_will_not_lose_unusable_lines_silently(spark, tmp_path):
+    with pytest.raises(ValueError, match="rejects path"):
+        text_jobs.reachable_count(spark, str(tmp_path), 0)
