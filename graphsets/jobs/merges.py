@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from graphsets.operators.changes import latest_changes
-from graphsets.plans.scratch import scratch_scope
+from graphsets.operators.changes import Revision, apply_changes, latest_changes
+from graphsets.plans.joins import lookup
+from graphsets.plans.scratch import scratch_scope, snapshot
 from graphsets.sources.tables import Table
 
 _VERSION = {"changed_at": "TIMESTAMP_NTZ", "change_id": "BIGINT", "deleted": "BOOLEAN"}
@@ -32,13 +36,35 @@ class MergedTable:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes."""
-        values = [name for name in self._columns if name != self._key]
-        order = "struct(changed_at, change_id)"
         with scratch_scope(changes.sparkSession):
-            decided = self.versions.read("change_id IS NOT NULL").selectExpr(self._key, f"{order} AS decided")
-            offered = latest_changes(changes, self._key, values).join(decided, self._key, "left")
-            self.versions.add(offered.where(f"decided IS NULL OR {order} > decided"))
+            self.versions.add(self._winners(changes, self.versions.read()))
+
+    @contextmanager
+    def merging(self, changes: DataFrame) -> Iterator[Revision]:
+        """Show what a batch will do, and apply it when the block ends well.
+
+        Results that derive from the table are updated inside the block. After a stop in between,
+        the same batch shows the same revision again.
+        """
+        with scratch_scope(changes.sparkSession):
+            versions = self.versions.read()
+            winners = snapshot(self._winners(changes, versions))
+            before = versions.where("NOT deleted").select(*self._columns)
+            yield Revision(
+                removed=lookup(before, {self._key: winners.select(self._key)}, "left_semi").select(*self._columns),
+                added=winners.df.where("NOT deleted").select(*self._columns),
+                table=apply_changes(before, winners, self._key),
+            )
+            self.versions.add(winners.df)
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self.versions.read("NOT deleted").select(*self._columns)
+
+    def _winners(self, changes: DataFrame, versions: DataFrame) -> DataFrame:
+        """The `latest_changes` that are later than what decided their key so far."""
+        values = [name for name in self._columns if name != self._key]
+        order = "struct(changed_at, change_id)"
+        decided = versions.where("change_id IS NOT NULL").selectExpr(self._key, f"{order} AS decided")
+        offered = latest_changes(changes, self._key, values).join(decided, self._key, "left")
+        return offered.where(f"decided IS NULL OR {order} > decided").drop("decided")

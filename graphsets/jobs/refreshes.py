@@ -1,42 +1,53 @@
 """Stored results that are brought up to date after their input changes.
 
-`build` stores the result for a table. `refresh` takes that table and a feed of changes to it, and
-redoes only the part that the changes touch. It derives the new values from the changed table, never
-by adding differences to stored ones, so applying the same changes again changes nothing.
+`build` stores a table together with its result. `refresh` merges a batch of changes into that table
+and redoes only the part of the result that they touch. Batches may come in any order and more than
+once. A refresh that was stopped must be repeated before the next one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from graphsets.functions.literals import double
 from graphsets.functions.sets import check_threshold
-from graphsets.operators.changes import apply_changes, latest_changes
-from graphsets.operators.distances import distances_to, repair_distances
+from graphsets.jobs.key_index import KeyIndex
+from graphsets.jobs.merges import MergedTable
+from graphsets.operators.changes import Revision
+from graphsets.operators.distances import distances_to
 from graphsets.operators.edges import in_weight_summary, routable
-from graphsets.operators.set_index import match_collections
+from graphsets.operators.repair import changed_distances
+from graphsets.operators.scoring import ordered_pairs, records_in, score_pairs
 from graphsets.operators.similarity import similarity_join
 from graphsets.plans.joins import lookup
-from graphsets.plans.scratch import Snapshot, keep_only_result, scratch_scope, snapshot
+from graphsets.plans.scratch import scratch_scope, snapshot, spread, work_folder
+from graphsets.sources import folders
+from graphsets.sources.datasets import EDGES, SET_RECORDS
 from graphsets.sources.tables import Table
 
 
 class StoredMeans:
     """`(node, in_count, avg_weight)` over the finite weights of each node's incoming edges."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, "node BIGINT, in_count BIGINT, avg_weight DOUBLE", keys=["node"])
+    def __init__(self, spark: SparkSession, folder: str):
+        self._edges = MergedTable(
+            spark, folders.child(folder, "edges"), "edge_id BIGINT, dst BIGINT, weight DOUBLE", "edge_id"
+        )
+        self._table = Table(
+            spark, folders.child(folder, "means"), "node BIGINT, in_count BIGINT, avg_weight DOUBLE", ["node"]
+        )
 
     def build(self, edges: DataFrame) -> None:
-        """Store the means of all nodes."""
-        self._table.replace(in_weight_summary(edges))
+        """Store the edges and the means of all nodes, unless that has been done."""
+        self._edges.start(edges)
+        if not self._table.exists():
+            self._table.replace(in_weight_summary(edges))
 
-    def refresh(self, edges: DataFrame, changes: DataFrame) -> None:
+    def refresh(self, changes: DataFrame) -> None:
         """Upsert the nodes at which a changed edge ended before or ends now."""
-        with scratch_scope(edges.sparkSession):
-            latest = _latest_edge_changes(changes)
-            before = lookup(edges, {"edge_id": latest.select("edge_id")}, "left_semi")
-            affected = snapshot(before.select("dst").union(latest.df.select("dst")).dropna().distinct())
-            incoming = lookup(apply_changes(edges, latest, "edge_id"), {"dst": affected}, "left_semi")
+        with self._edges.merging(changes) as edges:
+            affected = snapshot(edges.removed.union(edges.added).select("dst").dropna().distinct())
+            incoming = lookup(edges.table, {"dst": affected}, "left_semi")
             means = affected.df.toDF("node").join(in_weight_summary(incoming), "node", "left")
             self._table.add(means.fillna({"in_count": 0}))
 
@@ -48,68 +59,79 @@ class StoredMeans:
 class StoredDistances:
     """`(node, distance)` to one target, over the routable edges."""
 
-    def __init__(self, spark: SparkSession, path: str, target: int):
-        self._table = Table(spark, path, "node BIGINT, distance DOUBLE")
+    def __init__(self, spark: SparkSession, folder: str, target: int):
+        self._edges = MergedTable(spark, folders.child(folder, "edges"), EDGES, "edge_id")
+        self._table = Table(spark, folders.child(folder, "distances"), "node BIGINT, distance DOUBLE", ["node"])
         self._target = target
 
     def build(self, edges: DataFrame) -> None:
-        """Store the distances of all nodes that reach the target."""
-        with scratch_scope(edges.sparkSession):
-            self._table.replace(distances_to(routable(edges), self._target))
-
-    def refresh(self, edges: DataFrame, changes: DataFrame) -> DataFrame:
-        """Repair the stored distances; return `(node, old_distance, new_distance)`, null for no route."""
-        old = self.read()
-        with scratch_scope(edges.sparkSession):
-            changed = snapshot(routable(apply_changes(edges, _latest_edge_changes(changes), "edge_id")).drop("edge_id"))
-            self._table.replace(repair_distances(changed.df, self._target, old))
-        return old.toDF("node", "old_distance").join(self.read().toDF("node", "new_distance"), "node", "full")
+        """Store the edges and the distances of all nodes that reach the target, unless that has been done."""
+        self._edges.start(edges)
+        if not self._table.exists():
+            with scratch_scope(edges.sparkSession):
+                self._table.replace(distances_to(routable(edges), self._target))
+
+    def refresh(self, changes: DataFrame) -> DataFrame:
+        """Upsert the distances that move; return `(node, old_distance, new_distance)`, null for no route."""
+        old = snapshot(self.read())
+        with self._edges.merging(changes) as edges:
+            self._table.add(changed_distances(edges, self._target, old))
+        return old.df.toDF("node", "old_distance").join(self.read().toDF("node", "new_distance"), "node", "full")
 
     def read(self) -> DataFrame:
         """The stored distances."""
-        return self._table.read()
+        return self._table.read("distance IS NOT NULL")
 
 
 class StoredPairs:
     """`(id_a, id_b, similarity)` for the records `(record_id, tokens)` that meet a Jaccard threshold."""
 
-    def __init__(self, spark: SparkSession, path: str, threshold: float):
-        self._table = Table(spark, path, "id_a BIGINT, id_b BIGINT, similarity DOUBLE", keys=["id_a", "id_b"])
+    def __init__(self, spark: SparkSession, folder: str, threshold: float):
         self._threshold = check_threshold(threshold)
+        self._records = MergedTable(spark, folders.child(folder, "records"), SET_RECORDS, "record_id")
+        self._index = KeyIndex(spark, folders.child(folder, "index"), threshold)
+        self._table = Table(
+            spark, folders.child(folder, "pairs"), "id_a BIGINT, id_b BIGINT, similarity DOUBLE", ["id_a", "id_b"]
+        )
 
     def build(self, records: DataFrame) -> None:
-        """Store all similar pairs."""
-        with scratch_scope(records.sparkSession):
-            self._table.replace(similarity_join(_as_sets(records), self._threshold))
+        """Store the records, their index and all similar pairs, unless that has been done."""
+        self._records.start(records)
+        if not self._table.exists():
+            with scratch_scope(records.sparkSession):
+                sets = spread(_as_sets(records))
+                self._index.add(self._index.encode(sets))
+                self._table.replace(similarity_join(sets, self._threshold))
 
-    def refresh(self, records: DataFrame, changes: DataFrame) -> DataFrame:
-        """Match only the changed records, merge the differences into the stored pairs, and return them.
+    def refresh(self, changes: DataFrame) -> DataFrame:
+        """Encode and match only the changed records, merge the differences into the pairs, and return them.
 
         Columns: `id_a`, `id_b`, `pair_change` (`added`, `removed` or `rescored`), `old_similarity`
         and `new_similarity`.
         """
-        differences = keep_only_result(records.sparkSession, lambda: self._differences(records, changes)).df
-        self._table.add(differences.withColumnRenamed("new_similarity", "similarity"))
+        spark = changes.sparkSession
+        report = work_folder(spark, "pair_changes")
+        with self._records.merging(changes) as records:
+            self._differences(records).write.parquet(report)
+            differences = spark.read.parquet(report)
+            self._table.add(differences.withColumnRenamed("new_similarity", "similarity"))
         return differences
 
     def read(self) -> DataFrame:
         """The stored pairs."""
         return self._table.read("similarity IS NOT NULL")
 
-    def _differences(self, records: DataFrame, changes: DataFrame) -> DataFrame:
-        latest = snapshot(latest_changes(changes, "record_id", ["tokens"]))
-        current = _as_sets(apply_changes(records, latest, "record_id"))
+    def _differences(self, records: Revision) -> DataFrame:
+        encoded = self._index.encode(_as_sets(records.added))
+        self._index.add(encoded)
+        candidates = snapshot(ordered_pairs(self._index.candidates(encoded)))
+        scored = score_pairs(candidates.df, records_in(candidates, _as_sets(records.table)).df)
         new = (
-            match_collections(_as_sets(latest.df.where("NOT deleted")), current, self._threshold)
-            .where("incoming_id <> stored_id")
-            .selectExpr(
-                "least(incoming_id, stored_id) AS id_a",
-                "greatest(incoming_id, stored_id) AS id_b",
-                "similarity AS new_similarity",
-            )
-            .distinct()
+            scored.where(f"similarity >= {double(self._threshold)}")
+            .selectExpr("id_a", "id_b", "similarity AS new_similarity")
         )
-        marks = {f"id_{side}": latest.select(f"record_id AS id_{side}", f"true AS changed_{side}") for side in "ab"}
+        changed = snapshot(records.removed.union(records.added).select("record_id").distinct())
+        marks = {f"id_{side}": changed.select(f"record_id AS id_{side}", f"true AS changed_{side}") for side in "ab"}
         old = lookup(self.read(), marks, "left").where("changed_a OR changed_b")
         kind = """CASE WHEN old_similarity IS NULL THEN 'added'
                        WHEN new_similarity IS NULL THEN 'removed'
@@ -122,9 +144,5 @@ class StoredPairs:
         )
 
 
-def _latest_edge_changes(changes: DataFrame) -> Snapshot:
-    return snapshot(latest_changes(changes, "edge_id", ["src", "dst", "weight"]))
-
-
 def _as_sets(records: DataFrame) -> DataFrame:
-    return records.selectExpr("record_id AS id", "tokens")
+    return records.selectExpr("record_id AS id", "0 AS zone", "tokens")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,51 +11,58 @@ from graphsets.functions.literals import node_id
 from graphsets.operators.distances import SHORTER, backward_network
 from graphsets.operators.routes import TOLLED_STEP, route_trees, unroll_paths
 from graphsets.plans.network import keep_least
-from graphsets.plans.scratch import scratch_scope, snapshot
+from graphsets.plans.scratch import Snapshot, scratch_scope, snapshot
 from graphsets.sources import folders
 from graphsets.sources.tables import Table
 
 _STATE = "node BIGINT, distance DOUBLE, tolled DOUBLE, active BOOLEAN"
 
+_log = logging.getLogger(__name__)
+
 
 class ResumableRoutes:
-    """Shortest routes to a target, with the search's state stored after every pass.
+    """Shortest routes to a target, with the search's state stored after every hop.
 
-    A pass is `hops_per_pass` hops. Each is committed as a folder of its own below `state_folder`,
-    so a half-written one is ignored. The `routes` table `(node, distance, path)` in `output` appears
-    only when everything is final. The edges must stay the same from the first run to the last.
+    Each hop is committed as a folder of its own below `state_folder`, so a half-written one is
+    ignored. The `routes` table `(node, distance, path)` in `output` appears only when everything is
+    final. The edges must stay the same from the first run to the last.
     """
 
-    def __init__(self, spark: SparkSession, state_folder: str, output: str, target: int, hops_per_pass: int = 3):
+    def __init__(self, spark: SparkSession, state_folder: str, output: str, target: int):
         self.state = Table(spark, folders.child(state_folder, f"target-{target}"), _STATE)
         self.routes = Table(spark, output, "node BIGINT, distance DOUBLE, path ARRAY<BIGINT>")
         self._target = target
-        self._hops_per_pass = hops_per_pass
 
-    def run(self, edges: DataFrame, max_passes: int | None = None) -> bool:
-        """Start, or go on from the last complete pass. Tell whether the routes are published.
+    def run(self, edges: DataFrame, max_hops: int | None = None) -> bool:
+        """Start, or go on from the last complete hop, for at most `max_hops`. Tell whether the routes are published.
 
-        On finishing, the pass folders written by this process are removed. The last few that an
-        earlier process left are for the owner of `state_folder` to delete.
+        A run that stops keeps only its last folder, and one that finishes none. A process never
+        deletes what another wrote, so the folder that it resumed from is then logged for the owner
+        of `state_folder` to remove.
         """
         with scratch_scope(edges.sparkSession):
-            if not self._search(edges, max_passes):
+            if not self._search(edges, max_hops):
+                self.state.trim()
                 return False
             vectors = self.state.read().selectExpr("node", "array(distance) AS distances", "array(tolled) AS tolled")
             self.routes.replace(unroll_paths(route_trees(edges, snapshot(vectors), [self._target])))
         self.state.discard()
+        if left := folders.list_names(edges.sparkSession, self.state.path):
+            _log.warning("the routes are published; %s in %s can be deleted", ", ".join(left), self.state.path)
         return True
 
-    def _search(self, edges: DataFrame, max_passes: int | None) -> bool:
+    def _search(self, edges: DataFrame, max_hops: int | None) -> bool:
         rule = SHORTER & keep_least("tolled", step=TOLLED_STEP)
         with backward_network(edges) as network:
             if self.state.exists():
                 state = self.state.read()
             else:
                 state = network.seed("0D AS distance", "0D AS tolled", where=f"node = {node_id(self._target)}")
-            for _ in islice(count(), max_passes):
-                state = network.advance(state, rule, self._hops_per_pass)
+            for _ in islice(count(), max_hops):
+                before, state = state, network.advance(state, rule, hops=1)
                 self.state.replace(state.df)
+                if isinstance(before, Snapshot):
+                    before.release()
                 if not state.metrics["active"]:
                     return True
         return False

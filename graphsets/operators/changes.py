@@ -6,6 +6,7 @@ The change with the greatest `(changed_at, change_id)` decides, however late or
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,15 @@ from graphsets.plans.scratch import Snapshot
 NOT_DELETE = "change_type <> 'delete'"
 
 
+@dataclass(frozen=True)
+class Revision:
+    """What a batch of changes does to a table: the rows it takes out and puts in, and the table afterwards."""
+
+    removed: DataFrame
+    added: DataFrame
+    table: DataFrame
+
+
 def latest_changes(changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """`(<key>, changed_at, change_id, deleted, <values>)`: the deciding change of each key.
 

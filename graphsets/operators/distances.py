@@ -14,10 +14,14 @@ from itertools import batched, product
 from pyspark.sql import DataFrame
 
 from graphsets.functions.literals import double, is_one_of, node_array, node_id
-from graphsets.operators.edges import checked_weights, reverse, with_end_values
+from graphsets.operators.edges import checked_weights, reverse
+from graphsets.plans.joins import lookup
 from graphsets.plans.network import OWN_LINK, Network, Rule, keep_least
 from graphsets.plans.scratch import Snapshot, concurrently, snapshot
 
+Nodes = DataFrame | Iterable[int]
+"""Node ids, as a list or as a table of any size with the column `node`."""
+
 SHORTER = keep_least("distance", step="weight")
 
 # Targets searched together share each hop's join, as columns of one state row per node.
@@ -80,7 +84,7 @@ def distances_to_each(edges: DataFrame, targets: Iterable[int]) -> DataFrame:
     )
 
 
-def nearest_target(edges: DataFrame, targets: Iterable[int]) -> DataFrame:
+def nearest_target(edges: DataFrame, targets: Nodes) -> DataFrame:
     """`(node, target, distance)`: the target that each node reaches most cheaply.
 
     All targets compete in one search, so its cost does not depend on their number. Among equal
@@ -93,7 +97,8 @@ def nearest_target(edges: DataFrame, targets: Iterable[int]) -> DataFrame:
         changed="min(best) IS DISTINCT FROM min(own)",
     )
     with backward_network(edges) as network:
-        start = network.seed("struct(0D AS distance, node AS target) AS best", where=is_one_of("node", targets))
+        everywhere = network.seed("struct(0D AS distance, node AS target) AS best")
+        start = lookup(everywhere, {"node": _node_table(edges, targets)}, "left_semi")
         return network.settle(start, nearer).df.select("node", "best.target", "best.distance")
 
 
@@ -120,37 +125,26 @@ def round_trip_distances(edges: DataFrame, base: int) -> DataFrame:
     return outbound.join(inbound, "node", "full").selectExpr("*", "outbound + inbound AS round_trip")
 
 
-def closure_impact(edges: DataFrame, target: int, closed: Iterable[int], margin: float = 1e-6) -> DataFrame:
+def closure_impact(edges: DataFrame, target: int, closed: Nodes, margin: float = 1e-6) -> DataFrame:
     """`(node, distance_before, distance_after)` for open nodes that closing others sets back.
 
     `distance_after` is null where no route remains. Both distances come from one search, in which
     the second is not passed to or from a closed node.
     """
-    closed = list(closed)
-    shut = f"{is_one_of('node', closed)} OR {is_one_of('neighbour', closed)}"
-    before = keep_least("distance_before", step="weight")
-    after = keep_least("distance_after", step=f"IF(NOT {OWN_LINK} AND ({shut}), NULL, weight)")
-    with backward_network(edges) as network:
-        start = network.seed("0D AS distance_before", "0D AS distance_after", where=f"node = {node_id(target)}")
-        distances = network.settle(start, before & after).df.drop("active")
-    return distances.where(
-        f"""NOT {is_one_of("node", [target, *closed])}
-            AND (distance_after IS NULL OR distance_after - distance_before > {double(margin)})"""
+    closed = _node_table(edges, closed)
+    marks = {end: closed.select(f"node AS {end}", f"true AS {end}_closed") for end in ("src", "dst")}
+    links = lookup(checked_weights(edges), marks, "left").selectExpr(
+        "dst AS node", "src AS neighbour", "weight", "IF(src_closed OR dst_closed, NULL, weight) AS open_weight"
     )
+    rule = keep_least("distance_before", step="weight") & keep_least("distance_after", step="open_weight")
+    with Network(links) as network:
+        start = network.seed("0D AS distance_before", "0D AS distance_after", where=f"node = {node_id(target)}")
+        distances = network.settle(start, rule).select("* EXCEPT (active)")
+    set_back = distances.where(f"distance_after IS NULL OR distance_after - distance_before > {double(margin)}")
+    return lookup(set_back, {"node": closed}, "left_anti")
 
 
-def repair_distances(edges: DataFrame, target: int, stored: DataFrame) -> DataFrame:
-    """`(node, distance)` for a changed graph, starting from the distances `stored` before.
-
-    A stored distance can still be met if the node reaches the target over edges that are no
-    heavier than the fall in stored distance along them. Those edges are about one per node, so
-    finding these nodes is cheap. The full search then starts from all of them at once, and only
-    has to fill the holes and spread the improvements. It needs no list of changes, so repairing
-    twice does no harm.
-    """
-    old = snapshot(stored.select("node", "distance"))
-    intact = with_end_values(checked_weights(edges), old, "distance").where("dst_distance + weight <= src_distance")
-    kept = distances_to(intact, target).where(f"node <> {node_id(target)}")
-    goal = edges.sparkSession.sql(f"SELECT {node_id(target)} AS node, 0D AS distance")
-    with backward_network(edges) as network:
-        return network.settle(kept.union(goal).selectExpr("*", "true AS active"), SHORTER).df.drop("active")
+def _node_table(edges: DataFrame, nodes: Nodes) -> Snapshot:
+    if not isinstance(nodes, DataFrame):
+        nodes = edges.sparkSession.sql(f"SELECT explode({node_array(nodes)}) AS node")
+    return snapshot(nodes.select("node").distinct())

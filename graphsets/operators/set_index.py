@@ -2,37 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.functions.literals import double
 from graphsets.functions.sets import check_threshold
 from graphsets.operators.blocking import Blocking, jaccard_demand, plausible_pairs
-from graphsets.operators.encoding import Collection, build_vocabulary, encode
+from graphsets.operators.encoding import Collection, Vocabulary, build_vocabulary, encode, expand_classes
 from graphsets.operators.sets import postings
 from graphsets.operators.similarity import score_classes
 from graphsets.plans.joins import fan_out, lookup
-from graphsets.plans.scratch import snapshot, spread
+from graphsets.plans.scratch import Snapshot, measure, snapshot, spread
+from graphsets.sources import folders
+from graphsets.sources.tables import Table
+
+_PARTS = ("vocabulary", "classes", "members", "keys", "settings")
 
 
+@dataclass(frozen=True)
 class SetIndex:
-    """Stored sets `(id, tokens)`, encoded once and then matched against any number of batches.
+    """Stored sets, encoded once and then matched against any number of batches.
 
-    The keys of a small batch are broadcast, so the stored sets are scanned but not shuffled.
+    The keys of a small batch are broadcast, so the stored keys are scanned but not shuffled.
     """
 
-    def __init__(self, stored: DataFrame, threshold: float):
-        self._threshold = check_threshold(threshold)
-        elements = postings(spread(stored))
-        self._vocabulary = build_vocabulary(elements, min_frequency=1)
-        self._stored = encode(elements, self._vocabulary)
-        self._members = self._stored.members
+    threshold: float
+    vocabulary: Vocabulary
+    classes: Snapshot
+    members: Snapshot
+    keys: DataFrame
+
+    @classmethod
+    def build(cls, stored: DataFrame, threshold: float) -> SetIndex:
+        """Index the sets `(id, tokens)`. The result lasts as long as the scratch scope, unless it is saved."""
+        threshold, elements = check_threshold(threshold), postings(spread(stored))
+        vocabulary = build_vocabulary(elements, min_frequency=1)
+        collection = encode(elements, vocabulary)
+        keys = Blocking(vocabulary.is_common, threshold, threshold).keys_b(collection.classes.df)
+        return cls(threshold, vocabulary, collection.classes, collection.members, keys)
+
+    def save(self, folder: str) -> None:
+        """Store the index as tables. It can be loaded only once all of them are complete."""
+        spark = self.keys.sparkSession
+        settings = spark.sql("SELECT ? AS threshold, ? AS is_common", args=[self.threshold, self.vocabulary.is_common])
+        parts = (self.vocabulary.tokens.df, self._with_runners_up().df, self.members.df, self.keys, settings)
+        for name, rows in zip(_PARTS, parts):
+            Table(spark, folders.child(folder, name), rows.schema).replace(rows)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SetIndex:
+        """A saved index. Raises `FileNotFoundError` if there is none."""
+        tokens, classes, members, keys, settings = (
+            Table.open(spark, folders.child(folder, name)).read() for name in _PARTS
+        )
+        threshold, is_common = settings.first()
+        classes = measure(classes, largest="nvl(max(copies), 0)")
+        return cls(threshold, Vocabulary(measure(tokens), is_common), classes, measure(members), keys)
 
     def matches(self, incoming: DataFrame) -> DataFrame:
         """`(incoming_id, stored_id, similarity)` for every pair that meets the threshold."""
         batch, pairs = self._class_matches(incoming)
         named = pairs.selectExpr("id_a AS incoming_id", "id_b AS stored_id", "similarity")
-        return self._stored.expand(batch.expand(named, "incoming_id"), "stored_id")
+        return expand_classes(
+            batch.expand(named, "incoming_id"), "stored_id", self.members, self.classes.metrics["largest"]
+        )
 
     def best_matches(self, incoming: DataFrame) -> DataFrame:
         """`(id, match_count, best_id, best_similarity)` for each incoming `(id, tokens, own_id)`.
@@ -41,12 +76,10 @@ class SetIndex:
         least id wins. Copies in the stored collection are counted, not listed.
         """
         batch, pairs = self._class_matches(incoming.select("id", "tokens"))
-        own_class = self._members.select("member AS own_id", "id AS own_class")
+        own_class = self.members.select("member AS own_id", "id AS own_class")
         asked = lookup(incoming.select("id", "own_id"), {"own_id": own_class}, "left")
         found = batch.expand(pairs.selectExpr("id_a AS id", "id_b", "copies_b", "similarity"), "id")
-        runners_up = snapshot(
-            self._members.df.where("member <> id").groupBy(F.expr("id AS id_b")).agg(F.expr("min(member) AS runner_up"))
-        )
+        runners_up = self._with_runners_up().where("copies > 1").select("id AS id_b", "runner_up")
         best = (
             lookup(found, {"id": snapshot(asked), "id_b": runners_up}, "left")
             .selectExpr(
@@ -66,15 +99,22 @@ class SetIndex:
             )
         )
 
+    def _with_runners_up(self) -> Snapshot:
+        """The classes with the second least id of each. A saved index has that already."""
+        if "runner_up" in self.classes.df.columns:
+            return self.classes
+        seconds = self.members.df.where("member <> id").groupBy("id").agg(F.expr("min(member) AS runner_up"))
+        return snapshot(self.classes.df.join(seconds.hint("merge"), "id", "left"))
+
     def _class_matches(self, incoming: DataFrame) -> tuple[Collection, DataFrame]:
-        batch = encode(postings(incoming), self._vocabulary, least_share=self._threshold)
-        blocking = Blocking(self._vocabulary.is_common, self._threshold, self._threshold)
-        met = fan_out(snapshot(blocking.keys_a(batch.classes.df)), blocking.keys_b(self._stored.classes.df), "key")
-        candidates = plausible_pairs(met, jaccard_demand(self._threshold))
-        scored = score_classes(candidates, batch.classes, self._stored.classes)
-        return batch, scored.where(f"similarity >= {double(self._threshold)}")
+        batch = encode(postings(incoming), self.vocabulary, least_share=self.threshold)
+        blocking = Blocking(self.vocabulary.is_common, self.threshold, self.threshold)
+        met = fan_out(snapshot(blocking.keys_a(batch.classes.df)), self.keys, "key")
+        candidates = plausible_pairs(met, jaccard_demand(self.threshold))
+        scored = score_classes(candidates, batch.classes, self.classes)
+        return batch, scored.where(f"similarity >= {double(self.threshold)}")
 
 
 def match_collections(incoming: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
     """`(incoming_id, stored_id, similarity)`: the exact Jaccard join of two collections."""
-    return SetIndex(stored, threshold).matches(incoming)
+    return SetIndex.build(stored, threshold).matches(incoming)

@@ -19,7 +19,7 @@ from graphsets.queries.common import (
     routable_edges,
     with_path_text,
 )
-from graphsets.sources.datasets import read_anchors, read_table
+from graphsets.sources.datasets import anchor_table, read_anchors, read_table
 
 _REQUESTS_CTE = "requests AS (SELECT DISTINCT request_id, src, dst FROM route_requests)"
 _REVERSED_CTE = "reversed AS (SELECT dst AS src, src AS dst, weight FROM links)"
@@ -75,10 +75,10 @@ SHORTEST_PATHS_TO_TARGET_SQL = f"WITH RECURSIVE {GRAPH_CTES}, {route_ctes()} SEL
 
 
 def shortest_routes_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes to node 1, from a run that stops after three passes and a second that resumes it."""
+    """The routes to node 1, from a run that stops after three hops and a second that resumes it."""
     edges = routable_edges(spark, data_dir)
     state, output = work_folder(spark, "route_state"), work_folder(spark, "routes")
-    finished = ResumableRoutes(spark, state, output, target=1).run(edges, max_passes=3)
+    finished = ResumableRoutes(spark, state, output, target=1).run(edges, max_hops=3)
     resumed = ResumableRoutes(spark, state, output, target=1)
     if not finished:
         resumed.run(edges)
@@ -113,7 +113,7 @@ SELECT target, node, distance, ids[2] AS next_hop FROM routes"""
 
 def nearest_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served target that each node reaches most cheaply."""
-    return distances.nearest_target(routable_edges(spark, data_dir), read_anchors(spark, data_dir, "target"))
+    return distances.nearest_target(routable_edges(spark, data_dir), anchor_table(spark, data_dir, "target"))
 
 
 def round_trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ FROM exactly JOIN range(1, 6) limits(max_edges) ON edge_count <= max_edges GROUP
 
 def closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes whose way to the base node gets longer, or is lost, without the closed nodes."""
-    closed = read_anchors(spark, data_dir, "closed")
+    closed = anchor_table(spark, data_dir, "closed")
     return distances.closure_impact(routable_edges(spark, data_dir), BASE_NODE, closed)
 
 

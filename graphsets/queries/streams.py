@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphsets.operators.set_index import SetIndex
 from graphsets.plans.scratch import work_folder
 from graphsets.queries.common import (
     BASE_NODE,
@@ -117,8 +116,9 @@ GROUP BY dst, event_date, event_hour"""
 
 def stream_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest stored record for every record sent in the change feed."""
-    index = SetIndex(read_set_records(spark, data_dir), THRESHOLD)
-    return _backfill(BestMatchStream(spark, work_folder(spark, "best_matches"), index), data_dir, "set_changes")
+    job = BestMatchStream(spark, work_folder(spark, "best_matches"))
+    job.initialize(read_set_records(spark, data_dir), THRESHOLD)
+    return _backfill(job, data_dir, "set_changes")
 
 
 STREAM_BEST_MATCH_SQL = f"""

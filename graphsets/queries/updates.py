@@ -54,7 +54,7 @@ def mean_in_weight_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mean incoming weights, brought up to date with the edge changes."""
     edges, means = graph_edges(spark, data_dir), StoredMeans(spark, work_folder(spark, "means"))
     means.build(edges)
-    means.refresh(edges, read_table(spark, data_dir, "edge_changes"))
+    means.refresh(read_table(spark, data_dir, "edge_changes"))
     return means.read()
 
 
@@ -68,7 +68,7 @@ def distances_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's stored distance to the base node before and after its repair for the edge changes."""
     edges, distances = graph_edges(spark, data_dir), StoredDistances(spark, work_folder(spark, "distances"), BASE_NODE)
     distances.build(edges)
-    return distances.refresh(edges, read_table(spark, data_dir, "edge_changes"))
+    return distances.refresh(read_table(spark, data_dir, "edge_changes"))
 
 
 DISTANCES_REFRESH_SQL = f"""
@@ -86,7 +86,7 @@ def similarity_pairs_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, work_folder(spark, "pairs"), THRESHOLD
     )
     pairs.build(records)
-    return pairs.refresh(records, read_table(spark, data_dir, "set_changes"))
+    return pairs.refresh(read_table(spark, data_dir, "set_changes"))
 
 
 SIMILARITY_PAIRS_REFRESH_SQL = f"""

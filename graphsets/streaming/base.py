@@ -7,21 +7,53 @@ stop, and a table skips a batch that it already has, so every row takes effect e
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from graphsets.plans.scratch import scratch_scope, snapshot
+from graphsets.functions.literals import is_one_of
+from graphsets.plans.joins import lookup
+from graphsets.plans.scratch import Snapshot, scratch_scope, snapshot
 from graphsets.sources import folders
 from graphsets.sources.tables import Table
 
 
+class SeenIds:
+    """The ids that a stream has brought so far, in a table partitioned by day.
+
+    Repeated deliveries agree on the `time` column, so a batch reads only the ids of its own days.
+    Unlike a watermark this never takes a row for too late, and unlike Spark's state store it keeps
+    nothing in memory.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, time: str):
+        self._table = Table(spark, path, f"{key} BIGINT, batch_id BIGINT, day INT", partition_by=["day"])
+        self._key, self._day = key, f"nvl(unix_date(date({time})), 0)"
+
+    def first_deliveries(self, batch: DataFrame, batch_id: int) -> Snapshot:
+        """One row for each id that no earlier batch had. A batch that is tried again gets the same rows."""
+        spark, key = self._table.spark, self._key
+        arrived = snapshot(batch.dropDuplicates([key]), spark, days=f"collect_set({self._day})")
+        fresh = arrived
+        if batch_id > 0:
+            earlier = self._table.read(f"batch_id < {batch_id} AND {is_one_of('day', arrived.metrics['days'])}")
+            repeats = lookup(earlier, {key: arrived.select(key)}, "left_semi")
+            fresh = snapshot(arrived.df.join(repeats.hint("merge"), key, "left_anti"))
+        self._table.add(fresh.df.selectExpr(key, f"{batch_id} AS batch_id", f"{self._day} AS day"), batch_id)
+        return fresh
+
+
 class StreamJob(ABC):
-    """A streaming query whose batches update tables in `folder`."""
+    """A streaming query whose batches update tables in `folder`.
+
+    With `once_per`, an id column and a timestamp column, the job sees each id only once.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, once_per: tuple[str, str] | None = None):
         self.spark = spark
         self.folder = str(folder)
+        self._seen = once_per and SeenIds(spark, folders.child(self.folder, "seen"), *once_per)
 
     def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing the stream, with a batch at every interval, until the query is stopped."""
@@ -36,20 +68,20 @@ class StreamJob(ABC):
         """The job's table as of the last complete batch."""
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run inside the streaming query, including all that keep state there."""
+        """The steps on single rows, which run inside the streaming query."""
         return stream
 
     @abstractmethod
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of prepared rows to the tables. The batch may be read many times."""
 
-    def _table(self, name: str, schema: str, *keys: str) -> Table:
-        return Table(self.spark, folders.child(self.folder, name), schema, keys)
+    def _table(self, name: str, schema: str, *keys: str, partition_by: Sequence[str] = ()) -> Table:
+        return Table(self.spark, folders.child(self.folder, name), schema, keys, partition_by)
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                rows = snapshot(batch, self.spark)
+                rows = self._seen.first_deliveries(batch, batch_id) if self._seen else snapshot(batch, self.spark)
                 if rows.rows:
                     self._update(rows.df, batch_id)
 

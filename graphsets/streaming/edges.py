@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.functions.literals import is_one_of
-from graphsets.functions.times import epoch_seconds
 from graphsets.functions.weights import FINITE_WEIGHT
 from graphsets.jobs.merges import MergedTable
 from graphsets.operators.changes import NOT_DELETE
 from graphsets.operators.distances import distances_to_each
 from graphsets.operators.reach import hops_from
+from graphsets.operators.repair import changed_hops
 from graphsets.plans.joins import lookup
-from graphsets.plans.scratch import Snapshot, scratch_scope, snapshot
+from graphsets.plans.scratch import Snapshot, measure, scratch_scope, snapshot
 from graphsets.sources import folders
 from graphsets.sources.datasets import EDGES
 from graphsets.sources.text import parse_edge_lines
@@ -53,16 +53,15 @@ class MeanInWeightStream(StreamJob):
 
 
 class DailyOutWeightStream(StreamJob):
-    """Keeps each node's mean outgoing weight per day, from edge changes in order of `received_at`.
+    """Keeps each node's mean outgoing weight per day, from edge changes in any order.
 
     A change received over an hour after it happened goes to the `late` table instead, so a day is
     final an hour after its end. Lateness is read off the row, not off a watermark, and so does not
-    depend on how the feed is cut into batches. The watermark is on `received_at`, which repeated
-    deliveries share, and only lets Spark forget the ids of changes that can no longer come again.
+    depend on how the feed is cut into batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, redelivery_window: str = "3 days"):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, once_per=("change_id", "received_at"))
         self.late = self._table(
             "late", "change_id BIGINT, src BIGINT, weight DOUBLE, changed_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"
         )
@@ -72,19 +71,14 @@ class DailyOutWeightStream(StreamJob):
             "event_date",
             "node",
         )
-        self._redelivery_window = redelivery_window
 
     def result(self) -> DataFrame:
         """`(event_date, node, change_count, avg_weight)`, the day still open included."""
         return self._days.read().drop("weight_sum")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(f"{NOT_DELETE} AND src IS NOT NULL AND {FINITE_WEIGHT}")
-            .selectExpr(*self.late.schema.names, f"timestamp_seconds({epoch_seconds('received_at')}) AS arrival")
-            .withWatermark("arrival", self._redelivery_window)
-            .dropDuplicates(["change_id", "arrival"])
-            .selectExpr(*self.late.schema.names, "received_at > changed_at + INTERVAL 1 HOUR AS is_late")
+        return stream.where(f"{NOT_DELETE} AND src IS NOT NULL AND {FINITE_WEIGHT}").selectExpr(
+            *self.late.schema.names, "received_at > changed_at + INTERVAL 1 HOUR AS is_late"
         )
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
@@ -118,9 +112,8 @@ class EdgeUpsertStream(StreamJob):
 class HopsFromSourceStream(StreamJob):
     """Keeps the hop counts from a source current while a change feed adds and removes edges.
 
-    Each batch is merged into the stored graph, which is then searched afresh. A breadth-first
-    search crosses each edge once, which is also what checking the old counts after deletions
-    would take.
+    Each batch repairs the stored counts around the edges that it changes, and only the counts that
+    moved are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, source: int):
@@ -128,7 +121,7 @@ class HopsFromSourceStream(StreamJob):
         self._edges = MergedTable(
             spark, folders.child(folder, "edges"), "edge_id BIGINT, src BIGINT, dst BIGINT", "edge_id"
         )
-        self._hops = self._table("hops", "node BIGINT, hops BIGINT")
+        self._hops = self._table("hops", "node BIGINT, hops BIGINT", "node")
         self._source = source
 
     def initialize(self, edges: DataFrame) -> None:
@@ -140,22 +133,19 @@ class HopsFromSourceStream(StreamJob):
 
     def result(self) -> DataFrame:
         """`(node, hops)` for the nodes that the source reaches."""
-        return self._hops.read()
+        return self._hops.read("hops IS NOT NULL")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._hops.has_batch(batch_id):
-            self._edges.merge(batch)
-            self._hops.replace(hops_from(self._edges.read(), self._source), batch_id)
+        with self._edges.merging(batch) as revision:
+            if not self._hops.has_batch(batch_id):
+                self._hops.add(changed_hops(revision, self._source, self.result()), batch_id)
 
 
 class RouteDemandStream(StreamJob):
-    """Keeps demand, success and mean distance per target and hour, from a stream of route requests.
-
-    No request is too late, so the ids of all requests seen stay in Spark's state store.
-    """
+    """Keeps demand, success and mean distance per target and hour, from route requests, however late."""
 
     def __init__(self, spark: SparkSession, folder: str, targets: Iterable[int]):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, once_per=("request_id", "requested_at"))
         self._targets = list(targets)
         self._distances = self._table("distances", "target BIGINT, node BIGINT, distance DOUBLE")
         self._hours = self._table(
@@ -181,13 +171,9 @@ class RouteDemandStream(StreamJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         if not self._distances.exists():
             raise RuntimeError("call initialize before starting the stream")
-        self._measured_distances = self._measured_distances or snapshot(self._distances.read())
-        return (
-            stream.where(is_one_of("dst", self._targets))
-            .dropDuplicates(["request_id"])
-            .selectExpr(
-                "dst AS target", "src AS node", "date(requested_at) AS event_date", "hour(requested_at) AS event_hour"
-            )
+        self._measured_distances = self._measured_distances or measure(self._distances.read())
+        return stream.where(is_one_of("dst", self._targets)).selectExpr(
+            "*", "dst AS target", "src AS node", "date(requested_at) AS event_date", "hour(requested_at) AS event_hour"
         )
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:

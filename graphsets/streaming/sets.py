@@ -1,58 +1,73 @@
-"""Streaming jobs on a feed of record changes.
-
-Both look at every upsert once, however late or superseded it is, so the ids of all changes seen
-stay in Spark's state store.
-"""
+"""Streaming jobs on a feed of record changes. Both look at every upsert once, however late or superseded."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphsets.functions.sets import check_threshold, distinct_tokens
+from graphsets.functions.literals import double, is_one_of
+from graphsets.functions.sets import distinct_tokens, jaccard
 from graphsets.functions.times import epoch_seconds
+from graphsets.jobs.key_index import KeyIndex, partition_of
 from graphsets.operators.changes import NOT_DELETE
-from graphsets.operators.set_index import SetIndex, match_collections
-from graphsets.plans.joins import lookup
-from graphsets.plans.scratch import snapshot
+from graphsets.operators.scoring import ordered_pairs, records_in, with_both_records
+from graphsets.operators.set_index import SetIndex
+from graphsets.plans.scratch import scratch_scope, snapshot
+from graphsets.sources import folders
 from graphsets.streaming.base import StreamJob
 
+_ONCE_PER_CHANGE = ("change_id", "received_at")
+
 
 class BestMatchStream(StreamJob):
     """Answers each arriving record with its closest other record in an indexed collection."""
 
-    def __init__(self, spark: SparkSession, folder: str, index: SetIndex):
-        super().__init__(spark, folder)
-        self._index = index
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, _ONCE_PER_CHANGE)
+        self._index_folder = folders.child(folder, "index")
+        self._index: SetIndex | None = None
         self._answers = self._table(
             "answers", "change_id BIGINT, match_count BIGINT, best_id BIGINT, best_similarity DOUBLE"
         )
 
+    def initialize(self, sets: DataFrame, threshold: float) -> None:
+        """Store the index of the collection `(id, tokens)`, unless that has been done."""
+        try:
+            self._index = SetIndex.load(self.spark, self._index_folder)
+        except FileNotFoundError:
+            with scratch_scope(self.spark):
+                SetIndex.build(sets, threshold).save(self._index_folder)
+
     def result(self) -> DataFrame:
         """`(change_id, match_count, best_id, best_similarity)`; the last two are null without a match."""
         return self._answers.read()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return _new_upserts(stream).selectExpr("change_id AS id", "tokens", "record_id AS own_id")
+        self._index = self._index or SetIndex.load(self.spark, self._index_folder)
+        return stream.where(NOT_DELETE)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         if not self._answers.has_batch(batch_id):
-            self._answers.add(self._index.best_matches(batch).withColumnRenamed("id", "change_id"), batch_id)
+            answers = self._index.best_matches(batch.selectExpr("change_id AS id", "tokens", "record_id AS own_id"))
+            self._answers.add(answers.withColumnRenamed("id", "change_id"), batch_id)
 
 
 class RecentPairsStream(StreamJob):
     """Pairs up similar upserts of different records that happened close together in time.
 
-    Time is cut into slots as long as the window, and every token is tagged with a slot, so sets
-    only ever meet within one. A new change is tried in its own slot and the two next to it, against
-    the history of just those slots.
+    Time is cut into zones as long as the window. A new change is encoded once, and tried against
+    the stored keys of its own zone and the two next to it. Keys and history are partitioned by time,
+    so a batch reads only those of its own period.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float, window_seconds: int = 3600):
-        super().__init__(spark, folder)
-        self._threshold = check_threshold(threshold)
+        super().__init__(spark, folder, _ONCE_PER_CHANGE)
+        self._index = KeyIndex(spark, folders.child(folder, "index"), threshold)
+        self._threshold = threshold
         self._window_seconds = window_seconds
         self._history = self._table(
-            "history", "slot BIGINT, change_id BIGINT, record_id BIGINT, changed_at TIMESTAMP_NTZ, tokens ARRAY<BIGINT>"
+            "history",
+            "id BIGINT, record_id BIGINT, changed_at TIMESTAMP_NTZ, tokens ARRAY<BIGINT>, partition BIGINT",
+            partition_by=["partition"],
         )
         self._pairs = self._table("pairs", "change_a BIGINT, change_b BIGINT, similarity DOUBLE")
 
@@ -61,37 +76,27 @@ class RecentPairsStream(StreamJob):
         return self._pairs.read()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        slot = f"floor({epoch_seconds('changed_at')} / {self._window_seconds}) AS slot"
-        return _new_upserts(stream).selectExpr(slot, "change_id", "record_id", "changed_at", "tokens")
+        zone = f"floor({epoch_seconds('changed_at')} / {self._window_seconds}) AS zone"
+        return stream.where(NOT_DELETE).selectExpr("* EXCEPT (tokens)", zone, f"{distinct_tokens('tokens')} AS tokens")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         if self._pairs.has_batch(batch_id):
             return
-        self._history.add(batch, batch_id)
-        tries = batch.selectExpr("* EXCEPT (slot)", "explode(sequence(slot - 1, slot + 1)) AS slot")
-        slots = snapshot(tries.select("slot").distinct(), first="min(slot)", last="max(slot)")
-        in_range = self._history.read(f"slot BETWEEN {slots.metrics['first']} AND {slots.metrics['last']}")
-        nearby = lookup(in_range, {"slot": slots}, "left_semi")
+        changes = batch.selectExpr("*", "change_id AS id", f"{partition_of('zone')} AS partition")
+        encoded = self._index.encode(changes)
+        self._history.add(changes, batch_id)
+        self._index.add(encoded, batch_id)
+        candidates = snapshot(ordered_pairs(self._index.candidates(encoded, zones_apart=1)))
+        nearby = (
+            changes.selectExpr(f"explode(array({partition_of('(zone - 1)')}, {partition_of('(zone + 1)')}))")
+            .distinct()
+        )
+        history = self._history.read(is_one_of("partition", (row[0] for row in nearby.collect())))
+        similarity = jaccard("size(array_intersect(tokens_a, tokens_b))", "size(tokens_a)", "size(tokens_b)")
         pairs = (
-            match_collections(_tagged_with_slot(tries), _tagged_with_slot(nearby), self._threshold)
-            .toDF("new", "seen", "similarity")
-            .where("new.record_id <> seen.record_id")
-            .where(f"abs(new.changed_at - seen.changed_at) <= INTERVAL {self._window_seconds} SECONDS")
-            .selectExpr(
-                "least(new.change_id, seen.change_id) AS change_a",
-                "greatest(new.change_id, seen.change_id) AS change_b",
-                "similarity",
-            )
+            with_both_records(candidates, records_in(candidates, history))
+            .where("record_id_a <> record_id_b")
+            .where(f"abs(changed_at_a - changed_at_b) <= INTERVAL {self._window_seconds} SECONDS")
+            .selectExpr("id_a AS change_a", "id_b AS change_b", f"{similarity} AS similarity")
         )
-        self._pairs.add(pairs.distinct(), batch_id)
-
-
-def _new_upserts(changes: DataFrame) -> DataFrame:
-    return changes.where(NOT_DELETE).dropDuplicates(["change_id"])
-
-
-def _tagged_with_slot(changes: DataFrame) -> DataFrame:
-    return changes.selectExpr(
-        "struct(change_id, record_id, changed_at, slot) AS id",
-        f"transform({distinct_tokens('tokens')}, token -> struct(slot, token AS token)) AS tokens",
-    )
+        self._pairs.add(pairs.where(f"similarity >= {double(self._threshold)}"), batch_id)

@@ -7,9 +7,23 @@ import pytest
 from graphsets import NotSettledError
 from graphsets.operators import distances, requests, routes
 from graphsets.operators.alternatives import alternative_routes
+from graphsets.operators.changes import Revision
+from graphsets.operators.repair import changed_distances
+from graphsets.plans.scratch import snapshot
 from graphsets.queries import routes as queries
 from tests import brute_force
-from tests.support import INF, NAN, assert_rows, edge_frame, frame, random_edges, rows_of, table_rows
+from tests.support import (
+    INF,
+    NAN,
+    assert_rows,
+    edge_frame,
+    frame,
+    random_edges,
+    rows_of,
+    settings,
+    table_rows,
+    work_done,
+)
 
 REQUESTS = "request_id BIGINT, src BIGINT, dst BIGINT"
 
@@ -86,19 +100,58 @@ def test_closing_the_target_cuts_everyone_off(spark):
     assert_rows(distances.closure_impact(edges, 0, [0, 1, 2]), [(3, 2.0, None), (4, 1.0, None)])
 
 
-def test_repair_equals_a_fresh_search(spark, as_if_large):
-    before = random_edges(5)
-    after = before[::2] + random_edges(6, count=10)[:10]
-    stored = frame(spark, brute_force.distances_to(before, 0).items(), "node BIGINT, distance DOUBLE")
-    expected = brute_force.distances_to(after, 0)
+def repaired(spark, kept, removed, added):
+    """The distances to node 0 after applying what `changed_distances` reports."""
+    stored = brute_force.distances_to(kept + removed, 0)
+    revision = Revision(*(edge_frame(spark, edges) for edges in (removed, added, kept + added)))
+    changed = dict(
+        rows_of(changed_distances(revision, 0, snapshot(frame(spark, stored.items(), "node BIGINT, distance DOUBLE"))))
+    )
+    assert all(stored.get(node) != distance for node, distance in changed.items())
+    return {node: distance for node, distance in (stored | changed).items() if distance is not None}
+
+
+@pytest.mark.parametrize("sparse_ratio", ["1", "1000"])
+def test_repair_equals_a_fresh_search(spark, request, sparse_ratio):
+    if sparse_ratio != "1":
+        request.getfixturevalue("as_if_large")
+    before, added = random_edges(5), random_edges(6, count=10)[:10]
+    expected = brute_force.distances_to(before[::2] + added, 0)
     assert len(expected) > 10
-    assert_rows(distances.repair_distances(edge_frame(spark, after), 0, stored), expected.items())
+    with settings(spark, {"spark.graphsets.sparseHopRatio": sparse_ratio}):
+        assert_rows(repaired(spark, before[::2], before[1::2], added).items(), expected.items())
 
 
 def test_zero_weight_cycle_cannot_keep_a_lost_distance_alive(spark):
-    stored = frame(spark, [(0, 0.0), (1, 1.0), (2, 1.0)], "node BIGINT, distance DOUBLE")
-    after = edge_frame(spark, [(1, 2, 0.0), (2, 1, 0.0), (3, 0, 4.0)])
-    assert_rows(distances.repair_distances(after, 0, stored), [(0, 0.0), (3, 4.0)])
+    assert repaired(spark, [(1, 2, 0.0), (2, 1, 0.0)], [(1, 0, 1.0)], [(3, 0, 4.0)]) == {0: 0.0, 3: 4.0}
+
+
+def test_the_target_comes_and_goes_with_its_edges(spark):
+    assert repaired(spark, [(2, 1, 1.0)], [(1, 0, 1.0)], []) == {}
+    assert repaired(spark, [(2, 1, 1.0)], [], [(1, 0, 1.0)]) == {0: 0.0, 1: 1.0, 2: 2.0}
+
+
+def test_ten_changed_edges_shuffle_far_less_than_a_fresh_search(spark):
+    tree = spark.range(1, 30_000).selectExpr("id AS src", "id DIV 8 AS dst", "1D AS weight")
+    removed = tree.where("src BETWEEN 3000 AND 3009")
+    added = removed.withColumn("dst", removed.dst % 7)
+    after = snapshot(tree.where("src NOT BETWEEN 3000 AND 3009").union(added)).df
+    stored = distances.settle_distances(tree, 0)
+    with work_done(spark) as repair:
+        changed = rows_of(changed_distances(Revision(removed, added, after), 0, stored))
+    with work_done(spark) as search:
+        fresh = distances.distances_to(after, 0)
+    assert_rows(changed, rows_of(fresh.subtract(stored.df)))
+    assert len(changed) == 90 and 0 < 50 * repair["shuffled"] < search["shuffled"]
+
+
+def test_sparse_hops_finish_a_search_as_full_ones_do(spark):
+    edges = [(node, node - 1, 1.0) for node in range(1, 6)] + [(node, 0, 9.0) for node in range(2, 9)]
+    sparse = {
+        "spark.graphsets.sparseHopRatio": "2", "spark.graphsets.sparseHopNodes": "1", "spark.graphsets.hopsPerPass": "1"
+    }
+    with settings(spark, sparse):
+        assert_rows(distances.distances_to(edge_frame(spark, edges), 0), brute_force.distances_to(edges, 0).items())
 
 
 def test_requests_get_the_first_status_that_applies(spark):

@@ -8,13 +8,12 @@ from itertools import combinations, permutations
 import pytest
 
 from graphsets import prefix_tokens
-from graphsets.operators import approx_similarity, similarity, similarity_reports
+from graphsets.operators import approx_similarity, blocking, similarity, similarity_reports
 from graphsets.operators.element_joins import element_similarity_join
 from graphsets.operators.set_index import SetIndex
 from graphsets.queries import similarity as queries
-from graphsets.sources.datasets import read_set_records
 from tests import brute_force
-from tests.support import NAN, assert_rows, database, frame, random_records, rows_of, set_frame
+from tests.support import NAN, assert_rows, database, frame, random_records, rows_of, set_frame, settings
 
 
 @pytest.mark.parametrize("threshold", [0.05, 1 / 3, 0.5, 0.8, 1.0])
@@ -37,7 +36,9 @@ def test_pair_exactly_on_an_awkward_threshold(spark):
 
 
 @pytest.mark.parametrize("threshold", [0, -0.5, 1.1, NAN])
-@pytest.mark.parametrize("operator", [similarity.similarity_join, similarity.containment_join, prefix_tokens, SetIndex])
+@pytest.mark.parametrize(
+    "operator", [similarity.similarity_join, similarity.containment_join, prefix_tokens, SetIndex.build]
+)
 def test_thresholds_out_of_range_are_refused(spark, operator, threshold):
     with pytest.raises(ValueError, match="threshold"):
         operator(set_frame(spark, {1: [1]}), threshold)
@@ -91,7 +92,7 @@ def test_index_matches_batches_and_leaves_out_a_record_itself(spark, as_if_large
         others = sorted((-score, b) for a, b, score in matches if a == number and b != own)
         best.append((number, len(others), others[0][1], -others[0][0]) if others else (number, 0, None, None))
 
-    index = SetIndex(set_frame(spark, records), 0.5)
+    index = SetIndex.build(set_frame(spark, records), 0.5)
     table = frame(spark, batch, "id BIGINT, tokens ARRAY<BIGINT>, own_id BIGINT")
     assert_rows(index.matches(table), matches)
     assert_rows(index.best_matches(table), best)
@@ -115,6 +116,29 @@ def test_top_pairs_need_no_threshold(spark, count):
     assert_rows(similarity_reports.top_similar_pairs(set_frame(spark, records), count), expected)
 
 
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """The number of rows that each join of blocking keys makes."""
+    counts = []
+
+    def counting(met, demand):
+        counts.append(met.count())
+        return blocking.plausible_pairs(met, demand)
+
+    for module in (approx_similarity, similarity, similarity_reports):
+        monkeypatch.setattr(module, "plausible_pairs", counting)
+    return counts
+
+
+def test_top_pairs_do_not_pair_up_all_holders_of_one_token(spark, joined_rows):
+    records = {key: [-1, *range(1000 * key, 1000 * key + 1 + key * 7 % 300)] for key in range(400)}
+    records |= {key: [-1, -key // 2, *range(1000 * key, 1000 * key + 30)] for key in range(400, 700)}
+    ranked = sorted((-score, a, b) for a, b, score in brute_force.similar_pairs(records, 1e-9))
+    expected = [(a, b, -negated, place) for place, (negated, a, b) in enumerate(ranked[:20], 1)]
+    assert_rows(similarity_reports.top_similar_pairs(set_frame(spark, records), 20), expected)
+    assert sum(joined_rows) < len(records)
+
+
 def test_reports_count_copies_instead_of_pairing_them(spark):
     copies = 100_000
     exact = spark.range(copies).selectExpr("id", "array(1L, 2L, 3L, 4L) AS tokens")
@@ -140,6 +164,18 @@ def test_approximate_join_has_no_false_pairs_and_few_misses(spark, data_root):
     assert all(score < 1 for _, _, score in missed)
 
 
+def test_approximate_join_joins_fewer_rows_however_many_tokens_are_common(spark, joined_rows):
+    # Families of three long sets over 6,000 common tokens, each set with one more token of them.
+    family = "transform(sequence(1, 60), place -> pmod(xxhash64(id DIV 3, place), 6000))"
+    records = spark.range(3000).selectExpr("id", f"array_append({family}, pmod(xxhash64(id), 6000)) AS tokens")
+    with settings(spark, {"spark.graphsets.commonTokenSets": "8"}):
+        exact = set(rows_of(similarity.similarity_join(records, 0.8)))
+        exact_rows = joined_rows.pop()
+        found = set(rows_of(approx_similarity.approx_similarity_join(records, 0.8)))
+    assert found <= exact and len(found) >= 0.95 * len(exact) > 2000
+    assert 2 * sum(joined_rows) < exact_rows
+
+
 def test_approximate_join_skips_empty_sets(spark):
     records = {1: None, 2: [], 3: [None], 4: [5, 5, None], 5: [5]}
     assert_rows(approx_similarity.approx_similarity_join(set_frame(spark, records), 0.5), [(4, 5, 1.0)])
@@ -150,7 +186,5 @@ def test_pair_counts_from_a_sample_are_close(spark, data_root):
     exact = {
         pct: pairs for pct, pairs, _ in database(data_dir).execute(queries.SIMILARITY_THRESHOLD_SWEEP_SQL).fetchall()
     }
-    estimates = approx_similarity.approx_pair_counts(
-        read_set_records(spark, str(data_dir)), [50, 70, 90], first_sample=500
-    )
+    estimates = queries.approx_similar_pair_count(spark, str(data_dir))
     assert dict(rows_of(estimates)) == pytest.approx({pct: exact[pct] for pct in (50, 70, 90)}, rel=0.2)

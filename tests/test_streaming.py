@@ -1,8 +1,9 @@
 """The streaming jobs, stopped and restarted between batches and in the middle of one."""
 
+from datetime import datetime
+
 import pytest
 
-from graphsets.operators.set_index import SetIndex
 from graphsets.sources.datasets import SCHEMAS
 from graphsets.sources.text import stream_lines
 from graphsets.streaming import edges, sets
@@ -61,6 +62,29 @@ def test_only_changes_over_an_hour_late_are_set_aside_in_any_time_zone(spark, tm
     assert_rows(job.late.read().select("change_id"), [(3,)])
 
 
+def test_no_time_of_receipt_makes_a_change_vanish_or_count_twice(spark, tmp_path):
+    times = [
+        minute(5 * 1440),
+        datetime(2999, 1, 1),
+        datetime(1970, 1, 1),
+        minute(0),
+        datetime(1969, 12, 31),
+        minute(6 * 1440),
+    ]
+    changes = [(number, "upsert", time, time, 1, 5, 6, 2.0) for number, time in enumerate(times)]
+    job = edges.DailyOutWeightStream(spark, str(tmp_path / "job"))
+    job.catch_up(deliver(spark, tmp_path, "edge_changes", changes[:3] * 2))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        # The batch fails after its ids have been stored and before anything else has.
+        patch.setattr(job, "_update", lambda *_: 1 / 0)
+        job.catch_up(deliver(spark, tmp_path, "edge_changes", changes[1:5]))
+    job.catch_up(deliver(spark, tmp_path, "edge_changes", changes))
+
+    assert_rows(job.result(), [(time.date(), 5, 1, 2.0) for time in times])
+    assert_rows(job.late.read(), [])
+    assert not list(tmp_path.glob("job/checkpoint/state"))
+
+
 def test_running_query_keeps_the_latest_change(spark, tmp_path):
     job = edges.EdgeUpsertStream(spark, str(tmp_path / "job"))
     deletion = (2, "delete", minute(9), minute(9), 1, None, None, None)
@@ -97,11 +121,12 @@ def test_demand_counts_each_request_once_however_late(spark, tmp_path):
     assert_rows(job.result(), [(0, minute(0).date(), 2, 3, 2, 1.5), (0, minute(9000).date(), 6, 1, 0, None)])
 
 
-def test_each_change_is_answered_once(spark, tmp_path):
-    index = SetIndex(set_frame(spark, {1: [1, 2], 2: [1, 2], 3: [1, 2, 3]}), 0.5)
-    job = sets.BestMatchStream(spark, str(tmp_path / "job"), index)
+def test_each_change_is_answered_once_from_an_index_that_survives_a_restart(spark, tmp_path):
+    job = sets.BestMatchStream(spark, str(tmp_path / "job"))
+    job.initialize(set_frame(spark, {1: [1, 2], 2: [1, 2], 3: [1, 2, 3]}), 0.5)
     first = upsert(10, 0, 0, 1, [2, 1])
     stop_before_checkpoint(job, deliver(spark, tmp_path, "set_changes", [first, first]))
+    job = sets.BestMatchStream(spark, str(tmp_path / "job"))
     job.catch_up(deliver(spark, tmp_path, "set_changes", [first, upsert(11, 1, 1, 4, None)]))
     assert_rows(job.result(), [(10, 2, 2, 1.0), (11, 0, None, None)])
 

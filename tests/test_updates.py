@@ -7,11 +7,12 @@ from graphsets.jobs.merges import MergedTable
 from graphsets.jobs.publish import publish_routing_table, publish_simple_graph
 from graphsets.jobs.refreshes import StoredDistances, StoredMeans, StoredPairs
 from graphsets.jobs.resumable import ResumableRoutes
-from graphsets.sources import tables
+from graphsets.queries.common import routable_edges
+from graphsets.sources import folders, tables
 from graphsets.sources.datasets import EDGES, SCHEMAS, SET_RECORDS
 from graphsets.sources.tables import Table
 from tests import brute_force
-from tests.support import NAN, assert_rows, edge_frame, frame, minute, plan_of
+from tests.support import NAN, assert_rows, edge_frame, frame, minute, plan_of, work_done
 
 VALUES = "key BIGINT, value STRING"
 
@@ -78,8 +79,11 @@ def test_means_follow_moved_and_deleted_edges(spark, tmp_path):
     means = StoredMeans(spark, str(tmp_path))
     means.build(edges)
     for _ in range(2):
-        means.refresh(edges, changes)
+        means.refresh(changes)
         assert_rows(means.read(), [(1, 1, 2.0), (3, 2, 4.0), (4, 1, -1.0), (5, 1, 1.0)])
+    moved_again_and_too_late = feed(spark, "edge_changes", [(4, 1, 2, 0, 4, 3.0), (0, 0, 1, 0, 9, 9.0)])
+    StoredMeans(spark, str(tmp_path)).refresh(moved_again_and_too_late)
+    assert_rows(means.read(), [(1, 1, 2.0), (3, 1, 6.0), (4, 2, 1.0), (5, 1, 1.0)])
 
 
 def test_distances_fall_rise_appear_and_vanish(spark, tmp_path):
@@ -90,8 +94,8 @@ def test_distances_fall_rise_appear_and_vanish(spark, tmp_path):
     distances = StoredDistances(spark, str(tmp_path), target=0)
     distances.build(edges)
     moved = [(0, 0.0, 0.0), (1, 5.0, 2.0), (2, 1.0, 3.0), (3, 1.0, None), (4, None, 4.0)]
-    assert_rows(distances.refresh(edges, changes), moved)
-    assert_rows(distances.refresh(edges, changes), [(node, new, new) for node, _, new in moved if new is not None])
+    assert_rows(distances.refresh(changes), moved)
+    assert_rows(distances.refresh(changes), [(node, new, new) for node, _, new in moved if new is not None])
 
 
 def test_pairs_are_added_removed_and_rescored(spark, tmp_path):
@@ -101,7 +105,7 @@ def test_pairs_are_added_removed_and_rescored(spark, tmp_path):
     pairs.build(records)
 
     assert_rows(
-        pairs.refresh(records, changes),
+        pairs.refresh(changes),
         [
             (1, 3, "rescored", 2 / 3, 0.5),
             (2, 3, "rescored", 2 / 3, 0.5),
@@ -109,12 +113,26 @@ def test_pairs_are_added_removed_and_rescored(spark, tmp_path):
             (4, 8, "added", None, 0.5),
         ],
     )
-    assert_rows(pairs.refresh(records, changes), [])
+    assert_rows(pairs.refresh(changes), [])
     assert_rows(pairs.read(), brute_force.similar_pairs(before | {3: [1, 2, 3, 4], 5: None, 8: [7, 9]}, 0.5))
 
+    StoredPairs(spark, str(tmp_path), 0.5).refresh(
+        feed(spark, "set_changes", [(5, 1, 3, [9]), (6, 1, 9, [1, 2, 3, 4])])
+    )
+    assert_rows(pairs.read(), brute_force.similar_pairs(before | {3: [9], 5: None, 8: [7, 9], 9: [1, 2, 3, 4]}, 0.5))
+
+
+def test_one_changed_record_moves_few_rows(spark, tmp_path):
+    pairs = StoredPairs(spark, str(tmp_path), 0.5)
+    pairs.build(spark.range(20_000).selectExpr("id AS record_id", "sequence(3 * id, 3 * id + 4) AS tokens"))
+    with work_done(spark) as work:
+        differences = pairs.refresh(feed(spark, "set_changes", [(1, 0, -1, [30, 31, 32, 33])]))
+    assert_rows(differences, [(-1, 10, "added", None, 0.8)])
+    assert 0 < work.total() < 200
+
 
 def test_routes_are_the_same_wherever_a_run_stops(spark, tmp_path):
-    edges = edge_frame(spark, [edge for k in range(1, 7) for edge in ((k, k - 1, 1.0), (k, 0, 50.0))])
+    edges = edge_frame(spark, [edge for k in range(1, 5) for edge in ((k, k - 1, 1.0), (k, 0, 50.0))])
     state = tmp_path / "state"
     # A pass that was cut off before its marker, made up for this test.
     half_written = state / "target-0" / "0000000009-full-batches0-ffff"
@@ -122,17 +140,35 @@ def test_routes_are_the_same_wherever_a_run_stops(spark, tmp_path):
     (half_written / "part-0.parquet").write_text("cut off")
 
     runs = 1
-    while not (job := ResumableRoutes(spark, str(state), str(tmp_path / "routes"), target=0)).run(edges, max_passes=1):
+    while not (job := ResumableRoutes(spark, str(state), str(tmp_path / "routes"), target=0)).run(edges, max_hops=2):
         assert not job.routes.exists()
-        assert list(state.rglob("_COMPLETE"))
+        assert [marker.parent.name[:10] for marker in state.rglob("_COMPLETE")] == [f"{2 * runs:010d}"]
         runs += 1
         assert runs <= 3
 
     assert runs == 3
-    assert_rows(job.routes.read(), [(k, float(k), list(range(k, -1, -1))) for k in range(7)])
+    assert_rows(job.routes.read(), [(k, float(k), list(range(k, -1, -1))) for k in range(5)])
     assert list(state.glob("*/*")) == [half_written]
 
 
+def test_a_new_process_resumes_and_names_the_one_folder_it_may_not_delete(
+    spark, data_root, tmp_path, monkeypatch, caplog
+):
+    edges = routable_edges(spark, str(data_root / "sf0.001"))
+    job = ResumableRoutes(spark, str(tmp_path / "state"), str(tmp_path / "routes"), target=1)
+    assert not job.run(edges, max_hops=3)
+    assert job.state.read("active").count() > 10
+    (resumed_from,) = (tmp_path / "state").glob("*/*")
+
+    monkeypatch.setattr(folders, "_OWN_FOLDERS", set())
+    assert job.run(edges)
+    assert list((tmp_path / "state").glob("*/*")) == [resumed_from] and resumed_from.name in caplog.text
+    assert_rows(
+        job.routes.read().drop("path"),
+        brute_force.distances_to(edges.select("src", "dst", "weight").collect(), 1).items(),
+    )
+
+
 def test_one_target_of_a_routing_table_is_read_alone(spark, tmp_path):
     table = publish_routing_table(edge_frame(spark, [(1, 2, 1.0), (2, 3, 0.0)]), [2, 3], str(tmp_path))
     towards_three = table.read().where("target = 3")
