@@ -5,26 +5,60 @@ Such graphs are mostly stars and cliques, which contraction finishes in a step o
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.plans.joins import lookup
 from graphsets.plans.scratch import Snapshot, snapshot
+from graphsets.plans.settings import Setting
 
+LAST_LINKS = Setting("spark.graphsets.lastLinks", 1000)
+"""Once contraction has left at most this many links, one expression finishes them."""
 
-def connected_groups(links: Snapshot, level: int = 0) -> Snapshot:
+
+def connected_groups(links: Snapshot) -> Snapshot:
     """`(node, component)` for the ends of the undirected links `(src, dst)`; `component` is a member.
 
     Every node moves to the first among itself and its neighbours, and the links that still join
-    different places form a smaller graph. The order is shuffled at each level, so even a long chain
-    shrinks by a steady factor.
+    different places form a smaller graph. Two levels with the same order finish any star. Then the
+    order is shuffled, so that even a long chain shrinks by a steady factor.
     """
-    ends = links.df.selectExpr("inline(array(struct(src AS node, dst AS other), struct(dst AS node, src AS other)))")
-    choices = ends.selectExpr("node", "explode(array(node, other)) AS place")
-    moves = snapshot(choices.groupBy("node").agg(F.expr(f"min_by(place, xxhash64({level}, place)) AS component")))
-    moved = lookup(links, {end: moves.select(f"node AS {end}", f"component AS {end}_place") for end in ("src", "dst")})
-    between = moved.where("src_place <> dst_place")
-    rest = snapshot(between.selectExpr("least(src_place, dst_place) AS src", "greatest(src_place, dst_place) AS dst").distinct())
-    if not rest.rows:
-        return moves
-    merged = connected_groups(rest, level + 1).select("node AS component", "component AS merged")
-    return snapshot(lookup(moves, {"component": merged}, "left").selectExpr("node", "nvl(merged, component) AS component"))
+    levels: list[Snapshot] = []
+    while links.rows > LAST_LINKS(links.df.sparkSession):
+        choices = links.df.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, place)")
+        moves = snapshot(choices.groupBy("node").agg(F.expr(f"min_by(place, xxhash64({len(levels) // 2}, place)) AS component")))
+        moved = lookup(links, {end: moves.select(f"node AS {end}", f"component AS new_{end}") for end in ("src", "dst")})
+        between = moved.where("new_src <> new_dst")
+        links = snapshot(between.selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst").distinct())
+        levels.append(moves)
+    groups = snapshot(_few_links_merged(links.df)) if links.rows or not levels else levels.pop()
+    return _merged(levels[0].df, *levels[1:], groups) if levels else groups
+
+
+def with_further_links(groups: Snapshot, links: Snapshot) -> Snapshot:
+    """The `connected_groups` of earlier links together with some more."""
+    ends = lookup(links.df.selectExpr("explode(array(src, dst)) AS node"), {"node": groups}, "left_anti")
+    moved = lookup(links, {end: groups.select(f"node AS {end}", f"component AS new_{end}") for end in ("src", "dst")}, "left")
+    between = snapshot(moved.selectExpr("nvl(new_src, src) AS src", "nvl(new_dst, dst) AS dst").distinct())
+    return _merged(groups.df.union(ends.distinct().select("node", "node")), connected_groups(between))
+
+
+def _merged(groups: DataFrame, *coarser: Snapshot) -> Snapshot:
+    """One table `(node, component)` from several, where each groups the components of the one before."""
+    for level in coarser:
+        merged = lookup(groups, {"component": level.select("node AS component", "component AS merged")}, "left")
+        groups = merged.selectExpr("node", "nvl(merged, component) AS component")
+    return snapshot(groups)
+
+
+def _few_links_merged(links: DataFrame) -> DataFrame:
+    """Give the ends of each link the same label, one link after the other."""
+    places = "transform(links, link -> transform(link, node -> int(array_position(nodes, node)) - 1))"
+    merge = """IF(labels[link[0]] = labels[link[1]], labels,
+                  transform(labels, label -> IF(label = labels[link[0]], labels[link[1]], label)))"""
+    return (
+        links.agg(F.expr("collect_list(array(src, dst)) AS links"))
+        .selectExpr("links", "array_distinct(flatten(links)) AS nodes")
+        .selectExpr(f"inline(arrays_zip(nodes, aggregate({places}, nodes, (labels, link) -> {merge})))")
+        .toDF("node", "component")
+    )

@@ -11,15 +11,15 @@ Only fingerprints are shuffled, apart from the text of lines that need verifying
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import combinations
-from math import comb
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.llm.documents import DOCUMENT, boxed
-from graphsets.llm.groups import connected_groups
+from graphsets.llm.groups import connected_groups, with_further_links
 from graphsets.plans.joins import lookup, tiled_join
 from graphsets.plans.scratch import Snapshot, keep_only_result, snapshot
 from graphsets.plans.settings import parallelism
@@ -50,17 +50,27 @@ class LineMatching:
         if not 0 < self.radius < self.blocks <= 16 or self.far_radius < self.radius:
             raise ValueError("need 0 < radius < blocks <= 16 and radius <= far_radius")
 
-    def keys(self) -> list[str]:
-        """SQL for the join keys of a `simhash`: a choice of blocks, numbered, with their bits."""
-        edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
-        keys = [f"{number}L" for number in range(comb(self.blocks, self.radius))]
-        for number, choice in enumerate(combinations(range(self.blocks), self.blocks - self.radius)):
-            for block in choice:
-                width = edges[block + 1] - edges[block]
-                bits = f"shiftrightunsigned(simhash, {edges[block]}) & {2**width - 1}L"
-                keys[number] = f"shiftleft({keys[number]}, {width}) | ({bits})"
+    def keys(self) -> dict[str, list[str]]:
+        """SQL for the join keys of a `simhash`, listed under shorter keys of two blocks that they contain.
+
+        Equal keys have equal shorter ones, and those are few, so fingerprints are shuffled by them.
+        """
+        agreeing = self.blocks - self.radius
+        keys = defaultdict(list)
+        for choice in combinations(range(self.blocks), agreeing):
+            # Among n numbers, two always leave the same remainder when divided by n - 1.
+            pair = next((pair for pair in combinations(choice, 2) if (pair[1] - pair[0]) % (agreeing - 1) == 0), choice)
+            keys[self._key(pair)].append(self._key(choice))
         return keys
 
+    def _key(self, choice: tuple[int, ...]) -> str:
+        """The number of a choice of blocks, followed by their bits."""
+        key = f"{list(combinations(range(self.blocks), len(choice))).index(choice)}L"
+        for block in choice:
+            start, stop = 64 * block // self.blocks, 64 * (block + 1) // self.blocks
+            key = f"shiftleft({key}, {stop - start}) | (shiftrightunsigned(simhash, {start}) & {2 ** (stop - start) - 1}L)"
+        return key
+
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """`(doc_id, text, n_lines, n_removed)` for each row, with repeated lines taken out of `text`.
@@ -82,9 +92,9 @@ def without_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatchin
 
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """`(doc, position, line, length, simhash)` for each line that has words.
+    """`(doc, position, line, simhash)` for each line that has words.
 
-    `line` is a 64-bit hash of the normalised line and `length` its number of characters. The votes
+    `line` is a 64-bit hash of the normalised line. The votes
     for many bits are counted side by side in one long: first those of seven words in 4-bit lanes,
     then those of the line in 16-bit lanes. A line with more distinct words than such a lane can
     count gets several fingerprints, one for each equal stretch of them.
@@ -94,8 +104,8 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
         docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
         .selectExpr("doc_id", "text_hash", r"posexplode_outer(split(text, '\n')) AS (position, raw)")
         .selectExpr("* EXCEPT (raw)", f"{_words('raw')} AS words")
-        .selectExpr("* EXCEPT (words)", "concat_ws(' ', words) AS plain", "array_distinct(words) AS words")
-        .selectExpr("* EXCEPT (plain)", "xxhash64(plain) AS line", "length(plain) AS length", "nvl(size(words), 0) AS size")
+        .selectExpr("* EXCEPT (words)", "xxhash64(words) AS line", "array_distinct(words) AS words")
+        .selectExpr("*", "nvl(size(words), 0) AS size")
         .selectExpr("*", f"explode(IF(size > 0, sequence(0, size - 1, {_WORDS_AT_ONCE}), NULL)) AS start")
         .selectExpr("*", *(f"IF(start + {shift} < size, xxhash64(get(words, start + {shift})), 0L) AS {name}" for shift, name in enumerate(members)))
     )
@@ -103,14 +113,14 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     votes = (F.expr(f"sum(shiftrightunsigned(nibbles{bit % 4}, {bit - bit % 4}) & {_lanes(16, 15)}) AS votes{bit}") for bit in range(16))
     counted = (
         hashed.selectExpr("*", f"bigint(start) * (size DIV {_LANE_WORDS} + 1) DIV size AS stretch", *nibbles)
-        .groupBy("doc_id", "text_hash", "position", "line", "length", "stretch")
+        .groupBy("doc_id", "text_hash", "position", "line", "stretch")
         .agg(F.expr(f"sum(least(size - start, {_WORDS_AT_ONCE})) AS voters"), *votes)
     )
     # With the head start, a lane reaches 2^14 exactly if more than half of the words voted for its bit.
     head_start = f"({2**14 - 1} - nvl(shiftright(voters, 1), 0)) * {_lanes(16)} AS head_start"
     majorities = " | ".join(f"shiftleft(shiftright(head_start + nvl(votes{bit}, 0), 14) & {_lanes(16)}, {bit})" for bit in range(16))
     return counted.selectExpr("*", head_start).selectExpr(
-        "struct(doc_id, text_hash) AS doc", "position", "line", "length", f"{majorities} AS simhash"
+        "struct(doc_id, text_hash) AS doc", "position", "line", f"nvl({majorities}, 0) AS simhash"
     )
 
 
@@ -142,7 +152,7 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """`(doc, removed)`: the positions of the lines that are not the first of their group."""
     occurrences = snapshot(line_fingerprints(docs))
     lines = snapshot(
-        occurrences.df.groupBy("line", "length", "simhash").agg(
+        occurrences.df.groupBy("line", "simhash").agg(
             F.expr("min(struct(doc, position)) AS earliest"), F.expr("count(*) AS copies")
         )
     )
@@ -162,18 +172,29 @@ def _similar_groups(docs: DataFrame, lines: Snapshot, matching: LineMatching) ->
     variants in linear work. The pairs that can still matter have a line outside the bucket's
     largest group, and all of those are compared.
     """
-    keyed = lines.df.selectExpr("* EXCEPT (earliest)", f"explode(array({', '.join(matching.keys())})) AS bucket")
-    shared = snapshot(keyed.groupBy("bucket").count().where("count > 1").select("bucket"))
+    keys = matching.keys()
+    within = " ".join(f"WHEN {number} THEN array({', '.join(own)})" for number, own in enumerate(keys.values()))
+    shared = snapshot(
+        lines.df.groupBy("simhash")
+        .count()
+        .selectExpr("*", f"posexplode(array({', '.join(keys)})) AS (number, short_key)")
+        .repartition(parallelism(docs.sparkSession), "short_key")
+        .selectExpr("short_key", "count", f"explode(CASE number {within} END) AS bucket")
+        .groupBy("short_key", "bucket")
+        .agg(F.expr("sum(count) AS count"))
+        .where("count > 1")
+        .select("bucket")
+    )
+    keyed = lines.df.selectExpr("* EXCEPT (earliest)", f"explode(array({', '.join(chain(*keys.values()))})) AS bucket")
     members = snapshot(lookup(keyed, {"bucket": shared}, "left_semi"))
     texts = _normalised_lines(docs, lines, members)
-    summary = "struct(line, length, simhash)"
 
-    leaders = snapshot(members.df.groupBy("bucket").agg(F.expr(f"max_by({summary}, struct(copies, line)) AS a")))
-    spokes = lookup(members.select("bucket", f"{summary} AS b"), {"bucket": leaders})
-    links = _verified(spokes, texts, matching)
-    groups = connected_groups(links)
+    leader = F.expr("max_by(struct(line, simhash), struct(copies, line)) AS a")
+    leaders = snapshot(members.df.groupBy("bucket").agg(leader, F.expr("count(*) AS crowd")))
+    spokes = lookup(members.select("bucket", "struct(line, simhash) AS b"), {"bucket": leaders})
+    groups = connected_groups(_verified(spokes, texts, matching))
 
-    others = spokes.where("a.line <> b.line").selectExpr("bucket", "b", "b.line AS node")
+    others = spokes.where("crowd > 2 AND a.line <> b.line").selectExpr("bucket", "b", "b.line AS node")
     placed = snapshot(lookup(others, {"node": groups}, "left").selectExpr("bucket", "b", "nvl(component, node) AS part"))
     largest = snapshot(
         placed.df.groupBy("bucket", "part")
@@ -187,7 +208,7 @@ def _similar_groups(docs: DataFrame, lines: Snapshot, matching: LineMatching) ->
     mixed = snapshot(lookup(placed, {"bucket": largest})).df
     outsiders = mixed.where("part <> largest").selectExpr("bucket", "b AS a", "part AS own_part")
     more = _verified(tiled_join(outsiders, mixed, "bucket").where("own_part <> part"), texts, matching)
-    return connected_groups(snapshot(links.df.union(more.df))) if more.rows else groups
+    return with_further_links(groups, more) if more.rows else groups
 
 
 def _normalised_lines(docs: DataFrame, lines: Snapshot, members: Snapshot) -> Snapshot:
@@ -205,16 +226,17 @@ def _normalised_lines(docs: DataFrame, lines: Snapshot, members: Snapshot) -> Sn
 
 def _verified(pairs: DataFrame, texts: Snapshot, matching: LineMatching) -> Snapshot:
     """`(src, dst)` for the pairs of lines `a` and `b` that have the required edit similarity."""
-    allowed = f"int(floor({1 - matching.min_similarity}D * greatest(a.length, b.length) + 1e-9))"
-    close = f"bit_count(a.simhash ^ b.simhash) <= {matching.far_radius} AND abs(a.length - b.length) <= {allowed}"
     candidates = (
-        pairs.where(f"a.line <> b.line AND {close}")
-        .selectExpr("least(a.line, b.line) AS src", "greatest(a.line, b.line) AS dst", f"{allowed} AS allowed")
+        pairs.where(f"a.line <> b.line AND bit_count(a.simhash ^ b.simhash) <= {matching.far_radius}")
+        .selectExpr("least(a.line, b.line) AS src", "greatest(a.line, b.line) AS dst")
         .repartition(parallelism(pairs.sparkSession), "src", "dst")
         .distinct()
     )
     sides = {end: texts.select(f"line AS {end}", f"words AS {name}") for end, name in (("src", "a"), ("dst", "b"))}
-    similar = f"{_piecewise_distance('a', 'b')} <= allowed OR levenshtein(a, b, allowed) >= 0"
+    allowed = f"int(floor({1 - matching.min_similarity}D * greatest(length(a), length(b)) + 1e-9))"
+    similar = f"""CASE WHEN abs(length(a) - length(b)) > {allowed} THEN false
+                       WHEN {_piecewise_distance("a", "b")} <= {allowed} THEN true
+                       ELSE levenshtein(a, b, {allowed}) >= 0 END"""
     return snapshot(lookup(candidates, sides).where(similar).select("src", "dst"))
 
 
