@@ -33,30 +33,35 @@ INDEX_WORDS = Setting("spark.graphsets.indexWords", 2_000_000)
 # BM25's usual saturation and length normalisation.
 _K1, _B = 1.2, 0.75
 
-_HITS = "doc STRUCT<doc_id: BIGINT, text_hash: BIGINT>, item BIGINT, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE"
+_HITS = """doc STRUCT<doc_id: BIGINT, text_hash: BIGINT>, item BIGINT,
+           score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE"""
 
 
 @dataclass(frozen=True)
 class Leak:
     """What counts as a leaked test item.
 
-    Words are compared without case, accents and punctuation. A piece has at most `piece_words`, and is
-    retrieved from `min_score` of its own BM25 score on. The overlap of a question or an answer is
+    Words are compared without case, accents and punctuation. A piece has at most `piece_words`, and
+    is retrieved from `min_score` of its own BM25 score on. The overlap of a question or an answer is
     the share of its words that lie in runs of `run_words` also found in the text; a shorter answer
-    has to be there whole. An item has leaked if both overlaps reach `min_overlap`, or that of the
-    question alone reaches `min_question_overlap`. Items of fewer than `min_item_words` prove
-    nothing and are ignored, and a question that short needs its answer.
+    has to be there whole. A retrieved item has leaked if both overlaps reach `min_overlap`, if that
+    of the question alone reaches `min_question_overlap`, or if the text quotes `quote_words` of it
+    in a row. Items of fewer than `min_item_words` prove nothing and are ignored, and a question that
+    short needs its answer.
     """
 
-    min_score: float = 0.5
+    min_score: float = 0.35
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
     run_words: int = 3
+    quote_words: int = 13
     piece_words: int = 64
     min_item_words: int = 6
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_score < 1 or min(self.run_words, self.piece_words, self.min_item_words) < 1:
+        if not 0 < self.min_score < 1 or min(
+            self.run_words, self.quote_words, self.piece_words, self.min_item_words
+        ) < 1:
             raise ValueError("need 0 < min_score < 1 and positive numbers of words")
 
 
@@ -88,7 +93,9 @@ def without_contaminated(docs: DataFrame, items: DataFrame, leak: Leak = Leak())
 
 def _contaminated(docs: DataFrame, items: DataFrame, leak: Leak) -> Snapshot:
     found = _matches(docs, items, leak).groupBy("doc")
-    return snapshot(found.agg(F.expr("sort_array(collect_list(item_id)) AS item_ids"), F.expr("max(score) AS best_score")))
+    return snapshot(
+        found.agg(F.expr("sort_array(collect_list(item_id)) AS item_ids"), F.expr("max(score) AS best_score"))
+    )
 
 
 def _matches(docs: DataFrame, items: DataFrame, leak: Leak) -> DataFrame:
@@ -119,16 +126,23 @@ def _catalogue(items: DataFrame, leak: Leak) -> Snapshot:
     Items are numbered by the words before them in order of length, which keeps block maxima tight.
     """
     if {"question", "answer"} <= set(items.columns):
-        parts = items.select("item_id", _word_hashes("question").alias("question"), _word_hashes("answer").alias("answer"))
+        parts = items.select(
+            "item_id", _word_hashes("question").alias("question"), _word_hashes("answer").alias("answer")
+        )
         split = parts.selectExpr("item_id", "concat(question, answer) AS words", "size(question) AS asked")
     else:
-        split = items.select("item_id", _word_hashes("text").alias("words")).selectExpr("*", "size(words) - size(words) DIV 4 AS asked")
+        split = (
+            items.select("item_id", _word_hashes("text").alias("words"))
+            .selectExpr("*", "size(words) - size(words) DIV 4 AS asked")
+        )
     distinct = (
         split.groupBy("words", "asked")
         .agg(F.expr("min(item_id) AS item_id"))
         .selectExpr("*", "size(words) AS length", "xxhash64(words, asked) AS digest")
     )
-    placed = with_offset(snapshot(distinct).df.where(f"length >= {leak.min_item_words}"), ["length", "digest"], length="length")
+    placed = with_offset(
+        snapshot(distinct).df.where(f"length >= {leak.min_item_words}"), ["length", "digest"], length="length"
+    )
     return snapshot(
         placed.selectExpr(
             "offset AS item",
@@ -149,11 +163,15 @@ def _postings(catalogue: Snapshot, leak: Leak) -> DataFrame:
     pieces = catalogue.metrics["all_pieces"]
     mean_length = catalogue.metrics["all_words"] / pieces
     counts = snapshot(
-        catalogue.df.selectExpr("shard", "item", "pieces", "size(words) AS length", "posexplode(words) AS (position, term)")
+        catalogue.df.selectExpr(
+            "shard", "item", "pieces", "size(words) AS length", "posexplode(words) AS (position, term)"
+        )
         .groupBy("shard", "item", F.expr("bigint(position) * pieces DIV length AS piece"), "term")
         .agg(F.expr("count(*) AS tf"))
     )
-    rarity = snapshot(counts.df.groupBy("term").agg(F.expr(f"ln(1 + ({pieces} - count(*) + 0.5D) / (count(*) + 0.5D)) AS idf")))
+    rarity = snapshot(
+        counts.df.groupBy("term").agg(F.expr(f"ln(1 + ({pieces} - count(*) + 0.5D) / (count(*) + 0.5D)) AS idf"))
+    )
     in_piece = "OVER (PARTITION BY item, piece)"
     weight = f"idf * tf * {_K1 + 1}D / (tf + {_K1}D * ({1 - _B}D + {_B}D * sum(tf) {in_piece} / {mean_length}D))"
     weighted = lookup(counts, {"term": rarity}).selectExpr("shard", "item", "piece", "term", f"{weight} AS weight")
@@ -162,7 +180,13 @@ def _postings(catalogue: Snapshot, leak: Leak) -> DataFrame:
 
 def _search(texts: DataFrame, catalogue: DataFrame, postings: DataFrame, leak: Leak) -> DataFrame:
     """The verified hits of all passages in one shard of the index."""
-    items = catalogue.select("item", "asked", "pieces", "words").toArrow().sort_by("item").combine_chunks().to_batches()[0]
+    items = (
+        catalogue.select("item", "asked", "pieces", "words")
+        .toArrow()
+        .sort_by("item")
+        .combine_chunks()
+        .to_batches()[0]
+    )
     numbers, pieces = items["item"].to_numpy(), items["pieces"].to_numpy()
     item, piece, term, impact = (column.to_numpy() for column in postings.drop("shard").toArrow().columns)
     index = BlockMaxIndex(term, offsets_of(pieces)[np.searchsorted(numbers, item)] + piece, impact)
@@ -186,7 +210,10 @@ def _search(texts: DataFrame, catalogue: DataFrame, postings: DataFrame, leak: L
                     hits.append((row, numbers[place], min(round(score, 9), 1.0), *overlaps))
             if hits:
                 hit_rows, *fields = map(np.array, zip(*hits))
-                yield pa.record_batch([batch["doc"].take(hit_rows), *fields], ["doc", "item", "score", "question_overlap", "answer_overlap"])
+                yield pa.record_batch(
+                    [batch["doc"].take(hit_rows), *fields],
+                    ["doc", "item", "score", "question_overlap", "answer_overlap"],
+                )
 
     return texts.mapInArrow(search, _HITS)
 
@@ -202,16 +229,25 @@ def _distinct_terms(terms: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
 
 def _verified(item: np.ndarray, asked: int, text: np.ndarray, leak: Leak) -> tuple[float, float] | None:
     """The overlaps of question and answer with the text if they make a leak. An absent part overlaps fully."""
-    covered = _covered(item, text, leak.run_words)
-    question, answer = (
-        float((covered[part] | _covered(item[part], text, leak.run_words)).mean()) if len(item[part]) else 1.0
-        for part in (slice(asked), slice(asked, None))
-    )
+    found = _found_runs(item, text, leak.run_words)
+    if not found.any():
+        return None
+    covered = np.convolve(found, np.ones(len(item) - len(found) + 1)) > 0
+
+    def overlap(part: slice) -> float:
+        words = item[part]
+        if len(words) >= leak.run_words:
+            return float(covered[part].mean())
+        return float(not len(words) or _found_runs(words, text, leak.run_words)[0])
+
+    question, answer = overlap(slice(asked)), overlap(slice(asked, None))
     question_suffices = question >= leak.min_question_overlap and asked >= leak.min_item_words
-    return (question, answer) if question_suffices or min(question, answer) >= leak.min_overlap else None
+    is_quoted = covered.sum() >= leak.quote_words and _found_runs(item, text, leak.quote_words).any()
+    return (question, answer) if question_suffices or is_quoted or min(question, answer) >= leak.min_overlap else None
 
 
-def _covered(words: np.ndarray, text: np.ndarray, run: int) -> np.ndarray:
+def _found_runs(words: np.ndarray, text: np.ndarray, run: int) -> np.ndarray:
+    """For each `run` consecutive words, or for all together if they are fewer, whether the text has them."""
     run = min(run, len(words))
     in_text = set(ngrams(text, run).tolist())
-    return np.convolve([gram in in_text for gram in ngrams(words, run).tolist()], np.ones(run)) > 0
+    return np.array([gram in in_text for gram in ngrams(words, run).tolist()])

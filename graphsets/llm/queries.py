@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from graphsets.sources import folders
 
 STANDARD_MIX = mixing.Mix(weights=(3, 1, 2), budget=1.5, max_copies=2)
 
+_WORDS_CTE = rf"""worded AS (
+  SELECT doc_id, regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
+  FROM documents)"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet`, in enough partitions for heavy work on each row."""
@@ -24,7 +31,9 @@ def held_out(folds: int) -> Column:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the items of `benchmark` that it holds."""
-    return decontamination.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return decontamination.contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +59,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+UNIGRAM_SCORES_SQL = f"""
+WITH {_WORDS_CTE},
+tokens AS (SELECT doc_id, unnest(list_append(words, ' end')) AS token FROM worded),
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT list_contains($held_out, doc_id) GROUP BY token)
+SELECT doc_id, count(*) AS n_tokens, count(seen) AS n_known, (SELECT sum(seen) FROM counts) AS train_tokens,
+       sum(log10((coalesce(seen, 0) + 1) / (SELECT sum(seen + 1) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id"""
+"""The columns of `language_model_scores` that SQL can state, given the list of held-out ids."""
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier one, exactly or nearly."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
@@ -70,6 +89,23 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
+WITH RECURSIVE {_WORDS_CTE},
+shingles AS MATERIALIZED (
+  SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
+  FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS start FROM worded WHERE len(words) > 0)),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+overlaps_of AS (
+  SELECT a.doc_id AS id_a, b.doc_id AS id_b, count(*) AS shared
+  FROM shingles a JOIN shingles b USING (shingle) GROUP BY id_a, id_b),
+links AS MATERIALIZED (
+  SELECT id_a, id_b FROM overlaps_of JOIN sizes a ON a.doc_id = id_a JOIN sizes b ON b.doc_id = id_b
+  WHERE 100 * shared >= 80 * (a.size + b.size - shared)),
+reached AS (SELECT doc_id, doc_id AS other FROM sizes UNION SELECT doc_id, id_b FROM reached JOIN links ON other = id_a)
+SELECT doc_id, size AS n_shingles, min(other) AS component_id, count(*) AS component_size
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that `STANDARD_MIX` takes from every document."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), STANDARD_MIX)

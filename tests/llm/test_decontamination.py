@@ -25,9 +25,16 @@ def test_items_are_found_wherever_they_stand(spark, index_words):
         (1, texts[4].title().replace(" ", ",\n"), [4]),
         (2, around(edited(texts[20], 0, 3), 0), [20]),
         (3, around(texts[5], 1, 60_000, 0) + " " + texts[6], [5, 6]),
+        (4, around(" ".join(texts[14].split()[3:16]), 3), [14]),
         *[(None, texts[7], [7])] * 2,
     ]
-    clean = [(1, prose(1, 500)), (5, None), (6, ""), (7, " ".join(reversed(texts[20].split()))), (8, around(texts[1][:60], 2))]
+    clean = [
+        (1, prose(1, 500)),
+        (5, None),
+        (6, ""),
+        (7, " ".join(reversed(texts[20].split()))),
+        (8, around(texts[1][:60], 2)),
+    ]
     with settings(spark, {"spark.graphsets.indexWords": str(index_words)}):
         found = contamination(documents(spark, [row[:2] for row in planted] + clean), items)
     expected = [(key, True, len(ids), ids) for key, _, ids in planted] + [(key, False, 0, []) for key, _ in clean]
@@ -36,15 +43,28 @@ def test_items_are_found_wherever_they_stand(spark, index_words):
 
 def test_question_and_answer_are_verified_apart_and_scores_are_bm25(spark):
     # Made-up test items.
-    parts = [("which of the seven moons of the planet zorb has rings", "The third"), ("who of them won", "nobody at all did")]
-    items = frame(spark, [(f"q{number}", *part) for number, part in enumerate(parts)], "item_id STRING, question STRING, answer STRING")
-    texts = ["which of the seven moons of a star? It is the third", "which of the seven moons of a star or planet zorb", parts[0][0], "who of them won did all"]
+    parts = [
+        ("which of the seven moons of the planet zorb has rings", "The third"), ("who of them won", "nobody at all did")
+    ]
+    items = frame(
+        spark,
+        [(f"q{number}", *part) for number, part in enumerate(parts)],
+        "item_id STRING, question STRING, answer STRING",
+    )
+    texts = [
+        "which of the seven moons of a star? It is the third",
+        "which of the seven moons of a star or planet zorb",
+        parts[0][0],
+        "who of them won did all",
+    ]
 
     words = [Counter(" ".join(part).lower().split()) for part in parts]
     weights = {}
     for word, count in words[0].items():
         holders = sum(word in item for item in words)
-        weights[word] = math.log(1 + (2.5 - holders) / (holders + 0.5)) * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * 13 / 10.5))
+        weights[word] = math.log(1 + (2.5 - holders) / (holders + 0.5)) * count * 2.2 / (
+            count + 1.2 * (0.25 + 0.75 * 13 / 10.5)
+        )
     scores = [sum(weights.get(word, 0) for word in set(text.split())) / sum(weights.values()) for text in texts]
     found = leaked_items(documents(spark, enumerate(texts)), items, Leak(min_score=0.3)).orderBy("doc_id").collect()
     assert [(*row[:2], *row[3:]) for row in found] == [(0, "q0", 6 / 11, 1.0), (2, "q0", 1.0, 0.0)]
