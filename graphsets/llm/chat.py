@@ -63,7 +63,8 @@ class Template:
             raise ValueError("escape must be one character other than a digit or a semicolon")
         for first, second in product(self.controls, repeat=2):
             overlap = any(first.endswith(second[:length]) for length in range(1, len(second)))
-            if not first or first[0] in "0123456789;" or self.escape in first or overlap or first != second and first in second:
+            like_a_code = not first or first[0] in "0123456789;" or self.escape in first
+            if like_a_code or overlap or (first != second and first in second):
                 raise ValueError(f"the markers {first!r} and {second!r} could be misread")
 
     @property
@@ -159,7 +160,9 @@ def unescaped(text: Column, template: Template = INSTRUCT) -> Column:
 
 
 def _codes(template: Template) -> list[tuple[str, str]]:
-    return [(plain, f"{template.escape}{number};") for number, plain in enumerate([template.escape, *template.controls])]
+    return [
+        (plain, f"{template.escape}{number};") for number, plain in enumerate([template.escape, *template.controls])
+    ]
 
 
 def _segments(role: Column, text: Column, template: Template) -> Column:
@@ -192,11 +195,18 @@ def _verdicts(parts: DataFrame, template: Template) -> DataFrame:
 
     def read_part(before: Column, outcomes: Column) -> Column:
         outcome = F.get(outcomes, before["state"])
-        return F.when(before["state"] == _REJECTED, before).otherwise(run(outcome["state"], before["accepted"] + outcome["accepted"]))
+        return (
+            F.when(before["state"] == _REJECTED, before)
+            .otherwise(run(outcome["state"], before["accepted"] + outcome["accepted"]))
+        )
 
-    outcomes = F.transform(F.lit(list(numbers.values())), lambda state: F.aggregate("roles", run(state, F.lit(0)), read_role))
+    outcomes = F.transform(
+        F.lit(list(numbers.values())), lambda state: F.aggregate("roles", run(state, F.lit(0)), read_role)
+    )
     chained = (
-        parts.select("conversation", F.size("roles").alias("size"), F.struct("part", outcomes.alias("outcomes")).alias("step"))
+        parts.select(
+            "conversation", F.size("roles").alias("size"), F.struct("part", outcomes.alias("outcomes")).alias("step")
+        )
         .groupBy("conversation")
         .agg(F.sum("size").alias("n_turns"), F.sort_array(F.collect_list("step")).alias("steps"))
         .withColumn("last", F.aggregate("steps.outcomes", run(F.lit(0), F.lit(0)), read_part))

@@ -26,10 +26,16 @@ def connected_groups(links: Snapshot) -> Snapshot:
     levels: list[Snapshot] = []
     while links.rows > LAST_LINKS(links.df.sparkSession):
         choices = links.df.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, place)")
-        moves = snapshot(choices.groupBy("node").agg(F.expr(f"min_by(place, xxhash64({len(levels) // 2}, place)) AS component")))
-        moved = lookup(links, {end: moves.select(f"node AS {end}", f"component AS new_{end}") for end in ("src", "dst")})
+        moves = snapshot(
+            choices.groupBy("node").agg(F.expr(f"min_by(place, xxhash64({len(levels) // 2}, place)) AS component"))
+        )
+        moved = lookup(
+            links, {end: moves.select(f"node AS {end}", f"component AS new_{end}") for end in ("src", "dst")}
+        )
         between = moved.where("new_src <> new_dst")
-        links = snapshot(between.selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst").distinct())
+        links = snapshot(
+            between.selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst").distinct()
+        )
         levels.append(moves)
     groups = snapshot(_few_links_merged(links.df)) if links.rows or not levels else levels.pop()
     return _merged(levels[0].df, *levels[1:], groups) if levels else groups
@@ -38,7 +44,9 @@ def connected_groups(links: Snapshot) -> Snapshot:
 def with_further_links(groups: Snapshot, links: Snapshot) -> Snapshot:
     """The `connected_groups` of earlier links together with some more."""
     ends = lookup(links.df.selectExpr("explode(array(src, dst)) AS node"), {"node": groups}, "left_anti")
-    moved = lookup(links, {end: groups.select(f"node AS {end}", f"component AS new_{end}") for end in ("src", "dst")}, "left")
+    moved = lookup(
+        links, {end: groups.select(f"node AS {end}", f"component AS new_{end}") for end in ("src", "dst")}, "left"
+    )
     between = snapshot(moved.selectExpr("nvl(new_src, src) AS src", "nvl(new_dst, dst) AS dst").distinct())
     return _merged(groups.df.union(ends.distinct().select("node", "node")), connected_groups(between))
 

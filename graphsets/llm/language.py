@@ -129,7 +129,9 @@ def _prediction(model: LanguageModel, min_lead: float) -> Column:
         # Two leading columns of zeros stand in where there is no winner or no runner-up.
         confidences = np.pad(confidences, ((0, 0), (2, 0)))
         second, best = np.sort(confidences, axis=1)[:, -2:].T
-        columns = [pa.array(names[confidences.argmax(axis=1)], pa.string()), best, (best > 0) & (best - second < min_lead)]
+        columns = [
+            pa.array(names[confidences.argmax(axis=1)], pa.string()), best, (best > 0) & (best - second < min_lead)
+        ]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "ambiguous"])
 
     return predict("text", F.expr(_HAS_LETTER))
@@ -140,7 +142,9 @@ def _features(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
     Case, ASCII digits and ASCII punctuation are ignored. Feature 0 stands for no n-gram.
     """
-    data, offsets = text_bytes(pc.binary_join_element_wise("   ", pc.utf8_lower(texts).cast(pa.string()).fill_null(""), " ", ""))
+    data, offsets = text_bytes(
+        pc.binary_join_element_wise("   ", pc.utf8_lower(texts).cast(pa.string()).fill_null(""), " ", "")
+    )
     letters = np.concatenate([np.full(3, 32, np.uint8), _LETTERS_ONLY[data]])
     last_four = np.ndarray(len(data), "<u4", letters, strides=(1,)).copy()
     in_word = (letters[3:] != 32) | (letters[2:-1] != 32)

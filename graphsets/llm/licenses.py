@@ -57,7 +57,9 @@ class Scan:
     @property
     def bands(self) -> int:
         """The least `b` with `1 - (1 - window_similarity ** rows_per_band) ** b >= collision_probability`."""
-        return math.ceil(math.log1p(-self.collision_probability) / math.log1p(-(self.window_similarity**self.rows_per_band)))
+        return math.ceil(
+            math.log1p(-self.collision_probability) / math.log1p(-(self.window_similarity**self.rows_per_band))
+        )
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -98,7 +100,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, scan: Scan = Scan()) ->
 
 
 def _with_shingles(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its `shingles` in order. The generators keep Spark from inlining, and so repeating, the work."""
+    """Replace `text` by its `shingles` in order. As generators, the steps are never inlined and so repeated."""
     words = r"regexp_extract_all(lower(nvl(text, '')), '[\\p{L}\\p{N}]+', 0)"
     shingle = ", ".join(f"words[place + {shift}]" for shift in range(_SHINGLE_WORDS))
     shingles = f"transform(array_repeat(0, size(words) - {_SHINGLE_WORDS - 1}), (unused, place) -> xxhash64({shingle}))"
@@ -115,10 +117,19 @@ def _band_keys(rows: DataFrame, stride: int, scan: Scan) -> DataFrame:
         for row in range(scan.rows_per_band)
     )
     return (
-        rows.selectExpr("*", f"explode(IF(size(shingles) > 0, sequence(0, size(shingles) - 1, {stride}), NULL)) AS start")
-        .selectExpr("*", *(f"nvl(get(shingles, start + {shift}), 0) AS {member}" for shift, member in enumerate(members)))
+        rows.selectExpr(
+            "*", f"explode(IF(size(shingles) > 0, sequence(0, size(shingles) - 1, {stride}), NULL)) AS start"
+        )
+        .selectExpr(
+            "*", *(f"nvl(get(shingles, start + {shift}), 0) AS {member}" for shift, member in enumerate(members))
+        )
         .selectExpr("*", f"explode(sequence({-stride}, {scan.bands - 1})) AS band")
-        .selectExpr(*rows.columns, "start", "band", f"IF(band < 0, nvl(get(shingles, start - band - 1), 0), xxhash64({', '.join(minima)})) AS key")
+        .selectExpr(
+            *rows.columns,
+            "start",
+            "band",
+            f"IF(band < 0, nvl(get(shingles, start - band - 1), 0), xxhash64({', '.join(minima)})) AS key",
+        )
     )
 
 
@@ -127,7 +138,11 @@ def _catalogue(templates: DataFrame) -> Snapshot:
     usable = _with_shingles(templates.select("license", "text").dropna()).where("size(shingles) > 0").distinct()
     sized = snapshot(usable.selectExpr("*", "size(shingles) AS length", "xxhash64(shingles) AS digest")).df
     numbered = with_offset(sized, ["license", "digest"], length="length").selectExpr(
-        "offset AS template", "license", "shingles", "length", f"offset DIV {TEMPLATE_SHINGLES(templates.sparkSession)} AS shard"
+        "offset AS template",
+        "license",
+        "shingles",
+        "length",
+        f"offset DIV {TEMPLATE_SHINGLES(templates.sparkSession)} AS shard",
     )
     return snapshot(numbered, shards="collect_set(shard)")
 
@@ -179,5 +194,8 @@ def _matches(docs: DataFrame, templates: DataFrame, scan: Scan) -> DataFrame:
         .agg(F.expr("every(closest) AS stands"))
         .where("stands")
         .groupBy("doc", "license")
-        .agg(F.expr("max(containment) AS containment"), F.expr("min(struct(-containment, first_word)).first_word AS first_word"))
+        .agg(
+            F.expr("max(containment) AS containment"),
+            F.expr("min(struct(-containment, first_word)).first_word AS first_word"),
+        )
     )

@@ -68,7 +68,8 @@ class LineMatching:
         key = f"{list(combinations(range(self.blocks), len(choice))).index(choice)}L"
         for block in choice:
             start, stop = 64 * block // self.blocks, 64 * (block + 1) // self.blocks
-            key = f"shiftleft({key}, {stop - start}) | (shiftrightunsigned(simhash, {start}) & {2 ** (stop - start) - 1}L)"
+            bits = f"shiftrightunsigned(simhash, {start}) & {2 ** (stop - start) - 1}L"
+            key = f"shiftleft({key}, {stop - start}) | ({bits})"
         return key
 
 
@@ -107,10 +108,22 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (words)", "xxhash64(words) AS line", "array_distinct(words) AS words")
         .selectExpr("*", "nvl(size(words), 0) AS size")
         .selectExpr("*", f"explode(IF(size > 0, sequence(0, size - 1, {_WORDS_AT_ONCE}), NULL)) AS start")
-        .selectExpr("*", *(f"IF(start + {shift} < size, xxhash64(get(words, start + {shift})), 0L) AS {name}" for shift, name in enumerate(members)))
+        .selectExpr(
+            "*",
+            *(
+                f"IF(start + {shift} < size, xxhash64(get(words, start + {shift})), 0L) AS {name}"
+                for shift, name in enumerate(members)
+            ),
+        )
+    )
+    nibbles = (
+        " + ".join(f"(shiftrightunsigned({name}, {bit}) & {_lanes(4)})" for name in members) + f" AS nibbles{bit}"
+        for bit in range(4)
+    )
+    votes = (
+        F.expr(f"sum(shiftrightunsigned(nibbles{bit % 4}, {bit - bit % 4}) & {_lanes(16, 15)}) AS votes{bit}")
+        for bit in range(16)
     )
-    nibbles = (" + ".join(f"(shiftrightunsigned({name}, {bit}) & {_lanes(4)})" for name in members) + f" AS nibbles{bit}" for bit in range(4))
-    votes = (F.expr(f"sum(shiftrightunsigned(nibbles{bit % 4}, {bit - bit % 4}) & {_lanes(16, 15)}) AS votes{bit}") for bit in range(16))
     counted = (
         hashed.selectExpr("*", f"bigint(start) * (size DIV {_LANE_WORDS} + 1) DIV size AS stretch", *nibbles)
         .groupBy("doc_id", "text_hash", "position", "line", "stretch")
@@ -118,7 +131,9 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     )
     # With the head start, a lane reaches 2^14 exactly if more than half of the words voted for its bit.
     head_start = f"({2**14 - 1} - nvl(shiftright(voters, 1), 0)) * {_lanes(16)} AS head_start"
-    majorities = " | ".join(f"shiftleft(shiftright(head_start + nvl(votes{bit}, 0), 14) & {_lanes(16)}, {bit})" for bit in range(16))
+    majorities = " | ".join(
+        f"shiftleft(shiftright(head_start + nvl(votes{bit}, 0), 14) & {_lanes(16)}, {bit})" for bit in range(16)
+    )
     return counted.selectExpr("*", head_start).selectExpr(
         "struct(doc_id, text_hash) AS doc", "position", "line", f"nvl({majorities}, 0) AS simhash"
     )
@@ -195,7 +210,9 @@ def _similar_groups(docs: DataFrame, lines: Snapshot, matching: LineMatching) ->
     groups = connected_groups(_verified(spokes, texts, matching))
 
     others = spokes.where("crowd > 2 AND a.line <> b.line").selectExpr("bucket", "b", "b.line AS node")
-    placed = snapshot(lookup(others, {"node": groups}, "left").selectExpr("bucket", "b", "nvl(component, node) AS part"))
+    placed = snapshot(
+        lookup(others, {"node": groups}, "left").selectExpr("bucket", "b", "nvl(component, node) AS part")
+    )
     largest = snapshot(
         placed.df.groupBy("bucket", "part")
         .count()
@@ -214,7 +231,9 @@ def _similar_groups(docs: DataFrame, lines: Snapshot, matching: LineMatching) ->
 def _normalised_lines(docs: DataFrame, lines: Snapshot, members: Snapshot) -> Snapshot:
     """`(line, words)` for the lines in `members`, read from where they first occur."""
     wanted = lookup(lines, {"line": snapshot(members.df.select("line").distinct())}, "left_semi")
-    places = snapshot(wanted.groupBy("earliest.doc").agg(F.expr("collect_list(struct(earliest.position, line)) AS places")))
+    places = snapshot(
+        wanted.groupBy("earliest.doc").agg(F.expr("collect_list(struct(earliest.position, line)) AS places"))
+    )
     return snapshot(
         lookup(docs.selectExpr(DOCUMENT, "text"), {"doc": places})
         .selectExpr(r"split(text, '\n') AS lines", "places")
@@ -250,8 +269,8 @@ def _piecewise_distance(a: str, b: str) -> str:
     def distance(first: str, second: str) -> str:
         return f"IF({first} = {second}, 0, levenshtein({first}, {second}))"
 
-    skip = "(cut - done.at_a) DIV 2"
-    found = f"nullif(locate(substr({a}, cut, {_LANDMARK_CHARS}), substr({b}, done.at_b, 3 * (cut - done.at_a)), int({skip})), 0) - 1"
+    landmark, nearby = f"substr({a}, cut, {_LANDMARK_CHARS})", f"substr({b}, done.at_b, 3 * (cut - done.at_a))"
+    found = f"nullif(locate({landmark}, {nearby}, int((cut - done.at_a) DIV 2)), 0) - 1"
     piece = distance(f"substr({a}, done.at_a, cut - done.at_a)", f"substr({b}, done.at_b, taken)")
     advanced = f"IF(taken IS NULL, done, struct(cut AS at_a, done.at_b + taken AS at_b, done.cost + {piece} AS cost))"
     return f"""aggregate(

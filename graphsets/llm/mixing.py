@@ -92,7 +92,9 @@ def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
         lookup(units, {"stratum": targets})
         .selectExpr("*", "explode(sequence(1L, deliveries)) AS delivery")
         .selectExpr("*", f"{uniform} AS u", "least(nvl(try_divide(remainder * priority, priority_mass), 0), 1) AS p")
-        .selectExpr("stratum", "doc", "delivery", "size", "nvl(try_divide(u * (1 - p), (1 - u) * p), double('inf')) AS rank")
+        .selectExpr(
+            "stratum", "doc", "delivery", "size", "nvl(try_divide(u * (1 - p), (1 - u) * p), double('inf')) AS rank"
+        )
     )
     queued = with_offset(ranked, order=["rank", "doc", "delivery"], within=["stratum"], length="size")
     return lookup(queued, {"stratum": targets}).selectExpr(

@@ -69,7 +69,9 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     if all those ids are. `component_size` counts rows, repeated ones too. Rows that share an id
     link by their texts like any others.
     """
-    return _grouped(docs, likeness).df.selectExpr("doc.doc_id", "n_shingles", "keeper.doc_id AS component_id", "component_size")
+    return _grouped(docs, likeness).df.selectExpr(
+        "doc.doc_id", "n_shingles", "keeper.doc_id AS component_id", "component_size"
+    )
 
 
 def without_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -98,7 +100,9 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> Snapshot:
         sets = _token_sets(docs, texts, likeness)
         groups = connected_groups(_links(sets, likeness.percent, spanning=True))
         sized = snapshot(lookup(sets.select("node", "size"), {"node": groups}, "left"))
-        placed = snapshot(lookup(texts, {"node": sized}).selectExpr("content", "size", "nvl(component, node) AS component"))
+        placed = snapshot(
+            lookup(texts, {"node": sized}).selectExpr("content", "size", "nvl(component, node) AS component")
+        )
         members = snapshot(lookup(rows, {"content": placed}, "left").select("doc", "size", "component"))
         linkable = members.where("component IS NOT NULL")
         keeper = F.expr("min_by(doc, struct(doc.doc_id IS NULL, doc)) AS keeper")
@@ -122,7 +126,9 @@ def _distinct_texts(docs: DataFrame) -> tuple[Snapshot, Snapshot]:
         .groupBy("content", "bytes")
         .agg(F.expr("min(struct(doc.doc_id IS NULL, doc, deliveries)) AS earliest"))
     )
-    texts = firsts.selectExpr("content", "bytes", "earliest.doc", "earliest.deliveries", "monotonically_increasing_id() AS node")
+    texts = firsts.selectExpr(
+        "content", "bytes", "earliest.doc", "earliest.deliveries", "monotonically_increasing_id() AS node"
+    )
     return rows, snapshot(texts, text_bytes="nvl(sum(bytes), 0)")
 
 
@@ -151,7 +157,13 @@ def _hot_shingles(texts: DataFrame, length: int) -> np.ndarray:
         for batch in slices(batches):
             yield pa.record_batch({"shingle": _shingles(batch["text"], length)[0]})
 
-    counted = texts.select("text").sample(fraction, seed=1).mapInArrow(explode, "shingle BIGINT").groupBy("shingle").count()
+    counted = (
+        texts.select("text")
+        .sample(fraction, seed=1)
+        .mapInArrow(explode, "shingle BIGINT")
+        .groupBy("shingle")
+        .count()
+    )
     crowded = counted.where(F.col("count") > fraction * HOT_KEY_ROWS(texts.sparkSession)).orderBy(F.desc("count"))
     return np.array([row.shingle for row in crowded.take(MAX_CROWDED_KEYS)], np.int64)
 
@@ -162,7 +174,10 @@ def _token_sets(docs: DataFrame, distinct: Snapshot, likeness: Likeness) -> Snap
     Tokens run from rare to common, and a set that can have no link has none. `reaches` has an entry
     for each token of the prefix: the weight of that token and all later ones.
     """
-    texts = chosen_rows(docs.select("doc_id", "text"), distinct.select("doc", "deliveries", "node")).select("node", "row.text")
+    texts = (
+        chosen_rows(docs.select("doc_id", "text"), distinct.select("doc", "deliveries", "node"))
+        .select("node", "row.text")
+    )
     shards = max(parallelism(docs.sparkSession), distinct.metrics["text_bytes"] // _TEXT_BYTES_PER_SHARD)
     hot = _hot_shingles(texts, likeness.words)
 
@@ -175,7 +190,9 @@ def _token_sets(docs: DataFrame, distinct: Snapshot, likeness: Likeness) -> Snap
             is_hot = hot_index.get_indexer(shingles) >= 0
             yield packed.deal(np.stack([shingles[~is_hot], nodes[rows[~is_hot]]]), 1, shards, _POSTINGS)
             known = [(nodes[sizes > 0], 0, _SIZE, sizes[sizes > 0]), (nodes[rows[is_hot]], shingles[is_hot], _HOT, 1)]
-            yield packed.deal(np.hstack([np.stack(np.broadcast_arrays(*fields)) for fields in known]), 1, shards, _TOKENS)
+            yield packed.deal(
+                np.hstack([np.stack(np.broadcast_arrays(*fields)) for fields in known]), 1, shards, _TOKENS
+            )
 
     def count(shard: int, pieces: packed.Pieces) -> Iterator[pa.RecordBatch]:
         for kind, same in groupby(pieces, itemgetter(0)):
@@ -218,7 +235,13 @@ def _ordered_sets(records: np.ndarray, percent: int) -> pa.RecordBatch:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), values[kept])
 
     linkable = is_token & suffices[heads][sets]
-    columns = [nodes[heads], weights[heads], lists(tokens, linkable), lists(weights, linkable), lists(reaches, is_token & suffices)]
+    columns = [
+        nodes[heads],
+        weights[heads],
+        lists(tokens, linkable),
+        lists(weights, linkable),
+        lists(reaches, is_token & suffices),
+    ]
     return pa.record_batch(columns, ["node", "size", "tokens", "weights", "reaches"])
 
 
@@ -249,10 +272,16 @@ def _tile_pairs(members: Snapshot, percent: int, tile_rows: int) -> DataFrame:
     own, so it gets separate tiles, and a pair of tiles is pruned by its sizes and reaches.
     """
     parts = members.df.groupBy("block", "part").count().groupBy("block")
-    blocks = snapshot(parts.agg(F.expr("max_by(part, count) AS largest"), F.expr("max(count) AS inner"), F.expr("sum(count) AS total")))
+    blocks = snapshot(
+        parts.agg(
+            F.expr("max_by(part, count) AS largest"), F.expr("max(count) AS inner"), F.expr("sum(count) AS total")
+        )
+    )
     tile = f"pmod(xxhash64(node), ceil(IF(part = largest, inner, total - inner) / {tile_rows}))"
     tiled = snapshot(
-        lookup(members, {"block": blocks.where("total > inner")}).selectExpr("*", f"IF(part = largest, -1 - {tile}, {tile}) AS tile")
+        lookup(members, {"block": blocks.where("total > inner")}).selectExpr(
+            "*", f"IF(part = largest, -1 - {tile}, {tile}) AS tile"
+        )
     )
     bounds = F.expr("struct(tile, min(size) AS least, max(size) AS most, max(reach) AS reach) AS b")
     tiles = snapshot(tiled.df.groupBy("block", "tile").agg(bounds)).df
@@ -260,8 +289,13 @@ def _tile_pairs(members: Snapshot, percent: int, tile_rows: int) -> DataFrame:
         f"b.tile <= a.tile AND 100 * a.most >= {percent} * b.least AND 100 * b.most >= {percent} * a.least"
         f" AND {100 + percent} * least(a.reach, b.reach) >= {percent} * (a.least + b.least)"
     )
-    pairs = tiled_join(tiles.where("tile >= 0").selectExpr("block", "b AS a"), tiles.drop("tile"), "block").where(possible)
-    sides = pairs.selectExpr("block", "xxhash64(block, a, b) AS unit", "posexplode(array_distinct(array(a.tile, b.tile))) AS (side, tile)")
+    pairs = (
+        tiled_join(tiles.where("tile >= 0").selectExpr("block", "b AS a"), tiles.drop("tile"), "block")
+        .where(possible)
+    )
+    sides = pairs.selectExpr(
+        "block", "xxhash64(block, a, b) AS unit", "posexplode(array_distinct(array(a.tile, b.tile))) AS (side, tile)"
+    )
     keyed = "struct(block, tile) AS place"
     return tiled_join(tiled.df.selectExpr("*", keyed), sides.selectExpr(keyed, "unit", "side = 1 AS on_right"), "place")
 

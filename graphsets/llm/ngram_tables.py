@@ -48,7 +48,11 @@ class NgramTable:
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (pa.record_batch(list(records), ["count", "entries"]) for _, _, records in packed.pieces_of(batches))
 
-        counts = self.saved.df.where(f"kind = {_HISTOGRAM}").hint("rebalance").mapInArrow(unpack, "count BIGINT, entries BIGINT")
+        counts = (
+            self.saved.df.where(f"kind = {_HISTOGRAM}")
+            .hint("rebalance")
+            .mapInArrow(unpack, "count BIGINT, entries BIGINT")
+        )
         bins = counts.groupBy(F.least("count", F.lit(top + 1))).agg(F.sum("entries"), F.expr("sum(count * entries)"))
         entries, total = np.zeros(top + 2, np.int64), 0
         for count, number, mass in bins.collect():
@@ -115,7 +119,9 @@ def resolve(
             for table, records in asked:
                 if table != RESULT and records.size:
                     found, fields = at_hand(table).find(records[: widths[table]])
-                    yield from unanswered(then(table, records.compress(found, 1), found[found], fields.compress(found, 1)))
+                    yield from unanswered(
+                        then(table, records.compress(found, 1), found[found], fields.compress(found, 1))
+                    )
                     records = records.compress(~found, 1)
                 yield table, records
 

@@ -89,7 +89,11 @@ def per_shard(
         for shard, pieces in groupby(pieces_of(batches), itemgetter(0)):
             yield from work(shard, (piece[1:] for piece in pieces))
 
-    return rows.repartitionById(shards, rows.shard.cast("int")).sortWithinPartitions("shard", "kind").mapInArrow(run, schema)
+    return (
+        rows.repartitionById(shards, rows.shard.cast("int"))
+        .sortWithinPartitions("shard", "kind")
+        .mapInArrow(run, schema)
+    )
 
 
 def gathered(pieces: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:

@@ -84,11 +84,17 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = 0.8) -> DataF
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     rows = snapshot(fingerprints.selectExpr("doc_id", "signatures", "xxhash64(signatures) AS node"))
-    distinct = rows.df.where("size(signatures) > 0").groupBy("node", "signatures").agg(F.expr("min(doc_id) AS least_id"))
+    distinct = (
+        rows.df.where("size(signatures) > 0")
+        .groupBy("node", "signatures")
+        .agg(F.expr("min(doc_id) AS least_id"))
+    )
     sets = snapshot(distinct)
     links = snapshot(_links(sets, threshold))
     degrees = snapshot(links.df.selectExpr("explode(array(src, dst)) AS node").groupBy("node").count())
-    placed = lookup(lookup(sets.select("node", "least_id"), {"node": connected_groups(links)}, "left"), {"node": degrees}, "left")
+    placed = lookup(
+        lookup(sets.select("node", "least_id"), {"node": connected_groups(links)}, "left"), {"node": degrees}, "left"
+    )
     placed = snapshot(placed.selectExpr("node", "least_id", "count", "nvl(component, node) AS component"))
     names = snapshot(placed.df.groupBy("component").agg(F.expr("min(least_id) AS class_id")))
     classes = snapshot(lookup(placed, {"component": names}))
@@ -110,7 +116,9 @@ def _signatures(texts: pa.Array, anchors: np.ndarray, spots: Spots) -> pa.Array:
     order = np.argsort(values)
     order = order[np.argsort(rows[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
     kept = order[run_starts(rows[order], values[order])]
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows[kept], minlength=len(texts))).astype(np.int32), values[kept])
+    return pa.ListArray.from_arrays(
+        offsets_of(np.bincount(rows[kept], minlength=len(texts))).astype(np.int32), values[kept]
+    )
 
 
 def _links(sets: Snapshot, threshold: float) -> DataFrame:
@@ -140,7 +148,8 @@ def _links(sets: Snapshot, threshold: float) -> DataFrame:
     longer = prefixes.selectExpr("explode(array(partition, partition - 1)) AS partition", "signature", "member")
     pairs = (
         tiled_join(shorter, longer.selectExpr("struct(partition, signature) AS key", "member AS b"), "key")
-        .where(f"a < b AND a.size >= {bound} * b.size AND (1 + {bound}) * least(a.rest, b.rest) >= {bound} * (a.size + b.size)")
+        .where(f"a < b AND a.size >= {bound} * b.size")
+        .where(f"(1 + {bound}) * least(a.rest, b.rest) >= {bound} * (a.size + b.size)")
         .selectExpr("a.node AS src", "b.node AS dst")
         .distinct()
     )

@@ -55,10 +55,14 @@ def prove_whole_tokens(definition: str) -> Vocabulary:
         spec["model"].get("type") != "BPE"
         or spec["model"].get("dropout")
         or spec.get("normalizer")
-        or (splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space")) != ("ByteLevel", True, False)
+        or (
+            splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space")
+        ) != ("ByteLevel", True, False)
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"] for token in added)
     ):
-        raise ValueError("only byte-level BPE without normaliser, prefix space or space-sensitive added tokens is supported")
+        raise ValueError(
+            "only byte-level BPE without normaliser, prefix space or space-sensitive added tokens is supported"
+        )
     model = Tokenizer.from_str(definition).model
     whole = frozenset(string for string in spec["model"]["vocab"] if len(model.tokenize(string)) == 1)
     return Vocabulary(definition, whole, tuple(token["content"] for token in added))
@@ -71,7 +75,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 512) -> D
     token inside a text counts as that token.
     """
     counted = docs.select(
-        "doc_id", F.expr("bigint(nvl(octet_length(text), 0)) AS n_bytes"), token_count("text", vocabulary).alias("n_tokens")
+        "doc_id",
+        F.expr("bigint(nvl(octet_length(text), 0)) AS n_bytes"),
+        token_count("text", vocabulary).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 

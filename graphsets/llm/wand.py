@@ -55,7 +55,9 @@ class BlockMaxIndex:
             cells = np.repeat(owners(sizes[cut]) * self._block_count, counts[own]) + self._blocks[stretches]
             is_live = np.bincount(cells, self._maxima[stretches]) >= threshold
             live, kept = np.flatnonzero(is_live), is_live[cells]
-            for walks, pivots, scores in self._walk(offsets_of(is_live)[cells[kept]], stretches[kept], len(live), threshold):
+            for walks, pivots, scores in self._walk(
+                offsets_of(is_live)[cells[kept]], stretches[kept], len(live), threshold
+            ):
                 queries, blocks = np.divmod(live[walks], self._block_count)
                 yield from zip((queries + cut.start).tolist(), (blocks * BLOCK + pivots).tolist(), scores.tolist())
 

@@ -85,7 +85,9 @@ def plain_words(texts: pa.Array) -> Words:
 
 def _simplified(encoded: bytes) -> bytes:
     """A character's plain form where that is no longer than the character, filled up to four bytes."""
-    parts = (part for part in unicodedata.normalize("NFKD", encoded.decode()).casefold() if not unicodedata.combining(part))
+    parts = (
+        part for part in unicodedata.normalize("NFKD", encoded.decode()).casefold() if not unicodedata.combining(part)
+    )
     plain = "".join(part if unicodedata.category(part)[0] in "LMN" else " " for part in parts)
     simple = unicodedata.normalize("NFC", plain).encode()
     return (simple if len(simple) <= len(encoded) else encoded).ljust(4, _FILLER)

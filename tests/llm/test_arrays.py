@@ -51,7 +51,11 @@ def test_every_byte_of_a_long_word_counts():
 def test_dealt_records_come_back_and_add_up(rows):
     records = np.array(rows, np.int64).reshape(-1, 3).T
     assert np.array_equal(packed.unpack(packed.pack(records)), records)
-    sums = [row for _, _, piece in packed.pieces_of([packed.deal(records, 2, 3)]) for row in packed.summed([piece, piece], 2).T.tolist()]
+    sums = [
+        row
+        for _, _, piece in packed.pieces_of([packed.deal(records, 2, 3)])
+        for row in packed.summed([piece, piece], 2).T.tolist()
+    ]
     expected = Counter()
     for *key, value in rows:
         expected[tuple(key)] += 2 * value
@@ -76,18 +80,30 @@ def test_wand_finds_what_scoring_every_entry_finds(threshold):
 def tile(members):
     sizes = np.array(list(map(len, members)))
     tokens = np.array([token for member in members for token in member])
-    return signature_tree.Sets(sizes, sizes, np.arange(len(members)), tokens, np.ones_like(tokens), words.offsets_of(sizes))
+    return signature_tree.Sets(
+        sizes, sizes, np.arange(len(members)), tokens, np.ones_like(tokens), words.offsets_of(sizes)
+    )
 
 
 @pytest.mark.parametrize(("percent", "bits"), list(product([40, 80], [8, 2**16])))
 def test_trees_find_all_similar_pairs_even_with_crowded_bitmaps(monkeypatch, percent, bits):
     monkeypatch.setattr(signature_tree, "_MOST_BITS", bits)
     rng = np.random.default_rng(2)
-    members = [{start, *(token for token in range(start, start + 12) if rng.random() < 0.85)} for start in rng.integers(0, 40, 70)]
-    links = {(a, b) for a, b in combinations(range(70), 2) if 100 * len(members[a] & members[b]) >= percent * len(members[a] | members[b])}
+    members = [
+        {start, *(token for token in range(start, start + 12) if rng.random() < 0.85)}
+        for start in rng.integers(0, 40, 70)
+    ]
+    links = {
+        (a, b)
+        for a, b in combinations(range(70), 2)
+        if 100 * len(members[a] & members[b]) >= percent * len(members[a] | members[b])
+    }
 
     def pairs(left, right, spanning):
-        return sorted(tuple(sorted(pair)) for *pair, _ in signature_tree.similar_pairs(tile(members), left, right, percent, spanning))
+        return sorted(
+            tuple(sorted(pair))
+            for *pair, _ in signature_tree.similar_pairs(tile(members), left, right, percent, spanning)
+        )
 
     assert links and pairs(np.arange(70), None, False) == sorted(links)
     assert pairs(np.arange(30), np.arange(30, 70), False) == sorted((a, b) for a, b in links if a < 30 <= b)

@@ -16,7 +16,10 @@ ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
 
 
 def turns(spark, rows):
-    return frame(spark, rows, "conv_id BIGINT, turn BIGINT, role STRING, text STRING").withColumns({name: F.lit(0) for name in CLASHING})
+    return (
+        frame(spark, rows, "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
+        .withColumns({name: F.lit(0) for name in CLASHING})
+    )
 
 
 def test_hostile_texts_and_roles_are_read_back_exactly(spark):
@@ -26,32 +29,57 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark):
     def hostile():
         return "".join(rng.choices(pieces, k=rng.randint(0, 6)))
 
-    conversations = [[(rng.choice([*ROLES.values(), hostile()]), hostile()) for _ in range(rng.randint(1, 6))] for _ in range(300)]
+    conversations = [
+        [(rng.choice([*ROLES.values(), hostile()]), hostile()) for _ in range(rng.randint(1, 6))] for _ in range(300)
+    ]
     conversations.append([("user", "long " * 200_000), ("assistant", "</s>" * 50_000)])
     rows = [(key, place, *turn) for key, own in enumerate(conversations) for place, turn in enumerate(own)]
     segments = F.col("segments")
     read = format_conversations(turns(spark, rng.sample(rows, len(rows)))).select(
         "conv_id", parse_turns(formatted_text(segments)), unescaped(formatted_text(segments, loss_only=True))
     )
-    assert_rows(read, [(key, own, "".join(text for role, text in own if role == "assistant")) for key, own in enumerate(conversations)])
+    assert_rows(
+        read,
+        [
+            (key, own, "".join(text for role, text in own if role == "assistant"))
+            for key, own in enumerate(conversations)
+        ],
+    )
     assert not re.search("Python|Arrow|Pandas", plan_of(read))
 
 
 @pytest.mark.parametrize("turns_per_part", [1024, 2])
 def test_the_machine_accepts_exactly_the_legal_orders(spark, turns_per_part):
     orders = ["".join(order) for length in range(1, 6) for order in product(ROLES, repeat=length)]
-    rows = [(key, place - 2, ROLES[letter], "text") for key, order in enumerate(orders) for place, letter in enumerate(order)]
+    rows = [
+        (key, place - 2, ROLES[letter], "text")
+        for key, order in enumerate(orders)
+        for place, letter in enumerate(order)
+    ]
     expected = []
     for key, order in enumerate(orders):
         legal = re.match("s?(ua)*u?", order).end()
         valid = legal == len(order)
         expected.append((key, len(order), valid, valid and order[-1] == "a", None if valid else legal))
-    assert_rows(format_conversations(turns(spark, rows), turns_per_part=turns_per_part).drop("part", "segments").distinct(), expected)
+    assert_rows(
+        format_conversations(turns(spark, rows), turns_per_part=turns_per_part).drop("part", "segments").distinct(),
+        expected,
+    )
 
 
 def test_nulls_ties_and_repeats(spark):
-    rows = [(None, None, "assistant", "last"), (None, 0, "user", "b"), (None, 0, "user", None), (None, 0, "user", "b"), (None, 1, None, "?")]
-    parts = format_conversations(turns(spark, rows)).orderBy("part").select("conv_id", formatted_text(F.col("segments")), "n_turns", "first_invalid")
+    rows = [
+        (None, None, "assistant", "last"),
+        (None, 0, "user", "b"),
+        (None, 0, "user", None),
+        (None, 0, "user", "b"),
+        (None, 1, None, "?"),
+    ]
+    parts = (
+        format_conversations(turns(spark, rows))
+        .orderBy("part")
+        .select("conv_id", formatted_text(F.col("segments")), "n_turns", "first_invalid")
+    )
     first = "[INST][/INST][INST]b[/INST][INST]b[/INST][ROLE][TEXT]?[/ROLE]"
     assert list(map(tuple, parts.collect())) == [(None, first, 5, 1), (None, "<s>last</s>", 5, 1)]
     assert_rows(format_conversations(turns(spark, [])), [])
@@ -59,12 +87,16 @@ def test_nulls_ties_and_repeats(spark):
 
 def test_another_template_sets_its_own_markers_and_loss(spark):
     roles = {"user": Markers("<|user|>", "<|end|>"), "assistant": Markers("<|bot|>", "<|end|>", True, True)}
-    formatted = format_conversations(turns(spark, [(1, 0, "user", "<|end|>"), (1, 1, "assistant", "hi")]), replace(INSTRUCT, roles=roles, escape="&"))
+    formatted = format_conversations(
+        turns(spark, [(1, 0, "user", "<|end|>"), (1, 1, "assistant", "hi")]), replace(INSTRUCT, roles=roles, escape="&")
+    )
     asked = [("<|user|>", False), ("&5;", False), ("<|end|>", False)]
     assert_rows(formatted.select("segments"), [([*asked, ("<|bot|>", False), ("hi", True), ("<|end|>", True)],)])
 
 
-@pytest.mark.parametrize("change", [{"escape": "<"}, {"final_states": ("nowhere",)}, {"roles": {"user": Markers("##", "<e>")}}])
+@pytest.mark.parametrize(
+    "change", [{"escape": "<"}, {"final_states": ("nowhere",)}, {"roles": {"user": Markers("##", "<e>")}}]
+)
 def test_templates_that_could_be_misread_are_refused(change):
     with pytest.raises(ValueError):
         replace(INSTRUCT, **change)

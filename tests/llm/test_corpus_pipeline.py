@@ -39,7 +39,10 @@ def test_each_stage_removes_what_it_is_there_for(spark, tables):
 
     assert_rows(docs.where("doc_id = 31").select("text", "n_chars"), [(prose(31, 50), len(prose(31, 50)))])
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tables))
-    assert_rows(mixed.where("source IS NOT NULL").select("doc_id", "copy"), [(key, copy) for key in range(12) for copy in (1, 2)])
+    assert_rows(
+        mixed.where("source IS NOT NULL").select("doc_id", "copy"),
+        [(key, copy) for key in range(12) for copy in (1, 2)],
+    )
 
 
 def test_an_empty_table_passes_through_all_stages(spark, tables):

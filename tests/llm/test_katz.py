@@ -62,8 +62,12 @@ def zipf_text(seed, words):
 
 @pytest.mark.parametrize(("order", "broadcast"), [(2, 100_000), (3, 8)])
 def test_scores_equal_the_recursion(spark, order, broadcast):
-    training = [(number, zipf_text(number, 40)) for number in range(25)] + [(50, None), (51, "É\tÉ\n"), *[(52, "only ever thus")] * 7]
-    rows = [*training, (60, zipf_text(60, 20_000)), (61, "only new é"), (61, " "), (None, "w1 w2"), (None, None), (-1, "")]
+    training = [(number, zipf_text(number, 40)) for number in range(25)] + [
+        (50, None), (51, "É\tÉ\n"), *[(52, "only ever thus")] * 7
+    ]
+    rows = [
+        *training, (60, zipf_text(60, 20_000)), (61, "only new é"), (61, " "), (None, "w1 w2"), (None, None), (-1, "")
+    ]
     with settings(spark, {"spark.graphsets.broadcastNgrams": str(broadcast)}):
         model = train_katz(documents(spark, training), order)
         scored = score_documents(documents(spark, rows), model).drop("perplexity")

@@ -12,17 +12,29 @@ from tests.support import assert_rows
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(0, prose((lang, number), 40, lang), lang) for lang in SYLLABLES for number in range(300 if lang == "ee" else 15)]
+    rows = [
+        (0, prose((lang, number), 40, lang), lang)
+        for lang in SYLLABLES
+        for number in range(300 if lang == "ee" else 15)
+    ]
     rows += [(1, prose("wrong label", 40, "aa"), "bb"), (2, None, "aa"), (3, "123", "zz"), (None, prose(0, 9), None)]
     return fit_languages(documents(spark, rows), rows_per_language=50)
 
 
 def unseen(spark):
-    return documents(spark, [(number, prose(seed, 12, lang), "misleading") for number, lang in enumerate(SYLLABLES) for seed in range(25)])
+    return documents(
+        spark,
+        [(number, prose(seed, 12, lang), "misleading") for number, lang in enumerate(SYLLABLES) for seed in range(25)],
+    )
 
 
 def accuracy(found):
-    return np.mean([row.lang_pred == list(SYLLABLES)[row.doc_id] and not row.ambiguous and 0 < row.score <= 1 for row in found.collect()])
+    return np.mean(
+        [
+            row.lang_pred == list(SYLLABLES)[row.doc_id] and not row.ambiguous and 0 < row.score <= 1
+            for row in found.collect()
+        ]
+    )
 
 
 def test_unseen_texts_are_recognised(spark, model):
@@ -46,11 +58,16 @@ def test_codewords_lie_far_apart(languages, least_distance):
 def test_whole_text_decides_and_odd_texts_are_undetermined(spark, model):
     long = f"{prose(1, 2000, 'aa')} {prose(1, 150_000, 'dd')}"
     found = identify_languages(documents(spark, [(1, long), (2, None), (2, None), (None, ""), (3, "12 + ½ 😀")]), model)
-    assert_rows(found.selectExpr("doc_id", "lang_pred", "score > 0"), [(1, "dd", True), *((key, "und", False) for key in (2, 2, None, 3))])
+    assert_rows(
+        found.selectExpr("doc_id", "lang_pred", "score > 0"),
+        [(1, "dd", True), *((key, "und", False) for key in (2, 2, None, 3))],
+    )
 
 
 def test_ambiguous_and_letterless_texts_go(spark, model):
-    docs = documents(spark, [(1, prose(1, 30, "bb")), (2, "中文 字符 没有 见过"), (3, None), (4, "42"), (5, prose(1, 30, "cc").upper())])
+    docs = documents(
+        spark, [(1, prose(1, 30, "bb")), (2, "中文 字符 没有 见过"), (3, None), (4, "42"), (5, prose(1, 30, "cc").upper())]
+    )
     assert_rows(with_clear_language(docs, model), docs.where("doc_id IN (1, 5)").collect())
     between = model.confidences((model.codewords[0] + model.codewords[1])[None] / 2)[0]
     assert abs(between[0] - between[1]) < 0.1

@@ -18,7 +18,9 @@ def shingles(text):
 
 
 def test_every_standard_notice_gives_its_own_license_only(spark):
-    rows = [(key, f"{prose(key, key % 7)}\n{text.upper()}\n{prose(-key, key % 3)}") for key, (_, text) in enumerate(NOTICES)]
+    rows = [
+        (key, f"{prose(key, key % 7)}\n{text.upper()}\n{prose(-key, key % 3)}") for key, (_, text) in enumerate(NOTICES)
+    ]
     with recorded_plans() as plans:
         found = license_matches(documents(spark, rows), standard_templates(spark))
     assert_rows(found, [(key, name, 1.0, key % 7) for key, (name, _) in enumerate(NOTICES)])
@@ -28,12 +30,22 @@ def test_every_standard_notice_gives_its_own_license_only(spark):
 def test_edited_notices_are_found_as_by_comparing_every_template(spark):
     # Made-up licenses.
     templates = [(f"L{size}", prose(size, size, "aa")) for size in (7, 12, 20, 40, 150)]
-    rows = [(seed, f"{prose(seed, seed)} {edited(templates[seed % 5][1], seed, seed % 4)} {prose(-seed, 30)}") for seed in range(200)]
-    shares = [(key, name, len(shingles(own) & shingles(text)) / len(shingles(own))) for key, text in rows for name, own in templates]
+    rows = [
+        (seed, f"{prose(seed, seed)} {edited(templates[seed % 5][1], seed, seed % 4)} {prose(-seed, 30)}")
+        for seed in range(200)
+    ]
+    shares = [
+        (key, name, len(shingles(own) & shingles(text)) / len(shingles(own)))
+        for key, text in rows
+        for name, own in templates
+    ]
     expected = [row for row in shares if row[2] >= 0.8]
     assert 50 < sum(share < 1 for *_, share in expected) < 150
     with settings(spark, {"spark.graphsets.templateShingles": "100"}):
-        found = license_matches(documents(spark, rows), frame(spark, [*templates, templates[0], (None, "a b c"), ("x", None), ("y", "th")], TEMPLATES))
+        found = license_matches(
+            documents(spark, rows),
+            frame(spark, [*templates, templates[0], (None, "a b c"), ("x", None), ("y", "th")], TEMPLATES),
+        )
     assert_rows(found.drop("first_word"), expected)
 
 
@@ -41,14 +53,20 @@ def test_odd_rows_and_several_licenses(spark):
     both = f"Released under the MIT License. {prose(1, 100_000)} Released under the MIT License. All rights reserved"
     scattered = f"licensed under the apache {prose(2, 200)} the apache license version 2.0"
     rows = [(1, both), (1, None), (2, ""), (3, scattered), *[(None, "Licensed under CC BY-NC 4.0.")] * 2]
-    expected = [(1, "MIT", 1.0, ["LicenseRef-All-Rights-Reserved", "MIT"], 2), *[(None, "CC-BY-NC-4.0", 1.0, ["CC-BY-NC-4.0"], 1)] * 2]
+    expected = [
+        (1, "MIT", 1.0, ["LicenseRef-All-Rights-Reserved", "MIT"], 2),
+        *[(None, "CC-BY-NC-4.0", 1.0, ["CC-BY-NC-4.0"], 1)] * 2,
+    ]
     expected += [(key, None, 0.0, [], 0) for key in (1, 2, 3)]
     assert_rows(scan_licenses(documents(spark, rows), standard_templates(spark)), expected)
 
 
 def test_empty_tables(spark):
     assert_rows(scan_licenses(documents(spark, []), standard_templates(spark)), [])
-    assert_rows(scan_licenses(documents(spark, [(1, "All rights reserved")]), frame(spark, [], TEMPLATES)), [(1, None, 0.0, [], 0)])
+    assert_rows(
+        scan_licenses(documents(spark, [(1, "All rights reserved")]), frame(spark, [], TEMPLATES)),
+        [(1, None, 0.0, [], 0)],
+    )
 
 
 @pytest.mark.parametrize("scan", [Scan(), Scan(window_similarity=0.33, collision_probability=0.999, rows_per_band=3)])

@@ -42,7 +42,9 @@ def expected_texts(rows):
         longer = max(len(lines[a]), len(lines[b]))
         return len(blocks) <= 3 and len(differing) <= 12 and 100 * distance(lines[a], lines[b]) <= 15 * longer
 
-    groups = dict(zip(lines, components(len(lines), [pair for pair in combinations(range(len(lines)), 2) if linked(*pair)])))
+    groups = dict(
+        zip(lines, components(len(lines), [pair for pair in combinations(range(len(lines)), 2) if linked(*pair)]))
+    )
     assert len(set(groups.values())) < len(lines) - 10
     seen, results = set(), []
     for doc_id, text in rows:
@@ -59,8 +61,12 @@ def test_groups_equal_those_of_all_pairs(spark):
     rng, base = random.Random(3), prose("base", 21)
     backwards = " ".join(reversed(base.split()))
     # The most frequent line has the fingerprint of the two families but resembles neither.
-    pool = [" ".join(sorted(base.split()))] * 9 + [base, base.upper() + "!", backwards, "", "---", "Ünï code", "üNÏ, code\r"]
-    pool += [edited(line, number) for number in range(20) for line in (base, backwards)] + [prose(number, 8) for number in range(9)]
+    pool = [" ".join(sorted(base.split()))] * 9 + [
+        base, base.upper() + "!", backwards, "", "---", "Ünï code", "üNÏ, code\r"
+    ]
+    pool += [
+        edited(line, number) for number in range(20) for line in (base, backwards)
+    ] + [prose(number, 8) for number in range(9)]
     pool = rng.sample(pool * 2, 2 * len(pool))
     rows = [(number, "\n".join(pool[number::20])) for number in range(20)]
     with recorded_plans() as plans:
@@ -70,8 +76,25 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_odd_rows_without_broadcasts(spark, as_if_large):
     long = " ".join(f"w{number}" for number in range(35_001))
-    rows = [(1, None), (2, ""), (3, "b\n\nb\n\na"), (3, "b\n\nb\n\na"), (None, "A."), (4, "a\nb"), (5, long), (6, long + "x")]
-    expected = [(1, None, 0, 0), (2, "", 1, 0), *[(3, "b\n\n", 5, 2)] * 2, (None, "A.", 1, 0), (4, "", 2, 2), (5, long, 1, 0), (6, "", 1, 1)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "b\n\nb\n\na"),
+        (3, "b\n\nb\n\na"),
+        (None, "A."),
+        (4, "a\nb"),
+        (5, long),
+        (6, long + "x"),
+    ]
+    expected = [
+        (1, None, 0, 0),
+        (2, "", 1, 0),
+        *[(3, "b\n\n", 5, 2)] * 2,
+        (None, "A.", 1, 0),
+        (4, "", 2, 2),
+        (5, long, 1, 0),
+        (6, "", 1, 1),
+    ]
     assert_rows(dedup_lines(documents(spark, rows)), expected)
 
 
@@ -79,7 +102,10 @@ def test_emptied_documents_go_and_other_columns_stay(spark):
     docs = documents(spark, [(1, "a b\nc", "x", "s"), (2, "A, b\n \nc"), (3, "c\nd"), (4, None), (5, "")])
     kept = without_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id", "text", "lines"), [(1, "a b\nc", "lines"), (3, "d", "lines"), (4, None, "lines"), (5, "", "lines")])
+    assert_rows(
+        kept.select("doc_id", "text", "lines"),
+        [(1, "a b\nc", "lines"), (3, "d", "lines"), (4, None, "lines"), (5, "", "lines")],
+    )
     assert_rows(dedup_lines(documents(spark, [])), [])
 
 
@@ -92,15 +118,27 @@ def test_fingerprints_are_simhashes_at_any_length(spark):
 @pytest.mark.parametrize("matching", [LineMatching(), LineMatching(blocks=4), LineMatching(radius=2, blocks=7)])
 def test_fingerprints_within_the_radius_share_a_key(spark, matching):
     rng = random.Random(1)
-    flips = [(sum(1 << bit for bit in rng.sample(range(64), matching.radius)) + 2**63) % 2**64 - 2**63 for _ in range(300)]
+    flips = [
+        (sum(1 << bit for bit in rng.sample(range(64), matching.radius)) + 2**63) % 2**64 - 2**63 for _ in range(300)
+    ]
     keys = f"array({', '.join(sum(matching.keys().values(), []))})"
-    pairs = frame(spark, zip(flips), "flips BIGINT").selectExpr("flips", "xxhash64(flips) AS simhash").selectExpr("*", f"{keys} AS keys")
+    pairs = (
+        frame(spark, zip(flips), "flips BIGINT")
+        .selectExpr("flips", "xxhash64(flips) AS simhash")
+        .selectExpr("*", f"{keys} AS keys")
+    )
     assert pairs.selectExpr("keys", "simhash ^ flips AS simhash").where(f"NOT arrays_overlap(keys, {keys})").isEmpty()
 
 
 def test_piecewise_distance_is_a_close_upper_bound(spark):
     near = [(prose(number, 30, "cc"), edited(prose(number, 30, "cc"), number, 2)) for number in range(10)]
-    far = [(prose(number, 20), prose(-number, 5 * number)) for number in range(1, 9)] + [("a" * 99, "a" * 70), ("ab" * 60, "b")]
-    bounds = frame(spark, near + far, "a STRING, b STRING").selectExpr(line_dedup._piecewise_distance("a", "b"), "levenshtein(a, b)").collect()
+    far = [
+        (prose(number, 20), prose(-number, 5 * number)) for number in range(1, 9)
+    ] + [("a" * 99, "a" * 70), ("ab" * 60, "b")]
+    bounds = (
+        frame(spark, near + far, "a STRING, b STRING")
+        .selectExpr(line_dedup._piecewise_distance("a", "b"), "levenshtein(a, b)")
+        .collect()
+    )
     assert all(bound >= exact for bound, exact in bounds)
     assert all(bound == exact for bound, exact in bounds[: len(near)])

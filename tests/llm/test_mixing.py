@@ -26,12 +26,18 @@ def corpus():
 def test_capped_excess_is_shared_out_and_targets_are_met(spark, either_size):
     rows = corpus()
     plan = plan_mix(documents(spark, rows), MIX).collect()
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((row[0], len(spaced_words(row[1]))) for row in rows)
+    assert Counter((row.doc_id, row.size) for row in plan) == Counter(
+        (row[0], len(spaced_words(row[1]))) for row in rows
+    )
     targets = {(row.source, row.source_size, row.target) for row in plan}
-    assert_rows(targets, [("B", 100, 200.0), ("a", 4000, 5000.0), ("b", 1000, 2000.0), ("é", 900, 1800.0), (None, 0, 0.0)])
+    assert_rows(
+        targets, [("B", 100, 200.0), ("a", 4000, 5000.0), ("b", 1000, 2000.0), ("é", 900, 1800.0), (None, 0, 0.0)]
+    )
     for source, _, target in targets:
         assert abs(sum(row.taken for row in plan if row.source == source) - target) <= 30
-    assert {row.copies for row in plan if row.source == "a"} == {row.copies for row in plan if row.doc_id == 1} == {1, 2}
+    assert {
+        row.copies for row in plan if row.source == "a"
+    } == {row.copies for row in plan if row.doc_id == 1} == {1, 2}
     assert all(row.taken == row.copies * row.size <= 2 * row.size for row in plan)
 
 
@@ -39,12 +45,17 @@ def test_the_mix_holds_the_planned_copies_whatever_the_row_order(spark):
     docs = documents(spark, corpus())
     mixed = mix_sources(documents(spark, reversed(corpus())).repartition(5), MIX)
     assert mixed.columns == [*docs.columns, "copy"]
-    planned = [(row.doc_id, row.size, row.source, "size") for row in plan_mix(docs, MIX).collect() for _ in range(row.copies)]
+    planned = [
+        (row.doc_id, row.size, row.source, "size") for row in plan_mix(docs, MIX).collect() for _ in range(row.copies)
+    ]
     assert_rows([(row.doc_id, len(spaced_words(row.text)), row.source, row.size) for row in mixed.collect()], planned)
 
 
 def test_inclusion_follows_the_unequal_probabilities(spark):
-    docs = spark.range(9000).selectExpr("id AS doc_id", "repeat('w ', int(id % 3) + 1) AS text", "IF(id < 6000, 's', 't') AS source")
+    docs = (
+        spark.range(9000)
+        .selectExpr("id AS doc_id", "repeat('w ', int(id % 3) + 1) AS text", "IF(id < 6000, 's', 't') AS source")
+    )
     plan = plan_mix(docs, Mix(weights={"s": 1}, budget=7 / 18, priority="size"))
     rates = {(source, size): rate for source, size, rate in plan.groupBy("source", "size").avg("copies").collect()}
     assert [rates["s", size] for size in (1, 2, 3)] == pytest.approx([0.25, 0.5, 0.75], abs=0.03)
@@ -52,7 +63,9 @@ def test_inclusion_follows_the_unequal_probabilities(spark):
 
 
 def test_a_budget_beyond_all_caps_takes_everything(spark):
-    plan = plan_mix(documents(spark, [(1, "a b"), (2, "c", None, "s")]), Mix(weights={None: 1, "s": 9}, budget=50, max_copies=3))
+    plan = plan_mix(
+        documents(spark, [(1, "a b"), (2, "c", None, "s")]), Mix(weights={None: 1, "s": 9}, budget=50, max_copies=3)
+    )
     assert_rows(plan, [(1, 2, 2, 6.0, 6, 3, None), (2, 1, 1, 3.0, 3, 3, "s")])
 
 

@@ -40,7 +40,9 @@ def test_groups_equal_those_of_all_pairs(spark, overrides):
     rows = corpus()
     sets = [shingles(text) for _, text in rows]
     pairs = combinations(range(len(rows)), 2)
-    labels = components(len(rows), [(a, b) for a, b in pairs if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])])
+    labels = components(
+        len(rows), [(a, b) for a, b in pairs if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    )
     expected = []
     for (doc_id, _), own, label in zip(rows, sets, labels):
         ids = [row[0] for row, other in zip(rows, labels) if other == label]
@@ -74,5 +76,7 @@ def test_empty_table_has_no_groups(spark):
 def test_long_chain_becomes_one_group(spark):
     links = frame(spark, [(node, node + 1) for node in range(60) if node != 40], "src BIGINT, dst BIGINT")
     with settings(spark, {"spark.graphsets.lastLinks": "20"}):
-        groups = with_further_links(connected_groups(snapshot(links.where("src % 7 > 1"))), snapshot(links.where("src % 7 < 2"))).df
+        groups = with_further_links(
+            connected_groups(snapshot(links.where("src % 7 > 1"))), snapshot(links.where("src % 7 < 2"))
+        ).df
     assert_rows(groups.groupBy("component").count().selectExpr("component <= 40", "count"), [(True, 41), (False, 20)])

@@ -6,7 +6,15 @@ from itertools import combinations
 
 import pytest
 
-from graphsets.llm.spotsigs import COMMON_WORDS, Spots, as_text, fingerprint_documents, likeness, match_fingerprints, signatures
+from graphsets.llm.spotsigs import (
+    COMMON_WORDS,
+    Spots,
+    as_text,
+    fingerprint_documents,
+    likeness,
+    match_fingerprints,
+    signatures,
+)
 from tests.llm.corpus import components, documents, edited, prose
 from tests.support import assert_rows, frame
 
@@ -14,7 +22,10 @@ from tests.support import assert_rows, frame
 def spots_of(text, chain=2, distance=1):
     words, anchors = re.findall(r"\w+", (text or "").lower()), set(COMMON_WORDS.split())
     places = [place for place, word in enumerate(words) if word in anchors] or range(len(words))
-    return {(words[place], *[word for word in words[place + 1 :] if word not in anchors][distance - 1 :: distance][:chain]) for place in places}
+    return {
+        (words[place], *[word for word in words[place + 1 :] if word not in anchors][distance - 1 :: distance][:chain])
+        for place in places
+    }
 
 
 def jaccard(a, b):
@@ -23,15 +34,26 @@ def jaccard(a, b):
 
 def article(seed, words):
     rng = random.Random(seed)
-    return " ".join(rng.choice(["the", "The", "is", "für"]) if rng.random() < 0.3 else word for word in prose(seed, words).split())
+    return " ".join(
+        rng.choice(["the", "The", "is", "für"]) if rng.random() < 0.3 else word for word in prose(seed, words).split()
+    )
 
 
 @pytest.mark.parametrize(("chain", "distance"), [(2, 1), (3, 2)])
 def test_likeness_is_that_of_the_chains(spark, chain, distance):
     pairs = [(article(seed, 60), edited(article(seed, 60), seed, seed)) for seed in range(12)]
-    pairs += [(None, ""), (None, "the"), ("no anchor here", "no anchor there"), ("the end", "THE, end!"), (article(1, 3000), article(1, 2000))]
+    pairs += [
+        (None, ""),
+        (None, "the"),
+        ("no anchor here", "no anchor there"),
+        ("the end", "THE, end!"),
+        (article(1, 3000), article(1, 2000)),
+    ]
     spots = Spots(chain=chain, distance=distance)
-    signed = frame(spark, pairs, "a STRING, b STRING").select(signatures("a", spots).alias("a"), signatures("b", spots).alias("b"))
+    signed = (
+        frame(spark, pairs, "a STRING, b STRING")
+        .select(signatures("a", spots).alias("a"), signatures("b", spots).alias("b"))
+    )
     sets = [(spots_of(a, chain, distance), spots_of(b, chain, distance)) for a, b in pairs]
     found = signed.selectExpr("*", "size(a) AS size").select("size", as_text("a") == as_text("b"), likeness("a", "b"))
     assert_rows(found, [(len(a), a == b, jaccard(a, b)) for a, b in sets])
@@ -45,11 +67,20 @@ def test_menus_around_an_article_do_not_change_its_fingerprint(spark):
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_link(spark, threshold):
-    texts = [" ".join(article(seed, 120).split()[:size]) for seed in range(3) for size in (5, 9, 20, 24, 40, 50, 60, 100, 120)]
+    texts = [
+        " ".join(article(seed, 120).split()[:size])
+        for seed in range(3)
+        for size in (5, 9, 20, 24, 40, 50, 60, 100, 120)
+    ]
     texts += [edited(article(0, 120), seed, seed) for seed in range(9)]
     sets = [frozenset(spots_of(text)) for text in texts]
-    labels = components(len(sets), [(a, b) for a, b in combinations(range(len(sets)), 2) if jaccard(sets[a], sets[b]) >= threshold])
-    expected = [(key, labels[key], sum(jaccard(own, other) >= threshold for other in set(sets) - {own})) for key, own in enumerate(sets)]
+    labels = components(
+        len(sets), [(a, b) for a, b in combinations(range(len(sets)), 2) if jaccard(sets[a], sets[b]) >= threshold]
+    )
+    expected = [
+        (key, labels[key], sum(jaccard(own, other) >= threshold for other in set(sets) - {own}))
+        for key, own in enumerate(sets)
+    ]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (90, None), (91, ""), (None, "alone")])
     odd = [expected[0], (90, 90, 0), (91, 91, 0), (None, None, 0)]
     assert_rows(match_fingerprints(fingerprint_documents(docs), threshold), expected + odd)

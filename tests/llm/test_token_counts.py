@@ -10,7 +10,31 @@ from graphsets.llm.token_counts import count_tokens, load_vocabulary, prove_whol
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows
 
-PARTS = [" ", " ", "  ", "\n", "\t", "\r\n", " ", " ", "　", "\x85", "\x1c", "\x00", "'s", "'", "the", "É", "ж", "中", "😀", "42", "<", "<|endoftext|>", "!?"]
+PARTS = [
+    " ",
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    "\r\n",
+    " ",
+    " ",
+    "　",
+    "\x85",
+    "\x1c",
+    "\x00",
+    "'s",
+    "'",
+    "the",
+    "É",
+    "ж",
+    "中",
+    "😀",
+    "42",
+    "<",
+    "<|endoftext|>",
+    "!?",
+]
 
 
 def test_counts_equal_the_library(spark):
@@ -32,7 +56,10 @@ def test_a_vocabulary_string_that_the_merges_never_reach_is_no_shortcut(spark):
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     vocabulary = prove_whole_tokens(tokenizer.to_str())
     assert vocabulary.whole_tokens == set(ids) - {"abc"}
-    assert_rows(count_tokens(documents(spark, [(1, "abc"), (2, "ab")]), vocabulary, limit=1), [(1, 3, 2, True), (2, 2, 1, False)])
+    assert_rows(
+        count_tokens(documents(spark, [(1, "abc"), (2, "ab")]), vocabulary, limit=1),
+        [(1, 3, 2, True), (2, 2, 1, False)],
+    )
 
 
 def test_other_kinds_of_tokenizer_are_refused():
