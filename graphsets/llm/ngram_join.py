@@ -7,7 +7,7 @@ sets are first put into blocks, each of which gets its own trees:
 2. Every shingle is counted over all sets. Those in a single set only add to its size. Those with
    the same holders are interchangeable and become one weighted token, so a set shrinks to a few
    tokens, and one with too few shared shingles drops out.
-3. A set enters the block of each of its rarest tokens, as far as the prefix filter requires. Large
+3. A set enters the blocks of its rarest tokens, as far as the prefix filter requires. Large
    blocks are cut into tiles.
 4. Signature trees are traversed within each tile, and then between those tiles of a block that
    could still hold a new link.
@@ -245,14 +245,27 @@ def _ordered_sets(records: np.ndarray, percent: int) -> pa.RecordBatch:
     return pa.record_batch(columns, ["node", "size", "tokens", "weights", "reaches"])
 
 
+def _block_members(sets: Snapshot) -> Snapshot:
+    """`(block, node, reach)`: the sets with a token in their prefix all come together in one block.
+
+    Tokens whose holders include the same first set share a block, so that a family of near copies
+    meets a few times and not once for each of its tokens.
+    """
+    prefixes = sets.df.selectExpr("node", "tokens", "posexplode(reaches) AS (place, reach)")
+    prefixes = prefixes.selectExpr("node", "reach", "tokens[place] AS token")
+    holders = prefixes.groupBy("token").agg(F.expr("min(xxhash64(node)) AS block"), F.expr("count(*) AS holders"))
+    placed = lookup(prefixes, {"token": snapshot(holders.where("holders > 1"))})
+    return snapshot(placed.groupBy("block", "node").agg(F.expr("max(reach) AS reach")))
+
+
 def _links(sets: Snapshot, percent: int, spanning: bool) -> Snapshot:
     """`(src, dst, similarity)`: all links, or with `spanning` enough of them to connect the same sets."""
-    members = sets.df.selectExpr("* EXCEPT (reaches)", "posexplode(reaches) AS (place, reach)")
-    members = members.selectExpr("* EXCEPT (place)", "tokens[place] AS block")
-    tile_rows = TILE_ROWS(members.sparkSession)
-    sizes = members.groupBy("block").count().where("count > 1")
+    members, tile_rows = _block_members(sets), TILE_ROWS(sets.df.sparkSession)
+    sizes = members.df.groupBy("block").count()
     blocks = snapshot(sizes.selectExpr("block", f"ceil(count / {tile_rows}) AS tiles"), most_tiles="nvl(max(tiles), 0)")
-    tiled = lookup(members, {"block": blocks}).selectExpr("*", "pmod(xxhash64(block, node), tiles) AS tile")
+    linkable = sets.where("size(tokens) > 0").select("* EXCEPT (reaches)")
+    tiled = lookup(members, {"block": blocks, "node": linkable})
+    tiled = tiled.selectExpr("*", "pmod(xxhash64(block, node), tiles) AS tile")
     inside = tiled.selectExpr("*", "xxhash64(block, tile) AS unit", "false AS on_right", "node AS part")
     if blocks.metrics["most_tiles"] < 2:
         return snapshot(_traversed(inside, percent, spanning))
