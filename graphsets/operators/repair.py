@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.functions.literals import node_id
+from graphsets.functions.literals import double, node_id
 from graphsets.functions.weights import HAS_ENDS
 from graphsets.operators.changes import Revision
 from graphsets.operators.distances import SHORTER
@@ -21,6 +21,7 @@ from graphsets.operators.edges import routable
 from graphsets.plans.joins import lookup
 from graphsets.plans.network import OWN_LINK, Network, Rule, saved_state
 from graphsets.plans.scratch import Snapshot, snapshot
+from graphsets.plans.settings import SPARSE_HOP_RATIO
 
 _KEEP_BEFORE = Rule(offer=f"IF({OWN_LINK}, before, NULL) AS before", combine="min(before) AS before", changed="false")
 
@@ -54,7 +55,9 @@ def _changed_values(edges: Revision, links: Callable[[DataFrame], DataFrame], or
     if not graph.metrics["at_origin"]:
         return old.df.selectExpr("node", "double(NULL) AS distance")
     gave_value = f"distance + weight <= held AND neighbour NOT IN (node, {origin_id})"
-    void = _void_nodes(graph.where(gave_value), lookup(links(edges.removed), ends).where(gave_value))
+    void = _void_nodes(
+        old.where(f"node <> {origin_id}"), graph.where(gave_value), lookup(links(edges.removed), ends).where(gave_value)
+    )
 
     marked = lookup(graph, {"neighbour": void.select("node AS neighbour", "true AS void")}, "left")
     senders = marked.where("distance IS NOT NULL AND (void OR held IS NULL OR distance + weight < held)")
@@ -69,22 +72,32 @@ def _changed_values(edges: Revision, links: Callable[[DataFrame], DataFrame], or
             f"SELECT {origin_id} AS node, 0D AS distance, double(NULL) AS before, true AS active"
         )
     with Network(graph.df.select("node", "neighbour", "weight")) as network:
-        moved = network.settle(saved_state(start), SHORTER & _KEEP_BEFORE).df.where("distance IS DISTINCT FROM before")
+        # Where much has to be found anew, the few nodes that start are no sign of a small search.
+        is_local = void.rows * SPARSE_HOP_RATIO(start.sparkSession) <= old.rows
+        moved = (
+            network.settle(saved_state(start) if is_local else start, SHORTER & _KEEP_BEFORE)
+            .df.where("distance IS DISTINCT FROM before")
+        )
     return moved.join(void.df, "node", "full").where("distance IS DISTINCT FROM held").select("node", "distance")
 
 
-def _void_nodes(giving: Snapshot, lost: DataFrame) -> Snapshot:
-    """`(node, held)` for the values that no longer stand, from the links that give values and those that are gone."""
-    doubted = snapshot(lost.select("neighbour", "held").distinct())
+def _void_nodes(old: Snapshot, giving: Snapshot, lost: DataFrame) -> Snapshot:
+    """`(node, held)` for the values that no longer stand, from the links that give values and those that are gone.
+
+    Tracing doubts one step at a time does not pay once they are many. All values from the least one
+    in doubt upwards are then given up at once.
+    """
+    doubted = snapshot(lost.select("neighbour", "held").distinct(), least="min(held)")
+    if doubted.rows * SPARSE_HOP_RATIO(lost.sparkSession) > old.rows:
+        return old.where(f"distance >= {double(doubted.metrics['least'])}").select("node", "distance AS held")
     void = doubted.select("neighbour AS node", "held").where("false")
     while doubted.rows:
         supports = lookup(giving.where("distance < held"), {"neighbour": doubted.select("neighbour")}, "left_semi")
         upheld = lookup(supports, {"node": void.select("node")}, "left_anti").select("neighbour").distinct()
         fallen = doubted.df.join(upheld.union(void.df.select("node")), "neighbour", "left_anti")
         void = snapshot(
-            fallen.selectExpr(
-                "neighbour AS node", "held", "true AS fresh"
-            ).union(void.df.selectExpr("node", "held", "false"))
+            fallen.selectExpr("neighbour AS node", "held", "true AS fresh")
+            .union(void.df.selectExpr("node", "held", "false"))
         )
         onwards = lookup(giving, {"node": void.where("fresh").select("node")}, "left_semi")
         doubted = snapshot(onwards.select("neighbour", "held").distinct())

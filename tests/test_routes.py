@@ -122,8 +122,10 @@ def test_repair_equals_a_fresh_search(spark, request, sparse_ratio):
         assert_rows(repaired(spark, before[::2], before[1::2], added).items(), expected.items())
 
 
-def test_zero_weight_cycle_cannot_keep_a_lost_distance_alive(spark):
-    assert repaired(spark, [(1, 2, 0.0), (2, 1, 0.0)], [(1, 0, 1.0)], [(3, 0, 4.0)]) == {0: 0.0, 3: 4.0}
+@pytest.mark.parametrize("sparse_ratio", ["1", "1000"])
+def test_zero_weight_cycle_cannot_keep_a_lost_distance_alive(spark, sparse_ratio):
+    with settings(spark, {"spark.graphsets.sparseHopRatio": sparse_ratio}):
+        assert repaired(spark, [(1, 2, 0.0), (2, 1, 0.0)], [(1, 0, 1.0)], [(3, 0, 4.0)]) == {0: 0.0, 3: 4.0}
 
 
 def test_the_target_comes_and_goes_with_its_edges(spark):
