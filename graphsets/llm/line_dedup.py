@@ -177,7 +177,7 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     keepers = snapshot(repeated.df.groupBy("component").agg(F.expr("min(earliest) AS keeper")))
     verdicts = snapshot(lookup(repeated, {"component": keepers}).select("line", "keeper"))
     later = lookup(occurrences, {"line": verdicts}).where("struct(doc, position) <> keeper")
-    return later.groupBy("doc").agg(F.expr("collect_list(position) AS removed"))
+    return later.groupBy("doc").agg(F.expr("collect_set(position) AS removed"))
 
 
 def _similar_groups(docs: DataFrame, lines: Snapshot, matching: LineMatching) -> Snapshot:
