@@ -75,7 +75,8 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 
 def test_odd_rows_without_broadcasts(spark, as_if_large):
-    long = " ".join(f"w{number}" for number in range(35_001))
+    # More distinct words than one fingerprint takes: one ideograph each.
+    long = " ".join(chr(0x20000 + number) for number in range(35_001))
     rows = [
         (1, None),
         (2, ""),
