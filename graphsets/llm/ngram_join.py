@@ -18,6 +18,7 @@ Nothing is capped or sampled. Shingles are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -25,7 +26,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.llm import packed
@@ -38,6 +39,7 @@ from graphsets.plans.scratch import Snapshot, keep_only_result, shuffles_release
 from graphsets.plans.settings import HOT_KEY_ROWS, TILE_ROWS, parallelism
 
 _TEXT_BYTES_PER_SHARD = 8 * 1024 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SAMPLE_HITS = 50
 _CONTENT = "struct(xxhash64(text) AS low, xxhash64(1, text) AS high) AS content"
 _POSTINGS, _TOKENS = 0, 1
@@ -181,18 +183,19 @@ def _token_sets(docs: DataFrame, distinct: Snapshot, likeness: Likeness) -> Snap
     shards = max(parallelism(docs.sparkSession), distinct.metrics["text_bytes"] // _TEXT_BYTES_PER_SHARD)
     hot = _hot_shingles(texts, likeness.words)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         """Postings are `(shingle, node)` and tokens `(node, token, frequency, weight)`."""
         hot_index = pd.Index(hot)
-        for batch in slices(batches, packed.SLICE_BYTES):
+        for batch in slices(batches):
             shingles, rows = _shingles(batch["text"], likeness.words)
             nodes, sizes = batch["node"].to_numpy(), np.bincount(rows, minlength=len(batch))
             is_hot = hot_index.get_indexer(shingles) >= 0
-            yield packed.deal(np.stack([shingles[~is_hot], nodes[rows[~is_hot]]]), 1, shards, _POSTINGS)
-            known = [(nodes[sizes > 0], 0, _SIZE, sizes[sizes > 0]), (nodes[rows[is_hot]], shingles[is_hot], _HOT, 1)]
-            yield packed.deal(
-                np.hstack([np.stack(np.broadcast_arrays(*fields)) for fields in known]), 1, shards, _TOKENS
-            )
+            yield _POSTINGS, np.stack([shingles[~is_hot], nodes[rows[~is_hot]]])
+            yield _TOKENS, np.stack(np.broadcast_arrays(nodes[sizes > 0], 0, _SIZE, sizes[sizes > 0]))
+            yield _TOKENS, np.stack(np.broadcast_arrays(nodes[rows[is_hot]], shingles[is_hot], _HOT, 1))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (packed.deal(records, 1, shards, kind) for kind, records in packed.gathered(read(batches)))
 
     def count(shard: int, pieces: packed.Pieces) -> Iterator[pa.RecordBatch]:
         for kind, same in groupby(pieces, itemgetter(0)):
@@ -207,16 +210,28 @@ def _token_sets(docs: DataFrame, distinct: Snapshot, likeness: Likeness) -> Snap
 
     tokens = packed.per_shard(texts.mapInArrow(post, packed.SCHEMA), shards, count)
     schema = "node BIGINT, size BIGINT, tokens ARRAY<BIGINT>, weights ARRAY<BIGINT>, reaches ARRAY<BIGINT>"
-    with shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession), _small_batches(docs.sparkSession):
         return snapshot(packed.per_shard(tokens, shards, assemble, schema))
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Queries inside hand Python no more at once than it works on, which saves memory outside the heap."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, str(packed.SLICE_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def _shared_tokens(shingles: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Name each shingle that several sets hold by a hash of its holders."""
-    places, distinct = pd.factorize(shingles)
+    ordered = np.sort(shingles)
+    distinct = pd.Index(ordered[1:][ordered[1:] == ordered[:-1]]).unique()
+    places = distinct.get_indexer(shingles)
+    places, nodes = places[places >= 0], nodes[places >= 0]
     frequencies = np.bincount(places)
-    shared = frequencies[places] > 1
-    places, nodes = places[shared], nodes[shared]
     names = np.zeros(len(distinct), np.int64)
     np.add.at(names, places, combined([nodes]))
     return packed.summed([np.stack([nodes, names[places], frequencies[places], np.ones_like(nodes)])], 3)
