@@ -4,6 +4,9 @@ The names here are the everyday ones. The subpackages hold the rest: `operators`
 `streaming`, `models`, and `queries`, which runs all of them on a folder of tables.
 """
 
+from graphsets.operators.backbone import spanning_forest
+from graphsets.operators.choke_points import choke_points
+from graphsets.operators.communities import find_communities
 from graphsets.operators.components import strong_components, weak_components
 from graphsets.operators.distances import distances_from, distances_to
 from graphsets.operators.edges import (
@@ -15,6 +18,7 @@ from graphsets.operators.edges import (
     vertices,
 )
 from graphsets.operators.element_joins import element_similarity_join
+from graphsets.operators.importance import page_rank
 from graphsets.operators.prefixes import candidate_pairs, prefix_index, prefix_tokens
 from graphsets.operators.reach import count_reachable, hops_from, reachable_from
 from graphsets.operators.routes import shortest_paths_to
@@ -22,6 +26,7 @@ from graphsets.operators.scoring import score_pairs
 from graphsets.operators.set_index import match_collections
 from graphsets.operators.sets import normalize_sets, word_sets
 from graphsets.operators.similarity import similarity_join
+from graphsets.operators.triangles import count_triangles
 from graphsets.plans.network import NotSettledError
 from graphsets.plans.scratch import scratch_scope
 from graphsets.sources.results import write_node_values, write_pairs, write_paths
@@ -32,14 +37,18 @@ __all__ = [
     "avg_in_weight",
     "avg_out_weight",
     "candidate_pairs",
+    "choke_points",
     "count_reachable",
+    "count_triangles",
     "distances_from",
     "distances_to",
     "element_similarity_join",
+    "find_communities",
     "hops_from",
     "in_adjacency",
     "match_collections",
     "normalize_sets",
+    "page_rank",
     "prefix_index",
     "prefix_tokens",
     "reachable_from",
@@ -51,6 +60,7 @@ __all__ = [
     "shortest_paths_to",
     "similarity_join",
     "sort_by_avg_out_weight",
+    "spanning_forest",
     "strong_components",
     "vertices",
     "weak_components",

@@ -9,8 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from graphsets.jobs import text_jobs
-from graphsets.jobs.publish import publish_node_report, publish_routing_table
+from graphsets.jobs.publish import publish_communities, publish_importance, publish_node_report, publish_routing_table
 from graphsets.jobs.resumable import ResumableRoutes
+from graphsets.models.reports import read_report
 from graphsets.operators.edges import routable
 from graphsets.queries.catalog import all_queries
 from graphsets.sources import folders
@@ -26,6 +27,17 @@ def routing_table(spark: SparkSession, edge_table: str, output: str, targets: li
     publish_routing_table(routable(spark.read.parquet(edge_table)), targets, output)
 
 
+def importance(spark: SparkSession, edge_table: str, output: str) -> None:
+    """Publish each node's PageRank."""
+    publish_importance(spark.read.parquet(edge_table), output)
+
+
+def communities(spark: SparkSession, edge_table: str, output: str) -> float | None:
+    """Publish each node's community, and print the modularity reached."""
+    publish_communities(spark.read.parquet(edge_table), output)
+    return read_report(spark, output)["modularity"]
+
+
 def resumable_routes(
     spark: SparkSession, edge_table: str, state_folder: str, output: str, target: int, max_passes: int | None
 ) -> str:
@@ -66,6 +78,8 @@ _JOBS: dict[Callable[..., object], tuple[str, ...]] = {
     text_jobs.set_similarity: ("input_path", "output", "threshold", *_TEXT_OPTIONS),
     node_report: ("edge_table", "output", "source", "target"),
     routing_table: ("edge_table", "output", "targets"),
+    importance: ("edge_table", "output"),
+    communities: ("edge_table", "output"),
     resumable_routes: ("edge_table", "state_folder", "output", "target", "--max-passes"),
     query: ("name", "data_dir", "output"),
 }

@@ -61,6 +61,18 @@ def vertices(edges: DataFrame) -> DataFrame:
     return edges.where(HAS_ENDS).selectExpr("explode(array(src, dst)) AS node").distinct()
 
 
+def undirected(edges: DataFrame) -> DataFrame:
+    """`(src, dst)` with `src <= dst`: each pair of nodes that an edge joins, once. Self-loops stay."""
+    ends = ("bigint(least(src, dst)) AS src", "bigint(greatest(src, dst)) AS dst")
+    return edges.where(HAS_ENDS).selectExpr(*ends).distinct()
+
+
+def neighbour_counts(pairs: DataFrame) -> DataFrame:
+    """`(node, neighbours)`: how many other nodes the `undirected` pairs join each node to."""
+    ends = pairs.selectExpr("explode(array(src, dst)) AS node", "src <> dst AS is_link")
+    return ends.groupBy("node").agg(F.expr("count_if(is_link) AS neighbours"))
+
+
 def simple_graph(edges: DataFrame) -> DataFrame:
     """`(src, dst, weight, edge_count)`: no self-loops, and the lightest of parallel edges."""
     return (

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphsets.queries import edge_tables, files, learning, reach, routes, sets, similarity, streams, updates
+from graphsets.queries import edge_tables, files, learning, reach, routes, sets, similarity, streams, structure, updates
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ def all_queries() -> dict[str, Query]:
     """Every function of `(spark, data_dir)` that a query module defines."""
     return {
         name: Query(function, getattr(module, f"{name.upper()}_SQL", None))
-        for module in (files, edge_tables, routes, reach, sets, similarity, updates, streams, learning)
+        for module in (files, edge_tables, routes, reach, structure, sets, similarity, updates, streams, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
