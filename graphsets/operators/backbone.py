@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.operators.components import weak_components
 from graphsets.operators.edges import checked_weights, reverse, with_end_values
-from graphsets.plans.scratch import Snapshot, keep_only_result, snapshot
+from graphsets.plans.joins import lookup
+from graphsets.plans.scratch import Snapshot, snapshot
 
 _LINK = "struct(weight, least(src, dst) AS node_a, greatest(src, dst) AS node_b) AS link"
 
@@ -23,9 +23,9 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
     chosen = between.df.select("link").where("false")
     while between.rows:
         exits = between.df.unionByName(reverse(between.df))
-        taken = snapshot(exits.groupBy("src").agg(F.expr("min(struct(link, dst)) AS best")).select("src", "best.*")).df
-        chosen = chosen.union(taken.select("link"))
-        pieces = keep_only_result(edges.sparkSession, lambda: weak_components(taken))
+        taken = snapshot(exits.groupBy("src").agg(F.expr("min(struct(link, dst)) AS best")).select("src", "best.*"))
+        chosen = chosen.union(taken.df.select("link"))
+        pieces = _merged_pieces(taken)
         merged = with_end_values(between.df, pieces, "component")
         outdated = between
         between = _lightest_between(merged.selectExpr("src_component AS src", "dst_component AS dst", "link"))
@@ -34,6 +34,21 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
     return chosen.select("link.node_a", "link.node_b", "link.weight").distinct()
 
 
+def _merged_pieces(taken: Snapshot) -> Snapshot:
+    """`(node, component)` from one pointer `(src, dst)` per piece, followed in steps that double.
+
+    Every chain of pointers ends in two pieces that took the same link; the lesser names the component.
+    """
+    onward = lookup(taken, {"dst": taken.select("src AS dst", "dst AS beyond")})
+    pieces = snapshot(onward.selectExpr("src AS node", "IF(beyond = src, least(src, dst), beyond) AS component"))
+    while pieces.metrics.get("moved", True):
+        onward = lookup(pieces, {"component": pieces.select("node AS component", "component AS beyond")})
+        jumped = onward.selectExpr("node", "beyond <> component AS has_moved", "beyond AS component")
+        outdated, pieces = pieces, snapshot(jumped, moved="count_if(has_moved)")
+        outdated.release()
+    return pieces
+
+
 def _lightest_between(links: DataFrame) -> Snapshot:
     """`(src, dst, link)` with the least link of each pair of different pieces."""
     pairs = links.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "link")
