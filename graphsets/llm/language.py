@@ -82,8 +82,8 @@ def codewords(languages: int) -> np.ndarray:
 def fit_languages(labelled: DataFrame, rows_per_language: int = 2000) -> LanguageModel:
     """Learn from `text` and `lang`, using at most `rows_per_language` rows of each, chosen by a hash of the text.
 
-    Rows without a label or without a letter are ignored. More than `MOST_LANGUAGES` labels are
-    refused, which bounds the size of the model.
+    Rows without a label or without a letter are ignored, and copies of a text count once. More than
+    `MOST_LANGUAGES` labels are refused, which bounds the size of the model.
     """
     spark = labelled.sparkSession
     usable = labelled.select("lang", "text").where(f"lang IS NOT NULL AND {_HAS_LETTER}")
@@ -97,7 +97,9 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 2000) -> Languag
     label = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     shares = F.lit([2 * rows_per_language / size for size in sizes.values()])
     drawn = usable.select(label.alias("label"), "text", (F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52).alias("lot"))
-    sample = first_rows(drawn.where(F.col("lot") < F.get(shares, "label")), "label", "lot", rows_per_language)
+    # Copies all draw the same lot, so a large group of them would fill one task and the whole sample.
+    candidates = drawn.where(F.col("lot") < F.get(shares, "label")).distinct()
+    sample = first_rows(candidates, "label", "lot", rows_per_language)
     with scratch_scope(spark):
         sample = snapshot(sample.repartition(parallelism(spark), "label", "place").select("label", "text")).df
         model = replace(model, weights=_bit_classifiers(_ngram_counts(sample, len(sizes)), code))

@@ -42,6 +42,13 @@ def test_unseen_texts_are_recognised(spark, model):
     assert accuracy(identify_languages(unseen(spark), model)) >= 0.99
 
 
+def test_copies_of_a_text_do_not_outvote_its_language(spark):
+    rows = [(0, prose((lang, number), 40, lang), lang) for lang in SYLLABLES for number in range(15)]
+    mislabelled_copies = [(1, prose("wrong label", 40, "aa"), "bb")] * 600
+    model = fit_languages(documents(spark, rows + mislabelled_copies), rows_per_language=400)
+    assert accuracy(identify_languages(unseen(spark), model)) >= 0.99
+
+
 def test_wrong_bits_are_corrected(spark, model):
     weights = model.weights.copy()
     weights[:3] *= -1
