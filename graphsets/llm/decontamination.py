@@ -3,7 +3,8 @@
 The test items are indexed in pieces, and every document is cut into passages of two pieces' length
 that overlap by half, so a copied piece lies wholly inside one of them. Each passage is a query.
 Block-max WAND retrieves all pieces for which it earns a set share of the BM25 score that the piece
-earns for itself. A retrieved item is then compared word by word with the text around the passage.
+earns for itself. A short quote of a long item earns less than that, so all runs of a quote's length
+are looked up as well. A retrieved item is then compared word by word with the text around the passage.
 
 Documents are never shuffled for the search. The index is broadcast in shards of a measured size,
 with one pass over the documents for each.
@@ -15,20 +16,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.llm.documents import DOCUMENT, boxed
 from graphsets.llm.wand import BlockMaxIndex
-from graphsets.llm.words import ngrams, offsets_of, owners, plain_words, ranges, run_starts, slices
+from graphsets.llm.words import Words, ngrams, offsets_of, owners, plain_words, ranges, run_starts, slices
 from graphsets.plans.joins import lookup
 from graphsets.plans.numbering import with_offset
 from graphsets.plans.scratch import Snapshot, snapshot
 from graphsets.plans.settings import Setting
 
 INDEX_WORDS = Setting("spark.graphsets.indexWords", 2_000_000)
-"""Words of test items in one broadcast shard of the index, at about 32 bytes each."""
+"""Words of test items in one broadcast shard of the index, at about 56 bytes each."""
 
 # BM25's usual saturation and length normalisation.
 _K1, _B = 1.2, 0.75
@@ -41,13 +43,13 @@ _HITS = """doc STRUCT<doc_id: BIGINT, text_hash: BIGINT>, item BIGINT,
 class Leak:
     """What counts as a leaked test item.
 
-    Words are compared without case, accents and punctuation. A piece has at most `piece_words`, and
-    is retrieved from `min_score` of its own BM25 score on. The overlap of a question or an answer is
-    the share of its words that lie in runs of `run_words` also found in the text; a shorter answer
-    has to be there whole. A retrieved item has leaked if both overlaps reach `min_overlap`, if that
-    of the question alone reaches `min_question_overlap`, or if the text quotes `quote_words` of it
-    in a row. Items of fewer than `min_item_words` prove nothing and are ignored, and a question that
-    short needs its answer.
+    Words are compared without case, accents and punctuation. A piece has at most `piece_words`, and is
+    retrieved from `min_score` of its own BM25 score on; an item of which the text quotes `quote_words`
+    in a row is retrieved at any score. The overlap of a question or an answer is the share of its words
+    that lie in runs of `run_words` also found in the text; a shorter answer has to be there whole. A
+    retrieved item has leaked if both overlaps reach `min_overlap`, if that of the question alone
+    reaches `min_question_overlap`, or if the text quotes `quote_words` of it in a row. Items of fewer
+    than `min_item_words` prove nothing and are ignored, and a question that short needs its answer.
     """
 
     min_score: float = 0.35
@@ -178,6 +180,36 @@ def _postings(catalogue: Snapshot, leak: Leak) -> DataFrame:
     return weighted.selectExpr("* EXCEPT (weight)", f"weight / sum(weight) {in_piece} AS impact")
 
 
+class _Quotes:
+    """Every run of `length` words in the items, filed under the piece that holds its middle word."""
+
+    def __init__(self, items: Words, pieces: np.ndarray, length: int) -> None:
+        self._length = length
+        runs, rows, middles = self._runs(items)
+        order = np.argsort(runs)
+        firsts = run_starts(runs[order])
+        self._known = pd.Index(runs[order[firsts]])
+        self._offsets = np.append(firsts, len(runs))
+        self._entries = (offsets_of(pieces)[rows] + middles * pieces[rows] // items.sizes()[rows])[order]
+
+    def search(self, texts: Words, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """`(passage, entry)` for each quoted piece, where the passages begin at the words `starts`."""
+        runs, rows, middles = self._runs(texts)
+        found = self._known.get_indexer(runs)
+        quotes = np.flatnonzero(found >= 0)
+        passages = np.searchsorted(starts, texts.offsets[rows[quotes]] + middles[quotes], "right") - 1
+        firsts = run_starts(passages)
+        for passage, own in zip(passages[firsts].tolist(), np.split(found[quotes], firsts[1:])):
+            entries = self._entries[ranges(self._offsets[own], self._offsets[own + 1] - self._offsets[own])]
+            yield from ((passage, entry) for entry in np.unique(entries).tolist())
+
+    def _runs(self, texts: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hash of each run, the number of its text, and the position of its middle word there."""
+        counts = np.maximum(texts.sizes() - self._length + 1, 0)
+        rows, places = owners(counts), ranges(texts.offsets[:-1], counts)
+        return ngrams(texts.hashes, self._length)[places], rows, places - texts.offsets[rows] + self._length // 2
+
+
 def _search(texts: DataFrame, catalogue: DataFrame, postings: DataFrame, leak: Leak) -> DataFrame:
     """The verified hits of all passages in one shard of the index."""
     items = (
@@ -190,6 +222,8 @@ def _search(texts: DataFrame, catalogue: DataFrame, postings: DataFrame, leak: L
     numbers, pieces = items["item"].to_numpy(), items["pieces"].to_numpy()
     item, piece, term, impact = (column.to_numpy() for column in postings.drop("shard").toArrow().columns)
     index = BlockMaxIndex(term, offsets_of(pieces)[np.searchsorted(numbers, item)] + piece, impact)
+    item_words = Words(items["words"].flatten().to_numpy(), offsets_of(items["words"].value_lengths().to_numpy()))
+    quotes = _Quotes(item_words, pieces, leak.quote_words)
     item_of_piece, step = owners(pieces), leak.piece_words
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +234,14 @@ def _search(texts: DataFrame, catalogue: DataFrame, postings: DataFrame, leak: L
             rows = owners(counts)
             starts = words.offsets[rows] + step * ranges(np.zeros_like(counts), counts)
             stops = np.minimum(starts + 2 * step, words.offsets[rows + 1])
+            sizes, query = _distinct_terms(terms, starts, stops)
+            scores = {(passage, entry): score for passage, entry, score in index.search(sizes, query, leak.min_score)}
+            offsets = offsets_of(sizes)
+            for passage, entry in quotes.search(words, starts):
+                if (passage, entry) not in scores:
+                    scores[passage, entry] = index.score(query[offsets[passage] : offsets[passage + 1]], entry)
             hits = []
-            for passage, entry, score in index.search(*_distinct_terms(terms, starts, stops), leak.min_score):
+            for (passage, entry), score in scores.items():
                 row, place = rows[passage], item_of_piece[entry]
                 wanted = items["words"][place].values.to_numpy()
                 first = max(starts[passage] - len(wanted), words.offsets[row])

@@ -10,6 +10,7 @@ steps together, as array operations. The result equals that of scoring every ent
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -61,6 +62,18 @@ class BlockMaxIndex:
                 queries, blocks = np.divmod(live[walks], self._block_count)
                 yield from zip((queries + cut.start).tolist(), (blocks * BLOCK + pivots).tolist(), scores.tolist())
 
+    def score(self, terms: np.ndarray, entry: int) -> float:
+        """The sum of one entry's impacts for some distinct term numbers, however low it is."""
+        cells, bit = terms * self._block_count + entry // BLOCK, 1 << entry % BLOCK
+        hit = np.minimum(np.searchsorted(self._cells, cells), len(self._cells) - 1)
+        hit = hit[(self._cells[hit] == cells) & (self._present[hit] & bit > 0)]
+        return float(self._impacts[self._starts[hit] + np.bitwise_count(self._present[hit] & (bit - 1))].sum())
+
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        """The term and block of each stretch as one ascending number."""
+        return owners(np.diff(self._stretches)) * self._block_count + self._blocks
+
     def _walk(
         self, walks: np.ndarray, stretches: np.ndarray, count: int, threshold: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

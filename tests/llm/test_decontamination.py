@@ -41,6 +41,38 @@ def test_items_are_found_wherever_they_stand(spark, index_words):
     assert_rows(found.drop("best_score"), expected)
 
 
+def test_short_quotes_of_long_items_equal_those_of_all_runs(spark):
+    def runs(text):
+        words = text.split()
+        return {" ".join(words[start : start + 13]) for start in range(len(words) - 12)}
+
+    texts = [prose(("long", size), size) for size in (13, 50, 64, 65, 200)]
+    texts.append(f"{prose('other', 40)} {' '.join(texts[1].split()[:20])}")
+    quotes = sorted(set().union(*map(runs, texts)))
+    docs = [around(quote, number, number % 140, number % 3 * 40) for number, quote in enumerate(quotes)]
+    # One word too few, and a quote that runs from one document into the next.
+    words = texts[4].split()
+    docs += [around(" ".join(words[30:42]), "short"), " ".join(words[:7]), " ".join(words[7:14])]
+
+    found = leaked_items(documents(spark, enumerate(docs)), frame(spark, list(enumerate(texts)), ITEMS)).collect()
+    assert_rows(
+        [row[:2] for row in found],
+        [(key, item) for key, doc in enumerate(docs) for item, text in enumerate(texts) if runs(doc) & runs(text)],
+    )
+    assert all(0 < row.score <= 1 for row in found)
+
+
+def test_a_quote_below_the_threshold_has_its_bm25_score(spark):
+    texts = [prose(("long", number), 60) for number in range(20)]
+    items = frame(spark, list(enumerate(texts)), ITEMS)
+    docs = documents(spark, [(key, " ".join(text.split()[key : key + 13])) for key, text in enumerate(texts)])
+    quoted, retrieved = (
+        {row[:2]: row.score for row in leaked_items(docs, items, leak).collect()}
+        for leak in (Leak(), Leak(min_score=0.01))
+    )
+    assert len(quoted) == 20 and quoted == pytest.approx(retrieved)
+
+
 def test_question_and_answer_are_verified_apart_and_scores_are_bm25(spark):
     # Made-up test items.
     parts = [
