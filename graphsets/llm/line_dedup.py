@@ -1,12 +1,14 @@
-"""Fuzzy line deduplication with SimHash, in built-in functions only.
+"""Fuzzy line deduplication with SimHash and sampled n-grams, in built-in functions only.
 
 A line is normalised to its lower-case runs of letters and digits, and fingerprinted by a 64-bit
 SimHash of its distinct words. The fingerprint is cut into blocks; two that differ in at most
 `radius` bits agree on all but `radius` blocks, so each such choice of blocks is a join key (Manku,
-Jain and Das Sarma, 2007). Lines that share a key are linked if their edit similarity is high
+Jain and Das Sarma, 2007). A few changed words already move a fingerprint further than that, so a
+line has further keys: min-wise samples of its byte n-grams (Broder, 1997), each of which survives
+any edit elsewhere in the line. Lines that share a key are linked if their edit similarity is high
 enough, and each connected group keeps its first occurrence.
 
-Only fingerprints are shuffled, apart from the text of lines that need verifying.
+Lines are paired by their keys alone; their text is joined only to the pairs that need verifying.
 """
 
 from __future__ import annotations
@@ -27,28 +29,33 @@ from graphsets.plans.settings import parallelism
 _WORDS_AT_ONCE = 7
 _LANE_WORDS = 32_000
 _PIECE_CHARS, _LANDMARK_CHARS = 32, 12
+_NGRAM_BYTES = 6
+_SAMPLE_KEY_BITS = 48
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two normalised lines count as the same.
 
-    Lines within `radius` bits of each other are always compared. Those up to `far_radius` bits
-    apart are compared if the differences fall into `radius` of the `blocks`. More blocks give
-    longer keys and more of them; six suit a few billion distinct lines. Edit similarity is one
-    minus the Levenshtein distance over the greater length.
+    Lines within `radius` bits of each other are always compared, and so are those whose differences
+    fall into `radius` of the `blocks`. More blocks give longer keys and more of them; six suit a few
+    billion distinct lines. Lines are also compared if they agree on one of their `samples` of
+    `sample_ngrams` n-grams. A sample agrees with a chance of about the n-grams' Jaccard similarity to
+    that power, so more or smaller samples find more lines that are edited all over, and compare more
+    unlike ones. Edit similarity is one minus the Levenshtein distance over the greater length.
     """
 
     min_similarity: float = 0.85
     radius: int = 3
-    far_radius: int = 12
     blocks: int = 6
+    samples: int = 32
+    sample_ngrams: int = 5
 
     def __post_init__(self) -> None:
         if not 0 < self.min_similarity <= 1:
             raise ValueError(f"min_similarity must be above 0 and at most 1, not {self.min_similarity}")
-        if not 0 < self.radius < self.blocks <= 16 or self.far_radius < self.radius:
-            raise ValueError("need 0 < radius < blocks <= 16 and radius <= far_radius")
+        if not 0 < self.radius < self.blocks <= 16 or min(self.samples, self.sample_ngrams) < 1:
+            raise ValueError("need 0 < radius < blocks <= 16 and positive samples and sample_ngrams")
 
     def keys(self) -> dict[str, list[str]]:
         """SQL for the join keys of a `simhash`, listed under shorter keys of two blocks that they contain.
@@ -187,29 +194,16 @@ def _similar_groups(docs: DataFrame, lines: Snapshot, matching: LineMatching) ->
     variants in linear work. The pairs that can still matter have a line outside the bucket's
     largest group, and all of those are compared.
     """
-    keys = matching.keys()
-    within = " ".join(f"WHEN {number} THEN array({', '.join(own)})" for number, own in enumerate(keys.values()))
-    shared = snapshot(
-        lines.df.groupBy("simhash")
-        .count()
-        .selectExpr("*", f"posexplode(array({', '.join(keys)})) AS (number, short_key)")
-        .repartition(parallelism(docs.sparkSession), "short_key")
-        .selectExpr("short_key", "count", f"explode(CASE number {within} END) AS bucket")
-        .groupBy("short_key", "bucket")
-        .agg(F.expr("sum(count) AS count"))
-        .where("count > 1")
-        .select("bucket")
-    )
-    keyed = lines.df.selectExpr("* EXCEPT (earliest)", f"explode(array({', '.join(chain(*keys.values()))})) AS bucket")
-    members = snapshot(lookup(keyed, {"bucket": shared}, "left_semi"))
-    texts = _normalised_lines(docs, lines, members)
+    members = _crowded_buckets(docs, lines, matching)
+    wanted = lookup(lines, {"line": snapshot(members.df.select("line").distinct())}, "left_semi")
+    texts = snapshot(_normalised_lines(docs, wanted).drop("copies").distinct())
 
-    leader = F.expr("max_by(struct(line, simhash), struct(copies, line)) AS a")
+    leader = F.expr("max_by(line, struct(copies, line)) AS a")
     leaders = snapshot(members.df.groupBy("bucket").agg(leader, F.expr("count(*) AS crowd")))
-    spokes = lookup(members.select("bucket", "struct(line, simhash) AS b"), {"bucket": leaders})
+    spokes = lookup(members.select("bucket", "line AS b"), {"bucket": leaders})
     groups = connected_groups(_verified(spokes, texts, matching))
 
-    others = spokes.where("crowd > 2 AND a.line <> b.line").selectExpr("bucket", "b", "b.line AS node")
+    others = spokes.where("crowd > 2 AND a <> b").selectExpr("bucket", "b", "b AS node")
     placed = snapshot(
         lookup(others, {"node": groups}, "left").selectExpr("bucket", "b", "nvl(component, node) AS part")
     )
@@ -228,26 +222,75 @@ def _similar_groups(docs: DataFrame, lines: Snapshot, matching: LineMatching) ->
     return with_further_links(groups, more) if more.rows else groups
 
 
-def _normalised_lines(docs: DataFrame, lines: Snapshot, members: Snapshot) -> Snapshot:
-    """`(line, words)` for the lines in `members`, read from where they first occur."""
-    wanted = lookup(lines, {"line": snapshot(members.df.select("line").distinct())}, "left_semi")
-    places = snapshot(
-        wanted.groupBy("earliest.doc").agg(F.expr("collect_list(struct(earliest.position, line)) AS places"))
+def _crowded_buckets(docs: DataFrame, lines: Snapshot, matching: LineMatching) -> Snapshot:
+    """`(line, copies, bucket)` for the keys of either kind that several lines have."""
+    keys = matching.keys()
+    within = " ".join(f"WHEN {number} THEN array({', '.join(own)})" for number, own in enumerate(keys.values()))
+    shared = snapshot(
+        lines.df.groupBy("simhash")
+        .count()
+        .selectExpr("*", f"posexplode(array({', '.join(keys)})) AS (number, short_key)")
+        .repartition(parallelism(docs.sparkSession), "short_key")
+        .selectExpr("short_key", "count", f"explode(CASE number {within} END) AS bucket")
+        .groupBy("short_key", "bucket")
+        .agg(F.expr("sum(count) AS count"))
+        .where("count > 1")
+        .select("bucket")
     )
-    return snapshot(
+    keyed = lines.df.selectExpr("line", "copies", f"explode(array({', '.join(chain(*keys.values()))})) AS bucket")
+    sampled = snapshot(_sample_keys(_normalised_lines(docs, lines.df), matching))
+    # Nearly all keys are unique, so counting them before the shuffle would save nothing.
+    dealt = sampled.df.select("bucket").repartition(parallelism(docs.sparkSession), "bucket")
+    shared_samples = snapshot(dealt.groupBy("bucket").count().where("count > 1").select("bucket"))
+    members = snapshot(
+        lookup(keyed, {"bucket": shared}, "left_semi")
+        .unionByName(lookup(sampled, {"bucket": shared_samples}, "left_semi"))
+    )
+    sampled.release()
+    return members
+
+
+def _sample_keys(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """`(line, copies, bucket)` for each distinct sample of a line's n-grams.
+
+    The hashes of the n-grams lie on a ring with evenly spaced marks, and a sample is those that
+    follow a mark. Of several marks in a row only the last counts, since they have the same sample.
+    """
+    edge = f"'{' ' * (_NGRAM_BYTES - 1)}'"
+    starts = f"sequence(1, length(padded) - {_NGRAM_BYTES - 1})"
+    hashes = f"transform({starts}, start -> xxhash64(substr(padded, start, {_NGRAM_BYTES})))"
+    steps = (f"{2**64 * number // matching.samples - 2**63}L" for number in range(matching.samples))
+    marks = f"array({', '.join(steps)})"
+    sample = ", ".join(f"ring[(first + {shift}) % size(ring)]" for shift in range(matching.sample_ngrams))
+    return (
+        texts.selectExpr("line", "copies", f"binary(concat({edge}, words, {edge})) AS padded")
+        .selectExpr("line", "copies", f"sort_array(array_distinct({hashes})) AS ring")
+        .selectExpr("*", f"sort_array(concat(ring, {marks})) AS marked")
+        .selectExpr("*", f"posexplode({marks}) AS (number, mark)")
+        .selectExpr("*", "int(array_position(marked, mark)) - number - 1 AS first")
+        .where("get(marked, first + number + 1) = get(ring, first)")
+        .selectExpr("line", "copies", f"xxhash64({sample}) & {2**_SAMPLE_KEY_BITS - 1}L AS bucket")
+    )
+
+
+def _normalised_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """`(line, copies, words)` for the `lines`, read from where they first occur."""
+    listed = lines.groupBy("earliest.doc").agg(F.expr("collect_list(struct(earliest.position, copies)) AS places"))
+    places = snapshot(listed.select("doc", "places.position", "places.copies"))
+    return (
         lookup(docs.selectExpr(DOCUMENT, "text"), {"doc": places})
-        .selectExpr(r"split(text, '\n') AS lines", "places")
-        .selectExpr("lines", "inline(places)")
-        .selectExpr("line", f"concat_ws(' ', {_words('lines[position]')}) AS words")
-        .distinct()
+        .selectExpr(r"split(text, '\n') AS lines", "position", "copies")
+        .selectExpr("lines", "inline(arrays_zip(position, copies))")
+        .selectExpr("copies", f"{_words('lines[position]')} AS words")
+        .selectExpr("xxhash64(words) AS line", "copies", "concat_ws(' ', words) AS words")
     )
 
 
 def _verified(pairs: DataFrame, texts: Snapshot, matching: LineMatching) -> Snapshot:
     """`(src, dst)` for the pairs of lines `a` and `b` that have the required edit similarity."""
     candidates = (
-        pairs.where(f"a.line <> b.line AND bit_count(a.simhash ^ b.simhash) <= {matching.far_radius}")
-        .selectExpr("least(a.line, b.line) AS src", "greatest(a.line, b.line) AS dst")
+        pairs.where("a <> b")
+        .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
         .repartition(parallelism(pairs.sparkSession), "src", "dst")
         .distinct()
     )

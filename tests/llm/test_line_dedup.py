@@ -34,13 +34,9 @@ def distance(a, b):
 def expected_texts(rows):
     """`dedup_lines` for rows in ascending order of their distinct ids."""
     lines = list(dict.fromkeys(normalised(line) for _, text in rows for line in text.split("\n")))
-    prints = list(map(simhash, lines))
 
     def linked(a, b):
-        differing = [bit for bit in range(64) if (prints[a] ^ prints[b]) >> bit & 1]
-        blocks = {sum(bit >= 64 * block // 6 for block in range(6)) for bit in differing}
-        longer = max(len(lines[a]), len(lines[b]))
-        return len(blocks) <= 3 and len(differing) <= 12 and 100 * distance(lines[a], lines[b]) <= 15 * longer
+        return 100 * distance(lines[a], lines[b]) <= 15 * max(len(lines[a]), len(lines[b]))
 
     groups = dict(
         zip(lines, components(len(lines), [pair for pair in combinations(range(len(lines)), 2) if linked(*pair)]))
@@ -74,6 +70,21 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_near_copies_go_however_far_apart_their_fingerprints_are(spark):
+    # Made-up edits: one word in twelve replaced, a typo every 40 characters, and typos in text without spaces.
+    def mistyped(line):
+        return "".join("q" if place % 40 == 20 else letter for place, letter in enumerate(line))
+
+    pairs = []
+    for number, size in enumerate([12, 24, 60, 120] * 15):
+        first, second, third = (prose((number, lang), size, lang) for lang in ("bb", "cc", "dd"))
+        third = third.replace(" ", "")
+        pairs += [(first, edited(first, number, size // 12)), (second, mistyped(second)), (third, mistyped(third))]
+    alike = frame(spark, pairs, "a STRING, b STRING").where("levenshtein(a, b) <= 0.15 * greatest(len(a), len(b))")
+    found = dedup_lines(documents(spark, enumerate(map("\n".join, alike.collect())))).collect()
+    assert len(found) > 160 and sum(row.n_removed for row in found) >= 0.98 * len(found)
+
+
 def test_odd_rows_without_broadcasts(spark, as_if_large):
     # More distinct words than one fingerprint takes: one ideograph each.
     long = " ".join(chr(0x20000 + number) for number in range(35_001))
