@@ -205,3 +205,26 @@ def test_topics_of_the_sample_records_beat_a_single_topic(spark, data_root, tmp_
     )
     report = read_report(spark, str(tmp_path / "m"))
     assert report["held_out_gain"] > 0 and report["agreement"] > 0.25, report
+
+    records = {
+        key: set(tokens or ()) - {None}
+        for key, tokens in table_rows(data_root / "sf0.01", "set_records", "record_id", "tokens")
+    }
+    holders = Counter(token for tokens in records.values() for token in tokens)
+    sharing = {key for key, tokens in records.items() if any(holders[token] > 1 for token in tokens)}
+    assert {key for key, topic, _ in assigned if topic is not None} == sharing
+    assert report["assigned_records"] == len(sharing) and report["assigned_share"] > 0.99, report
+
+
+def test_topics_reach_records_that_hold_only_rare_tokens(spark, tmp_path):
+    rng = random.Random(3)
+    records = {key: [*rng.sample(range(20 * (key % 2), 20 * (key % 2) + 20), 8), 1000 + key] for key in range(200)}
+    # A chain of rare tokens leads away from either topic, and two records share a token only with each other.
+    chains = {200: [1000, 2000], 202: [2000, 2002], 204: [2002], 201: [1001, 2001], 203: [2001, 2003], 205: [2003]}
+    sets = set_frame(spark, records | chains | {300: [3000, 3001], 301: [3000]})
+    found = {key: topic for key, topic, _ in rows_of(topics.group_by_topic(sets, str(tmp_path / "m"), topic_count=2))}
+
+    assert found[0] != found[1] and all(found[key] == found[key % 2] for key in chains)
+    assert None not in found.values() and found[300] == found[301]
+    report = read_report(spark, str(tmp_path / "m"))
+    assert (report["assigned_share"], report["unconnected_records"]) == (1, 2)
