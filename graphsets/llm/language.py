@@ -87,7 +87,8 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 2000) -> Languag
     """
     spark = labelled.sparkSession
     usable = labelled.select("lang", "text").where(f"lang IS NOT NULL AND {_HAS_LETTER}")
-    sizes = dict(usable.groupBy("lang").count().orderBy("lang").take(MOST_LANGUAGES + 1))
+    distinct_texts = usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = dict(distinct_texts.orderBy("lang").take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} different values of lang")
     code = codewords(len(sizes))

@@ -49,6 +49,14 @@ def test_copies_of_a_text_do_not_outvote_its_language(spark):
     assert accuracy(identify_languages(unseen(spark), model)) >= 0.99
 
 
+def test_copies_of_a_text_do_not_shrink_the_sample(spark):
+    rows = [(0, prose((lang, number), 20, lang), lang) for lang in ("aa", "bb") for number in range(40)]
+    plain, with_copies = (
+        fit_languages(documents(spark, rows + rows[:1] * copies), rows_per_language=30) for copies in (0, 3000)
+    )
+    assert np.array_equal(with_copies.weights, plain.weights)
+
+
 def test_wrong_bits_are_corrected(spark, model):
     weights = model.weights.copy()
     weights[:3] *= -1
