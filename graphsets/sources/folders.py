@@ -23,6 +23,12 @@ def child(parent: str, *names: str) -> str:
     return "/".join((str(parent).rstrip("/"), *names))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same outside the session."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
