@@ -12,6 +12,9 @@
 | `licenses` | Find license notices |
 | `ngram_join` | Group documents by the Jaccard similarity of their shingles |
 | `mixing` | Repeat and sample documents until sources have their target weights |
+| `token_files` | Write token ids as equal-length sequences, and read them back |
+| `merkle` | Seal a dataset with one digest, and prove that rows belong to it |
+| `lexical_search` | Rank documents for queries by BM25 |
 """
 
 import sys

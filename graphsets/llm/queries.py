@@ -7,8 +7,20 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsets.llm import decontamination, katz, language, licenses, line_dedup, mixing, ngram_join, token_counts
-from graphsets.plans.scratch import spread
+from graphsets.llm import (
+    decontamination,
+    katz,
+    language,
+    lexical_search,
+    licenses,
+    line_dedup,
+    mixing,
+    ngram_join,
+    token_counts,
+    token_files,
+)
+from graphsets.llm.token_ids import tokenizer_definition
+from graphsets.plans.scratch import spread, work_folder
 from graphsets.sources import folders
 
 STANDARD_MIX = mixing.Mix(weights=(3, 1, 2), budget=1.5, max_copies=2)
@@ -109,3 +121,36 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size"""
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that `STANDARD_MIX` takes from every document."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), STANDARD_MIX)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place, length and checksum, read back from the token files that they are written to."""
+    path, docs = work_folder(spark, "tokens"), read_table(spark, data_dir, "documents")
+    token_files.write_token_files(docs, path, tokenizer_definition(), token_files.Layout(end_id=2))
+    stored = token_files.read_documents(spark, path)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each item of `benchmark` best."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+_TERM = rf"""unnest(regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'),
+                                       '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+BENCHMARK_SEARCH_RESULTS_SQL = f"""
+WITH counts AS MATERIALIZED (
+  SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERM} FROM documents) GROUP BY doc_id, term),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY doc_id),
+totals AS (SELECT count(*) AS documents, sum(n) AS terms FROM lengths),
+norms AS (SELECT doc_id, 75 + 25 * n * documents // terms AS m FROM lengths, totals),
+weights AS (
+  SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+  FROM counts, totals GROUP BY term, documents),
+scores AS (
+  SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+  FROM (SELECT item_id, {_TERM} FROM benchmark) JOIN counts USING (term) JOIN weights USING (term)
+  JOIN norms USING (doc_id) GROUP BY item_id, doc_id)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20"""
