@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from graphsets.plans.settings import configured
 from graphsets.sources import folders
 
 _TINY_BYTES = 1024 * 1024
@@ -138,12 +139,8 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
 
     They would otherwise stay until a garbage collection, although a saved result no longer needs them.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with configured(spark, _SHUFFLE_CLEANUP, "true"):
         yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Snapshot:

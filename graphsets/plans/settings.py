@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -43,6 +45,17 @@ SPARSE_HOP_NODES = Setting("spark.graphsets.sparseHopNodes", 5_000_000)
 """Reached nodes from which sparse hops pay even if the links are laid out already."""
 
 
+@contextmanager
+def configured(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
+    """Give a session setting another value for the queries that run inside."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage should have when its cost does not show in its input size."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
