@@ -6,16 +6,26 @@ that agree on both are deliveries of the same document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.plans.joins import lookup
 from graphsets.plans.scratch import Snapshot
+from graphsets.plans.settings import configured
+
+_BATCH_BYTES = 4 * 1024 * 1024
 
 DOCUMENT = "struct(doc_id, xxhash64(text) AS text_hash) AS doc"
 """SQL for a document's key. Structs compare null fields as equal, so it joins like any value."""
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries inside hand Python no more at once than it works on, which saves memory outside the heap."""
+    return configured(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
 def boxed(docs: DataFrame, key: str = DOCUMENT) -> DataFrame:
     """`(row, doc)`: all columns in one struct, where no working column can clash with them."""
     return docs.select(F.struct("*").alias("row"), F.expr(key))

@@ -33,6 +33,7 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from graphsets.llm.documents import small_batches
 from graphsets.llm.token_ids import Encoder, greatest_id
 from graphsets.llm.words import slices
 from graphsets.plans.numbering import with_offset
@@ -113,7 +114,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, layout: Layou
         .selectExpr("doc_id", "text", "spark_partition_id() AS task")
     )
     with scratch_scope(spark):
-        with shuffles_released(spark):
+        with shuffles_released(spark), small_batches(spark):
             files = snapshot(ranged.mapInArrow(write, _FILES)).df
         for count, first in (("n_tokens", "first_token"), ("n_sequences", "first_sequence")):
             files = with_offset(files, ["task", "part"], length=count).withColumnRenamed("offset", first)

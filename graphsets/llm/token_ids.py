@@ -37,12 +37,17 @@ class Encoder:
     """Encodes without added special tokens, padding or truncation. Null text is empty."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and every further thread of the library would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         spec = json.loads(definition)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._by_chunks = _is_plain_byte_level(spec)
         self._known: dict[str, bytes] = {}
+        if self._by_chunks:
+            # The library's own cache would never be hit, and it outlives the tokenizer.
+            self._tokenizer.model._resize_cache(0)
 
         vocabulary, added = self._tokenizer.get_vocab(), spec.get("added_tokens") or []
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
