@@ -4,9 +4,7 @@ One tree over a whole corpus would prune nothing, because its upper bitmaps woul
 sets are first put into blocks, each of which gets its own trees:
 
 1. Equal texts become one set.
-2. Every shingle is counted over all sets. Those in a single set only add to its size. Those with
-   the same holders are interchangeable and become one weighted token, so a set shrinks to a few
-   tokens, and one with too few shared shingles drops out.
+2. Every shingle is counted over all sets, and each set shrinks to a few weighted tokens (`token_sets`).
 3. A set enters the blocks of its rarest tokens, as far as the prefix filter requires. Large
    blocks are cut into tiles.
 4. Signature trees are traversed within each tile, and then between those tiles of a block that
@@ -18,7 +16,6 @@ Nothing is capped or sampled. Shingles are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -26,26 +23,19 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.llm import packed
 from graphsets.llm.documents import DOCUMENT, chosen_rows
 from graphsets.llm.groups import connected_groups
 from graphsets.llm.signature_tree import Sets, similar_pairs
+from graphsets.llm.token_sets import token_sets
 from graphsets.llm.words import combined, ngrams, offsets_of, owners, ranges, run_starts, slices, spaced_words
-from graphsets.plans.joins import MAX_CROWDED_KEYS, lookup, tiled_join
-from graphsets.plans.scratch import Snapshot, keep_only_result, shuffles_released, snapshot
-from graphsets.plans.settings import HOT_KEY_ROWS, TILE_ROWS, parallelism
+from graphsets.plans.joins import lookup, tiled_join
+from graphsets.plans.scratch import Snapshot, keep_only_result, snapshot
+from graphsets.plans.settings import TILE_ROWS, parallelism
 
-_TEXT_BYTES_PER_SHARD = 8 * 1024 * 1024
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SAMPLE_HITS = 50
 _CONTENT = "struct(xxhash64(text) AS low, xxhash64(1, text) AS high) AS content"
-_POSTINGS, _TOKENS = 0, 1
-
-# In the place of a token's frequency: the record that gives a set's size, and uncounted hot shingles.
-_SIZE, _HOT = 0, 2**62
 
 
 @dataclass(frozen=True)
@@ -69,7 +59,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
     `component_id` is the least `doc_id` that links lead to, the row's own included, and null only
     if all those ids are. `component_size` counts rows, repeated ones too. Rows that share an id
-    link by their texts like any others.
+    link by their texts like any others. Texts of any length are taken whole, other columns are
+    ignored, and an empty table gives an empty result.
     """
     return _grouped(docs, likeness).df.selectExpr(
         "doc.doc_id", "n_shingles", "keeper.doc_id AS component_id", "component_size"
@@ -148,116 +139,16 @@ def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[fresh], rows[fresh]
 
 
-def _hot_shingles(texts: DataFrame, length: int) -> np.ndarray:
-    """A bounded list of shingles that a sample shows to be in very many texts.
-
-    They would crowd a shard, so they are not counted but ranked last. That changes no link.
-    """
-    fraction = min(1.0, _SAMPLE_HITS / HOT_KEY_ROWS(texts.sparkSession))
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield pa.record_batch({"shingle": _shingles(batch["text"], length)[0]})
-
-    counted = (
-        texts.select("text")
-        .sample(fraction, seed=1)
-        .mapInArrow(explode, "shingle BIGINT")
-        .groupBy("shingle")
-        .count()
-    )
-    crowded = counted.where(F.col("count") > fraction * HOT_KEY_ROWS(texts.sparkSession)).orderBy(F.desc("count"))
-    return np.array([row.shingle for row in crowded.take(MAX_CROWDED_KEYS)], np.int64)
-
-
 def _token_sets(docs: DataFrame, distinct: Snapshot, likeness: Likeness) -> Snapshot:
-    """`(node, size, tokens, weights, reaches)` for each text with words.
-
-    Tokens run from rare to common, and a set that can have no link has none. `reaches` has an entry
-    for each token of the prefix: the weight of that token and all later ones.
-    """
-    texts = (
-        chosen_rows(docs.select("doc_id", "text"), distinct.select("doc", "deliveries", "node"))
-        .select("node", "row.text")
-    )
-    shards = max(parallelism(docs.sparkSession), distinct.metrics["text_bytes"] // _TEXT_BYTES_PER_SHARD)
-    hot = _hot_shingles(texts, likeness.words)
+    """The `token_sets` of the shingles of each distinct text."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        """Postings are `(shingle, node)` and tokens `(node, token, frequency, weight)`."""
-        hot_index = pd.Index(hot)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in slices(batches):
             shingles, rows = _shingles(batch["text"], likeness.words)
-            nodes, sizes = batch["node"].to_numpy(), np.bincount(rows, minlength=len(batch))
-            is_hot = hot_index.get_indexer(shingles) >= 0
-            yield _POSTINGS, np.stack([shingles[~is_hot], nodes[rows[~is_hot]]])
-            yield _TOKENS, np.stack(np.broadcast_arrays(nodes[sizes > 0], 0, _SIZE, sizes[sizes > 0]))
-            yield _TOKENS, np.stack(np.broadcast_arrays(nodes[rows[is_hot]], shingles[is_hot], _HOT, 1))
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (packed.deal(records, 1, shards, kind) for kind, records in packed.gathered(read(batches)))
-
-    def count(shard: int, pieces: packed.Pieces) -> Iterator[pa.RecordBatch]:
-        for kind, same in groupby(pieces, itemgetter(0)):
-            records = np.concatenate([piece for _, piece in same], axis=1)
-            if kind == _TOKENS:
-                yield packed.send(records, shard, _TOKENS)
-            else:
-                yield packed.deal(_shared_tokens(*records), 1, shards, _TOKENS)
-
-    def assemble(_: int, pieces: packed.Pieces) -> Iterator[pa.RecordBatch]:
-        yield _ordered_sets(packed.summed((records for _, records in pieces), 3), likeness.percent)
-
-    tokens = packed.per_shard(texts.mapInArrow(post, packed.SCHEMA), shards, count)
-    schema = "node BIGINT, size BIGINT, tokens ARRAY<BIGINT>, weights ARRAY<BIGINT>, reaches ARRAY<BIGINT>"
-    with shuffles_released(docs.sparkSession), _small_batches(docs.sparkSession):
-        return snapshot(packed.per_shard(tokens, shards, assemble, schema))
-
-
-@contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Queries inside hand Python no more at once than it works on, which saves memory outside the heap."""
-    before = spark.conf.get(_BATCH_BYTES)
-    spark.conf.set(_BATCH_BYTES, str(packed.SLICE_BYTES))
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_BYTES, before)
-
-
-def _shared_tokens(shingles: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Name each shingle that several sets hold by a hash of its holders."""
-    ordered = np.sort(shingles)
-    distinct = pd.Index(ordered[1:][ordered[1:] == ordered[:-1]]).unique()
-    places = distinct.get_indexer(shingles)
-    places, nodes = places[places >= 0], nodes[places >= 0]
-    frequencies = np.bincount(places)
-    names = np.zeros(len(distinct), np.int64)
-    np.add.at(names, places, combined([nodes]))
-    return packed.summed([np.stack([nodes, names[places], frequencies[places], np.ones_like(nodes)])], 3)
-
-
-def _ordered_sets(records: np.ndarray, percent: int) -> pa.RecordBatch:
-    nodes, tokens, frequencies, weights = records.take(np.lexsort(records[[1, 2, 0]]), axis=1)
-    is_token = frequencies != _SIZE
-    heads, sets = np.flatnonzero(~is_token), np.cumsum(~is_token) - 1
-    running = offsets_of(weights * is_token)
-    reaches = running[np.append(heads[1:], len(nodes))][sets] - running[:-1]
-    suffices = 100 * reaches >= percent * weights[heads][sets]
-
-    def lists(values: np.ndarray, kept: np.ndarray) -> pa.Array:
-        offsets = offsets_of(np.bincount(sets[kept], minlength=len(heads)))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), values[kept])
-
-    linkable = is_token & suffices[heads][sets]
-    columns = [
-        nodes[heads],
-        weights[heads],
-        lists(tokens, linkable),
-        lists(weights, linkable),
-        lists(reaches, is_token & suffices),
-    ]
-    return pa.record_batch(columns, ["node", "size", "tokens", "weights", "reaches"])
+            yield shingles, batch["node"].to_numpy()[rows]
+
+    texts = chosen_rows(docs.select("doc_id", "text"), distinct.select("doc", "deliveries", "node"))
+    return token_sets(texts.select("node", "row.text"), read, likeness.percent / 100)
 
 
 def _block_members(sets: Snapshot) -> Snapshot:
