@@ -5,10 +5,12 @@ Such graphs are mostly stars and cliques, which contraction finishes in a step o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.plans.joins import lookup
+from graphsets.plans.joins import lookup, tiled_join
 from graphsets.plans.scratch import Snapshot, snapshot
 from graphsets.plans.settings import Setting
 
@@ -41,6 +43,38 @@ def connected_groups(links: Snapshot) -> Snapshot:
     return _merged(levels[0].df, *levels[1:], groups) if levels else groups
 
 
+def bucket_groups(members: DataFrame, linked: Callable[[DataFrame], Snapshot], order: str = "node") -> Snapshot:
+    """The `connected_groups` of all links between rows `(bucket, node, ...)` that share a bucket.
+
+    `linked` gets pairs, with the second row's columns named `other_...`, and returns their links.
+    Each bucket's rows are first tried against its first one in the SQL `order`, which joins up a
+    family of near copies in linear work. The pairs that can still matter have a row outside the
+    bucket's largest group, and all of those are tried, in tiles.
+    """
+    fields = [name for name in members.columns if name != "bucket"]
+    leading = (F.expr(f"min_by({name}, {order}) AS other_{name}") for name in fields)
+    leaders = snapshot(members.groupBy("bucket").agg(*leading, F.expr("count(*) AS crowd")).where("crowd > 1"))
+    groups = connected_groups(linked(lookup(members, {"bucket": leaders}).where("node <> other_node")))
+
+    crowds = lookup(members, {"bucket": leaders.where("crowd > 2").select("bucket", "other_node")})
+    placed = lookup(crowds.where("node <> other_node"), {"node": groups}, "left")
+    placed = snapshot(placed.selectExpr(*members.columns, "nvl(component, node) AS part"))
+    largest = snapshot(
+        placed.df.groupBy("bucket", "part")
+        .count()
+        .groupBy("bucket")
+        .agg(F.expr("max_by(part, count) AS largest"), F.expr("count(*) AS parts"))
+        .where("parts > 1")
+    )
+    if not largest.rows:
+        return groups
+    mixed = snapshot(lookup(placed, {"bucket": largest})).df
+    others = [f"{name} AS other_{name}" for name in (*fields, "part")]
+    pairs = tiled_join(mixed.where("part <> largest").selectExpr("bucket", *others), mixed, "bucket")
+    more = linked(pairs.where("part = largest OR part < other_part"))
+    return with_further_links(groups, more) if more.rows else groups
+
+
 def with_further_links(groups: Snapshot, links: Snapshot) -> Snapshot:
     """The `connected_groups` of earlier links together with some more."""
     ends = lookup(links.df.selectExpr("explode(array(src, dst)) AS node"), {"node": groups}, "left_anti")

@@ -1,14 +1,19 @@
 """SpotSigs document fingerprints (Theobald, Siddharth and Paepcke, 2008).
 
 A spot signature is a common word, the anchor, with the next few content words after it. Such words
-fill running prose but not menus or tables, so the set of signatures describes what a page says and
-not what surrounds it. Two fingerprints are as alike as the Jaccard similarity of their sets.
+fill running prose but not menus or captions, so the set of signatures describes what a page says
+and not what surrounds it. Two fingerprints are as alike as the Jaccard similarity of their sets.
+
+For matching, sets are partitioned by length so that a partner is in the same or the next partition.
+Within a partition they meet under their rarest signatures, and a pair is pruned if its lengths, or
+what is left of either set from that signature on, rule the threshold out.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -16,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.llm.groups import connected_groups
-from graphsets.llm.words import combined, offsets_of, owners, plain_words, run_starts, text_cuts
+from graphsets.llm.documents import chosen_rows, small_batches
+from graphsets.llm.groups import bucket_groups
+from graphsets.llm.token_sets import token_sets
+from graphsets.llm.words import combined, offsets_of, owners, plain_words, run_starts, slices, text_cuts
 from graphsets.plans.joins import lookup, tiled_join
-from graphsets.plans.scratch import Snapshot, snapshot
+from graphsets.plans.scratch import Snapshot, keep_only_result, shuffles_released, snapshot
 
 # Articles, forms of "to be" and the commonest linking words of English, French, German and Spanish.
 COMMON_WORDS = (
@@ -29,31 +36,63 @@ COMMON_WORDS = (
     "el los las una es y en del por con para se"
 )
 
+_HOLDER = "struct(doc_id, xxhash64(signatures) AS digest) AS doc"
+
+
+def anchors_of(words: str) -> tuple[int, ...]:
+    """The words of a text in the form that `Spots` takes."""
+    return tuple(plain_words(pa.array([words])).hashes.tolist())
+
 
 @dataclass(frozen=True)
 class Spots:
-    """Which signatures to take: after each of the `anchors`, `chain` content words that are `distance` apart."""
+    """Which signatures to take: after each anchor, `chain` content words that are `distance` apart.
 
-    anchors: str = COMMON_WORDS
+    One rule holds everywhere: a word is an anchor if it is one of the common `anchors`, or if none
+    of those stands within `reach` words of it. Text in a language that the anchors do not cover is
+    therefore fingerprinted too, whatever else the document holds.
+    """
+
+    anchors: tuple[int, ...] = field(default=anchors_of(COMMON_WORDS), repr=False)
     chain: int = 2
     distance: int = 1
+    reach: int = 12
 
     def __post_init__(self) -> None:
-        if min(self.chain, self.distance) < 1:
-            raise ValueError("chain and distance must be positive")
+        if min(self.chain, self.distance, self.reach) < 1:
+            raise ValueError("chain, distance and reach must be positive")
+
+
+def learn_anchors(docs: DataFrame, spots: Spots = Spots(), most: int = 64, coverage: float = 0.25) -> Spots:
+    """`spots` with the commonest words of all texts as anchors: up to `most`, and `coverage` of all words.
+
+    Equally frequent words are taken in order of their hashes. An empty table gives no anchors.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            places, words = pd.factorize(plain_words(batch["text"]).hashes)
+            yield pa.record_batch({"word": words, "n": np.bincount(places)})
+            # The row without a word counts them all, and so comes first.
+            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "n": [len(places)]})
+
+    counts = docs.select("text").mapInArrow(count, "word BIGINT, n BIGINT").groupBy("word").agg(F.expr("sum(n) AS n"))
+    with shuffles_released(docs.sparkSession), small_batches(docs.sparkSession):
+        top = counts.orderBy(F.desc("n"), "word").take(most + 1)
+    covered = np.cumsum([row.n for row in top[1:]])
+    return replace(spots, anchors=tuple(row.word for row, n in zip(top[1:], covered) if n <= coverage * top[0].n))
 
 
 def signatures(text: Column | str, spots: Spots = Spots()) -> Column:
-    """A text's distinct spot signatures, as a sorted list of 48-bit hashes.
+    """A whole text's distinct spot signatures, as a sorted list of 48-bit hashes.
 
-    Case and punctuation are ignored, and a chain may be cut short by the end of the text. In a text
-    without anchors every word serves as one. A null text, or one without words, has no signatures.
+    Case and punctuation are ignored, and a chain may be cut short by the end of the text. A null
+    text, or one without words, has no signatures; any other has at least one.
     """
 
     @F.arrow_udf("array<bigint>")
     def extract(texts: pa.Array) -> pa.Array:
-        anchors = plain_words(pa.array([spots.anchors])).hashes
-        return pa.concat_arrays([_signatures(texts[cut], anchors, spots) for cut in text_cuts(texts)])
+        return pa.concat_arrays([_signatures(texts[cut], spots) for cut in text_cuts(texts)])
 
     return extract(text)
 
@@ -70,46 +109,68 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
-    """`(doc_id, signatures)` for each row, repeated rows and null ids included."""
+    """`(doc_id, signatures)` for each row, repeated rows and null ids included. Other columns are ignored."""
     return docs.select("doc_id", signatures("text", spots).alias("signatures"))
 
 
 def match_fingerprints(fingerprints: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """`(doc_id, class_id, n_links)` for each row of `(doc_id, signatures)`.
+    """`(doc_id, class_id, class_size)` for each row of `(doc_id, signatures)`, by `fingerprint_classes`."""
+    classes = fingerprint_classes(fingerprints, threshold)
+    return with_classes(fingerprints.select("doc_id", "signatures"), classes).drop("signatures")
+
 
-    Fingerprints link from a likeness of `threshold` on. `class_id` is the least id that links lead
-    to, and `n_links` counts the other distinct fingerprints that the row's links with. Equal
-    fingerprints are one class without being paired; empty ones link with nothing.
+def fingerprint_classes(fingerprints: DataFrame, threshold: float = 0.8) -> Snapshot:
+    """The class of each distinct fingerprint among `(doc_id, signatures)`, for `with_classes`.
+
+    Fingerprints link from a likeness of `threshold` on, and a class is what links connect. Its
+    `class_id` is its least id, null only if all are, and `class_size` counts its rows, repeated
+    ones too. Equal fingerprints are never paired, and near copies only until they are connected.
+    An empty table has no classes. The input is read several times and not saved.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    rows = snapshot(fingerprints.selectExpr("doc_id", "signatures", "xxhash64(signatures) AS node"))
-    distinct = (
-        rows.df.where("size(signatures) > 0")
-        .groupBy("node", "signatures")
-        .agg(F.expr("min(doc_id) AS least_id"))
-    )
-    sets = snapshot(distinct)
-    links = snapshot(_links(sets, threshold))
-    degrees = snapshot(links.df.selectExpr("explode(array(src, dst)) AS node").groupBy("node").count())
-    placed = lookup(
-        lookup(sets.select("node", "least_id"), {"node": connected_groups(links)}, "left"), {"node": degrees}, "left"
-    )
-    placed = snapshot(placed.selectExpr("node", "least_id", "count", "nvl(component, node) AS component"))
-    names = snapshot(placed.df.groupBy("component").agg(F.expr("min(least_id) AS class_id")))
-    classes = snapshot(lookup(placed, {"component": names}))
-    return lookup(rows.select("doc_id", "node"), {"node": classes}, "left").selectExpr(
-        "doc_id", "nvl(class_id, doc_id) AS class_id", "nvl(count, 0) AS n_links"
-    )
+
+    def classes() -> DataFrame:
+        distinct, sets, members = _partitioned(fingerprints, threshold)
+        # The set with the least of its own can link with the most others.
+        groups = bucket_groups(members, lambda pairs: _links(pairs, sets, threshold), "struct(size - reach, node)")
+        placed = snapshot(lookup(distinct, {"node": groups}, "left").withColumn("node", F.nvl("component", "node")))
+        names = placed.df.groupBy("node").agg(F.expr("min(least_id) AS class_id"), F.expr("sum(rows) AS class_size"))
+        return lookup(placed, {"node": snapshot(names)}).select("doc.digest", "class_id", "class_size")
+
+    with shuffles_released(fingerprints.sparkSession), small_batches(fingerprints.sparkSession):
+        return keep_only_result(fingerprints.sparkSession, classes)
+
+
+def with_classes(rows: DataFrame, classes: Snapshot) -> DataFrame:
+    """Add `class_id` and `class_size` to rows with `doc_id` and `signatures`. An empty fingerprint stands alone."""
+    keyed = rows.select(F.struct("*").alias("row"), F.xxhash64("signatures").alias("digest"))
+    row = F.col("row").withField("class_id", F.expr("nvl(class_id, row.doc_id)"))
+    row = row.withField("class_size", F.expr("nvl(class_size, 1)"))
+    return lookup(keyed, {"digest": classes}, "left").select(row.alias("row")).select("row.*")
+
+
+def fingerprint_links(fingerprints: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """`(doc_a, doc_b, likeness)` for every link between two different fingerprints, each named by its least id.
+
+    A large group of near copies has a quadratic number of links; `match_fingerprints` avoids that.
+    """
+    distinct, sets, members = _partitioned(fingerprints, threshold)
+    others = members.selectExpr("bucket", *(f"{name} AS other_{name}" for name in ("node", "size", "reach")))
+    links = _links(tiled_join(members, others, "bucket").where("node < other_node"), sets, threshold)
+    names = {end: distinct.select(f"node AS {end}", f"least_id AS {end}_id") for end in ("src", "dst")}
+    ordered = "array_sort(array(src_id, dst_id))"
+    return lookup(links, names).selectExpr(f"{ordered}[0] AS doc_a", f"{ordered}[1] AS doc_b", "likeness")
 
 
-def _signatures(texts: pa.Array, anchors: np.ndarray, spots: Spots) -> pa.Array:
+def _signatures(texts: pa.Array, spots: Spots) -> pa.Array:
     words = plain_words(texts)
-    hashes, rows = words.hashes, owners(words.sizes())
-    is_anchor = pd.Index(hashes).isin(anchors)
-    starts = np.flatnonzero(is_anchor | (np.bincount(rows[is_anchor], minlength=len(texts)) == 0)[rows])
+    hashes, rows, positions = words.hashes, owners(words.sizes()), np.arange(len(words.hashes))
+    is_common = pd.Index(hashes).isin(np.array(spots.anchors, np.int64))
+    common_before = offsets_of(is_common)
+    near_start = np.maximum(positions - spots.reach, words.offsets[rows])
+    near_stop = np.minimum(positions + spots.reach + 1, words.offsets[rows + 1])
+    starts = np.flatnonzero(is_common | (common_before[near_start] == common_before[near_stop]))
     rows = rows[starts]
-    content, content_before = np.append(hashes[~is_anchor], 0), offsets_of(~is_anchor)
+    content, content_before = np.append(hashes[~is_common], 0), offsets_of(~is_common)
     passed, ends = content_before[starts + 1], content_before[words.offsets[rows + 1]]
     places = (passed + link * spots.distance - 1 for link in range(1, spots.chain + 1))
     values = combined([hashes[starts], *(content[np.where(place < ends, place, -1)] for place in places)]) & (2**48 - 1)
@@ -121,37 +182,55 @@ def _signatures(texts: pa.Array, anchors: np.ndarray, spots: Spots) -> pa.Array:
     )
 
 
-def _links(sets: Snapshot, threshold: float) -> DataFrame:
-    """`(src, dst)` for all pairs of distinct fingerprints that are alike enough.
+def _partitioned(fingerprints: DataFrame, threshold: float) -> tuple[Snapshot, Snapshot, DataFrame]:
+    """The distinct fingerprints, the `token_sets` of those that may link, and their `(bucket, node, size, reach)`.
 
-    Sets are partitioned by length so that a partner is in the same or the next partition. A pair
-    must share one of its rarest signatures, and is pruned if its lengths, or what is left of either
-    set from that signature on, rule the threshold out. The rest are compared exactly.
+    A bucket is a partition and a token. A set enters its own partition and the one below.
     """
-    postings = sets.df.selectExpr("node", "explode(signatures) AS signature")
-    shared = snapshot(postings.groupBy("signature").count().where("count > 1"))
-    rare_first = lookup(postings, {"signature": shared}).groupBy("node").agg(
-        F.expr("sort_array(collect_list(struct(count, signature))).signature AS shared")
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    fingerprints = fingerprints.select("doc_id", "signatures")
+    holders = snapshot(fingerprints.selectExpr(_HOLDER, "size(signatures) AS size")).df.where("size > 0")
+    distinct = snapshot(
+        holders.groupBy("doc")
+        .agg(F.expr("count(*) AS deliveries"))
+        .groupBy("doc.digest")
+        .agg(F.expr("min(struct(doc, deliveries)) AS one"), F.min("doc.doc_id"), F.sum("deliveries"))
+        .toDF("digest", "one", "least_id", "rows")
+        .selectExpr("one.*", "least_id", "rows", "monotonically_increasing_id() AS node")
     )
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for nodes, lists in (batch.columns for batch in batches):
+            yield lists.flatten().to_numpy(), np.repeat(nodes.to_numpy(), lists.value_lengths().to_numpy())
+
+    chosen = chosen_rows(fingerprints, distinct.select("doc", "deliveries", "node"), _HOLDER)
+    sets = token_sets(chosen.select("node", "row.signatures"), read, threshold)
+    sets = snapshot(sets.df.where("size(reaches) > 0"))
+    partition = f"floor(ln(size) / {1e-6 - math.log(threshold)}D)"
+    members = (
+        sets.df.selectExpr("node", "size", "tokens", "posexplode(reaches) AS (place, reach)")
+        .selectExpr("node", "size", "reach", "tokens[place] AS token")
+        .selectExpr("*", f"explode(array({partition}, {partition} - 1)) AS partition")
+        .selectExpr("xxhash64(partition, token) AS bucket", "node", "size", "reach")
+    )
+    return distinct, sets, members
+
+
+def _links(pairs: DataFrame, sets: Snapshot, threshold: float) -> Snapshot:
+    """`(src, dst, likeness)` for the pairs from a bucket that survive pruning and an exact comparison."""
     bound = f"{threshold * (1 - 1e-9)}D"
-    prefixes = snapshot(
-        lookup(rare_first, {"node": sets.select("node", "size(signatures) AS size")})
-        .selectExpr("node", "size", "size(shared) AS sharing", "posexplode(shared) AS (place, signature)")
-        .where(f"sharing - place >= {bound} * size")
-        .selectExpr(
-            "signature",
-            f"floor(ln(size) / {1e-6 - math.log(threshold)}D) AS partition",
-            "struct(size, node, sharing - place AS rest) AS member",
-        )
-    ).df
-    shorter = prefixes.selectExpr("struct(partition, signature) AS key", "member AS a")
-    longer = prefixes.selectExpr("explode(array(partition, partition - 1)) AS partition", "signature", "member")
-    pairs = (
-        tiled_join(shorter, longer.selectExpr("struct(partition, signature) AS key", "member AS b"), "key")
-        .where(f"a < b AND a.size >= {bound} * b.size")
-        .where(f"(1 + {bound}) * least(a.rest, b.rest) >= {bound} * (a.size + b.size)")
-        .selectExpr("a.node AS src", "b.node AS dst")
+    candidates = (
+        pairs.where(f"least(size, other_size) >= {bound} * greatest(size, other_size)")
+        .where(f"(1 + {bound}) * least(reach, other_reach) >= {bound} * (size + other_size)")
+        .selectExpr("least(node, other_node) AS src", "greatest(node, other_node) AS dst", "size + other_size AS sizes")
         .distinct()
     )
-    both = lookup(pairs, {end: sets.select(f"node AS {end}", f"signatures AS {end}_set") for end in ("src", "dst")})
-    return both.where(likeness("src_set", "dst_set") >= threshold).select("src", "dst")
+    sides = {end: sets.select(f"node AS {end}", f"struct(tokens, weights) AS {end}_set") for end in ("src", "dst")}
+    # A token stands for as many signatures as it weighs.
+    units = "(token, weight) -> sequence(token DIV 2, token DIV 2 + weight - 1)"
+    first, second = (f"flatten(zip_with({end}_set.tokens, {end}_set.weights, {units}))" for end in sides)
+    shared = f"stack(1, size(array_intersect({first}, {second}))) AS shared"
+    compared = lookup(candidates, sides).selectExpr("src", "dst", "sizes", shared)
+    links = compared.selectExpr("src", "dst", "shared / (sizes - shared) AS likeness")
+    return snapshot(links.where(F.col("likeness") >= threshold))

@@ -19,6 +19,9 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 # Never part of UTF-8.
 _FILLER = b"\xff"
 
+# How the Unicode names of the letters of scripts without spaces begin.
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+
 
 class Words(NamedTuple):
     """The words of text `i` have the `hashes` from `offsets[i]` up to `offsets[i + 1]`."""
@@ -70,15 +73,21 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Runs of letters and digits, in lower case and without accents."""
+    """Runs of letters and digits, in lower case and without accents. In scripts without spaces, single characters."""
     data, offsets = _ended_with_space(texts)
     data = np.frombuffer(data.translate(_PLAIN_ASCII), np.uint8).copy()
     # Each distinct character beyond ASCII is simplified once, and then written over its occurrences.
     starts = np.flatnonzero(data >= 0xC0)
     lengths = 2 + (data[starts] >= 0xE0).astype(np.int64) + (data[starts] >= 0xF0)
     codes, characters = pd.factorize(_eight_bytes(data)[starts] & _LOW_BYTES[lengths])
-    simple = np.frombuffer(b"".join(map(_simplified, characters.astype("<u4").view("S4").tolist())), np.uint8)
+    characters = characters.astype("<u4").view("S4").tolist()
+    simple = np.frombuffer(b"".join(map(_simplified, characters)), np.uint8)
     data[ranges(starts, lengths)] = simple[ranges(4 * codes, lengths)]
+    names = (unicodedata.name(character.decode(), "") for character in characters)
+    alone = np.fromiter((name.startswith(_UNSPACED_SCRIPTS) for name in names), bool)[codes]
+    if alone.any():
+        gaps = np.column_stack([starts, starts + lengths])[alone].ravel()
+        data, offsets = np.insert(data, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets)
     is_filler = data == ord(_FILLER)
     return _hashed_words(data[~is_filler], offsets - np.searchsorted(np.flatnonzero(is_filler), offsets))
 

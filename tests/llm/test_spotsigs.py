@@ -9,19 +9,27 @@ import pytest
 from graphsets.llm.spotsigs import (
     COMMON_WORDS,
     Spots,
+    anchors_of,
     as_text,
     fingerprint_documents,
+    fingerprint_links,
+    learn_anchors,
     likeness,
     match_fingerprints,
     signatures,
 )
+from graphsets.llm.successors import with_following_text
 from tests.llm.corpus import components, documents, edited, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings, work_done
 
 
 def spots_of(text, chain=2, distance=1):
     words, anchors = re.findall(r"\w+", (text or "").lower()), set(COMMON_WORDS.split())
-    places = [place for place, word in enumerate(words) if word in anchors] or range(len(words))
+    places = [
+        place
+        for place, word in enumerate(words)
+        if word in anchors or anchors.isdisjoint(words[max(place - 12, 0) : place + 13])
+    ]
     return {
         (words[place], *[word for word in words[place + 1 :] if word not in anchors][distance - 1 :: distance][:chain])
         for place in places
@@ -47,6 +55,7 @@ def test_likeness_is_that_of_the_chains(spark, chain, distance):
         (None, "the"),
         ("no anchor here", "no anchor there"),
         ("the end", "THE, end!"),
+        (f"{prose(1, 40, 'dd')} the {prose(2, 13, 'dd')}", f"{prose(1, 40, 'dd')} {prose(2, 13, 'dd')}"),
         (article(1, 3000), article(1, 2000)),
     ]
     spots = Spots(chain=chain, distance=distance)
@@ -65,8 +74,22 @@ def test_menus_around_an_article_do_not_change_its_fingerprint(spark):
     assert fingerprint_documents(docs).select("signatures").distinct().count() == 1
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_pruning_loses_no_link(spark, threshold):
+def test_a_footer_with_an_anchor_neither_joins_nor_parts_texts_in_another_language(spark):
+    one, other, footer = prose(1, 300, "dd"), prose(2, 300, "dd"), "\nRead the privacy policy"
+    pairs = frame(spark, [(one + footer, other + footer), (one, one + footer)], "a STRING, b STRING")
+    (unrelated,), (copied,) = pairs.select(likeness(signatures("a"), signatures("b"))).collect()
+    assert unrelated < 0.05 and copied > 0.9
+
+
+def test_anchors_are_the_commonest_words(spark):
+    docs = documents(spark, [(key, f"и {key}a И {key}b на {key}c, {key}d {key}e да{key % 2}") for key in range(30)])
+    assert learn_anchors(docs, coverage=0.35).anchors == anchors_of("и на")
+    assert learn_anchors(docs, most=1, coverage=1).anchors == anchors_of("и")
+    assert learn_anchors(documents(spark, [(1, None)])).anchors == learn_anchors(documents(spark, [])).anchors == ()
+
+
+@pytest.mark.parametrize(("threshold", "crowd"), [(0.5, "5"), (0.8, "1000")])
+def test_pruning_loses_no_link(spark, threshold, crowd):
     texts = [
         " ".join(article(seed, 120).split()[:size])
         for seed in range(3)
@@ -74,17 +97,32 @@ def test_pruning_loses_no_link(spark, threshold):
     ]
     texts += [edited(article(0, 120), seed, seed) for seed in range(9)]
     sets = [frozenset(spots_of(text)) for text in texts]
-    labels = components(
-        len(sets), [(a, b) for a, b in combinations(range(len(sets)), 2) if jaccard(sets[a], sets[b]) >= threshold]
-    )
-    expected = [
-        (key, labels[key], sum(jaccard(own, other) >= threshold for other in set(sets) - {own}))
-        for key, own in enumerate(sets)
-    ]
+    pairs = [(a, b, jaccard(sets[a], sets[b])) for a, b in combinations(range(len(sets)), 2)]
+    labels = components(len(sets), [(a, b) for a, b, share in pairs if share >= threshold])
+    expected = [(key, label, labels.count(label) + (label == 0)) for key, label in enumerate(labels)]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (90, None), (91, ""), (None, "alone")])
-    odd = [expected[0], (90, 90, 0), (91, 91, 0), (None, None, 0)]
-    assert_rows(match_fingerprints(fingerprint_documents(docs), threshold), expected + odd)
+    odd = [expected[0], (90, 90, 1), (91, 91, 1), (None, None, 1)]
+    links = [(a, b, share) for a, b, share in pairs if share >= threshold and {a, b} <= set(map(sets.index, sets))]
+    with settings(spark, {"spark.graphsets.tileRows": crowd, "spark.graphsets.hotKeyRows": crowd}):
+        assert_rows(match_fingerprints(fingerprint_documents(docs), threshold), expected + odd)
+        assert_rows(fingerprint_links(fingerprint_documents(docs), threshold), links)
+
+
+def test_a_group_of_near_copies_is_not_paired_up(spark):
+    docs = documents(spark, [(key, edited(article(0, 400), key, 3)) for key in range(1500)])
+    with work_done(spark) as work:
+        assert_rows(match_fingerprints(fingerprint_documents(docs)), [(key, 0, 1500) for key in range(1500)])
+    assert work["shuffled"] < 1500 * 1499 / 4
 
 
 def test_empty_table_has_no_matches(spark):
     assert_rows(match_fingerprints(fingerprint_documents(documents(spark, [])), 1.0), [])
+
+
+def test_every_row_gets_the_following_text(spark):
+    rows = [(7 * (key - 100) ** 3, None if key % 17 == 5 else prose(key, key % 40)) for key in range(200)]
+    rows += [(10**8, prose("long", 30_000)), *[(10**9, "again")] * 3, (None, "no id")]
+    texts = [text or "" for _, text in rows]
+    expected = zip([key for key, _ in rows], texts, texts[1:] + texts[:1])
+    assert_rows(with_following_text(documents(spark, reversed(rows))), expected)
+    assert_rows(with_following_text(documents(spark, [(1, "alone")])), [(1, "alone", "alone")])
