@@ -8,6 +8,9 @@ is a table like any other: no part of it has to fit on one machine.
 
 from __future__ import annotations
 
+import math
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,6 @@ from graphsets.plans.joins import lookup
 from graphsets.plans.scratch import Snapshot, snapshot
 from graphsets.sources import folders
 
-_SWEEPS = 2
 _PRIOR_EDGES = 1
 _OUTLIER_DEVIATIONS = 3.5
 
@@ -45,8 +47,12 @@ def fill_in_weights(edges: DataFrame, model_folder: str, hold_out_every: int = 5
     return predicted.drop("weight").distinct()
 
 
-def train(edges: DataFrame, model_folder: str) -> None:
-    """Fit the model to the usable weights and store it."""
+def train(edges: DataFrame, model_folder: str, tolerance: float = 1e-3) -> None:
+    """Fit the model to the usable weights and store it.
+
+    Every step lowers the squared error with its shrinkage penalty, and the fit ends with the first
+    step that takes off no more than the share `tolerance`.
+    """
     known = routable(edges)
     known.selectExpr(
         "nvl(avg(log1p(weight)), 0D) AS level",
@@ -58,12 +64,23 @@ def train(edges: DataFrame, model_folder: str) -> None:
     targets = known.selectExpr("src", "dst", f"{excess} AS excess")
 
     effects: dict[str, Snapshot] = {}
-    for role, other in [("dst", "src"), ("src", "dst")] * _SWEEPS:
+    loss = math.inf
+    for role, other in cycle([("dst", "src"), ("src", "dst")]):
         if other in effects:
             rest = lookup(targets, {other: effects[other]}).selectExpr(role, "excess - effect AS excess")
         else:
             rest = targets
-        effects[role] = snapshot(rest.groupBy(role).agg(F.expr(f"sum(excess) / (count(*) + {_PRIOR_EDGES}) AS effect")))
+        sums = rest.groupBy(role).agg(
+            F.expr(f"sum(excess) / (count(*) + {_PRIOR_EDGES}) AS effect"),
+            F.expr(f"sum(excess * excess) - pow(sum(excess), 2) / (count(*) + {_PRIOR_EDGES}) AS loss"),
+        )
+        fitted = snapshot(sums, loss="nvl(sum(loss), 0)", penalty=f"{_PRIOR_EDGES} * nvl(sum(effect * effect), 0)")
+        if role in effects:
+            effects[role].release()
+        effects[role] = fitted.select(role, "effect")
+        before, loss = loss, fitted.metrics["loss"] + (effects[other].metrics["penalty"] if other in effects else 0)
+        if before - loss <= tolerance * abs(loss):
+            break
 
     first, second = (
         table.df.selectExpr(f"'{role}' AS role", f"{role} AS node", "effect") for role, table in effects.items()

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 from statistics import fmean, median
 
+import numpy as np
 import pytest
 
 from graphsets.models import edge_weights, embedding, links, matching, topics
@@ -86,6 +87,17 @@ def test_weight_model_ignores_held_out_weights_and_handles_new_nodes(spark, tmp_
     assert all(0 <= row[3] < math.inf for row in outcomes[0])
 
 
+def test_weight_model_converges_to_the_least_squares_effects(spark, tmp_path):
+    # Each source points only at like destinations, so that a few sweeps cannot tell their effects apart.
+    edges = [(src, dst, math.expm1(0.4 * src + 0.1 * dst)) for src in range(6) for dst in (src, src + 1)] * 2
+    edge_weights.train(edge_frame(spark, edges), str(tmp_path), tolerance=1e-4)
+    design = np.array([np.eye(13)[src] + np.eye(13)[6 + dst] for src, dst, _ in edges])
+    logs = np.log1p([weight for *_, weight in edges])
+    exact = np.linalg.solve(design.T @ design + np.eye(13), design.T @ (logs - logs.mean()))
+    effects = spark.read.parquet(str(tmp_path / "effects")).orderBy(["role", "node"], ascending=[False, True])
+    assert [row.effect for row in effects.collect()] == pytest.approx(exact, abs=0.02)
+
+
 def test_suggestions_are_the_best_of_all_pairs(spark, as_if_large):
     edges = random_edges(1, nodes=25, count=130)
     arcs = {(src, dst) for src, dst, _ in edges if src != dst}
@@ -151,7 +163,7 @@ def test_topics_recover_planted_groups_of_dissimilar_records(spark, tmp_path):
     folder = str(tmp_path / "model")
     assigned = rows_of(
         topics.group_by_topic(
-            set_frame(spark, records | {600: None, 601: [9999]}), folder, topic_count=8, min_holders=2
+            set_frame(spark, records | {600: None, 601: [9999]}), folder, topic_count=8, full_company=2
         )
     )
     groups = defaultdict(Counter)
@@ -214,6 +226,7 @@ def test_topics_of_the_sample_records_beat_a_single_topic(spark, data_root, tmp_
     sharing = {key for key, tokens in records.items() if any(holders[token] > 1 for token in tokens)}
     assert {key for key, topic, _ in assigned if topic is not None} == sharing
     assert report["assigned_records"] == len(sharing) and report["assigned_share"] > 0.99, report
+    assert report["fitted_tokens"] == sum(count > 1 for count in holders.values())
 
 
 def test_topics_reach_records_that_hold_only_rare_tokens(spark, tmp_path):
@@ -227,4 +240,4 @@ def test_topics_reach_records_that_hold_only_rare_tokens(spark, tmp_path):
     assert found[0] != found[1] and all(found[key] == found[key % 2] for key in chains)
     assert None not in found.values() and found[300] == found[301]
     report = read_report(spark, str(tmp_path / "m"))
-    assert (report["assigned_share"], report["unconnected_records"]) == (1, 2)
+    assert (report["assigned_share"], report["fitted_tokens"]) == (1, 47)
