@@ -1,168 +1,112 @@
-"""Fuzzy line deduplication with SimHash and sampled n-grams, in built-in functions only.
+"""Fuzzy line deduplication by SimHash, in built-in functions only.
 
-A line is normalised to its lower-case runs of letters and digits, and fingerprinted by a 64-bit
-SimHash of its distinct words. The fingerprint is cut into blocks; two that differ in at most
-`radius` bits agree on all but `radius` blocks, so each such choice of blocks is a join key (Manku,
-Jain and Das Sarma, 2007). A few changed words already move a fingerprint further than that, so a
-line has further keys: min-wise samples of its byte n-grams (Broder, 1997), each of which survives
-any edit elsewhere in the line. Lines that share a key are linked if their edit similarity is high
-enough, and each connected group keeps its first occurrence.
+A line is normalised to its lower-case runs of letters and digits, and its distinct words give it a
+SimHash fingerprint. Lines are joined on pigeonhole blocks of their fingerprints, neighbours are
+linked if their edit similarity is high enough, and each connected group keeps its first occurrence.
 
-Lines are paired by their keys alone; their text is joined only to the pairs that need verifying.
+Equal lines are one node from the start, and a family of variants is joined up through one of its
+members, so neither is ever paired up. Text is fetched only for lines that have a close fingerprint.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
-from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.llm.documents import DOCUMENT, boxed
-from graphsets.llm.groups import connected_groups, with_further_links
+from graphsets.llm.edit_similarity import is_similar
+from graphsets.llm.groups import bucket_groups
+from graphsets.llm.simhash import SimHashing, fingerprints, shared_buckets
 from graphsets.plans.joins import lookup, tiled_join
-from graphsets.plans.scratch import Snapshot, keep_only_result, snapshot
-from graphsets.plans.settings import parallelism
+from graphsets.plans.scratch import Snapshot, keep_only_result, shuffles_released, snapshot
+from graphsets.plans.settings import configured, parallelism
 
-_WORDS_AT_ONCE = 7
-_LANE_WORDS = 32_000
-_PIECE_CHARS, _LANDMARK_CHARS = 32, 12
-_NGRAM_BYTES = 6
-_SAMPLE_KEY_BITS = 48
+# A line with more bytes per word than this is taken to be in a script without spaces.
+_UNSPACED_BYTES = 24
 
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two normalised lines count as the same.
-
-    Lines within `radius` bits of each other are always compared, and so are those whose differences
-    fall into `radius` of the `blocks`. More blocks give longer keys and more of them; six suit a few
-    billion distinct lines. Lines are also compared if they agree on one of their `samples` of
-    `sample_ngrams` n-grams. A sample agrees with a chance of about the n-grams' Jaccard similarity to
-    that power, so more or smaller samples find more lines that are edited all over, and compare more
-    unlike ones. Edit similarity is one minus the Levenshtein distance over the greater length.
+    """Two normalised lines are linked if `hashing` makes them neighbours and they have `min_similarity`.
+
+    Edit similarity is one minus the Levenshtein distance over the greater length. Being neighbours
+    is a matter of chance: by default about 99% of lines with one word in twenty replaced are, and
+    80% of those with one in ten. Lines that are equal once normalised are never missed.
     """
 
     min_similarity: float = 0.85
-    radius: int = 3
-    blocks: int = 6
-    samples: int = 32
-    sample_ngrams: int = 5
+    hashing: SimHashing = SimHashing()
 
     def __post_init__(self) -> None:
         if not 0 < self.min_similarity <= 1:
             raise ValueError(f"min_similarity must be above 0 and at most 1, not {self.min_similarity}")
-        if not 0 < self.radius < self.blocks <= 16 or min(self.samples, self.sample_ngrams) < 1:
-            raise ValueError("need 0 < radius < blocks <= 16 and positive samples and sample_ngrams")
-
-    def keys(self) -> dict[str, list[str]]:
-        """SQL for the join keys of a `simhash`, listed under shorter keys of two blocks that they contain.
-
-        Equal keys have equal shorter ones, and those are few, so fingerprints are shuffled by them.
-        """
-        agreeing = self.blocks - self.radius
-        keys = defaultdict(list)
-        for choice in combinations(range(self.blocks), agreeing):
-            # Among n numbers, two always leave the same remainder when divided by n - 1.
-            pair = next((pair for pair in combinations(choice, 2) if (pair[1] - pair[0]) % (agreeing - 1) == 0), choice)
-            keys[self._key(pair)].append(self._key(choice))
-        return keys
-
-    def _key(self, choice: tuple[int, ...]) -> str:
-        """The number of a choice of blocks, followed by their bits."""
-        key = f"{list(combinations(range(self.blocks), len(choice))).index(choice)}L"
-        for block in choice:
-            start, stop = 64 * block // self.blocks, 64 * (block + 1) // self.blocks
-            bits = f"shiftrightunsigned(simhash, {start}) & {2 ** (stop - start) - 1}L"
-            key = f"shiftleft({key}, {stop - start}) | ({bits})"
-        return key
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """`(doc_id, text, n_lines, n_removed)` for each row, with repeated lines taken out of `text`.
 
-    Lines end at LF. Occurrences are ordered by `doc_id` (null first, ties by a hash of the text)
-    and position, so repeats inside one document go too. Lines without a letter or digit always
-    stay. A null text stays null and has no lines; a text that loses all lines becomes empty. Rows
-    with the same id and text are one document and get the same result.
+    Lines end at LF and may have any length. Occurrences are ordered by `doc_id` (null first, ties by
+    a hash of the text) and position, so repeats inside one document go too. Lines without a letter
+    or digit always stay. A null text stays null and has no lines; a text that loses all lines
+    becomes empty. Rows with the same id and text are one document and get the same result. Other
+    columns are ignored, and an empty table gives an empty result.
     """
-    return _cleaned(docs.select("doc_id", "text"), matching).selectExpr(
+    return _cleaned(docs.select("doc_id", "text"), matching, copy_share=None).selectExpr(
         "row.doc_id", "text", "bigint(n_lines) AS n_lines", "bigint(n_removed) AS n_removed"
     )
 
 
-def without_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """`docs` with the `text` of `dedup_lines`, less the documents that it leaves blank."""
-    kept = _cleaned(docs, matching).where(r"n_removed = 0 OR text RLIKE '\\S'")
+def without_repeated_lines(
+    docs: DataFrame, matching: LineMatching = LineMatching(), copy_share: float | None = 0.8
+) -> DataFrame:
+    """`docs` with the `text` of `dedup_lines`, less the documents that it leaves blank or as a scrap of a copy.
+
+    A document is such a copy if the lines that it loses to one earlier document make up `copy_share`
+    of both, not counting what either loses to others. It goes whole, since what is left of it could
+    no longer be recognised as a near duplicate. With `None`, scraps stay. Other columns pass through.
+    """
+    kept = _cleaned(docs, matching, copy_share).where(r"n_removed = 0 OR (NOT is_copy AND text RLIKE '\\S')")
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """`(doc, position, line, simhash)` for each line that has words.
+def line_fingerprints(docs: DataFrame, hashing: SimHashing = SimHashing()) -> DataFrame:
+    """`(doc_id, text_hash, position, node, length, fingerprint...)` for each line that has words.
 
-    `line` is a 64-bit hash of the normalised line. The votes
-    for many bits are counted side by side in one long: first those of seven words in 4-bit lanes,
-    then those of the line in 16-bit lanes. A line with more distinct words than such a lane can
-    count gets several fingerprints, one for each equal stretch of them.
+    `node` is a 64-bit hash of the normalised line, and `length` its size in bytes. In a script
+    without spaces, the line's character trigrams take the place of its words.
     """
-    members = [f"bits{shift}" for shift in range(_WORDS_AT_ONCE)]
-    hashed = (
-        docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
-        .selectExpr("doc_id", "text_hash", r"posexplode_outer(split(text, '\n')) AS (position, raw)")
+    trigrams = "regexp_extract_all(normalised, '(?=(...))', 1)"
+    features = f"array_distinct(IF(length > {_UNSPACED_BYTES} * size(words), {trigrams}, words)) AS features"
+    lines = (
+        # The serial keeps repeated rows apart, whose votes would otherwise add up.
+        docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "monotonically_increasing_id() AS serial", "text")
+        .selectExpr("* EXCEPT (text)", r"posexplode_outer(split(text, '\n')) AS (position, raw)")
         .selectExpr("* EXCEPT (raw)", f"{_words('raw')} AS words")
-        .selectExpr("* EXCEPT (words)", "xxhash64(words) AS line", "array_distinct(words) AS words")
-        .selectExpr("*", "nvl(size(words), 0) AS size")
-        .selectExpr("*", f"explode(IF(size > 0, sequence(0, size - 1, {_WORDS_AT_ONCE}), NULL)) AS start")
-        .selectExpr(
-            "*",
-            *(
-                f"IF(start + {shift} < size, xxhash64(get(words, start + {shift})), 0L) AS {name}"
-                for shift, name in enumerate(members)
-            ),
-        )
-    )
-    nibbles = (
-        " + ".join(f"(shiftrightunsigned({name}, {bit}) & {_lanes(4)})" for name in members) + f" AS nibbles{bit}"
-        for bit in range(4)
-    )
-    votes = (
-        F.expr(f"sum(shiftrightunsigned(nibbles{bit % 4}, {bit - bit % 4}) & {_lanes(16, 15)}) AS votes{bit}")
-        for bit in range(16)
-    )
-    counted = (
-        hashed.selectExpr("*", f"bigint(start) * (size DIV {_LANE_WORDS} + 1) DIV size AS stretch", *nibbles)
-        .groupBy("doc_id", "text_hash", "position", "line", "stretch")
-        .agg(F.expr(f"sum(least(size - start, {_WORDS_AT_ONCE})) AS voters"), *votes)
+        .selectExpr("*", "array_join(words, ' ') AS normalised")
+        .selectExpr("*", "xxhash64(normalised) AS node", "octet_length(normalised) AS length")
+        .selectExpr("* EXCEPT (words, normalised)", features)
     )
-    # With the head start, a lane reaches 2^14 exactly if more than half of the words voted for its bit.
-    head_start = f"({2**14 - 1} - nvl(shiftright(voters, 1), 0)) * {_lanes(16)} AS head_start"
-    majorities = " | ".join(
-        f"shiftleft(shiftright(head_start + nvl(votes{bit}, 0), 14) & {_lanes(16)}, {bit})" for bit in range(16)
-    )
-    return counted.selectExpr("*", head_start).selectExpr(
-        "struct(doc_id, text_hash) AS doc", "position", "line", f"nvl({majorities}, 0) AS simhash"
-    )
-
-
-def _lanes(width: int, value: int = 1) -> str:
-    """SQL for a long that has `value` in each lane of `width` bits."""
-    return f"{sum(value << shift for shift in range(0, 64, width))}L"
+    return fingerprints(lines, hashing).drop("serial")
 
 
 def _words(line: str) -> str:
     return rf"regexp_extract_all(lower({line}), '[\\p{{L}}\\p{{M}}\\p{{N}}]+', 0)"
 
 
-def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    removals = keep_only_result(docs.sparkSession, lambda: _removals(docs.select("doc_id", "text"), matching))
+def _cleaned(docs: DataFrame, matching: LineMatching, copy_share: float | None) -> DataFrame:
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+    # The JVM would only interpret a longer generated method, and the votes of a wide fingerprint make one.
+    with shuffles_released(spark), configured(spark, "spark.sql.codegen.hugeMethodLimit", 8000):
+        removals = keep_only_result(spark, lambda: _removals(texts, matching, copy_share))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), position -> lines[position])"
     return (
         lookup(boxed(docs), {"doc": removals}, "left")
-        .selectExpr("row", "removed", r"split(row.text, '\n') AS lines")
+        .selectExpr("row", "removed", "is_copy", r"split(row.text, '\n') AS lines")
         .selectExpr(
             "row",
+            "is_copy",
             rf"IF(removed IS NULL, row.text, concat_ws('\n', {kept})) AS text",
             "nvl(array_size(lines), 0) AS n_lines",
             "nvl(array_size(removed), 0) AS n_removed",
@@ -170,155 +114,65 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """`(doc, removed)`: the positions of the lines that are not the first of their group."""
-    occurrences = snapshot(line_fingerprints(docs))
-    lines = snapshot(
-        occurrences.df.groupBy("line", "simhash").agg(
-            F.expr("min(struct(doc, position)) AS earliest"), F.expr("count(*) AS copies")
-        )
-    )
-    groups = _similar_groups(docs, lines, matching).select("node AS line", "component")
-    grouped = lookup(lines, {"line": groups}, "left").where("copies > 1 OR component IS NOT NULL")
-    repeated = snapshot(grouped.selectExpr("line", "nvl(component, line) AS component", "earliest"))
-    keepers = snapshot(repeated.df.groupBy("component").agg(F.expr("min(earliest) AS keeper")))
-    verdicts = snapshot(lookup(repeated, {"component": keepers}).select("line", "keeper"))
-    later = lookup(occurrences, {"line": verdicts}).where("struct(doc, position) <> keeper")
-    return later.groupBy("doc").agg(F.expr("collect_set(position) AS removed"))
+def _removals(docs: DataFrame, matching: LineMatching, copy_share: float | None) -> DataFrame:
+    """`(doc, removed, is_copy)`: the positions of the lines that are not the first of their group."""
+    occurrences = snapshot(line_fingerprints(docs, matching.hashing))
+    one_place = (F.expr(f"first({name}) AS {name}") for name in ("doc_id", "text_hash", "position"))
+    distinct = occurrences.df.groupBy("node", "length", *matching.hashing.columns)
+    lines = snapshot(distinct.agg(F.expr("count(*) AS copies"), *one_place))
+    groups = _similar_groups(docs, lines, matching)
+    ungrouped = lookup(lines.where("copies > 1").select("node"), {"node": groups}, "left_anti")
+    repeated = snapshot(groups.df.union(ungrouped.distinct().select("node", "node")))
 
+    places = occurrences.select("struct(doc_id, text_hash) AS doc", "position", "node", "length")
+    placed = snapshot(lookup(places, {"node": repeated}).drop("node"))
+    keepers = snapshot(placed.df.groupBy("component").agg(F.expr("min(struct(doc, position)) AS keeper")))
+    later = lookup(placed, {"component": keepers}).where("struct(doc, position) <> keeper")
+    removals = later.groupBy("doc").agg(F.expr("collect_set(position) AS removed"))
+    if copy_share is None:
+        return removals.selectExpr("*", "false AS is_copy")
+    copies = _copies(places.df, later, copy_share).select("doc", "true AS is_copy")
+    return lookup(removals, {"doc": copies}, "left").fillna({"is_copy": False})
 
-def _similar_groups(docs: DataFrame, lines: Snapshot, matching: LineMatching) -> Snapshot:
-    """The connected groups of distinct lines, found without pairing up the members of one group.
 
-    Each bucket's lines are first compared with its most frequent one, which joins up a family of
-    variants in linear work. The pairs that can still matter have a line outside the bucket's
-    largest group, and all of those are compared.
-    """
-    members = _crowded_buckets(docs, lines, matching)
-    wanted = lookup(lines, {"line": snapshot(members.df.select("line").distinct())}, "left_semi")
-    texts = snapshot(_normalised_lines(docs, wanted).drop("copies").distinct())
-
-    leader = F.expr("max_by(line, struct(copies, line)) AS a")
-    leaders = snapshot(members.df.groupBy("bucket").agg(leader, F.expr("count(*) AS crowd")))
-    spokes = lookup(members.select("bucket", "line AS b"), {"bucket": leaders})
-    groups = connected_groups(_verified(spokes, texts, matching))
-
-    others = spokes.where("crowd > 2 AND a <> b").selectExpr("bucket", "b", "b AS node")
-    placed = snapshot(
-        lookup(others, {"node": groups}, "left").selectExpr("bucket", "b", "nvl(component, node) AS part")
-    )
-    largest = snapshot(
-        placed.df.groupBy("bucket", "part")
-        .count()
-        .groupBy("bucket")
-        .agg(F.expr("max_by(part, count) AS largest"), F.expr("count(*) AS parts"))
-        .where("parts > 1")
-    )
-    if not largest.rows:
-        return groups
-    mixed = snapshot(lookup(placed, {"bucket": largest})).df
-    outsiders = mixed.where("part <> largest").selectExpr("bucket", "b AS a", "part AS own_part")
-    more = _verified(tiled_join(outsiders, mixed, "bucket").where("own_part <> part"), texts, matching)
-    return with_further_links(groups, more) if more.rows else groups
-
-
-def _crowded_buckets(docs: DataFrame, lines: Snapshot, matching: LineMatching) -> Snapshot:
-    """`(line, copies, bucket)` for the keys of either kind that several lines have."""
-    keys = matching.keys()
-    within = " ".join(f"WHEN {number} THEN array({', '.join(own)})" for number, own in enumerate(keys.values()))
-    shared = snapshot(
-        lines.df.groupBy("simhash")
-        .count()
-        .selectExpr("*", f"posexplode(array({', '.join(keys)})) AS (number, short_key)")
-        .repartition(parallelism(docs.sparkSession), "short_key")
-        .selectExpr("short_key", "count", f"explode(CASE number {within} END) AS bucket")
-        .groupBy("short_key", "bucket")
-        .agg(F.expr("sum(count) AS count"))
-        .where("count > 1")
-        .select("bucket")
-    )
-    keyed = lines.df.selectExpr("line", "copies", f"explode(array({', '.join(chain(*keys.values()))})) AS bucket")
-    sampled = snapshot(_sample_keys(_normalised_lines(docs, lines.df), matching))
-    # Nearly all keys are unique, so counting them before the shuffle would save nothing.
-    dealt = sampled.df.select("bucket").repartition(parallelism(docs.sparkSession), "bucket")
-    shared_samples = snapshot(dealt.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = snapshot(
-        lookup(keyed, {"bucket": shared}, "left_semi")
-        .unionByName(lookup(sampled, {"bucket": shared_samples}, "left_semi"))
-    )
-    sampled.release()
-    return members
+def _copies(places: DataFrame, later: DataFrame, share: float) -> Snapshot:
+    """The documents that share most of their own text with one earlier document, and it with them."""
+    losses = later.selectExpr("doc", "position", "length", "keeper.doc AS source").repartition("doc").distinct()
+    losses = snapshot(losses.groupBy("doc", "source").agg(F.expr("sum(length) AS lost")))
+    lengths = places.select("doc", "position", "length").repartition("doc").distinct().groupBy("doc").sum("length")
+    balance = lengths.union(losses.df.selectExpr("doc", "-lost")).toDF("doc", "length")
+    kept = snapshot(balance.groupBy("doc").agg(F.expr("sum(length) AS kept")))
+    both = lookup(losses.where("doc <> source"), {"doc": kept, "source": kept.select("doc AS source", "kept AS whole")})
+    return snapshot(both.where(f"lost >= {share}D * greatest(kept + lost, whole)").select("doc").distinct())
 
 
-def _sample_keys(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """`(line, copies, bucket)` for each distinct sample of a line's n-grams.
-
-    The hashes of the n-grams lie on a ring with evenly spaced marks, and a sample is those that
-    follow a mark. Of several marks in a row only the last counts, since they have the same sample.
-    """
-    edge = f"'{' ' * (_NGRAM_BYTES - 1)}'"
-    starts = f"sequence(1, length(padded) - {_NGRAM_BYTES - 1})"
-    hashes = f"transform({starts}, start -> xxhash64(substr(padded, start, {_NGRAM_BYTES})))"
-    steps = (f"{2**64 * number // matching.samples - 2**63}L" for number in range(matching.samples))
-    marks = f"array({', '.join(steps)})"
-    sample = ", ".join(f"ring[(first + {shift}) % size(ring)]" for shift in range(matching.sample_ngrams))
-    return (
-        texts.selectExpr("line", "copies", f"binary(concat({edge}, words, {edge})) AS padded")
-        .selectExpr("line", "copies", f"sort_array(array_distinct({hashes})) AS ring")
-        .selectExpr("*", f"sort_array(concat(ring, {marks})) AS marked")
-        .selectExpr("*", f"posexplode({marks}) AS (number, mark)")
-        .selectExpr("*", "int(array_position(marked, mark)) - number - 1 AS first")
-        .where("get(marked, first + number + 1) = get(ring, first)")
-        .selectExpr("line", "copies", f"xxhash64({sample}) & {2**_SAMPLE_KEY_BITS - 1}L AS bucket")
-    )
+def _similar_groups(docs: DataFrame, lines: Snapshot, matching: LineMatching) -> Snapshot:
+    """`(node, component)` for the distinct lines that are linked with another."""
+    members = shared_buckets(lines, matching.hashing)
+    texts = snapshot(_normalised_lines(docs, lines, snapshot(members.select("node").distinct())))
+    return bucket_groups(members, lambda pairs: _verified(pairs, texts, matching))
 
 
-def _normalised_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """`(line, copies, words)` for the `lines`, read from where they first occur."""
-    listed = lines.groupBy("earliest.doc").agg(F.expr("collect_list(struct(earliest.position, copies)) AS places"))
-    places = snapshot(listed.select("doc", "places.position", "places.copies"))
+def _normalised_lines(docs: DataFrame, lines: Snapshot, wanted: Snapshot) -> DataFrame:
+    """`(node, words)` for the wanted lines, each read from one place where it occurs."""
+    places = lookup(lines, {"node": wanted}, "left_semi").groupBy(F.expr("struct(doc_id, text_hash) AS doc"))
+    places = snapshot(places.agg(F.expr("collect_set(struct(position, node)) AS places")))
     return (
         lookup(docs.selectExpr(DOCUMENT, "text"), {"doc": places})
-        .selectExpr(r"split(text, '\n') AS lines", "position", "copies")
-        .selectExpr("lines", "inline(arrays_zip(position, copies))")
-        .selectExpr("copies", f"{_words('lines[position]')} AS words")
-        .selectExpr("xxhash64(words) AS line", "copies", "concat_ws(' ', words) AS words")
+        .selectExpr(r"split(text, '\n') AS lines", "places")
+        .selectExpr("lines", "inline(places)")
+        .selectExpr("node", f"array_join({_words('lines[position]')}, ' ') AS words")
+        .distinct()
     )
 
 
 def _verified(pairs: DataFrame, texts: Snapshot, matching: LineMatching) -> Snapshot:
-    """`(src, dst)` for the pairs of lines `a` and `b` that have the required edit similarity."""
+    """`(src, dst)` for the pairs from a bucket that are neighbours and have the required edit similarity."""
     candidates = (
-        pairs.where("a <> b")
-        .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
+        pairs.where(matching.hashing.are_neighbours())
+        .selectExpr("least(node, other_node) AS src", "greatest(node, other_node) AS dst")
         .repartition(parallelism(pairs.sparkSession), "src", "dst")
         .distinct()
     )
-    sides = {end: texts.select(f"line AS {end}", f"words AS {name}") for end, name in (("src", "a"), ("dst", "b"))}
-    allowed = f"int(floor({1 - matching.min_similarity}D * greatest(length(a), length(b)) + 1e-9))"
-    similar = f"""CASE WHEN abs(length(a) - length(b)) > {allowed} THEN false
-                       WHEN {_piecewise_distance("a", "b")} <= {allowed} THEN true
-                       ELSE levenshtein(a, b, {allowed}) >= 0 END"""
-    return snapshot(lookup(candidates, sides).where(similar).select("src", "dst"))
-
-
-def _piecewise_distance(a: str, b: str) -> str:
-    """SQL for an upper bound on the edit distance, which spares similar lines its quadratic cost.
-
-    `a` is cut at regular steps wherever the characters after the cut are found near the expected
-    place in `b`, and the distances of the pieces are added up.
-    """
-
-    def distance(first: str, second: str) -> str:
-        return f"IF({first} = {second}, 0, levenshtein({first}, {second}))"
-
-    landmark, nearby = f"substr({a}, cut, {_LANDMARK_CHARS})", f"substr({b}, done.at_b, 3 * (cut - done.at_a))"
-    found = f"nullif(locate({landmark}, {nearby}, int((cut - done.at_a) DIV 2)), 0) - 1"
-    piece = distance(f"substr({a}, done.at_a, cut - done.at_a)", f"substr({b}, done.at_b, taken)")
-    advanced = f"IF(taken IS NULL, done, struct(cut AS at_a, done.at_b + taken AS at_b, done.cost + {piece} AS cost))"
-    return f"""aggregate(
-        sequence(1, length({a}), {_PIECE_CHARS}),
-        struct(1 AS at_a, 1 AS at_b, 0 AS cost),
-        (done, cut) -> transform(array({found}), taken -> {advanced})[0],
-        done -> done.cost + {distance(f"substr({a}, done.at_a)", f"substr({b}, done.at_b)")}
-    )"""
+    sides = {end: texts.select(f"node AS {end}", f"words AS {name}") for end, name in (("src", "a"), ("dst", "b"))}
+    return snapshot(lookup(candidates, sides).where(is_similar("a", "b", matching.min_similarity)).select("src", "dst"))

@@ -2,45 +2,55 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 import xxhash
 
-from graphsets.llm import line_dedup
-from graphsets.llm.line_dedup import LineMatching, dedup_lines, line_fingerprints, without_repeated_lines
+from graphsets.llm import queries
+from graphsets.llm.edit_similarity import is_similar, piecewise_distance
+from graphsets.llm.line_dedup import dedup_lines, line_fingerprints, without_repeated_lines
+from graphsets.llm.simhash import SimHashing, shared_buckets
+from graphsets.plans.scratch import snapshot
 from tests.llm.corpus import components, documents, edited, prose
-from tests.support import assert_rows, frame, recorded_plans
+from tests.support import assert_rows, frame, recorded_plans, settings, table_rows, work_done
 
 
 def normalised(line):
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
-def simhash(line):
-    hashes = [xxhash.xxh64_intdigest(word.encode(), seed=42) for word in set(line.split())]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+def simhash(line, number):
+    def hashed(data):
+        return xxhash.xxh64_intdigest(data if isinstance(data, bytes) else data.to_bytes(8, "little"), seed=42)
+
+    hashes = [hashed(hashed(word.encode()) ^ 42 ^ number) ^ hashed(number) for word in set(line.split())]
+    return sum(1 << bit for bit in range(63) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
 def distance(a, b):
-    row = range(len(b) + 1)
-    for done, letter in enumerate(a, 1):
-        above, row = row, [done]
-        for place, other in enumerate(b):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
-    return row[-1]
+    """Levenshtein's table, with the differences within a column as bits (Myers, 1999)."""
+    places, everywhere = defaultdict(int), (1 << len(a)) - 1
+    for place, letter in enumerate(a):
+        places[letter] |= 1 << place
+    up, down = everywhere, 0
+    for letter in b:
+        same = ((places[letter] & up) + up ^ up) | places[letter] | down
+        rises, falls = (down | ~(same | up)) << 1 | 1, (up & same) << 1
+        up, down = (falls | ~(same | rises)) & everywhere, rises & same & everywhere
+    return len(b) + up.bit_count() - down.bit_count()
 
 
-def expected_texts(rows):
-    """`dedup_lines` for rows in ascending order of their distinct ids."""
-    lines = list(dict.fromkeys(normalised(line) for _, text in rows for line in text.split("\n")))
+def alike(a, b):
+    return 100 * distance(a, b) <= 15 * max(len(a), len(b))
 
-    def linked(a, b):
-        return 100 * distance(lines[a], lines[b]) <= 15 * max(len(lines[a]), len(lines[b]))
 
-    groups = dict(
-        zip(lines, components(len(lines), [pair for pair in combinations(range(len(lines)), 2) if linked(*pair)]))
-    )
+def expected_texts(rows, pairs_of=lambda lines: combinations(range(len(lines)), 2)):
+    """`dedup_lines` for rows in ascending order of their distinct ids."""
+    lines = list(dict.fromkeys(normalised(line) for _, text in rows for line in text.split("\n")))
+    links = [(a, b) for a, b in pairs_of(lines) if alike(lines[a], lines[b])]
+    groups = dict(zip(lines, components(len(lines), links)))
     assert len(set(groups.values())) < len(lines) - 10
     seen, results = set(), []
     for doc_id, text in rows:
@@ -70,19 +80,43 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
-def test_near_copies_go_however_far_apart_their_fingerprints_are(spark):
-    # Made-up edits: one word in twelve replaced, a typo every 40 characters, and typos in text without spaces.
-    def mistyped(line):
-        return "".join("q" if place % 40 == 20 else letter for place, letter in enumerate(line))
+def test_the_sample_documents_lose_nine_in_ten_of_their_near_copies_and_nothing_else(spark, data_root):
+    def sharing_three_words(lines):
+        holders = defaultdict(set)
+        for number, words in enumerate(map(str.split, lines)):
+            for run in zip(words, words[1:], words[2:]):
+                holders[run].add(number)
+        shared = Counter(pair for numbers in holders.values() for pair in combinations(sorted(numbers), 2))
+        return [(a, b) for (a, b), count in shared.items() if 10 * count >= lines[a].count(" ")]
+
+    rows = sorted(table_rows(data_root / "sf0.01", "documents", "doc_id", "text"))
+    lines = [line for _, text in rows for line in map(normalised, text.split("\n")) if line]
+    exact_copies, expected = len(lines) - len(set(lines)), expected_texts(rows, sharing_three_words)
+    found = sorted(queries.deduplicated_lines(spark, str(data_root / "sf0.01")).collect())
+    assert all(set(wanted[1].splitlines()) <= set(row.text.splitlines()) for wanted, row in zip(expected, found))
+    near_copies = sum(row[3] for row in expected) - exact_copies
+    assert near_copies > 200 and sum(row.n_removed for row in found) - exact_copies >= 0.9 * near_copies
+
+
+def test_edited_lines_go_at_every_length_and_in_text_without_spaces(spark):
+    # Made-up edits: one word in twenty replaced, and a wrong character in every 60 of random ideographs.
+    rng, pairs = random.Random(1), []
+    for number, size in enumerate([20, 40, 100, 300] * 20):
+        spaced, unspaced = prose(number, size, "bb"), [chr(0x4E00 + rng.randrange(900)) for _ in range(3 * size)]
+        mistyped = ["口" if place % 60 == 30 else letter for place, letter in enumerate(unspaced)]
+        pairs += [f"{spaced}\n{edited(spaced, number, size // 20)}", "".join([*unspaced, "\n", *mistyped])]
+    found = dedup_lines(documents(spark, enumerate(pairs))).collect()
+    assert all(sum(row.n_removed for row in found if row.doc_id % 2 == kind) >= 0.9 * 80 for kind in (0, 1))
 
-    pairs = []
-    for number, size in enumerate([12, 24, 60, 120] * 15):
-        first, second, third = (prose((number, lang), size, lang) for lang in ("bb", "cc", "dd"))
-        third = third.replace(" ", "")
-        pairs += [(first, edited(first, number, size // 12)), (second, mistyped(second)), (third, mistyped(third))]
-    alike = frame(spark, pairs, "a STRING, b STRING").where("levenshtein(a, b) <= 0.15 * greatest(len(a), len(b))")
-    found = dedup_lines(documents(spark, enumerate(map("\n".join, alike.collect())))).collect()
-    assert len(found) > 160 and sum(row.n_removed for row in found) >= 0.98 * len(found)
+
+def test_a_family_of_variants_takes_linear_work(spark):
+    def shuffled(count):
+        docs = documents(spark, [(number, edited(prose("base", 80), number)) for number in range(count)])
+        with settings(spark, {"spark.graphsets.tileRows": "20"}), work_done(spark) as work:
+            assert sum(row.n_removed for row in dedup_lines(docs).collect()) == count - 1
+        return work["shuffled"]
+
+    assert shuffled(900) < 4.5 * shuffled(300)
 
 
 def test_odd_rows_without_broadcasts(spark, as_if_large):
@@ -121,25 +155,58 @@ def test_emptied_documents_go_and_other_columns_stay(spark):
     assert_rows(dedup_lines(documents(spark, [])), [])
 
 
-def test_fingerprints_are_simhashes_at_any_length(spark):
-    lines = [" ".join(f"w{number}" for number in range(size)) for size in (1, 2, 6, 7, 8, 15, 300, 3001)]
-    found = line_fingerprints(documents(spark, [(0, "\n".join(lines))])).orderBy("position").collect()
-    assert [row.simhash % 2**64 for row in found] == list(map(simhash, lines))
+def test_a_near_copy_goes_whole_but_a_short_text_outlives_its_boilerplate(spark):
+    article, footer = "\n".join(prose(number, 30) for number in range(6)), prose("footer", 90)
+    rows = [(1, f"{prose('first', 99)}\n{footer}"), (2, f"{article}\n{footer}"), *[(3, f"New line\n{article}")] * 2]
+    rows += [(4, f"A short note\n{footer}"), (5, f"{article}\n{prose('sequel', 90)}")]
+    kept = without_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_rows(kept, [rows[0], (2, article), (4, "A short note"), (5, prose("sequel", 90))])
 
 
-@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(blocks=4), LineMatching(radius=2, blocks=7)])
-def test_fingerprints_within_the_radius_share_a_key(spark, matching):
-    rng = random.Random(1)
-    flips = [
-        (sum(1 << bit for bit in rng.sample(range(64), matching.radius)) + 2**63) % 2**64 - 2**63 for _ in range(300)
-    ]
-    keys = f"array({', '.join(sum(matching.keys().values(), []))})"
-    pairs = (
-        frame(spark, zip(flips), "flips BIGINT")
-        .selectExpr("flips", "xxhash64(flips) AS simhash")
-        .selectExpr("*", f"{keys} AS keys")
-    )
-    assert pairs.selectExpr("keys", "simhash ^ flips AS simhash").where(f"NOT arrays_overlap(keys, {keys})").isEmpty()
+def test_fingerprints_are_simhashes_at_any_length(spark):
+    lines = [" ".join(f"w{number}" for number in range(size)) for size in (1, 2, 6, 7, 8, 15, 300, 3001)]
+    found = line_fingerprints(documents(spark, [(0, "\n".join(lines))] * 2)).select("position", *SimHashing().columns)
+    # The longest line has a fingerprint for each sixth of its words.
+    stretches = defaultdict(list)
+    for position, words in enumerate(map(str.split, lines)):
+        for place, word in enumerate(words):
+            stretches[position, place // 7 * 7 * (6 if len(words) > 500 else 1) // len(words)].append(word)
+    expected = [(key[0], *(simhash(" ".join(own), number) for number in range(4))) for key, own in stretches.items()]
+    assert_rows(found, 2 * expected)
+
+
+@pytest.mark.parametrize("hashing", [SimHashing(), SimHashing(hashes=2, agreeing=3)])
+def test_fingerprints_within_the_radius_are_neighbours_however_buckets_are_split(spark, hashing):
+    rng, bits, values = random.Random(1), 63 * hashing.hashes, []
+    for _ in range(40):
+        centre = rng.getrandbits(bits)
+        flips = [0, *[hashing.blocks - hashing.agreeing] * 3, *[bits // 8] * 3]
+        values += [centre ^ sum(1 << bit for bit in rng.sample(range(bits), count)) for count in flips]
+    starts = range(0, bits, 63)
+    rows = [(node, 50, *((value >> start) % 2**63 for start in starts)) for node, value in enumerate(values)]
+    rows = snapshot(frame(spark, rows, ", ".join(f"{name} BIGINT" for name in ("node", "length", *hashing.columns))))
+
+    def neighbours(tile_rows):
+        with settings(spark, {"spark.graphsets.tileRows": tile_rows}):
+            members = shared_buckets(rows, hashing)
+        others = members.selectExpr("bucket", *(f"{name} AS other_{name}" for name in ("node", *hashing.columns)))
+        pairs = members.join(others, "bucket").where(f"node < other_node AND {hashing.are_neighbours()}")
+        return set(map(tuple, pairs.select("node", "other_node").collect()))
+
+    whole = neighbours("1000")
+    assert {(centre, centre + shift) for centre in range(0, 280, 7) for shift in (1, 2, 3)} < whole == neighbours("2")
+
+
+def test_edit_similarity_is_exact(spark):
+    rng, long = random.Random(2), prose("long", 150_000, "dd")
+    texts = [prose(number, rng.randint(1, 40), "cc") for number in range(150)]
+    pairs = [(text, edited(text, 0, min(rng.randint(1, 6), len(text.split())))) for text in texts]
+    pairs += [(text, f"{text[cut:]} {text[:cut]}") for text in texts for cut in [len(text) // 14]]
+    pairs += [("a" * 100, "a" * 85), ("a" * 100, "a" * 84), ("é", "é"), ("ab" * 40, "ba" * 40)]
+    found = frame(spark, [*pairs, (long, edited(long, 1, 3000))], "a STRING, b STRING")
+    expected = [alike(*pair) for pair in pairs]
+    assert 80 < sum(expected) < 250
+    assert [row[0] for row in found.selectExpr(is_similar("a", "b", 0.85)).collect()] == [*expected, True]
 
 
 def test_piecewise_distance_is_a_close_upper_bound(spark):
@@ -149,7 +216,7 @@ def test_piecewise_distance_is_a_close_upper_bound(spark):
     ] + [("a" * 99, "a" * 70), ("ab" * 60, "b")]
     bounds = (
         frame(spark, near + far, "a STRING, b STRING")
-        .selectExpr(line_dedup._piecewise_distance("a", "b"), "levenshtein(a, b)")
+        .selectExpr(piecewise_distance("a", "b"), "levenshtein(a, b)")
         .collect()
     )
     assert all(bound >= exact for bound, exact in bounds)
