@@ -5,6 +5,7 @@ that overlap by half, so a copied piece lies wholly inside one of them. Each pas
 Block-max WAND retrieves all pieces for which it earns a set share of the BM25 score that the piece
 earns for itself. A short quote of a long item earns less than that, so all runs of a quote's length
 are looked up as well. A retrieved item is then compared word by word with the text around the passage.
+Items too short for partial overlap to mean anything are looked up whole.
 
 Documents are never shuffled for the search. The index is broadcast in shards of a measured size,
 with one pass over the documents for each.
@@ -43,13 +44,15 @@ _HITS = """doc STRUCT<doc_id: BIGINT, text_hash: BIGINT>, item BIGINT,
 class Leak:
     """What counts as a leaked test item.
 
-    Words are compared without case, accents and punctuation. A piece has at most `piece_words`, and is
-    retrieved from `min_score` of its own BM25 score on; an item of which the text quotes `quote_words`
-    in a row is retrieved at any score. The overlap of a question or an answer is the share of its words
-    that lie in runs of `run_words` also found in the text; a shorter answer has to be there whole. A
-    retrieved item has leaked if both overlaps reach `min_overlap`, if that of the question alone
-    reaches `min_question_overlap`, or if the text quotes `quote_words` of it in a row. Items of fewer
-    than `min_item_words` prove nothing and are ignored, and a question that short needs its answer.
+    Words are compared without case, accents and punctuation; in scripts without spaces each character
+    is a word. A piece has at most `piece_words`, and is retrieved from `min_score` of its own BM25
+    score on; an item of which the text quotes `quote_words` in a row is retrieved at any score. The
+    overlap of a question or an answer is the share of its words that lie in runs of `run_words` also
+    found in the text; a shorter answer has to be there whole. A retrieved item has leaked if both
+    overlaps reach `min_overlap`, if that of the question alone reaches `min_question_overlap`, or if
+    the text quotes `quote_words` of it in a row. A question of fewer than `min_item_words` needs its
+    answer. An item that short has leaked if all its words stand in a row, and one of fewer than
+    `run_words`, which any text could hold by chance, only if they are all that the document says.
     """
 
     min_score: float = 0.35
@@ -66,13 +69,20 @@ class Leak:
         ) < 1:
             raise ValueError("need 0 < min_score < 1 and positive numbers of words")
 
+    @property
+    def whole_words(self) -> int:
+        """Items with fewer words are only matched whole."""
+        return min(self.min_item_words, self.quote_words)
+
 
 def leaked_items(docs: DataFrame, items: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """`(doc_id, item_id, score, question_overlap, answer_overlap)` for each item that a document holds.
 
     `items` has an `item_id` and either a `question` and an `answer`, or a `text` whose last quarter
     is taken as the answer. Items with the same words are reported once, under their least id, and
-    so are repeated rows of `docs`. Null texts hold nothing and match nothing.
+    so are repeated rows of `docs`. Every item with a letter or digit is searched for, in whole texts
+    of any length. Null texts hold nothing and match nothing, and other columns are ignored. If either
+    table is empty, nothing has leaked.
     """
     return _matches(docs, items, leak).selectExpr("doc.doc_id", "* EXCEPT (doc)")
 
@@ -126,6 +136,7 @@ def _catalogue(items: DataFrame, leak: Leak) -> Snapshot:
     """`(item, item_id, words, asked, pieces, shard)` per distinct item; the first `asked` words are the question.
 
     Items are numbered by the words before them in order of length, which keeps block maxima tight.
+    Those that are matched whole have no pieces.
     """
     if {"question", "answer"} <= set(items.columns):
         parts = items.select(
@@ -142,21 +153,19 @@ def _catalogue(items: DataFrame, leak: Leak) -> Snapshot:
         .agg(F.expr("min(item_id) AS item_id"))
         .selectExpr("*", "size(words) AS length", "xxhash64(words, asked) AS digest")
     )
-    placed = with_offset(
-        snapshot(distinct).df.where(f"length >= {leak.min_item_words}"), ["length", "digest"], length="length"
-    )
+    placed = with_offset(snapshot(distinct).df.where("length > 0"), ["length", "digest"], length="length")
     return snapshot(
         placed.selectExpr(
             "offset AS item",
             "item_id",
             "words",
             "asked",
-            f"int(ceil(length / {leak.piece_words})) AS pieces",
+            f"IF(length < {leak.whole_words}, 0, int(ceil(length / {leak.piece_words}))) AS pieces",
             f"offset DIV {INDEX_WORDS(items.sparkSession)} AS shard",
         ),
         shards="collect_set(shard)",
-        all_pieces="nvl(sum(pieces), 1)",
-        all_words="nvl(sum(size(words)), 1)",
+        all_pieces="greatest(sum(pieces), 1)",
+        all_words="greatest(sum(IF(pieces > 0, size(words), 0)), 1)",
     )
 
 
@@ -165,9 +174,8 @@ def _postings(catalogue: Snapshot, leak: Leak) -> DataFrame:
     pieces = catalogue.metrics["all_pieces"]
     mean_length = catalogue.metrics["all_words"] / pieces
     counts = snapshot(
-        catalogue.df.selectExpr(
-            "shard", "item", "pieces", "size(words) AS length", "posexplode(words) AS (position, term)"
-        )
+        catalogue.df.where("pieces > 0")
+        .selectExpr("shard", "item", "pieces", "size(words) AS length", "posexplode(words) AS (position, term)")
         .groupBy("shard", "item", F.expr("bigint(position) * pieces DIV length AS piece"), "term")
         .agg(F.expr("count(*) AS tf"))
     )
@@ -210,6 +218,26 @@ class _Quotes:
         return ngrams(texts.hashes, self._length)[places], rows, places - texts.offsets[rows] + self._length // 2
 
 
+class _WholeItems:
+    """The items without pieces, under the hash of all their words."""
+
+    def __init__(self, items: Words, pieces: np.ndarray, run_words: int) -> None:
+        self._run_words, self._by_length = run_words, {}
+        for length in np.unique(items.sizes()[pieces == 0]).tolist():
+            places = np.flatnonzero(items.sizes() == length)
+            hashes = ngrams(items.hashes, length)[items.offsets[places]]
+            self._by_length[length] = pd.DataFrame({"place": places}, index=hashes)
+
+    def search(self, texts: Words) -> Iterator[tuple[int, int]]:
+        """`(text, item)`, by their places, for each item that a text holds."""
+        sizes = texts.sizes()
+        for length, known in self._by_length.items():
+            counts = np.maximum(sizes - length + 1, 0) * ((sizes == length) | (length >= self._run_words))
+            runs = ngrams(texts.hashes, length)[ranges(texts.offsets[:-1], counts)]
+            found = pd.DataFrame({"run": runs, "text": owners(counts)}).join(known, "run", "inner").drop_duplicates()
+            yield from zip(found["text"].tolist(), found["place"].tolist())
+
+
 def _search(texts: DataFrame, catalogue: DataFrame, postings: DataFrame, leak: Leak) -> DataFrame:
     """The verified hits of all passages in one shard of the index."""
     items = (
@@ -223,7 +251,7 @@ def _search(texts: DataFrame, catalogue: DataFrame, postings: DataFrame, leak: L
     item, piece, term, impact = (column.to_numpy() for column in postings.drop("shard").toArrow().columns)
     index = BlockMaxIndex(term, offsets_of(pieces)[np.searchsorted(numbers, item)] + piece, impact)
     item_words = Words(items["words"].flatten().to_numpy(), offsets_of(items["words"].value_lengths().to_numpy()))
-    quotes = _Quotes(item_words, pieces, leak.quote_words)
+    quotes, whole_items = _Quotes(item_words, pieces, leak.quote_words), _WholeItems(item_words, pieces, leak.run_words)
     item_of_piece, step = owners(pieces), leak.piece_words
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,7 +268,7 @@ def _search(texts: DataFrame, catalogue: DataFrame, postings: DataFrame, leak: L
             for passage, entry in quotes.search(words, starts):
                 if (passage, entry) not in scores:
                     scores[passage, entry] = index.score(query[offsets[passage] : offsets[passage + 1]], entry)
-            hits = []
+            hits = [(row, numbers[place], 1.0, 1.0, 1.0) for row, place in whole_items.search(words)]
             for (passage, entry), score in scores.items():
                 row, place = rows[passage], item_of_piece[entry]
                 wanted = items["words"][place].values.to_numpy()

@@ -10,6 +10,7 @@ from tests.llm.corpus import documents, edited, prose
 from tests.support import assert_rows, frame, settings
 
 ITEMS = "item_id BIGINT, text STRING"
+QUESTIONS = "item_id BIGINT, question STRING, answer STRING"
 
 
 def around(text, seed, before=100, after=100):
@@ -103,6 +104,26 @@ def test_question_and_answer_are_verified_apart_and_scores_are_bm25(spark):
     assert [row.score for row in found] == pytest.approx([scores[0], scores[2]])
 
 
+@pytest.mark.parametrize("count", [4, 7], ids=["only short items", "all"])
+def test_short_and_unspaced_items_are_found_and_a_common_word_flags_nothing(spark, count):
+    # Made-up test items.
+    parts = [("Who wrote Hamlet?", "William Shakespeare"), ("Who wrote", "Hamlet William Shakespeare"), ("The", None)]
+    parts += [("2 + 2?", "4"), ("中国最长的河流叫什么名字？", "长江"), ("ภูเขาที่สูงที่สุดชื่ออะไร", "ดอยอินทนนท์"), ("?", "!")]
+    items = frame(spark, [(key, *part) for key, part in enumerate(parts[:count])], QUESTIONS)
+    planted = [
+        ("Who wrote Hamlet? William Shakespeare", [0, 1]),
+        (around("WHO wrote 'Hamlet' - William Shakespeare.", 1, 63), [0, 1]),
+        ("the!", [2]),
+        ("so 2+2=4, 2+2=4 in the end", [3]),
+        ("今天我们来学习地理中国最长的河流叫什么名字长江它发源于青藏高原", [4]),
+        ("คำถามภูเขาที่สูงที่สุดชื่ออะไรดอยอินทนนท์ครับ", [5]),
+    ]
+    planted += [(text, []) for text in ("the play, the thing", "Who wrote Hamlet?", "William Shakespeare", "长江在中国")]
+    found = contamination(documents(spark, [(key, text) for key, (text, _) in enumerate(planted)]), items)
+    expected = [(key, [item for item in held if item < count]) for key, (_, held) in enumerate(planted)]
+    assert_rows(found.select("doc_id", "item_ids"), expected)
+
+
 def test_clean_rows_stay_whole_and_empty_tables_do_no_harm(spark):
     items = frame(spark, [(None, prose("item", 20))], ITEMS)
     docs = documents(spark, [(1, around(prose("item", 20), 0)), (1, prose(2, 50)), (2, None), (2, None)])
