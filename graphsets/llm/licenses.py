@@ -8,11 +8,15 @@ template's shingles that the place really contains decides.
 A verbatim notice always has a window that equals one of its template, so it cannot be missed. For
 an edited one, the number of bands follows from the collision probability that is asked for.
 
+Related licenses differ in a word or two, which containment forgives. A template therefore lists the
+phrases that name its license and version, and a match is exact only if all of them stand unchanged.
+
 Templates are broadcast in shards of a measured size; only candidate passages are shuffled.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 from functools import reduce
@@ -63,49 +67,76 @@ class Scan:
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """`(license, text)` for the usual notices of common licenses."""
-    licenses, texts = (F.lit(list(column)) for column in zip(*NOTICES))
-    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(licenses, texts))).toDF("license", "text")
+    """`(license, text, names)` for the usual notices of common licenses."""
+    listed = json.dumps([dict(zip(("license", "text", "names"), notice)) for notice in NOTICES])
+    notices = F.from_json(F.lit(listed), "ARRAY<STRUCT<license: STRING, text: STRING, names: ARRAY<STRING>>>")
+    return spark.range(1, numPartitions=1).select(F.inline(notices))
 
 
 def license_matches(docs: DataFrame, templates: DataFrame, scan: Scan = Scan()) -> DataFrame:
-    """`(doc_id, license, containment, first_word)` for each license found in a document, at its best place.
+    """`(doc_id, license, containment, first_word, exact)` for each license found in a document, at its best place.
 
     `templates` has a `license` and a `text`; those with a null or with fewer than three words are
-    ignored. Words are runs of letters and digits, compared without case and counted from 0. Where
-    matches overlap, as those of two versions of a license do, only the closest count, with all
-    that tie. Repeated rows are reported once.
+    ignored. An optional array `names` holds phrases of the text, of three words or more, that
+    identify the license; without it the whole text does. A match is `exact` if it has them all and
+    none runs on, as "MIT" does in "MIT-0". Otherwise the text has an edited notice, or one of a
+    relative that is no template, and `license` is only the nearest.
+
+    Words are runs of letters and digits, compared without case and counted from 0. Where matches
+    overlap, as those of two versions of a license do, only the best count, with all that tie:
+    exact ones first, then by containment, then by the shingles found. Texts of any length are read
+    whole, repeated rows are reported once, and if either table is empty nothing is found.
     """
-    return _matches(docs, templates, scan).selectExpr("doc.doc_id", "license", "containment", "first_word")
+    return _matches(docs, templates, scan).selectExpr("doc.doc_id", "license", "containment", "first_word", "exact")
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, scan: Scan = Scan()) -> DataFrame:
-    """`(doc_id, license, containment, licenses, n_licenses)` for each row, from `license_matches`.
+    """`(doc_id, license, containment, licenses, n_licenses, exact, inexact)` for each row, from `license_matches`.
 
-    `licenses` is sorted, and `license` is the closest of them, ties going to the earliest. Without
-    a match, as for a null text, it is null and the containment 0.
+    `licenses` is sorted, and `inexact` lists those of them that are only the nearest. `license` is
+    the best of all, by being `exact`, then by containment, ties going to the earliest. Without a
+    match, as for a null text, it is null, not exact, and the containment is 0.
     """
+    best = "min(struct(NOT exact, -containment, first_word, license, containment, exact)) AS best"
     found = _matches(docs, templates, scan).groupBy("doc").agg(
-        F.expr("min(struct(-containment, first_word, license)).license AS license"),
-        F.expr("max(containment) AS containment"),
+        F.expr(best),
         F.expr("sort_array(collect_list(license)) AS licenses"),
+        F.expr("sort_array(collect_list(IF(exact, NULL, license))) AS inexact"),
     )
+    found = found.select("doc", "best.license", "best.containment", "best.exact", "licenses", "inexact")
     return lookup(docs.selectExpr(DOCUMENT), {"doc": snapshot(found)}, "left").selectExpr(
         "doc.doc_id",
         "license",
         "nvl(containment, 0) AS containment",
         "nvl(licenses, array()) AS licenses",
         "bigint(nvl(array_size(licenses), 0)) AS n_licenses",
+        "nvl(exact, false) AS exact",
+        "nvl(inexact, array()) AS inexact",
     )
 
 
+def _words(text: str) -> str:
+    """SQL for the hashes of a text's words. The lowest bit tells that a hyphen or full stop ties a word to the next."""
+    words = rf"regexp_extract_all(lower(nvl({text}, '')), '[\\p{{L}}\\p{{N}}]++(?:[-.](?=[\\p{{L}}\\p{{N}}]))?', 0)"
+    tied = "xxhash64(left(word, length(word) - 1)) | 1"
+    return f"transform({words}, word -> IF(endswith(word, '-') OR endswith(word, '.'), {tied}, xxhash64(word) & -2))"
+
+
+def _shingles(words: str) -> str:
+    """SQL for the shingles of `_words`. Each has the lowest bit of its last word, which only exactness looks at."""
+    members = ", ".join(f"{words}[place + {shift}] | 1" for shift in range(_SHINGLE_WORDS))
+    shingle = f"xxhash64({members}) & -2 | {words}[place + {_SHINGLE_WORDS - 1}] & 1"
+    return f"transform(array_repeat(0, size({words}) - {_SHINGLE_WORDS - 1}), (unused, place) -> {shingle})"
+
+
+def _untied(shingles: str) -> str:
+    return f"transform({shingles}, shingle -> shingle | 1)"
+
+
 def _with_shingles(rows: DataFrame) -> DataFrame:
     """Replace `text` by its `shingles` in order. As generators, the steps are never inlined and so repeated."""
-    words = r"regexp_extract_all(lower(nvl(text, '')), '[\\p{L}\\p{N}]+', 0)"
-    shingle = ", ".join(f"words[place + {shift}]" for shift in range(_SHINGLE_WORDS))
-    shingles = f"transform(array_repeat(0, size(words) - {_SHINGLE_WORDS - 1}), (unused, place) -> xxhash64({shingle}))"
-    return rows.selectExpr("* EXCEPT (text)", f"stack(1, {words}) AS words").selectExpr(
-        "* EXCEPT (words)", f"stack(1, {shingles}) AS shingles"
+    return rows.selectExpr("* EXCEPT (text)", f"stack(1, {_words('text')}) AS words").selectExpr(
+        "* EXCEPT (words)", f"stack(1, {_shingles('words')}) AS shingles"
     )
 
 
@@ -121,26 +152,30 @@ def _band_keys(rows: DataFrame, stride: int, scan: Scan) -> DataFrame:
             "*", f"explode(IF(size(shingles) > 0, sequence(0, size(shingles) - 1, {stride}), NULL)) AS start"
         )
         .selectExpr(
-            "*", *(f"nvl(get(shingles, start + {shift}), 0) AS {member}" for shift, member in enumerate(members))
+            "*", *(f"nvl(get(shingles, start + {shift}), 0) | 1 AS {member}" for shift, member in enumerate(members))
         )
         .selectExpr("*", f"explode(sequence({-stride}, {scan.bands - 1})) AS band")
         .selectExpr(
             *rows.columns,
             "start",
             "band",
-            f"IF(band < 0, nvl(get(shingles, start - band - 1), 0), xxhash64({', '.join(minima)})) AS key",
+            f"IF(band < 0, nvl(get(shingles, start - band - 1), 0) | 1, xxhash64({', '.join(minima)})) AS key",
         )
     )
 
 
 def _catalogue(templates: DataFrame) -> Snapshot:
-    """`(template, license, shingles, length, shard)`, with templates numbered by the shingles before them."""
-    usable = _with_shingles(templates.select("license", "text").dropna()).where("size(shingles) > 0").distinct()
-    sized = snapshot(usable.selectExpr("*", "size(shingles) AS length", "xxhash64(shingles) AS digest")).df
+    """`(template, license, shingles, names, length, shard)`, with templates numbered by the shingles before them."""
+    names = "nvl(names, array(text))" if "names" in templates.columns else "array(text)"
+    names = f"transform(transform({names}, name -> {_words('name')}), own -> {_shingles('own')}) AS names"
+    usable = _with_shingles(templates.selectExpr("license", "text", names).dropna()).where("size(shingles) > 0")
+    sized = usable.distinct().selectExpr("*", "size(shingles) AS length", "xxhash64(shingles, names) AS digest")
+    sized = snapshot(sized).df
     numbered = with_offset(sized, ["license", "digest"], length="length").selectExpr(
         "offset AS template",
         "license",
         "shingles",
+        "names",
         "length",
         f"offset DIV {TEMPLATE_SHINGLES(templates.sparkSession)} AS shard",
     )
@@ -171,31 +206,32 @@ def _matches(docs: DataFrame, templates: DataFrame, scan: Scan) -> DataFrame:
     catalogue = _catalogue(templates)
     shards = (catalogue.df.where(F.col("shard") == shard) for shard in catalogue.metrics["shards"] or [0])
     candidates = reduce(DataFrame.union, (snapshot(_candidates(docs, shard, scan).distinct()).df for shard in shards))
-    wanted = catalogue.select("template", "license", "array_distinct(shingles) AS wanted")
+    wanted = catalogue.select("template", "license", "names", f"array_distinct({_untied('shingles')}) AS wanted")
+    is_there = f"size(array_except({_untied('name')}, passage)) = 0 AND array_contains(tied, try_element_at(name, -1))"
     verified = (
         lookup(candidates, {"template": wanted})
+        .selectExpr("* EXCEPT (passage)", "passage AS tied", f"stack(1, {_untied('passage')}) AS untied")
+        .withColumnRenamed("untied", "passage")
         .selectExpr("*", "array_intersect(passage, wanted) AS shared")
         .selectExpr("*", "size(shared) / size(wanted) AS containment")
         .where(F.col("containment") >= scan.min_containment)
         .selectExpr(
             "doc",
             "license",
-            "containment",
+            f"struct(forall(names, name -> nvl({is_there}, true)) AS exact, containment, size(shared) AS found) AS fit",
             "first + array_position(passage, get(shared, 0)) - 1 AS first_word",
             "first + array_position(passage, try_element_at(shared, -1)) - 1 AS last_start",
         )
     )
-    # A match stands if it is the closest one at every place that it covers.
+    # A match stands if it is the best one at every place that it covers.
     return (
         verified.selectExpr("*", "explode(sequence(first_word, last_start)) AS place")
         .repartition("doc")
-        .selectExpr("*", "containment = max(containment) OVER (PARTITION BY doc, place) AS closest")
-        .groupBy("doc", "license", "containment", "first_word", "last_start")
-        .agg(F.expr("every(closest) AS stands"))
+        .selectExpr("*", "fit = max(fit) OVER (PARTITION BY doc, place) AS is_best")
+        .groupBy("doc", "license", "fit", "first_word", "last_start")
+        .agg(F.expr("every(is_best) AS stands"))
         .where("stands")
         .groupBy("doc", "license")
-        .agg(
-            F.expr("max(containment) AS containment"),
-            F.expr("min(struct(-containment, first_word)).first_word AS first_word"),
-        )
+        .agg(F.expr("max(struct(fit.exact, fit.containment, -first_word, first_word)) AS best"))
+        .select("doc", "license", "best.containment", "best.first_word", "best.exact")
     )

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from graphsets.llm import queries
 from graphsets.llm.license_notices import NOTICES
 from graphsets.llm.licenses import Scan, license_matches, scan_licenses, standard_templates
 from tests.llm.corpus import documents, edited, prose
-from tests.support import assert_rows, frame, recorded_plans, settings
+from tests.support import assert_rows, frame, recorded_plans, settings, table_rows
 
 TEMPLATES = "license STRING, text STRING"
 
@@ -19,11 +20,12 @@ def shingles(text):
 
 def test_every_standard_notice_gives_its_own_license_only(spark):
     rows = [
-        (key, f"{prose(key, key % 7)}\n{text.upper()}\n{prose(-key, key % 3)}") for key, (_, text) in enumerate(NOTICES)
+        (key, f"{prose(key, key % 7)}\n{text.upper()}\n{prose(-key, key % 3)}")
+        for key, (_, text, _) in enumerate(NOTICES)
     ]
     with recorded_plans() as plans:
         found = license_matches(documents(spark, rows), standard_templates(spark))
-    assert_rows(found, [(key, name, 1.0, key % 7) for key, (name, _) in enumerate(NOTICES)])
+    assert_rows(found, [(key, name, 1.0, key % 7, True) for key, (name, *_) in enumerate(NOTICES)])
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
 
 
@@ -39,8 +41,8 @@ def test_edited_notices_are_found_as_by_comparing_every_template(spark):
         for key, text in rows
         for name, own in templates
     ]
-    expected = [row for row in shares if row[2] >= 0.8]
-    assert 50 < sum(share < 1 for *_, share in expected) < 150
+    expected = [(*row, row[2] == 1) for row in shares if row[2] >= 0.8]
+    assert 50 < sum(share < 1 for *_, share, _ in expected) < 150
     with settings(spark, {"spark.graphsets.templateShingles": "100"}):
         found = license_matches(
             documents(spark, rows),
@@ -49,15 +51,53 @@ def test_edited_notices_are_found_as_by_comparing_every_template(spark):
     assert_rows(found.drop("first_word"), expected)
 
 
+def test_related_licenses_are_told_apart_and_unknown_ones_are_inexact(spark):
+    def header(name, version, verb="modify"):
+        return (
+            f"This program is free software: you can redistribute it and/or {verb} it under the terms of the GNU {name}"
+            f" Public License as published by the Free Software Foundation, either version {version} of the License,"
+            " or (at your option) any later version."
+        )
+
+    # The inexact cases are made-up licenses, or real ones that are no template.
+    cases = [
+        (header("Affero General", "3"), "AGPL-3.0", True),
+        (header("Lesser General", "3"), "LGPL-3.0", True),
+        (header("Lesser General", "2.1", "change"), "LGPL-2.1", True),
+        (header("General", "2", "change"), "GPL-2.0", True),
+        ("Licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1", True),
+        ("SPDX-License-Identifier: MIT-0", "MIT-0", True),
+        ("SPDX-License-Identifier: MIT. More text", "MIT", True),
+        ("Licensed under the BSD 3 Clause License", "BSD-3-Clause", True),
+        ("SPDX-License-Identifier: MIT-CMU", "MIT", False),
+        ("Licensed under the GNU Affero General Public License, version 3.5", "AGPL-3.0", False),
+        (header("Affero General", "1"), "AGPL-3.0", False),
+        (header("Greater General", "2"), "GPL-2.0", False),
+    ]
+    docs = documents(spark, [(key, f"{prose(key, 50)}\n{text}") for key, (text, *_) in enumerate(cases)])
+    found = scan_licenses(docs, standard_templates(spark)).select("doc_id", "licenses", "exact", "inexact")
+    assert_rows(found, [(key, [name], exact, [] if exact else [name]) for key, (_, name, exact) in enumerate(cases)])
+
+
+def test_the_sample_documents_have_the_licenses_whose_notices_they_quote(spark, data_root):
+    def plain(text):
+        return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
+
+    rows = [(key, plain(text)) for key, text in table_rows(data_root / "sf0.001", "documents", "doc_id", "text")]
+    expected = [(key, sorted({name for name, notice, _ in NOTICES if plain(notice) in text})) for key, text in rows]
+    assert any(names for _, names in expected)
+    assert_rows(queries.document_licenses(spark, str(data_root / "sf0.001")).select("doc_id", "licenses"), expected)
+
+
 def test_odd_rows_and_several_licenses(spark):
     both = f"Released under the MIT License. {prose(1, 100_000)} Released under the MIT License. All rights reserved"
     scattered = f"licensed under the apache {prose(2, 200)} the apache license version 2.0"
     rows = [(1, both), (1, None), (2, ""), (3, scattered), *[(None, "Licensed under CC BY-NC 4.0.")] * 2]
     expected = [
-        (1, "MIT", 1.0, ["LicenseRef-All-Rights-Reserved", "MIT"], 2),
-        *[(None, "CC-BY-NC-4.0", 1.0, ["CC-BY-NC-4.0"], 1)] * 2,
+        (1, "MIT", 1.0, ["LicenseRef-All-Rights-Reserved", "MIT"], 2, True, []),
+        *[(None, "CC-BY-NC-4.0", 1.0, ["CC-BY-NC-4.0"], 1, True, [])] * 2,
     ]
-    expected += [(key, None, 0.0, [], 0) for key in (1, 2, 3)]
+    expected += [(key, None, 0.0, [], 0, False, []) for key in (1, 2, 3)]
     assert_rows(scan_licenses(documents(spark, rows), standard_templates(spark)), expected)
 
 
@@ -65,7 +105,7 @@ def test_empty_tables(spark):
     assert_rows(scan_licenses(documents(spark, []), standard_templates(spark)), [])
     assert_rows(
         scan_licenses(documents(spark, [(1, "All rights reserved")]), frame(spark, [], TEMPLATES)),
-        [(1, None, 0.0, [], 0)],
+        [(1, None, 0.0, [], 0, False, [])],
     )
 
 
