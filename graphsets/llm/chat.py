@@ -104,7 +104,8 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT, turns_
     the first turn that the machine rejects. Invalid conversations are flagged and still formatted.
 
     A null text or role counts as empty, and null ids are one conversation. Null turn numbers come
-    last, ties are ordered by role and text, and repeated rows are repeated turns.
+    last, ties are ordered by role and text, and repeated rows are repeated turns. Texts of any
+    length stay whole, other columns are ignored, and an empty table gives no rows.
     """
     if turns_per_part < 1:
         raise ValueError(f"turns_per_part must be positive, not {turns_per_part}")
@@ -125,6 +126,24 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT, turns_
     )
 
 
+def read_back(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
+    """`(conv_id, formatted, turns, trained, valid, complete, first_invalid)` from `format_conversations`.
+
+    This audits a format: `turns` is parsed from the whole `formatted` string, and `trained` is the
+    unescaped text under the loss mask. Each conversation has to fit in one row for that.
+    """
+    segments = F.expr("flatten(sort_array(collect_list(struct(part, segments))).segments) AS segments")
+    verdict = ("valid", "complete", "first_invalid")
+    whole = formatted.groupBy("conv_id", *verdict).agg(segments)
+    return whole.withColumn("formatted", formatted_text(F.col("segments"))).select(
+        "conv_id",
+        "formatted",
+        parse_turns(F.col("formatted"), template).alias("turns"),
+        unescaped(formatted_text(F.col("segments"), loss_only=True), template).alias("trained"),
+        *verdict,
+    )
+
+
 def formatted_text(segments: Column, loss_only: bool = False) -> Column:
     """The segments as one string, or only those under the loss mask."""
     return F.array_join((F.filter(segments, lambda segment: segment["loss"]) if loss_only else segments)["text"], "")

@@ -112,7 +112,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     `score` is the winner's confidence from 0 to 1, and `ambiguous` tells that it leads the runner-up
     by less than `min_lead`. A text that is null or has no letter gets `und` with score 0, as does
-    every text if the model knows no language. Ties go to the first language by code point.
+    every text if the model knows no language. Ties go to the first language by code point. Texts
+    of any length are read whole, repeated rows each get a row, and an empty table gives none.
     """
     return docs.select("doc_id", _prediction(model, min_lead).alias("found")).select("doc_id", "found.*")
 
@@ -122,6 +123,14 @@ def with_clear_language(docs: DataFrame, model: LanguageModel, min_lead: float =
     return docs.where(_HAS_LETTER).where(~_prediction(model, min_lead)["ambiguous"])
 
 
+def with_predicted_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
+    """The rows of `with_clear_language`, with the prediction in `lang` whatever that column held."""
+    # As a generator, the prediction is made once for both the filter and the column.
+    found = F.explode(F.array(_prediction(model, min_lead))).alias("found")
+    clear = docs.where(_HAS_LETTER).select(F.struct("*").alias("row"), found).where("NOT found.ambiguous")
+    return clear.select(F.col("row").withField("lang", F.col("found.lang_pred")).alias("row")).select("row.*")
+
+
 def _prediction(model: LanguageModel, min_lead: float) -> Column:
     names = np.array([UNDETERMINED, UNDETERMINED, *model.languages], object)
 

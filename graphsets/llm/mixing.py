@@ -57,7 +57,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     Sizes count runs of anything but ASCII white space, and `taken` is `copies * size`. A source
     misses its target by at most half a document. The null source is a source like any other,
     null and blank texts are never taken, and repeated rows are drawn independently. The result
-    depends on the rows and the seed, not on their order or partitioning.
+    depends on the rows and the seed, not on their order or partitioning: equal ranks, as when
+    several documents are certain or have no chance, go by `doc_id`, null first, and then by a hash
+    of the text. Texts of any length count whole, and an empty table gives an empty plan.
     """
     return _draw(docs, mix).selectExpr(
         "doc.doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "doc.source"

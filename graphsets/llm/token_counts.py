@@ -72,7 +72,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 512) -> D
     """`(doc_id, n_bytes, n_tokens, over_limit)` for each row, repeated rows and null ids included.
 
     Null text counts as empty. Nothing is added, padded or cut off, and the string of a special
-    token inside a text counts as that token.
+    token inside a text counts as that token. Other columns are ignored; an empty table gives no rows.
     """
     counted = docs.select(
         "doc_id",

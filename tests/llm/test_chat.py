@@ -2,17 +2,27 @@
 
 import random
 import re
+from collections import defaultdict
 from dataclasses import replace
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from graphsets.llm.chat import INSTRUCT, Markers, format_conversations, formatted_text, parse_turns, unescaped
+from graphsets.llm.chat import (
+    INSTRUCT,
+    Markers,
+    format_conversations,
+    formatted_text,
+    parse_turns,
+    read_back,
+    unescaped,
+)
 from tests.llm.corpus import CLASHING
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, plan_of, table_rows
 
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
+COLUMNS = ("conv_id", "turn", "role", "text")
 
 
 def turns(spark, rows):
@@ -100,3 +110,12 @@ def test_another_template_sets_its_own_markers_and_loss(spark):
 def test_templates_that_could_be_misread_are_refused(change):
     with pytest.raises(ValueError):
         replace(INSTRUCT, **change)
+
+
+def test_the_sample_conversations_are_read_back_across_their_parts(spark, data_root):
+    rows, conversations = table_rows(data_root / "sf0.001", "conversations", *COLUMNS), defaultdict(list)
+    for conv_id, _, role, text in sorted(rows):
+        conversations[conv_id].append((role, text))
+    read = read_back(format_conversations(turns(spark, rows), turns_per_part=2)).select("conv_id", "turns", "trained")
+    trained = ("".join(text for role, text in own if role == "assistant") for own in conversations.values())
+    assert_rows(read, zip(conversations, conversations.values(), trained))

@@ -26,10 +26,11 @@ def test_each_stage_removes_what_it_is_there_for(spark, tables):
     rows += [(20, None, "ee"), (21, "", "ee"), (22, "123 456"), (None, prose("no id", 20_000)), rows[1]]
     rows += [(30, f"{prose(30, 50)}\n{FOOTER}"), (31, f"{FOOTER.upper()}\n{prose(31, 50)}"), (32, rows[0][1])]
     rows += [(40, in_lines(ARTICLE, 30)), (41, in_lines(edited(ARTICLE, 0), 100)), (50, f"{prose(50, 40)} {ITEM}")]
+    rows += [(42, f"{in_lines(ARTICLE, 30)}\n{prose('one new line', 12)}"), (60, prose(60, 80, "bb"), "cc")]
     docs = documents(spark, rows)
     columns, remaining = docs.dtypes, [row[0] for row in rows]
 
-    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [[20, 21, 22], [32], [41, 1], [50]]):
+    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [[20, 21, 22], [32, 42], [41, 1], [50]]):
         stage(spark, docs, str(tables)).write.parquet(str(tables / name))
         docs = spark.read.parquet(str(tables / name))
         for key in dropped:
@@ -38,7 +39,8 @@ def test_each_stage_removes_what_it_is_there_for(spark, tables):
         assert_rows(docs.select("doc_id", "row", "doc"), [(key, "row", "doc") for key in remaining])
 
     assert_rows(docs.where("doc_id = 31").select("text", "n_chars"), [(prose(31, 50), len(prose(31, 50)))])
-    mixed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tables))
+    assert_rows(docs.where("doc_id IN (30, 60)").select("doc_id", "lang"), [(30, "ee"), (60, "bb")])
+    mixed = corpus_pipeline.STAGES[-1][1](spark, docs.selectExpr("*", "'clash' AS copy"), str(tables))
     assert_rows(
         mixed.where("source IS NOT NULL").select("doc_id", "copy"),
         [(key, copy) for key in range(12) for copy in (1, 2)],

@@ -1,6 +1,9 @@
 """Language identification, by accuracy on texts that it has not seen."""
 
+import math
 from dataclasses import replace
+from itertools import product
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -94,3 +97,21 @@ def test_models_of_one_language_and_of_none(spark):
     nothing = fit_languages(documents(spark, []))
     assert_rows(identify_languages(docs, nothing), [(1, "und", 0.0, False), (2, "und", 0.0, False)])
     assert_rows(identify_languages(documents(spark, []), nothing), [])
+
+
+def test_predictions_equal_those_of_a_plain_decoder(spark, model):
+    def decoded(text):
+        letters = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in f"    {text.lower()} ".encode())
+        ngrams = [letters[end - size : end] for end in range(4, len(letters) + 1) for size in (2, 4)]
+        features = [int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 16 for gram in ngrams if gram[-2:] != b"  "]
+        margins = [min(max(fmean(weights[features]), -2), 2) for weights in model.weights]
+        losses = [
+            sum(trust * math.exp(-bit * margin) for trust, bit, margin in zip(trusts, codeword, margins))
+            for trusts, codeword in zip(model.trust, model.codewords)
+        ]
+        *_, second, best = sorted(loss**-4 / sum(other**-4 for other in losses) for loss in losses)
+        return model.languages[losses.index(min(losses))], float(best), bool(best - second < 0.1)
+
+    texts = [f"{prose(a, 3, a).title()}, {prose(b, 3, b)}!" for a, b in product(SYLLABLES, repeat=2)]
+    found = identify_languages(documents(spark, enumerate(texts)), model)
+    assert_rows(found, [(key, *decoded(text)) for key, text in enumerate(texts)])

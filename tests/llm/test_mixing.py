@@ -1,9 +1,11 @@
 """Source targets, and the documents that are drawn to meet them."""
 
+import math
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from graphsets.llm.mixing import Mix, mix_sources, plan_mix
 from tests.llm.corpus import documents, spaced_words
@@ -73,3 +75,23 @@ def test_empty_table_and_bad_weights(spark):
     assert_rows(mix_sources(documents(spark, []), MIX), [])
     with pytest.raises(ValueError):
         Mix(weights=(1, -1))
+
+
+@pytest.mark.parametrize("priority", ["log1p(size)", "IF(size > 55, 1000, 0)"], ids=["drawn", "tied"])
+def test_the_draw_equals_a_plain_pareto_ranking(spark, priority):
+    rows = [(key, "w " * (1 + key * 37 % 60), None, "s") for key in range(200)]
+    hashed = f"xxhash64(0L, struct(doc_id, xxhash64(text), source), 1L), double({priority})"
+    docs = documents(spark, rows).withColumn("size", F.length("text") / 2)
+    facts = docs.selectExpr(f"inline(array(struct(doc_id, size, {hashed})))").collect()
+    remainder, mass = 0.4 * sum(size for _, size, *_ in facts), sum(size * weight for _, size, _, weight in facts)
+
+    def rank(fact):
+        doc_id, _, bits, weight = fact
+        u, p = ((bits % 2**64 >> 12) + 0.5) / 2**52, min(remainder * weight / mass, 1)
+        return u * (1 - p) / ((1 - u) * p) if p else math.inf, doc_id
+
+    expected, taken = [], 0
+    for doc_id, size, *_ in sorted(facts, key=rank):
+        expected.append((doc_id, 1 + (taken + size / 2 <= remainder)))
+        taken += size
+    assert_rows(plan_mix(docs, Mix(weights=(1,), budget=1.4, priority=priority)).select("doc_id", "copies"), expected)

@@ -6,9 +6,10 @@ import random
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from graphsets.llm import queries
 from graphsets.llm.token_counts import count_tokens, load_vocabulary, prove_whole_tokens
 from tests.llm.corpus import documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, table_rows
 
 PARTS = [
     " ",
@@ -67,3 +68,11 @@ def test_other_kinds_of_tokenizer_are_refused():
         load_vocabulary("word_bpe_49k.json")
     with pytest.raises(ValueError, match="byte-level"):
         prove_whole_tokens(json.dumps({"model": {"type": "Unigram"}}))
+
+
+def test_the_sample_documents_have_the_counts_of_the_library(spark, data_root):
+    tokenizer = Tokenizer.from_str(load_vocabulary().definition)
+    rows = table_rows(data_root / "sf0.001", "documents", "doc_id", "text")
+    counts = [(key, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for key, text in rows]
+    found = queries.document_token_counts(spark, str(data_root / "sf0.001"))
+    assert_rows(found, [(*row, row[2] > 512) for row in counts])
