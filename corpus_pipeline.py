@@ -1,7 +1,8 @@
 """From raw documents to a training mix.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables. All
-but the last return the columns of `docs`, extra ones included. An empty table stays empty.
+but the last return the columns of `docs`, extra ones included. Every stage reads whole texts of any
+length, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -17,28 +18,41 @@ from graphsets.plans.scratch import keep_only_result
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from `lang`, and drop texts that are null, have no letter or are ambiguous.
 
-    A missing or wrong label is no reason to go.
+    A missing or wrong label is no reason to go: `lang` holds the prediction afterwards. A tie counts
+    as ambiguous, and repeated rows and null ids stay.
     """
-    return language.with_clear_language(docs, language.fit_languages(docs))
+    return language.with_predicted_language(docs, language.fit_languages(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of like lines, drop documents left blank, and count `n_chars` anew."""
+    """Keep the first of each group of like lines, by `doc_id` with null first, and count `n_chars` anew.
+
+    Documents that are left blank go, and so do near copies of an earlier document, of which the next
+    stage would only see a scrap. Null texts stay, and repeated rows are all treated alike.
+    """
     return line_dedup.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least `doc_id`, of each group of near duplicates."""
+    """Keep one row, with the least `doc_id` and null last, of each group of near duplicates.
+
+    Repeated rows become one. Null and blank texts are like no other, and stay.
+    """
     return ngram_join.without_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`."""
+    """Drop the documents that hold an item of the table `benchmark`, with all their repeats. Null texts stay."""
     return decontamination.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample the documents to the standard weights; `copy` numbers each one's rows."""
+    """Repeat and sample the documents to the standard weights.
+
+    `copy` numbers each document's rows, in the place of any input column of that name. A null source
+    is one more source, null and blank texts are never taken, repeated rows are drawn independently,
+    and equal ranks go by `doc_id`.
+    """
     return mixing.mix_sources(docs, STANDARD_MIX)
 
 
