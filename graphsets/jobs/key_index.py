@@ -1,13 +1,19 @@
-"""A stored index of blocking keys that grows with a changing collection of sets.
+"""A stored index of blocking keys that follows a changing collection of sets.
 
-Any order of tokens finds the same pairs as long as all sets use it. The order is therefore fixed
-when the index is started, with tokens that come up later counting as rare, and a batch only ever
-encodes its own sets. Keys are never taken back: those of an outdated set merely propose pairs that
-scoring then rejects.
+Any order of tokens finds the same pairs as long as both sets of a pair use it, but only an order
+from rare to common keeps the candidates few. Each partition of the index, such as a day, has an
+order of its own, and goes on counting its tokens. A batch normally encodes just its own sets. When
+a token has become common and outgrown its rank fourfold, its partition is ordered and indexed anew,
+before any set is probed. That happens a logarithmic number of times for a token.
+
+Keys of an outdated set or order merely propose pairs that scoring then rejects. They are dropped
+when all partitions are indexed anew at once, as a collection without zones always is.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +21,22 @@ from graphsets.functions.literals import is_one_of
 from graphsets.functions.sets import check_threshold
 from graphsets.operators.blocking import Blocking, jaccard_demand, plausible_pairs
 from graphsets.operators.encoding import BITMAP, common_code_test, hashed_code
-from graphsets.operators.sets import postings, token_frequencies
-from graphsets.plans.joins import fan_out, lookup
-from graphsets.plans.scratch import Snapshot, measure, snapshot
+from graphsets.operators.sets import postings
+from graphsets.plans.joins import Reader, fan_out, lookup
+from graphsets.plans.scratch import Snapshot, snapshot
+from graphsets.plans.settings import COMMON_TOKEN_SETS
 from graphsets.sources import folders
 from graphsets.sources.tables import Table
 
 ZONES_PER_PARTITION = 24
 
+_OUTGROWN = 4
 _KEYS = """key BIGINT, id_b BIGINT, size_b BIGINT, held_b INT, unit_b INT,
            bitmap_b BIGINT, reach_b INT, partition BIGINT"""
 
+# Rows add `holders` to a token. The greatest `frequency` among them is the one that ranks it.
+_COUNTS = "token BIGINT, holders BIGINT, frequency BIGINT, partition BIGINT"
+
 
 def partition_of(zone: str) -> str:
     """SQL for the partition that holds a zone."""
@@ -33,54 +44,93 @@ def partition_of(zone: str) -> str:
 
 
 class KeyIndex:
-    """The keys of sets `(id, zone, tokens)`. Sets meet only if their zones, such as hours, are close."""
+    """The keys of sets `(id, zone, tokens)`. Sets meet if their zones, such as hours, are at most `zones_apart`."""
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: float):
-        self._threshold = check_threshold(threshold)
-        self._order = Table(spark, folders.child(folder, "order"), "token BIGINT, frequency BIGINT, is_common STRING")
+    def __init__(self, spark: SparkSession, folder: str, threshold: float, zones_apart: int = 0):
+        self._threshold, self._zones_apart = check_threshold(threshold), zones_apart
+        self._rule = Table(spark, folders.child(folder, "rule"), "is_common STRING")
+        self._counts = Table(spark, folders.child(folder, "counts"), _COUNTS, partition_by=["partition"])
         self._keys = Table(spark, folders.child(folder, "keys"), _KEYS, partition_by=["partition"])
-        self._measured_order: Snapshot | None = None
-
-    def encode(self, sets: DataFrame) -> DataFrame:
-        """The sets in the form that `add` and `candidates` take. The first call fixes the order of tokens."""
-        if not self._order.exists():
-            spark = self._order.spark
-            # The row without a token records which codes count as common, since the stored keys depend on it.
-            rule = spark.sql("SELECT ? AS is_common", args=[common_code_test(spark)])
-            self._order.replace(
-                token_frequencies(sets).where("frequency > 1").unionByName(rule, allowMissingColumns=True)
-            )
-        self._measured_order = self._measured_order or measure(self._order.read(), is_common="max(is_common)")
-        elements = postings(sets.selectExpr("struct(id, zone) AS id", "tokens"))
+
+    def add(self, sets: DataFrame, stored: Reader, batch_id: int | None = None) -> Snapshot:
+        """Store the keys of further sets, and return the sets in the form that `candidates` takes.
+
+        `stored` reads all current sets, the new ones included, by a condition on `partition`. The
+        metric `partitions` of the result lists those in which the sets can have a partner.
+        """
+        is_new = batch_id is None or not self._counts.has_batch(batch_id)
+        arrived = _elements(sets, self._zones_apart).groupBy("partition", "token")
+        own = f"count_if({is_new} AND partition = {partition_of('id.zone')}) AS holders"
+        arrived = snapshot(arrived.agg(F.expr(own)), partitions="collect_set(partition)")
+        earlier = self._counts.read(is_one_of("partition", arrived.metrics["partitions"]))
+        order = self._counted(lookup(earlier, {("partition", "token"): arrived}, "left_semi"), arrived.df)
+        counts = arrived.df.where("holders > 0").selectExpr("*", "NULL AS frequency")
+
+        stale = order.metrics["stale"] if is_new else []
+        is_stale = is_one_of("partition", stale)
+        if stale:
+            totals = self._counted(earlier.where(is_stale), arrived.df.where(is_stale)).df
+            ranks = totals.where("holders > 1").selectExpr("partition", "token", "0 AS holders", "holders AS frequency")
+            order = snapshot(order.df.where(f"NOT {is_stale}").unionByName(ranks))
+            counts = counts.unionByName(ranks)
+        encoded = snapshot(_encoded(sets, order, self._zones_apart), partitions="collect_set(partition)")
+        if is_new:
+            at_home = encoded.df.where(f"partition = {partition_of('id.zone')} AND NOT {is_stale}")
+            keys = self._keys_of(at_home.unionByName(_encoded(stored(is_stale), order, 0)) if stale else at_home)
+            replaces_all = stale and self._keys.read(f"NOT {is_stale}").isEmpty()
+            # The order changes with the counts, so a stop between the two commits loses no key.
+            (self._keys.replace if replaces_all else self._keys.add)(keys, batch_id)
+            self._counts.add(counts, batch_id)
+        return encoded
+
+    def candidates(self, encoded: Snapshot) -> DataFrame:
+        """`(id_a, id_b)`: each of the sets last added with the stored ones that may be similar and are close."""
+        zones = f"explode(sequence(bigint(id_a.zone) - {self._zones_apart}, id_a.zone + {self._zones_apart})) AS zone"
+        placed = encoded.df.withColumn("id", F.col("id").withField("partition", F.col("partition")))
+        tried = self._blocking.keys_a(placed).selectExpr("*", zones).where(f"{partition_of('zone')} = id_a.partition")
+        probes = snapshot(tried.selectExpr("* EXCEPT (key, id_a)", "xxhash64(key, zone) AS key", "id_a.id AS id_a"))
+        met = fan_out(probes, self._keys.read(is_one_of("partition", encoded.metrics["partitions"])), "key")
+        return plausible_pairs(met.where("id_a <> id_b"), jaccard_demand(self._threshold))
+
+    def _counted(self, earlier: DataFrame, arrived: DataFrame) -> Snapshot:
+        """`(partition, token, holders, frequency)`, with the partitions whose order is `stale` as a metric."""
+        rows = earlier.unionByName(arrived, allowMissingColumns=True).groupBy("partition", "token")
+        outgrown = f"holders >= greatest({COMMON_TOKEN_SETS(self._keys.spark)}, {_OUTGROWN} * frequency)"
         return snapshot(
-            lookup(elements, {"token": self._measured_order.select("token", "frequency")}, "left")
-            .groupBy("id", "size")
-            .agg(F.expr(f"sort_array(collect_list({hashed_code('nvl(frequency, 1)')})) AS codes"))
-            .selectExpr("*", "1 AS copies", BITMAP)
-        ).df
-
-    def add(self, encoded: DataFrame, batch_id: int | None = None) -> None:
-        """Store the keys of further sets."""
-        keys = self._blocking.keys_b(encoded).selectExpr(
+            rows.agg(F.expr("sum(holders) AS holders"), F.expr("max(frequency) AS frequency")),
+            stale=f"collect_set(IF({outgrown}, partition, NULL))",
+        )
+
+    def _keys_of(self, encoded: DataFrame) -> DataFrame:
+        return self._blocking.keys_b(encoded).selectExpr(
             "* EXCEPT (key, id_b)",
             "xxhash64(key, bigint(id_b.zone)) AS key",
             "id_b.id AS id_b",
             f"{partition_of('id_b.zone')} AS partition",
         )
-        self._keys.add(keys, batch_id)
-
-    def candidates(self, encoded: DataFrame, zones_apart: int = 0) -> DataFrame:
-        """`(id_a, id_b)`: each given set with the stored ones that may be similar and at most `zones_apart`."""
-        tried = self._blocking.keys_a(encoded).selectExpr(
-            "*", f"explode(sequence(bigint(id_a.zone) - {zones_apart}, id_a.zone + {zones_apart})) AS zone"
-        )
-        probes = snapshot(
-            tried.selectExpr("* EXCEPT (key, id_a)", "xxhash64(key, zone) AS key", "id_a.id AS id_a"),
-            partitions=f"collect_set({partition_of('zone')})",
-        )
-        met = fan_out(probes, self._keys.read(is_one_of("partition", probes.metrics["partitions"])), "key")
-        return plausible_pairs(met.where("id_a <> id_b"), jaccard_demand(self._threshold))
 
-    @property
+    @cached_property
     def _blocking(self) -> Blocking:
-        return Blocking(self._measured_order.metrics["is_common"], self._threshold, self._threshold)
+        """Which codes count as common is stored, since the keys depend on it."""
+        if not self._rule.exists():
+            spark = self._rule.spark
+            self._rule.replace(spark.sql("SELECT ? AS is_common", args=[common_code_test(spark)]))
+        return Blocking(self._rule.read().first().is_common, self._threshold, self._threshold)
+
+
+def _elements(sets: DataFrame, zones_apart: int) -> DataFrame:
+    """`(id, size, token, partition)` for each partition within reach of a set. The `id` includes the zone."""
+    first, last = (partition_of(f"(id.zone {sign} {zones_apart})") for sign in "-+")
+    elements = postings(sets.selectExpr("struct(id, bigint(zone) AS zone) AS id", "tokens"))
+    return elements.selectExpr("*", f"explode(sequence({first}, {last})) AS partition")
+
+
+def _encoded(sets: DataFrame, order: Snapshot, zones_apart: int) -> DataFrame:
+    """Each set in the order of every partition within its reach."""
+    ranked = {("partition", "token"): order.where("frequency > 1").select("partition", "token", "frequency")}
+    return (
+        lookup(_elements(sets, zones_apart), ranked, "left")
+        .groupBy("id", "size", "partition")
+        .agg(F.expr(f"sort_array(collect_list({hashed_code('nvl(frequency, 1)')})) AS codes"))
+        .selectExpr("*", "1 AS copies", BITMAP)
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphsets.functions.literals import double
 from graphsets.functions.sets import check_threshold
+from graphsets.jobs.edge_store import EdgeStore
 from graphsets.jobs.key_index import KeyIndex
 from graphsets.jobs.merges import MergedTable
 from graphsets.operators.changes import Revision
@@ -20,9 +21,9 @@ from graphsets.operators.repair import changed_distances
 from graphsets.operators.scoring import ordered_pairs, records_in, score_pairs
 from graphsets.operators.similarity import similarity_join
 from graphsets.plans.joins import lookup
-from graphsets.plans.scratch import scratch_scope, snapshot, spread, work_folder
+from graphsets.plans.scratch import concurrently, scratch_scope, snapshot, spread, work_folder
 from graphsets.sources import folders
-from graphsets.sources.datasets import EDGES, SET_RECORDS
+from graphsets.sources.datasets import SET_RECORDS
 from graphsets.sources.tables import Table
 
 
@@ -60,27 +61,30 @@ class StoredDistances:
     """`(node, distance)` to one target, over the routable edges."""
 
     def __init__(self, spark: SparkSession, folder: str, target: int):
-        self._edges = MergedTable(spark, folders.child(folder, "edges"), EDGES, "edge_id")
+        self._edges = EdgeStore(spark, folders.child(folder, "edges"))
         self._table = Table(spark, folders.child(folder, "distances"), "node BIGINT, distance DOUBLE", ["node"])
         self._target = target
 
     def build(self, edges: DataFrame) -> None:
         """Store the edges and the distances of all nodes that reach the target, unless that has been done."""
-        self._edges.start(edges)
-        if not self._table.exists():
-            with scratch_scope(edges.sparkSession):
+
+        def search() -> None:
+            if not self._table.exists():
                 self._table.replace(distances_to(routable(edges), self._target))
 
+        with scratch_scope(edges.sparkSession):
+            concurrently(edges.sparkSession, search, lambda: self._edges.start(edges))
+
     def refresh(self, changes: DataFrame) -> DataFrame:
         """Upsert the distances that move; return `(node, old_distance, new_distance)`, null for no route."""
-        old = snapshot(self.read())
+        old = self.read()
         with self._edges.merging(changes) as edges:
-            self._table.add(changed_distances(edges, self._target, old))
-        return old.df.toDF("node", "old_distance").join(self.read().toDF("node", "new_distance"), "node", "full")
+            self._table.add(changed_distances(edges, self._target, self.read))
+        return old.toDF("node", "old_distance").join(self.read().toDF("node", "new_distance"), "node", "full")
 
-    def read(self) -> DataFrame:
-        """The stored distances."""
-        return self._table.read("distance IS NOT NULL")
+    def read(self, nodes: str = "true") -> DataFrame:
+        """The stored distances, of all nodes or of those that meet a condition on `node`."""
+        return self._table.read("distance IS NOT NULL", nodes)
 
 
 class StoredPairs:
@@ -100,7 +104,7 @@ class StoredPairs:
         if not self._table.exists():
             with scratch_scope(records.sparkSession):
                 sets = spread(_as_sets(records))
-                self._index.add(self._index.encode(sets))
+                self._index.add(sets, lambda _: sets)
                 self._table.replace(similarity_join(sets, self._threshold))
 
     def refresh(self, changes: DataFrame) -> DataFrame:
@@ -122,8 +126,7 @@ class StoredPairs:
         return self._table.read("similarity IS NOT NULL")
 
     def _differences(self, records: Revision) -> DataFrame:
-        encoded = self._index.encode(_as_sets(records.added))
-        self._index.add(encoded)
+        encoded = self._index.add(_as_sets(records.added), lambda _: _as_sets(records.table))
         candidates = snapshot(ordered_pairs(self._index.candidates(encoded)))
         scored = score_pairs(candidates.df, records_in(candidates, _as_sets(records.table)).df)
         new = (

@@ -6,24 +6,29 @@ The change with the greatest `(changed_at, change_id)` decides, however late or
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.plans.joins import lookup
+from graphsets.plans.joins import fetch, lookup
 from graphsets.plans.scratch import Snapshot
 
 NOT_DELETE = "change_type <> 'delete'"
 
 
-@dataclass(frozen=True)
 class Revision:
     """What a batch of changes does to a table: the rows it takes out and puts in, and the table afterwards."""
 
-    removed: DataFrame
-    added: DataFrame
-    table: DataFrame
+    def __init__(self, removed: DataFrame, added: DataFrame, table: DataFrame):
+        self.removed, self.added, self.table = removed, added, table
+
+    def rows_with(self, column: str, keys: Snapshot) -> DataFrame:
+        """The rows of the table afterwards that have one of the `keys` in a column."""
+        return fetch(self.table.where, column, keys)
+
+    def sizes(self) -> tuple[int, int]:
+        """About how many rows change, and how many the table has."""
+        return self.removed.union(self.added).count(), self.table.count()
 
 
 def latest_changes(changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

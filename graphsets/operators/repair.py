@@ -3,102 +3,144 @@
 A stored value is in doubt only if an edge that gave it was removed, or leads on from a node whose
 value is void. It stands if another edge gives it from a strictly smaller value that stands, which
 a cycle of zero weight can never do. The search then goes on from the edges into void nodes and the
-added ones. While few nodes move, the graph is scanned but not shuffled.
+added ones. Each step fetches the edges and values of just the nodes in question, so the graph is
+neither shuffled nor written. Once a step would touch a large share of it, as a batch that changes
+one edge in fifty does from the start, a fresh search is cheaper and gives the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.functions.literals import double, node_id
-from graphsets.functions.weights import HAS_ENDS
+from graphsets.functions.literals import node_id
+from graphsets.functions.weights import HAS_ENDS, ROUTABLE_WEIGHT
 from graphsets.operators.changes import Revision
 from graphsets.operators.distances import SHORTER
-from graphsets.operators.edges import routable
-from graphsets.plans.joins import lookup
-from graphsets.plans.network import OWN_LINK, Network, Rule, saved_state
+from graphsets.plans.joins import Reader, fetch, lookup
+from graphsets.plans.network import Network
 from graphsets.plans.scratch import Snapshot, snapshot
 from graphsets.plans.settings import SPARSE_HOP_RATIO
 
-_KEEP_BEFORE = Rule(offer=f"IF({OWN_LINK}, before, NULL) AS before", combine="min(before) AS before", changed="false")
 
-
-def changed_distances(edges: Revision, target: int, stored: Snapshot) -> DataFrame:
+def changed_distances(edges: Revision, target: int, stored: Snapshot | Reader) -> DataFrame:
     """`(node, distance)` where the least weight to the target differs from `stored`; null if no route is left.
 
     `stored` holds the distances before the revision, or after it, which changes nothing.
     """
+    read = stored.df.where if isinstance(stored, Snapshot) else stored
+    return _changed_values(_Graph(edges, ("dst", "src"), "weight", read), node_id(target))
 
-    def links(rows: DataFrame) -> DataFrame:
-        return routable(rows).selectExpr("dst AS node", "src AS neighbour", "weight")
-
-    return _changed_values(edges, links, target, stored.select("node", "distance"))
 
-
-def changed_hops(edges: Revision, source: int, stored: DataFrame) -> DataFrame:
+def changed_hops(edges: Revision, source: int, stored: Reader) -> DataFrame:
     """`(node, hops)` where the fewest edges from the source differ from `stored`; null if the node is cut off."""
-
-    def links(rows: DataFrame) -> DataFrame:
-        return rows.where(HAS_ENDS).selectExpr("src AS node", "dst AS neighbour", "1D AS weight")
-
-    changed = _changed_values(edges, links, source, snapshot(stored.selectExpr("node", "double(hops) AS distance")))
-    return changed.selectExpr("node", "bigint(distance) AS hops")
-
-
-def _changed_values(edges: Revision, links: Callable[[DataFrame], DataFrame], origin: int, old: Snapshot) -> DataFrame:
-    origin_id = node_id(origin)
-    ends = {"node": old, "neighbour": old.select("node AS neighbour", "distance AS held")}
-    graph = snapshot(lookup(links(edges.table), ends, "left"), at_origin=f"count_if({origin_id} IN (node, neighbour))")
-    if not graph.metrics["at_origin"]:
-        return old.df.selectExpr("node", "double(NULL) AS distance")
-    gave_value = f"distance + weight <= held AND neighbour NOT IN (node, {origin_id})"
-    void = _void_nodes(
-        old.where(f"node <> {origin_id}"), graph.where(gave_value), lookup(links(edges.removed), ends).where(gave_value)
-    )
-
-    marked = lookup(graph, {"neighbour": void.select("node AS neighbour", "true AS void")}, "left")
-    senders = marked.where("distance IS NOT NULL AND (void OR held IS NULL OR distance + weight < held)")
-    roles = senders.selectExpr("node", "false AS void").union(void.df.selectExpr("node", "true"))
-    start = (
-        lookup(old, {"node": snapshot(roles.groupBy("node").agg(F.expr("max(void) AS void")))}, "left")
-        .where("void IS NOT TRUE")
-        .selectExpr("node", "distance", "distance AS before", "void IS NOT NULL AS active")
-    )
-    if not old.rows:
-        start = start.sparkSession.sql(
-            f"SELECT {origin_id} AS node, 0D AS distance, double(NULL) AS before, true AS active"
+    graph = _Graph(edges, ("src", "dst"), "1D", lambda where: stored(where).selectExpr("node", "double(hops)"))
+    return _changed_values(graph, node_id(source)).selectExpr("node", "bigint(distance) AS hops")
+
+
+class _NotLocal(Exception):
+    """A repair has spread too far to pay."""
+
+
+class _Graph:
+    """The revised edges as links, over which a value travels from `node` to `neighbour`, and the stored values."""
+
+    def __init__(self, edges: Revision, ends: tuple[str, str], weight: str, stored: Reader):
+        self.edges, self._weight, self._stored = edges, weight, stored
+        self._ends = dict(zip(("node", "neighbour"), ends))
+        changes, rows = edges.sizes()
+        self._most_links = (rows + changes) / SPARSE_HOP_RATIO(edges.added.sparkSession)
+        self.has_few_changes = changes <= self._most_links
+
+    def links(self, edges: DataFrame) -> DataFrame:
+        usable = edges.withColumn("weight", F.expr(self._weight)).where(f"{HAS_ENDS} AND {ROUTABLE_WEIGHT}")
+        return usable.selectExpr(*(f"{column} AS {role}" for role, column in self._ends.items()), "weight")
+
+    def values(self, where: str = "true") -> DataFrame:
+        return self._stored(where).toDF("node", "held")
+
+    def valued(self, edges: DataFrame) -> DataFrame:
+        """The links of some edges, with the stored `distance` of the node and the value `held` by the neighbour."""
+        links = snapshot(self.links(edges))
+        if links.rows > self._most_links:
+            raise _NotLocal
+        ends = replace(links.select("explode(array(node, neighbour)) AS node"), rows=2 * links.rows)
+        held = snapshot(fetch(self.values, "node", ends))
+        sides = {"node": held.select("node", "held AS distance"), "neighbour": held.select("node AS neighbour", "held")}
+        return lookup(links, sides, "left")
+
+    def at(self, role: str, nodes: Snapshot) -> DataFrame:
+        """The `valued` links that have one of the nodes as their `node`, or as their `neighbour`."""
+        column = self._ends[role]
+        return self.valued(self.edges.rows_with(column, nodes.select(f"node AS {column}")))
+
+
+def _changed_values(graph: _Graph, origin: str) -> DataFrame:
+    try:
+        moved = _repaired(graph, origin) if graph.has_few_changes else _searched(graph, origin)
+    except _NotLocal:
+        moved = _searched(graph, origin)
+    return moved.where("distance IS DISTINCT FROM held").select("node", "distance")
+
+
+def _searched(graph: _Graph, origin: str) -> DataFrame:
+    """`(node, held, distance)` for all nodes, from a fresh search."""
+    with Network(graph.links(graph.edges.table)) as network:
+        found = network.settle(network.seed("0D AS distance", where=f"node = {origin}"), SHORTER)
+    return found.df.join(graph.values(), "node", "full")
+
+
+def _repaired(graph: _Graph, origin: str) -> DataFrame:
+    """`(node, held, distance)` for the nodes that the changes reach."""
+    lost, added = graph.valued(graph.edges.removed), graph.valued(graph.edges.added)
+    # The origin has a value only as long as some link touches it.
+    at_origin = f"{origin} IN (node, neighbour)"
+    if (bereft := snapshot(lost.where(at_origin).selectExpr(f"{origin} AS node"))).rows:
+        if all(graph.at(role, bereft).isEmpty() for role in ("neighbour", "node")):
+            raise _NotLocal
+    void = _void_nodes(graph, lost, f"distance + weight <= held AND neighbour NOT IN (node, {origin})")
+
+    entering = added.unionByName(graph.at("neighbour", void)) if void.rows else added
+    offer = ("neighbour AS node", "held", "distance + weight AS distance")
+    offers = lookup(entering, {"node": void.select("node")}, "left_anti").selectExpr(*offer)
+    offers = offers.union(added.where(at_origin).selectExpr(origin, f"IF(node = {origin}, distance, held)", "0D"))
+    moved = void.df.selectExpr("node", "held", "double(NULL) AS distance")
+    while True:
+        state = snapshot(
+            moved.selectExpr("*", "true AS own")
+            .union(offers.selectExpr("*", "false"))
+            .groupBy("node", "held")
+            .agg(F.expr("max(own) AS known"), F.expr("min(IF(own, distance, NULL)) AS own"), F.min("distance"))
+            .toDF("node", "held", "known", "own", "best")
+            .selectExpr("*", "nvl(best < IF(known, own, held), best IS NOT NULL) AS active")
+            .where("known OR active")
+            .selectExpr("node", "held", "best AS distance", "active"),
+            active="count_if(active)",
         )
-    with Network(graph.df.select("node", "neighbour", "weight")) as network:
-        # Where much has to be found anew, the few nodes that start are no sign of a small search.
-        is_local = void.rows * SPARSE_HOP_RATIO(start.sparkSession) <= old.rows
-        moved = (
-            network.settle(saved_state(start) if is_local else start, SHORTER & _KEEP_BEFORE)
-            .df.where("distance IS DISTINCT FROM before")
-        )
-    return moved.join(void.df, "node", "full").where("distance IS DISTINCT FROM held").select("node", "distance")
+        moved = state.df.drop("active")
+        if not state.metrics["active"]:
+            return moved
+        active = replace(state.where("active").select("node", "distance"), rows=state.metrics["active"])
+        offers = lookup(graph.at("node", active).drop("distance"), {"node": active}).selectExpr(*offer)
 
 
-def _void_nodes(old: Snapshot, giving: Snapshot, lost: DataFrame) -> Snapshot:
-    """`(node, held)` for the values that no longer stand, from the links that give values and those that are gone.
+def _void_nodes(graph: _Graph, lost: DataFrame, gives_value: str) -> Snapshot:
+    """`(node, held)` for the values that no longer stand, given the links that are gone."""
 
-    Tracing doubts one step at a time does not pay once they are many. All values from the least one
-    in doubt upwards are then given up at once.
-    """
-    doubted = snapshot(lost.select("neighbour", "held").distinct(), least="min(held)")
-    if doubted.rows * SPARSE_HOP_RATIO(lost.sparkSession) > old.rows:
-        return old.where(f"distance >= {double(doubted.metrics['least'])}").select("node", "distance AS held")
-    void = doubted.select("neighbour AS node", "held").where("false")
+    def doubted_by(links: DataFrame) -> Snapshot:
+        return snapshot(links.where(gives_value).selectExpr("neighbour AS node", "held").distinct())
+
+    doubted = doubted_by(lost)
+    void = replace(doubted.where("false"), rows=0)
     while doubted.rows:
-        supports = lookup(giving.where("distance < held"), {"neighbour": doubted.select("neighbour")}, "left_semi")
+        supports = graph.at("neighbour", doubted).where(f"{gives_value} AND distance < held")
         upheld = lookup(supports, {"node": void.select("node")}, "left_anti").select("neighbour").distinct()
-        fallen = doubted.df.join(upheld.union(void.df.select("node")), "neighbour", "left_anti")
-        void = snapshot(
-            fallen.selectExpr("neighbour AS node", "held", "true AS fresh")
-            .union(void.df.selectExpr("node", "held", "false"))
-        )
-        onwards = lookup(giving, {"node": void.where("fresh").select("node")}, "left_semi")
-        doubted = snapshot(onwards.select("neighbour", "held").distinct())
-    return void.select("node", "held")
+        fallen = doubted.df.join(void.df.select("node").union(upheld), "node", "left_anti")
+        grown = snapshot(fallen.selectExpr("*", "true AS fresh").union(void.df.selectExpr("*", "false")))
+        if grown.rows == void.rows:
+            break
+        doubted = doubted_by(graph.at("node", replace(grown.where("fresh"), rows=grown.rows - void.rows)))
+        void = grown.select("node", "held")
+    return void

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.functions.literals import is_one_of
 from graphsets.plans.scratch import Snapshot, is_costly, reusable, snapshot
 from graphsets.plans.settings import HOT_KEY_ROWS, TILE_ROWS, broadcast_limit, parallelism
 
@@ -21,8 +22,14 @@ MAX_CROWDED_KEYS = 20_000
 # A key at the crowding limit shows this many times in the sample.
 _SAMPLE_HITS = 50
 
+# So many ids are written into a filter, which lets a scan skip the pages that hold none of them.
+_MOST_LISTED_KEYS = 1_000
+
 Expansion = Callable[[DataFrame], DataFrame]
 
+Reader = Callable[[str], DataFrame]
+"""Gives the rows of a stored table that meet a condition in SQL."""
+
 
 def lookup(
     rows: DataFrame | Snapshot,
@@ -60,6 +67,13 @@ def lookup(
     return joined
 
 
+def fetch(read: Reader, key: str, keys: Snapshot) -> DataFrame:
+    """The rows of a large table whose whole-number `key` is among the `keys`."""
+    if keys.rows > _MOST_LISTED_KEYS:
+        return lookup(read("true"), {key: keys.select(key)}, "left_semi")
+    return read(is_one_of(key, {row[0] for row in keys.df.select(key).dropna().collect()}))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 

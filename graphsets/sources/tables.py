@@ -74,9 +74,9 @@ class Table:
         """Whether this batch of a stream, or a later one, has been written."""
         return any(batch_id < commit.batches for commit in self._live())
 
-    def read(self, where: str = "true") -> DataFrame:
-        """The rows of the last complete commit that meet a condition; none if there is no commit."""
-        live = self._live()
+    def read(self, where: str = "true", keys: str = "true") -> DataFrame:
+        """The rows of the last complete commit that meet a condition, and one on the `keys`; none without a commit."""
+        live, where = self._live(), f"({where}) AND ({keys})"
         parts = _parts(live)
         base = self._scan([commit for commit in live if commit not in parts]).where(where)
         if not parts:
@@ -85,7 +85,7 @@ class Table:
         if parts == live:
             return added
         if self.keys:
-            replaced = snapshot(self._scan(parts).select(*self.keys).distinct())
+            replaced = snapshot(self._scan(parts).where(keys).select(*self.keys).distinct())
             base = lookup(base, {self.keys: replaced}, "left_anti")
         return added.unionByName(base)
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from graphsets.functions.literals import is_one_of
 from graphsets.functions.weights import FINITE_WEIGHT
+from graphsets.jobs.edge_store import EdgeStore
 from graphsets.jobs.merges import MergedTable
 from graphsets.operators.changes import NOT_DELETE
 from graphsets.operators.distances import distances_to_each
 from graphsets.operators.reach import hops_from
 from graphsets.operators.repair import changed_hops
 from graphsets.plans.joins import lookup
-from graphsets.plans.scratch import Snapshot, measure, scratch_scope, snapshot
+from graphsets.plans.scratch import Snapshot, concurrently, measure, scratch_scope, snapshot
 from graphsets.sources import folders
 from graphsets.sources.datasets import EDGES
 from graphsets.sources.text import parse_edge_lines
@@ -118,27 +119,28 @@ class HopsFromSourceStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, source: int):
         super().__init__(spark, folder)
-        self._edges = MergedTable(
-            spark, folders.child(folder, "edges"), "edge_id BIGINT, src BIGINT, dst BIGINT", "edge_id"
-        )
+        self._edges = EdgeStore(spark, folders.child(folder, "edges"))
         self._hops = self._table("hops", "node BIGINT, hops BIGINT", "node")
         self._source = source
 
     def initialize(self, edges: DataFrame) -> None:
         """Store the graph from before the feed, and its hop counts, unless that has been done."""
-        self._edges.start(edges)
-        if not self._hops.exists():
-            with scratch_scope(self.spark):
-                self._hops.replace(hops_from(self._edges.read(), self._source))
 
-    def result(self) -> DataFrame:
-        """`(node, hops)` for the nodes that the source reaches."""
-        return self._hops.read("hops IS NOT NULL")
+        def search() -> None:
+            if not self._hops.exists():
+                self._hops.replace(hops_from(edges, self._source))
+
+        with scratch_scope(self.spark):
+            concurrently(self.spark, search, lambda: self._edges.start(edges))
+
+    def result(self, nodes: str = "true") -> DataFrame:
+        """`(node, hops)` for the nodes that the source reaches, or for those of them that meet a condition."""
+        return self._hops.read("hops IS NOT NULL", nodes)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         with self._edges.merging(batch) as revision:
             if not self._hops.has_batch(batch_id):
-                self._hops.add(changed_hops(revision, self._source, self.result()), batch_id)
+                self._hops.add(changed_hops(revision, self._source, self.result), batch_id)
 
 
 class RouteDemandStream(StreamJob):

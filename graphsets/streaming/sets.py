@@ -56,17 +56,18 @@ class RecentPairsStream(StreamJob):
 
     Time is cut into zones as long as the window. A new change is encoded once, and tried against
     the stored keys of its own zone and the two next to it. Keys and history are partitioned by time,
-    so a batch reads only those of its own period.
+    so a batch reads only those of its own period, and each period ranks its tokens by its own counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float, window_seconds: int = 3600):
         super().__init__(spark, folder, _ONCE_PER_CHANGE)
-        self._index = KeyIndex(spark, folders.child(folder, "index"), threshold)
+        self._index = KeyIndex(spark, folders.child(folder, "index"), threshold, zones_apart=1)
         self._threshold = threshold
         self._window_seconds = window_seconds
         self._history = self._table(
             "history",
-            "id BIGINT, record_id BIGINT, changed_at TIMESTAMP_NTZ, tokens ARRAY<BIGINT>, partition BIGINT",
+            """id BIGINT, record_id BIGINT, changed_at TIMESTAMP_NTZ, tokens ARRAY<BIGINT>,
+               zone BIGINT, partition BIGINT""",
             partition_by=["partition"],
         )
         self._pairs = self._table("pairs", "change_a BIGINT, change_b BIGINT, similarity DOUBLE")
@@ -83,15 +84,10 @@ class RecentPairsStream(StreamJob):
         if self._pairs.has_batch(batch_id):
             return
         changes = batch.selectExpr("*", "change_id AS id", f"{partition_of('zone')} AS partition")
-        encoded = self._index.encode(changes)
         self._history.add(changes, batch_id)
-        self._index.add(encoded, batch_id)
-        candidates = snapshot(ordered_pairs(self._index.candidates(encoded, zones_apart=1)))
-        nearby = (
-            changes.selectExpr(f"explode(array({partition_of('(zone - 1)')}, {partition_of('(zone + 1)')}))")
-            .distinct()
-        )
-        history = self._history.read(is_one_of("partition", (row[0] for row in nearby.collect())))
+        encoded = self._index.add(changes, self._history.read, batch_id)
+        candidates = snapshot(ordered_pairs(self._index.candidates(encoded)))
+        history = self._history.read(is_one_of("partition", encoded.metrics["partitions"]))
         similarity = jaccard("size(array_intersect(tokens_a, tokens_b))", "size(tokens_a)", "size(tokens_b)")
         pairs = (
             with_both_records(candidates, records_in(candidates, history))

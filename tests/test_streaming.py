@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from graphsets.jobs.key_index import KeyIndex
 from graphsets.sources.datasets import SCHEMAS
 from graphsets.sources.text import stream_lines
 from graphsets.streaming import edges, sets
@@ -140,3 +141,23 @@ def test_recent_pairs_span_batches_hours_and_days(spark, tmp_path):
     ]
     job.catch_up(deliver(spark, tmp_path, "set_changes", second))
     assert_rows(job.result(), [(4, 5, 0.5), (6, 7, 1.0), (4, 8, 1.0)])
+
+
+def test_a_token_that_turns_hot_later_does_not_pair_up_its_holders(spark, tmp_path):
+    def records(start, stop, tokens):
+        return spark.range(start, stop).selectExpr("id", "23L AS zone", f"{tokens} AS tokens", "0L AS partition")
+
+    # Four of ten tokens in common are too few for a pair, but enough to meet if they count as rare.
+    batches = [records(0, 300, "sequence(10 * id, 10 * id + 9)")]
+    with_hot_tokens = "array(-1, -2, -3, -4) || sequence(10 * id, 10 * id + 5)"
+    batches += [records(start, start + 200, with_hot_tokens) for start in (300, 500)]
+    index, stored = KeyIndex(spark, str(tmp_path), 0.7, zones_apart=1), batches[0].limit(0)
+    for batch_id, batch in enumerate(batches):
+        stored = stored.union(batch)
+        index.add(batch, stored.where, batch_id)
+    assert index._keys.read().groupBy("key").count().where("count > 1").isEmpty()
+
+    # A copy on the next day, which has an order of its own, still finds the record from before the new order.
+    copy = batches[1].where("id = 333").selectExpr("9999L AS id", "24L AS zone", "tokens", "1L AS partition")
+    for _ in range(2):
+        assert_rows(index.candidates(index.add(copy, stored.union(copy).where, 3)), [(9999, 333)])

@@ -1,5 +1,7 @@
 """Stored tables: commits, merges, refreshes and runs that resume."""
 
+import random
+
 import pytest
 
 from graphsets.cli import main
@@ -12,7 +14,7 @@ from graphsets.sources import folders, tables
 from graphsets.sources.datasets import EDGES, SCHEMAS, SET_RECORDS
 from graphsets.sources.tables import Table
 from tests import brute_force
-from tests.support import NAN, assert_rows, edge_frame, frame, minute, plan_of, work_done
+from tests.support import NAN, assert_rows, edge_frame, frame, minute, plan_of, random_edges, settings, work_done
 
 VALUES = "key BIGINT, value STRING"
 
@@ -98,6 +100,34 @@ def test_distances_fall_rise_appear_and_vanish(spark, tmp_path):
     assert_rows(distances.refresh(changes), [(node, new, new) for node, _, new in moved if new is not None])
 
 
+def test_distances_follow_random_batches_in_any_order(spark, tmp_path):
+    rng, first = random.Random(1), random_edges(2)
+    # The first edge is stored twice under one id.
+    edges, decided = {key: [edge] * (1 + (key == 0)) for key, edge in enumerate(first)}, {}
+    distances = StoredDistances(spark, str(tmp_path), target=0)
+    distances.build(frame(spark, [(key, *edge) for key, copies in edges.items() for edge in copies], EDGES))
+    for number, ratio in enumerate(["1", "1000", "1"]):
+        keys = [0, *rng.sample(range(1, 24), 12)]
+        changes = [(99 * number + key, rng.randrange(9), key, *rng.choice([(), rng.choice(first)])) for key in keys]
+        with settings(spark, {"spark.graphsets.sparseHopRatio": ratio}):
+            distances.refresh(feed(spark, "edge_changes", changes))
+        for change_id, at, key, *edge in changes:
+            if (at, change_id) > decided.get(key, (-1, 0)):
+                edges[key], decided[key] = [tuple(edge)] * bool(edge), (at, change_id)
+        assert_rows(distances.read(), brute_force.distances_to(sum(edges.values(), []), 0).items())
+
+
+def test_ten_changed_edges_neither_write_nor_shuffle_the_graph_even_without_broadcasts(spark, tmp_path):
+    distances = StoredDistances(spark, str(tmp_path), target=0)
+    distances.build(spark.range(1, 30_000).selectExpr("id AS edge_id", "id AS src", "id DIV 8 AS dst", "1D AS weight"))
+    changes = feed(spark, "edge_changes", [(key, 0, key, key, 0, 1.0) for key in range(3000, 3010)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), work_done(spark) as work:
+        moves = distances.refresh(changes)
+    expected = [(node, 4.0, 1.0) for node in range(3000, 3010)] + [(node, 5.0, 2.0) for node in range(24_000, 24_080)]
+    assert_rows(moves.where("old_distance IS DISTINCT FROM new_distance"), expected)
+    assert 0 < work["written"] < 3000 and 0 < work["shuffled"] < 6000
+
+
 def test_pairs_are_added_removed_and_rescored(spark, tmp_path):
     before = {1: [1, 2], 2: [1, 2], 3: [1, 2, 3], 4: [7], 5: [7], 6: [8], 7: [8]}
     changes = feed(spark, "set_changes", [(1, 0, 3, [1, 2, 3, 4]), (2, 0, 5), (3, 0, 8, [7, 9]), (4, 0, 7, [8, 8])])
@@ -131,6 +161,19 @@ def test_one_changed_record_moves_few_rows(spark, tmp_path):
     assert 0 < work.total() < 200
 
 
+def test_a_new_token_order_keeps_all_pairs_and_drops_the_outdated_keys(spark, tmp_path):
+    before = {key: [key, key + 1, key + 2] for key in range(30)}
+    after = before | {key: None for key in range(10)} | {key: [-1, key, key + 1, key + 2] for key in range(20, 40)}
+    changes = [(key, 0, key, *[tokens] * bool(tokens)) for key, tokens in after.items() if tokens != before.get(key)]
+    with settings(spark, {"spark.graphsets.commonTokenSets": "8"}):
+        pairs = StoredPairs(spark, str(tmp_path), 0.5)
+        pairs.build(frame(spark, before.items(), SET_RECORDS))
+        pairs.refresh(feed(spark, "set_changes", changes))
+        pairs.refresh(feed(spark, "set_changes", [(99, 1, 99, [-1, 15, 16, 17]), (98, 1, 98, [-1, 30])]))
+    assert_rows(pairs.read(), brute_force.similar_pairs(after | {99: [-1, 15, 16, 17], 98: [-1, 30]}, 0.5))
+    assert_rows(pairs._index._keys.read("id_b < 10"), [])
+
+
 def test_routes_are_the_same_wherever_a_run_stops(spark, tmp_path):
     edges = edge_frame(spark, [edge for k in range(1, 5) for edge in ((k, k - 1, 1.0), (k, 0, 50.0))])
     state = tmp_path / "state"
