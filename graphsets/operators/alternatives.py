@@ -28,6 +28,7 @@ from graphsets.plans.scratch import Snapshot, snapshot
 
 _SEARCH = ("source", "parent_no", "fixed", "banned")
 _OPEN = "fresh AND NOT complete"
+_COUNTS = {"open": f"count_if({_OPEN})", "bound_bytes": "nvl(sum(IF(complete, 72 + 8 * size(banned), NULL)), 1)"}
 
 
 def alternative_routes(edges: DataFrame, sources: Iterable[int], target: int, count: int = 3) -> DataFrame:
@@ -83,9 +84,9 @@ def _deviations(accepted: DataFrame, route_no: int) -> DataFrame:
 def _complete(searches: DataFrame, steps: DataFrame, shortest: Snapshot, needed: int) -> DataFrame:
     """Run the searches until each source's `needed` best complete routes are certain."""
     onwards = shortest.select("node AS dst", "path AS onwards")
-    state = snapshot(searches, open=f"count_if({_OPEN})")
+    state = snapshot(searches, **_COUNTS)
     while state.metrics["open"]:
-        moves = fan_out(replace(state, df=_promising(state.df, needed)), steps, "node").where(
+        moves = fan_out(replace(state, df=_promising(state, needed)), steps, "node").where(
             """distance + extra < bound AND NOT array_contains(path, dst)
                AND NOT (size(path) = fixed AND array_contains(banned, dst))"""
         )
@@ -111,22 +112,22 @@ def _complete(searches: DataFrame, steps: DataFrame, shortest: Snapshot, needed:
             .groupBy(*_SEARCH, "node")
             .agg(F.expr("min(struct(distance, fresh, complete, path, distances)) AS best"))
         )
-        previous, state = state, snapshot(best.select(*_SEARCH, "node", "best.*"), open=f"count_if({_OPEN})")
+        previous, state = state, snapshot(best.select(*_SEARCH, "node", "best.*"), **_COUNTS)
         previous.release()
     return state.df.where("complete")
 
 
-def _promising(state: DataFrame, needed: int) -> DataFrame:
+def _promising(state: Snapshot, needed: int) -> DataFrame:
     """The open rows, with the `bound` that a continuation has to stay under to matter.
 
-    The bounds are broadcast: there is one per search, so at most one per node of an accepted route.
+    There is at most one bound per complete row, so the measured size of those decides on a broadcast.
     """
-    found = state.where("complete").groupBy(*_SEARCH).agg(F.expr("min(distance) AS search_best"))
+    found = state.df.where("complete").groupBy(*_SEARCH).agg(F.expr("min(distance) AS search_best"))
     enough = first_rows(found, "source", "search_best", needed).where(f"place = {needed}")
+    bounds = {_SEARCH: found, "source": enough.selectExpr("source", "search_best AS source_cutoff")}
+    measured = {key: replace(state, df=rows, bytes=state.metrics["bound_bytes"]) for key, rows in bounds.items()}
     return (
-        state.where(_OPEN)
-        .join(F.broadcast(found), list(_SEARCH), "left")
-        .join(F.broadcast(enough.selectExpr("source", "search_best AS source_cutoff")), "source", "left")
-        .selectExpr(*state.columns, "least(search_best, source_cutoff, double('inf')) AS bound")
+        lookup(state.where(_OPEN), measured, "left")
+        .selectExpr(*state.df.columns, "least(search_best, source_cutoff, double('inf')) AS bound")
         .where("distance < bound")
     )

@@ -19,6 +19,7 @@ from tests.support import (
     edge_frame,
     frame,
     random_edges,
+    recorded_plans,
     rows_of,
     settings,
     table_rows,
@@ -200,6 +201,14 @@ def test_alternative_routes_match_listing_all_routes(spark):
     assert_lightest_loop_free(found, edges, sources, count=4)
 
 
+def test_alternative_routes_broadcast_nothing_that_is_over_the_limit(spark):
+    edges = [(1, 0, 1.0), (1, 2, 1.0), (2, 0, 1.0), (2, 1, 1.0)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_plans() as plans:
+        found = rows_of(alternative_routes(edge_frame(spark, edges), [1, 2], 0, count=2))
+    assert_lightest_loop_free(found, edges, {1, 2}, count=2)
+    assert "BroadcastHashJoin [source" not in "".join(plans)
+
+
 def test_alternative_routes_in_the_sample_graph(spark, data_root):
     data_dir = data_root / "sf0.001"
     sources = {node for node, role in table_rows(data_dir, "anchor_nodes", "node", "role") if role == "source"}
