@@ -5,8 +5,9 @@ fill running prose but not menus or captions, so the set of signatures describes
 and not what surrounds it. Two fingerprints are as alike as the Jaccard similarity of their sets.
 
 For matching, sets are partitioned by length so that a partner is in the same or the next partition.
-Within a partition they meet under their rarest signatures, and a pair is pruned if its lengths, or
-what is left of either set from that signature on, rule the threshold out.
+Within a partition they meet under their rarest signatures. A pair is pruned if the threshold is ruled
+out by its lengths, by what is left of either set from that signature on, or by small bitmaps that
+show signatures which only one of them has.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ COMMON_WORDS = (
 )
 
 _HOLDER = "struct(doc_id, xxhash64(signatures) AS digest) AS doc"
+_BITMAPS = ("bitmap0", "bitmap1")
 
 
 def anchors_of(words: str) -> tuple[int, ...]:
@@ -154,7 +156,7 @@ def fingerprint_links(fingerprints: DataFrame, threshold: float = 0.8) -> DataFr
     A large group of near copies has a quadratic number of links; `match_fingerprints` avoids that.
     """
     distinct, sets, members = _partitioned(fingerprints, threshold)
-    others = members.selectExpr("bucket", *(f"{name} AS other_{name}" for name in ("node", "size", "reach")))
+    others = members.selectExpr("bucket", *(f"{name} AS other_{name}" for name in members.columns[1:]))
     links = _links(tiled_join(members, others, "bucket").where("node < other_node"), sets, threshold)
     names = {end: distinct.select(f"node AS {end}", f"least_id AS {end}_id") for end in ("src", "dst")}
     ordered = "array_sort(array(src_id, dst_id))"
@@ -183,9 +185,9 @@ def _signatures(texts: pa.Array, spots: Spots) -> pa.Array:
 
 
 def _partitioned(fingerprints: DataFrame, threshold: float) -> tuple[Snapshot, Snapshot, DataFrame]:
-    """The distinct fingerprints, the `token_sets` of those that may link, and their `(bucket, node, size, reach)`.
+    """The distinct fingerprints, the `token_sets` of those that may link, and their `(bucket, node, bounds...)`.
 
-    A bucket is a partition and a token. A set enters its own partition and the one below.
+    A bucket is a partition and a token. A set enters its own partition, and the one below as a guest.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
@@ -208,11 +210,16 @@ def _partitioned(fingerprints: DataFrame, threshold: float) -> tuple[Snapshot, S
     sets = token_sets(chosen.select("node", "row.signatures"), read, threshold)
     sets = snapshot(sets.df.where("size(reaches) > 0"))
     partition = f"floor(ln(size) / {1e-6 - math.log(threshold)}D)"
+    bitmaps = (
+        f"""aggregate(filter(tokens, token -> pmod(shiftright(token, 6), {len(_BITMAPS)}) = {number}), 0L,
+                      (bits, token) -> bits | shiftleft(1L, int(token & 63))) AS {name}"""
+        for number, name in enumerate(_BITMAPS)
+    )
     members = (
-        sets.df.selectExpr("node", "size", "tokens", "posexplode(reaches) AS (place, reach)")
-        .selectExpr("node", "size", "reach", "tokens[place] AS token")
-        .selectExpr("*", f"explode(array({partition}, {partition} - 1)) AS partition")
-        .selectExpr("xxhash64(partition, token) AS bucket", "node", "size", "reach")
+        sets.df.selectExpr("node", "size", "tokens", "reaches", "reaches[0] AS held", *bitmaps)
+        .selectExpr("* EXCEPT (reaches)", "posexplode(reaches) AS (place, reach)")
+        .selectExpr("*", "explode(array(0, 1)) AS guest")
+        .selectExpr(f"xxhash64({partition} - guest, tokens[place]) AS bucket", "* EXCEPT (tokens, place)")
     )
     return distinct, sets, members
 
@@ -220,9 +227,14 @@ def _partitioned(fingerprints: DataFrame, threshold: float) -> tuple[Snapshot, S
 def _links(pairs: DataFrame, sets: Snapshot, threshold: float) -> Snapshot:
     """`(src, dst, likeness)` for the pairs from a bucket that survive pruning and an exact comparison."""
     bound = f"{threshold * (1 - 1e-9)}D"
+
+    def held_by_both(one: str, other: str) -> str:
+        return " - ".join([f"{one}held", *(f"bit_count({one}{name} & ~{other}{name})" for name in _BITMAPS)])
+
+    most_shared = f"least(reach, other_reach, {held_by_both('', 'other_')}, {held_by_both('other_', '')})"
     candidates = (
-        pairs.where(f"least(size, other_size) >= {bound} * greatest(size, other_size)")
-        .where(f"(1 + {bound}) * least(reach, other_reach) >= {bound} * (size + other_size)")
+        pairs.where(f"guest + other_guest < 2 AND least(size, other_size) >= {bound} * greatest(size, other_size)")
+        .where(f"(1 + {bound}) * {most_shared} >= {bound} * (size + other_size)")
         .selectExpr("least(node, other_node) AS src", "greatest(node, other_node) AS dst", "size + other_size AS sizes")
         .distinct()
     )
