@@ -52,11 +52,11 @@ class KeyIndex:
         self._counts = Table(spark, folders.child(folder, "counts"), _COUNTS, partition_by=["partition"])
         self._keys = Table(spark, folders.child(folder, "keys"), _KEYS, partition_by=["partition"])
 
-    def add(self, sets: DataFrame, stored: Reader, batch_id: int | None = None) -> Snapshot:
+    def add(self, sets: DataFrame, stored: Reader | None, batch_id: int | None = None) -> Snapshot:
         """Store the keys of further sets, and return the sets in the form that `candidates` takes.
 
-        `stored` reads all current sets, the new ones included, by a condition on `partition`. The
-        metric `partitions` of the result lists those in which the sets can have a partner.
+        `stored` reads all current sets, the new ones included, by a condition on `partition`; it is
+        `None` if there are no others. The result's metric `partitions` tells where partners can be.
         """
         is_new = batch_id is None or not self._counts.has_batch(batch_id)
         arrived = _elements(sets, self._zones_apart).groupBy("partition", "token")
@@ -69,17 +69,19 @@ class KeyIndex:
         stale = order.metrics["stale"] if is_new else []
         is_stale = is_one_of("partition", stale)
         if stale:
-            totals = self._counted(earlier.where(is_stale), arrived.df.where(is_stale)).df
-            ranks = totals.where("holders > 1").selectExpr("partition", "token", "0 AS holders", "holders AS frequency")
+            totals = self._counted(earlier.where(is_stale), arrived.df) if self._counts.exists() else order
+            ranks = totals.df.where(f"{is_stale} AND holders > 1")
+            ranks = ranks.selectExpr("partition", "token", "0 AS holders", "holders AS frequency")
             order = snapshot(order.df.where(f"NOT {is_stale}").unionByName(ranks))
             counts = counts.unionByName(ranks)
         encoded = snapshot(_encoded(sets, order, self._zones_apart), partitions="collect_set(partition)")
         if is_new:
-            at_home = encoded.df.where(f"partition = {partition_of('id.zone')} AND NOT {is_stale}")
-            keys = self._keys_of(at_home.unionByName(_encoded(stored(is_stale), order, 0)) if stale else at_home)
+            indexed = encoded.df.where(f"partition = {partition_of('id.zone')}")
+            if stale and stored:
+                indexed = indexed.where(f"NOT {is_stale}").unionByName(_encoded(stored(is_stale), order, 0))
             replaces_all = stale and self._keys.read(f"NOT {is_stale}").isEmpty()
             # The order changes with the counts, so a stop between the two commits loses no key.
-            (self._keys.replace if replaces_all else self._keys.add)(keys, batch_id)
+            (self._keys.replace if replaces_all else self._keys.add)(self._keys_of(indexed), batch_id)
             self._counts.add(counts, batch_id)
         return encoded
 

@@ -104,8 +104,12 @@ class StoredPairs:
         if not self._table.exists():
             with scratch_scope(records.sparkSession):
                 sets = spread(_as_sets(records))
-                self._index.add(sets, lambda _: sets)
-                self._table.replace(similarity_join(sets, self._threshold))
+                pairs, _ = concurrently(
+                    records.sparkSession,
+                    lambda: similarity_join(sets, self._threshold),
+                    lambda: self._index.add(sets, stored=None),
+                )
+                self._table.replace(pairs)
 
     def refresh(self, changes: DataFrame) -> DataFrame:
         """Encode and match only the changed records, merge the differences into the pairs, and return them.

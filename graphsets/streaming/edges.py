@@ -131,18 +131,22 @@ class HopsFromSourceStream(StreamJob):
                 self._hops.replace(hops_from(edges, self._source))
 
         with scratch_scope(self.spark):
-            concurrently(self.spark, search, lambda: self._edges.start(edges))
+            concurrently(self.spark, search, lambda: self._edges.start(_unweighted(edges)))
 
     def result(self, nodes: str = "true") -> DataFrame:
         """`(node, hops)` for the nodes that the source reaches, or for those of them that meet a condition."""
         return self._hops.read("hops IS NOT NULL", nodes)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        with self._edges.merging(batch) as revision:
+        with self._edges.merging(_unweighted(batch)) as revision:
             if not self._hops.has_batch(batch_id):
                 self._hops.add(changed_hops(revision, self._source, self.result), batch_id)
 
 
+def _unweighted(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("weight", F.lit(None).cast("double"))
+
+
 class RouteDemandStream(StreamJob):
     """Keeps demand, success and mean distance per target and hour, from route requests, however late."""
 
