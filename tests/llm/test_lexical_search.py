@@ -80,5 +80,5 @@ def test_the_sample_benchmark_matches_its_sql(spark, data_root):
     tables = database(data_root / "sf0.001")
     tables.read_parquet(str(data_root / "sf0.001" / "benchmark.parquet")).create_view("benchmark")
     expected = tables.execute(queries.BENCHMARK_SEARCH_RESULTS_SQL).fetchall()
-    assert len(expected) > 1000
+    assert len(expected) == 20 * len(tables.view("benchmark"))
     assert_rows(queries.benchmark_search_results(spark, str(data_root / "sf0.001")), expected)
