@@ -14,8 +14,10 @@ Words and n-grams are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.llm import packed
-from graphsets.llm.ngram_tables import RESULT, NgramTable, Requests, build_table, count_records, entries_of, resolve
+from graphsets.llm.ngram_tables import (
+    RESULT,
+    NgramTable,
+    Requests,
+    build_table,
+    count_records,
+    entries_of,
+    resolve,
+    with_answers,
+)
 from graphsets.llm.words import offsets_of, ranges, run_starts, slices, spaced_words
-from graphsets.plans.joins import lookup
+from graphsets.plans.joins import MAX_CROWDED_KEYS, lookup
 from graphsets.plans.scratch import Snapshot, shuffles_released, snapshot
-from graphsets.plans.settings import parallelism
+from graphsets.plans.settings import HOT_KEY_ROWS, parallelism
 
 _TOKENS_PER_SHARD = 2_000_000
 _TOKENS_FOR_CODES = 20_000_000
+_SAMPLE_HITS = 50
 _START, _END, _FIRST_WORD = 0, 1, 2
 
 # Discounts and costs, which are negated logarithms, are summed as whole numbers of these units, so
@@ -113,7 +125,7 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     `score` is the model's log10 probability of the whole text with its end token, and `base_score`
     that of the unigrams alone. `n_known` counts the tokens seen in training. Null text is empty.
-    Rows with a null or reused id are each scored on their own text.
+    Rows with a null or reused id are each scored on their own text. An empty table gives no rows.
     """
     rows = _identified(docs)
     texts = rows.where("NOT reused").union(rows.where("reused").distinct()).select("id", "variant", "text")
@@ -168,9 +180,37 @@ def _score_terms(texts: DataFrame, model: KatzModel) -> Snapshot:
             yield table - 1, np.vstack([tokens[:-4], tokens[-3:-1], found])
             yield table - 2, tokens[1:].compress(~found, 1)
 
+    for table, keys in _hot_keys(texts, tables, codes, order).items():
+        tables[table] = with_answers(tables[table], np.array(keys, np.int64).T)
     return resolve(texts, read, tables, then, depth=range(len(tables), 0, -1), result_width=2)
 
 
+def _hot_keys(texts: DataFrame, tables: list[NgramTable], codes: np.ndarray, order: int) -> dict[int, list[list[int]]]:
+    """By table, the keys that a sample of the texts shows would crowd a shard, since they are not broadcast yet."""
+    most_rows = HOT_KEY_ROWS(texts.sparkSession)
+    fraction, at_hand = min(1.0, _SAMPLE_HITS / most_rows), [table.frequent[: table.width] for table in tables]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directory = cache(lambda table: packed.Directory(at_hand[table], len(at_hand[table])))
+        coded = cache(lambda: packed.Directory(codes, 1))
+        for batch in slices(batches):
+            words, _ = _coded_ngrams(batch["text"], coded(), order)
+            for table, width in enumerate(map(len, at_hand)):
+                keys = words[: order - table % 2][-width:]
+                asked = packed.summed([np.stack([*keys, np.ones_like(keys[0])])], width)
+                asked = asked.compress(~directory(table).find(asked[:width])[0], 1)
+                lists = pa.ListArray.from_arrays(np.arange(0, asked[:width].size + 1, width), asked[:width].T.ravel())
+                yield pa.record_batch({"table": np.full(len(lists), table), "key": lists, "n": asked[width]})
+
+    sample = texts.select("text").sample(fraction, seed=1)
+    counts = sample.mapInArrow(count, "table BIGINT, key ARRAY<BIGINT>, n BIGINT")
+    crowded = counts.groupBy("table", "key").agg(F.expr("sum(n) AS n")).where(F.col("n") > fraction * most_rows)
+    hot = defaultdict(list)
+    for table, key, _ in crowded.orderBy(F.desc("n")).take(MAX_CROWDED_KEYS):
+        hot[table].append(key)
+    return hot
+
+
 def _identified(docs: DataFrame) -> DataFrame:
     """Add the key `(id, variant)`. The variant is a hash of the text, or 0 where the id suffices."""
     rows = docs.selectExpr("doc_id", "bigint(nvl(doc_id, 0)) AS id", "text")

@@ -2,12 +2,13 @@
 
 A table is sharded by a hash of the whole n-gram, so a frequent word does not crowd a shard. The
 most frequent entries of each shard are also broadcast, and look-ups of those are never shuffled.
+Keys that are about to be asked for very often join them, even if the table lacks them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cache
 from itertools import groupby
 from operator import itemgetter
@@ -95,6 +96,20 @@ def entries_of(table: NgramTable) -> DataFrame:
     return table.saved.df.where(f"kind = {_ENTRIES}")
 
 
+def with_answers(table: NgramTable, keys: np.ndarray) -> NgramTable:
+    """The table with a bounded list of further keys among its frequent entries; those it lacks have the count 0."""
+    width, fields = table.width, len(table.frequent) - table.width
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = packed.Directory(keys, width)
+        for shard, _, entries in packed.pieces_of(batches):
+            yield packed.send(entries.compress(wanted.find(entries[:width])[0], 1), shard)
+
+    found = packed.pieces_of(entries_of(table).mapInArrow(find, packed.SCHEMA).toArrow().to_batches())
+    answers = packed.summed([np.pad(keys, ((0, fields), (0, 0))), *(entries for _, _, entries in found)], width)
+    return replace(table, frequent=np.hstack([table.frequent, answers]))
+
+
 def resolve(
     source: DataFrame,
     read: Callable[[Iterator[pa.RecordBatch]], Requests],
@@ -119,9 +134,8 @@ def resolve(
             for table, records in asked:
                 if table != RESULT and records.size:
                     found, fields = at_hand(table).find(records[: widths[table]])
-                    yield from unanswered(
-                        then(table, records.compress(found, 1), found[found], fields.compress(found, 1))
-                    )
+                    fields = fields.compress(found, 1)
+                    yield from unanswered(then(table, records.compress(found, 1), fields[0] > 0, fields))
                     records = records.compress(~found, 1)
                 yield table, records
 

@@ -4,23 +4,31 @@ As Spark rows, one record per word of a corpus takes several times the space of
 row `(shard, kind, data)` holds all records that one batch sends to one shard, and Spark shuffles
 and stores those rows. In a task, records are an `int64` matrix with one column per record, whose
 first `width` rows are the key.
+
+A batch is never cut into more than `FAN_OUT` rows, which would get too small to be worth packing.
+With more shards than that, records reach theirs in several shuffles, each of which narrows the
+range by that factor. A row that may have to be dealt further tells the `width` of its keys.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from graphsets.llm.words import combined, run_starts
 
-SCHEMA = "shard BIGINT, kind BIGINT, data BINARY"
+SCHEMA = "shard BIGINT, kind BIGINT, data BINARY, width BIGINT"
+
+FAN_OUT = 512
 
 SLICE_BYTES = 4 * 1024 * 1024
 """This much text gives enough records to be worth dealing out."""
@@ -54,13 +62,25 @@ def unpack(data: pa.Buffer | bytes) -> np.ndarray:
     return values.reshape(fields, count)
 
 
-def deal(records: np.ndarray, width: int, shards: int, kind: int = 0) -> pa.RecordBatch:
-    """Rows that send each record to the shard of its key."""
-    homes = (combined(records[:width]).view(np.uint64) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    homes, records = homes[order], records.take(order, axis=1)
-    starts = run_starts(homes)
-    return _rows(homes[starts], kind, np.split(records, starts, axis=1)[1:])
+def deal(records: np.ndarray, width: int, shards: int, kind: int = 0, step: int = 0) -> pa.RecordBatch:
+    """Rows that send each record to the shard of its key, or one `step` closer to it."""
+    targets = (combined(records[:width]).view(np.uint64) % np.uint64(shards)).astype(np.int64)
+    if (span := _spans(shards)[step]) > 1:
+        # Tasks use different shards of a range as their relay, and a retried task uses the same one.
+        task, firsts = TaskContext.get(), targets - targets % span
+        targets = firsts + (task.partitionId() if task else 0) % np.minimum(span, shards - firsts)
+    order = np.argsort((targets // span % FAN_OUT).astype(np.uint16), kind="stable")
+    targets, records = targets[order], records.take(order, axis=1)
+    starts = run_starts(targets)
+    return _rows(targets[starts], kind, np.split(records, starts, axis=1)[1:], width)
+
+
+def _spans(shards: int) -> list[int]:
+    """How many shards a record may still be meant for after each shuffle."""
+    spans = [1]
+    while spans[0] * FAN_OUT < shards:
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
 
 
 def send(records: np.ndarray, shard: int, kind: int = 0) -> pa.RecordBatch:
@@ -68,9 +88,10 @@ def send(records: np.ndarray, shard: int, kind: int = 0) -> pa.RecordBatch:
     return _rows([shard], kind, [records]) if records.size else _rows([], kind, [])
 
 
-def _rows(shards: Iterable[int], kind: int, pieces: list[np.ndarray]) -> pa.RecordBatch:
+def _rows(shards: Iterable[int], kind: int, pieces: list[np.ndarray], width: int = 0) -> pa.RecordBatch:
     data = pa.array([pack(piece) for piece in pieces], pa.binary())
-    return pa.record_batch({"shard": np.array(shards, np.int64), "kind": np.full(len(data), kind), "data": data})
+    kinds, widths = (np.full(len(data), value) for value in (kind, width))
+    return pa.record_batch({"shard": np.array(shards, np.int64), "kind": kinds, "data": data, "width": widths})
 
 
 def pieces_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -89,14 +110,30 @@ def per_shard(
         for shard, pieces in groupby(pieces_of(batches), itemgetter(0)):
             yield from work(shard, (piece[1:] for piece in pieces))
 
-    return (
-        rows.repartitionById(shards, rows.shard.cast("int"))
-        .sortWithinPartitions("shard", "kind")
-        .mapInArrow(run, schema)
-    )
+    def shuffled(dealt: DataFrame) -> DataFrame:
+        return dealt.repartitionById(shards, dealt.shard.cast("int"))
+
+    for step in range(1, len(_spans(shards))):
+        rows = shuffled(rows).mapInArrow(partial(_relayed, shards=shards, step=step), SCHEMA)
+    return shuffled(rows).sortWithinPartitions("shard", "kind").mapInArrow(run, schema)
+
+
+def _relayed(batches: Iterator[pa.RecordBatch], shards: int, step: int) -> Iterator[pa.RecordBatch]:
+    """Put the records that passed through one shard together, and deal them on. Sent rows are there already."""
+    arrived = []
+
+    def under_way() -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        for batch in batches:
+            widths = batch["width"].to_numpy()
+            arrived.append(batch.filter(widths == 0))
+            pieces = zip(pieces_of([batch.filter(widths > 0)]), widths[widths > 0].tolist())
+            yield from (((kind, width), records) for (_, kind, records), width in pieces)
+
+    yield from (deal(records, width, shards, kind, step) for (kind, width), records in gathered(under_way()))
+    yield from arrived
 
 
-def gathered(pieces: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+def gathered(pieces: Iterable[tuple[Hashable, np.ndarray]]) -> Iterator[tuple[Hashable, np.ndarray]]:
     """The same records with small pieces of one kind put together."""
     held, counts = defaultdict(list), defaultdict(int)
     for kind, records in pieces:

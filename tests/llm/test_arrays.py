@@ -62,6 +62,13 @@ def test_dealt_records_come_back_and_add_up(rows):
     assert sorted(sums) == sorted([*key, value] for key, value in expected.items())
 
 
+@pytest.mark.parametrize("shards", [513, 100_000, 10_000_000])
+def test_a_batch_is_cut_into_few_rows_however_many_shards_there_are(shards):
+    dealt = packed.deal(np.arange(100_000)[None], 1, shards)
+    assert len(dealt) <= packed.FAN_OUT and max(dealt["shard"].to_pylist()) < shards
+    assert sum(records.size for _, _, records in packed.pieces_of([dealt])) == 100_000
+
+
 @pytest.mark.parametrize("threshold", [0.01, 1.0, 2.5, 99.0])
 def test_wand_finds_what_scoring_every_entry_finds(threshold):
     rng = np.random.default_rng(1)

@@ -8,6 +8,7 @@ from functools import cache
 import numpy as np
 import pytest
 
+from graphsets.llm import katz, packed
 from graphsets.llm.katz import good_turing_discounts, score_documents, train_katz
 from tests.llm.corpus import documents, spaced_words
 from tests.support import assert_rows, settings
@@ -82,6 +83,21 @@ def test_scores_equal_the_recursion(spark, order, broadcast):
     assert model.tokens == sum(len(ngrams(text, 1)) for _, text in training)
 
 
+def test_keys_that_are_hot_only_in_the_scored_texts_are_answered_on_the_spot(spark, monkeypatch):
+    training, text = [*(zipf_text(number, 40) for number in range(25)), "seen once"], "never seen once " * 300
+    answered, with_answers = [], katz.with_answers
+    monkeypatch.setattr(katz, "with_answers", lambda *asked: answered.append(asked[1].shape) or with_answers(*asked))
+    # With this fan-out, the other keys are relayed on the way to their shards.
+    monkeypatch.setattr(packed, "FAN_OUT", 3)
+    with settings(spark, {"spark.graphsets.broadcastNgrams": "1", "spark.graphsets.hotKeyRows": "50"}):
+        model = train_katz(documents(spark, enumerate(training)))
+        scored = score_documents(documents(spark, enumerate([text, *training[:3]])), model)
+    probability, _ = textbook_model(training, 2)
+    scores = (sum(math.log10(probability(gram)) for gram in ngrams(own, 2)) for own in [text, *training[:3]])
+    assert_rows(scored.select("doc_id", "score"), enumerate(scores))
+    assert sorted(answered) == [(1, 3), (1, 3), (2, 3)]
+
+
 def test_empty_training_and_empty_input(spark):
     model = train_katz(documents(spark, []))
     assert_rows(score_documents(documents(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, 0.0, 1.0)])
