@@ -1,9 +1,12 @@
 """A stored graph that follows a feed of edge changes, and yields a few nodes' edges without being read whole.
 
 The first edges are stored twice, sorted by either end, so that Parquet's statistics lead a reader to
-the pages of the nodes it asks for. They are never rewritten. Each batch appends to one log: its
-deciding changes, which count +1 unless they delete, and the rows that they replace, which count -1.
-A node's edges are then those of its rows whose counts add up to more than 0.
+the pages of the nodes it asks for. No batch rewrites them. Each appends to one log: its deciding
+changes, which count +1 unless they delete, and the rows that they replace, which count -1. A node's
+edges are then those of its rows whose counts add up to more than 0.
+
+Compacting folds the log into the sorted edges. Each copy's commit tells how many batches it holds,
+so a reader adds only the later ones, and a stop between the two copies does no harm.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ class EdgeStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.layouts = {end: Table(spark, folders.child(folder, f"by_{end}"), EDGES) for end in ("src", "dst")}
-        entries = f"{EDGES}, changed_at TIMESTAMP_NTZ, change_id BIGINT, copies BIGINT"
+        entries = f"{EDGES}, changed_at TIMESTAMP_NTZ, change_id BIGINT, copies BIGINT, batch BIGINT"
         self.log = Table(spark, folders.child(folder, "log"), entries)
 
     def start(self, edges: DataFrame) -> None:
@@ -43,7 +46,7 @@ class EdgeStore:
 
         def lay_out(end: str) -> None:
             if not self.layouts[end].exists():
-                self.layouts[end].replace(edges.repartitionByRange(end, "edge_id").sortWithinPartitions(end))
+                self.layouts[end].replace(_sorted_by(edges, end))
 
         concurrently(edges.sparkSession, *(partial(lay_out, end) for end in self.layouts))
 
@@ -62,7 +65,30 @@ class EdgeStore:
             revision = _StoredRevision(self, winners)
             yield revision
             if winners.rows:
-                self.log.add(revision.entries)
+                batch = self.log.next_batch()
+                self.log.add(revision.entries.withColumn("batch", F.lit(batch)), batch)
+
+    def compact(self) -> None:
+        """Rewrite the sorted edges as they are now, so that reading a node's edges passes over the log so far.
+
+        The log stays, since it decides whether a change that comes late still counts.
+        """
+
+        def fold(end: str) -> None:
+            layout = self.layouts[end]
+            if layout.next_batch() < batches:
+                rows = layout.read().selectExpr("*", "1L AS copies").union(self.unfolded(end).select(*_EDGE, "copies"))
+                edges = snapshot(_present(rows)).df.selectExpr(*_EDGE, "explode(sequence(1, copies))")
+                layout.replace(_sorted_by(edges, end), batch_id=batches - 1)
+
+        spark, batches = self.log.spark, self.log.next_batch()
+        with scratch_scope(spark):
+            concurrently(spark, *(partial(fold, end) for end in self.layouts))
+
+    def unfolded(self, end: str) -> DataFrame:
+        """The rows of the log that the edges sorted by `end` do not hold yet."""
+        folded = self.layouts[end].next_batch()
+        return self.log.read(f"batch >= {folded}" if folded else "true").drop("batch")
 
 
 class _StoredRevision(Revision):
@@ -70,14 +96,14 @@ class _StoredRevision(Revision):
 
     def __init__(self, store: EdgeStore, winners: Snapshot):
         self._layouts = {end: table.read().selectExpr("*", "1L AS copies") for end, table in store.layouts.items()}
-        self._log, self._winners = store.log.read(), winners
+        self._logs, self._winners = {end: store.unfolded(end) for end in store.layouts}, winners
         self._changes = winners.df.selectExpr(*_EDGE, "changed_at", "change_id", "bigint(NOT deleted) AS copies")
         self.added = self._changes.where("copies > 0").select(*_EDGE)
 
     @cached_property
     def entries(self) -> DataFrame:
         """The batch's rows for the log."""
-        rows = self._layouts["src"].union(self._log.select(*_EDGE, "copies"))
+        rows = self._layouts["src"].union(self._logs["src"].select(*_EDGE, "copies"))
         replaced = _present(fetch(rows.where, "edge_id", self._winners)).withColumn("copies", -F.col("copies"))
         return self._changes.unionByName(replaced, allowMissingColumns=True)
 
@@ -90,16 +116,20 @@ class _StoredRevision(Revision):
     @cached_property
     def table(self) -> DataFrame:
         change = "max(struct(changed_at, change_id, copies = 0 AS deleted, src, dst, weight)) AS latest"
-        latest = self._log.union(self._changes).where("copies >= 0").groupBy("edge_id").agg(F.expr(change))
+        latest = self._logs["src"].union(self._changes).where("copies >= 0").groupBy("edge_id").agg(F.expr(change))
         first_edges = self._layouts["src"].drop("copies")
         return apply_changes(first_edges, snapshot(latest.select("edge_id", "latest.*")), "edge_id")
 
     def rows_with(self, column: str, keys: Snapshot) -> DataFrame:
-        later = self._log.union(self.entries).select(*_EDGE, "copies")
+        later = self._logs[column].union(self.entries).select(*_EDGE, "copies")
         return _present(fetch(self._layouts[column].union(later).where, column, keys))
 
     def sizes(self) -> tuple[int, int]:
-        return self._winners.rows, self._layouts["src"].union(self._log.select(*_EDGE, "copies")).count()
+        return self._winners.rows, self._layouts["src"].union(self._logs["src"].select(*_EDGE, "copies")).count()
+
+
+def _sorted_by(edges: DataFrame, end: str) -> DataFrame:
+    return edges.repartitionByRange(end, "edge_id").sortWithinPartitions(end)
 
 
 def _present(rows: DataFrame) -> DataFrame:

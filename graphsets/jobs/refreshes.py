@@ -82,6 +82,13 @@ class StoredDistances:
             self._table.add(changed_distances(edges, self._target, self.read))
         return old.toDF("node", "old_distance").join(self.read().toDF("node", "new_distance"), "node", "full")
 
+    def compact(self) -> None:
+        """Fold the changes so far into the stored edges and distances, so that later refreshes read less."""
+        self._edges.compact()
+        if self._table.exists():
+            with scratch_scope(self._table.spark):
+                self._table.replace(self.read())
+
     def read(self, nodes: str = "true") -> DataFrame:
         """The stored distances, of all nodes or of those that meet a condition on `node`."""
         return self._table.read("distance IS NOT NULL", nodes)

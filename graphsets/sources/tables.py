@@ -72,7 +72,11 @@ class Table:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch of a stream, or a later one, has been written."""
-        return any(batch_id < commit.batches for commit in self._live())
+        return batch_id < self.next_batch()
+
+    def next_batch(self) -> int:
+        """The least batch id that a write would not skip."""
+        return max((commit.batches for commit in self._live()), default=0)
 
     def read(self, where: str = "true", keys: str = "true") -> DataFrame:
         """The rows of the last complete commit that meet a condition, and one on the `keys`; none without a commit."""

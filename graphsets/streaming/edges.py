@@ -133,6 +133,10 @@ class HopsFromSourceStream(StreamJob):
         with scratch_scope(self.spark):
             concurrently(self.spark, search, lambda: self._edges.start(_unweighted(edges)))
 
+    def compact(self) -> None:
+        """Fold the changes so far into the stored edges. Call it only while the stream is stopped."""
+        self._edges.compact()
+
     def result(self, nodes: str = "true") -> DataFrame:
         """`(node, hops)` for the nodes that the source reaches, or for those of them that meet a condition."""
         return self._hops.read("hops IS NOT NULL", nodes)

@@ -5,10 +5,12 @@ import random
 import pytest
 
 from graphsets.cli import main
+from graphsets.jobs.edge_store import EdgeStore
 from graphsets.jobs.merges import MergedTable
 from graphsets.jobs.publish import publish_routing_table, publish_simple_graph
 from graphsets.jobs.refreshes import StoredDistances, StoredMeans, StoredPairs
 from graphsets.jobs.resumable import ResumableRoutes
+from graphsets.plans.scratch import snapshot
 from graphsets.queries.common import routable_edges
 from graphsets.sources import folders, tables
 from graphsets.sources.datasets import EDGES, SCHEMAS, SET_RECORDS
@@ -117,6 +119,39 @@ def test_distances_follow_random_batches_in_any_order(spark, tmp_path):
         assert_rows(distances.read(), brute_force.distances_to(sum(edges.values(), []), 0).items())
 
 
+def test_distances_are_repaired_after_compacting_and_late_changes_still_lose(spark, tmp_path):
+    distances = StoredDistances(spark, str(tmp_path), target=0)
+    distances.build(edge_frame(spark, [(1, 0, 5.0), (2, 1, 1.0), (3, 0, 1.0), (2, 0, 9.0)]))
+    distances.refresh(feed(spark, "edge_changes", [(1, 5, 0, 1, 0, 2.0), (2, 5, 2)]))
+    distances.compact()
+    assert_rows(distances.read(), [(0, 0.0), (1, 2.0), (2, 3.0)])
+    with settings(spark, {"spark.graphsets.sparseHopRatio": "1"}):
+        distances.refresh(feed(spark, "edge_changes", [(3, 1, 2, 3, 0, 1.0), (4, 6, 1)]))
+    assert_rows(distances.read(), [(0, 0.0), (1, 2.0), (2, 9.0)])
+
+
+def test_compacting_may_stop_between_the_two_copies_of_the_edges(spark, tmp_path):
+    store, twice, unweighted = EdgeStore(spark, str(tmp_path)), (0, 1, 2, 1.0), (3, 2, None, None)
+    store.start(frame(spark, [twice, twice, (1, 2, 3, 1.0), (2, 3, 2, 1.0), unweighted], EDGES))
+    with store.merging(feed(spark, "edge_changes", [(1, 0, 1, 2, 4, 7.0), (2, 0, 2), (3, 0, 4, 5, 2, 1.0)])):
+        pass
+    stopped = EdgeStore(spark, str(tmp_path))
+    del stopped.layouts["dst"]
+    stopped.compact()
+    assert store.unfolded("src").isEmpty() and not store.unfolded("dst").isEmpty()
+
+    current, node = [twice, twice, (1, 2, 4, 7.0), unweighted], snapshot(spark.range(2, 3))
+    with store.merging(feed(spark, "edge_changes", [(4, 1, 4)])) as revision:
+        assert_rows(revision.table, current)
+        assert_rows(revision.removed, [(4, 5, 2, 1.0)])
+        assert_rows(revision.rows_with("dst", node.select("id AS dst")), [(*twice, 2)])
+        assert_rows(revision.rows_with("src", node.select("id AS src")), [(1, 2, 4, 7.0, 1), (*unweighted, 1)])
+    store.compact()
+    for end, layout in store.layouts.items():
+        assert_rows(layout.read(), current)
+        assert store.unfolded(end).isEmpty()
+
+
 def test_ten_changed_edges_neither_write_nor_shuffle_the_graph_even_without_broadcasts(spark, tmp_path):
     distances = StoredDistances(spark, str(tmp_path), target=0)
     distances.build(spark.range(1, 30_000).selectExpr("id AS edge_id", "id AS src", "id DIV 8 AS dst", "1D AS weight"))
