@@ -5,9 +5,11 @@ The names here are the everyday ones. The subpackages hold the rest: `operators`
 """
 
 from graphsets.operators.backbone import spanning_forest
+from graphsets.operators.betweenness import estimate_betweenness
 from graphsets.operators.choke_points import choke_points
 from graphsets.operators.communities import find_communities
 from graphsets.operators.components import strong_components, weak_components
+from graphsets.operators.cores import core_numbers
 from graphsets.operators.distances import distances_from, distances_to
 from graphsets.operators.edges import (
     avg_in_weight,
@@ -38,11 +40,13 @@ __all__ = [
     "avg_out_weight",
     "candidate_pairs",
     "choke_points",
+    "core_numbers",
     "count_reachable",
     "count_triangles",
     "distances_from",
     "distances_to",
     "element_similarity_join",
+    "estimate_betweenness",
     "find_communities",
     "hops_from",
     "in_adjacency",

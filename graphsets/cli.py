@@ -9,7 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from graphsets.jobs import text_jobs
-from graphsets.jobs.publish import publish_communities, publish_importance, publish_node_report, publish_routing_table
+from graphsets.jobs.publish import (
+    publish_betweenness,
+    publish_communities,
+    publish_condensation,
+    publish_core_numbers,
+    publish_importance,
+    publish_node_report,
+    publish_routing_table,
+)
 from graphsets.jobs.resumable import ResumableRoutes
 from graphsets.models.reports import read_report
 from graphsets.operators.edges import routable
@@ -38,6 +46,21 @@ def communities(spark: SparkSession, edge_table: str, output: str) -> float | No
     return read_report(spark, output)["modularity"]
 
 
+def core_numbers(spark: SparkSession, edge_table: str, output: str) -> None:
+    """Publish the deepest k-core that holds each node."""
+    publish_core_numbers(spark.read.parquet(edge_table), output)
+
+
+def betweenness(spark: SparkSession, edge_table: str, output: str) -> None:
+    """Publish each node's estimated share of the best routes between all pairs."""
+    publish_betweenness(routable(spark.read.parquet(edge_table)), output)
+
+
+def component_layers(spark: SparkSession, edge_table: str, output: str) -> None:
+    """Publish the acyclic graph of the strong components, ordered in layers."""
+    publish_condensation(spark.read.parquet(edge_table), output)
+
+
 def resumable_routes(
     spark: SparkSession, edge_table: str, state_folder: str, output: str, target: int, max_passes: int | None
 ) -> str:
@@ -80,6 +103,9 @@ _JOBS: dict[Callable[..., object], tuple[str, ...]] = {
     routing_table: ("edge_table", "output", "targets"),
     importance: ("edge_table", "output"),
     communities: ("edge_table", "output"),
+    core_numbers: ("edge_table", "output"),
+    betweenness: ("edge_table", "output"),
+    component_layers: ("edge_table", "output"),
     resumable_routes: ("edge_table", "state_folder", "output", "target", "--max-passes"),
     query: ("name", "data_dir", "output"),
 }
