@@ -147,8 +147,15 @@ def _token_sets(docs: DataFrame, distinct: Snapshot, likeness: Likeness) -> Snap
             shingles, rows = _shingles(batch["text"], likeness.words)
             yield shingles, batch["node"].to_numpy()[rows]
 
-    texts = chosen_rows(docs.select("doc_id", "text"), distinct.select("doc", "deliveries", "node"))
-    return token_sets(texts.select("node", "row.text"), read, likeness.percent / 100)
+    def texts(chosen: Snapshot) -> DataFrame:
+        rows = chosen_rows(docs.select("doc_id", "text"), chosen.select("doc", "deliveries", "node"))
+        return rows.select("node", "row.text")
+
+    def sampled(fraction: float) -> DataFrame:
+        """Drawing before the join spares a shuffle of all texts."""
+        return texts(snapshot(distinct.df.sample(fraction, seed=1)))
+
+    return token_sets(texts(distinct), read, likeness.percent / 100, sampled)
 
 
 def _block_members(sets: Snapshot) -> Snapshot:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from graphsets.plans.joins import lookup
 from graphsets.plans.scratch import Snapshot, snapshot
-from graphsets.plans.settings import TILE_ROWS
+from graphsets.plans.settings import TILE_ROWS, tasks_for
 
 _HASH_BITS, _BLOCKS_PER_HASH, _MOST_BLOCK_BITS = 63, 5, 13
 _NARROW_LANE, _WIDE_LANE = 3, 9
@@ -65,10 +65,15 @@ class SimHashing:
         """The columns that hold a fingerprint."""
         return [f"simhash{number}" for number in range(self.hashes)]
 
+    @property
+    def radius(self) -> int:
+        """The most bits in which close fingerprints differ."""
+        return int(_HASH_BITS * self.hashes * self.max_differing)
+
     def are_close(self, first: str = "", second: str = "other_") -> str:
         """SQL that tells whether the fingerprints in the columns with two prefixes differ in few enough bits."""
         differing = " + ".join(f"bit_count({first}{name} ^ {second}{name})" for name in self.columns)
-        return f"{differing} <= {int(_HASH_BITS * self.hashes * self.max_differing)}"
+        return f"{differing} <= {self.radius}"
 
     def are_neighbours(self) -> str:
         """SQL that tells whether two fingerprints from one `bucket` are neighbours by its first block."""
@@ -146,16 +151,46 @@ def shared_buckets(rows: Snapshot, hashing: SimHashing) -> DataFrame:
     def with_company(first: int) -> DataFrame:
         own = reduce(DataFrame.unionByName, bounded).drop("block")
         own = own.where(f"{_FIRST_BLOCK} BETWEEN {first} AND {first + _BLOCKS_PER_PASS - 1}")
-        # The optimizer moves no join below a generator, so both sides stay equal and share one shuffle.
-        own = own.selectExpr("inline(array(struct(*)))")
-        is_close = F.expr(f"a.bucket = b.bucket AND {hashing.are_close('a.', 'b.')} AND a.node <> b.node")
-        return snapshot(own.alias("a").join(own.alias("b").hint("merge"), is_close, "left_semi")).df
+        tasks = tasks_for(own.sparkSession, rows.rows * _BLOCKS_PER_PASS)
+        return snapshot(_with_close_company(own.repartition(tasks, "bucket"), hashing)).df
 
     # Taking a few blocks at a time bounds the size of the shuffle.
     passes = range(0, hashing.blocks - hashing.agreeing + 1, _BLOCKS_PER_PASS)
     return reduce(DataFrame.unionByName, [*map(with_company, passes), *families])
 
 
+def _with_close_company(rows: DataFrame, hashing: SimHashing) -> DataFrame:
+    """The rows of bounded buckets that are close to another node's there.
+
+    Buckets fill up as a table grows, until comparing their rows is most of the work. So each is
+    gathered into arrays, in which a pair is compared once, and mostly by half of its bits. Where a
+    bucket looks like a family, a row that is close to the first looks no further, and the others try all.
+    """
+    fields = ["node", *hashing.columns]
+
+    def are_close(a: str, b: str) -> str:
+        differing = " + ".join(f"bit_count(all_{name}[{a}] ^ all_{name}[{b}])" for name in hashing.columns)
+        return f"({differing} <= {hashing.radius} AND all_node[{a}] <> all_node[{b}])"
+
+    first, *further = hashing.columns[: (hashing.hashes + 1) // 2]
+    half = " + ".join([f"bit_count({first} ^ bits)", *(f"bit_count({n} ^ get(all_{n}, other))" for n in further)])
+    is_family = f"{are_close('0', 'size(all_node) - 1')} OR {are_close('0', 'shiftright(size(all_node), 1)')}"
+    tried = f"IF(is_family AND {are_close('at', '0')}, slice(all_{first}, 1, 1), all_{first})"
+    unpacked = [f"all_{name}[at] AS {name}" for name in fields]
+    return (
+        rows.groupBy("bucket")
+        .agg(*(F.expr(f"collect_list({name}) AS all_{name}") for name in fields))
+        .selectExpr("*", f"{is_family} AS is_family")
+        .selectExpr("*", "explode(sequence(0, size(all_node) - 1)) AS at")
+        .selectExpr("*", *unpacked)
+        .selectExpr("*", f"posexplode({tried}) AS (other, bits)")
+        .where(f"IF((other > at OR is_family) AND {half} <= {hashing.radius}, {are_close('at', 'other')}, false)")
+        .selectExpr("bucket", *(f"all_{name}" for name in fields), "explode(array(at, other)) AS at")
+        .selectExpr("bucket", *unpacked)
+        .distinct()
+    )
+
+
 def _lanes(width: int, value: int = 1) -> str:
     """SQL for a long that has `value` in each lane of `width` bits."""
     return f"{sum(value << shift for shift in range(0, _HASH_BITS, width))}L"

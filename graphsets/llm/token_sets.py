@@ -9,6 +9,7 @@ and spills, so their cost does not depend on the number of partitions.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,9 @@ from graphsets.plans.settings import HOT_KEY_ROWS, parallelism
 Reader = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray, np.ndarray]]]
 """Turns rows into arrays `(elements, nodes)`, which hold whole sets, one after the other."""
 
+Sampler = Callable[[float], DataFrame]
+"""Gives a random share of the rows of a table."""
+
 _SAMPLE_HITS = 50
 _POSTINGS_AT_ONCE = 200_000
 
@@ -32,14 +36,16 @@ _POSTINGS_AT_ONCE = 200_000
 _SIZE, _HOT = 0, 2**62
 
 
-def token_sets(source: DataFrame, read: Reader, threshold: float) -> Snapshot:
+def token_sets(source: DataFrame, read: Reader, threshold: float, sampled: Sampler | None = None) -> Snapshot:
     """`(node, size, tokens, weights, reaches)` for each non-empty set that `read` finds in `source`.
 
     Tokens run from rare to common, and a set that cannot reach the Jaccard `threshold` with any
     other has none. `reaches` has an entry for each token of the prefix, of which similar sets must
-    share one: the weight of that token and all later ones.
+    share one: the weight of that token and all later ones. Pass `sampled` if a sample of `source`
+    can be had without computing all of it.
     """
-    spark, hot = source.sparkSession, _hot_elements(source, read)
+    spark = source.sparkSession
+    hot = _hot_elements(sampled or partial(source.sample, seed=1), read, HOT_KEY_ROWS(spark))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows with a weight are finished already: a set's size, under no element, and its hot elements."""
@@ -73,18 +79,17 @@ def token_sets(source: DataFrame, read: Reader, threshold: float) -> Snapshot:
         return snapshot(sets)
 
 
-def _hot_elements(source: DataFrame, read: Reader) -> np.ndarray:
+def _hot_elements(sampled: Sampler, read: Reader, most_rows: int) -> np.ndarray:
     """A bounded list of elements that a sample shows to be in very many sets.
 
     They would crowd a partition, so they are not counted but ranked last. That changes no link.
     """
-    most_rows = HOT_KEY_ROWS(source.sparkSession)
     fraction = min(1.0, _SAMPLE_HITS / most_rows)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_rows(element=elements) for elements, _ in read(batches))
 
-    counted = source.sample(fraction, seed=1).mapInArrow(explode, "element BIGINT").groupBy("element").count()
+    counted = sampled(fraction).mapInArrow(explode, "element BIGINT").groupBy("element").count()
     crowded = counted.where(F.col("count") > fraction * most_rows).orderBy(F.desc("count"))
     return np.array([row.element for row in crowded.take(MAX_CROWDED_KEYS)], np.int64)
 

@@ -221,3 +221,19 @@ def test_piecewise_distance_is_a_close_upper_bound(spark):
     )
     assert all(bound >= exact for bound, exact in bounds)
     assert all(bound == exact for bound, exact in bounds[: len(near)])
+
+
+def test_rows_find_their_close_company_without_a_join_of_each_bucket_with_itself(spark):
+    rng, hashing, values = random.Random(2), SimHashing(), []
+    for bucket, families in enumerate([[9], [1, 1, 2, 1, 3, 1, 1], [12, 2, 1], [1], [1, 1]]):
+        for size in families:
+            centre = rng.getrandbits(239)
+            values += [(centre ^ 1 << rng.randrange(239)) << 13 | bucket for _ in range(size)]
+    rows = [(node, 50, *((value >> start) % 2**63 for start in range(0, 252, 63))) for node, value in enumerate(values)]
+    rows = snapshot(frame(spark, rows, ", ".join(f"{name} BIGINT" for name in ("node", "length", *hashing.columns))))
+    with recorded_plans() as plans:
+        first_block = shared_buckets(rows, hashing).where("bucket % 64 = 0")
+    pairs = combinations(range(len(values)), 2)
+    close = {(node,) for a, b in pairs if (values[a] ^ values[b]).bit_count() <= 47 for node in (a, b)}
+    assert_rows(first_block.select("node"), close)
+    assert not any("Join" in plan for plan in plans)
