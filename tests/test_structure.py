@@ -17,7 +17,7 @@ from graphsets.operators.triangles import count_triangles
 from graphsets.plans.scratch import concurrently
 from graphsets.queries import structure as queries
 from tests import brute_force
-from tests.support import assert_rows, edge_frame, random_edges, rows_of, table_rows
+from tests.support import assert_rows, edge_frame, random_edges, recorded_plans, rows_of, settings, table_rows
 
 RING_OF_CLIQUES = [
     *((a, b, None) for start in range(0, 30, 6) for a, b in combinations(range(start, start + 6), 2)),
@@ -164,3 +164,10 @@ def test_graphs_without_links(spark):
 
     assert list(map(rows_of, results[:5])) == [[]] * 5
     assert list(map(rows_of, results[5:])) == [[(0, 1.0)], [(0, 0, 1)], [(0, None, 0)], [], [(0, 0, 0, None)]]
+
+
+def test_a_sweep_joins_whole_lists_of_links_and_cutting_them_changes_nothing(spark, found):
+    cut_up = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.graphsets.tileRows": "4"}
+    with settings(spark, cut_up), recorded_plans() as plans:
+        assert_rows(find_communities(edge_frame(spark, RING_OF_CLIQUES)), found["cliques"])
+    assert {plan.count("SortMergeJoin") for plan in plans if "restless" in plan} == {2}
