@@ -1,5 +1,6 @@
 """The shared ways of laying out work: snapshots, balanced joins, numbering and the search loop."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -128,3 +129,26 @@ def test_costly_plans_are_told_by_their_steps_not_their_text(spark):
     rows = spark.range(9).selectExpr("id AS Exchange", "explode(array(1, 2))")
     assert not is_costly(rows.union(rows).where("Exchange > 1"))
     assert all(map(is_costly, [rows.distinct(), rows.repartition(2), rows.join(rows, "Exchange").select("Exchange")]))
+
+
+def test_a_search_leaves_only_the_shuffle_files_of_its_links(spark):
+    files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        paths = (path for folder in files.localDirsString() for path in Path(folder).glob("*/shuffle_*.data"))
+        return {path.name.split("_")[1] for path in paths}
+
+    before = shuffles()
+    with backward_network(edge_frame(spark, random_edges(1))) as network:
+        network.advance(network.seed("0D AS distance", where="node = 0"), SHORTER, hops=6)
+        deadline = time.monotonic() + 10
+        while len(shuffles() - before) > 1 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert len(shuffles() - before) == 1
+
+
+def test_overlapping_snapshots_leave_the_session_as_it_was(spark):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with settings(spark, {key: "false"}):
+        concurrently(spark, *[lambda: snapshot(spark.range(9).distinct())] * 6)
+        assert spark.conf.get(key) == "false"
