@@ -7,13 +7,14 @@ from itertools import combinations, pairwise
 import pytest
 
 from graphsets.jobs.publish import publish_condensation
+from graphsets.operators import betweenness
 from graphsets.operators.betweenness import estimate_betweenness
 from graphsets.operators.cores import core_numbers
 from graphsets.plans.scratch import concurrently
 from graphsets.queries import structure as queries
 from graphsets.sources.tables import Table
 from tests import brute_force
-from tests.support import assert_rows, edge_frame, random_edges, rows_of, table_rows
+from tests.support import assert_rows, edge_frame, random_edges, rows_of, settings, table_rows
 
 ODD_EDGES = [(90, 90, 1.0), (91, None, 1.0), (None, 92, 1.0), (93, 94, None), (93, 94, None)]
 
@@ -143,3 +144,13 @@ def test_graphs_without_links(spark, tmp_path, nodes):
 def test_betweenness_needs_a_goal(spark):
     with pytest.raises(ValueError, match="positive"):
         estimate_betweenness(edge_frame(spark, UNEVEN_TIES), goals=0)
+
+
+def test_goals_take_turns_in_a_large_graph(spark, monkeypatch):
+    edges = [edge for leaf in range(1, 18) for edge in ((leaf, 0, 1.0), (0, leaf, 2.0))]
+    steps, turns = betweenness._steps, []
+    monkeypatch.setattr(betweenness, "_steps", lambda links, goals: turns.append(len(goals)) or steps(links, goals))
+    with settings(spark, {"spark.graphsets.placesAtOnce": "1"}):
+        estimates = estimate_betweenness(edge_frame(spark, edges), min_trips=18 * 18)
+    assert_rows(estimates, exact_betweenness(edges).items())
+    assert turns == [16, 2]
