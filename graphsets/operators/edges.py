@@ -6,6 +6,8 @@ task. Repeated rows, parallel edges and self-loops count unless a function says
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -205,11 +207,21 @@ def edge_quality(edges: DataFrame) -> DataFrame:
         "self_loops": "src = dst",
     }
     distinct_rows = edges.groupBy("edge_id", "src", "dst", "weight").agg(F.expr("count(*) AS copies"))
-    return distinct_rows.selectExpr(
-        *(f"nvl(sum(IF({condition}, copies, 0)), 0) AS {name}" for name, condition in faults.items()),
-        "nvl(sum(copies - 1), 0) AS repeated_rows",
-        "count(*) - count(DISTINCT edge_id) AS reused_ids",
-        f"count_if({HAS_ENDS}) - count(DISTINCT src, dst) AS parallel_edges",
+    # Several distinct counts in one aggregate would hold a copy of every row, with all counters, for each.
+    counts = (
+        distinct_rows.selectExpr(
+            *(f"sum(IF({condition}, copies, 0)) AS {name}" for name, condition in faults.items()),
+            "count(*) AS different",
+            f"count_if({HAS_ENDS}) AS with_ends",
+        ),
+        edges.select("edge_id").distinct().selectExpr("count(edge_id) AS ids"),
+        edges.where(HAS_ENDS).select("src", "dst").distinct().selectExpr("count(*) AS pairs"),
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts).selectExpr(
+        *(f"nvl(sum({name}), 0) AS {name}" for name in faults),
+        "nvl(sum(total_rows) - sum(different), 0) AS repeated_rows",
+        "nvl(sum(different) - sum(ids), 0) AS reused_ids",
+        "nvl(sum(with_ends) - sum(pairs), 0) AS parallel_edges",
     )
 
 

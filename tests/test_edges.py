@@ -107,3 +107,7 @@ def test_dominated_links_match_trying_every_detour(spark, either_size):
             expected.append((src, dst, weight, *min(detours)))
     assert expected
     assert_rows(dominated_links(edge_frame(spark, edges)), expected)
+
+
+def test_the_quality_counts_do_not_multiply_the_rows(spark):
+    assert "Expand" not in plan_of(operators.edge_quality(edge_frame(spark, DIRTY)))
