@@ -19,6 +19,7 @@ from graphsets.operators.sets import normalize_sets, postings, token_frequencies
 from graphsets.plans.joins import lookup, tiled_join
 from graphsets.plans.numbering import chunked_lists
 from graphsets.plans.scratch import snapshot
+from graphsets.plans.settings import tasks_for
 
 
 def prefix_tokens(sets: DataFrame, threshold: float, order: str = "token") -> DataFrame:
@@ -95,7 +96,10 @@ def prefix_join_cost(sets: DataFrame, threshold_pcts: Sequence[int]) -> DataFram
 
 def _ranked_postings(sets: DataFrame) -> DataFrame:
     """Postings with each token's place in its own set under both orders, from 1."""
-    return lookup(postings(sets), {"token": snapshot(token_frequencies(sets))}).selectExpr(
+    frequencies = snapshot(token_frequencies(sets), postings="nvl(sum(frequency), 0)")
+    tasks = tasks_for(sets.sparkSession, frequencies.metrics["postings"])
+    counted = lookup(postings(sets), {"token": frequencies}).repartition(tasks, "id")
+    return counted.selectExpr(
         "id",
         "size",
         "token",

@@ -9,7 +9,7 @@ import pytest
 
 from graphsets.operators import prefixes, scoring, sets
 from tests import brute_force
-from tests.support import assert_rows, frame, random_records, rows_of, set_frame
+from tests.support import assert_rows, frame, plan_of, random_records, rows_of, set_frame, settings
 
 PAIRS = "id_a BIGINT, id_b BIGINT"
 
@@ -99,3 +99,10 @@ def test_summaries_are_bounded_and_estimate_large_sets(spark):
     assert errors[int(0.98 * len(errors))] <= 0.1 and errors[-1] <= 0.25
     assert all(estimate == estimates[b, a] for (a, b), estimate in estimates.items())
     assert (estimates[0, 20], estimates[0, 21], estimates[21, 21]) == (1.0, 0.0, 0.0)
+
+
+@pytest.mark.parametrize("records", [100, 200])
+def test_the_tasks_that_rank_tokens_grow_with_the_postings(spark, records):
+    collection = set_frame(spark, {key: list(range(key, key + 10)) for key in range(records)})
+    with settings(spark, {"spark.graphsets.taskRows": "50"}):
+        assert f", {records // 5}), REPARTITION_BY_NUM" in plan_of(prefixes.prefix_join_cost(collection, [50]))
