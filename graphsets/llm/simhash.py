@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,16 @@ from graphsets.plans.scratch import Snapshot, snapshot
 from graphsets.plans.settings import TILE_ROWS, tasks_for
 
 _HASH_BITS, _BLOCKS_PER_HASH, _MOST_BLOCK_BITS = 63, 5, 13
+_BLOCK_STARTS = tuple(_HASH_BITS * number // _BLOCKS_PER_HASH for number in range(_BLOCKS_PER_HASH + 1))
 _NARROW_LANE, _WIDE_LANE = 3, 9
 _FEATURES_AT_ONCE = 2**_NARROW_LANE - 1
 _LANE_FEATURES = 2**_WIDE_LANE - 2 - _FEATURES_AT_ONCE
 _BLOCKS_PER_PASS = 10
 _SAMPLE_HITS = 50
+_ROW_BITS = 31
+_RUN_STEPS = (1, 4, 16, 128)
 
-# The lowest bits of a bucket hold the number of its first block.
+# The lowest bits of a bucket hold the number of its first block. A bucket that comes from a split is negative.
 _FIRST_BITS = 6
 _FIRST_BLOCK = f"int(bucket & {2**_FIRST_BITS - 1})"
 
@@ -160,37 +163,65 @@ def shared_buckets(rows: Snapshot, hashing: SimHashing) -> DataFrame:
 
 
 def _with_close_company(rows: DataFrame, hashing: SimHashing) -> DataFrame:
-    """The rows of bounded buckets that are close to another node's there.
+    """The rows of bounded buckets that may be neighbours of another node's there.
 
-    Buckets fill up as a table grows, until comparing their rows is most of the work. So each is
-    gathered into arrays, in which a pair is compared once, and mostly by half of its bits. Where a
-    bucket looks like a family, a row that is close to the first looks no further, and the others try all.
+    Buckets fill up as a table grows, so their rows are not all compared. A bucket is gathered into
+    arrays and sorted by each later block, which puts the rows that agree on it into one run. A row
+    tries one beside it, and the rest of its run only if that is not close.
     """
     fields = ["node", *hashing.columns]
 
-    def are_close(a: str, b: str) -> str:
-        differing = " + ".join(f"bit_count(all_{name}[{a}] ^ all_{name}[{b}])" for name in hashing.columns)
-        return f"({differing} <= {hashing.radius} AND all_node[{a}] <> all_node[{b}])"
+    def in_run(place: str) -> str:
+        return f"shiftright(coalesce(get(keys, {place}), -1L) ^ key, {_ROW_BITS}) = 0"
 
-    first, *further = hashing.columns[: (hashing.hashes + 1) // 2]
-    half = " + ".join([f"bit_count({first} ^ bits)", *(f"bit_count({n} ^ get(all_{n}, other))" for n in further)])
-    is_family = f"{are_close('0', 'size(all_node) - 1')} OR {are_close('0', 'shiftright(size(all_node), 1)')}"
-    tried = f"IF(is_family AND {are_close('at', '0')}, slice(all_{first}, 1, 1), all_{first})"
-    unpacked = [f"all_{name}[at] AS {name}" for name in fields]
+    def row_at(place: str) -> str:
+        return f"int(get(keys, {place}) & {2**_ROW_BITS - 1})"
+
+    def is_company(row: str) -> str:
+        differing = " + ".join(f"bit_count({name} ^ get(all_{name}, {row}))" for name in hashing.columns)
+        return f"({differing} <= {hashing.radius} AND node <> get(all_node, {row}))"
+
+    def run_limit(sign: str, end: str) -> str:
+        cases = (f"WHEN NOT {in_run(f'place {sign} {step}')} THEN place {sign} {step - 1}" for step in _RUN_STEPS)
+        return f"CASE {' '.join(cases)} ELSE {end} END"
+
+    run = f"sequence(greatest({run_limit('-', '0')}, 0), {run_limit('+', 'size(keys) - 1')})"
+    beside = f"IF({in_run('place - 1')}, place - 1, place + 1)"
+    has_more = f"IF({in_run('place - 1')}, {in_run('place - 2')} OR {in_run('place + 1')}, {in_run('place + 2')})"
+    buckets = rows.groupBy("bucket").agg(*(F.expr(f"collect_list({name}) AS all_{name}") for name in fields))
     return (
-        rows.groupBy("bucket")
-        .agg(*(F.expr(f"collect_list({name}) AS all_{name}") for name in fields))
-        .selectExpr("*", f"{is_family} AS is_family")
-        .selectExpr("*", "explode(sequence(0, size(all_node) - 1)) AS at")
-        .selectExpr("*", *unpacked)
-        .selectExpr("*", f"posexplode({tried}) AS (other, bits)")
-        .where(f"IF((other > at OR is_family) AND {half} <= {hashing.radius}, {are_close('at', 'other')}, false)")
-        .selectExpr("bucket", *(f"all_{name}" for name in fields), "explode(array(at, other)) AS at")
-        .selectExpr("bucket", *unpacked)
+        _sorted_by_later_blocks(buckets.where("size(all_node) > 1"), hashing)
+        # With a plain `posexplode`, Spark adds a filter for empty arrays that sorts each of them again.
+        .selectExpr("*", "posexplode_outer(keys) AS (place, key)")
+        .where(f"{in_run('place - 1')} OR {in_run('place + 1')}")
+        # The output of a generator is computed once, instead of being copied into later filters.
+        .selectExpr("*", f"inline(array(struct({row_at('place')} AS at, {row_at(beside)} AS beside)))")
+        .selectExpr("*", *(f"get(all_{name}, at) AS {name}" for name in fields))
+        .selectExpr("*", f"explode(IF({is_company('beside')}, array(-1), IF({has_more}, {run}, NULL))) AS other")
+        .where(f"IF(other < 0, true, {in_run('other')} AND {is_company(row_at('other'))})")
+        .select("bucket", *fields)
         .distinct()
     )
 
 
+def _sorted_by_later_blocks(buckets: DataFrame, hashing: SimHashing) -> DataFrame:
+    """Each gathered bucket once per later block, with sorted `keys` that hold a row's bits there above its number.
+
+    A bucket that need not agree on a further block, or was split by one already, comes once, with no such bits.
+    """
+    is_final = "bucket < 0" if hashing.agreeing > 1 else "true"
+    later = f"IF({is_final}, array(0), sequence({_FIRST_BLOCK} + 1, {hashing.blocks - 1}))"
+    masks = [2**stop - 2**start for start, stop in pairwise(_BLOCK_STARTS)]
+    lifted = [f"shiftleft(bits & {mask}L, {_HASH_BITS - mask.bit_length()})" for mask in masks]
+    cases = (
+        f"WHEN {block} THEN transform(all_{name}, (bits, number) -> {bits} | number)"
+        for block, (name, bits) in enumerate(product(hashing.columns, lifted))
+        if block
+    )
+    keys = f"sort_array(CASE block {' '.join(cases)} ELSE sequence(0L, size(all_node) - 1) END) AS keys"
+    return buckets.selectExpr("*", f"explode({later}) AS block").selectExpr(*buckets.columns, keys)
+
+
 def _lanes(width: int, value: int = 1) -> str:
     """SQL for a long that has `value` in each lane of `width` bits."""
     return f"{sum(value << shift for shift in range(0, _HASH_BITS, width))}L"
@@ -198,9 +229,8 @@ def _lanes(width: int, value: int = 1) -> str:
 
 def _bits(simhash: str, block: int | str) -> str:
     """SQL for the bits of one SimHash's block."""
-    starts = [_HASH_BITS * number // _BLOCKS_PER_HASH for number in range(_BLOCKS_PER_HASH + 1)]
-    masks = [2 ** (stop - start) - 1 for start, stop in pairwise(starts)]
-    return f"(shiftright({simhash}, get(array{tuple(starts)}, {block})) & get(array{tuple(masks)}, {block}))"
+    masks = [2 ** (stop - start) - 1 for start, stop in pairwise(_BLOCK_STARTS)]
+    return f"(shiftright({simhash}, get(array{_BLOCK_STARTS}, {block})) & get(array{tuple(masks)}, {block}))"
 
 
 def _block_bits(hashing: SimHashing) -> str:
@@ -225,6 +255,6 @@ def _first_buckets(rows: DataFrame, hashing: SimHashing) -> DataFrame:
 def _split(keyed: DataFrame, hashing: SimHashing, depth: int) -> DataFrame:
     """A row for each later block that can be the one to agree at this depth."""
     later = f"explode(sequence(previous + 1, {hashing.blocks - 1 - hashing.agreeing + depth})) AS block"
-    bucket = f"shiftleft(xxhash64(bucket, block, {_block_bits(hashing)}), {_FIRST_BITS}) | {_FIRST_BLOCK} AS bucket"
+    bucket = f"shiftleft(xxhash64(bucket, block, {_block_bits(hashing)}), {_FIRST_BITS}) | {_FIRST_BLOCK}"
     rows = keyed.withColumnRenamed("block", "previous").selectExpr("*", later)
-    return rows.selectExpr(bucket, "node", *hashing.columns, "block")
+    return rows.selectExpr(f"{bucket} | shiftleft(1L, 63) AS bucket", "node", *hashing.columns, "block")

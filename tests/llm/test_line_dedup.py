@@ -237,3 +237,15 @@ def test_rows_find_their_close_company_without_a_join_of_each_bucket_with_itself
     close = {(node,) for a, b in pairs if (values[a] ^ values[b]).bit_count() <= 47 for node in (a, b)}
     assert_rows(first_block.select("node"), close)
     assert not any("Join" in plan for plan in plans)
+
+
+def test_a_bucket_compares_only_rows_that_agree_on_a_further_block(spark):
+    rng, hashing = random.Random(3), SimHashing()
+    starts = [63 * (block // 5) + 63 * (block % 5) // 5 for block in range(hashing.blocks)]
+    values = [rng.getrandbits(227) << 25 for _ in range(300)]
+    # All agree on the first two blocks. The partners of rows 0 and 150 differ in every other, so they are far off.
+    values += [values[row] ^ sum(1 << start for start in starts[2:]) for row in (0, 150)]
+    values += [values[1] ^ sum(1 << start for start in starts[1:])]
+    rows = [(node, 50, *((value >> start) % 2**63 for start in range(0, 252, 63))) for node, value in enumerate(values)]
+    rows = snapshot(frame(spark, rows, ", ".join(f"{name} BIGINT" for name in ("node", "length", *hashing.columns))))
+    assert_rows(shared_buckets(rows, hashing).where("bucket % 64 = 0").select("node"), [(0,), (150,), (300,), (301,)])
