@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from graphsets.functions.literals import double
 from graphsets.plans.joins import lookup, tiled_join
 from graphsets.plans.numbering import first_code, unique_code
-from graphsets.plans.scratch import Snapshot, snapshot
-from graphsets.plans.settings import COMMON_TOKEN_SETS, TILE_ROWS
+from graphsets.plans.scratch import Snapshot, measure, small_tasks, snapshot
+from graphsets.plans.settings import COMMON_TOKEN_SETS, TILE_ROWS, broadcast_limit
 
 # Any order of tokens gives the same pairs, so bands of frequency do as well as exact ranks.
 _BANDS_PER_DOUBLING = 4
 
+# The share of all postings from which a second scan of them costs less than the shuffle that it spares.
+_LEAST_FREQUENT_SHARE = 0.25
+
 SLACK = 1 - 1e-9
 """Filters scale their bounds by this, so that floating-point error can only let more through."""
 
@@ -37,6 +40,30 @@ class Vocabulary:
     tokens: Snapshot
     is_common: str
 
+    def coded(self, postings: DataFrame) -> DataFrame:
+        """The postings of known tokens, with their `code`. Those of the most frequent tokens are not shuffled."""
+        codes = {"token": self.tokens.select("token", "code")}
+        if self._frequent is None:
+            return lookup(postings, codes)
+        frequent = {"token": self._frequent}
+        return lookup(postings, frequent).unionByName(lookup(lookup(postings, frequent, "left_anti"), codes))
+
+    @cached_property
+    def _frequent(self) -> Snapshot | None:
+        """As many of the most frequent tokens as can be broadcast, if that is not all and is worth it."""
+        limit = broadcast_limit(self.tokens.df.sparkSession)
+        if not 0 < limit < self.tokens.bytes:
+            return None
+        bands = self.tokens.df.groupBy(F.expr(f"{_band('frequency')} AS band"))
+        bands = bands.agg(F.expr("count(*) AS tokens"), F.expr("sum(frequency) AS postings")).collect()
+        room, chosen = self.tokens.rows * limit // self.tokens.bytes, []
+        for band in sorted(bands, reverse=True):
+            if (room := room - band.tokens) >= 0:
+                chosen.append(band)
+        if sum(band.postings for band in chosen) < _LEAST_FREQUENT_SHARE * sum(band.postings for band in bands):
+            return None
+        return measure(self.tokens.df.where(f"{_band('frequency')} >= {chosen[-1].band}").select("token", "code"))
+
 
 def hashed_code(frequency: str) -> str:
     """SQL for a code that depends only on a `token` and its frequency. Two of 2^55 tokens may share one."""
@@ -87,8 +114,17 @@ class Collection:
 
     @cached_property
     def members(self) -> Snapshot:
-        """`(id, member)`: each class with every one of its records."""
+        """`(id, member)`: each class with every one of its records.
+
+        Records find their class by a hash, so no set is shuffled. Each finds at least its own, and
+        only if one finds a second are the sets themselves compared.
+        """
+        digest = f"{_digest(self._content)} AS digest"
         records = self._records.df.withColumnRenamed("id", "member")
+        hashed = self.classes.keys("id", digest)
+        members = snapshot(lookup(records.selectExpr("member", digest), {"digest": hashed}).select("id", "member"))
+        if members.rows == self.record_count:
+            return members
         classes = self.classes.select("id", *self._content)
         return snapshot(lookup(records, {self._content: classes}).select("id", "member"))
 
@@ -98,6 +134,10 @@ class Collection:
         return expand_classes(rows, column, self.members, largest) if largest > 1 else rows
 
 
+def _digest(columns: tuple[str, ...]) -> str:
+    return f"xxhash64({', '.join(columns)})"
+
+
 def expand_classes(rows: DataFrame, column: str, members: Snapshot, largest: int) -> DataFrame:
     """`Collection.expand` for a table `(id, member)` whose classes have at most `largest` records."""
     members = members.select(f"id AS {column}", "member")
@@ -112,16 +152,16 @@ def encode(postings: DataFrame, vocabulary: Vocabulary, least_share: float = 0.0
 
     Sets smaller than `min_size` are left out, as are those with under `least_share` in the vocabulary.
     """
-    codes, table = F.expr("sort_array(collect_list(code)) AS codes"), {
-        "token": vocabulary.tokens.select("token", "code")
-    }
-    if "size" in postings.columns:
-        sets = lookup(postings, table).groupBy("id", "size").agg(codes)
-    else:
-        sets = lookup(postings, table, "left").repartition("id").groupBy("id").agg(F.expr("count(*) AS size"), codes)
-    return Collection(
-        sets.where(f"size >= {min_size} AND size(codes) >= greatest(size * {double(least_share * SLACK)}, 1)")
-    )
+    codes = F.expr("sort_array(collect_list(code)) AS codes")
+    with small_tasks(postings.sparkSession):
+        if "size" in postings.columns:
+            sets = vocabulary.coded(postings).groupBy("id", "size").agg(codes)
+        else:
+            coded = lookup(postings, {"token": vocabulary.tokens.select("token", "code")}, "left")
+            sets = coded.repartition("id").groupBy("id").agg(F.expr("count(*) AS size"), codes)
+        return Collection(
+            sets.where(f"size >= {min_size} AND size(codes) >= greatest(size * {double(least_share * SLACK)}, 1)")
+        )
 
 
 def encode_for_self_join(

@@ -27,14 +27,15 @@ from graphsets.sources import folders
 
 _TINY_BYTES = 1024 * 1024
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
+_SMALL_TASK_BYTES = 16 * 1024 * 1024
 _ROW_BY_ROW = frozenset({"Project", "Filter", "Generate", "Union", "Sample"})
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _APPLICATION_FOLDERS: dict[str, str] = {}
-_CLEANUP_LOCK = Lock()
-_CLEANUP_USERS: Counter[SparkSession] = Counter()
-_CLEANUP_RESETS: dict[SparkSession, ExitStack] = {}
+_HELD_LOCK = Lock()
+_HELD_USERS: Counter[tuple[SparkSession, str]] = Counter()
+_HELD_RESETS: dict[tuple[SparkSession, str], ExitStack] = {}
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,12 @@ class Snapshot:
         """Rename or drop columns; the measured size remains an upper bound."""
         return replace(self, df=self.df.selectExpr(*expressions))
 
+    def keys(self, *expressions: str) -> Snapshot:
+        """`select` for a few columns. If all are numbers, their size follows from the number of rows."""
+        df = self.df.selectExpr(*expressions)
+        are_numbers = all(isinstance(field.dataType, T.NumericType) for field in df.schema)
+        return replace(self, df=df, bytes=self.rows * (16 + 8 * len(df.columns)) if are_numbers else self.bytes)
+
     def where(self, condition: str) -> Snapshot:
         """Keep some rows; the measured size remains an upper bound."""
         return replace(self, df=self.df.where(condition))
@@ -71,7 +78,8 @@ def snapshot(df: DataFrame, reader: SparkSession | None = None, **metrics: str)
     observed = df.observe(observation, *_measures(df, metrics))
     with shuffles_released(df.sparkSession):
         # The columns are mostly ids, for which building a dictionary is wasted work.
-        observed.write.option("parquet.enable.dictionary", "false").parquet(path)
+        writer = observed.write.option("parquet.enable.dictionary", "false")
+        writer.option("parquet.block.size", _SMALL_TASK_BYTES).parquet(path)
     values = dict(observation.get)
     saved = (reader or df.sparkSession).read.schema(df.schema).parquet(path)
     return Snapshot(saved, values.pop("_rows"), values.pop("_bytes") or 0, values, path)
@@ -147,19 +155,37 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
     They would otherwise stay until a garbage collection, although a saved result no longer needs them.
     Blocks in several threads may overlap; the last one to end restores the session's setting.
     """
-    with _CLEANUP_LOCK:
-        if not _CLEANUP_USERS[spark]:
-            _CLEANUP_RESETS[spark] = ExitStack()
-            _CLEANUP_RESETS[spark].enter_context(configured(spark, _SHUFFLE_CLEANUP, "true"))
-        _CLEANUP_USERS[spark] += 1
+    with _held(spark, _SHUFFLE_CLEANUP, "true"):
+        yield
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Give each task of the queries inside less input, for rows that take far more room in memory than on disk."""
+    with (
+        _held(spark, "spark.sql.files.maxPartitionBytes", _SMALL_TASK_BYTES),
+        _held(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _SMALL_TASK_BYTES),
+    ):
+        yield
+
+
+@contextmanager
+def _held(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
+    """`configured` for blocks that may overlap: the first sets the value, and the last restores the old one."""
+    setting = spark, key
+    with _HELD_LOCK:
+        if not _HELD_USERS[setting]:
+            _HELD_RESETS[setting] = ExitStack()
+            _HELD_RESETS[setting].enter_context(configured(spark, key, value))
+        _HELD_USERS[setting] += 1
     try:
         yield
     finally:
-        with _CLEANUP_LOCK:
-            _CLEANUP_USERS[spark] -= 1
-            if not _CLEANUP_USERS[spark]:
-                del _CLEANUP_USERS[spark]
-                _CLEANUP_RESETS.pop(spark).close()
+        with _HELD_LOCK:
+            _HELD_USERS[setting] -= 1
+            if not _HELD_USERS[setting]:
+                del _HELD_USERS[setting]
+                _HELD_RESETS.pop(setting).close()
 
 
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Snapshot:

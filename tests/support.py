@@ -115,8 +115,8 @@ def recorded_plans() -> Iterator[list[str]]:
 
 
 @contextmanager
-def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the rows that its stages `shuffled` and `written` to files."""
+def work_done(spark: SparkSession, with_bytes: bool = False) -> Iterator[Counter]:
+    """After the block, the rows that its stages `shuffled` and `written` to files, and `shuffled_bytes` if asked."""
     context = spark.sparkContext._jsc.sc()
     first, work = context.dagScheduler().nextStageId(), Counter()
     yield work
@@ -125,6 +125,8 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         if context.statusTracker().getStageInfo(number).isDefined():
             stage = context.statusStore().lastStageAttempt(number)
             work.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+            if with_bytes:
+                work.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
 def recording(write: Callable) -> Callable:
