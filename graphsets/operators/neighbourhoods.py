@@ -8,11 +8,15 @@ about 4%, and the same graph always gives the same estimates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from graphsets.functions.literals import node_id
 from graphsets.functions.sketches import BitSketch
-from graphsets.operators.edges import reverse
-from graphsets.operators.reach import forward_network
-from graphsets.plans.network import OWN_LINK, Network, Rule
+from graphsets.operators.edges import best_connected, degrees, reverse
+from graphsets.operators.reach import forward_network, hops_from
+from graphsets.plans.joins import lookup
+from graphsets.plans.network import OWN_LINK, Network, Rule, keep_least, saved_state
+from graphsets.plans.scratch import Snapshot
 from graphsets.plans.settings import HOPS_PER_PASS
 
 
@@ -21,7 +25,7 @@ def approx_reach_counts(edges: DataFrame, nearby_hops: int = 3) -> DataFrame:
     with forward_network(reverse(edges)) as network:
         sketch, start = _own_sketches(network)
         nearby = network.advance(start, _union(sketch), nearby_hops)
-        everything = network.settle(nearby, _union(sketch))
+        everything = network.settle(_with_shared_reach(edges, network, nearby, sketch), _union(sketch))
     others = f"{sketch.estimate('bits')} - 1"
     return nearby.df.selectExpr("node", f"{others} AS nearby").join(
         everything.df.selectExpr("node", f"{others} AS reachable"), "node"
@@ -57,6 +61,33 @@ def _own_sketches(network: Network) -> tuple[BitSketch, DataFrame]:
     return sketch, placed.selectExpr("node", *sketch.of_position("position"), "1 AS bits", "active")
 
 
+def _with_shared_reach(edges: DataFrame, network: Network, state: Snapshot, sketch: BitSketch) -> Snapshot:
+    """Give all nodes that reach the best-connected one the sketch of everything that it reaches.
+
+    Two plain searches thus replace most hops with whole sketches. A node that holds no more than
+    this sketch can rest, since all its predecessors get the same.
+    """
+    if not state.metrics["active"]:
+        return state
+    (pivot,) = best_connected(degrees(edges), 1)
+    ahead = hops_from(edges, pivot).selectExpr(f"{sketch.position('node')} AS position")
+    shared = ahead.selectExpr(*sketch.of_position("position")).agg(*map(F.bit_or, sketch.words)).first()
+    start = network.seed("0 AS mark", where=f"node = {node_id(pivot)}")
+    behind = network.settle(start, keep_least("mark", step="0")).keys("node", "mark")
+    given = {word: f"IF(mark IS NULL, 0L, bigint('{bits}'))" for word, bits in zip(sketch.words, shared)}
+    has_more = " | ".join(f"({word} & ~{bits})" for word, bits in given.items())
+    return saved_state(
+        lookup(state, {"node": behind}, "left")
+        .selectExpr("node", *(f"{w} | {bits} AS {w}" for w, bits in given.items()), f"{has_more} AS more", "active")
+        .selectExpr(
+            "node",
+            *sketch.words,
+            f"{' + '.join(f'bit_count({word})' for word in sketch.words)} AS bits",
+            "active AND more <> 0 AS active",
+        )
+    )
+
+
 def _union(sketch: BitSketch) -> Rule:
     bits = " + ".join(f"bit_count(bit_or({word}))" for word in sketch.words)
     return Rule(

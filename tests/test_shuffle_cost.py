@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from graphsets.operators import encoding
+from graphsets.operators import encoding, neighbourhoods
 from graphsets.operators.sets import postings
 from graphsets.plans import scratch
+from graphsets.plans.network import Network
 from tests.support import assert_rows, frame, set_frame, settings, work_done
 
 
@@ -38,3 +39,22 @@ def test_records_find_their_class_without_moving_their_sets(spark, small_broadca
         members = collection.members
     assert_rows(members.df, [(key // 2 * 2, key) for key in range(400)])
     assert (work["shuffled_bytes"] > 100_000) == colliding
+
+
+def ring(spark, nodes=200, reach=20):
+    """Each node points at the next few."""
+    return spark.range(nodes).selectExpr("id AS src", f"explode(sequence(1, {reach})) AS step").selectExpr(
+        "src", f"(src + step) % {nodes} AS dst", "1D AS weight"
+    )
+
+
+def test_sketches_do_not_circle_in_the_largest_component(spark, monkeypatch):
+    advance, sketch_hops = Network.advance, []
+
+    def counting(network, state, rule, hops):
+        sketch_hops.append(hops * ("word0" in rule.offer))
+        return advance(network, state, rule, hops)
+
+    monkeypatch.setattr(Network, "advance", counting)
+    counts = {row.reachable for row in neighbourhoods.approx_reach_counts(ring(spark)).collect()}
+    assert len(counts) == 1 and 180 < min(counts) < 200 and sum(sketch_hops) == 3
