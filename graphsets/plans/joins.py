@@ -25,6 +25,10 @@ _SAMPLE_HITS = 50
 # So many ids are written into a filter, which lets a scan skip the pages that hold none of them.
 _MOST_LISTED_KEYS = 1_000
 
+# A filter of keys is a table of 64-bit words. With the most keys a word, it lets one stranger in six pass.
+_FILTER_ROW_BYTES = 32
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 16
+
 Expansion = Callable[[DataFrame], DataFrame]
 
 Reader = Callable[[str], DataFrame]
@@ -58,6 +62,9 @@ def lookup(
         wanted = table.df
         if measured and measured.bytes <= limit:
             wanted = wanted.join(F.broadcast(source.select(*keys)), keys, "left_semi")
+        if how == "left_semi":
+            # Unless they are saved, Spark moves the semi-join in front of the filter.
+            joined = reusable(_thinned(joined, keys, table))
         few_rows = measured and measured.rows <= hot_key_rows
         if few_rows or not (hot := _crowded_keys({"_left": source}, keys, hot_key_rows)).rows:
             joined = joined.join(wanted.hint("merge"), keys, how)
@@ -111,11 +118,30 @@ def _join_tiles(left: DataFrame, right: DataFrame, key: str, crowded: Snapshot)
 def fan_out(rows: Snapshot, table: DataFrame, key: str) -> DataFrame:
     """Inner join of a search frontier to a large table that has many rows per key.
 
-    A frontier that is small enough is broadcast, so the table is only scanned.
+    A frontier that is small enough is broadcast, so the table is only scanned. Otherwise little
+    more of the table is shuffled than has the frontier's keys.
     """
     if rows.bytes <= broadcast_limit(table.sparkSession):
         return table.join(F.broadcast(rows.df), key)
-    return tiled_join(table, rows.df, key)
+    return tiled_join(_thinned(table, [key], rows), rows.df, key)
+
+
+def _thinned(df: DataFrame, keys: list[str], wanted: Snapshot) -> DataFrame:
+    """All rows whose whole-number keys are among the `wanted`, and few others, without a shuffle of `df`.
+
+    This is a Bloom filter in which a key sets three bits of one word. It is broadcast, and where
+    even it would be too large for that, all rows stay.
+    """
+    words = min(broadcast_limit(df.sparkSession) // _FILTER_ROW_BYTES, wanted.rows // _KEYS_PER_WORD + 1)
+    kinds = {kind for side in (df, wanted.df) for _, kind in side.select(*keys).dtypes}
+    if wanted.rows >= words * _MOST_KEYS_PER_WORD or not kinds <= {"int", "bigint"}:
+        return df
+    hashed = f"xxhash64({', '.join(f'bigint({key})' for key in keys)})"
+    word = f"shiftrightunsigned({hashed}, 18) % {words} AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    marks = snapshot(wanted.df.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _marks")))
+    marked = df.selectExpr("*", word).join(F.broadcast(marks.df), "_word")
+    return marked.where(f"(({bits}) & ~_marks) = 0").drop("_word", "_marks")
 
 
 def _key_hash(keys: list[str]) -> str:

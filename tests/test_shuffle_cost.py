@@ -7,6 +7,7 @@ import pytest
 from graphsets.operators import encoding, neighbourhoods
 from graphsets.operators.sets import postings
 from graphsets.plans import scratch
+from graphsets.plans.joins import fan_out, lookup
 from graphsets.plans.network import Network
 from tests.support import assert_rows, frame, set_frame, settings, work_done
 
@@ -58,3 +59,13 @@ def test_sketches_do_not_circle_in_the_largest_component(spark, monkeypatch):
     monkeypatch.setattr(Network, "advance", counting)
     counts = {row.reachable for row in neighbourhoods.approx_reach_counts(ring(spark)).collect()}
     assert len(counts) == 1 and 180 < min(counts) < 200 and sum(sketch_hops) == 3
+
+
+@pytest.mark.parametrize("semi", [False, True])
+def test_many_probes_shuffle_only_their_part_of_a_table(spark, small_broadcasts, semi):
+    table = spark.range(-50_000, 50_000).selectExpr("nullif(id, 1) AS key", "id AS value")
+    probes = scratch.snapshot(spark.range(-500, 501).selectExpr("int(nullif(id, 500) * 100) AS key"))
+    with work_done(spark) as work:
+        found = (lookup(table, {"key": probes}, "left_semi") if semi else fan_out(probes, table, "key")).collect()
+    assert_rows(found, [(key, key) for key in range(-50_000, 50_000, 100)])
+    assert work["shuffled"] < 10_000
