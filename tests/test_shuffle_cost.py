@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from graphsets.operators import encoding, neighbourhoods
+from graphsets.operators import encoding, neighbourhoods, requests, routes
 from graphsets.operators.sets import postings
 from graphsets.plans import scratch
 from graphsets.plans.joins import fan_out, lookup
@@ -69,3 +69,15 @@ def test_many_probes_shuffle_only_their_part_of_a_table(spark, small_broadcasts,
         found = (lookup(table, {"key": probes}, "left_semi") if semi else fan_out(probes, table, "key")).collect()
     assert_rows(found, [(key, key) for key in range(-50_000, 50_000, 100)])
     assert work["shuffled"] < 10_000
+
+
+def test_only_requested_routes_are_unrolled(spark, small_broadcasts, monkeypatch):
+    tree = spark.range(1, 20_000).selectExpr("id AS src", "id DIV 10 AS dst", "1D AS weight")
+    trees = routes._search_trees(tree, [0])
+    monkeypatch.setattr(routes, "_search_trees", lambda *_: trees)
+    log = frame(spark, [(1, 12_345, 0), (2, 0, 0), (3, 77, 0), (4, -1, 0)], "request_id LONG, src LONG, dst LONG")
+    with work_done(spark) as work:
+        answers = requests.answer_requests(log, tree, [0]).collect()
+    found = [(1, "ok", 5.0, (12_345, 1234, 123, 12, 1, 0)), (2, "ok", 0.0, (0,)), (3, "ok", 2.0, (77, 7, 0))]
+    assert_rows(answers, [*found, (4, "no_route", None, None)])
+    assert work["shuffled"] + work["written"] < 1000
