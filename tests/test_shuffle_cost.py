@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from graphsets.operators import encoding, neighbourhoods, requests, routes
+from graphsets.operators import distances, encoding, neighbourhoods, requests, routes
 from graphsets.operators.sets import postings
 from graphsets.plans import scratch
 from graphsets.plans.joins import fan_out, lookup
@@ -81,3 +81,19 @@ def test_only_requested_routes_are_unrolled(spark, small_broadcasts, monkeypatch
     found = [(1, "ok", 5.0, (12_345, 1234, 123, 12, 1, 0)), (2, "ok", 0.0, (0,)), (3, "ok", 2.0, (77, 7, 0))]
     assert_rows(answers, [*found, (4, "no_route", None, None)])
     assert work["shuffled"] + work["written"] < 1000
+
+
+def broom(spark, bristles=5000, handle=5):
+    """Many nodes point at 0, and a chain of negative ids leads there too."""
+    nodes = spark.range(-handle, bristles + 1).where("id <> 0")
+    return nodes.selectExpr("id AS src", "IF(id < 0, id + 1, 0) AS dst", "1D AS weight")
+
+
+def test_a_wide_state_stays_in_place_once_few_nodes_are_active(spark, monkeypatch):
+    advance, passes = Network.advance, []
+    monkeypatch.setattr(Network, "advance", lambda *arguments: passes.append(1) or advance(*arguments))
+    with settings(spark, {"spark.graphsets.sparseHopNodes": "8000", "spark.graphsets.hopsPerPass": "2"}):
+        vectors = distances.distance_vectors(broom(spark), range(6))
+    expected = [(node, float(-node if node <= 0 else 1)) for node in range(-5, 5001)]
+    assert_rows(vectors.df.selectExpr("node", "distances[0]"), expected)
+    assert len(passes) == 1
