@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from graphsets.operators import distances, encoding, neighbourhoods, requests, routes
+from graphsets.operators import components, distances, encoding, neighbourhoods, requests, routes
 from graphsets.operators.sets import postings
 from graphsets.plans import scratch
 from graphsets.plans.joins import fan_out, lookup
@@ -97,3 +97,17 @@ def test_a_wide_state_stays_in_place_once_few_nodes_are_active(spark, monkeypatc
     expected = [(node, float(-node if node <= 0 else 1)) for node in range(-5, 5001)]
     assert_rows(vectors.df.selectExpr("node", "distances[0]"), expected)
     assert len(passes) == 1
+
+
+def test_labels_do_not_cross_the_largest_component(spark, monkeypatch):
+    reach_labels, labelled = components.reach_labels, []
+
+    def counting(links, labels):
+        labelled.append(links.count())
+        return reach_labels(links, labels)
+
+    monkeypatch.setattr(components, "reach_labels", counting)
+    others = frame(spark, [(0, -1, 1.0), (-1, -2, 1.0), (-2, -1, 1.0)], "src LONG, dst LONG, weight DOUBLE")
+    found = components.strong_components(ring(spark).union(others))
+    assert_rows(found, [(-1, -2, 2), (-2, -2, 2), *((node, 0, 200) for node in range(200))])
+    assert labelled == [2]
