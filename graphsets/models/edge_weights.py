@@ -19,11 +19,13 @@ from graphsets.functions.weights import HAS_ENDS, ROUTABLE_WEIGHT
 from graphsets.models.reports import write_report
 from graphsets.operators.edges import routable
 from graphsets.plans.joins import lookup
+from graphsets.plans.numbering import chunked_lists
 from graphsets.plans.scratch import Snapshot, snapshot
 from graphsets.sources import folders
 
 _PRIOR_EDGES = 1
 _OUTLIER_DEVIATIONS = 3.5
+_PARTNERS_PER_ROW = 100
 
 
 def fill_in_weights(edges: DataFrame, model_folder: str, hold_out_every: int = 5) -> DataFrame:
@@ -51,7 +53,8 @@ def train(edges: DataFrame, model_folder: str, tolerance: float = 1e-3) -> None:
     """Fit the model to the usable weights and store it.
 
     Every step lowers the squared error with its shrinkage penalty, and the fit ends with the first
-    step that takes off no more than the share `tolerance`.
+    step that takes off no more than the share `tolerance`. The weights are summed per node once, so a
+    step moves only effects and lists of ids.
     """
     known = routable(edges)
     known.selectExpr(
@@ -63,22 +66,30 @@ def train(edges: DataFrame, model_folder: str, tolerance: float = 1e-3) -> None:
     excess = f"least(log1p(weight) - {double(overall['level'])}, {double(_OUTLIER_DEVIATIONS * overall['spread'])})"
     targets = known.selectExpr("src", "dst", f"{excess} AS excess")
 
+    squares = targets.selectExpr("nvl(sum(excess * excess), 0D)").first()[0]
+    roles = {"dst": "src", "src": "dst"}
+    totals = {role: _totals(targets, role) for role in roles}
+    partners = {role: _partners(targets, role, other) for role, other in roles.items()}
+
     effects: dict[str, Snapshot] = {}
     loss = math.inf
-    for role, other in cycle([("dst", "src"), ("src", "dst")]):
+    for role, other in cycle(roles.items()):
+        parts = totals[role].df.selectExpr("*", "0D AS taken")
         if other in effects:
-            rest = lookup(targets, {other: effects[other]}).selectExpr(role, "excess - effect AS excess")
-        else:
-            rest = targets
-        sums = rest.groupBy(role).agg(
-            F.expr(f"sum(excess) / (count(*) + {_PRIOR_EDGES}) AS effect"),
-            F.expr(f"sum(excess * excess) - pow(sum(excess), 2) / (count(*) + {_PRIOR_EDGES}) AS loss"),
+            taken = lookup(partners[other], {other: effects[other]})
+            parts = parts.union(taken.selectExpr("explode(partners)", "0L", "0D", "effect"))
+        sums = parts.groupBy(role).agg(*(F.expr(f"sum({name}) AS {name}") for name in ("edges", "excess", "taken")))
+        # Both turn the sum of squares into the penalised error: one for the role just fitted, one for the other.
+        fitted = snapshot(
+            sums.selectExpr(role, "edges", "excess", f"(excess - taken) / (edges + {_PRIOR_EDGES}) AS effect"),
+            fitted=f"nvl(sum((edges + {_PRIOR_EDGES}) * effect * effect), 0)",
+            held=f"nvl(sum(2 * excess * effect - (edges + {_PRIOR_EDGES}) * effect * effect), 0)",
         )
-        fitted = snapshot(sums, loss="nvl(sum(loss), 0)", penalty=f"{_PRIOR_EDGES} * nvl(sum(effect * effect), 0)")
         if role in effects:
             effects[role].release()
-        effects[role] = fitted.select(role, "effect")
-        before, loss = loss, fitted.metrics["loss"] + (effects[other].metrics["penalty"] if other in effects else 0)
+        effects[role] = fitted.keys(role, "effect")
+        explained = fitted.metrics["fitted"] + (effects[other].metrics["held"] if other in effects else 0)
+        before, loss = loss, squares - explained
         if before - loss <= tolerance * abs(loss):
             break
 
@@ -101,5 +112,15 @@ def predict(edges: DataFrame, model_folder: str) -> DataFrame:
     )
 
 
+def _totals(targets: DataFrame, role: str) -> Snapshot:
+    return snapshot(targets.groupBy(role).agg(F.expr("count(*) AS edges"), F.expr("sum(excess) AS excess")))
+
+
+def _partners(targets: DataFrame, role: str, other: str) -> Snapshot:
+    """`(<role>, partners)`: the other end of each of a node's edges, in several rows for a hub."""
+    lists = chunked_lists(targets.select(role, other), role, _PARTNERS_PER_ROW)
+    return snapshot(lists.selectExpr(role, f"entries.{other} AS partners"))
+
+
 def _overall(edges: DataFrame, model_folder: str) -> dict[str, float]:
     return edges.sparkSession.read.parquet(folders.child(model_folder, "overall")).first().asDict()

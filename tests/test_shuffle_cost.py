@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from graphsets.models import edge_weights
 from graphsets.operators import components, distances, encoding, neighbourhoods, requests, routes
 from graphsets.operators.sets import postings
 from graphsets.plans import scratch
@@ -111,3 +112,16 @@ def test_labels_do_not_cross_the_largest_component(spark, monkeypatch):
     found = components.strong_components(ring(spark).union(others))
     assert_rows(found, [(-1, -2, 2), (-2, -2, 2), *((node, 0, 200) for node in range(200))])
     assert labelled == [2]
+
+
+def test_fitting_weights_does_not_shuffle_every_edge_in_every_step(spark, tmp_path):
+    edges = ring(spark, nodes=400, reach=80).selectExpr("src", "dst", "expm1(src % 7 / 5 + dst DIV 100) AS weight")
+
+    def shuffled(name, tolerance):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), work_done(spark) as work:
+            edge_weights.train(edges, str(tmp_path / name), tolerance)
+        return work["shuffled"]
+
+    assert 0 < shuffled("fitted", 0.02) - shuffled("two_steps", 1e9) < 16_000
+    predicted = edge_weights.predict(edges, str(tmp_path / "fitted"))
+    assert predicted.selectExpr("avg(abs(log1p(weight) - log1p(predicted_weight)))").first()[0] < 0.05
