@@ -125,3 +125,17 @@ def test_fitting_weights_does_not_shuffle_every_edge_in_every_step(spark, tmp_pa
     assert 0 < shuffled("fitted", 0.02) - shuffled("two_steps", 1e9) < 16_000
     predicted = edge_weights.predict(edges, str(tmp_path / "fitted"))
     assert predicted.selectExpr("avg(abs(log1p(weight) - log1p(predicted_weight)))").first()[0] < 0.05
+
+
+def test_weak_components_add_tasks_as_edges_grow(spark, monkeypatch):
+    advance, tasks = Network.advance, []
+
+    def counting(*arguments):
+        state = advance(*arguments)
+        tasks.append(len(state.df.inputFiles()))
+        return state
+
+    monkeypatch.setattr(Network, "advance", counting)
+    with settings(spark, {"spark.graphsets.taskRows": "400"}):
+        assert_rows(components.weak_components(ring(spark)), [(node, 0, 200) for node in range(200)])
+    assert tasks[0] >= 10 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
