@@ -59,7 +59,7 @@ class ResumableRoutes:
             else:
                 state = network.seed("0D AS distance", "0D AS tolled", where=f"node = {node_id(self._target)}")
             for _ in islice(count(), max_hops):
-                before, state = state, network.advance(state, rule, hops=1)
+                before, state = state, network.step(state, rule)
                 self.state.replace(state.df)
                 if isinstance(before, Snapshot):
                     before.release()

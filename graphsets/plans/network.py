@@ -126,6 +126,12 @@ class Network:
         """Take exactly `hops` hops and return the `saved_state`. Pass it back in to go on from there."""
         return self._layout.advance(state, rule, hops)
 
+    def step(self, state: DataFrame | Snapshot, rule: Rule) -> Snapshot:
+        """`advance` by one hop, which is a sparse one if that pays."""
+        if isinstance(state, Snapshot) and self._is_sparse(state.metrics["active"], state):
+            return self._advance_sparsely(state, rule, most_hops=1)[0]
+        return self.advance(state, rule, hops=1)
+
     def settle(self, state: DataFrame | Snapshot, rule: Rule, max_hops: int | None = None) -> Snapshot:
         """Hop until no value changes. Raise rather than return unfinished values at `max_hops`."""
         hops_left = math.inf if max_hops is None else max_hops

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from graphsets.jobs.resumable import ResumableRoutes
 from graphsets.models import edge_weights
 from graphsets.operators import components, distances, encoding, neighbourhoods, requests, routes
 from graphsets.operators.sets import postings
@@ -139,3 +140,12 @@ def test_weak_components_add_tasks_as_edges_grow(spark, monkeypatch):
     with settings(spark, {"spark.graphsets.taskRows": "400"}):
         assert_rows(components.weak_components(ring(spark)), [(node, 0, 200) for node in range(200)])
     assert tasks[0] >= 10 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_late_hops_of_a_resumable_search_leave_the_state_in_place(spark, tmp_path):
+    job = ResumableRoutes(spark, str(tmp_path / "state"), str(tmp_path / "routes"), target=0)
+    with settings(spark, {"spark.graphsets.sparseHopNodes": "1000"}), work_done(spark) as work:
+        assert not job.run(broom(spark, handle=9), max_hops=6)
+    expected = [(node, float(-node if node <= 0 else 1)) for node in range(-6, 5001)]
+    assert_rows(job.state.read().select("node", "distance"), expected)
+    assert work["shuffled"] < 45_000
