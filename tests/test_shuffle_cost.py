@@ -1,12 +1,14 @@
 """How much the operators move once their tables are too large to be broadcast."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from graphsets.jobs.resumable import ResumableRoutes
 from graphsets.models import edge_weights
-from graphsets.operators import components, distances, encoding, neighbourhoods, requests, routes
+from graphsets.operators import components, distances, encoding, neighbourhoods, requests, routes, similarity
+from graphsets.operators.blocking import Blocking
 from graphsets.operators.sets import postings
 from graphsets.plans import scratch
 from graphsets.plans.joins import fan_out, lookup
@@ -149,3 +151,19 @@ def test_late_hops_of_a_resumable_search_leave_the_state_in_place(spark, tmp_pat
     expected = [(node, float(-node if node <= 0 else 1)) for node in range(-6, 5001)]
     assert_rows(job.state.read().select("node", "distance"), expected)
     assert work["shuffled"] < 45_000
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_long_sets_that_meet_by_chance_are_not_scored(spark, threshold):
+    rng = random.Random(1)
+    records = {key: rng.sample(range(6000), rng.randint(150, 220)) for key in range(150)}
+    # These lie just on the threshold and lack the rarest tokens, so they meet their partners as seldom as can be.
+    records |= {key: list(range(10_000 + key, 10_400)) for key in range(200, 310, 5)}
+    vocabulary, collection = encoding.encode_for_self_join(postings(set_frame(spark, records)), threshold)
+    blocking = Blocking.within_one_collection(vocabulary.is_common, threshold)
+    assert similarity.self_candidates(collection.classes, blocking).count() < 1000
+
+    sets = {key: set(tokens) for key, tokens in records.items()}
+    scores = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    found = similarity.similarity_join(set_frame(spark, records), threshold)
+    assert_rows(found, [row for row in scores if row[2] >= threshold])
