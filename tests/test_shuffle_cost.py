@@ -9,6 +9,7 @@ from graphsets.jobs.resumable import ResumableRoutes
 from graphsets.models import edge_weights
 from graphsets.operators import components, distances, encoding, neighbourhoods, requests, routes, similarity
 from graphsets.operators.blocking import Blocking
+from graphsets.operators.set_index import SetIndex
 from graphsets.operators.sets import postings
 from graphsets.plans import scratch
 from graphsets.plans.joins import fan_out, lookup
@@ -167,3 +168,15 @@ def test_long_sets_that_meet_by_chance_are_not_scored(spark, threshold):
     scores = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
     found = similarity.similarity_join(set_frame(spark, records), threshold)
     assert_rows(found, [row for row in scores if row[2] >= threshold])
+
+
+def test_a_large_batch_is_matched_without_shuffling_the_stored_keys(spark, request, tmp_path):
+    stored = spark.range(5000).selectExpr("id", "sequence(20 * id, 20 * id + 19) AS tokens")
+    SetIndex.build(stored, 0.5).save(str(tmp_path))
+    index = SetIndex.load(spark, str(tmp_path))
+    batch = stored.where("id < 12").selectExpr("id", "tokens", "-1L AS own_id")
+    request.getfixturevalue("small_broadcasts")
+    with work_done(spark) as work:
+        assert_rows(index.best_matches(batch), [(key, 1, key, 1.0) for key in range(12)])
+    # The vocabulary has 100,000 rows, and the index 55,000 keys.
+    assert work["shuffled"] < 120_000
