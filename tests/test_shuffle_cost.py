@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from graphsets.jobs.publish import publish_condensation
 from graphsets.jobs.resumable import ResumableRoutes
 from graphsets.models import edge_weights
 from graphsets.operators import components, distances, encoding, neighbourhoods, requests, routes, similarity
@@ -180,3 +181,10 @@ def test_a_large_batch_is_matched_without_shuffling_the_stored_keys(spark, reque
         assert_rows(index.best_matches(batch), [(key, 1, key, 1.0) for key in range(12)])
     # The vocabulary has 100,000 rows, and the index 55,000 keys.
     assert work["shuffled"] < 120_000
+
+
+def test_one_cycle_with_a_fringe_is_layered_without_labels(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(components, "reach_labels", lambda *_: pytest.fail("labels were spread"))
+    fringe = frame(spark, [(-1, 0, 1.0), (5, -2, 1.0)], "src LONG, dst LONG, weight DOUBLE")
+    layers = publish_condensation(ring(spark).union(fringe), str(tmp_path / "layers")).read()
+    assert_rows(layers, [(-1, 1, 0, 1, 0), (0, 200, 1, 1, 1), (-2, 1, 1, 0, 2)])
