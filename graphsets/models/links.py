@@ -9,27 +9,43 @@ Three kinds of rule are learned from the links, each with the rate at which it h
 A pair scores as the strongest rule that applies to it. That makes the best suggestions exact
 without listing all two-step routes, which would be quadratic at hubs: of a node's rules in order
 of strength, a source can only need as many as it wants suggestions, plus those it already follows.
+
+An ordinary node's links fit in one row, and its successors travel once, as a list, to the nodes
+that link to it. Those lists serve both to learn the rules and to apply them. Only the links of hubs
+are handled one by one. Hubs are found from a sample, which decides how a link travels, not whether.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.functions.literals import double
 from graphsets.models.reports import write_report
 from graphsets.operators.detours import detours
-from graphsets.operators.edges import degrees
+from graphsets.operators.edges import with_end_values
 from graphsets.plans.joins import lookup
+from graphsets.plans.network import fixed_plan_session, in_session
 from graphsets.plans.numbering import first_rows, with_offset
-from graphsets.plans.scratch import Snapshot, keep_only_result, snapshot
-from graphsets.plans.settings import parallelism
+from graphsets.plans.scratch import Snapshot, keep_only_result, measure, reusable, small_tasks, snapshot
+from graphsets.plans.settings import TILE_ROWS, tasks_for
 from graphsets.sources import folders
 
 # An overlap rule starts out as if it had held this often in this many trials.
 _PRIOR_HITS = 0.3
 _PRIOR_TRIALS = 10
 
+# A node with more links than this is a hub, and shows more than so many times in the sample.
+_HUB_LINKS, _HUB_SAMPLE_HITS = 128, 12
+
+_RULES_PER_BLOCK = 16
+
+# The score that marks a link which exists already.
+_KNOWN = "double('inf')"
+
 
 def predict_links(edges: DataFrame, model_folder: str, count: int = 10, hold_out_every: int = 10) -> DataFrame:
     """`suggest_links` for a graph from which some links are held out, with a report on finding them.
@@ -39,65 +55,187 @@ def predict_links(edges: DataFrame, model_folder: str, count: int = 10, hold_out
     folders.require_absent(edges.sparkSession, model_folder)
     held_out = F.expr(f"min(edge_id) % {hold_out_every} = 0 AS held_out")
     links = snapshot(edges.where("src <> dst").groupBy("src", "dst").agg(held_out)).df
-    suggestions = keep_only_result(edges.sparkSession, lambda: suggest_links(links.where("NOT held_out"), count)).df
-    checked = links.where("held_out").join(suggestions, ["src", "dst"], "left")
-    write_report(checked.selectExpr("count(*) AS held_out_links", "count(score) AS found_links"), model_folder)
+    suggestions = suggest_links(links.where("NOT held_out"), count)
+    hidden = snapshot(links.where("held_out").select("src", "dst"))
+    found = lookup(suggestions.select("src", "dst"), {("src", "dst"): hidden}, "left_semi")
+    write_report(found.selectExpr(f"{hidden.rows}L AS held_out_links", "count(*) AS found_links"), model_folder)
     return suggestions
 
 
 def suggest_links(edges: DataFrame, count: int = 10) -> DataFrame:
     """`(src, dst, score)`: each node's `count` best-scoring links that the graph lacks."""
-    links = snapshot(edges.where("src <> dst").selectExpr("src", "dst", "1D AS weight").distinct())
-    nodes = snapshot(degrees(links.df), linked_to="count_if(in_degree > 0)")
-    offers = _by_overlap(links, nodes, count).union(_by_return(links)).union(_by_popularity(nodes, count))
-    missing = (
-        offers.where("src <> dst")
-        .groupBy("src", "dst")
-        .agg(F.expr("max(score) AS score"))
-        .join(links.df, ["src", "dst"], "left_anti")
-    )
-    return first_rows(missing, "src", "score DESC, dst", count).drop("place")
+    spark = edges.sparkSession
 
+    def suggest() -> DataFrame:
+        graph = _Graph(edges)
+        cleanup.callback(graph.onward.persist().unpersist)
+        return _best(graph, _by_overlap(graph, count) + _by_return(graph, count) + _by_popularity(graph, count), count)
+
+    with small_tasks(spark), ExitStack() as cleanup:
+        return keep_only_result(spark, suggest).df
+
+
+class _Graph:
+    """The distinct links between different nodes.
+
+    `lists` has each ordinary node with its `outs`, the `hub_outs` among them, and its `plain_ins` and
+    `hub_ins`. `from_hubs` and `into_hubs` have single links. `onward` has, partitioned by each
+    ordinary `src`, the `outs` of every ordinary `via` that it links to, and its own as `via = src`.
+    """
 
-def _by_overlap(links: Snapshot, nodes: Snapshot, count: int) -> DataFrame:
+    def __init__(self, edges: DataFrame):
+        spark, links = edges.sparkSession, measure(reusable(edges.where("src <> dst").select("src", "dst")))
+        self.tasks = tasks_for(spark, 2 * links.rows)
+        marked = with_end_values(links.df, _hubs(links.df), "hub", how="left").fillna(False)
+        self.from_hubs = snapshot(marked.where("src_hub").select("src", "dst").distinct())
+        self.into_hubs = snapshot(marked.where("dst_hub").select("src", "dst", "src_hub").distinct())
+        ends = "stack(2, src, src_hub, dst, dst_hub, true, dst, dst_hub, src, src_hub, false)"
+        kinds = {
+            "outs": "leaves",
+            "hub_outs": "leaves AND other_hub",
+            "plain_ins": "NOT leaves AND NOT other_hub",
+            "hub_ins": "NOT leaves AND other_hub",
+        }
+        self.lists = snapshot(
+            marked.selectExpr(f"{ends} AS (node, hub, other, other_hub, leaves)")
+            .where("NOT hub")
+            .repartition(self.tasks, "node")
+            .groupBy("node")
+            .agg(*(F.expr(f"collect_set(IF({kind}, other, NULL)) AS {name}") for name, kind in kinds.items()))
+            .selectExpr("*", "bigint(size(plain_ins) + size(hub_ins)) AS in_degree"),
+            links="nvl(sum(size(outs)), 0)",
+            answered="nvl(sum(size(array_intersect(outs, plain_ins || hub_ins))), 0)",
+        )
+        hub_ends = self.into_hubs.df.selectExpr("dst AS node", "true AS enters").union(
+            self.from_hubs.df.selectExpr("src", "false")
+        )
+        degrees = F.expr("count_if(enters) AS in_degree"), F.expr("count_if(NOT enters) AS out_degree")
+        self.hubs = snapshot(hub_ends.groupBy("node").agg(*degrees))
+        sent = self.lists.df.where("size(outs) > 0").selectExpr(
+            "explode(array_append(plain_ins, node)) AS src", "node AS via", "in_degree", "outs"
+        )
+        self.onward = in_session(fixed_plan_session(spark, self.tasks), sent).repartition(self.tasks, "src")
+
+
+def _hubs(links: DataFrame) -> Snapshot:
+    most_links = min(_HUB_LINKS, 2 * TILE_ROWS(links.sparkSession))
+    fraction = min(1.0, _HUB_SAMPLE_HITS / most_links)
+    counts = links.sample(fraction, seed=1).selectExpr("explode(array(src, dst)) AS node").groupBy("node").count()
+    return snapshot(counts.where(f"count > {fraction * most_links}").selectExpr("node", "true AS hub"))
+
+
+def _best(graph: _Graph, offered: list[DataFrame], count: int) -> DataFrame:
+    """Choose among the tables `(src, src_hub, offers)` and the routes in `onward`, which does not move again."""
+
+    def best(offers: DataFrame) -> DataFrame:
+        scores = offers.where("src <> dst").groupBy("src", "dst").agg(F.expr("max(score) AS score"))
+        return first_rows(scores.where(f"score < {_KNOWN}"), "src", "score DESC, dst", count).drop("place")
+
+    rows = reduce(DataFrame.unionByName, offered)
+    unconfirmed = f"IF(via = src, {_KNOWN}, {_rate('0')}) AS score"
+    in_place = graph.onward.selectExpr("src", "explode(outs) AS dst", unconfirmed)
+    arriving = rows.where("NOT src_hub").repartition(graph.tasks, "src").selectExpr("src", "inline(offers)")
+    at_hubs = rows.where("src_hub").selectExpr("src", "inline(offers)")
+    for_hubs = snapshot(best(at_hubs.union(graph.from_hubs.df.selectExpr("src", "dst", _KNOWN))))
+    return best(in_place.union(arriving)).union(for_hubs.df)
+
+
+def _rate(hits: str) -> str:
+    return f"({hits} + {double(_PRIOR_HITS)}) / (in_degree + {_PRIOR_TRIALS})"
+
+
+def _offers(items: str, dst: str, score: str) -> str:
+    """SQL for an offer for each `item` of an array."""
+    return f"transform({items}, item -> struct({dst} AS dst, {score} AS score)) AS offers"
+
+
+def _by_overlap(graph: _Graph, count: int) -> list[DataFrame]:
     """A detour confirms the rule of its second leg, and shows that its first leg already follows it."""
-    legs = "array(struct(via AS src, dst, 1 AS hits, 0 AS followed), struct(src, via AS dst, 0 AS hits, 1 AS followed))"
-    tallies = snapshot(
-        links.df.selectExpr("src", "dst", "0 AS hits", "0 AS followed")
-        .union(detours(links).selectExpr(f"inline({legs})"))
-        .groupBy("src", "dst")
-        .agg(F.expr("sum(hits) AS hits"), F.expr("sum(followed) AS followed"))
+    return [*_through_ordinary_nodes(graph), _through_hubs(graph, count)]
+
+
+def _through_ordinary_nodes(graph: _Graph) -> list[DataFrame]:
+    """Their confirmed rules for all who link to them, and all their rules for the hubs that do."""
+    own = graph.onward.where("via = src").selectExpr("src", "outs AS own")
+    met = graph.onward.where("via <> src").join(own.hint("merge"), "src")
+    routes = graph.lists.df.selectExpr("explode(hub_ins) AS src", "node AS via", "in_degree", "outs")
+    tries = routes.selectExpr("src", "via", "explode(outs) AS dst")
+    confirmed = snapshot(
+        met.selectExpr("via", "explode(array_intersect(own, outs)) AS dst")
+        .union(lookup(tries, {("src", "dst"): graph.from_hubs}, "left_semi").select("via", "dst"))
+        .repartition(graph.tasks, "via")
+        .groupBy("via", "dst")
+        .agg(F.expr("count(*) AS hits"))
+        .groupBy("via")
+        .agg(F.expr("collect_list(struct(dst, hits)) AS rules")),
+        graph.lists.df.sparkSession,
+    )
+    senders = graph.lists.select("node AS via", "in_degree", "plain_ins", "hub_ins")
+    strong = (
+        lookup(senders, {"via": confirmed})
+        .selectExpr("plain_ins", "hub_ins", _offers("rules", "item.dst", _rate("item.hits")))
+        .selectExpr("posexplode(hub_ins || plain_ins) AS (place, src)", "size(hub_ins) AS hubs", "offers")
+        .selectExpr("src", "place < hubs AS src_hub", "offers")
+    )
+    return [strong, routes.selectExpr("src", "true AS src_hub", _offers("outs", "item", _rate("0")))]
+
+
+def _through_hubs(graph: _Graph, count: int) -> DataFrame:
+    """As many of a hub's strongest rules as each node that links to it can need."""
+    second_legs = graph.from_hubs.select("src AS via", "dst")
+    tries = graph.lists.df.selectExpr("node AS src", "explode(hub_outs) AS via", "outs")
+    found = snapshot(
+        lookup(tries.selectExpr("src", "via", "explode(outs) AS dst"), {("via", "dst"): second_legs}, "left_semi")
+        .select("src", "via", "dst")
+        .union(detours(graph.from_hubs.keys("src", "dst", "1D AS weight")).select("src", "via", "dst"))
     ).df
-    unranked = tallies.selectExpr("src AS via", "dst", "-hits AS rank")
-    ranked = with_offset(unranked, order=["rank", "dst"], within=["via"])
-    rules = snapshot(ranked.selectExpr("via", "offset", "dst", "-rank AS hits"))
-    first_legs = lookup(
-        tallies.selectExpr("src", "dst AS via", "followed"),
-        {"via": nodes.where("out_degree > 0").select("node AS via", "in_degree", "out_degree")},
+    unranked = (
+        second_legs.df.selectExpr("via", "dst", "0 AS hits")
+        .union(found.selectExpr("via", "dst", "1"))
+        .groupBy("via", "dst")
+        .agg(F.expr("-sum(hits) AS rank"))
+    )
+    rules = _in_blocks(with_offset(snapshot(unranked).df, order=["rank", "dst"], within=["via"]), "via")
+    first_legs = (
+        graph.into_hubs.df.selectExpr("src", "dst AS via", "src_hub", "0 AS followed")
+        .union(found.selectExpr("src", "via", "false", "1"))
+        .groupBy("src", "via")
+        .agg(F.expr("max(src_hub) AS src_hub"), F.expr(f"{count} + sum(followed) AS last"))
     )
-    wanted = _offsets_to(first_legs, f"least({count} + followed, out_degree - 1)")
-    rate = f"(hits + {double(_PRIOR_HITS)}) / (in_degree + {_PRIOR_TRIALS})"
-    return lookup(wanted, {("via", "offset"): rules}).selectExpr("src", "dst", f"{rate} AS score")
+    rated = lookup(rules, {"via": graph.hubs.select("node AS via", "in_degree")})
+    blocks = snapshot(rated.selectExpr("via", "block", _offers("rules", "item.dst", _rate("-item.rank"))))
+    return lookup(_blocks_wanted(first_legs), {("via", "block"): blocks}).select("src", "src_hub", "offers")
 
 
-def _by_return(links: Snapshot) -> DataFrame:
-    back = links.df.selectExpr("dst AS src", "src AS dst")
-    answered = links.df.join(back, ["src", "dst"], "left_semi").count()
-    return back.selectExpr("*", f"{double(answered / max(links.rows, 1))} AS score")
+def _by_return(graph: _Graph, count: int) -> list[DataFrame]:
+    back = graph.into_hubs.select("dst AS src", "src AS dst")
+    answered = graph.lists.metrics["answered"] + lookup(back, {("src", "dst"): graph.from_hubs}, "left_semi").count()
+    score = double(answered / max(graph.lists.metrics["links"] + graph.from_hubs.rows, 1))
+    unanswered = f"slice(sort_array(array_except(plain_ins || hub_ins, outs)), 1, {max(count, 0)})"
+    return [
+        graph.lists.df.selectExpr("node AS src", "false AS src_hub", _offers(unanswered, "item", score)),
+        back.df.selectExpr("src", "true AS src_hub", f"array(struct(dst, {score} AS score)) AS offers"),
+    ]
 
 
-def _by_popularity(nodes: Snapshot, count: int) -> DataFrame:
+def _by_popularity(graph: _Graph, count: int) -> list[DataFrame]:
+    ordinary = graph.lists.df.selectExpr("node", "in_degree", "size(outs)", "false")
+    nodes = measure(graph.hubs.df.selectExpr("*", "true AS src_hub").union(ordinary), most="nvl(max(out_degree), 0)")
     popular = nodes.df.where("in_degree > 0").selectExpr("node AS dst", "-in_degree AS rank")
-    rules = snapshot(with_offset(popular, order=["rank", "dst"]))
-    sources = nodes.df.selectExpr("node AS src", "out_degree")
-    wanted = _offsets_to(sources, f"least({count} + out_degree, {nodes.metrics['linked_to']} - 1)")
-    return lookup(wanted, {"offset": rules}).selectExpr("src", "dst", f"-rank / {max(nodes.rows, 1)} AS score")
-
-
-def _offsets_to(rows: DataFrame, last: str, block: int = 10_000) -> DataFrame:
-    """Repeat each row for every `offset` from 0 to `last`. A hub's offsets are shared out in blocks."""
-    return (
-        rows.selectExpr("*", f"{last} AS last", f"explode(sequence(0L, {last}, {block}L)) AS start")
-        .repartition(parallelism(rows.sparkSession), *rows.columns, "start")
-        .selectExpr(*rows.columns, f"explode(sequence(start, least(start + {block - 1}, last))) AS offset")
-    )
+    rules = _in_blocks(with_offset(popular, order=["rank", "dst"]).where(f"offset <= {count + nodes.metrics['most']}"))
+    blocks = snapshot(rules.selectExpr("block", _offers("rules", "item.dst", f"-item.rank / {max(nodes.rows, 1)}")))
+    wanted = _blocks_wanted(nodes.df.selectExpr("node AS src", "src_hub", f"{count} + out_degree AS last"))
+    return [lookup(wanted, {"block": blocks}).select("src", "src_hub", "offers")]
+
+
+def _in_blocks(ranked: DataFrame, *within: str) -> DataFrame:
+    """Gather the `rules` with consecutive offsets into a numbered `block`."""
+    blocks = ranked.groupBy(*within, F.expr(f"offset DIV {_RULES_PER_BLOCK} AS block"))
+    return blocks.agg(F.expr("collect_list(struct(dst, rank)) AS rules"))
+
+
+def _blocks_wanted(rows: DataFrame, stride: int = 10_000) -> DataFrame:
+    """Repeat each row for every `block` up to that of its `last` offset, in two steps so that no array grows long."""
+    last = f"greatest(last, 0) DIV {_RULES_PER_BLOCK}"
+    starts = rows.selectExpr("*", f"explode(sequence(0L, {last}, {stride}L)) AS start")
+    return starts.selectExpr(*rows.columns, f"explode(sequence(start, least(start + {stride - 1}, {last}))) AS block")

@@ -203,7 +203,7 @@ class _Layout:
         self.node_count = self._nodes.rows
         rows = self._nodes.metrics["total"] + self.node_count
         tasks = _task_count(self._spark, rows, task_links)
-        self._session = _fixed_plan_session(self._spark, tasks)
+        self._session = fixed_plan_session(self._spark, tasks)
         self._hubs = self._find_hubs(most_links=max(HOT_KEY_ROWS(self._spark), rows // tasks))
         self.links = self._lay_out(links, tasks)
         self.links.createOrReplaceTempView("links")
@@ -265,6 +265,12 @@ class _Layout:
         return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
+def in_session(session: SparkSession, df: DataFrame) -> DataFrame:
+    """The same query, planned with the settings of a sibling session."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema)
+    return session.range(0).select(*nulls).where("false").union(df)
+
+
 def _own_link(links: DataFrame) -> list[str]:
     """SQL for the link from a `node` to itself, on which every weight is 0."""
     return [f"{'node' if name in ('node', 'neighbour') else '0D'} AS {name}" for name in links.columns]
@@ -276,7 +282,7 @@ def _task_count(spark: SparkSession, links: int, task_links: int) -> int:
     return max(2, busy, math.ceil(links / task_links))
 
 
-def _fixed_plan_session(spark: SparkSession, tasks: int) -> SparkSession:
+def fixed_plan_session(spark: SparkSession, tasks: int) -> SparkSession:
     """A sibling session in which every shuffle matches the layout of the links.
 
     A hop's plan is known in advance, so planning it again after each stage would only cost time.
@@ -288,6 +294,7 @@ def _fixed_plan_session(spark: SparkSession, tasks: int) -> SparkSession:
         "spark.sql.shuffle.partitions": str(tasks),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.sql.artifact.isolation.enabled": "false",

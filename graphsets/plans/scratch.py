@@ -197,7 +197,7 @@ def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> S
     """A snapshot of what `compute` returns, with the snapshots taken on the way removed."""
     outside = copy_context()
     with scratch_scope(spark):
-        return outside.run(snapshot, compute())
+        return outside.run(snapshot, compute(), spark)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
