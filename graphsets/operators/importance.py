@@ -3,6 +3,10 @@
 The score that dead ends hand back to all nodes only scales the result. So each node starts with one
 unit and passes the damped share of whatever it receives along its edges, and the totals are scaled
 once at the end. No hop needs a global sum, and nodes with next to nothing left to pass on rest.
+
+Most hops go into passing on a remainder that all nodes have in common. On a large graph it is taken
+off every node's starting unit a few times, which again only scales the result, and amounts travel
+in single precision while the sender keeps what was rounded off. The bound on the error is the same.
 """
 
 from __future__ import annotations
@@ -10,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.functions.literals import double
 from graphsets.functions.weights import HAS_ENDS
-from graphsets.plans.joins import lookup
-from graphsets.plans.network import OWN_LINK, Network, Rule
-from graphsets.plans.scratch import snapshot
+from graphsets.plans.network import OWN_LINK, Network, Rule, saved_state
+from graphsets.plans.scratch import Snapshot, reusable
+from graphsets.plans.settings import IN_PLACE_LINKS
+
+_HOPS_BEFORE_LEVELLING = (3, 3, 5, 6)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -26,24 +33,54 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("need 0 <= damping < 1 and a tolerance above 0")
-    arcs = snapshot(edges.where(HAS_ENDS).selectExpr("bigint(src) AS node", "bigint(dst) AS neighbour"))
+    links = reusable(edges.where(HAS_ENDS).selectExpr("bigint(src) AS node", "bigint(dst) AS neighbour"))
+    state = saved_state(_start(links, damping))
+    is_large = links.count() >= max(1, IN_PLACE_LINKS(edges.sparkSession))
+    with Network(links, in_place=is_large) as network:
+        if is_large:
+            # Remainders of either sign can move a score and the mean in opposite directions.
+            totals = _settle_levelled(network, state, tolerance / (2 + tolerance))
+        else:
+            totals = network.settle(state, _pass_on("unsent * share", tolerance / (1 + tolerance)))
+    unscaled = totals.df.selectExpr("node", "received * gain AS score")
+    mean = unscaled.agg(F.avg("score")).first()[0]
+    return unscaled.select("node", (F.col("score") / (mean or 1.0)).alias("score"))
+
+
+def _start(links: DataFrame, damping: float) -> DataFrame:
+    """Every node with one unit, and the `share` of what it receives that goes down each of its edges."""
+    ends = links.selectExpr(f"stack(2, node, true, {OWN_LINK}, neighbour, false, false) AS (node, leaves, returns)")
+    counts = ends.groupBy("node").agg(F.expr("count_if(leaves) AS exits"), F.expr("count_if(returns) AS loops"))
     # What circles in a node's self-loops is a geometric series, whose sum is the node's `gain`.
-    senders = snapshot(
-        arcs.df.groupBy("node").agg(
-            F.expr("count(*) AS exits"), F.expr(f"1 / (1 - {damping}D * count_if({OWN_LINK}) / count(*)) AS gain")
-        )
+    gain = f"1 / (1 - {double(damping)} * loops / greatest(exits, 1))"
+    share = f"IF(exits > 0, {double(damping)} * ({gain}) / exits, 0)"
+    return counts.selectExpr(
+        "node", "1D AS received", "1D AS unsent", f"{share} AS share", f"{gain} AS gain", "true AS active"
     )
-    links = lookup(arcs, {"node": senders}).selectExpr("node", "neighbour", f"{damping}D * gain / exits AS share")
-    pass_on = Rule(
-        offer=f"""IF({OWN_LINK}, received, unsent * share) AS received,
-                  IF({OWN_LINK} AND NOT active, unsent, unsent * share) AS unsent""",
-        combine="sum(received) AS received, sum(unsent) AS unsent",
-        changed=f"sum(unsent) > {tolerance / (1 + tolerance)}D",
+
+
+def _pass_on(amount: str, negligible: float) -> Rule:
+    """An active node sends the SQL `amount` down each edge."""
+    kept = f"CASE WHEN NOT active THEN unsent WHEN share > 0 THEN (unsent * share - {amount}) / share ELSE 0 END"
+    return Rule(
+        offer=f"""IF({OWN_LINK}, received, {amount}) AS received, IF({OWN_LINK}, {kept}, {amount}) AS unsent,
+                  IF({OWN_LINK}, share, NULL) AS share, IF({OWN_LINK}, gain, NULL) AS gain""",
+        combine="sum(received) AS received, sum(unsent) AS unsent, max(share) AS share, max(gain) AS gain",
+        changed=f"abs(sum(unsent)) > {double(negligible)}",
+        gather="sum(received), sum(received), NULL, NULL",
     )
-    with Network(links) as network:
-        totals = network.settle(network.seed("1D AS received", "1D AS unsent"), pass_on)
-    unscaled = snapshot(
-        lookup(totals, {"node": senders}, "left").selectExpr("node", "received * nvl(gain, 1) AS score")
-    ).df
-    mean = unscaled.agg(F.avg("score")).first()[0]
-    return unscaled.select("node", (F.col("score") / (mean or 1.0)).alias("score"))
+
+
+def _settle_levelled(network: Network, state: Snapshot, negligible: float) -> Snapshot:
+    """Between the first passes, take the mean remainder off each starting unit and scale what is left up to one."""
+    rule, rows = _pass_on("double(float(unsent * share))", negligible), state.df
+    for hops in _HOPS_BEFORE_LEVELLING:
+        outdated, state = state, network.advance(rows, rule, hops)
+        outdated.release()
+        if not state.metrics["active"]:
+            return state
+        # Any amount below a whole unit is sound; one close to it would magnify the remainders.
+        common = double(min(state.df.agg(F.avg("unsent")).first()[0], 0.5))
+        levelled = {name: F.expr(f"({name} - {common}) / (1 - {common})") for name in ("received", "unsent")}
+        rows = state.df.withColumns(levelled).withColumn("active", F.abs("unsent") > negligible)
+    return network.settle(rows, rule)

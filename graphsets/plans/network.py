@@ -7,6 +7,9 @@ Every node also has a link to itself, over which it carries its values into the
 state therefore appears only once in the plan of a hop, so several hops chain into one Spark job
 with a single shuffle each, and the links never move after they are laid out.
 
+On a large graph, carrying the state costs about as much as the offers. A search *in place* caches
+the state beside the links after each hop instead, so that only offers are shuffled.
+
 When only a few of very many nodes are active, moving all of them is waste. A sparse hop broadcasts
 the active ones instead, merely scans the links and the state, and saves only the rows it touches.
 """
@@ -18,20 +21,23 @@ from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphsets.functions.literals import is_one_of
 from graphsets.plans.joins import fan_out, lookup
 from graphsets.plans.scratch import Snapshot, reusable, snapshot
-from graphsets.plans.settings import HOPS_PER_PASS, HOT_KEY_ROWS, SPARSE_HOP_NODES, SPARSE_HOP_RATIO
+from graphsets.plans.settings import HOPS_PER_PASS, HOT_KEY_ROWS, IN_PLACE_LINKS, SPARSE_HOP_NODES, SPARSE_HOP_RATIO
 
 _FEWEST_LINKS_PER_TASK = 50_000
 _MOST_LINKS_PER_TASK = 5_000_000
 _SHARDS_PER_TASK = 8
 _ONE_VALUE_STATE_BYTES = 40
+_HUB_SAMPLE_HITS = 200
 
 OWN_LINK = "node = neighbour"
 """SQL that is true on the link from a node to itself."""
@@ -47,11 +53,13 @@ class Rule:
 
     `offer` selects from a node's values and one of its links. `combine` aggregates the offers that
     a node gets into its new values, and `changed` into whether they differ from the old ones.
+    A search in place also needs `gather`, which aggregates the offers of other nodes into one offer.
     """
 
     offer: str
     combine: str
     changed: str
+    gather: str | None = None
 
     def __and__(self, other: Rule) -> Rule:
         """Both rules, each on its own columns, in one search."""
@@ -59,6 +67,7 @@ class Rule:
             f"{self.offer}, {other.offer}",
             f"{self.combine}, {other.combine}",
             f"{self.changed} OR {other.changed}",
+            self.gather and other.gather and f"{self.gather}, {other.gather}",
         )
 
 
@@ -68,6 +77,7 @@ def keep_least(*columns: str, step: str) -> Rule:
         offer=", ".join(f"{c} + {step} AS {c}, IF({OWN_LINK}, {c}, NULL) AS own_{c}" for c in columns),
         combine=", ".join(f"min({c}) AS {c}" for c in columns),
         changed=" OR ".join(f"min({c}) IS DISTINCT FROM min(own_{c})" for c in columns),
+        gather=", ".join(f"min({c}), NULL" for c in columns),
     )
 
 
@@ -86,6 +96,7 @@ def keep_least_separately(steps: Mapping[str, str]) -> Rule:
         offer=", ".join(offers),
         combine=", ".join([*(f"min({c}) AS {c}" for c in bits), f"{fallen} AS fallen"]),
         changed=f"({fallen}) <> 0",
+        gather=", ".join(f"min({c}), NULL" for c in bits),
     )
 
 
@@ -100,10 +111,11 @@ class Network:
     Values travel from `node` to `neighbour`. A state has the columns `node`, the rule's values and
     `active`, which marks the rows that still have to be passed on. A task holds about `task_links`
     links at most: fewer take less memory, and more let it combine more offers before the shuffle.
+    With `in_place`, which needs rules that can `gather`, a large graph is searched in place.
     """
 
-    def __init__(self, links: DataFrame, task_links: int = _MOST_LINKS_PER_TASK):
-        self._links, self._task_links = links, task_links
+    def __init__(self, links: DataFrame, task_links: int = _MOST_LINKS_PER_TASK, in_place: bool = False):
+        self._links, self._task_links, self._in_place = links, task_links, in_place
         self._spark = links.sparkSession
 
     def __enter__(self) -> Network:
@@ -120,7 +132,7 @@ class Network:
 
     def seed(self, *values: str, where: str = "true") -> DataFrame:
         """A first state that gives SQL `values` to the nodes that meet a condition."""
-        return self._layout.links.where(f"{OWN_LINK} AND ({where})").selectExpr("node", *values, "true AS active")
+        return self._layout.nodes(where).selectExpr("node", *values, "true AS active")
 
     def advance(self, state: DataFrame | Snapshot, rule: Rule, hops: int) -> Snapshot:
         """Take exactly `hops` hops and return the `saved_state`. Pass it back in to go on from there."""
@@ -150,8 +162,11 @@ class Network:
         return state
 
     @cached_property
-    def _layout(self) -> _Layout:
-        return _Layout(self._links, self._task_links)
+    def _layout(self) -> _Layout | _InPlaceLayout:
+        links = reusable(self._links)
+        if self._in_place and (rows := links.count()) >= max(1, IN_PLACE_LINKS(self._spark)):
+            return _InPlaceLayout(links, rows, self._task_links)
+        return _Layout(links, self._task_links)
 
     @property
     def _is_laid_out(self) -> bool:
@@ -197,7 +212,6 @@ class _Layout:
     """
 
     def __init__(self, links: DataFrame, task_links: int):
-        links = reusable(links)
         self._spark = links.sparkSession
         self._nodes = self._count_links(links)
         self.node_count = self._nodes.rows
@@ -212,6 +226,9 @@ class _Layout:
         self.links.unpersist()
         self._nodes.release()
 
+    def nodes(self, where: str) -> DataFrame:
+        return self.links.where(f"{OWN_LINK} AND ({where})")
+
     def advance(self, state: DataFrame | Snapshot, rule: Rule, hops: int) -> Snapshot:
         self._adopt(state).createOrReplaceTempView("state")
         query = "SELECT * FROM state"
@@ -265,6 +282,90 @@ class _Layout:
         return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
+class _InPlaceLayout:
+    """Links cached in sorted partitions, for hops that shuffle only offers.
+
+    No node needs a link to itself. A hub's links stay where they were read, and its values are
+    broadcast to them. Hubs are found from a sample, which only decides where links go.
+    """
+
+    def __init__(self, links: DataFrame, rows: int, task_links: int):
+        self._spark = links.sparkSession
+        self._tasks = _task_count(self._spark, rows, task_links)
+        self._session = fixed_plan_session(self._spark, self._tasks)
+        most_links = max(HOT_KEY_ROWS(self._spark), rows // self._tasks // 2)
+        fraction = min(1.0, _HUB_SAMPLE_HITS / most_links)
+        hubs = links.select("node").sample(fraction, seed=1).groupBy("node").count()
+        self._hubs = [row.node for row in hubs.where(f"count > {fraction * most_links}").collect()]
+        links, is_hub = in_session(self._session, links), is_one_of("node", self._hubs)
+        ordinary = links.where(f"NOT ({is_hub})").repartition(self._tasks, "node").sortWithinPartitions("node")
+        self._ordinary_links, self._hub_links = ordinary.persist(), links.where(is_hub).persist()
+        self.links = self._ordinary_links.union(self._hub_links)
+        self.links.count()
+
+    def release(self) -> None:
+        self._ordinary_links.unpersist()
+        self._hub_links.unpersist()
+
+    @cached_property
+    def node_count(self) -> int:
+        return self.nodes("true").count()
+
+    def nodes(self, where: str) -> DataFrame:
+        return self.links.selectExpr("explode(array(node, neighbour)) AS node").where(where).distinct()
+
+    def advance(self, state: DataFrame | Snapshot, rule: Rule, hops: int) -> Snapshot:
+        rows = state.df if isinstance(state, Snapshot) else state
+        state = in_session(self._session, rows).repartition(self._tasks, "node")
+        cached, is_sending_hub = [], f"active AND {is_one_of('node', self._hubs)}"
+        try:
+            for _ in range(hops):
+                cached.append(state.persist())
+                held = _without_plan(state)
+                sent = self._ordinary_links.hint("merge").join(held.where("active"), "node")
+                # Counting fills the cache, after which the state before is no longer read.
+                if held.selectExpr(f"count_if({is_sending_hub})").first()[0]:
+                    sent = sent.union(self._hub_links.join(F.broadcast(held.where(is_sending_hub)), "node"))
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+                state = self._hop(held, sent, rule)
+            saved = saved_state(state, self._spark)
+        finally:
+            for table in cached:
+                table.unpersist()
+        if cached:
+            # Saving a query does not release the shuffles behind the caches that it reads.
+            held.rdd.cleanShuffleDependencies()
+        return saved
+
+    def _hop(self, state: DataFrame, sent: DataFrame, rule: Rule) -> DataFrame:
+        """Both sides of the union are partitioned alike, so combining them takes no further shuffle."""
+        # Replacing a view would drop every cache that was computed from one of that name.
+        hop = uuid4().hex
+        state.selectExpr("* EXCEPT (node)", *_own_link(self.links)).createTempView(f"kept_{hop}")
+        sent.where(f"NOT {OWN_LINK}").createTempView(f"sent_{hop}")
+        return self._session.sql(f"""
+            SELECT receiver AS node, {rule.combine}, {rule.changed} AS active
+            FROM (SELECT neighbour AS receiver, {rule.offer} FROM kept_{hop}
+                  UNION ALL
+                  SELECT receiver, {rule.gather}
+                  FROM (SELECT neighbour AS receiver, {rule.offer} FROM sent_{hop})
+                  GROUP BY receiver)
+            GROUP BY receiver""")
+
+
+def _without_plan(cached: DataFrame) -> DataFrame:
+    """A cached table as a leaf of later plans, which would otherwise double in size with every hop.
+
+    This is what `localCheckpoint` returns, except that the rows of a lost executor can be computed again.
+    """
+    spark, rows = cached.sparkSession, cached.select("*")._jdf
+    sql = spark._jvm.org.apache.spark.sql
+    leaves = getattr(getattr(sql.execution, "LogicalRDD$"), "MODULE$")
+    leaf = leaves.fromDataset(rows.queryExecution().toRdd(), rows, False)
+    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, leaf), spark)
+
+
 def in_session(session: SparkSession, df: DataFrame) -> DataFrame:
     """The same query, planned with the settings of a sibling session."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema)

@@ -22,6 +22,8 @@ from graphsets.sources.datasets import EDGES, SCHEMAS
 
 NAN, INF = math.nan, math.inf
 
+IN_PLACE = {"spark.graphsets.inPlaceLinks": "1"}
+
 _PLANS: ContextVar[list[str] | None] = ContextVar("plans", default=None)
 
 
