@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.plans.joins import fetch, lookup
+from graphsets.plans.joins import fetch, without_keys
 from graphsets.plans.scratch import Snapshot
 
 NOT_DELETE = "change_type <> 'delete'"
@@ -43,5 +43,5 @@ def latest_changes(changes: DataFrame, key: str, values: Sequence[str]) -> DataF
 
 def apply_changes(rows: DataFrame, latest: Snapshot, key: str) -> DataFrame:
     """`rows` with all rows of each changed key replaced by the outcome of its `latest_changes`."""
-    untouched = lookup(rows, {key: latest.select(key)}, "left_anti")
+    untouched = without_keys(rows, key, latest)
     return untouched.select(*rows.columns).union(latest.df.where("NOT deleted").select(*rows.columns))

@@ -17,9 +17,10 @@ from graphsets.plans.scratch import concurrently
 FEWER_HOPS = keep_least("hops", step=f"IF({OWN_LINK}, 0, 1)")
 
 
-def forward_network(edges: DataFrame) -> Network:
+def forward_network(edges: DataFrame, in_place: bool = False) -> Network:
     """The layout in which values travel along the edges, from tail to head."""
-    return Network(edges.where(HAS_ENDS).selectExpr("bigint(src) AS node", "bigint(dst) AS neighbour"))
+    links = edges.where(HAS_ENDS).selectExpr("bigint(src) AS node", "bigint(dst) AS neighbour")
+    return Network(links, in_place=in_place)
 
 
 def hops_from(edges: DataFrame, source: int, max_hops: int | None = None) -> DataFrame:
@@ -27,7 +28,7 @@ def hops_from(edges: DataFrame, source: int, max_hops: int | None = None) -> Dat
 
     The source has 0, even on a cycle. A source that no edge touches gives no rows.
     """
-    with forward_network(edges) as network:
+    with forward_network(edges, in_place=True) as network:
         start = network.seed("0L AS hops", where=f"node = {node_id(source)}")
         return network.settle(start, FEWER_HOPS, max_hops).df.drop("active")
 

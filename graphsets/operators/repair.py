@@ -87,7 +87,7 @@ def _changed_values(graph: _Graph, origin: str) -> DataFrame:
 
 def _searched(graph: _Graph, origin: str) -> DataFrame:
     """`(node, held, distance)` for all nodes, from a fresh search."""
-    with Network(graph.links(graph.edges.table)) as network:
+    with Network(graph.links(graph.edges.table), in_place=True) as network:
         found = network.settle(network.seed("0D AS distance", where=f"node = {origin}"), SHORTER)
     return found.df.join(graph.values(), "node", "full")
 

@@ -131,22 +131,40 @@ def fan_out(rows: Snapshot, table: DataFrame, key: str) -> DataFrame:
     return tiled_join(_thinned(table, [key], rows), rows.df, key)
 
 
+def without_keys(rows: DataFrame, key: str, unwanted: Snapshot) -> DataFrame:
+    """Anti-join that takes a small share out of a large table, and shuffles little more than that share."""
+    unwanted = unwanted.keys(key)
+    if unwanted.bytes > broadcast_limit(rows.sparkSession):
+        rows = reusable(rows)
+        if parts := _sifted(rows, [key], unwanted):
+            suspects, others = parts
+            return lookup(suspects, {key: unwanted}, "left_anti").unionByName(others)
+    return lookup(rows, {key: unwanted}, "left_anti")
+
+
 def _thinned(df: DataFrame, keys: list[str], wanted: Snapshot) -> DataFrame:
-    """All rows whose whole-number keys are among the `wanted`, and few others, without a shuffle of `df`.
+    """All rows whose keys are among the `wanted`, and as few others as `_sifted` allows."""
+    parts = _sifted(df, keys, wanted)
+    return parts[0] if parts else df
+
+
+def _sifted(df: DataFrame, keys: list[str], wanted: Snapshot) -> tuple[DataFrame, DataFrame] | None:
+    """The rows whose whole-number keys may be among the `wanted`, and all others, without a shuffle of `df`.
 
     This is a Bloom filter in which a key sets three bits of one word. It is broadcast, and where
-    even it would be too large for that, all rows stay.
+    even it would be too large for that, there is no answer.
     """
     words = min(broadcast_limit(df.sparkSession) // _FILTER_ROW_BYTES, wanted.rows // _KEYS_PER_WORD + 1)
     kinds = {kind for side in (df, wanted.df) for _, kind in side.select(*keys).dtypes}
     if wanted.rows >= words * _MOST_KEYS_PER_WORD or not kinds <= {"int", "bigint"}:
-        return df
+        return None
     hashed = f"xxhash64({', '.join(f'bigint({key})' for key in keys)})"
     word = f"shiftrightunsigned({hashed}, 18) % {words} AS _word"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
     marks = snapshot(wanted.df.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _marks")))
-    marked = df.selectExpr("*", word).join(F.broadcast(marks.df), "_word")
-    return marked.where(f"(({bits}) & ~_marks) = 0").drop("_word", "_marks")
+    marked = df.selectExpr("*", word).join(F.broadcast(marks.df), "_word", "left")
+    passes = f"(({bits}) & ~_marks) = 0"
+    return tuple(marked.where(test).drop("_word", "_marks") for test in (passes, f"({passes}) IS NOT TRUE"))
 
 
 def _key_hash(keys: list[str]) -> str:
