@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from graphsets.functions.literals import double
 from graphsets.plans.joins import lookup, tiled_join
 from graphsets.plans.numbering import first_code, unique_code
-from graphsets.plans.scratch import Snapshot, measure, small_tasks, snapshot
+from graphsets.plans.scratch import Snapshot, is_costly, measure, small_tasks, snapshot
 from graphsets.plans.settings import COMMON_TOKEN_SETS, TILE_ROWS, broadcast_limit
 
 # Any order of tokens gives the same pairs, so bands of frequency do as well as exact ranks.
@@ -46,7 +46,9 @@ class Vocabulary:
         if self._frequent is None:
             return lookup(postings, codes)
         frequent = {"token": self._frequent}
-        return lookup(postings, frequent).unionByName(lookup(lookup(postings, frequent, "left_anti"), codes))
+        others = lookup(postings, frequent, "left_anti")
+        # Passing a scan by a broadcast again costs less than saving what is left of it.
+        return lookup(postings, frequent).unionByName(lookup(others if is_costly(postings) else measure(others), codes))
 
     @cached_property
     def _frequent(self) -> Snapshot | None:

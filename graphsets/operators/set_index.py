@@ -18,7 +18,7 @@ from graphsets.plans.scratch import Snapshot, measure, snapshot, spread
 from graphsets.sources import folders
 from graphsets.sources.tables import Table
 
-_PARTS = ("vocabulary", "classes", "members", "keys", "settings")
+_PARTS = ("vocabulary", "classes", "members", "runners_up", "keys", "settings")
 
 
 @dataclass(frozen=True)
@@ -26,12 +26,14 @@ class SetIndex:
     """Stored sets, encoded once and then matched against any number of batches.
 
     The keys of a small batch are broadcast, so the stored keys are scanned but not shuffled.
+    `runners_up` has the second least id of each class of several records.
     """
 
     threshold: float
     vocabulary: Vocabulary
     classes: Snapshot
     members: Snapshot
+    runners_up: Snapshot
     keys: DataFrame
 
     @classmethod
@@ -41,25 +43,28 @@ class SetIndex:
         vocabulary = build_vocabulary(elements, min_frequency=1)
         collection = encode(elements, vocabulary)
         keys = Blocking(vocabulary.is_common, threshold, threshold).keys_b(collection.classes.df)
-        return cls(threshold, vocabulary, collection.classes, collection.members, keys)
+        copies = collection.members.df.where("member <> id")
+        runners_up = snapshot(copies.groupBy("id").agg(F.expr("min(member) AS runner_up")))
+        return cls(threshold, vocabulary, collection.classes, collection.members, runners_up, keys)
 
     def save(self, folder: str) -> None:
         """Store the index as tables. It can be loaded only once all of them are complete."""
         spark = self.keys.sparkSession
         settings = spark.sql("SELECT ? AS threshold, ? AS is_common", args=[self.threshold, self.vocabulary.is_common])
-        parts = (self.vocabulary.tokens.df, self._with_runners_up().df, self.members.df, self.keys, settings)
+        parts = (self.vocabulary.tokens.df, self.classes.df, self.members.df, self.runners_up.df, self.keys, settings)
         for name, rows in zip(_PARTS, parts):
             Table(spark, folders.child(folder, name), rows.schema).replace(rows)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SetIndex:
         """A saved index. Raises `FileNotFoundError` if there is none."""
-        tokens, classes, members, keys, settings = (
+        tokens, classes, members, runners_up, keys, settings = (
             Table.open(spark, folders.child(folder, name)).read() for name in _PARTS
         )
         threshold, is_common = settings.first()
         classes = measure(classes, largest="nvl(max(copies), 0)")
-        return cls(threshold, Vocabulary(measure(tokens), is_common), classes, measure(members), keys)
+        vocabulary = Vocabulary(measure(tokens), is_common)
+        return cls(threshold, vocabulary, classes, measure(members), measure(runners_up), keys)
 
     def matches(self, incoming: DataFrame) -> DataFrame:
         """`(incoming_id, stored_id, similarity)` for every pair that meets the threshold."""
@@ -79,7 +84,7 @@ class SetIndex:
         own_class = self.members.select("member AS own_id", "id AS own_class")
         asked = lookup(incoming.select("id", "own_id"), {"own_id": own_class}, "left")
         found = batch.expand(pairs.selectExpr("id_a AS id", "id_b", "copies_b", "similarity"), "id")
-        runners_up = self._with_runners_up().where("copies > 1").select("id AS id_b", "runner_up")
+        runners_up = self.runners_up.select("id AS id_b", "runner_up")
         best = (
             lookup(found, {"id": snapshot(asked), "id_b": runners_up}, "left")
             .selectExpr(
@@ -99,13 +104,6 @@ class SetIndex:
             )
         )
 
-    def _with_runners_up(self) -> Snapshot:
-        """The classes with the second least id of each. A saved index has that already."""
-        if "runner_up" in self.classes.df.columns:
-            return self.classes
-        seconds = self.members.df.where("member <> id").groupBy("id").agg(F.expr("min(member) AS runner_up"))
-        return snapshot(self.classes.df.join(seconds.hint("merge"), "id", "left"))
-
     def _class_matches(self, incoming: DataFrame) -> tuple[Collection, DataFrame]:
         batch = encode(postings(incoming), self.vocabulary, least_share=self.threshold)
         blocking = Blocking(self.vocabulary.is_common, self.threshold, self.threshold)

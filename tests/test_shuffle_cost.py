@@ -188,3 +188,13 @@ def test_one_cycle_with_a_fringe_is_layered_without_labels(spark, monkeypatch, t
     fringe = frame(spark, [(-1, 0, 1.0), (5, -2, 1.0)], "src LONG, dst LONG, weight DOUBLE")
     layers = publish_condensation(ring(spark).union(fringe), str(tmp_path / "layers")).read()
     assert_rows(layers, [(-1, 1, 0, 1, 0), (0, 200, 1, 1, 1), (-2, 1, 1, 0, 2)])
+
+
+def test_saving_an_index_does_not_shuffle_its_sets(spark, tmp_path):
+    stored = spark.range(3000).selectExpr("id", "sequence(9 * (id DIV 3), 9 * (id DIV 3) + 8) AS tokens")
+    index = SetIndex.build(stored, 0.5)
+    with work_done(spark) as work:
+        index.save(str(tmp_path))
+    assert work["shuffled"] < 100
+    answers = SetIndex.load(spark, str(tmp_path)).best_matches(stored.where("id < 2").selectExpr("*", "id AS own_id"))
+    assert_rows(answers, [(0, 2, 1, 1.0), (1, 2, 0, 1.0)])
