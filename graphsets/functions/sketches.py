@@ -16,7 +16,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class BitSketch:
-    """The shape of a sketch for at most `most_items` distinct items. Its methods return SQL."""
+    """The shape of a sketch for at most `most_items` distinct items. Its strings are SQL."""
 
     most_items: int
     bucket_bits: int = 8
@@ -49,9 +49,12 @@ class BitSketch:
 
     def estimate(self, set_bits: str) -> str:
         """The number of items that would, on average, set this many bits. It never falls as they grow."""
+        listed = ",".join(map(str, self.estimates()))
+        return f"CAST(split('{listed}', ',') AS ARRAY<BIGINT>)[{set_bits}]"
+
+    def estimates(self) -> np.ndarray:
+        """The values of `estimate`, by the number of set bits."""
         shares = 0.5 ** np.minimum(np.arange(1, self.levels + 1), self.levels - 1)
         items = np.geomspace(1, max(self.most_items, 1), 2000)
         expected = (self.buckets * -np.expm1(np.outer(items, np.log1p(-shares / self.buckets)))).sum(axis=1)
-        table = np.interp(np.arange(self.levels * self.buckets + 1), expected, items)
-        listed = ",".join(str(int(count)) for count in np.rint(table))
-        return f"CAST(split('{listed}', ',') AS ARRAY<BIGINT>)[{set_bits}]"
+        return np.rint(np.interp(np.arange(self.levels * self.buckets + 1), expected, items)).astype(np.int64)

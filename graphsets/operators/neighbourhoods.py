@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from graphsets.functions.literals import node_id
 from graphsets.functions.sketches import BitSketch
+from graphsets.functions.weights import HAS_ENDS
 from graphsets.operators.edges import best_connected, degrees, reverse
+from graphsets.operators.hop_sketches import pairs_by_hop
 from graphsets.operators.reach import forward_network, hops_from
 from graphsets.plans.joins import lookup
 from graphsets.plans.network import OWN_LINK, Network, Rule, keep_least, saved_state
 from graphsets.plans.scratch import Snapshot
-from graphsets.plans.settings import HOPS_PER_PASS
 
 
 def approx_reach_counts(edges: DataFrame, nearby_hops: int = 3) -> DataFrame:
@@ -36,22 +37,9 @@ def approx_hop_plot(edges: DataFrame, max_hops: int = 12) -> DataFrame:
     """`(hops, estimated_pairs)`: ordered pairs of different nodes at most that many edges apart."""
     if max_hops < 1:
         raise ValueError(f"max_hops must be positive, not {max_hops}")
-    history = ["bits", *(f"bits_{ago}_hops_ago" for ago in range(1, max_hops + 1))]
-    remember = Rule(
-        offer=", ".join(f"IF({OWN_LINK}, {newer}, 0) AS {older}" for newer, older in zip(history, history[1:])),
-        combine=", ".join(f"max({older}) AS {older}" for older in history[1:]),
-        changed="false",
-    )
-    stride = HOPS_PER_PASS(edges.sparkSession)
-    with forward_network(reverse(edges)) as network:
-        sketch, start = _own_sketches(network)
-        state = start.selectExpr("*", *(f"0 AS {older}" for older in history[1:]))
-        for done in range(0, max_hops, stride):
-            state = network.advance(state, _union(sketch) & remember, min(stride, max_hops - done))
-    totals = (
-        f"{hops}L, nvl(sum({sketch.estimate(history[max_hops - hops])} - 1), 0)" for hops in range(1, max_hops + 1)
-    )
-    return state.df.selectExpr(f"stack({max_hops}, {', '.join(totals)}) AS (hops, estimated_pairs)")
+    links = edges.where(HAS_ENDS).selectExpr("bigint(dst) AS sender", "bigint(src) AS receiver")
+    totals = ", ".join(f"{hops}L, {pairs}L" for hops, pairs in enumerate(pairs_by_hop(links, max_hops), 1))
+    return edges.sparkSession.range(1).selectExpr(f"stack({max_hops}, {totals}) AS (hops, estimated_pairs)")
 
 
 def _own_sketches(network: Network) -> tuple[BitSketch, DataFrame]:
